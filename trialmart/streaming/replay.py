@@ -1,0 +1,58 @@
+"""Backfill a streaming job from tables, delivering them in instalments as a live feed would.
+
+The job is started anew for each instalment and stops when it has caught up, like a scheduled run, so a
+backfill of any length rests on the same saved progress as a restart after a failure.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from trialmart.sources import files
+from trialmart.sources.pages import write_pages
+from trialmart.sources.scratch import scratch_path, scratch_scope
+
+INSTALMENTS = 3
+
+
+class _Feed:
+    """A folder that a stream watches, and the instalments of a table that wait to be moved into it."""
+
+    def __init__(self, table: DataFrame, instalments: int):
+        self._spark = table.sparkSession
+        self._waiting, self._watched = scratch_path(self._spark, "waiting"), scratch_path(self._spark, "feed")
+        dealt = table.withColumn("instalment", F.pmod(F.monotonically_increasing_id(), instalments))
+        dealt.write.partitionBy("instalment").parquet(self._waiting)
+        files.make_folder(self._spark, self._watched)
+        self.stream = self._spark.readStream.schema(table.schema).parquet(self._watched, recursiveFileLookup=True)
+
+    def deliver(self, number: int) -> None:
+        instalment = f"{self._waiting}/instalment={number}"
+        if files.exists(self._spark, instalment):
+            files.move(self._spark, instalment, f"{self._watched}/{number}")
+
+
+def replay_tables(start: Callable[..., StreamingQuery], *tables: DataFrame, instalments: int = INSTALMENTS) -> None:
+    """Feed every row of the tables to the job that `start` begins; it is given one stream per table."""
+    with scratch_scope(tables[0].sparkSession):
+        feeds = [_Feed(table, instalments) for table in tables]
+        for number in range(instalments):
+            for feed in feeds:
+                feed.deliver(number)
+            start(*(feed.stream for feed in feeds)).awaitTermination()
+
+
+def replay_pages(start: Callable[[str], StreamingQuery], archive: DataFrame, instalments: int = INSTALMENTS) -> None:
+    """Land an archive's page files in a folder, oldest first, for the job that `start` begins on that folder."""
+    spark = archive.sparkSession
+    landed_at = F.unix_micros("modified_at")
+    shares = [(number + 1) / instalments for number in range(instalments)]
+    limits = sorted(set(archive.agg(F.percentile_approx(landed_at, shares)).first()[0] or []))
+    with scratch_scope(spark):
+        folder, due = scratch_path(spark, "pages"), archive
+        for limit in limits:
+            write_pages(due.where(landed_at <= limit), folder)
+            due = archive.where(landed_at > limit)
+            start(folder).awaitTermination()
