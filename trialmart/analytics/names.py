@@ -67,7 +67,7 @@ def similar_sponsor_names(tables: Tables) -> DataFrame:
 
 
 def _stored_trial_links(tables: Tables) -> DataFrame:
-    return tables.trial_conditions.join(tables.trials, "nct_id", "left_semi")
+    return tables.trial_conditions.distinct().join(tables.trials, "nct_id", "left_semi")
 
 
 def condition_variants(tables: Tables) -> DataFrame:
@@ -114,7 +114,7 @@ def acronym_expansions(tables: Tables) -> DataFrame:
 
     # Joining on trial and initials together pairs an acronym only with its own candidates in that trial.
     acronym_uses = lookup(_stored_trial_links(tables), acronyms, ["condition_id"])
-    candidate_uses = lookup(tables.trial_conditions, candidates, ["condition_id"])
+    candidate_uses = lookup(tables.trial_conditions.distinct(), candidates, ["condition_id"])
     best = (
         acronym_uses.join(candidate_uses.withColumnRenamed("condition_id", "candidate_id"), ["nct_id", "acronym"])
         .groupBy("condition_id", "candidate_id", "full_name")

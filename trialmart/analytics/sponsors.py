@@ -23,7 +23,8 @@ def portfolios(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:
     """Every sponsor's trials led and joined, and the enrollment, span and breadth of those it led."""
     role = F.col("lead_or_collaborator")
     activity = (
-        tables.trial_sponsors.join(views.trials_started(tables, since), "nct_id")
+        tables.trial_sponsors.distinct()
+        .join(views.trials_started(tables, since), "nct_id")
         .groupBy("sponsor_id")
         .agg(
             F.count_if(role == LEAD).alias("led_trials"),

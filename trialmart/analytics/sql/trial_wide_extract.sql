@@ -1,6 +1,6 @@
 -- needs: leads, studied_conditions
 SELECT nct_id, overall_status, phase, start_date, sponsor_name AS lead_name, sponsor_class AS lead_class,
-       (SELECT count(*) FROM trial_sponsors x JOIN sponsors USING (sponsor_id)
+       (SELECT count(DISTINCT sponsor_id) FROM trial_sponsors x JOIN sponsors USING (sponsor_id)
         WHERE x.nct_id = t.nct_id AND lead_or_collaborator = 'COLLABORATOR') AS collaborator_count,
        (SELECT string_agg(condition_name, '|' ORDER BY condition_name) FROM studied_conditions x
         WHERE x.nct_id = t.nct_id) AS condition_names,

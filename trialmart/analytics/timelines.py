@@ -28,7 +28,8 @@ def condition_growth(tables: Tables, since: date = ANALYSIS_START, before: date
     """Per condition: its trials, its peak year, and the least-squares slope of its starts, in trials per year."""
     years = range(since.year, (before - timedelta(days=1)).year + 1)
     yearly = (
-        tables.trial_conditions.join(views.trials_started(tables, since, before), "nct_id")
+        tables.trial_conditions.distinct()
+        .join(views.trials_started(tables, since, before), "nct_id")
         .groupBy("condition_id", views.start_year())
         .count()
     )

@@ -17,7 +17,7 @@ def _collaborations(tables: Tables, trials: DataFrame) -> DataFrame:
     """One row per trial, `lead_id` and different `collaborator_id`, with the columns of `trials`."""
 
     def in_role(role: str, name: str) -> DataFrame:
-        links = views.sponsor_links(tables).where(F.col("lead_or_collaborator") == role)
+        links = views.sponsor_links(tables).where(views.has_role(role))
         return links.select("nct_id", F.col("sponsor_id").alias(name))
 
     led_trials = in_role(LEAD, "lead_id").join(trials, "nct_id")

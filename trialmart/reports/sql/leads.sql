@@ -1,4 +1,4 @@
 -- Each trial id with its stored lead sponsors.
-SELECT nct_id, sponsor_id, sponsor_name, sponsor_class
+SELECT DISTINCT nct_id, sponsor_id, sponsor_name, sponsor_class
 FROM trial_sponsors JOIN sponsors USING (sponsor_id)
 WHERE lead_or_collaborator = 'LEAD'

@@ -16,7 +16,8 @@ _TYPE = "primary_intervention_type"
 def top_conditions(tables: Tables, since: date = ANALYSIS_START, size: int = 25) -> DataFrame:
     """The `size` most studied conditions, as spelled, with their phase 3 and completed trials."""
     counts = (
-        tables.trial_conditions.join(views.trials_started(tables, since), "nct_id")
+        tables.trial_conditions.distinct()
+        .join(views.trials_started(tables, since), "nct_id")
         .groupBy("condition_id")
         .agg(
             F.count("*").alias("trial_count"),

@@ -4,6 +4,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One sponsor or umbrella trial can hold a third of a table; splitting it is worth an extra shuffle.
@@ -18,10 +24,8 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The cluster's own settings and `settings` win over the recommended ones."""
-    builder = SparkSession.builder.appName("trialmart").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("trialmart").config(map={**_STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

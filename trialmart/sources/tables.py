@@ -69,6 +69,11 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema((schemas.TABLES | schemas.DELIVERIES)[name]).parquet(path)
 
 
+def stream_as(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Follow the Parquet files that land anywhere below a folder, with the schema of the named delivery."""
+    return spark.readStream.schema(schemas.DELIVERIES[name]).parquet(folder, recursiveFileLookup=True)
+
+
 def open_tables(spark: SparkSession, location: str) -> Tables:
     """The six tables at a location: the current version of a store, or a folder of `<name>.parquet`."""
     version = Store(spark, location).current()

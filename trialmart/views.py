@@ -1,7 +1,8 @@
 """Relations and measures over the six tables that many reports and analyses share.
 
-Files do not enforce foreign keys, so a link counts only if both of its ends exist. The link views check
-the sponsor or condition end; their users join the trials they want, which checks the other.
+Files enforce no keys, so a link counts once however often it is stored, and only if both of its ends
+exist. The link views check the sponsor or condition end; their users join the trials they want, which
+checks the other.
 """
 
 from datetime import date
@@ -23,23 +24,24 @@ def trials_started(tables: Tables, since: date, before: date | None = None) -> D
 
 def sponsor_links(tables: Tables) -> DataFrame:
     """The rows of `trial_sponsors` with their sponsor's name and class."""
-    return lookup(tables.trial_sponsors, tables.sponsors, ["sponsor_id"])
+    return lookup(tables.trial_sponsors.distinct(), tables.sponsors, ["sponsor_id"])
 
 
 def lead_links(tables: Tables) -> DataFrame:
     """One row per trial and lead sponsor. Repeated deliveries can leave a trial with several leads."""
-    return sponsor_links(tables).where(F.col("lead_or_collaborator") == LEAD).drop("lead_or_collaborator")
+    return sponsor_links(tables).where(has_role(LEAD)).drop("lead_or_collaborator")
 
 
 def lead_classes(tables: Tables) -> DataFrame:
     """One row per trial and known class of its leads, so that two leads of one class count once."""
-    classified = lead_links(tables).where(F.col("sponsor_class").isNotNull())
-    return classified.select("nct_id", "sponsor_class").distinct()
+    classified = tables.sponsors.where(F.col("sponsor_class").isNotNull())
+    leads = lookup(tables.trial_sponsors.where(has_role(LEAD)), classified, ["sponsor_id"])
+    return leads.select("nct_id", "sponsor_class").distinct()
 
 
 def condition_links(tables: Tables) -> DataFrame:
     """The rows of `trial_conditions` with their condition's name."""
-    return lookup(tables.trial_conditions, tables.conditions, ["condition_id"])
+    return lookup(tables.trial_conditions.distinct(), tables.conditions, ["condition_id"])
 
 
 def trial_countries(tables: Tables) -> DataFrame:
@@ -60,6 +62,10 @@ def has_status(*statuses: str) -> Column:
     return F.col("overall_status").isin(*statuses)
 
 
+def has_role(role: str) -> Column:
+    return F.col("lead_or_collaborator") == role
+
+
 def is_active() -> Column:
     return has_status(*ACTIVE_STATUSES)
 
