@@ -1,11 +1,15 @@
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
-from tests.builders import settings, write_data_folder
+from tests import worked_example
+from tests.builders import settings, write_data_folder, write_page_folder
 from tests.messy_registry import messy_registry
+from trialmart.plans.load import full_refresh
 from trialmart.session import build_session
+from trialmart.sources.pages import read_pages
 from trialmart.sources.scratch import scratch_scope
 from trialmart.sources.store import Store
 
@@ -13,7 +17,7 @@ from trialmart.sources.store import Store
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
@@ -68,3 +72,20 @@ def messy_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def example_pages(tmp_path_factory):
+    return write_page_folder(tmp_path_factory.mktemp("pages"), worked_example.PAGES)
+
+
+@pytest.fixture(scope="session")
+def example(spark, example_pages, tmp_path_factory):
+    """The worked example after a full refresh. Tests that change it take `example_store`."""
+    return full_refresh(read_pages(spark, example_pages), Store(spark, str(tmp_path_factory.mktemp("example"))))
+
+
+@pytest.fixture
+def example_store(example, store):
+    shutil.copytree(example.root, store.root)
+    return store

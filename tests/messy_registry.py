@@ -15,19 +15,21 @@ STATUSES = ["COMPLETED"] * 4 + ["TERMINATED", "RECRUITING"] * 2
 STATUSES += ["ACTIVE_NOT_RECRUITING", "NOT_YET_RECRUITING", "WITHDRAWN", "SUSPENDED", "completed", "", None]
 PHASES = ["PHASE2", "PHASE2", "PHASE3", "PHASE3", "PHASE4", "NA", "phase3", "", None]
 TYPES = ["DRUG", "BIOLOGICAL", "RADIATION", "PROCEDURE", "UNKNOWN", "", None]
-TREATMENTS = ["Alpha", "Alpha", " alpha ", "Béta", "BÉTA", "Gamma", " ", "", None]
+TREATMENTS = ["Alpha", "Alpha", " alpha\u00a0", "Béta", "BÉTA", "Gamma", " ", "", None]
 CLASSES = ["INDUSTRY", "INDUSTRY", "OTHER", "NIH", 'a "b", c\n', "", None]
 SPONSORS = ["Acme", "Acme Inc", "ACME, Ltd.", "Acne", "Acmes", "Cme", "Ácme", "Ac\U00020000me", "Amce", "A", "B"]
-SPONSORS += ["Inc.", "Co Ltd", "State U", "State  U;", "\tState U ", "Acme .", "...", "Old Lab", ""]
+SPONSORS += ["Inc.", "Co Ltd", "State U", "State  U;", "\tState U\u2003", "Acme .", "...", "Old Lab", ""]
 CONDITIONS = ["Lung Cancer", "lung cancer", "Cancer, Lung", "Lung Lung Cancer", "LC", "Liver-Carcinoma", "BC", "ZZ"]
-CONDITIONS += ["Breast CANCER", " LC", " ", "--", "Mélanome", "￮", "\U0001f9ec", "a|b", ""]
-COUNTRIES = ["United States"] * 4 + ["UNITED STATES", "France", "Côte", "￮", "\U0001f30d", "", None]
+CONDITIONS += ["Breast CANCER", " LC", " ", "--", "Mélanome", "\uffee", "\U0001f9ec", "a|b", ""]
+COUNTRIES = ["United States"] * 4 + ["UNITED STATES", "France", "Côte", "\uffee", "\U0001f30d", "", None]
 PLACES = ["North", "South", "north", "É", "", None]
 TEXTS = ['say "no", twice', "a\nb", "a\r\nb", "a\rb", " padded ", "back\\slash\\", '\\"', '"', '""', "#1", "null"]
 TEXTS += ["Slow accrual, slow ACCRUAL.", "slow\naccrual (≥3)", "décision du comité", "\n", ",", "\t", "", None]
-DATE_TEXTS = ["2015-06-15", "2012-6", "2020", "2023-06- 5", "0001", "1582-10-10", "2023-02-30", " 2023", "0000", "", None]
+DATE_TEXTS = ["2015-06-15", "2012-6", "2020", "2023-06- 5", "0001", "1582-10-10"]
+DATE_TEXTS += ["2023-02-30", " 2023", "0000", "", None]
 DATES = [date(2009, 12, 31), date(2010, 1, 1), date(2012, 2, 29), date(2015, 6, 1), date(2015, 6, 2), date(2018, 3, 9)]
-DATES += [date(2021, 12, 31), date(2022, 1, 1), date(2025, 12, 31), date(2026, 1, 1), date(1, 1, 1), date(9999, 12, 31), None]
+DATES += [date(2021, 12, 31), date(2022, 1, 1), date(2025, 12, 31), date(2026, 1, 1)]
+DATES += [date(1, 1, 1), date(9999, 12, 31), None]
 ENROLLMENTS = [-5, 0, 1, 25, 100, 10_000, 10_001, 2**31 - 1, None]
 
 # Thirty days from here cross the end of daylight saving time in the tests' time zone.
@@ -122,7 +124,8 @@ def _stored_tables(dice):
         "sponsors": [(3 * n, name, dice.choice(CLASSES)) for n, name in enumerate(SPONSORS, 1)],
         "conditions": [(3 * n, name) for n, name in enumerate(CONDITIONS, 1)],
         "locations": [
-            (2 * n, dice.trial_id() if dice.random() < 0.95 else None, *map(dice.choice, site_pools)) for n in range(600)
+            (2 * n, dice.trial_id() if dice.random() < 0.95 else None, *map(dice.choice, site_pools))
+            for n in range(600)
         ],
         "trial_sponsors": [(dice.trial_id(), linked_id(SPONSORS[:-3]), dice.choice(roles)) for _ in range(600)]
         + [("NCT002", 999, "LEAD"), ("NCT003", 999, "COLLABORATOR")],

@@ -1,5 +1,7 @@
 """Every query that SQL can state must return what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.builders import arrow_rows, run_sql, sort_rows
@@ -10,12 +12,27 @@ DEFINED = [name for name in QUERIES if catalog.sql_definition(name)]
 SORTED = set(catalog.queries("reports"))
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The future result of each selected case. Tiny jobs mostly wait, so several run at a time."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(name, data_dir):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (case["data"], case["name"]): pool.submit(run, case["name"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", DEFINED)
 @pytest.mark.parametrize("data", ["small_dir", "messy_dir", "empty_dir"])
-def test_query_equals_its_sql(spark, request, data, name):
-    data_dir = request.getfixturevalue(data)
-    actual = QUERIES[name](spark, data_dir).toArrow()
-    expected = run_sql(data_dir, catalog.sql_definition(name))
+def test_query_equals_its_sql(results, request, data, name):
+    expected = run_sql(request.getfixturevalue(data), catalog.sql_definition(name))
+    actual = results[data, name].result()
 
     assert actual.column_names == expected.column_names
     arrange = list if name in SORTED else sort_rows
@@ -28,5 +45,6 @@ def test_query_equals_its_sql(spark, request, data, name):
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(DEFINED)))
-def test_other_queries_return_nothing_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("data", ["empty_dir"])
+def test_other_queries_return_nothing_for_empty_tables(results, data, name):
+    assert results[data, name].result().num_rows == 0

@@ -80,7 +80,7 @@ def treatment_pairs(records: DataFrame, min_trials: int = 2) -> DataFrame:
     )
     treatments = F.array_distinct(F.transform("names", lambda name: F.lower(strip_white_space(name))))
     entries = unnest(first_per_key(listed, ["basket"], "record_id"), treatments, "basket", "terminated")
-    members = materialize(entries.where(is_filled("entry")).select("basket", "terminated", F.col("entry").alias("item")))
+    members = materialize(entries.where(is_filled("entry")).drop("position").withColumnRenamed("entry", "item"))
     return (
         pair_occurrences(members, min_trials)
         .groupBy(F.col("item_a").alias("treatment_a"), F.col("item_b").alias("treatment_b"))

@@ -89,7 +89,9 @@ def filter_cube(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:
         return F.when(F.grouping(dimension) == 0, code).otherwise("")
 
     def cube(rows: DataFrame, *fixed: str) -> DataFrame:
-        finest = rows.groupBy("start_year", "phase", *fixed).agg(F.count("*").alias("trial_count"), *views.outcome_counts())
+        finest = rows.groupBy("start_year", "phase", *fixed).agg(
+            F.count("*").alias("trial_count"), *views.outcome_counts()
+        )
         subsets = [[*subset, *fixed] for subset in ([], ["start_year"], ["phase"], ["start_year", "phase"])]
         letters = F.concat(letter("start_year", "y"), letter("phase", "p"), F.lit("c" if fixed else ""))
         return finest.groupingSets(subsets, "start_year", "phase", *fixed).agg(

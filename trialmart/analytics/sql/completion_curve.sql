@@ -8,7 +8,8 @@ WITH times AS (
            OR overall_status IN ('RECRUITING', 'ACTIVE_NOT_RECRUITING'))
 ), steps AS (
     SELECT phase, day_no,
-           (SELECT count(*) FROM times x WHERE x.phase IS NOT DISTINCT FROM t.phase AND x.day_no >= t.day_no) AS at_risk,
+           (SELECT count(*) FROM times x
+            WHERE x.phase IS NOT DISTINCT FROM t.phase AND x.day_no >= t.day_no) AS at_risk,
            count(*) AS ended
     FROM times t WHERE ends GROUP BY phase, day_no
 )

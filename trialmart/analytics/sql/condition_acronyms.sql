@@ -1,6 +1,7 @@
 -- needs: studied_conditions
 WITH spelled AS (
-    SELECT *, upper(array_to_string([w[1] FOR w IN regexp_extract_all(condition_name, '[\p{L}\p{Nd}]+')], '')) AS initials
+    SELECT *, regexp_extract_all(condition_name, '[\p{L}\p{Nd}]+') AS words,
+           upper(array_to_string([w[1] FOR w IN words], '')) AS initials
     FROM conditions
 ), paired AS (
     SELECT a.condition_id, a.condition_name AS acronym, c.condition_id AS candidate_id, c.condition_name AS candidate,

@@ -2,7 +2,8 @@
 WITH needed AS (
     SELECT greatest(3, count(DISTINCT nct_id) / 5000) FROM studied_conditions
 ), links AS (
-    SELECT nct_id, condition_id FROM studied_conditions QUALIFY count(*) OVER (PARTITION BY condition_id) >= (FROM needed)
+    SELECT nct_id, condition_id FROM studied_conditions
+    QUALIFY count(*) OVER (PARTITION BY condition_id) >= (FROM needed)
 ), pairs AS (
     SELECT nct_id, [a.condition_id, b.condition_id] AS bundle FROM links a JOIN links b USING (nct_id)
     WHERE a.condition_id < b.condition_id QUALIFY count(*) OVER (PARTITION BY bundle) >= (FROM needed)

@@ -4,7 +4,8 @@ WITH entries AS (
     FROM (FROM study_fields WHERE nct_id <> '' QUALIFY record_id = min(record_id) OVER (PARTITION BY nct_id))
 ), treatments AS (
     SELECT DISTINCT nct_id, overall_status,
-           lower(regexp_replace(entry.name, '^[\t-\r\x1c-\x1f\x{85}\p{Z}]+|[\t-\r\x1c-\x1f\x{85}\p{Z}]+$', '', 'g')) AS treatment
+           lower(regexp_replace(entry.name, '^[\t-\r\x1c-\x1f\x{85}\p{Z}]+|[\t-\r\x1c-\x1f\x{85}\p{Z}]+$', '', 'g'))
+               AS treatment
     FROM entries WHERE treatment <> ''
 )
 SELECT a.treatment AS treatment_a, b.treatment AS treatment_b, count(*) AS trial_count,

@@ -2,21 +2,18 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmart import views
 from trialmart.codes import ANALYSIS_START, COMPLETED, TERMINATED, TREND_END, UNDER_WAY_STATUSES
 from trialmart.functions.ratios import rounded_ratio
 from trialmart.operators.joins import lookup, salted_join
+from trialmart.operators.ordering import up_to_this_row
 from trialmart.sources.scratch import materialize
 from trialmart.sources.tables import Tables
 
 
-def _so_far(keys: list[str], order: Column | str):
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-
-
 def _starts_and_ends(periods: DataFrame, keys: list[str], start: Column, end: Column, name: str) -> DataFrame:
     """How many periods `started` and `ended` at each point in time, which goes into the column `name`."""
     one, zero = F.lit(1), F.lit(0)
@@ -64,7 +61,7 @@ def monthly_activity(tables: Tables, since: date = ANALYSIS_START, before: date
     calendar = events.select("country").distinct().select("country", F.explode(months).alias("month_start"))
 
     started, ended = F.col("started"), F.col("ended")
-    running = F.sum(started - ended).over(_so_far(["country"], "month_start")) + ended
+    running = F.sum(started - ended).over(up_to_this_row(["country"], "month_start")) + ended
     return (
         calendar.join(events, ["country", "month_start"], "left")
         .fillna(0, ["started", "ended"])
@@ -96,8 +93,8 @@ def competition(tables: Tables) -> DataFrame:
     timeline = daily.select(
         *market,
         "day",
-        F.sum("started").over(_so_far(market, "day")).alias("started_by"),
-        (F.sum("ended").over(_so_far(market, "day")) - F.col("ended")).alias("ended_before"),
+        F.sum("started").over(up_to_this_row(market, "day")).alias("started_by"),
+        (F.sum("ended").over(up_to_this_row(market, "day")) - F.col("ended")).alias("ended_before"),
     )
     probes = presences.where("is_active").unpivot(["nct_id", *market], ["start_date", "completion_date"], "edge", "day")
     overlapping = F.when(F.col("edge") == "start_date", -F.col("ended_before")).otherwise(F.col("started_by"))
@@ -122,8 +119,8 @@ def survival_by_phase(tables: Tables, since: date = ANALYSIS_START, cut_off: dat
         F.count("*").alias("leaving"), F.count_if(ends).alias("ended")
     )
 
-    at_risk = F.sum("leaving").over(_so_far(["phase"], F.desc("day_no")))
-    still_running = F.product(1 - F.col("ended") / F.col("at_risk")).over(_so_far(["phase"], "day_no"))
+    at_risk = F.sum("leaving").over(up_to_this_row(["phase"], F.desc("day_no")))
+    still_running = F.product(1 - F.col("ended") / F.col("at_risk")).over(up_to_this_row(["phase"], "day_no"))
     return (
         days.select("phase", "day_no", at_risk.alias("at_risk"), "ended")
         .where(F.col("ended") > 0)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmart.operators.joins import lookup
-from trialmart.operators.ordering import number_rows, running_totals
+from trialmart.operators.ordering import number_rows, running_total
 from trialmart.operators.rows import first_per_key, unnest
 from trialmart.schemas import CONDITION, PRIMARY_KEYS, SPONSOR, TRIAL_COLUMNS, Entity
 
@@ -100,7 +100,7 @@ def locations(records: DataFrame, last_id: int = 0) -> DataFrame:
     Only the records' site counts are sorted; the sites themselves just pick up their record's offset.
     """
     sizes = records.select("record_id", F.size("sites").alias("site_count"))
-    offsets = running_totals(sizes, [], ["record_id"], so_far=F.col("site_count")).select(
+    offsets = running_total(sizes, ["record_id"], "site_count", "so_far").select(
         "record_id", (F.col("so_far") - F.col("site_count") + last_id).alias("offset")
     )
     sites = site_mentions(records.join(offsets, "record_id"), "offset")

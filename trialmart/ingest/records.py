@@ -6,6 +6,9 @@ the struct: the fourteen trial columns and the lists `sponsors`, `conditions` an
 projection, so a job reads only the nested fields behind the columns that it goes on to use.
 """
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,12 +52,9 @@ def _sites() -> Column:
     )
 
 
-def clean_columns(has_results: Column | None = None) -> dict[str, Column]:
-    """The columns of a clean record, as expressions over `study`.
-
-    A decoded struct cannot tell an absent `hasResults`, which means false, from an explicit null. A
-    caller that still has the JSON text can, and passes its own `has_results`.
-    """
+@cache
+def clean_columns() -> Mapping[str, Column]:
+    """The columns of a clean record, as expressions over `study`. A stream needs them for every batch."""
     primary_intervention = F.get(fields.INTERVENTIONS, 0)
     return {
         "nct_id": F.col(fields.NCT_ID),
@@ -68,7 +68,7 @@ def clean_columns(has_results: Column | None = None) -> dict[str, Column]:
         "completion_date": parse_partial_date(F.col(fields.COMPLETION_DATE)),
         "primary_completion_date": parse_partial_date(F.col(fields.PRIMARY_COMPLETION_DATE)),
         "why_stopped": F.col(fields.WHY_STOPPED),
-        "has_results": F.coalesce(fields.HAS_RESULTS, F.lit(False)) if has_results is None else has_results,
+        "has_results": F.coalesce(fields.HAS_RESULTS, F.lit(False)),
         "primary_intervention_type": primary_intervention["type"],
         "primary_intervention_name": primary_intervention["name"],
         "sponsors": _sponsors(),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trialmart.functions.ratios import total
 from trialmart.ingest.validation import is_loadable, is_rejected
-from trialmart.operators.ordering import running_totals
+from trialmart.operators.ordering import running_total
 
 
 def page_counts(checked: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def page_counts(checked: DataFrame) -> DataFrame:
 
 def progress(counts: DataFrame) -> DataFrame:
     """Add to page counts the number of studies loaded up to each page, in file name order."""
-    return running_totals(counts, [], ["file_name"], running_loaded=F.col("loaded"))
+    return running_total(counts, ["file_name"], "loaded", "running_loaded")
 
 
 def summary(checked: DataFrame) -> DataFrame:

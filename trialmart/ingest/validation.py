@@ -8,7 +8,7 @@ A fault costs only the file or study that has it. Each reject carries the first
 - `too_long`: a value that would be stored exceeds its column's length limit.
 """
 
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -59,6 +59,7 @@ def _too_long() -> Column:
     )
 
 
+@cache
 def _content_fault() -> Column:
     return F.when(~is_filled("nct_id"), "missing_id").when(_too_long(), "too_long")
 
@@ -86,8 +87,9 @@ def check_pages(pages: DataFrame) -> DataFrame:
 
     text, bad_page = F.col("json"), F.col("bad_page")
     study = F.from_json(text, f"{schemas.STUDY}, {_MISFIT} STRING", {"columnNameOfCorruptRecord": _MISFIT})
+    # An absent flag means false but an explicit null means unknown, and only the text can tell them apart.
     results_absent = ~F.array_contains(F.json_object_keys(text), "hasResults")
-    columns = clean_columns(has_results=F.coalesce(fields.HAS_RESULTS, F.when(results_absent, False)))
+    columns = {**clean_columns(), "has_results": F.coalesce(fields.HAS_RESULTS, F.when(results_absent, False))}
     cleaned = with_evaluated(elements, "study", F.when(~bad_page, study)).withColumns(columns)
 
     malformed = ~text.startswith("{") | F.col("study")[_MISFIT].isNotNull()

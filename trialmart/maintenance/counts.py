@@ -17,5 +17,6 @@ def row_counts(**states: Mapping[str, DataFrame]) -> DataFrame:
         for table, rows in tables.items()
     ]
     names = sorted({table for tables in states.values() for table in tables})
-    every_table = tagged[0].sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(names)).alias("table_name"))
+    one_row = tagged[0].sparkSession.range(0, 1, numPartitions=1)
+    every_table = one_row.select(F.explode(F.lit(names)).alias("table_name"))
     return union_all([every_table, *tagged]).groupBy("table_name").agg(*(total(state).alias(state) for state in states))

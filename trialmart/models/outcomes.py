@@ -42,7 +42,7 @@ def termination_risk(tables: Tables, store: Store) -> DataFrame:
     )
     risks = draft.replace(
         "termination_risk",
-        scored.select("nct_id", "trial_set", F.col("label").alias("was_terminated"), F.round("prediction", 6).alias("risk")),
+        scored.selectExpr("nct_id", "trial_set", "label AS was_terminated", "round(prediction, 6) AS risk"),
     )
 
     held_out = risks.where(F.col("trial_set") == HOLDOUT).withColumn("label", F.col("was_terminated").cast("double"))
@@ -62,10 +62,10 @@ def duration_forecast(tables: Tables, store: Store) -> DataFrame:
     examples = training.trial_examples(tables, days, enrollment=training.size_band("enrollment_count"))
     draft = store.draft()
     scored = _fit_and_score(examples, "gaussian", F.log("label"), [math.log(prior) for prior in _PRIOR_DAYS], draft)
-    predicted_days = F.greatest(F.round(F.exp("prediction"), 3), F.lit(1.0))
+    predicted_days = F.greatest(F.round(F.exp("prediction"), 3), F.lit(1.0)).alias("predicted_days")
     forecasts = draft.replace(
         "duration_forecast",
-        scored.select("nct_id", "trial_set", F.col("label").alias("actual_days"), predicted_days.alias("predicted_days")),
+        scored.select("nct_id", "trial_set", F.col("label").alias("actual_days"), predicted_days),
     )
 
     # The exact median keeps one counter per distinct number of days, which the calendar bounds.

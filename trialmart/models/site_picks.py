@@ -15,7 +15,7 @@ from trialmart.concurrency import run_concurrently
 from trialmart.functions.text import is_filled
 from trialmart.models.training import commit_with_quality
 from trialmart.operators.joins import lookup, salted_join
-from trialmart.operators.ordering import number_rows, running_totals
+from trialmart.operators.ordering import number_rows, running_totals_per_key
 from trialmart.operators.rows import top_per_key
 from trialmart.sources.scratch import materialize, materialize_measured
 from trialmart.sources.store import Store
@@ -45,7 +45,7 @@ def _rank_facilities(history: DataFrame) -> DataFrame:
     """Each facility's `popularity`, its number of sponsors, and its rank by that in the world and at home."""
     popular = history.groupBy(*FACILITY).agg(F.count("*").alias("popularity"))
     ranked = number_rows(popular, [F.desc("popularity"), *FACILITY], "world_rank")
-    return materialize(running_totals(ranked, ["country"], ["world_rank"], home_rank=F.lit(1)))
+    return materialize(running_totals_per_key(ranked, ["country"], ["world_rank"], home_rank=F.lit(1)))
 
 
 def _shortlist(history: DataFrame, facilities: DataFrame, scope: list[str], rank: str, size: int) -> DataFrame:

@@ -56,7 +56,9 @@ def impute_classes(tables: Tables, store: Store) -> DataFrame:
         scored = unknowns.withColumns(
             {"predicted_class": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         )
-    classes = draft.replace("sponsor_classes", scored.select("sponsor_id", "sponsor_class", "predicted_class", "confidence"))
+    classes = draft.replace(
+        "sponsor_classes", scored.select("sponsor_id", "sponsor_class", "predicted_class", "confidence")
+    )
 
     correct = (F.col("predicted_class") == F.col("sponsor_class")).cast("double")
     quality = classes.agg(F.count("sponsor_class").alias("held_out_sponsors"), F.avg(correct).alias("accuracy"))

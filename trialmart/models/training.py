@@ -20,10 +20,13 @@ TRAINING, HOLDOUT, ACTIVE = "training", "holdout", "active"
 # Every example has this trait, so there is a vocabulary even when nothing else is known.
 BASE_TRAIT = "*"
 
-# A trait gets a coefficient if this share of trials has it. With a dozen traits per trial that bounds
-# the model at 2,400 coefficients, few enough for solvers that need only a handful of passes.
+# A trait gets a coefficient if this share of trials has it. With under twenty traits per trial that keeps
+# the model below 4,000 coefficients, few enough for solvers that need only a handful of passes.
 _MIN_TRAIT_SHARE = 0.005
 
+# A trial has a trait for each of these numbers of sites that it reaches, so similar sizes share evidence.
+_SITE_STEPS = (1, 2, 3, 4, 6, 8, 12, 16, 32, 64)
+
 
 def save_and_reload(model: PipelineModel, draft: Draft) -> PipelineModel:
     """Save the model in the draft and return the saved copy, so that what is scored is what is kept."""
@@ -47,29 +50,27 @@ def size_band(amount: Column | str) -> Column:
 def trial_examples(tables: Tables, label: Column, **more_predictors: Column) -> DataFrame:
     """A written table `(nct_id, trial_set, label, traits)` of the labelled and the active trials.
 
-    Labelled trials whose id ends in 0 or 1 are held out. Traits are `name=value` strings of what is
-    known when a trial is planned; a missing value is a trait like any other.
+    Labelled trials whose id ends in 0 or 1 are held out. Traits are strings such as `phase=PHASE2` or
+    `sites>=4`; a missing value is a trait like any other. The start date is left out on purpose: of the
+    recent trials only those that ended early have a label yet, which would mislead about the active ones.
     """
     predictors = {
         "phase": F.col("phase"),
         "study_type": F.col("study_type"),
         "intervention": F.col("primary_intervention_type"),
-        "start_year": F.year("start_date"),
         "lead": F.col("lead_id"),
         "lead_class": F.col("lead_class"),
         "collaborators": size_band("collaborator_count"),
-        "conditions": size_band("condition_count"),
-        "sites": size_band("site_count"),
-        "countries": size_band("country_count"),
         **more_predictors,
     }
     traits = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in predictors.items()]
+    traits += [F.when(F.col("site_count") >= step, f"sites>={step}") for step in _SITE_STEPS]
     labelled_set = F.when(F.right("nct_id", F.lit(1)).isin("0", "1"), HOLDOUT).otherwise(TRAINING)
     examples = trial_facts(tables).select(
         "nct_id",
         F.when(label.isNotNull(), labelled_set).when(views.is_active(), ACTIVE).alias("trial_set"),
         label.alias("label"),
-        F.array(F.lit(BASE_TRAIT), *traits).alias("traits"),
+        F.array_compact(F.array(F.lit(BASE_TRAIT), *traits)).alias("traits"),
     )
     return materialize(examples.where(F.col("trial_set").isNotNull()))
 

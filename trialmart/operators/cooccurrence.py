@@ -46,7 +46,8 @@ def pair_occurrences(members: DataFrame, min_count: int) -> DataFrame:
     carried = [name for name in members.columns if name != "item"]
 
     def side(suffix: str, *keep: str) -> DataFrame:
-        return marked.select(*keep, *(F.col(name).alias(f"{name}_{suffix}") for name in ("item", "support", "set_aside")))
+        own = (F.col(name).alias(f"{name}_{suffix}") for name in ("item", "support", "set_aside"))
+        return marked.select(*keep, *own)
 
     a, b = side("a", *carried), side("b", "basket")
     kept_a, kept_b = a.where(~F.col("set_aside_a")), b.where(~F.col("set_aside_b"))

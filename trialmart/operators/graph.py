@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from trialmart.operators.joins import lookup
 from trialmart.sources.scratch import materialize, materialize_measured
 
+_PASSES_BY_ID = 3
 _EDGES_PER_PART = 1_000
-_STEPS_PER_WRITE = 6
+_STEPS_PER_WRITE = 7
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -26,20 +27,21 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` with its `component`, named after an arbitrary one of its nodes.
 
-    In every pass each node merges into whichever of itself and its neighbours hashes lowest, and the
-    edges inside merged nodes vanish. The graph shrinks by a constant factor on average, so even a long
-    chain takes logarithmically many passes (randomised contraction; Bögeholz et al., 2020).
+    In every pass each node chooses whichever of itself and its neighbours ranks lowest and merges into
+    that node's own choice; the edges inside merged nodes vanish. Ranked by a fresh hash, the graph shrinks
+    by a constant factor on average, so even a long chain takes logarithmically many passes (randomised
+    contraction; Bögeholz et al., 2020). The first passes rank by id instead: hubs were mentioned early,
+    and swallow most of the graph at once.
     """
     remaining, contractions = edges.select("src", "dst"), []
     for pass_no in itertools.count():
+        rank = F.col("choice") if pass_no < _PASSES_BY_ID else F.xxhash64(F.lit(pass_no), "choice")
         choices = remaining.select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("choice"))
-        lowest = F.min_by("choice", F.xxhash64(F.lit(pass_no), "choice"))
-        leaders = materialize(choices.groupBy("node").agg(lowest.alias("component")))
+        chosen = choices.groupBy("node").agg(F.min_by("choice", rank).alias("component"))
+        leaders = materialize(_relabel(chosen, "component", chosen))
         contractions.append(leaders)
         contracted = _relabel(_relabel(remaining, "src", leaders), "dst", leaders)
-        remaining, edge_count = materialize_measured(
-            contracted.where(F.col("src") != F.col("dst")).distinct(), F.count("*")
-        )
+        remaining, edge_count = materialize_measured(contracted.where("src != dst").distinct(), F.count("*"))
         if not edge_count:
             break
 
@@ -57,26 +59,24 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _rank_step(state: DataFrame, routes: DataFrame, damping: float, weight: float) -> DataFrame:
-    """One accelerated step. A node's own state travels along its loop route, so the plan uses `state` once."""
-    senders = state.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    messages = senders.withColumnRenamed("node", "src").join(routes, ["src", "part"])
-    own = [
-        F.max(F.when(F.col("src") == F.col("dst"), F.col(name))).alias(name)
-        for name in ("strength", "parts", "current", "previous")
-    ]
-    received = messages.groupBy(F.col("dst").alias("node")).agg(
-        (1 - damping + damping * F.sum(F.col("current") * F.col("share"))).alias("score"), *own
-    )
-    return received.select(
-        "node",
-        "strength",
-        "parts",
-        "score",
-        F.abs(F.col("score") - F.col("current")).alias("residual"),
-        (weight * F.col("score") + (1 - weight) * F.col("previous")).alias("current"),
-        F.col("current").alias("previous"),
+# One accelerated step. A node's own state travels along its loop route, so that each step mentions the one
+# before only once and several can be chained in one plan.
+_RANK_STEP = """
+    WITH senders AS (
+        SELECT *, explode(sequence(0, parts - 1)) AS sent_to FROM {state}
+    ), received AS (
+        SELECT dst AS node,
+               1 - {damping} + {damping} * sum(guess * share) AS score,
+               max(strength) FILTER (WHERE src = dst) AS strength,
+               max(parts) FILTER (WHERE src = dst) AS parts,
+               max(guess) FILTER (WHERE src = dst) AS last_guess,
+               max(last_guess) FILTER (WHERE src = dst) AS guess_before_last
+        FROM senders JOIN {routes} ON node = src AND sent_to = part
+        GROUP BY dst
     )
+    SELECT * EXCEPT (guess_before_last), {weight} * score + (1 - {weight}) * guess_before_last AS guess
+    FROM received
+"""
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -92,62 +92,78 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         F.sum("weight").alias("strength"), F.ceil(F.count("*") / _EDGES_PER_PART).alias("parts")
     )
     # A hub's edges are dealt into parts, each of which receives a copy of the hub's state.
-    outward = lookup(edges, nodes.withColumnRenamed("node", "src"), ["src"]).select(
-        "src", F.pmod(F.xxhash64("dst"), "parts").alias("part"), "dst", (F.col("weight") / F.col("strength")).alias("share")
+    outward = lookup(edges, nodes.withColumnRenamed("node", "src"), ["src"]).selectExpr(
+        "src", "pmod(xxhash64(dst), parts) AS part", "dst", "weight / strength AS share"
     )
     routes = materialize(outward.union(nodes.select("node", F.lit(0), "node", F.lit(0.0))))
 
-    state = nodes.withColumns({"current": F.lit(1.0), "previous": F.lit(1.0)})
+    state = nodes.withColumns({"guess": F.lit(1.0), "last_guess": F.lit(1.0)})
     weights = _chebyshev_weights(damping)
     while True:
         for weight in itertools.islice(weights, _STEPS_PER_WRITE):
-            state = _rank_step(state, routes, damping, weight)
+            state = edges.sparkSession.sql(_RANK_STEP, state=state, routes=routes, damping=damping, weight=weight)
         state, least_ratio = materialize_measured(state, F.min(F.col("score") / F.col("strength")))
         allowed = (1 - damping) * tolerance / 2 * (1 + max(least_ratio or 0.0, 0.0) * F.col("strength"))
-        if state.where(F.col("residual") > allowed).isEmpty():
+        if state.where(F.abs(F.col("score") - F.col("last_guess")) > allowed).isEmpty():
             return state.select("node", "strength", "score")
 
 
-def _best_moves(edges: DataFrame, state: DataFrame, crowding: float) -> DataFrame:
-    """Add to each node's state the `best` community for it: the one that raises modularity most."""
-    toward = lookup(edges, state.select(F.col("node").alias("dst"), "community"), ["dst"])
+def _move_nodes(routes: DataFrame, state: DataFrame, crowding: float, pass_no: int) -> DataFrame:
+    """Move each node to the neighbouring community that raises modularity most.
+
+    A changing fifth of the nodes sits the pass out, or neighbours would swap labels for ever.
+    """
+    volumes = state.groupBy("community").agg(F.sum("strength").alias("volume"))
+    offers = lookup(state, volumes, ["community"]).selectExpr("node AS dst", "community AS option", "volume")
     options = (
-        toward.select("src", "community", "weight")
-        .union(state.select("node", "community", F.lit(0.0)))
-        .groupBy(F.col("src").alias("node"), F.col("community").alias("option"))
-        .agg(F.sum("weight").alias("pull"))
+        lookup(routes, offers, ["dst"])
+        .groupBy("src", "strength", "option")
+        .agg(F.expr("sum(weight) AS pull"), F.expr("max(volume) AS volume"), F.expr("bool_or(src = dst) AS stays"))
+        .where(f"stays OR pmod(xxhash64({pass_no}, src), 5) > 0")
     )
-    volumes = state.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("volume"))
-
-    stays, strength = F.col("option") == F.col("community"), F.col("strength")
-    others = F.col("volume") - F.when(stays, strength).otherwise(0.0)
     # Rounding keeps the order in which tasks add up weights from deciding a tie.
-    gain = F.round(F.col("pull") - crowding * strength * others, 9)
-    return (
-        lookup(lookup(options, volumes, ["option"]), state, ["node"])
-        .groupBy("node", "strength", "community")
-        .agg(F.max_by("option", F.struct(gain, stays, -F.col("option"))).alias("best"))
+    gain = f"round(pull - {crowding!r}D * strength * (volume - if(stays, strength, 0)), 9)"
+    best = F.expr(f"max_by(option, struct({gain}, stays, -option))")
+    return options.groupBy(F.col("src").alias("node"), "strength").agg(best.alias("community"))
+
+
+def _absorb_fragments(edges: DataFrame, state: DataFrame, crowding: float, attachment: float) -> DataFrame:
+    """Merge each community into a larger one that takes the share `attachment` of its weight beyond chance.
+
+    The community of a hub takes a large share of everyone's weight, but no more than its size explains.
+    """
+    labels = state.select("node", "community")
+    volumes = state.groupBy("community").agg(F.round(F.sum("strength"), 9))
+    between = _relabel(_relabel(edges, "src", labels), "dst", labels)
+    ties = between.groupBy("src", "dst").agg(F.sum("weight").alias("tie"))
+    sized = lookup(lookup(ties, volumes.toDF("src", "own"), ["src"]), volumes.toDF("dst", "other"), ["dst"])
+    excess = F.round(F.col("tie") / F.col("own") - crowding * F.col("other"), 9)
+    hosts = materialize(
+        sized.where("other > own OR (other = own AND dst < src)")
+        .where(excess >= attachment)
+        .groupBy("src")
+        .agg(F.max_by("dst", F.struct(excess, -F.col("dst"))).alias("host"))
     )
+    # A host may be a fragment itself, in which case its guests go along.
+    return _relabel(_relabel(labels, "community", hosts), "community", hosts)
 
 
-def communities(edges: DataFrame, resolution: float = 1.0, max_passes: int = 20, settled: float = 0.01) -> DataFrame:
+def communities(edges: DataFrame, resolution: float = 1.0, passes: int = 6, attachment: float = 0.125) -> DataFrame:
     """Each `node` with its `community`, by label propagation that maximises modularity (Barber and Clark, 2009).
 
     Joining a community costs in proportion to its volume, which keeps one label from flooding the graph.
-    A changing fifth of the nodes sits out each pass, or neighbours would swap labels for ever. It ends
-    when at most the share `settled` of the nodes would still move.
+    Moving single nodes leaves groups in fragments, so a last step joins those that are strongly attached.
+    Unlike a second level of modularity, that test does not grow laxer as the graph grows.
     """
-    strengths = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    state, volume = materialize_measured(strengths.withColumn("community", F.col("node")), F.sum("strength"))
-    for pass_no in range(max_passes if volume else 0):
-        sits_out = F.pmod(F.xxhash64(F.lit(pass_no), "node"), 5) == 0
-        moved = _best_moves(edges, state, resolution / volume).select(
-            "node",
-            "strength",
-            F.when(sits_out, F.col("community")).otherwise(F.col("best")).alias("community"),
-            (F.col("best") != F.col("community")).cast("int").alias("restless"),
-        )
-        state, restless_share = materialize_measured(moved, F.avg("restless"))
-        if restless_share <= settled:
-            break
-    return state.select("node", "community")
+    nodes = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
+    state, volume = materialize_measured(nodes.withColumn("community", F.col("node")), F.sum("strength"))
+    if not volume:
+        return state.select("node", "community")
+
+    # A weightless loop offers each node its own community even if no neighbour is in it.
+    loops = state.selectExpr("node AS src", "node AS dst", "0D AS weight", "strength")
+    routes = materialize(lookup(edges, loops.select("src", "strength"), ["src"]).unionByName(loops))
+    crowding = resolution / volume
+    for pass_no in range(passes):
+        state = materialize(_move_nodes(routes, state, crowding, pass_no))
+    return _absorb_fragments(edges, state, crowding, attachment)

@@ -2,12 +2,14 @@
 
 A window sends its whole partition through one task. Here the rows are instead sorted into slices of
 about equal size; each slice is worked on its own and then shifted by the totals of the slices before
-it. Those totals are at most one row per slice, which is what makes them safe to broadcast.
+it. There are at most `spark.sql.shuffle.partitions` slices and one such total for each, which is all
+that is ever collected or broadcast.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trialmart.operators.joins import lookup
@@ -18,45 +20,62 @@ PLACE = "_place"
 
 
 def sort_into_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Add `SLICE`, which ascends with the order, and `PLACE`, which counts up by one inside a slice.
+    """Add `SLICE`, which ascends with the order, and `PLACE`, which counts from 1 inside a slice.
 
     The slice bounds come from a sample, so the result is written down: every later step, and every
     retried task, must see the same cut.
     """
+    # The lower 33 bits of this id are the row's number within its partition.
+    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    return materialize(ordered.withColumns({SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}))
+    return materialize(ordered.withColumns({SLICE: F.spark_partition_id(), PLACE: place}))
 
 
-def _earlier_slices(keys: Sequence[str]):
-    return Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+def _sum_of_earlier_slices(subtotals: Mapping[int, int]) -> Column:
+    offsets, so_far = [], 0
+    for slice_no in range(max(subtotals, default=0) + 1):
+        offsets.append(so_far)
+        so_far += subtotals.get(slice_no, 0)
+    return F.from_json(F.lit(json.dumps(offsets)), "ARRAY<BIGINT>")[F.col(SLICE)]
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps. The order must have no ties."""
     sliced = sort_into_slices(rows, order_by)
-    slices = sliced.groupBy(SLICE).agg(F.count("*").alias("_rows"), F.min(PLACE).alias("_first"))
-    rows_before = F.coalesce(F.sum("_rows").over(_earlier_slices([])), F.lit(0))
-    shifts = slices.select(SLICE, (rows_before - F.col("_first") + 1).alias("_shift"))
-    numbered = sliced.join(F.broadcast(shifts), SLICE)
-    return numbered.select(*rows.columns, (F.col(PLACE) + F.col("_shift")).alias(name))
+    slice_sizes = dict(sliced.groupBy(SLICE).count().collect())
+    return sliced.withColumn(name, _sum_of_earlier_slices(slice_sizes) + F.col(PLACE)).drop(SLICE, PLACE)
 
 
-def running_totals(
+def running_total(rows: DataFrame, order_by: Sequence[Column | str], amount: str, name: str) -> DataFrame:
+    """Add the sum of a column of counts over all rows up to this one. The order must have no ties."""
+    sliced = sort_into_slices(rows, order_by)
+    slice_sums = dict(sliced.groupBy(SLICE).sum(amount).collect())
+    in_slice = F.sum(amount).over(up_to_this_row([SLICE], PLACE))
+    return sliced.withColumn(name, _sum_of_earlier_slices(slice_sums) + in_slice).drop(SLICE, PLACE)
+
+
+def running_totals_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], **amounts: Column
 ) -> DataFrame:
-    """Add, for each named amount, its sum over the key's rows up to and including this one.
+    """Add, for each named amount, its sum over the key's rows up to this one. A hot key spans many slices.
 
-    Without keys the sums run over all rows. Amounts must not be null, and the order must have no ties.
+    Amounts must not be null, and the order must have no ties within a key.
     """
     sliced = sort_into_slices(rows, [*keys, *order_by])
     subtotals = sliced.groupBy(SLICE, *keys).agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
-    carries = [F.sum(name).over(_earlier_slices(keys)).alias(f"_before_{name}") for name in amounts]
+    earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carries = [F.sum(name).over(earlier_slices).alias(f"_before_{name}") for name in amounts]
     # Only the key with which a slice opens can have rows in earlier slices.
     carried = subtotals.select(SLICE, *keys, *carries).dropna(subset=[f"_before_{name}" for name in amounts])
 
-    so_far = Window.partitionBy(SLICE, *keys).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = up_to_this_row([SLICE, *keys], PLACE)
     sums = [
-        (F.sum(value).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0))).alias(name)
+        (F.sum(value).over(in_slice) + F.coalesce(f"_before_{name}", F.lit(0))).alias(name)
         for name, value in amounts.items()
     ]
     return lookup(sliced, F.broadcast(carried), [SLICE, *keys], "left").select(*rows.columns, *sums)
+
+
+def up_to_this_row(keys: Sequence[str], order_by: Column | str) -> WindowSpec:
+    """A plain running window, for partitions whose size is known to be bounded."""
+    return Window.partitionBy(*keys).orderBy(order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)

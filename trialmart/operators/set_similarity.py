@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmart.operators.joins import lookup, salted_join
-from trialmart.operators.ordering import running_totals
+from trialmart.operators.ordering import running_totals_per_key
 from trialmart.operators.rows import top_per_key
 from trialmart.sources.scratch import materialize
 
@@ -23,7 +23,7 @@ def _rank_members(members: DataFrame, sizes: DataFrame) -> DataFrame:
     """Add each member's `size` of set, its `tail` length, and a `fingerprint` of that tail's members."""
     rarity = members.groupBy("member").agg(F.count("*").alias("owners"))
     described = lookup(lookup(members, rarity, ["member"]), sizes, ["owner"])
-    return running_totals(
+    return running_totals_per_key(
         described,
         ["owner"],
         [F.desc("owners"), "member"],
@@ -43,7 +43,7 @@ def _first_guesses(prefixes: DataFrame) -> DataFrame:
     )
     paired = lookup(prefixes, smallest_two, ending).select("owner", "size", "tail", F.inline("peers"))
     best = F.max(F.struct(_jaccard(F.col("tail")).alias("floor"), "peer"))
-    return paired.where(F.col("peer") != F.col("owner")).groupBy("owner").agg(best.alias("best")).select("owner", "best.*")
+    return paired.where("peer != owner").groupBy("owner").agg(best.alias("best")).select("owner", "best.*")
 
 
 def _challengers(prefixes: DataFrame, guesses: DataFrame, threshold: float) -> DataFrame:

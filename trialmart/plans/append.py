@@ -1,32 +1,23 @@
 """Add clean records to the six tables of a store. Every kind of load comes down to this step.
 
-Only new rows are written. A stored row changes only if a `Precedence` lets the delivery overrule it.
+What is written is proportional to the delivery, never to the store. Where a `Precedence` lets a delivered
+trial or sponsor overrule the stored one, its next revision is appended; see `sources.tables.latest_rows`.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialmart import schemas
 from trialmart.concurrency import run_concurrently
 from trialmart.ingest import normalize
 from trialmart.maintenance.merge import highest_id
 from trialmart.schemas import CONDITION, SPONSOR, Entity
-from trialmart.sources.store import Draft, Version
-from trialmart.sources.tables import Tables
-
-# Trials and sponsors remember the page that supplied their values. Readers of the six tables do not see it.
-SOURCE_FILE = "source_file"
-_STORED_SCHEMAS = schemas.TABLES | {
-    table: f"{schemas.TABLES[table]}, {SOURCE_FILE} STRING" for table in ("trials", "sponsors")
-}
-
-
-def stored_tables(version: Version) -> Tables:
-    """The six tables with their `source_file` columns, for jobs that rewrite them."""
-    return Tables(lambda name: version.read(name, _STORED_SCHEMAS[name]))
+from trialmart.sources.metrics import write_and_measure
+from trialmart.sources.store import Draft
+from trialmart.sources.tables import REVISION, SOURCE_FILE, Tables, revision_mark
 
 
 @dataclass(frozen=True)
@@ -66,59 +57,73 @@ class _Appender:
     """The four parts of an append. They touch different tables and marks, so they can run side by side."""
 
     draft: Draft
-    stored: dict[str, DataFrame]
+    stored: Tables
     records: DataFrame
     precedence: Precedence
 
-    def _last_id(self, column: str, *tables: str) -> int:
-        """The last id handed out. It is committed with the tables, so a deleted row's id is never reused."""
-        if f"last_{column}" in self.draft.marks:
-            return self.draft.marks[f"last_{column}"]
-        filled = [self.stored[table] for table in tables if self.draft.paths(table)]
-        return highest_id(column, *filled) if filled else 0
-
-    def _note_last_id(self, column: str, previous: int, written: DataFrame) -> None:
-        self.draft.marks[f"last_{column}"] = max(previous, highest_id(column, written))
-
-    def _names_and_links(self, entity: Entity, mentions: DataFrame, write_names: Callable[[DataFrame], object]) -> None:
-        (link_table,) = entity.children
-        last_id = self._last_id(entity.key, entity.table, link_table)
-        names = normalize.identify(mentions, entity, self.stored[entity.table], last_id)
-        links = normalize.links(mentions, entity, names)
-        run_concurrently(
-            self.draft.spark,
-            [
-                lambda: write_names(names),
-                lambda: self.draft.append(link_table, links.join(self.stored[link_table], links.columns, "left_anti")),
-                lambda: self._note_last_id(entity.key, last_id, names),
-            ],
-        )
-
     def trials(self) -> None:
         sourced = self.records.withColumn(SOURCE_FILE, self.precedence.source_file(F.col("record_id")))
-        known = self.stored["trials"].select("nct_id", F.struct(SOURCE_FILE).alias("stored"))
+        known = self._of_delivered_trials("trials").select("nct_id", F.struct(SOURCE_FILE, REVISION).alias("stored"))
         delivered = normalize.trials(sourced, SOURCE_FILE).join(known, "nct_id", "left")
-        changes = delivered.where(F.col("stored").isNull() | self.precedence.trial_overrules())
-        self.draft.upsert("trials", changes.drop("stored"), ["nct_id"])
+        self._append_revisions("trials", delivered, self.precedence.trial_overrules())
 
     def sponsors(self) -> None:
         def write_names(names: DataFrame) -> None:
             sourced = names.withColumn(SOURCE_FILE, self.precedence.source_file(F.col("arrival.record_id")))
-            changes = sourced.where(F.col("stored").isNull() | self.precedence.class_overrules())
-            self.draft.upsert("sponsors", changes.select(*self.stored["sponsors"].columns), [SPONSOR.key])
+            self._append_revisions("sponsors", sourced, self.precedence.class_overrules())
 
-        self._names_and_links(SPONSOR, normalize.sponsor_mentions(self.records), write_names)
+        self._append_names_and_links(SPONSOR, normalize.sponsor_mentions(self.records), write_names)
 
     def conditions(self) -> None:
         def write_names(names: DataFrame) -> None:
             self.draft.append("conditions", names.where(F.col("stored").isNull()).select(CONDITION.key, CONDITION.name))
 
-        self._names_and_links(CONDITION, normalize.condition_mentions(self.records), write_names)
+        self._append_names_and_links(CONDITION, normalize.condition_mentions(self.records), write_names)
 
     def sites(self) -> None:
-        last_id = self._last_id("location_id", "locations")
-        written = self.draft.append("locations", normalize.locations(self.records, last_id))
-        self._note_last_id("location_id", last_id, written)
+        sites = normalize.locations(self.records, self._last_id("location_id", "locations"))
+        self._write_numbered(sites, "location_id", partial(self.draft.append, "locations"))
+
+    def _of_delivered_trials(self, table: str) -> DataFrame:
+        """The stored rows that can matter. For a small delivery this filters the scan and shuffles nothing."""
+        return self.stored[table].join(self.records.select("nct_id").distinct(), "nct_id", "left_semi")
+
+    def _last_id(self, column: str, *tables: str) -> int:
+        """The last id handed out. Imported tables have no such mark yet, and are searched once."""
+        if f"last_{column}" not in self.draft.marks:
+            filled = [self.stored[table] for table in tables if self.draft.paths(table)]
+            self.draft.marks[f"last_{column}"] = highest_id(column, *filled) if filled else 0
+        return self.draft.marks[f"last_{column}"]
+
+    def _write_numbered(self, rows: DataFrame, column: str, write: Callable[[DataFrame], object]) -> None:
+        highest = F.greatest(F.max(column), F.lit(self.draft.marks[f"last_{column}"]))
+        _, self.draft.marks[f"last_{column}"] = write_and_measure(rows, write, highest)
+
+    def _append_revisions(self, table: str, delivered: DataFrame, overrules: Column) -> None:
+        stored = F.col("stored")
+        revision = F.when(stored.isNotNull(), F.coalesce(stored[REVISION], F.lit(0)) + 1)
+        changes = delivered.where(stored.isNull() | overrules).withColumn(REVISION, revision)
+        _, revised = write_and_measure(
+            changes.select(*self.stored[table].columns), partial(self.draft.append, table), F.count(REVISION)
+        )
+        if revised:
+            self.draft.marks[revision_mark(table)] = True
+
+    def _append_names_and_links(
+        self, entity: Entity, mentions: DataFrame, write_names: Callable[[DataFrame], None]
+    ) -> None:
+        (link_table,) = entity.children
+        last_id = self._last_id(entity.key, entity.table, link_table)
+        names = normalize.identify(mentions, entity, self.stored[entity.table], last_id)
+        links = normalize.links(mentions, entity, names)
+        new_links = links.join(self._of_delivered_trials(link_table), links.columns, "left_anti")
+        run_concurrently(
+            self.draft.spark,
+            [
+                lambda: self._write_numbered(names, entity.key, write_names),
+                lambda: self.draft.append(link_table, new_links),
+            ],
+        )
 
 
 def append_records(draft: Draft, records: DataFrame, precedence: Precedence) -> None:
@@ -127,5 +132,5 @@ def append_records(draft: Draft, records: DataFrame, precedence: Precedence) ->
     Known names keep their ids and new ones continue the numbering. Links are added unless stored;
     sites are always added.
     """
-    parts = _Appender(draft, dict(stored_tables(draft)), records, precedence)
-    run_concurrently(draft.spark, [parts.trials, parts.sponsors, parts.conditions, parts.sites])
+    parts = _Appender(draft, Tables.of(draft, with_provenance=True), records, precedence)
+    run_concurrently(draft.spark, [parts.sponsors, parts.conditions, parts.sites, parts.trials])

@@ -6,6 +6,7 @@ pages are in. All eight change in one commit, so a page is either wholly loaded
 
 import logging
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from trialmart.functions.ratios import total
 from trialmart.ingest import normalize, statistics, validation
 from trialmart.operators.ordering import number_rows
 from trialmart.plans.append import EARLIEST_PAGE, append_records
+from trialmart.sources.metrics import write_and_measure
 from trialmart.sources.scratch import materialize, scratch_scope
 from trialmart.sources.store import Draft, Store, Version
 
@@ -31,13 +33,16 @@ def loaded_pages(version: Version) -> DataFrame:
 
 
 def _record_pages(draft: Draft, checked: DataFrame) -> None:
-    counts = draft.append(LOADED_PAGES, statistics.page_counts(checked))
-    figures = counts.agg(
-        F.count("*").alias("files_found"), total("loaded").alias("total_loaded"), total("skipped").alias("total_skipped")
-    ).first()
-    for name, value in figures.asDict().items():
+    _, *figures = write_and_measure(
+        statistics.page_counts(checked),
+        partial(draft.append, LOADED_PAGES),
+        F.count("*"),
+        total("loaded"),
+        total("skipped"),
+    )
+    for name, value in zip(("files_found", "total_loaded", "total_skipped"), figures, strict=True):
         draft.marks[name] = draft.marks.get(name, 0) + value
-    log.info("read %d pages: %d studies loaded, %d skipped (%d loaded so far)", *figures, draft.marks["total_loaded"])
+    log.info("%d pages: %d studies loaded, %d skipped; %d loaded in all", *figures, draft.marks["total_loaded"])
 
 
 def stage_pages(draft: Draft, pages: DataFrame, *, drop_repeats: bool = False) -> None:

@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,7 +95,8 @@ def cascade_delete(spark: SparkSession, data_dir: str, output: str | None = None
 def export_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the twelve dashboard reports as CSV files, and say how each fared."""
     outcomes = export.export_reports(spark, open_tables(spark, data_dir), output_folder(spark, output))
-    return spark.createDataFrame(outcomes, "file_name STRING, row_count BIGINT, error STRING").select(
+    listed = pa.Table.from_pylist([outcome._asdict() for outcome in outcomes])
+    return spark.createDataFrame(listed, "file_name STRING, row_count BIGINT, error STRING").select(
         "file_name", "row_count", F.col("error").isNull().alias("succeeded")
     )
 

@@ -1,6 +1,7 @@
 """Change the tables of a store without reloading it. Each job is one commit, and safe to run again."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,25 +11,28 @@ from trialmart.concurrency import run_concurrently
 from trialmart.ingest.records import clean_records
 from trialmart.ingest.validation import check_records, is_rejected
 from trialmart.maintenance import cleanup, merge
-from trialmart.plans.append import LATER_DELIVERY, append_records, stored_tables
+from trialmart.plans.append import LATER_DELIVERY, append_records
 from trialmart.schemas import TABLES, TRIAL_COLUMNS
 from trialmart.sources.scratch import materialize, scratch_scope
 from trialmart.sources.store import Draft, Store, Version
-from trialmart.sources.tables import Tables
+from trialmart.sources.tables import REVISION, Tables, revision_mark
 
 log = logging.getLogger(__name__)
 
 SKIPPED_RECORDS = "skipped_records"
 
 
-def _replace_all(draft: Draft, tables: dict[str, DataFrame]) -> Version:
-    run_concurrently(draft.spark, [partial(draft.replace, name, rows) for name, rows in tables.items()])
+def _replace_all(draft: Draft, tables: Mapping[str, DataFrame]) -> Version:
+    """Rewrite whole tables and commit. They hold one row per key again, so their revisions start over."""
+    run_concurrently(draft.spark, [partial(draft.replace, name, rows.drop(REVISION)) for name, rows in tables.items()])
+    for name in tables:
+        draft.marks.pop(revision_mark(name), None)
     return draft.commit()
 
 
 def import_tables(tables: Tables, store: Store) -> Version:
     """Make a copy of the six tables the whole content of a store."""
-    return _replace_all(store.draft(empty=True), dict(tables))
+    return _replace_all(store.draft(empty=True), tables)
 
 
 def merge_delivery(records: DataFrame, store: Store, delivery_id: str) -> Version:
@@ -68,7 +72,7 @@ def revise_trials(records: DataFrame, store: Store) -> Version:
 def apply_removals(removals: DataFrame, store: Store) -> Version:
     """Delete the requested trials, sponsors and conditions together with the rows that depend on them."""
     draft = store.draft()
-    return _replace_all(draft, dict(cleanup.without_removed(stored_tables(draft), removals)))
+    return _replace_all(draft, cleanup.without_removed(Tables.of(draft, with_provenance=True), removals))
 
 
 def drop_repeated_sites(store: Store) -> Version:
@@ -80,7 +84,7 @@ def drop_repeated_sites(store: Store) -> Version:
 def compact(store: Store) -> Version:
     """Rewrite every table that many small commits have left in pieces as one segment of well-sized files."""
     draft = store.draft()
-    six_tables = stored_tables(draft)
+    six_tables = Tables.of(draft, with_provenance=True)
     scattered = {
         name: (six_tables[name] if name in TABLES else draft.read(name)).hint("rebalance")
         for name, segments in draft.segments.items()

@@ -6,11 +6,12 @@ doubled, and outer white space stays. Null and the empty string are both an empt
 
 import posixpath
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialmart.sources import files
+from trialmart.sources.metrics import write_and_measure
 
 # Any record separator but LF would make Spark rewrite the line breaks inside values as well.
 _DIALECT = {
@@ -33,10 +34,9 @@ def write_csv_parts(rows: DataFrame, folder: str) -> int:
     """Write rows into a new folder as files whose name order is the row order; return the row count."""
     # A lone empty field would be a blank line, which readers skip, so there it is quoted.
     empty_field = '""' if len(rows.columns) == 1 else ""
-    written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write
-    writer.options(**_DIALECT, emptyValue=empty_field, nullValue=empty_field).csv(folder)
-    return written.get["rows"]
+    options = {**_DIALECT, "emptyValue": empty_field, "nullValue": empty_field}
+    _, row_count = write_and_measure(rows, lambda counted: counted.write.options(**options).csv(folder), F.count("*"))
+    return row_count
 
 
 def write_csv_file(rows: DataFrame, path: str) -> int:
@@ -45,8 +45,10 @@ def write_csv_file(rows: DataFrame, path: str) -> int:
     A file of that name is replaced only once the new one is complete.
     """
     spark = rows.sparkSession
+    # `coalesce` takes partitions by locality, not in order, so the order is noted first and then restored.
+    gathered = rows.withColumn("_order", F.monotonically_increasing_id()).coalesce(1).sortWithinPartitions("_order")
     with files.TemporaryFolder(spark, posixpath.dirname(path) or ".", "_unfinished") as staging:
-        row_count = write_csv_parts(rows.coalesce(1), f"{staging}/parts")
+        row_count = write_csv_parts(gathered.drop("_order"), f"{staging}/parts")
         (part,) = (name for name in files.list_names(spark, f"{staging}/parts") if name.endswith(".csv"))
         files.publish_file(spark, f"{staging}/parts/{part}", path)
     return row_count

@@ -11,9 +11,10 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from trialmart.sources.files import TemporaryFolder
+from trialmart.sources.metrics import write_and_measure
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -64,6 +65,4 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like `materialize`, and also return one aggregate of the rows, taken while they are written."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, measure.alias("value")))
-    return table, observation.get["value"]
+    return write_and_measure(rows, materialize, measure)

@@ -12,12 +12,10 @@ changed in place or deleted; `Store.unused_segments` lists what a retention job
 
 import json
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trialmart.sources import files
@@ -45,6 +43,10 @@ class Version:
         """The folders that make up a table."""
         return [f"{self.root}/{table}/{segment}" for segment in self.segments.get(table, [])]
 
+    def snapshot(self) -> "Version":
+        """A copy that later writes to a draft leave as it is."""
+        return Version(self.spark, self.root, self.number, dict(self.segments), dict(self.marks))
+
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """Scan a table. Given a schema, a table that was never written reads as empty."""
         paths = self.paths(table)
@@ -60,7 +62,7 @@ class Draft(Version):
     """The next version of a store, invisible until committed. Threads may write different tables."""
 
     def _new_segment(self, table: str) -> str:
-        self.segments.setdefault(table, []).append(f"{self.number:06d}-{uuid.uuid4().hex[:12]}")
+        self.segments[table] = [*self.segments.get(table, []), f"{self.number:06d}-{uuid.uuid4().hex[:12]}"]
         return self.paths(table)[-1]
 
     def sole_segment(self, name: str) -> str:
@@ -79,21 +81,6 @@ class Draft(Version):
         self.segments[table] = []
         return self.append(table, rows)
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add rows in place of those with the same keys. Only segments that hold such a key are rewritten."""
-        if not self.paths(table):
-            return self.append(table, rows)
-        segment = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        stored = self.read(table, rows.schema).withColumn("_segment", segment)
-        added = self.append(table, rows)
-        displaced = stored.join(added, list(keys), "left_semi").select("_segment").distinct()
-        touched = [row[0] for row in displaced.collect()]
-        if touched:
-            survivors = stored.where(F.col("_segment").isin(touched)).join(added, list(keys), "left_anti")
-            self.segments[table] = [name for name in self.segments[table] if name not in touched]
-            self.append(table, survivors.select(*rows.columns))
-        return added
-
     def commit(self) -> Version:
         """Make everything written so far visible at once."""
         content = json.dumps({"segments": self.segments, "marks": self.marks}, indent=2, sort_keys=True)
@@ -101,7 +88,7 @@ class Draft(Version):
             files.create_text(self.spark, _commit_path(self.root, self.number), content)
         except FileExistsError as error:
             raise ConcurrentCommitError(f"version {self.number} of {self.root} already exists") from error
-        return Version(self.spark, self.root, self.number, **json.loads(content))
+        return self.snapshot()
 
 
 @dataclass(frozen=True)

@@ -4,10 +4,39 @@ from collections.abc import Callable, Iterator, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialmart import schemas
 from trialmart.sources.store import Store, Version
 
+# In a store, trials and sponsors carry their provenance: the page that supplied the row, if any, and its
+# revision, which is null for the first row of a key. Readers of the six tables do not see these columns.
+SOURCE_FILE = "source_file"
+REVISION = "revision"
+REVISABLE_TABLES = ("trials", "sponsors")
+
+
+def revision_mark(table: str) -> str:
+    """The mark that is set while a table holds rows that later ones supersede."""
+    return f"{table}_revised"
+
+
+def latest_rows(version: Version, table: str) -> DataFrame:
+    """One of the six tables of a store, with its provenance and without superseded rows.
+
+    A row supersedes the previous revision of its key. Revisions are few, so that is a small anti-join,
+    and there is none at all after a full load or a compaction.
+    """
+    if table not in REVISABLE_TABLES:
+        return version.read(table, schemas.TABLES[table])
+    rows = version.read(table, f"{schemas.TABLES[table]}, {SOURCE_FILE} STRING, {REVISION} INT")
+    if not version.marks.get(revision_mark(table)):
+        return rows
+    (key,) = schemas.PRIMARY_KEYS[table]
+    superseded = rows.where(F.col(REVISION) > 0).select(key, (F.col(REVISION) - 1).alias("_number"))
+    numbered = rows.withColumn("_number", F.coalesce(REVISION, F.lit(0)))
+    return numbered.join(superseded, [key, "_number"], "left_anti").drop("_number")
+
 
 class Tables(Mapping[str, DataFrame]):
     """The six registry tables. Each is opened on first use, so a job lists only the files it needs."""
@@ -16,9 +45,11 @@ class Tables(Mapping[str, DataFrame]):
         self._open_table = cache(open_table)
 
     @classmethod
-    def of(cls, version: Version) -> "Tables":
-        """The tables of one version of a store."""
-        return cls(lambda name: version.read(name, schemas.TABLES[name]))
+    def of(cls, version: Version, *, with_provenance: bool = False) -> "Tables":
+        """The tables of one version of a store; for a draft, as they are at this moment."""
+        snapshot = version.snapshot()
+        hidden = () if with_provenance else (SOURCE_FILE, REVISION)
+        return cls(lambda name: latest_rows(snapshot, name).drop(*hidden))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
@@ -77,6 +108,13 @@ def stream_as(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def open_tables(spark: SparkSession, location: str) -> Tables:
     """The six tables at a location: the current version of a store, or a folder of `<name>.parquet`."""
     version = Store(spark, location).current()
-    if version.number:
-        return Tables.of(version)
-    return Tables(lambda name: read_table(spark, location, name))
+    if not version.number:
+        return Tables(lambda name: read_table(spark, location, name))
+    stored = Tables.of(version)
+
+    def open_stored(name: str) -> DataFrame:
+        if not version.paths(name):
+            raise LookupError(f"{location} holds no table {name!r}")
+        return stored[name]
+
+    return Tables(open_stored)

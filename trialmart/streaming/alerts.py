@@ -1,12 +1,12 @@
 """Events in the study feed that someone should hear about once. These work on streams and on tables.
 
 Stateful operators have no map-side combining, so a trial that floods the feed would flood one task.
-Records are therefore salted by their id before they reach one.
+Rows are therefore salted before they reach one.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmart import views
@@ -19,20 +19,21 @@ from trialmart.schemas import TRIAL
 SALTS = 16
 
 
-def _salt(salts: int) -> Column:
-    return F.pmod(F.hash("record_id"), salts).alias("salt")
+def _once(rows: DataFrame, salts: int) -> DataFrame:
+    """Each distinct row the first time it comes. Copies are thinned out per salt before they all meet."""
+    salted = rows.withColumn("salt", F.pmod(F.spark_partition_id(), salts))
+    return salted.dropDuplicates().drop("salt").dropDuplicates()
 
 
 def stop_alerts(records: DataFrame, trials: DataFrame, salts: int = SALTS) -> DataFrame:
     """One row per trial that is stored as active and per stopped status that a record reports for it."""
     reports = records.where(is_filled(fields.NCT_ID) & F.col(fields.OVERALL_STATUS).isin(*STOPPED_STATUSES)).select(
-        F.col(fields.NCT_ID).alias("nct_id"), F.col(fields.OVERALL_STATUS).alias("reported_status"), _salt(salts)
+        F.col(fields.NCT_ID).alias("nct_id"), F.col(fields.OVERALL_STATUS).alias("reported_status")
     )
-    first_reports = reports.dropDuplicates().drop("salt").dropDuplicates()
     active = trials.where(views.is_active()).select(
         "nct_id", F.col("overall_status").alias("stored_status"), "phase", "enrollment_count"
     )
-    return first_reports.join(active, "nct_id")
+    return _once(reports, salts).join(active, "nct_id")
 
 
 def refetches(
@@ -51,13 +52,16 @@ def refetches(
         "request_id", "requested_at", "entity_key"
     )
     downloads = records.where(is_filled(fields.NCT_ID) & F.col("fetched_at").isNotNull()).select(
-        "record_id", "fetched_at", F.col(fields.NCT_ID).alias("nct_id"), _salt(salts)
+        "record_id",
+        "fetched_at",
+        F.col(fields.NCT_ID).alias("nct_id"),
+        F.pmod(F.hash("record_id"), salts).alias("salt"),
     )
     if max_lateness is not None:
         threshold = f"{max_lateness.total_seconds():.0f} seconds"
         requests = requests.withWatermark("requested_at", threshold)
         downloads = downloads.withWatermark("fetched_at", threshold)
-    copies = requests.dropDuplicates().withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    copies = _once(requests, salts).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
 
     # Adding an interval follows the session's daylight saving, so that bound, from which Spark derives
     # what to forget, gets a day of slack; the exact test is on microseconds.

@@ -114,11 +114,10 @@ def _update_intake(draft: Draft, downloads: DataFrame) -> None:
     )
     sightings = draft.append("sightings", compared.where("is_unlogged").drop("is_unlogged"))
 
-    records = F.col("count")
     changes = [
-        counted.select(day, records.alias("record_count"), F.when(F.col("nct_id").isNull(), records).alias("missing_id")),
-        sightings.select(day, F.lit(1).alias("distinct_trials"), F.col("is_first").cast("int").alias("new_trials")),
-        sightings.where("is_first").select(F.col("former_first_day").alias("fetch_day"), F.lit(-1).alias("new_trials")),
+        counted.selectExpr("fetch_day", "count AS record_count", "if(nct_id IS NULL, count, 0) AS missing_id"),
+        sightings.selectExpr("fetch_day", "1 AS distinct_trials", "int(is_first) AS new_trials"),
+        sightings.where("is_first").selectExpr("former_first_day AS fetch_day", "-1 AS new_trials"),
     ]
     draft.replace("daily_intake", _moved_totals(draft, "daily_intake", union_all(changes).where(day.isNotNull())))
 
