@@ -1,3 +1,4 @@
+import os
 from datetime import date
 
 import pytest
@@ -119,6 +120,7 @@ def test_pages_that_land_out_of_order_give_the_same_tables(spark, example, store
     assert (2, "Old Lab", "FED") in early_sponsors
 
     write_page_folder(folder, {"page_0001.json": PAGES["page_0001.json"], "page_0003.json": ""})
+    os.utime(f"{folder}/page_0001.json", (0, 0))
     follow_pages(folder, store).awaitTermination()
 
     final = store.current()

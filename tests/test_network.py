@@ -8,6 +8,7 @@ from tests.builders import arrow_rows, frame, rows_of, run_sql, tables
 from trialmart.catalog import sql_definition
 from trialmart.network import partnerships, queries
 from trialmart.operators import graph
+from trialmart.operators.page_rank import page_rank
 
 
 def edge_table(spark, weights):
@@ -42,11 +43,12 @@ def test_page_rank_meets_its_tolerance_where_plain_iteration_oscillates(spark):
     star = {(0, leaf): 1 + leaf % 3 for leaf in range(1, 1500)}
     chain = {(node, node + 1): 10 ** (node % 5) for node in range(2000, 2040)}
     weights = star | chain | {(3000, 3001): 7}
-    ranks = graph.page_rank(edge_table(spark, weights)).collect()
+    ranks = page_rank(edge_table(spark, weights)).collect()
     assert {node: (strength, score) for node, strength, score in ranks} == exact_page_rank(weights)
 
 
-def test_influence_on_messy_tables(spark, messy_dir):
+def test_influence_on_messy_tables_with_overlapping_consortia(spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(partnerships, "CONSORTIUM_SIZE", 1)
     shared = arrow_rows(run_sql(messy_dir, sql_definition("collaborations")))
     weights = Counter((low, high) for _, low, high in {(trial, *sorted(ends)) for trial, *ends in shared})
     sponsor_ids = run_sql(messy_dir, "FROM sponsors")["sponsor_id"].to_pylist()
@@ -56,6 +58,27 @@ def test_influence_on_messy_tables(spark, messy_dir):
     assert {sponsor_id: (strength, score) for sponsor_id, strength, score in found} == alone | exact_page_rank(weights)
 
 
+def test_a_giant_consortium_is_not_paired_up(spark):
+    leads, collaborators = range(30_000), range(29_999, 50_000)
+    links = [("giant", sponsor_id, "LEAD") for sponsor_id in leads]
+    links += [("giant", sponsor_id, "COLLABORATOR") for sponsor_id in collaborators]
+    links += [("small", 0, "LEAD"), *(("small", sponsor_id, "COLLABORATOR") for sponsor_id in (1, 40_000, 50_000))]
+    sponsors = [(sponsor_id, str(sponsor_id)) for sponsor_id in range(50_002)]
+    registry = tables(spark, trials=[("giant",), ("small",)], sponsors=sponsors, trial_sponsors=links)
+
+    found = partnerships.networks(registry).where("sponsor_id IN (0, 1, 2, 29999, 40000, 50000, 50001)")
+
+    assert rows_of(found) == [
+        (0, 20_003, 0, 50_001),
+        (1, 20_002, 0, 50_001),
+        (2, 20_001, 0, 50_001),
+        (29_999, 49_999, 0, 50_001),
+        (40_000, 30_000, 0, 50_001),
+        (50_000, 1, 0, 50_001),
+        (50_001, 0, 50_001, 1),
+    ]
+
+
 def test_communities_recover_groups_that_hubs_tie_together(spark):
     dice = random.Random(2)
     hubs, loner, groups = [1, 2], 3, [list(range(first, first + 8)) for first in range(10, 90, 10)]

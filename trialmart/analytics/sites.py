@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trialmart import views
 from trialmart.codes import ANALYSIS_START
 from trialmart.functions.text import is_filled
+from trialmart.operators.joins import lookup
 from trialmart.operators.rows import top_per_key
 from trialmart.sources.tables import Tables
 
@@ -35,20 +36,16 @@ def top_facilities(tables: Tables, since: date = ANALYSIS_START, size: int = 10)
 
 def reach_sketches(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:
     """Per country and start year: the number of sites, and HyperLogLog sketches of trials and facility names."""
-
-    def sketch(column: str):
-        # Sketches pass over the empty string, which is a value here; they do take its hash.
-        return F.hll_sketch_agg(F.when(F.col(column).isNotNull(), F.xxhash64(column)), _SKETCH_PRECISION)
-
-    # Counting first shrinks an umbrella trial's repeated sites before they meet in the join.
-    sites = tables.locations.where(F.col("country").isNotNull()).groupBy("nct_id", "country", "facility_name").count()
+    # Sketches pass over the empty string, which is a value here; they do take its hash, which is smaller too.
+    facility = F.when(F.col("facility_name").isNotNull(), F.xxhash64("facility_name"))
+    sites = tables.locations.where(F.col("country").isNotNull() & F.col("nct_id").isNotNull())
     return (
-        sites.join(views.trials_started(tables, since), "nct_id")
+        lookup(sites.withColumn("facility", facility), views.trials_started(tables, since), ["nct_id"])
         .groupBy("country", views.start_year())
         .agg(
-            F.sum("count").alias("site_count"),
-            sketch("nct_id").alias("trials"),
-            sketch("facility_name").alias("facilities"),
+            F.count("*").alias("site_count"),
+            F.hll_sketch_agg(F.xxhash64("nct_id"), _SKETCH_PRECISION).alias("trials"),
+            F.hll_sketch_agg("facility", _SKETCH_PRECISION).alias("facilities"),
         )
     )
 

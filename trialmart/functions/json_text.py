@@ -75,7 +75,7 @@ def array_elements(text: Column) -> Column:
         only_objects = (
             F.forall(elements, lambda element: element.startswith("{"))
             & ~text.contains('"{')
-            & ~text.contains('"\\u007')
+            & ~text.contains("\\u007")
         )
         outlines = F.from_json(outline(text), "ARRAY<STRING>", STRICT)
         return F.when(only_objects, elements).otherwise(F.zip_with(elements, outlines, as_json))

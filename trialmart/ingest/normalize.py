@@ -99,7 +99,7 @@ def locations(records: DataFrame, last_id: int = 0) -> DataFrame:
 
     Only the records' site counts are sorted; the sites themselves just pick up their record's offset.
     """
-    sizes = records.select("record_id", F.size("sites").alias("site_count"))
+    sizes = records.select("record_id", "site_count")
     offsets = running_total(sizes, ["record_id"], "site_count", "so_far").select(
         "record_id", (F.col("so_far") - F.col("site_count") + last_id).alias("offset")
     )

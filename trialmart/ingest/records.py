@@ -2,8 +2,8 @@
 
 A *record* is one delivery of one study: a `study` struct and a unique `record_id` that gives the order
 of arrival and may be of any orderable type. A *clean record* holds what a load would store instead of
-the struct: the fourteen trial columns and the lists `sponsors`, `conditions` and `sites`. It is a plain
-projection, so a job reads only the nested fields behind the columns that it goes on to use.
+the struct: the fourteen trial columns, the lists `sponsors`, `conditions` and `sites`, and `site_count`.
+It is a plain projection, so a job reads only the nested fields behind the columns that it goes on to use.
 """
 
 from collections.abc import Mapping
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trialmart.codes import COLLABORATOR, LEAD
 from trialmart.functions import fields
 from trialmart.functions.dates import parse_partial_date
-from trialmart.functions.lists import or_empty
+from trialmart.functions.lists import entry_count, or_empty
 from trialmart.functions.phases import highest_phase
 from trialmart.functions.text import clean_sponsor_name, is_filled
 
@@ -74,6 +74,7 @@ def clean_columns() -> Mapping[str, Column]:
         "sponsors": _sponsors(),
         "conditions": or_empty(F.filter(fields.CONDITIONS, is_filled)),
         "sites": or_empty(_sites()),
+        "site_count": entry_count(F.array_compact(fields.LOCATIONS)),
     }
 
 

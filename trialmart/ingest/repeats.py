@@ -13,13 +13,12 @@ from trialmart.operators.runs import number_runs
 
 def impact(records: DataFrame) -> DataFrame:
     """Per trial with several records: its first and last status, and what the later records add."""
-    site_count = F.size("sites")
     trials = records.groupBy("nct_id").agg(
         F.count("*").alias("record_count"),
         F.min("record_id").alias("first_record"),
         F.min_by("overall_status", "record_id").alias("first_status"),
         F.max_by("overall_status", "record_id").alias("last_status"),
-        (F.sum(site_count) - F.min_by(site_count, "record_id")).alias("extra_sites"),
+        (F.sum("site_count") - F.min_by("site_count", "record_id")).alias("extra_sites"),
     )
     leads = (
         sponsor_mentions(records)

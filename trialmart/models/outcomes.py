@@ -2,9 +2,7 @@
 
 import math
 
-from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +13,6 @@ from trialmart.models.training import HOLDOUT, TRAINING
 from trialmart.sources.store import Draft, Store
 from trialmart.sources.tables import Tables
 
-_RIDGE = 0.003
-
 # Two and four years: what is expected of a trial before any has been seen.
 _PRIOR_DAYS = (730, 1461)
 
@@ -25,8 +21,7 @@ def _fit_and_score(examples: DataFrame, family: str, target: Column, prior: list
     """Fit a linear model to the training trials, and add its `prediction` to all the others."""
     in_training = F.col("trial_set") == TRAINING
     observed = examples.where(in_training).select(target.alias("target"), "traits")
-    regression = GeneralizedLinearRegression(family=family, labelCol="target", regParam=_RIDGE)
-    model = Pipeline(stages=[training.trait_encoder(), regression]).fit(training.with_prior(observed, prior))
+    model = training.fit_linear_model(observed, family, prior)
     return training.save_and_reload(model, draft).transform(examples.where(~in_training))
 
 

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmart import views
-from trialmart.concurrency import run_concurrently
+from trialmart.functions.ratios import total
 from trialmart.functions.text import is_filled
 from trialmart.models.training import commit_with_quality
 from trialmart.operators.joins import lookup, salted_join
 from trialmart.operators.ordering import number_rows, running_totals_per_key
-from trialmart.operators.rows import top_per_key
+from trialmart.operators.rows import top_per_key, union_all
 from trialmart.sources.scratch import materialize, materialize_measured
 from trialmart.sources.store import Store
 from trialmart.sources.tables import Tables
@@ -42,10 +42,15 @@ def _usage(tables: Tables, cut_off: date) -> DataFrame:
 
 
 def _rank_facilities(history: DataFrame) -> DataFrame:
-    """Each facility's `popularity`, its number of sponsors, and its rank by that in the world and at home."""
+    """Each facility's `popularity`, its number of sponsors, and its rank by that in the world and at home.
+
+    The `world_rank` is unique, and stands in for the facility's three names from here on.
+    """
     popular = history.groupBy(*FACILITY).agg(F.count("*").alias("popularity"))
     ranked = number_rows(popular, [F.desc("popularity"), *FACILITY], "world_rank")
-    return materialize(running_totals_per_key(ranked, ["country"], ["world_rank"], home_rank=F.lit(1)))
+    countries = ranked.groupBy("country").agg(F.sum("popularity").alias("country_popularity"))
+    at_home = running_totals_per_key(ranked, ["country"], ["world_rank"], home_rank=F.lit(1))
+    return materialize(lookup(at_home, countries, ["country"]))
 
 
 def _shortlist(history: DataFrame, facilities: DataFrame, scope: list[str], rank: str, size: int) -> DataFrame:
@@ -55,13 +60,30 @@ def _shortlist(history: DataFrame, facilities: DataFrame, scope: list[str], rank
     history, not with sponsors times facilities, and no better one is missed.
     """
 
-    def block_of(position: Column) -> Column:
-        return F.floor((position - 1) / _RANKS_PER_BLOCK)
+    def block_of(position: str) -> Column:
+        return F.floor((F.col(position) - 1) / _RANKS_PER_BLOCK)
 
-    depths = history.groupBy("sponsor_id", *scope).agg((F.count("*") + size).alias("depth"))
-    requests = depths.withColumn("block", F.explode(F.sequence(F.lit(0), block_of(F.col("depth")))))
-    heads = requests.join(facilities.withColumn("block", block_of(F.col(rank))), [*scope, "block"])
-    return heads.where(F.col(rank) <= F.col("depth")).select("sponsor_id", *FACILITY, "popularity", "world_rank")
+    used = history.groupBy("sponsor_id", *scope)
+    requests = used.agg(F.sum("trials").alias("choices"), (F.count("*") + size).alias("depth")).withColumn(
+        "block", F.explode(F.sequence(F.lit(0), block_of("depth")))
+    )
+    heads = requests.join(facilities.withColumn("block", block_of(rank)), [*scope, "block"])
+    return heads.where(F.col(rank) <= F.col("depth"))
+
+
+def _score_candidates(usage: DataFrame, facilities: DataFrame, prior: float, size: int) -> DataFrame:
+    """Each sponsor's shortlisted new facilities, with their `score` and whether it went there `later`."""
+    history, popularity = usage.where(F.col("trials") > 0), F.col("popularity")
+    at_home = _shortlist(history, facilities, ["country"], "home_rank", size).withColumn(
+        "score", popularity * (F.col("choices") / F.col("country_popularity") + prior)
+    )
+    worldwide = _shortlist(history, facilities, [], "world_rank", size).withColumn("score", popularity * prior)
+    return (
+        union_all([at_home, worldwide, lookup(usage, facilities, FACILITY)])
+        .groupBy("sponsor_id", "world_rank")
+        .agg(F.max("score").alias("score"), total("trials").alias("trials"), F.bool_or("later").alias("later"))
+        .where(F.col("score").isNotNull() & (F.col("trials") == 0))
+    )
 
 
 def recommend_facilities(tables: Tables, store: Store, cut_off: date = date(2022, 1, 1), size: int = 10) -> DataFrame:
@@ -71,34 +93,13 @@ def recommend_facilities(tables: Tables, store: Store, cut_off: date = date(2022
     offers everyone the most popular facilities.
     """
     usage, total_popularity = materialize_measured(_usage(tables, cut_off), F.count_if(F.col("trials") > 0))
-    history = usage.where(F.col("trials") > 0)
-    facilities = _rank_facilities(history)
-    choice = ["sponsor_id", *FACILITY]
-
-    def best_unused(candidates: DataFrame, *order: Column | str) -> DataFrame:
-        unused = candidates.join(history, choice, "left_anti")
-        return top_per_key(unused, ["sponsor_id"], order, size, "pick_no").select("sponsor_id", "pick_no", *FACILITY)
-
-    def hits(picks: DataFrame) -> int:
-        return picks.join(usage.where("later"), choice, "left_semi").count()
-
-    worldwide = _shortlist(history, facilities, [], "world_rank", size)
-    candidates = _shortlist(history, facilities, ["country"], "home_rank", size).union(worldwide).distinct()
-    affinities = lookup(
-        history.groupBy("sponsor_id", "country").agg(F.sum("trials").alias("choices")),
-        history.groupBy("country").agg(F.count("*").alias("country_popularity")),
-        ["country"],
-    ).select("sponsor_id", "country", (F.col("choices") / F.col("country_popularity")).alias("affinity"))
-    score = F.col("popularity") * (F.coalesce("affinity", F.lit(0.0)) + _PRIOR_CHOICES / max(total_popularity, 1))
+    facilities = _rank_facilities(usage.where(F.col("trials") > 0))
+    candidates = materialize(_score_candidates(usage, facilities, _PRIOR_CHOICES / max(total_popularity, 1), size))
+    best = top_per_key(candidates, ["sponsor_id"], [F.desc("score"), "world_rank"], size, "pick_no")
+    baseline = top_per_key(candidates, ["sponsor_id"], ["world_rank"], size, "pick_no")
 
     draft = store.draft()
-    scored = lookup(candidates, affinities, ["sponsor_id", "country"], "left").withColumn("score", score)
-    picks, baseline_hits = run_concurrently(
-        store.spark,
-        [
-            lambda: draft.replace("site_recommendations", best_unused(scored, F.desc("score"), "world_rank")),
-            lambda: hits(best_unused(worldwide, "world_rank")),
-        ],
-    )
-    commit_with_quality(draft, hits=hits(picks), baseline_hits=baseline_hits)
-    return picks
+    named = lookup(best, facilities, ["world_rank"]).select("sponsor_id", "pick_no", *FACILITY, "later")
+    picks = draft.replace("site_recommendations", named)
+    commit_with_quality(draft, hits=picks.where("later").count(), baseline_hits=baseline.where("later").count())
+    return picks.drop("later")

@@ -3,7 +3,8 @@
 import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +21,15 @@ TRAINING, HOLDOUT, ACTIVE = "training", "holdout", "active"
 # Every example has this trait, so there is a vocabulary even when nothing else is known.
 BASE_TRAIT = "*"
 
-# A trait gets a coefficient if this share of trials has it. With under twenty traits per trial that keeps
-# the model below 4,000 coefficients, few enough for solvers that need only a handful of passes.
+# A trait gets a coefficient if this share of trials has it. That allows at most 200 per predictor,
+# whatever the size of the data.
 _MIN_TRAIT_SHARE = 0.005
 
 # A trial has a trait for each of these numbers of sites that it reaches, so similar sizes share evidence.
 _SITE_STEPS = (1, 2, 3, 4, 6, 8, 12, 16, 32, 64)
 
+_RIDGE = 0.003
+
 
 def save_and_reload(model: PipelineModel, draft: Draft) -> PipelineModel:
     """Save the model in the draft and return the saved copy, so that what is scored is what is kept."""
@@ -75,17 +78,30 @@ def trial_examples(tables: Tables, label: Column, **more_predictors: Column) ->
     return materialize(examples.where(F.col("trial_set").isNotNull()))
 
 
-def with_prior(training: DataFrame, targets: list[float]) -> DataFrame:
-    """Add to `(target, traits)` one pseudo-observation per prior target, as in Laplace smoothing.
+def _trait_encoder(observed: DataFrame) -> CountVectorizerModel:
+    """Turns `traits` into indicator `features`; rare and unseen traits are ignored."""
+    counts = observed.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+    common = counts.where(F.col("count") >= observed.agg(F.count("*")).scalar() * _MIN_TRAIT_SHARE)
+    vocabulary = sorted({BASE_TRAIT, *(row.trait for row in common.collect())})
+    return CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True)
 
-    They vanish beside real data, and keep the fit defined when there is little, none or only one outcome.
-    """
-    prior = training.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(F.lit(targets)).alias("target"), F.lit([BASE_TRAIT]).alias("traits")
-    )
-    return training.unionByName(prior)
 
+def fit_linear_model(observed: DataFrame, family: str, prior: list[float]) -> PipelineModel:
+    """Fit a generalised linear model of the given family to rows `(target, traits)`.
 
-def trait_encoder() -> CountVectorizer:
-    """Turns `traits` into indicator `features`; rare and unseen traits are ignored."""
-    return CountVectorizer(inputCol="traits", outputCol="features", minDF=_MIN_TRAIT_SHARE, binary=True)
+    Each value in `prior` counts as one more observation, as in Laplace smoothing. They vanish beside real
+    data, and keep the fit defined when there is little of it, none, or only one outcome.
+    """
+    pseudo_observations = observed.sparkSession.range(0, 1, numPartitions=1).select(
+        F.explode(F.lit(prior)).alias("target"), F.lit([BASE_TRAIT]).alias("traits")
+    )
+    encoder = _trait_encoder(observed)
+    # Trials with the same features enter the fit only through their number and mean, so the solver's
+    # passes go over these patterns instead of over all trials.
+    patterns = materialize(
+        encoder.transform(observed.unionByName(pseudo_observations))
+        .groupBy("features")
+        .agg(F.avg("target").alias("target"), F.count("*").alias("trials"))
+    )
+    regression = GeneralizedLinearRegression(family=family, labelCol="target", weightCol="trials", regParam=_RIDGE)
+    return PipelineModel([encoder, regression.fit(patterns)])

@@ -1,49 +1,102 @@
-"""The collaboration network. Two sponsors are partners if one leads a trial that the other joins."""
+"""The collaboration network. Two sponsors are partners if one leads a trial that the other joins.
+
+Most trials have one lead, and so about as many partnerships as sponsors. A *consortium*, with many leads
+and many collaborators, has their product. Only `track_records` lists those, because they are its result.
+"""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmart import views
 from trialmart.codes import ANALYSIS_START, COLLABORATOR, LEAD
 from trialmart.operators import graph
 from trialmart.operators.joins import lookup, salted_join
+from trialmart.operators.page_rank import page_rank
+from trialmart.operators.reach import count_reached
 from trialmart.sources.scratch import materialize
 from trialmart.sources.tables import Tables
 
+# A trial with more sponsors than this in both roles is a consortium.
+CONSORTIUM_SIZE = 16
 
-def _collaborations(tables: Tables, trials: DataFrame) -> DataFrame:
-    """One row per trial, `lead_id` and different `collaborator_id`, with the columns of `trials`."""
-
-    def in_role(role: str, name: str) -> DataFrame:
-        links = views.sponsor_links(tables).where(views.has_role(role))
-        return links.select("nct_id", F.col("sponsor_id").alias(name))
 
-    led_trials = in_role(LEAD, "lead_id").join(trials, "nct_id")
-    pairs = salted_join(in_role(COLLABORATOR, "collaborator_id"), led_trials, ["nct_id"])
+def _pair_up(leads: DataFrame, collaborators: DataFrame) -> DataFrame:
+    """One row per trial, `lead_id` and different `collaborator_id`, with the other columns of `leads`."""
+    joining = collaborators.select("nct_id", F.col("sponsor_id").alias("collaborator_id"))
+    pairs = salted_join(joining, leads.withColumnRenamed("sponsor_id", "lead_id"), ["nct_id"])
     return pairs.where(F.col("lead_id") != F.col("collaborator_id"))
 
 
 def track_records(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:
     """Per lead and collaborator: how many trials they share, since when, and how these ended."""
-    trials = views.trials_started(tables, since).select("nct_id", "start_date", "overall_status")
-    pairs = _collaborations(tables, trials).groupBy("lead_id", "collaborator_id").agg(
-        F.count("*").alias("shared_trials"), F.min("start_date").alias("first_start"), *views.outcome_counts()
+    leads = views.lead_links(tables).join(views.trials_started(tables, since), "nct_id")
+    collaborators = views.sponsor_links(tables).where(views.has_role(COLLABORATOR))
+    return views.with_completion_rate(
+        _pair_up(leads, collaborators)
+        .groupBy("lead_id", "collaborator_id")
+        .agg(F.count("*").alias("shared_trials"), F.min("start_date").alias("first_start"), *views.outcome_counts())
     )
-    return views.with_completion_rate(pairs)
 
 
-def partner_edges(tables: Tables) -> DataFrame:
-    """The network of all years as a written table of edges in both directions, weighted by shared trials."""
-    ends = ("lead_id", "collaborator_id")
-    weights = (
-        _collaborations(tables, tables.trials.select("nct_id"))
-        .groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
-        .agg(F.count_distinct("nct_id").alias("weight"))
+def _participants(tables: Tables) -> DataFrame:
+    """A written table with one row per sponsor of each trial in which both roles are filled.
+
+    It says whether the sponsor `leads` and `joins`, and gives the trial's `first_lead` and `is_consortium`.
+    """
+    roles = (
+        lookup(tables.trial_sponsors, tables.sponsors, ["sponsor_id"], "left_semi")
+        .groupBy("nct_id", "sponsor_id")
+        .agg(F.bool_or(views.has_role(LEAD)).alias("leads"), F.bool_or(views.has_role(COLLABORATOR)).alias("joins"))
+        .where("leads OR joins")
+    )
+    shared_trials = (
+        roles.groupBy("nct_id")
+        .agg(
+            F.min(F.when(F.col("leads"), F.col("sponsor_id"))).alias("first_lead"),
+            F.least(F.count_if("leads"), F.count_if("joins")).alias("smaller_side"),
+        )
+        .where(F.col("smaller_side") > 0)
+        .join(tables.trials, "nct_id", "left_semi")
+        .select("nct_id", "first_lead", (F.col("smaller_side") > CONSORTIUM_SIZE).alias("is_consortium"))
     )
-    both_ways = F.stack(F.lit(2), "low", "high", "high", "low").alias("src", "dst")
-    return materialize(weights.select(both_ways, "weight"))
+    return materialize(lookup(roles, shared_trials, ["nct_id"]))
+
+
+def _ordinary_partners(participants: DataFrame) -> DataFrame:
+    ordinary = participants.where(~F.col("is_consortium"))
+    return _pair_up(ordinary.where("leads"), ordinary.where("joins")).select("nct_id", "lead_id", "collaborator_id")
+
+
+def _ties_to_first_lead(participants: DataFrame) -> DataFrame:
+    return participants.select("nct_id", "first_lead", "sponsor_id").where("first_lead != sponsor_id")
+
+
+def _edges(ties: DataFrame) -> DataFrame:
+    """From rows of a trial and two sponsors: a written table of edges both ways, weighted by distinct trials."""
+    ends = ties.columns[1:]
+    weights = ties.groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).agg(
+        F.count_distinct("nct_id").alias("weight")
+    )
+    return materialize(weights.select(F.stack(F.lit(2), "low", "high", "high", "low").alias("src", "dst"), "weight"))
+
+
+def _circles(participants: DataFrame, **membership: Column) -> DataFrame:
+    """Rows `(sponsor_id, circle)`: a circle is the sponsors of one trial that meet one named condition."""
+    kinds = F.array_compact(F.array(*(F.when(condition, kind) for kind, condition in membership.items())))
+    placed = participants.select("sponsor_id", "nct_id", F.explode(kinds).alias("kind"))
+    return placed.select("sponsor_id", F.struct("nct_id", "kind").alias("circle"))
+
+
+def _partner_counts(participants: DataFrame) -> DataFrame:
+    leads, joins = F.col("leads"), F.col("joins")
+    members = _circles(participants, leading=leads, joining=joins, everyone=F.lit(True))
+    partners_of = _circles(participants, leading=~leads, joining=~joins, everyone=leads & joins)
+    reached = count_reached(partners_of.toDF("owner", "group"), members.toDF("item", "group"))
+    # A sponsor with both roles in a trial reaches itself there.
+    itself = participants.where(leads & joins).select("sponsor_id", F.lit(-1)).distinct()
+    return reached.union(itself).groupBy("owner").sum("reached").toDF("sponsor_id", "partner_count")
 
 
 def _name_groups(tables: Tables, labels: DataFrame, kind: str) -> DataFrame:
@@ -59,29 +112,39 @@ def _name_groups(tables: Tables, labels: DataFrame, kind: str) -> DataFrame:
 
 def networks(tables: Tables) -> DataFrame:
     """Every sponsor with its number of partners and the network that chains of partners put it in."""
-    edges = partner_edges(tables)
-    partners = edges.groupBy(F.col("src").alias("sponsor_id")).count()
+    participants = _participants(tables)
+    # Partnerships connect all the sponsors of a trial, and so does one tie from each to its first lead.
+    components = graph.connected_components(_edges(_ties_to_first_lead(participants)))
     return (
-        _name_groups(tables, graph.connected_components(edges), "network")
-        .join(partners, "sponsor_id", "left")
-        .select("sponsor_id", F.coalesce("count", F.lit(0)).alias("partner_count"), "network_id", "network_size")
+        _name_groups(tables, components, "network")
+        .join(_partner_counts(participants), "sponsor_id", "left")
+        .select("sponsor_id", "partner_count", "network_id", "network_size")
+        .fillna(0, ["partner_count"])
     )
 
 
 def influence(tables: Tables, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Every sponsor with its `strength`, the summed weight of its partnerships, and its PageRank `score`."""
-    ranks = graph.page_rank(partner_edges(tables), damping, tolerance).withColumnRenamed("node", "sponsor_id")
-    scored = tables.sponsors.select("sponsor_id").join(ranks, "sponsor_id", "left")
-    return scored.fillna({"strength": 0, "score": round(1 - damping, 12)})
+    participants = _participants(tables)
+    # A consortium's partnerships are all pairs of its sponsors, less the pairs that share their only role.
+    consortia = participants.where("is_consortium")
+    circles = _circles(consortia, everyone=F.lit(True), only_leading=~F.col("joins"), only_joining=~F.col("leads"))
+    cliques = circles.toDF("node", "clique").withColumn("weight", F.expr("if(clique.kind = 'everyone', 1, -1)"))
+
+    ranks = page_rank(_edges(_ordinary_partners(participants)), cliques, damping, tolerance)
+    scored = tables.sponsors.join(ranks.withColumnRenamed("node", "sponsor_id"), "sponsor_id", "left")
+    return scored.select("sponsor_id", "strength", "score").fillna({"strength": 0, "score": round(1 - damping, 12)})
 
 
 def communities(tables: Tables, resolution: float = 1.0) -> DataFrame:
-    """Every sponsor with its tightly knit group, and how much of its partnership weight stays inside it.
+    """Every sponsor with its tightly knit group, its `strength` of ties, and how much of that stays inside.
 
-    A few hubs work with nearly everyone, so a trial shared with one says little. Each partnership is
-    therefore weighed against the strengths of its two ends before groups are sought.
+    A few hubs work with nearly everyone, so a trial shared with one says little. Each tie is therefore
+    weighed against the strengths of its two ends. Likewise, being in one consortium does not make two
+    sponsors close, so its members are tied to its first lead instead of to each other.
     """
-    edges = partner_edges(tables)
+    participants = _participants(tables)
+    edges = _edges(_ordinary_partners(participants).union(_ties_to_first_lead(participants.where("is_consortium"))))
     strengths = edges.groupBy("src").agg(F.sum("weight").alias("strength"))
     weighed = lookup(lookup(edges, strengths, ["src"]), strengths.toDF("dst", "other_strength"), ["dst"])
     affinity = F.col("weight") / F.sqrt("strength") / F.sqrt("other_strength")

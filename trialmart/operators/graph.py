@@ -1,4 +1,4 @@
-"""Algorithms on an undirected graph, given as edges `(src, dst, weight)` listed in both directions.
+"""Groups of nodes in an undirected graph, given as edges `(src, dst, weight)` listed in both directions.
 
 No neighbour list is ever collected, so a hub that touches a third of the edges is just many rows. The
 state between passes is written to scratch space and survives the loss of executors. Nodes without an
@@ -6,7 +6,6 @@ edge are not in the results.
 """
 
 import itertools
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +14,6 @@ from trialmart.operators.joins import lookup
 from trialmart.sources.scratch import materialize, materialize_measured
 
 _PASSES_BY_ID = 3
-_EDGES_PER_PART = 1_000
-_STEPS_PER_WRITE = 7
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -51,63 +48,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _chebyshev_weights(damping: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
-
-
-# One accelerated step. A node's own state travels along its loop route, so that each step mentions the one
-# before only once and several can be chained in one plan.
-_RANK_STEP = """
-    WITH senders AS (
-        SELECT *, explode(sequence(0, parts - 1)) AS sent_to FROM {state}
-    ), received AS (
-        SELECT dst AS node,
-               1 - {damping} + {damping} * sum(guess * share) AS score,
-               max(strength) FILTER (WHERE src = dst) AS strength,
-               max(parts) FILTER (WHERE src = dst) AS parts,
-               max(guess) FILTER (WHERE src = dst) AS last_guess,
-               max(last_guess) FILTER (WHERE src = dst) AS guess_before_last
-        FROM senders JOIN {routes} ON node = src AND sent_to = part
-        GROUP BY dst
-    )
-    SELECT * EXCEPT (guess_before_last), {weight} * score + (1 - {weight}) * guess_before_last AS guess
-    FROM received
-"""
-
-
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """Each `node` with its `strength` and weighted PageRank `score`, within `tolerance` of the exact value.
-
-    The walk on an undirected graph has real eigenvalues, so Chebyshev acceleration applies and needs
-    about a third of the steps of plain iteration. It stops on a bound, not a step count: residuals of at
-    most `(1 - damping) * (a + b * strength)` leave errors of at most `a * score + b * strength`.
-    """
-    if not (0 <= damping < 1 and tolerance > 0):
-        raise ValueError("damping must be from 0 to below 1, and the tolerance positive")
-    nodes = edges.groupBy(F.col("src").alias("node")).agg(
-        F.sum("weight").alias("strength"), F.ceil(F.count("*") / _EDGES_PER_PART).alias("parts")
-    )
-    # A hub's edges are dealt into parts, each of which receives a copy of the hub's state.
-    outward = lookup(edges, nodes.withColumnRenamed("node", "src"), ["src"]).selectExpr(
-        "src", "pmod(xxhash64(dst), parts) AS part", "dst", "weight / strength AS share"
-    )
-    routes = materialize(outward.union(nodes.select("node", F.lit(0), "node", F.lit(0.0))))
-
-    state = nodes.withColumns({"guess": F.lit(1.0), "last_guess": F.lit(1.0)})
-    weights = _chebyshev_weights(damping)
-    while True:
-        for weight in itertools.islice(weights, _STEPS_PER_WRITE):
-            state = edges.sparkSession.sql(_RANK_STEP, state=state, routes=routes, damping=damping, weight=weight)
-        state, least_ratio = materialize_measured(state, F.min(F.col("score") / F.col("strength")))
-        allowed = (1 - damping) * tolerance / 2 * (1 + max(least_ratio or 0.0, 0.0) * F.col("strength"))
-        if state.where(F.abs(F.col("score") - F.col("last_guess")) > allowed).isEmpty():
-            return state.select("node", "strength", "score")
-
-
 def _move_nodes(routes: DataFrame, state: DataFrame, crowding: float, pass_no: int) -> DataFrame:
     """Move each node to the neighbouring community that raises modularity most.
 

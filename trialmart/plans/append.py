@@ -107,7 +107,7 @@ class _Appender:
             changes.select(*self.stored[table].columns), partial(self.draft.append, table), F.count(REVISION)
         )
         if revised:
-            self.draft.marks[revision_mark(table)] = True
+            self.draft.marks[revision_mark(table)] = self.draft.marks.get(revision_mark(table), 0) + revised
 
     def _append_names_and_links(
         self, entity: Entity, mentions: DataFrame, write_names: Callable[[DataFrame], None]

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
+from py4j.java_gateway import is_instance_of
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,9 @@ def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as its object. Local files get no checksum twins."""
     location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return (system.getRawFileSystem() if system.getUri().getScheme() == "file" else system), location
+    if is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+        system = system.getRawFileSystem()
+    return system, location
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trialmart.sources import files
 from trialmart.sources.scratch import scratch_path
 from trialmart.sources.store import Store
-from trialmart.sources.tables import read_table
+from trialmart.sources.tables import ANY_FILE_AGE, read_table
 
 PAGE_SIZE = 1000
 
@@ -75,7 +75,7 @@ def read_page_tree(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_pages(spark: SparkSession, folder: str, pages_per_batch: int) -> DataFrame:
     """The non-empty pages of a folder as they land. Files must appear whole, by a rename."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**ANY_FILE_AGE)
     landed = reader.load(folder, pathGlobFilter=_PAGE_GLOB, maxFilesPerTrigger=pages_per_batch)
     return landed.select(*_page_columns())
 

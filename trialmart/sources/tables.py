@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 from trialmart import schemas
 from trialmart.sources.store import Store, Version
 
+# Left to itself, a file stream ignores a late file that is a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 # In a store, trials and sponsors carry their provenance: the page that supplied the row, if any, and its
 # revision, which is null for the first row of a key. Readers of the six tables do not see these columns.
 SOURCE_FILE = "source_file"
 REVISION = "revision"
 REVISABLE_TABLES = ("trials", "sponsors")
 
+_MAX_BROADCAST_KEYS = 500_000
+
 
 def revision_mark(table: str) -> str:
-    """The mark that is set while a table holds rows that later ones supersede."""
-    return f"{table}_revised"
+    """The mark that counts the rows of a table that later ones supersede."""
+    return f"superseded_{table}"
 
 
 def latest_rows(version: Version, table: str) -> DataFrame:
@@ -30,10 +35,13 @@ def latest_rows(version: Version, table: str) -> DataFrame:
     if table not in REVISABLE_TABLES:
         return version.read(table, schemas.TABLES[table])
     rows = version.read(table, f"{schemas.TABLES[table]}, {SOURCE_FILE} STRING, {REVISION} INT")
-    if not version.marks.get(revision_mark(table)):
+    superseded_count = version.marks.get(revision_mark(table))
+    if not superseded_count:
         return rows
     (key,) = schemas.PRIMARY_KEYS[table]
     superseded = rows.where(F.col(REVISION) > 0).select(key, (F.col(REVISION) - 1).alias("_number"))
+    if superseded_count <= _MAX_BROADCAST_KEYS:
+        superseded = F.broadcast(superseded)
     numbered = rows.withColumn("_number", F.coalesce(REVISION, F.lit(0)))
     return numbered.join(superseded, [key, "_number"], "left_anti").drop("_number")
 
@@ -102,7 +110,8 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def stream_as(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Follow the Parquet files that land anywhere below a folder, with the schema of the named delivery."""
-    return spark.readStream.schema(schemas.DELIVERIES[name]).parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schemas.DELIVERIES[name]).options(**ANY_FILE_AGE)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
