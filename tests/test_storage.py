@@ -43,6 +43,11 @@ def test_a_store_without_the_six_tables_is_not_taken_for_an_empty_registry(spark
         open_tables(spark, store.root)["trials"]
 
 
+def test_a_loaded_table_cannot_be_replaced_behind_the_back_of_its_ids(spark, example_store):
+    with pytest.raises(ValueError, match="keeps its progress"):
+        publish_table(spark.range(1), example_store.root, "sponsors")
+
+
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     def folder_of(table):
         return Path(table.inputFiles()[0].removeprefix("file://")).parent

@@ -51,9 +51,20 @@ def test_a_crash_around_the_commit_neither_loses_nor_doubles_a_batch(feed, store
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Draft, "commit", crash)
         live_counts.follow_daily_intake(feed.stream, store).awaitTermination()
-    live_counts.follow_daily_intake(feed.stream, store).awaitTermination()
+    restarted = live_counts.follow_daily_intake(feed.stream, store)
+    restarted.awaitTermination()
 
     assert rows_of(store.current().read("daily_intake")) == [(date(2025, 10, 2), 2, 1, 1, 1)]
+    assert store.current().marks["stream_id"] == restarted.id
+
+
+def test_tables_are_not_updated_from_the_progress_of_another_stream(feed, store):
+    draft = store.draft()
+    draft.marks.update(stream_id="an earlier stream", batch_id=7)
+    draft.commit()
+    feed.deliver((1, day(2), study("A")))
+    with pytest.raises(StreamingQueryException, match="do not belong to the progress"):
+        live_counts.follow_daily_intake(feed.stream, store).awaitTermination()
 
 
 def test_a_late_record_moves_a_first_sighting_back(feed, store, monkeypatch):

@@ -92,9 +92,16 @@ def test_removals_cascade_and_can_be_applied_again(spark, example, example_store
     assert version.marks["last_location_id"] == 7
 
 
+def test_removals_from_a_store_that_does_not_exist_fail(spark, store):
+    with pytest.raises(LookupError):
+        upkeep.apply_removals(frame(spark, "removals", []), store)
+
+
 def test_a_store_takes_revisions_and_sheds_repeated_sites(spark, example_store):
-    upkeep.revise_trials(records(spark, study("NCT05", status="OLD"), study("NCT05", status="NEW")), example_store)
+    revisions = [study("NCT05", status=status) for status in ("OLD", "NEW", "x" * 51)]
+    upkeep.revise_trials(records(spark, *revisions, study("not stored")), example_store)
     revised = Tables.of(upkeep.drop_repeated_sites(example_store))
+    assert revised.trials.count() == 6
     assert rows_of(revised.trials.where("nct_id = 'NCT05'").select("overall_status", "start_date")) == [("NEW", None)]
     assert rows_of(revised.locations.select("location_id")) == [(1,), (3,), (4,), (5,), (6,), (7,)]
 

@@ -25,12 +25,6 @@ from trialmart.streaming.sinks import append_to_folder
 Args = argparse.Namespace
 Handler = Callable[[SparkSession, Args], int | None]
 
-_LIVE_COUNTS = {
-    "status_mix": live_counts.follow_status_mix,
-    "sites_by_country": live_counts.follow_sites_by_country,
-    "daily_intake": live_counts.follow_daily_intake,
-}
-
 _ARGUMENTS = {
     "log": {"help": "Parquet log of requests"},
     "studies": {"help": "Parquet table of decoded study records"},
@@ -42,7 +36,7 @@ _ARGUMENTS = {
     "output": {"help": "folder to write to"},
     "statement": {"help": "Spark SQL over the six tables"},
     "name": {"help": "name of a query; see the command 'queries'"},
-    "counts": {"choices": list(_LIVE_COUNTS)},
+    "counts": {"choices": list(live_counts.JOBS)},
     "--term": {"default": Cohort.term, "help": "text that a condition must contain"},
     "--phases": {"nargs": "*", "default": Cohort.phases, "help": "phases to keep; give none for any"},
     "--status": {"help": "overall status to keep"},
@@ -185,7 +179,7 @@ def _follow_pages(spark: SparkSession, args: Args) -> None:
 def _follow_counts(spark: SparkSession, args: Args) -> None:
     """Keep a table of counts current as study records land."""
     records = stream_as(spark, args.studies, "studies")
-    _LIVE_COUNTS[args.counts](records, Store(spark, args.output), args.interval).awaitTermination()
+    live_counts.JOBS[args.counts](records, Store(spark, args.output), args.interval).awaitTermination()
 
 
 def _follow_stops(spark: SparkSession, args: Args) -> None:

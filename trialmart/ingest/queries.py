@@ -6,7 +6,7 @@ from trialmart.codes import COMPLETED
 from trialmart.ingest import cohort, normalize, profiling, repeats, responses, statistics, validation
 from trialmart.ingest.records import clean_records
 from trialmart.schemas import TRIAL_COLUMNS
-from trialmart.sources.pages import read_page_archive, read_pages, unpack_page_archive
+from trialmart.sources.pages import read_page_archive, read_pages, unpacked_page_archive
 from trialmart.sources.scratch import output_folder
 from trialmart.sources.store import publish_table
 from trialmart.sources.tables import read_table
@@ -28,7 +28,8 @@ def reconcile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of a folder of page files, with its file, position and order of arrival."""
-    return validation.list_arrivals(read_pages(spark, unpack_page_archive(spark, data_dir)))
+    with unpacked_page_archive(spark, data_dir) as folder:
+        return validation.list_arrivals(read_pages(spark, folder))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 from trialmart import views
 from trialmart.codes import COMPLETED, TERMINATED
 from trialmart.models import training
-from trialmart.models.training import HOLDOUT, TRAINING
-from trialmart.sources.store import Draft, Store
+from trialmart.models.training import HOLDOUT, TRAINING, ModelRun
+from trialmart.sources.store import Store
 from trialmart.sources.tables import Tables
 
 # Two and four years: what is expected of a trial before any has been seen.
 _PRIOR_DAYS = (730, 1461)
 
 
-def _fit_and_score(examples: DataFrame, family: str, target: Column, prior: list[float], draft: Draft) -> DataFrame:
+def _fit_and_score(examples: DataFrame, family: str, target: Column, prior: list[float], run: ModelRun) -> DataFrame:
     """Fit a linear model to the training trials, and add its `prediction` to all the others."""
     in_training = F.col("trial_set") == TRAINING
     observed = examples.where(in_training).select(target.alias("target"), "traits")
     model = training.fit_linear_model(observed, family, prior)
-    return training.save_and_reload(model, draft).transform(examples.where(~in_training))
+    return run.save_and_reload(model).transform(examples.where(~in_training))
 
 
 def termination_risk(tables: Tables, store: Store) -> DataFrame:
@@ -31,19 +31,16 @@ def termination_risk(tables: Tables, store: Store) -> DataFrame:
     Enrollment is no predictor: a terminated trial reports how few it reached, which gives the answer away.
     """
     terminated = F.when(views.has_status(COMPLETED, TERMINATED), views.has_status(TERMINATED))
-    draft = store.draft()
-    scored = _fit_and_score(
-        training.trial_examples(tables, terminated), "binomial", F.col("label").cast("double"), [0.0, 1.0], draft
-    )
-    risks = draft.replace(
-        "termination_risk",
-        scored.selectExpr("nct_id", "trial_set", "label AS was_terminated", "round(prediction, 6) AS risk"),
-    )
+    examples = training.trial_examples(tables, terminated)
+    run = ModelRun("termination_risk", store.draft())
+    scored = _fit_and_score(examples, "binomial", F.col("label").cast("double"), [0.0, 1.0], run)
+    risk = F.round("prediction", 6).alias("risk")
+    risks = run.write(scored.select("nct_id", "trial_set", F.col("label").alias("was_terminated"), risk))
 
     held_out = risks.where(F.col("trial_set") == HOLDOUT).withColumn("label", F.col("was_terminated").cast("double"))
     trial_count, outcome_count = held_out.agg(F.count("*"), F.count_distinct("label")).first()
     area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(held_out) if outcome_count == 2 else None
-    training.commit_with_quality(draft, held_out_trials=trial_count, area_under_roc=area)
+    run.commit(held_out_trials=trial_count, area_under_roc=area)
     return risks
 
 
@@ -55,13 +52,10 @@ def duration_forecast(tables: Tables, store: Store) -> DataFrame:
     """
     days = F.when(views.has_status(COMPLETED) & views.has_duration(), views.duration_days())
     examples = training.trial_examples(tables, days, enrollment=training.size_band("enrollment_count"))
-    draft = store.draft()
-    scored = _fit_and_score(examples, "gaussian", F.log("label"), [math.log(prior) for prior in _PRIOR_DAYS], draft)
+    run = ModelRun("duration_forecast", store.draft())
+    scored = _fit_and_score(examples, "gaussian", F.log("label"), [math.log(prior) for prior in _PRIOR_DAYS], run)
     predicted_days = F.greatest(F.round(F.exp("prediction"), 3), F.lit(1.0)).alias("predicted_days")
-    forecasts = draft.replace(
-        "duration_forecast",
-        scored.select("nct_id", "trial_set", F.col("label").alias("actual_days"), predicted_days),
-    )
+    forecasts = run.write(scored.select("nct_id", "trial_set", F.col("label").alias("actual_days"), predicted_days))
 
     # The exact median keeps one counter per distinct number of days, which the calendar bounds.
     median = examples.where(F.col("trial_set") == TRAINING).agg(F.median("label")).scalar()
@@ -70,5 +64,5 @@ def duration_forecast(tables: Tables, store: Store) -> DataFrame:
         F.avg(F.abs(F.col("actual_days") - F.col("predicted_days"))).alias("mean_absolute_error"),
         F.avg(F.abs(F.col("actual_days") - F.col("median"))).alias("baseline_error"),
     )
-    training.commit_with_quality(draft, **errors.first().asDict())
+    run.commit(**errors.first().asDict())
     return forecasts

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trialmart import views
 from trialmart.functions.ratios import total
 from trialmart.functions.text import is_filled
-from trialmart.models.training import commit_with_quality
+from trialmart.models.training import ModelRun
 from trialmart.operators.joins import lookup, salted_join
 from trialmart.operators.ordering import number_rows, running_totals_per_key
 from trialmart.operators.rows import top_per_key, union_all
@@ -98,8 +98,7 @@ def recommend_facilities(tables: Tables, store: Store, cut_off: date = date(2022
     best = top_per_key(candidates, ["sponsor_id"], [F.desc("score"), "world_rank"], size, "pick_no")
     baseline = top_per_key(candidates, ["sponsor_id"], ["world_rank"], size, "pick_no")
 
-    draft = store.draft()
-    named = lookup(best, facilities, ["world_rank"]).select("sponsor_id", "pick_no", *FACILITY, "later")
-    picks = draft.replace("site_recommendations", named)
-    commit_with_quality(draft, hits=picks.where("later").count(), baseline_hits=baseline.where("later").count())
+    run = ModelRun("site_recommendations", store.draft())
+    picks = run.write(lookup(best, facilities, ["world_rank"]).select("sponsor_id", "pick_no", *FACILITY, "later"))
+    run.commit(hits=picks.where("later").count(), baseline_hits=baseline.where("later").count())
     return picks.drop("later")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmart.functions.text import lower_words
-from trialmart.models import training
+from trialmart.models.training import BASE_TRAIT, ModelRun
 from trialmart.sources.store import Store
 from trialmart.sources.tables import Tables
 
@@ -45,22 +45,20 @@ def impute_classes(tables: Tables, store: Store) -> DataFrame:
     Classified sponsors whose id is divisible by 5 are held out to measure accuracy. If no other sponsor
     has a class there is nothing to learn from, and both columns are null.
     """
-    sponsors = tables.sponsors.withColumn("words", F.array_append(lower_words("sponsor_name"), training.BASE_TRAIT))
+    sponsors = tables.sponsors.withColumn("words", F.array_append(lower_words("sponsor_name"), BASE_TRAIT))
     teaches = F.col("sponsor_class").isNotNull() & (F.col("sponsor_id") % 5 != 0)
     examples, unknowns = sponsors.where(teaches), sponsors.where(~teaches)
 
-    draft = store.draft(empty=True)
+    run = ModelRun("sponsor_classes", store.draft())
     if example_count := examples.count():
-        scored = _predict(training.save_and_reload(_fit(examples, example_count), draft), unknowns)
+        scored = _predict(run.save_and_reload(_fit(examples, example_count)), unknowns)
     else:
         scored = unknowns.withColumns(
             {"predicted_class": F.lit(None).cast("string"), "confidence": F.lit(None).cast("double")}
         )
-    classes = draft.replace(
-        "sponsor_classes", scored.select("sponsor_id", "sponsor_class", "predicted_class", "confidence")
-    )
+    classes = run.write(scored.select("sponsor_id", "sponsor_class", "predicted_class", "confidence"))
 
     correct = (F.col("predicted_class") == F.col("sponsor_class")).cast("double")
     quality = classes.agg(F.count("sponsor_class").alias("held_out_sponsors"), F.avg(correct).alias("accuracy"))
-    training.commit_with_quality(draft, **quality.first().asDict())
+    run.commit(**quality.first().asDict())
     return classes

@@ -1,6 +1,7 @@
 """What the model jobs share: saving a model with its results, and describing trials as features."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel
@@ -31,18 +32,27 @@ _SITE_STEPS = (1, 2, 3, 4, 6, 8, 12, 16, 32, 64)
 _RIDGE = 0.003
 
 
-def save_and_reload(model: PipelineModel, draft: Draft) -> PipelineModel:
-    """Save the model in the draft and return the saved copy, so that what is scored is what is kept."""
-    path = draft.sole_segment("model")
-    model.save(path)
-    return PipelineModel.load(path)
+@dataclass(frozen=True)
+class ModelRun:
+    """One run of a model job. Its results, model and quality are committed together, all under its name."""
 
+    name: str
+    draft: Draft
 
-def commit_with_quality(draft: Draft, **quality: float | None) -> None:
-    """Commit a job's tables together with its held-out figures, which go into the mark `quality`."""
-    draft.marks["quality"] = quality
-    draft.commit()
-    log.info("%s: %s", draft.root, ", ".join(f"{name}={value}" for name, value in quality.items()))
+    def save_and_reload(self, model: PipelineModel) -> PipelineModel:
+        """Save the model and return the saved copy, so that what is scored is what is kept."""
+        path = self.draft.sole_segment(f"{self.name}_model")
+        model.save(path)
+        return PipelineModel.load(path)
+
+    def write(self, results: DataFrame) -> DataFrame:
+        return self.draft.replace(self.name, results)
+
+    def commit(self, **quality: float | None) -> None:
+        """Publish the run, with its held-out figures in the mark `<name>_quality`."""
+        self.draft.marks[f"{self.name}_quality"] = quality
+        self.draft.commit()
+        log.info("%s: %s", self.name, ", ".join(f"{figure}={value}" for figure, value in quality.items()))
 
 
 def size_band(amount: Column | str) -> Column:

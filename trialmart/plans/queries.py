@@ -17,8 +17,8 @@ from trialmart.operators.rows import unnest
 from trialmart.plans import dashboard, export, extract, load, upkeep
 from trialmart.reports import DASHBOARD_FILES
 from trialmart.sources.csv_files import read_csv
-from trialmart.sources.pages import read_pages, unpack_page_archive
-from trialmart.sources.scratch import output_folder, scratch_scope
+from trialmart.sources.pages import read_pages, unpacked_page_archive
+from trialmart.sources.scratch import output_folder
 from trialmart.sources.store import Store
 from trialmart.sources.tables import Tables, open_tables, read_table
 
@@ -45,16 +45,16 @@ def extract_cohort_pages(spark: SparkSession, data_dir: str, output: str | None
 def load_full_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the page files into six fresh tables and a quarantine, and count their rows."""
     store = Store(spark, output_folder(spark, output))
-    with scratch_scope(spark):
-        loaded = load.full_refresh(read_pages(spark, unpack_page_archive(spark, data_dir)), store)
+    with unpacked_page_archive(spark, data_dir) as folder:
+        loaded = load.full_refresh(read_pages(spark, folder), store)
     return row_counts(row_count={**Tables.of(loaded), load.REJECTS: loaded.read(load.REJECTS)})
 
 
 def resume_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rehearse recovery: stop a load before its last commit, resume it, and return the sites table."""
     store = Store(spark, output_folder(spark, output))
-    with scratch_scope(spark):
-        pages = read_pages(spark, unpack_page_archive(spark, data_dir))
+    with unpacked_page_archive(spark, data_dir) as folder:
+        pages = read_pages(spark, folder)
         half = max(math.ceil(len(pages.inputFiles()) / 2), 1)
         written = None
         for group in load.pending_groups(pages, store, half):
@@ -114,8 +114,8 @@ def pages_to_reports(spark: SparkSession, data_dir: str, output: str | None = No
     """Go from page files to dashboard files, and read back the completion rates by sponsor class."""
     root = output_folder(spark, output)
     store = Store(spark, f"{root}/tables")
-    with scratch_scope(spark):
-        outcomes = dashboard.refresh_dashboard(unpack_page_archive(spark, data_dir), store, f"{root}/reports")
+    with unpacked_page_archive(spark, data_dir) as folder:
+        outcomes = dashboard.refresh_dashboard(folder, store, f"{root}/reports")
     failures = [f"{outcome.file_name}: {outcome.error}" for outcome in outcomes if outcome.error]
     if failures:
         raise RuntimeError("; ".join(failures))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmart.concurrency import run_concurrently
-from trialmart.ingest.records import clean_records
 from trialmart.ingest.validation import check_records, is_rejected
 from trialmart.maintenance import cleanup, merge
 from trialmart.plans.append import LATER_DELIVERY, append_records
@@ -22,6 +21,14 @@ log = logging.getLogger(__name__)
 SKIPPED_RECORDS = "skipped_records"
 
 
+def _draft_of_loaded(store: Store) -> Draft:
+    """Begin a change of tables that must exist, so that a mistyped path is not taken for a job well done."""
+    draft = store.draft()
+    if not draft.paths("trials"):
+        raise LookupError(f"nothing has been loaded into {store.root}")
+    return draft
+
+
 def _replace_all(draft: Draft, tables: Mapping[str, DataFrame]) -> Version:
     """Rewrite whole tables and commit. They hold one row per key again, so their revisions start over."""
     run_concurrently(draft.spark, [partial(draft.replace, name, rows.drop(REVISION)) for name, rows in tables.items()])
@@ -63,21 +70,25 @@ def merge_delivery(records: DataFrame, store: Store, delivery_id: str) -> Versio
 
 
 def revise_trials(records: DataFrame, store: Store) -> Version:
-    """Replace each delivered trial's row with its newest record; the other five tables stay as they are."""
-    draft = store.draft()
-    revised = merge.upsert_trials(Tables.of(draft).trials, clean_records(records))
+    """Replace each stored trial's row with its newest storable record; the other five tables stay as they are.
+
+    Trials that are not stored are passed over: `merge_delivery` adds those, together with their links.
+    """
+    draft = _draft_of_loaded(store)
+    storable = check_records(records).where(~is_rejected())
+    revised = merge.upsert_trials(Tables.of(draft).trials, storable).where(F.col("merge_action") != "inserted")
     return _replace_all(draft, {"trials": revised.select(*TRIAL_COLUMNS)})
 
 
 def apply_removals(removals: DataFrame, store: Store) -> Version:
     """Delete the requested trials, sponsors and conditions together with the rows that depend on them."""
-    draft = store.draft()
+    draft = _draft_of_loaded(store)
     return _replace_all(draft, cleanup.without_removed(Tables.of(draft, with_provenance=True), removals))
 
 
 def drop_repeated_sites(store: Store) -> Version:
     """Reduce the sites table to one row per trial and site."""
-    draft = store.draft()
+    draft = _draft_of_loaded(store)
     return _replace_all(draft, {"locations": cleanup.distinct_sites(Tables.of(draft).locations).drop("copies")})
 
 

@@ -4,11 +4,14 @@ Pages travel through the library as rows of `(file_name, body)`, whether they co
 from an archive table with one row per file. A page is small, so a row per page splits work evenly.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmart.sources import files
-from trialmart.sources.scratch import scratch_path
+from trialmart.sources.scratch import scratch_folder
 from trialmart.sources.store import Store
 from trialmart.sources.tables import ANY_FILE_AGE, read_table
 
@@ -93,8 +96,9 @@ def read_page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.repartition(cores, "file_name") if pages.rdd.getNumPartitions() * 2 <= cores else pages
 
 
-def unpack_page_archive(spark: SparkSession, data_dir: str) -> str:
-    """Restore the landing folder that the archive table records, in scratch space, and return its path."""
-    folder = scratch_path(spark, "pages")
-    write_pages(read_table(spark, data_dir, "page_files"), folder)
-    return folder
+@contextmanager
+def unpacked_page_archive(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """For the length of a block, restore in scratch space the landing folder that the archive table records."""
+    with scratch_folder(spark, "pages") as folder:
+        write_pages(read_table(spark, data_dir, "page_files"), folder)
+        yield folder

@@ -35,6 +35,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_open_scope.get() or _shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A context that makes a new folder in the shared one, and removes it again."""
+    return TemporaryFolder(spark, _shared_folder(spark), label)
+
+
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose for a job's output, or else a new one in scratch space."""
     return chosen or scratch_path(spark, "output")
@@ -47,7 +52,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     DataFrames built inside the block must not be used after it. Scratch tables made outside any scope
     stay, because a lazy result may still read them.
     """
-    with TemporaryFolder(spark, _shared_folder(spark), "scope") as folder:
+    with scratch_folder(spark, "scope") as folder:
         token = _open_scope.set(folder)
         try:
             yield

@@ -11,6 +11,7 @@ changed in place or deleted; `Store.unused_segments` lists what a retention job
 """
 
 import json
+import re
 import uuid
 from dataclasses import dataclass, field
 from typing import Any
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from trialmart.sources import files
 
+_SEGMENT_NAME = re.compile(r"(\d+)-[0-9a-f]{12}")
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another job committed to the store after this one had read it."""
@@ -118,7 +121,7 @@ class Store:
         """Begin the next version, from the current tables and marks or from nothing."""
         base = self.current()
         if empty:
-            return Draft(self.spark, self.root, base.number + 1)
+            return Draft(self.spark, self.root, base.number + 1, {table: [] for table in base.segments})
         return Draft(self.spark, self.root, base.number + 1, base.segments, base.marks)
 
     def unused_segments(self) -> list[str]:
@@ -128,13 +131,15 @@ class Store:
             f"{self.root}/{table}/{segment}"
             for table, live in sorted(current.segments.items())
             for segment in files.list_names(self.spark, f"{self.root}/{table}")
-            if segment not in live and int(segment.partition("-")[0]) <= current.number
+            if segment not in live and (name := _SEGMENT_NAME.fullmatch(segment)) and int(name[1]) <= current.number
         ]
 
 
 def publish_table(rows: DataFrame, root: str, table: str) -> DataFrame:
     """Write rows as a table of the store at `root`, replacing an earlier one, and return a scan of it."""
     draft = Store(rows.sparkSession, root).draft()
+    if draft.marks and draft.paths(table):
+        raise ValueError(f"{table} in {root} belongs to a job that keeps its progress there; choose another folder")
     written = draft.replace(table, rows)
     draft.commit()
     return written

@@ -131,3 +131,11 @@ def follow_daily_intake(records: DataFrame, store: Store, interval: str | None =
         F.nullif(F.col(fields.NCT_ID), F.lit("")).alias("nct_id"), utc_date("fetched_at").alias("fetch_day")
     )
     return update_store(downloads, store, _update_intake, interval)
+
+
+# The job that maintains each table of totals.
+JOBS = {
+    "status_mix": follow_status_mix,
+    "sites_by_country": follow_sites_by_country,
+    "daily_intake": follow_daily_intake,
+}

@@ -1,5 +1,6 @@
 """The streaming jobs, backfilled from the tables in a data folder. Each returns its final output."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,39 +28,47 @@ def incremental_load(spark: SparkSession, data_dir: str, output: str | None = No
     return trials.fillna(0, list(children))
 
 
-def _backfill_totals(follow, table: str, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
-    store = Store(spark, output_folder(spark, output))
-    replay_tables(lambda records: follow(records, store), read_table(spark, data_dir, "studies"))
+def _study_feed(spark: SparkSession, data_dir: str, *modules: str) -> DataFrame:
+    """All study records, but only the modules that a job reads, so that a backfill copies no more than those."""
+    protocol = F.struct(*(f"study.protocolSection.{module}" for module in ("identificationModule", *modules)))
+    return read_table(spark, data_dir, "studies").withColumn("study", F.struct(protocol.alias("protocolSection")))
+
+
+def _backfill_totals(table: str, records: DataFrame, output: str | None) -> DataFrame:
+    store = Store(records.sparkSession, output_folder(records.sparkSession, output))
+    replay_tables(lambda feed: live_counts.JOBS[table](feed, store), records)
     return store.current().read(table, live_counts.TOTALS[table])
 
 
 def stream_status_mix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A live status breakdown, in which a newer record moves its trial to the new status."""
-    return _backfill_totals(live_counts.follow_status_mix, "status_mix", spark, data_dir, output)
+    return _backfill_totals("status_mix", _study_feed(spark, data_dir, "statusModule"), output)
 
 
 def stream_sites_by_country(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Live counts of trials and sites per country, as revised studies replace their site lists."""
-    return _backfill_totals(live_counts.follow_sites_by_country, "sites_by_country", spark, data_dir, output)
+    return _backfill_totals("sites_by_country", _study_feed(spark, data_dir, "contactsLocationsModule"), output)
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The feed per download day: records, missing ids, distinct trials and first sightings."""
-    return _backfill_totals(live_counts.follow_daily_intake, "daily_intake", spark, data_dir, output)
+    return _backfill_totals("daily_intake", _study_feed(spark, data_dir), output)
 
 
-def _backfill_events(detect, folder: str, *tables: DataFrame) -> DataFrame:
-    replay_tables(lambda *feeds: append_to_folder(detect(*feeds), folder), *tables)
-    return tables[0].sparkSession.read.schema(detect(*tables).schema).parquet(folder)
+def _backfill_events(detect: Callable[..., DataFrame], tables: list[DataFrame], output: str | None) -> DataFrame:
+    spark = tables[0].sparkSession
+    folder, cores = output_folder(spark, output), spark.sparkContext.defaultParallelism
+    replay_tables(lambda *feeds: append_to_folder(detect(*feeds), folder, state_partitions=cores), *tables)
+    return spark.read.schema(detect(*tables).schema).parquet(folder)
 
 
 def stream_termination_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One alert for each trial stored as active that the feed reports as stopped."""
     detect = partial(alerts.stop_alerts, trials=open_tables(spark, data_dir).trials)
-    return _backfill_events(detect, output_folder(spark, output), read_table(spark, data_dir, "studies"))
+    return _backfill_events(detect, [_study_feed(spark, data_dir, "statusModule")], output)
 
 
 def stream_removed_refetched(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Downloads that would bring back a trial whose removal was requested up to thirty days before."""
-    feeds = (read_table(spark, data_dir, name) for name in ("studies", "removals"))
-    return _backfill_events(alerts.refetches, output_folder(spark, output), *feeds)
+    feeds = [_study_feed(spark, data_dir), read_table(spark, data_dir, "removals")]
+    return _backfill_events(alerts.refetches, feeds, output)

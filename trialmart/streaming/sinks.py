@@ -12,31 +12,48 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from trialmart.sources.scratch import scratch_scope
 from trialmart.sources.store import Draft, Store
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def _writer(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/_progress")
     return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
 
 
-def append_to_folder(stream: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append the stream's rows to a Parquet table."""
-    return _writer(stream, folder, interval).start(folder, format="parquet")
-
+def append_to_folder(
+    stream: DataFrame, folder: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Append the stream's rows to a Parquet table.
 
-def commit_batch(store: Store, update: Callable[[Draft, DataFrame], None], batch: DataFrame, batch_id: int) -> None:
-    """Apply one batch to a store. Its id is committed with its changes, so a replay of it does nothing."""
-    draft = store.draft()
-    if batch_id <= draft.marks.get("batch_id", -1):
-        return
-    with scratch_scope(store.spark):
-        update(draft, batch)
-    draft.marks["batch_id"] = batch_id
-    draft.commit()
+    A stream's first run cuts its state into `state_partitions` for good, and every batch then writes
+    files for each. The default is the session's shuffle setting, which may be sized for far larger jobs.
+    """
+    settings = stream.sparkSession.conf
+    session_value = settings.get(_SHUFFLE_PARTITIONS)
+    # A query takes a copy of the settings as it starts.
+    settings.set(_SHUFFLE_PARTITIONS, state_partitions or session_value)
+    try:
+        return _writer(stream, folder, interval).start(folder, format="parquet")
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, session_value)
 
 
 def update_store(
     stream: DataFrame, store: Store, update: Callable[[Draft, DataFrame], None], interval: str | None = None
 ) -> StreamingQuery:
-    """Apply each batch of the stream to the store as one commit."""
-    writer = _writer(stream, store.root, interval)
-    return writer.foreachBatch(lambda batch, batch_id: commit_batch(store, update, batch, batch_id)).start()
+    """Apply each batch to the store as one commit. Its id is part of that commit, so a replay does nothing."""
+
+    def commit_batch(batch: DataFrame, batch_id: int) -> None:
+        draft = store.draft()
+        # Batch ids start over if the saved progress is lost, and new batches would pass for replays.
+        stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if draft.marks.setdefault("stream_id", stream_id) != stream_id:
+            raise RuntimeError(f"the tables in {store.root} do not belong to the progress that is saved there")
+        if batch_id <= draft.marks.get("batch_id", -1):
+            return
+        with scratch_scope(store.spark):
+            update(draft, batch)
+        draft.marks["batch_id"] = batch_id
+        draft.commit()
+
+    return _writer(stream, store.root, interval).foreachBatch(commit_batch).start()
