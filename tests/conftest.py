@@ -26,8 +26,9 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with daylight saving, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            # The inputs are tiny, so compiling code for them costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # The inputs are tiny, so nearly all the time goes into describing and compiling plans.
+            "spark.sql.ui.explainMode": "simple",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
         },
     )
     session.sparkContext.setLogLevel("OFF")

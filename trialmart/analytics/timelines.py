@@ -49,30 +49,33 @@ def monthly_activity(tables: Tables, since: date = ANALYSIS_START, before: date
     and then accumulated, instead of one row per trial and month.
     """
     first_month, last_month = since.replace(day=1), (before - timedelta(days=1)).replace(day=1)
-    # All that happened earlier is booked on one extra month, which supplies the opening balance.
-    opening = F.add_months(F.lit(first_month), -1)
+    # What happens outside the period is booked on one extra month at either end; the first gives the
+    # opening balance. So a country has a fixed number of entries, which fit in one row.
+    opening, closing = F.add_months(F.lit(first_month), -1), F.add_months(F.lit(last_month), 1)
 
     def month_of(day: str) -> Column:
-        return F.greatest(F.trunc(day, "month"), opening)
+        return F.least(F.greatest(F.trunc(day, "month"), opening), closing)
 
     periods = views.trial_countries(tables).join(tables.trials.where(views.has_duration()), "nct_id")
-    events = _starts_and_ends(periods, ["country"], month_of("start_date"), month_of("completion_date"), "month_start")
-    months = F.sequence(opening, F.lit(last_month), F.expr("INTERVAL 1 MONTH"))
-    calendar = events.select("country").distinct().select("country", F.explode(months).alias("month_start"))
+    ledgers = (
+        _starts_and_ends(periods, ["country"], month_of("start_date"), month_of("completion_date"), "month")
+        .groupBy("country")
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", F.struct("started", "ended")))).alias("ledger"))
+    )
 
-    started, ended = F.col("started"), F.col("ended")
-    running = F.sum(started - ended).over(up_to_this_row(["country"], "month_start")) + ended
+    month = F.col("month_start")
+    started, ended = (F.coalesce(F.try_element_at("ledger", month)[name], F.lit(0)) for name in ("started", "ended"))
+    running = F.sum(started - ended).over(up_to_this_row(["country"], month)) + ended
     return (
-        calendar.join(events, ["country", "month_start"], "left")
-        .fillna(0, ["started", "ended"])
+        ledgers.withColumn("month_start", F.explode(F.sequence(opening, closing, F.expr("INTERVAL 1 MONTH"))))
         .select(
             "country",
-            "month_start",
+            month,
             running.alias("running_trials"),
             started.alias("started_trials"),
             ended.alias("ended_trials"),
         )
-        .where(F.col("month_start") >= first_month)
+        .where(month.between(first_month, last_month))
     )
 
 

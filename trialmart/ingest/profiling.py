@@ -24,6 +24,7 @@ _DATE_FIELDS = {
     "primary_completion": fields.PRIMARY_COMPLETION_DATE,
 }
 _PROTOCOL = "protocolSection"
+_SKETCH_GROUPS = 512
 
 
 def profile(records: DataFrame) -> DataFrame:
@@ -111,9 +112,14 @@ def frequent_conditions(records: DataFrame, min_share: float = 0.005, max_error:
     counters = math.ceil(2 * 3.5 / max_error)
     candidates = math.ceil(1 / (min_share - max_error))
     mentions = records.select(F.explode(fields.CONDITIONS).alias("name")).where(is_filled("name"))
-    sketched = mentions.agg(
-        F.call_function("approx_top_k", F.col("name"), F.lit(candidates), F.lit(counters)).alias("top"),
-        F.count("*").alias("total_mentions"),
+    # Merging in two levels keeps the sketches of a very large scan from all meeting in one task.
+    partly_merged = mentions.withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS).groupBy("group").agg(
+        F.expr(f"approx_top_k_accumulate(name, {counters}) AS sketch"), F.count("*").alias("mentions")
+    )
+    # Without a group key, a task that has no sketch to merge would fail.
+    sketched = partly_merged.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates}) AS top"),
+        F.sum("mentions").alias("total_mentions"),
     )
     estimates = sketched.select(F.inline("top").alias("condition_name", "approx_mentions"), "total_mentions")
     return estimates.where(F.col("approx_mentions") >= F.col("total_mentions") * (min_share - max_error / 2))

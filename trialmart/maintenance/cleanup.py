@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmart.schemas import ENTITIES, Entity
+from trialmart.sources.scratch import materialize
 from trialmart.sources.tables import Tables
 
 _SITE = ("nct_id", "facility_name", "city", "state", "country")
@@ -21,11 +22,14 @@ def without_removed(tables: Tables, removals: DataFrame) -> Tables:
         requested = requests.select(F.col("entity_key").alias(entity.name)).distinct()
         return tables[entity.table].join(requested, entity.name).select(entity.key)
 
+    # Once written, the keys have a known size; if they are few, the large tables are filtered without a shuffle.
+    doomed = {entity: materialize(doomed_keys(entity)) for entity in ENTITIES}
+
     def remaining(table: str) -> DataFrame:
         rows = tables[table]
         for entity in ENTITIES:
             if table == entity.table or table in entity.children:
-                rows = rows.join(doomed_keys(entity), entity.key, "left_anti")
+                rows = rows.join(doomed[entity], entity.key, "left_anti")
         return rows.select(*tables[table].columns)
 
     return Tables(remaining)

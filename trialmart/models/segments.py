@@ -1,12 +1,12 @@
 """Cluster lead sponsors by the phase, treatment type and outcome of their trials."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmart import views
 from trialmart.codes import COMPLETED, PHASE3, TERMINATED
+from trialmart.models.training import weighted_k_means
 from trialmart.sources.scratch import materialize, materialize_measured
 from trialmart.sources.store import Store
 from trialmart.sources.tables import Tables
@@ -54,7 +54,7 @@ def _find_centres(profiles: DataFrame, segment_count: int, seed: int) -> list[Ce
         return sorted(list(row) for row in distinct.select(*SHARES).collect())
 
     points = distinct.withColumn("features", array_to_vector(F.array(*SHARES)))
-    model = KMeans(k=segment_count, weightCol="count", seed=seed, maxIter=30, tol=0.002).fit(points)
+    model = weighted_k_means(segment_count, seed).fit(points)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     # K-means can end with an empty cluster. The profile that is served worst then becomes a centre.
     while True:

@@ -6,7 +6,6 @@ instead clustered as TF-IDF vectors, and each topic is named by the heaviest wor
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from trialmart import views
 from trialmart.codes import STOPPED_STATUSES
 from trialmart.functions.lists import or_empty
 from trialmart.functions.text import lower_words
+from trialmart.models.training import weighted_k_means
 from trialmart.operators.joins import lookup
 from trialmart.operators.rows import with_evaluated
 from trialmart.sources.scratch import materialize_measured
@@ -58,7 +58,7 @@ def _fit(wordings: DataFrame, topic_count: int, seed: int) -> PipelineModel:
         CountVectorizer(inputCol="terms", outputCol="frequencies", vocabSize=_VOCABULARY_SIZE),
         IDF(inputCol="frequencies", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=topic_count, weightCol="count", predictionCol="topic_id", seed=seed),
+        weighted_k_means(topic_count, seed).setPredictionCol("topic_id"),
     ]
     return Pipeline(stages=stages).fit(wordings)
 

@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -55,6 +56,12 @@ class ModelRun:
         log.info("%s: %s", self.name, ", ".join(f"{figure}={value}" for figure, value in quality.items()))
 
 
+def weighted_k_means(cluster_count: int, seed: int) -> KMeans:
+    """K-means on distinct `features`, each weighted by its `count`."""
+    # The block solver fails when the seeding finds fewer distinct points than clusters.
+    return KMeans(k=cluster_count, weightCol="count", seed=seed, maxIter=30, tol=0.002, solver="row")
+
+
 def size_band(amount: Column | str) -> Column:
     """The number of binary digits of a count, so that each doubling is a category."""
     return F.ceil(F.log2(F.try_add(amount, F.lit(1))))
