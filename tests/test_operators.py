@@ -107,10 +107,11 @@ def test_lookup_into_an_aggregate_lets_spark_split_the_hot_key(spark):
 
 @pytest.fixture(scope="module")
 def baskets():
-    """Many small baskets, and four wide ones that overlap in part."""
+    """Many small baskets, and wide ones that overlap in part or are copies."""
     dice = random.Random(3)
     small = [set(dice.sample(range(dice.choice([8, 250])), dice.randint(1, 6))) for _ in range(150)]
-    return [*small, set(range(100)), set(range(90, 170)), {*range(12), *range(160, 228)}, set(range(0, 250, 3))]
+    wide = [set(range(100)), set(range(90, 170)), {*range(12), *range(160, 228)}, set(range(0, 250, 3))]
+    return [*small, *small[:5], *wide, *[set(range(245, 315))] * 2]
 
 
 def subset_counts(baskets, size):
@@ -120,7 +121,7 @@ def subset_counts(baskets, size):
 @pytest.mark.parametrize("min_count", [1, 2, 3])
 def test_pair_counts_are_exact_with_wide_baskets(spark, baskets, min_count):
     occurrences = pair_occurrences(members(spark, baskets, ["basket", "item"]), min_count)
-    counted = occurrences.groupBy("item_a", "item_b").count().where(F.col("count") >= min_count)
+    counted = occurrences.groupBy("item_a", "item_b").agg(F.sum("copies").alias("n")).where(F.col("n") >= min_count)
     expected = [(*pair, count) for pair, count in subset_counts(baskets, 2).items() if count >= min_count]
     assert rows_of(counted) == sorted(expected)
 
@@ -131,15 +132,20 @@ def test_a_giant_basket_is_not_paired_up(spark):
     assert occurrences.count() == 2 * 2999
 
 
+def test_copies_of_a_basket_are_paired_up_once(spark):
+    occurrences = pair_occurrences(members(spark, [range(3)] * 500, ["basket", "item"]), min_count=2)
+    assert rows_of(occurrences.select("item_a", "item_b", "copies")) == [(0, 1, 500), (0, 2, 500), (1, 2, 500)]
+
+
 def test_frequent_sets(spark, baskets):
     found = frequent_sets(members(spark, baskets, ["basket", "item"]), min_count=3, max_size=4).collect()
 
     def count(subset):
         return sum(basket.issuperset(subset) for basket in baskets)
 
-    expected, level = {}, [(item,) for item in range(250)]
+    expected, level = {}, [(item,) for item in range(315)]
     for _ in range(3):
-        level = [(*known, item) for known in level for item in range(known[-1] + 1, 250) if count((*known, item)) >= 3]
+        level = [(*known, item) for known in level for item in range(known[-1] + 1, 315) if count((*known, item)) >= 3]
         expected |= {subset: count(subset) for subset in level}
     assert level
     assert sorted((tuple(items), n) for items, n in found) == sorted(expected.items())

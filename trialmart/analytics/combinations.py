@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trialmart import views
 from trialmart.codes import ANALYSIS_START, TERMINATED
 from trialmart.functions import fields
+from trialmart.functions.ratios import total
 from trialmart.functions.text import is_filled, strip_white_space
 from trialmart.operators.cooccurrence import frequent_sets, pair_occurrences
 from trialmart.operators.rows import first_per_key, unnest
@@ -23,7 +24,7 @@ def _baskets(per_trial: DataFrame, item: str, trials: DataFrame) -> DataFrame:
 
 def _count_pairs(members: DataFrame, min_trials: int) -> DataFrame:
     pairs = pair_occurrences(members, min_trials).groupBy("item_a", "item_b", "support_a", "support_b")
-    return pairs.agg(F.count("*").alias("shared_trials")).where(F.col("shared_trials") >= min_trials)
+    return pairs.agg(F.sum("copies").alias("shared_trials")).where(F.col("shared_trials") >= min_trials)
 
 
 def condition_pairs(tables: Tables, since: date = ANALYSIS_START, min_trials: int = 2) -> DataFrame:
@@ -84,6 +85,9 @@ def treatment_pairs(records: DataFrame, min_trials: int = 2) -> DataFrame:
     return (
         pair_occurrences(members, min_trials)
         .groupBy(F.col("item_a").alias("treatment_a"), F.col("item_b").alias("treatment_b"))
-        .agg(F.count("*").alias("trial_count"), F.count_if("terminated").alias("terminated_trials"))
+        .agg(
+            F.sum("copies").alias("trial_count"),
+            total(F.when(F.col("terminated"), F.col("copies"))).alias("terminated_trials"),
+        )
         .where(F.col("trial_count") >= min_trials)
     )

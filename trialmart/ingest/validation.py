@@ -8,6 +8,7 @@ A fault costs only the file or study that has it. Each reject carries the first
 - `too_long`: a value that would be stored exceeds its column's length limit.
 """
 
+from collections.abc import Callable
 from functools import cache, reduce
 from operator import or_
 
@@ -47,7 +48,7 @@ def list_arrivals(pages: DataFrame) -> DataFrame:
 
 
 def _too_long() -> Column:
-    def over_limit(table: str, value_of) -> Column:
+    def over_limit(table: str, value_of: Callable[[str], Column]) -> Column:
         limits = schemas.LENGTH_LIMITS[table].items()
         return reduce(or_, (F.length(value_of(name)) > limit for name, limit in limits))
 

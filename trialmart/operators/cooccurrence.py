@@ -16,34 +16,53 @@ from trialmart.sources.scratch import materialize_measured
 _MAX_SET_ASIDE = 100
 
 
+def _distinct_baskets(members: DataFrame) -> DataFrame:
+    """One `basket` for all that are alike, with its `width` and number of `copies`. Single items are left out.
+
+    Baskets are alike if their other columns and a 128-bit fingerprint of their items agree.
+    """
+    attributes = members.drop("basket", "item").columns
+    baskets = members.groupBy("basket", *attributes).agg(
+        F.count("*").alias("width"),
+        F.bit_xor(F.xxhash64("item")).alias("fingerprint_high"),
+        F.bit_xor(F.xxhash64(F.lit(1), "item")).alias("fingerprint_low"),
+    )
+    return (
+        baskets.where(F.col("width") > 1)
+        .groupBy("width", "fingerprint_high", "fingerprint_low", *attributes)
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+        .select("basket", "width", "copies")
+    )
+
+
 def _mark_members(members: DataFrame, min_count: int) -> DataFrame:
     """The members that can be part of a frequent pair, with their item's `support` and a flag `set_aside`.
 
-    Each item sets aside up to `min_count - 1` of its widest baskets. Baskets are ranked the same way for
-    all items, so two items with `min_count` common baskets both keep the narrowest of them.
+    Each item sets aside up to `min_count - 1` of its widest one-off baskets. Baskets are ranked the same way
+    for all items, so two items with `min_count` common baskets both keep at least one of them.
     """
     supports = members.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_count)
-    widths = members.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > 1)
-    viable = lookup(lookup(members, supports, ["item"]), widths, ["basket"])
+    viable = lookup(lookup(members, _distinct_baskets(members), ["basket"]), supports, ["item"])
     widest = top_per_key(
-        viable.where(F.col("width") > ROWS_PER_PART),
+        viable.where((F.col("width") > ROWS_PER_PART) & (F.col("copies") == 1)),
         ["item"],
         [F.desc("width"), "basket"],
         min(min_count - 1, _MAX_SET_ASIDE),
         "width_rank",
     )
     marked = viable.join(widest.select("basket", "item", "width_rank"), ["basket", "item"], "left")
-    return marked.select(*members.columns, "support", F.col("width_rank").isNotNull().alias("set_aside"))
+    return marked.select(*members.columns, "copies", "support", F.col("width_rank").isNotNull().alias("set_aside"))
 
 
 def pair_occurrences(members: DataFrame, min_count: int) -> DataFrame:
     """One row per basket and pair in it: `item_a < item_b`, their supports, and the basket's other columns.
 
-    The rows are complete for every pair that is in `min_count` baskets; rarer pairs may lack some. Wide
-    baskets that were set aside are not paired up, only probed for the pairs that turned up elsewhere.
+    Identical baskets are paired up once, so a pair's count is the sum of `copies`. The rows are complete
+    for every pair that is in `min_count` baskets; rarer pairs may lack some. Wide baskets that were set
+    aside are not paired up, only probed for the pairs that turned up elsewhere.
     """
     marked, set_aside_count = materialize_measured(_mark_members(members, min_count), F.count_if("set_aside"))
-    carried = [name for name in members.columns if name != "item"]
+    carried = [*members.drop("item").columns, "copies"]
 
     def side(suffix: str, *keep: str) -> DataFrame:
         own = (F.col(name).alias(f"{name}_{suffix}") for name in ("item", "support", "set_aside"))
@@ -61,13 +80,17 @@ def pair_occurrences(members: DataFrame, min_count: int) -> DataFrame:
     return union_all(found).select(*carried, "item_a", "item_b", "support_a", "support_b")
 
 
+def _count_sets(occurrences: DataFrame) -> DataFrame:
+    return occurrences.groupBy("items").agg(F.sum("copies").alias("count"))
+
+
 def _extend(occurrences: DataFrame, size: int) -> DataFrame:
     """Occurrences of sets of `size + 1`, from two sets in a basket that overlap in all but their ends."""
     items = F.col("items")
-    fronts = occurrences.select("basket", F.slice(items, 2, size - 1).alias("overlap"), "items")
+    fronts = occurrences.select("basket", "copies", F.slice(items, 2, size - 1).alias("overlap"), "items")
     backs = occurrences.select("basket", F.slice(items, 1, size - 1).alias("overlap"), items[size - 1].alias("last"))
     joined = salted_join(fronts, backs, ["basket", "overlap"])
-    return joined.select("basket", F.array_append(items, F.col("last")).alias("items"))
+    return joined.select("basket", "copies", F.array_append(items, F.col("last")).alias("items"))
 
 
 def frequent_sets(members: DataFrame, min_count: int, max_size: int) -> DataFrame:
@@ -80,18 +103,18 @@ def frequent_sets(members: DataFrame, min_count: int, max_size: int) -> DataFram
     # With the rarer item first, a very common item has few sets to its right and multiplies little.
     a, b = F.col("item_a"), F.col("item_b")
     rarer_first = F.when(F.col("support_a") <= F.col("support_b"), F.array(a, b)).otherwise(F.array(b, a))
-    occurrences = pair_occurrences(members, min_count).select("basket", rarer_first.alias("items"))
+    occurrences = pair_occurrences(members, min_count).select("basket", "copies", rarer_first.alias("items"))
 
     levels = []
     for size in range(2, max_size + 1):
-        frequent = occurrences.groupBy("items").count().where(F.col("count") >= min_count)
+        frequent = _count_sets(occurrences).where(F.col("count") >= min_count)
         if size == max_size:
             levels.append(frequent)
             break
         survivors, survivor_count = materialize_measured(
             lookup(occurrences, frequent, ["items"], "left_semi"), F.count("*")
         )
-        levels.append(survivors.groupBy("items").count())
+        levels.append(_count_sets(survivors))
         if not survivor_count:
             break
         occurrences = _extend(survivors, size)

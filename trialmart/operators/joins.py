@@ -34,6 +34,9 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     to each part.
     """
     keys = list(keys)
+    # Null keys match nothing. Dropping them here gives both uses of `left` one plan, which Spark then shares.
+    for key in keys:
+        left = left.where(F.col(key).isNotNull())
     sizes = left.groupBy(*keys).count().where(F.col("count") > ROWS_PER_PART)
     parts_needed = F.least(F.ceil(F.col("count") / ROWS_PER_PART), F.lit(MAX_PARTS))
     hot_keys = F.broadcast(

@@ -5,7 +5,6 @@ pages are in. All eight change in one commit, so a page is either wholly loaded
 """
 
 import logging
-from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -73,7 +72,7 @@ def full_refresh(pages: DataFrame, store: Store, *, drop_repeats: bool = False)
     return draft.commit()
 
 
-def pending_groups(pages: DataFrame, store: Store, pages_per_commit: int) -> Iterator[DataFrame]:
+def pending_groups(pages: DataFrame, store: Store, pages_per_commit: int) -> list[DataFrame]:
     """The pages that the store lacks, in name order, cut into groups for one commit each."""
     if pages_per_commit < 1:
         raise ValueError("a commit holds at least one page")
@@ -85,8 +84,7 @@ def pending_groups(pages: DataFrame, store: Store, pages_per_commit: int) -> Ite
             .agg(F.min("file_name"), F.max("file_name"))
             .collect()
         )
-    for _, first, last in sorted(name_ranges):
-        yield pages.where(F.col("file_name").between(first, last))
+    return [pages.where(F.col("file_name").between(first, last)) for _, first, last in sorted(name_ranges)]
 
 
 def resume(pages: DataFrame, store: Store, pages_per_commit: int = PAGES_PER_COMMIT) -> Version:

@@ -55,13 +55,13 @@ def resume_load(spark: SparkSession, data_dir: str, output: str | None = None) -
     store = Store(spark, output_folder(spark, output))
     with unpacked_page_archive(spark, data_dir) as folder:
         pages = read_pages(spark, folder)
-        half = max(math.ceil(len(pages.inputFiles()) / 2), 1)
-        written = None
-        for group in load.pending_groups(pages, store, half):
-            if written:
-                written.commit()
-            written = store.draft()
-            load.stage_pages(written, group)
+        half = max(math.ceil(pages.count() / 2), 1)
+        groups = load.pending_groups(pages, store, half)
+        for group in groups:
+            draft = store.draft()
+            load.stage_pages(draft, group)
+            if group is not groups[-1]:
+                draft.commit()
         return Tables.of(load.resume(pages, store, half)).locations
 
 
