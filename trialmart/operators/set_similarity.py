@@ -57,11 +57,9 @@ def _challengers(prefixes: DataFrame, guesses: DataFrame, threshold: float) -> D
 
     # The bound depends only on a peer's shape, so whole shapes are ruled out before any peer is listed.
     shape = ["member", "peer_size", "peer_tail"]
-    probes = lookup(prefixes, guesses.select("owner", "floor"), ["owner"], "left")
-    bound = _jaccard(F.least("tail", "peer_tail"))
-    promising = probes.join(index.select(*shape).distinct(), "member").where(
-        (bound >= threshold) & (bound > F.coalesce("floor", F.lit(0.0)))
-    )
+    floor, bound = F.coalesce("floor", F.lit(0.0)), _jaccard(F.least("tail", "peer_tail"))
+    probes = lookup(prefixes, guesses.drop("peer"), ["owner"], "left").where(F.col("tail") / F.col("size") > floor)
+    promising = probes.join(index.select(*shape).distinct(), "member").where((bound >= threshold) & (bound > floor))
     pairs = salted_join(index, promising.select("owner", *shape), shape)
     return pairs.where(F.col("peer") != F.col("owner")).select("owner", "peer")
 
