@@ -1,3 +1,4 @@
+import tempfile
 from contextvars import Context
 from pathlib import Path
 from types import SimpleNamespace
@@ -65,6 +66,14 @@ def test_a_cluster_must_name_a_shared_folder():
         Context().run(scratch_path, SimpleNamespace(sparkContext=context, conf={}), "table")
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", setCheckpointDir=chosen.append, getCheckpointDir=lambda: chosen[-1])
+    path = Context().run(scratch_path, SimpleNamespace(sparkContext=context, conf={}), "table")
+    assert Path(path).is_relative_to(tmp_path)
+
+
 def test_retried_tasks_neither_repeat_rows_nor_count_them_twice(spark):
     def fail_once_after_the_output(batches):
         yield from batches

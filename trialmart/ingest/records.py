@@ -7,7 +7,6 @@ It is a plain projection, so a job reads only the nested fields behind the colum
 """
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from trialmart.functions import fields
 from trialmart.functions.dates import parse_partial_date
 from trialmart.functions.lists import entry_count, or_empty
 from trialmart.functions.phases import highest_phase
+from trialmart.functions.reuse import built_once
 from trialmart.functions.text import clean_sponsor_name, is_filled
 
 
@@ -52,9 +52,9 @@ def _sites() -> Column:
     )
 
 
-@cache
+@built_once
 def clean_columns() -> Mapping[str, Column]:
-    """The columns of a clean record, as expressions over `study`. A stream needs them for every batch."""
+    """The columns of a clean record, as expressions over `study`."""
     primary_intervention = F.get(fields.INTERVENTIONS, 0)
     return {
         "nct_id": F.col(fields.NCT_ID),

@@ -9,7 +9,7 @@ A fault costs only the file or study that has it. Each reject carries the first
 """
 
 from collections.abc import Callable
-from functools import cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from trialmart import schemas
 from trialmart.functions import fields
 from trialmart.functions.json_text import array_elements
+from trialmart.functions.reuse import built_once
 from trialmart.functions.text import is_filled
 from trialmart.ingest.records import clean_columns
 from trialmart.operators.ordering import number_rows
@@ -60,7 +61,7 @@ def _too_long() -> Column:
     )
 
 
-@cache
+@built_once
 def _content_fault() -> Column:
     return F.when(~is_filled("nct_id"), "missing_id").when(_too_long(), "too_long")
 

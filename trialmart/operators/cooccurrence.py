@@ -8,10 +8,12 @@ its size unless that many pairs are asked for.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialmart.operators.joins import ROWS_PER_PART, lookup, salted_join
+from trialmart.operators.joins import lookup, salted_join
 from trialmart.operators.rows import top_per_key, union_all
 from trialmart.sources.scratch import materialize_measured
 
+_WIDE_BASKET = 64
+
 # How many of its wide baskets an item may set aside; further ones are paired up in the ordinary way.
 _MAX_SET_ASIDE = 100
 
@@ -44,7 +46,7 @@ def _mark_members(members: DataFrame, min_count: int) -> DataFrame:
     supports = members.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_count)
     viable = lookup(lookup(members, _distinct_baskets(members), ["basket"]), supports, ["item"])
     widest = top_per_key(
-        viable.where((F.col("width") > ROWS_PER_PART) & (F.col("copies") == 1)),
+        viable.where((F.col("width") > _WIDE_BASKET) & (F.col("copies") == 1)),
         ["item"],
         [F.desc("width"), "basket"],
         min(min_count - 1, _MAX_SET_ASIDE),

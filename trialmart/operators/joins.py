@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A hot key is cut into parts of about this many left rows.
-ROWS_PER_PART = 64
+# A hot key is cut into parts of about this many left rows, so no task puts out much more than this many
+# times what it reads. Adaptive execution sizes tasks by what they read.
+ROWS_PER_PART = 16
 
 # These two bound the broadcast and the copying. Beyond them keys are spread less finely, but joined in full.
 MAX_HOT_KEYS = 10_000
