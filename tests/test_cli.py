@@ -1,7 +1,9 @@
 import pytest
 
+from tests.builders import rows_of, study, write_page_folder
 from trialmart import catalog
 from trialmart.cli import main
+from trialmart.plans.load import loaded_pages
 
 
 def test_queries_are_listed_with_their_purpose(capsys):
@@ -23,6 +25,12 @@ def test_from_a_dump_to_a_sql_export(small_dir, tmp_path, capsys):
     assert f"1 rows in {part.parent}" in capsys.readouterr().out
 
 
+def test_following_a_folder_loads_pages_with_awkward_names(store, tmp_path):
+    pages = write_page_folder(tmp_path / "pages", {"page_[a] b+%20.json": [study("A")], "old.json": [study("B")]})
+    assert main(["follow-pages", pages, store.root]) == 0
+    assert rows_of(loaded_pages(store.current())) == [("page_[a] b+%20.json", 1, 0)]
+
+
 def test_an_audit_with_findings_fails(messy_dir):
     assert main(["audit", messy_dir]) == 1
 

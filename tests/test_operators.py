@@ -43,8 +43,10 @@ def test_rows_are_numbered_across_slices(spark, observations):
 
 
 def test_a_hot_key_spans_slices(spark, observations):
-    sliced = sort_into_slices(scattered(spark, OBSERVATIONS, observations), ["key", "at"])
-    assert max(size for _, size in sliced.groupBy(SLICE).count().collect()) < len(observations) / 5
+    slices = sort_into_slices(scattered(spark, OBSERVATIONS, observations), ["key", "at"])
+    sizes = Counter(rows_of(slices.one_per_task().select(SLICE, F.spark_partition_id())))
+    assert max(sizes.values()) < len(observations) / 5
+    assert sorted(sizes) == [(number, number) for number in range(slices.slice_count)]
 
 
 def test_running_total(spark, observations):

@@ -1,8 +1,13 @@
 """The studies and files here are made up, and most are corrupted on purpose."""
 
+import copy
 import json
+import random
+
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructType
 
 from tests.builders import frame, rows_of, study, write_page_folder
+from trialmart import schemas
 from trialmart.ingest.validation import check_pages, page_rejects
 from trialmart.sources.pages import read_pages
 
@@ -67,3 +72,70 @@ def test_the_quarantine_keeps_whole_bad_files_and_readable_ids(spark, tmp_path):
         ("page_4.json", 1, "malformed", "NCT1", json.dumps(mistyped, separators=(",", ":"))),
         ("page_5.json", 0, "bad_page", None, None),
     ]
+
+
+def fits(value, data_type):
+    """Whether a decoded JSON value suits a field of the study schema, in plain Python."""
+    if value is None:
+        return True
+    if isinstance(data_type, StructType):
+        return isinstance(value, dict) and all(fits(value.get(field.name), field.dataType) for field in data_type)
+    if isinstance(data_type, ArrayType):
+        return isinstance(value, list) and all(fits(entry, data_type.elementType) for entry in value)
+    if isinstance(data_type, IntegerType):
+        return type(value) is int and -(2**31) <= value < 2**31
+    return isinstance(value, bool) or not isinstance(data_type, BooleanType)
+
+
+def variants(value, replacement):
+    """Copies of a JSON value in which one node, in turn each, is replaced."""
+    yield replacement
+    keys = list(value) if isinstance(value, dict) else range(len(value)) if isinstance(value, list) else []
+    for key in keys:
+        for changed in variants(value[key], replacement):
+            whole = copy.copy(value)
+            whole[key] = changed
+            yield whole
+
+
+FULL_STUDY = study(
+    "A",
+    title='q"\\é',
+    phases=["NA"],
+    enrollment=10,
+    interventions=[("DRUG", "a")],
+    lead=("Acme", "NIH"),
+    collaborators=[("Beta", None), ("Gamma", None)],
+    conditions=["c"],
+    sites=[{"city": "North"}],
+    hasResults=True,
+)
+
+
+def test_every_json_type_in_every_place(spark):
+    replacements = [None, True, 3, 2**31, 0.5, "", "7", "{}", [], [1], [[]], [{}], {}, {"a": [{}]}]
+    elements = [variant for replacement in replacements for variant in variants(FULL_STUDY, replacement)]
+    checked = check_pages(frame(spark, "file_name STRING, body STRING", [("page_1.json", json.dumps(elements))]))
+
+    schema = StructType.fromDDL(schemas.STUDY)
+    malformed = [elements[row.study_no - 1] for row in checked.where("reason = 'malformed'").collect()]
+    assert malformed == [element for element in elements if element is None or not fits(element, schema)]
+
+
+def test_randomly_damaged_pages_are_bad_exactly_when_python_cannot_read_them(spark):
+    dice, sound = random.Random(1), json.dumps([FULL_STUDY, "text", -1.5e3, None], indent=1)
+
+    def damaged():
+        at = dice.choice([dice.randrange(len(sound)), len(sound) - dice.randrange(30), 0])
+        return sound[:at] + dice.choice(['"', "", *"[]{},:\\'0-+.e \n\t\f/\x00"]) + sound[at + dice.randrange(3) :]
+
+    def element_count(body):
+        try:
+            decoded = json.loads(body)
+        except ValueError:
+            return None
+        return len(decoded) if isinstance(decoded, list) else None
+
+    pages = [(f"page_{number:05d}.json", damaged()) for number in range(5000)]
+    found = check_pages(frame(spark, "file_name STRING, body STRING", pages)).groupBy("file_name").max("study_no")
+    assert rows_of(found) == [(name, element_count(body) or 0) for name, body in pages]

@@ -67,13 +67,13 @@ def _content_fault() -> Column:
 
 
 def check_records(records: DataFrame) -> DataFrame:
-    """Clean and judge decoded records. Those that cannot be loaded have a `reason` and their `raw_json`."""
+    """Clean and check decoded records. Those that cannot be loaded have a `reason` and their `raw_json`."""
     judged = with_evaluated(records.withColumns(clean_columns()), "reason", _content_fault())
     return judged.withColumn("raw_json", F.when(is_rejected(), F.to_json("study"))).drop("study")
 
 
 def check_pages(pages: DataFrame) -> DataFrame:
-    """Decode, clean and judge pages in one pass without a shuffle. Every page gives at least one row.
+    """Decode, clean and check pages in one pass without a shuffle. Every page gives at least one row.
 
     An element gives a clean record with its `file_name` and `study_no`; if it is rejected, it also has
     a `reason` and its `raw_json`. A bad page gives one reject with `study_no` 0, and an empty array one

@@ -8,27 +8,40 @@ that is ever collected or broadcast.
 
 import json
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trialmart.operators.joins import lookup
-from trialmart.sources.scratch import materialize
+from trialmart.sources.scratch import materialize_measured
 
 SLICE = "_slice"
 PLACE = "_place"
 
 
-def sort_into_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Add `SLICE`, which ascends with the order, and `PLACE`, which counts from 1 inside a slice.
+class Slices(NamedTuple):
+    """Sorted rows with `SLICE`, which ascends with the order, and `PLACE`, which counts from 1 in each slice."""
 
-    The slice bounds come from a sample, so the result is written down: every later step, and every
-    retried task, must see the same cut.
+    rows: DataFrame
+    slice_count: int
+
+    def one_per_task(self) -> DataFrame:
+        """The rows, ready for a window by slice. Left to hashing, several slices would share a task."""
+        return self.rows.repartitionById(self.slice_count, SLICE)
+
+
+def sort_into_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> Slices:
+    """Cut the rows into ranges of the order.
+
+    The bounds come from a sample, so the result is written down: every later step, and every retried
+    task, must see the same cut.
     """
     # The lower 33 bits of this id are the row's number within its partition.
     place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    return materialize(ordered.withColumns({SLICE: F.spark_partition_id(), PLACE: place}))
+    placed = ordered.withColumns({SLICE: F.spark_partition_id(), PLACE: place})
+    return Slices(*materialize_measured(placed, F.coalesce(F.max(SLICE), F.lit(0)) + 1))
 
 
 def _sum_of_earlier_slices(subtotals: Mapping[int, int]) -> Column:
@@ -41,17 +54,17 @@ def _sum_of_earlier_slices(subtotals: Mapping[int, int]) -> Column:
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 without gaps. The order must have no ties."""
-    sliced = sort_into_slices(rows, order_by)
+    sliced = sort_into_slices(rows, order_by).rows
     slice_sizes = dict(sliced.groupBy(SLICE).count().collect())
     return sliced.withColumn(name, _sum_of_earlier_slices(slice_sizes) + F.col(PLACE)).drop(SLICE, PLACE)
 
 
 def running_total(rows: DataFrame, order_by: Sequence[Column | str], amount: str, name: str) -> DataFrame:
     """Add the sum of a column of counts over all rows up to this one. The order must have no ties."""
-    sliced = sort_into_slices(rows, order_by)
-    slice_sums = dict(sliced.groupBy(SLICE).sum(amount).collect())
+    slices = sort_into_slices(rows, order_by)
+    before_slice = _sum_of_earlier_slices(dict(slices.rows.groupBy(SLICE).sum(amount).collect()))
     in_slice = F.sum(amount).over(up_to_this_row([SLICE], PLACE))
-    return sliced.withColumn(name, _sum_of_earlier_slices(slice_sums) + in_slice).drop(SLICE, PLACE)
+    return slices.one_per_task().withColumn(name, before_slice + in_slice).drop(SLICE, PLACE)
 
 
 def running_totals_per_key(
@@ -61,8 +74,8 @@ def running_totals_per_key(
 
     Amounts must not be null, and the order must have no ties within a key.
     """
-    sliced = sort_into_slices(rows, [*keys, *order_by])
-    subtotals = sliced.groupBy(SLICE, *keys).agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
+    slices = sort_into_slices(rows, [*keys, *order_by])
+    subtotals = slices.rows.groupBy(SLICE, *keys).agg(*(F.sum(value).alias(name) for name, value in amounts.items()))
     earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carries = [F.sum(name).over(earlier_slices).alias(f"_before_{name}") for name in amounts]
     # Only the key with which a slice opens can have rows in earlier slices.
@@ -73,7 +86,7 @@ def running_totals_per_key(
         (F.sum(value).over(in_slice) + F.coalesce(f"_before_{name}", F.lit(0))).alias(name)
         for name, value in amounts.items()
     ]
-    return lookup(sliced, F.broadcast(carried), [SLICE, *keys], "left").select(*rows.columns, *sums)
+    return lookup(slices.one_per_task(), F.broadcast(carried), [SLICE, *keys], "left").select(*rows.columns, *sums)
 
 
 def up_to_this_row(keys: Sequence[str], order_by: Column | str) -> WindowSpec:

@@ -13,7 +13,7 @@ def number_runs(rows: DataFrame, key: str, order_by: list[str], value: str, name
     Runs are found inside slices of the sorted rows and then stitched together across slice borders,
     so the rows of a hot key are never in one task.
     """
-    sliced = sort_into_slices(rows, [key, *order_by]).withColumn("_value", F.struct(value))
+    sliced = sort_into_slices(rows, [key, *order_by]).one_per_task().withColumn("_value", F.struct(value))
     in_slice = Window.partitionBy(SLICE, key).orderBy(PLACE)
     opens_run = ~F.col("_value").eqNullSafe(F.lag("_value").over(in_slice))
     local = sliced.withColumn("_opens", opens_run).withColumn("_run", F.count_if("_opens").over(in_slice))

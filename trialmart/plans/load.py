@@ -79,7 +79,7 @@ def pending_groups(pages: DataFrame, store: Store, pages_per_commit: int) -> lis
     with scratch_scope(store.spark):
         pending = pages.select("file_name").join(loaded_pages(store.current()), "file_name", "left_anti")
         name_ranges = (
-            number_rows(pending, ["file_name"], "number")
+            number_rows(materialize(pending), ["file_name"], "number")
             .groupBy(F.expr(f"(number - 1) div {pages_per_commit:d}").alias("group_no"))
             .agg(F.min("file_name"), F.max("file_name"))
             .collect()

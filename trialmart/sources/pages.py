@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialmart.session import temporary_setting
 from trialmart.sources import files
 from trialmart.sources.scratch import scratch_folder
 from trialmart.sources.store import Store
@@ -73,7 +74,10 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
 def read_page_tree(spark: SparkSession, root: str) -> DataFrame:
     """The non-empty pages anywhere below `root`, each with the `folder_name` that holds it."""
     folder_name = _uri_part(F.col("_metadata.file_path"), -2).alias("folder_name")
-    return _scan(spark, root, recursiveFileLookup="true").select(folder_name, *_page_columns())
+    # Left to itself, Spark lists each of thousands of small folders in a task of its own.
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    with temporary_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks):
+        return _scan(spark, root, recursiveFileLookup="true").select(folder_name, *_page_columns())
 
 
 def stream_pages(spark: SparkSession, folder: str, pages_per_batch: int) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Keep the six tables current as page files land in a folder."""
+"""Keep the six tables current as pages arrive, with one commit per batch.
+
+Whatever the order of arrival, the tables come out as after a full refresh, except that ids follow the
+order of loading and then never change.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from trialmart.plans.load import PAGES_PER_COMMIT, stage_pages
-from trialmart.sources.pages import read_empty_pages, stream_pages
+from trialmart.sources.pages import only_pages, read_empty_pages, stream_pages
 from trialmart.sources.store import Draft, Store
 from trialmart.streaming.sinks import update_store
 
@@ -12,14 +16,15 @@ from trialmart.streaming.sinks import update_store
 def follow_pages(
     folder: str, store: Store, pages_per_batch: int = PAGES_PER_COMMIT, interval: str | None = None
 ) -> StreamingQuery:
-    """Load each batch of new pages in one commit.
-
-    Whatever the order of landing, the tables come out as after a full refresh, except that ids follow
-    the order of loading and then never change.
-    """
+    """Load the page files that land in a folder."""
 
     def load(draft: Draft, pages: DataFrame) -> None:
         # A file of zero bytes triggers a batch but gives no row in it; it still has to be quarantined.
         stage_pages(draft, read_empty_pages(store.spark, folder).unionByName(pages))
 
     return update_store(stream_pages(store.spark, folder, pages_per_batch), store, load, interval)
+
+
+def follow_page_archive(landed_files: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+    """Load the pages in a stream of `(file_name, body)`, such as a growing archive table."""
+    return update_store(only_pages(landed_files), store, stage_pages, interval)

@@ -10,15 +10,15 @@ from trialmart.sources.scratch import output_folder
 from trialmart.sources.store import Store
 from trialmart.sources.tables import Tables, open_tables, read_table
 from trialmart.streaming import alerts, live_counts
-from trialmart.streaming.page_feed import follow_pages
-from trialmart.streaming.replay import replay_pages, replay_tables
+from trialmart.streaming.page_feed import follow_page_archive
+from trialmart.streaming.replay import replay_tables
 from trialmart.streaming.sinks import append_to_folder
 
 
 def incremental_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Load page files batch by batch as they land, and list each trial with its links and sites."""
+    """Load the page files batch by batch, and list each trial with its links and sites."""
     store = Store(spark, output_folder(spark, output))
-    replay_pages(lambda folder: follow_pages(folder, store), read_table(spark, data_dir, "page_files"))
+    replay_tables(lambda feed: follow_page_archive(feed, store), read_table(spark, data_dir, "page_files"))
 
     tables = Tables.of(store.current())
     trials = tables.trials.select("nct_id", "overall_status", "has_results")

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trialmart.sources import files
-from trialmart.sources.pages import write_pages
 from trialmart.sources.scratch import scratch_path, scratch_scope
 
 INSTALMENTS = 3
@@ -42,17 +41,3 @@ def replay_tables(start: Callable[..., StreamingQuery], *tables: DataFrame, inst
             for feed in feeds:
                 feed.deliver(number)
             start(*(feed.stream for feed in feeds)).awaitTermination()
-
-
-def replay_pages(start: Callable[[str], StreamingQuery], archive: DataFrame, instalments: int = INSTALMENTS) -> None:
-    """Land an archive's page files in a folder, oldest first, for the job that `start` begins on that folder."""
-    spark = archive.sparkSession
-    landed_at = F.unix_micros("modified_at")
-    shares = [(number + 1) / instalments for number in range(instalments)]
-    limits = sorted(set(archive.agg(F.percentile_approx(landed_at, shares)).first()[0] or []))
-    with scratch_scope(spark):
-        folder, due = scratch_path(spark, "pages"), archive
-        for limit in limits:
-            write_pages(due.where(landed_at <= limit), folder)
-            due = archive.where(landed_at > limit)
-            start(folder).awaitTermination()

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from trialmart.session import temporary_setting
 from trialmart.sources.scratch import scratch_scope
 from trialmart.sources.store import Draft, Store
 
@@ -28,14 +29,9 @@ def append_to_folder(
     A stream's first run cuts its state into `state_partitions` for good, and every batch then writes
     files for each. The default is the session's shuffle setting, which may be sized for far larger jobs.
     """
-    settings = stream.sparkSession.conf
-    session_value = settings.get(_SHUFFLE_PARTITIONS)
-    # A query takes a copy of the settings as it starts.
-    settings.set(_SHUFFLE_PARTITIONS, state_partitions or session_value)
-    try:
+    spark = stream.sparkSession
+    with temporary_setting(spark, _SHUFFLE_PARTITIONS, state_partitions or spark.conf.get(_SHUFFLE_PARTITIONS)):
         return _writer(stream, folder, interval).start(folder, format="parquet")
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, session_value)
 
 
 def update_store(
