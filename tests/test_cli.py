@@ -1,6 +1,8 @@
+import shutil
+
 import pytest
 
-from tests.builders import rows_of, study, write_page_folder
+from tests.builders import arrow_rows, rows_of, run_sql, study, write_page_folder
 from trialmart import catalog
 from trialmart.cli import main
 from trialmart.plans.load import loaded_pages
@@ -31,6 +33,18 @@ def test_following_a_folder_loads_pages_with_awkward_names(store, tmp_path):
     assert rows_of(loaded_pages(store.current())) == [("page_[a] b+%20.json", 1, 0)]
 
 
+def test_following_two_feeds(spark, small_dir, tmp_path):
+    for table in ("studies", "removals"):
+        (tmp_path / table).mkdir()
+        shutil.copy(f"{small_dir}/{table}.parquet", tmp_path / table)
+    folders = [str(tmp_path / name) for name in ("studies", "removals", "matches")]
+
+    assert main(["follow-refetches", *folders, "--state-partitions", "1", "--salts", "3"]) == 0
+
+    expected = run_sql(small_dir, catalog.sql_definition("stream_removed_refetched"))
+    assert rows_of(spark.read.parquet(folders[-1])) == sorted(arrow_rows(expected))
+
+
 def test_an_audit_with_findings_fails(messy_dir):
     assert main(["audit", messy_dir]) == 1
 

@@ -119,15 +119,22 @@ def test_an_alert_is_raised_once_across_restarts(spark, feed, tmp_path):
     assert rows_of(raised) == [("A", "SUSPENDED"), ("A", "TERMINATED")]
 
 
-def test_a_late_request_meets_earlier_downloads_within_the_allowed_lateness(spark, feed, tmp_path):
+def test_downloads_wait_for_late_requests_as_long_as_the_allowed_lateness(spark, feed, tmp_path):
     removals, output = Feed(spark, tmp_path, "removals"), str(tmp_path / "matches")
     matches = alerts.refetches(feed.stream, removals.stream, max_lateness=timedelta(days=40))
     times = [day(20, microseconds=-1), day(20, microseconds=999_999)]
     times += [day(20, hours=720), day(20, hours=720, microseconds=1)]
 
     feed.deliver(*((record_id, fetched_at, study("A")) for record_id, fetched_at in enumerate(times)))
-    append_to_folder(matches, output).awaitTermination()
+    append_to_folder(matches, output, state_partitions=2).awaitTermination()
     removals.deliver(*[(7, day(20), "trial", "A")] * 2, (8, day(20), "sponsor", "A"))
     append_to_folder(matches, output).awaitTermination()
 
     assert rows_of(spark.read.parquet(output)) == [(7, 1, "A", 0), (7, 2, "A", 720 * 3600)]
+
+    feed.deliver((9, day(20, days=200), study("B")))
+    removals.deliver((9, day(20, days=200), "trial", "C"))
+    query = append_to_folder(matches, output)
+    query.awaitTermination()
+    (join,) = (state for state in query.lastProgress.stateOperators if state.operatorName == "symmetricHashJoin")
+    assert (join.numRowsTotal, join.numShufflePartitions) == (1 + alerts.SALTS, 2)

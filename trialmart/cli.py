@@ -46,6 +46,8 @@ _ARGUMENTS = {
     "--delivery-id": {"help": "name under which the delivery is merged only once (default: its path)"},
     "--reuse-tables": {"action": "store_true", "help": "skip the load if the store already holds one"},
     "--interval": {"help": "keep running and look for new data this often, e.g. '1 minute'"},
+    "--state-partitions": {"type": int, "help": "partitions of the stream's state; fixed by its first run"},
+    "--salts": {"type": int, "default": alerts.SALTS, "help": "tasks per hot trial; keep it the same across runs"},
     "--output": {"help": "where a query that writes keeps its tables, files or model"},
     "--csv": {"metavar": "FOLDER", "help": "export the whole result instead of showing its first rows"},
     "--rows": {"type": int, "default": 20, "help": "number of rows to show"},
@@ -185,13 +187,14 @@ def _follow_counts(spark: SparkSession, args: Args) -> None:
 def _follow_stops(spark: SparkSession, args: Args) -> None:
     """Append an alert when landing records report that an active trial has stopped."""
     found = alerts.stop_alerts(stream_as(spark, args.studies, "studies"), open_tables(spark, args.tables).trials)
-    append_to_folder(found, args.output, args.interval).awaitTermination()
+    append_to_folder(found, args.output, args.interval, args.state_partitions).awaitTermination()
 
 
 def _follow_refetches(spark: SparkSession, args: Args) -> None:
     """Append the landing records that would bring a removed trial back."""
-    found = alerts.refetches(stream_as(spark, args.studies, "studies"), stream_as(spark, args.removals, "removals"))
-    append_to_folder(found, args.output, args.interval).awaitTermination()
+    records, removals = stream_as(spark, args.studies, "studies"), stream_as(spark, args.removals, "removals")
+    found = alerts.refetches(records, removals, salts=args.salts)
+    append_to_folder(found, args.output, args.interval, args.state_partitions).awaitTermination()
 
 
 _COMMANDS: dict[str, Handler] = {
@@ -214,8 +217,8 @@ _COMMANDS: dict[str, Handler] = {
     "query name data --output --csv --rows": _query,
     "follow-pages pages store --pages-per-commit --interval": _follow_pages,
     "follow-counts counts studies output --interval": _follow_counts,
-    "follow-stops studies tables output --interval": _follow_stops,
-    "follow-refetches studies removals output --interval": _follow_refetches,
+    "follow-stops studies tables output --interval --state-partitions": _follow_stops,
+    "follow-refetches studies removals output --interval --state-partitions --salts": _follow_refetches,
 }
 
 

@@ -17,6 +17,7 @@ from trialmart.sources.scratch import materialize, materialize_measured
 
 _EDGES_PER_PART = 1_000
 _STEPS_PER_WRITE = 7
+_MAX_WRITES = 50
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
@@ -89,7 +90,7 @@ def page_rank(
 
     state = nodes.withColumns({"guess": F.lit(1.0), "last_guess": F.lit(1.0)})
     weights = _chebyshev_weights(damping)
-    while True:
+    for _ in range(_MAX_WRITES):
         for weight in itertools.islice(weights, _STEPS_PER_WRITE):
             if cliques is None:
                 messages = _send(state, routes)
@@ -104,3 +105,4 @@ def page_rank(
         allowed = (1 - damping) * tolerance / 2 * (1 + max(least_ratio or 0.0, 0.0) * F.col("strength"))
         if state.where(F.abs(F.col("score") - F.col("last_guess")) > allowed).isEmpty():
             return state.select("node", "strength", "score")
+    raise RuntimeError(f"no tolerance of {tolerance} after {_MAX_WRITES * _STEPS_PER_WRITE} steps")

@@ -10,7 +10,7 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One load compiles more than the default hundred classes, and the next batch needs the same again.
+    # Every batch of a stream needs the same generated classes again, and the default keeps only a hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

@@ -15,17 +15,21 @@ from trialmart.functions import fields
 from trialmart.functions.text import is_filled
 from trialmart.schemas import TRIAL
 
-# Part of the saved state's keys: a stream that has run must not be restarted with another value.
+# The join spreads a trial's downloads over this many tasks, and copies each request to all of them. The salt
+# is part of the saved state's keys, so a stream that has run must not be restarted with another number.
 SALTS = 16
 
+# Thinning out copies replicates nothing, so it can spread much further.
+_THINNING_SALTS = 1024
 
-def _once(rows: DataFrame, salts: int) -> DataFrame:
+
+def _once(rows: DataFrame) -> DataFrame:
     """Each distinct row the first time it comes. Copies are thinned out per salt before they all meet."""
-    salted = rows.withColumn("salt", F.pmod(F.spark_partition_id(), salts))
+    salted = rows.withColumn("salt", F.pmod(F.spark_partition_id(), _THINNING_SALTS))
     return salted.dropDuplicates().drop("salt").dropDuplicates()
 
 
-def stop_alerts(records: DataFrame, trials: DataFrame, salts: int = SALTS) -> DataFrame:
+def stop_alerts(records: DataFrame, trials: DataFrame) -> DataFrame:
     """One row per trial that is stored as active and per stopped status that a record reports for it."""
     reports = records.where(is_filled(fields.NCT_ID) & F.col(fields.OVERALL_STATUS).isin(*STOPPED_STATUSES)).select(
         F.col(fields.NCT_ID).alias("nct_id"), F.col(fields.OVERALL_STATUS).alias("reported_status")
@@ -33,7 +37,7 @@ def stop_alerts(records: DataFrame, trials: DataFrame, salts: int = SALTS) -> Da
     active = trials.where(views.is_active()).select(
         "nct_id", F.col("overall_status").alias("stored_status"), "phase", "enrollment_count"
     )
-    return _once(reports, salts).join(active, "nct_id")
+    return _once(reports).join(active, "nct_id")
 
 
 def refetches(
@@ -61,7 +65,7 @@ def refetches(
         threshold = f"{max_lateness.total_seconds():.0f} seconds"
         requests = requests.withWatermark("requested_at", threshold)
         downloads = downloads.withWatermark("fetched_at", threshold)
-    copies = _once(requests, salts).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    copies = _once(requests).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
 
     # Adding an interval follows the session's daylight saving, so that bound, from which Spark derives
     # what to forget, gets a day of slack; the exact test is on microseconds.
