@@ -81,6 +81,12 @@ def test_cohort_terms_are_plain_text_and_other_criteria_optional(spark):
     assert rows_of(members(dump, Cohort("(i.)+", phases=()))) == [(10, "A", "Stage (I.)+")]
 
 
+def test_folder_names_are_not_mistaken_for_uri_escapes(spark, tmp_path):
+    folder = tmp_path / "a b+%20#1"
+    assert write_text_files(frame(spark, "path STRING, body STRING", [("page_1.json", "[]")]), str(folder)) == 1
+    assert files_below(tmp_path) == {f"{folder.name}/page_1.json": []}
+
+
 def test_files_are_never_written_outside_their_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="outside the output folder"):
         write_text_files(frame(spark, "path STRING, body STRING", [("../escaped", "")]), str(tmp_path / "pages"))

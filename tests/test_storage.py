@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows_of
 from trialmart.concurrency import run_concurrently
+from trialmart.sources import files
 from trialmart.sources.scratch import materialize, materialize_measured, scratch_path, scratch_scope
 from trialmart.sources.store import ConcurrentCommitError, publish_table
 from trialmart.sources.tables import open_tables
@@ -38,6 +39,35 @@ def test_the_last_commit_is_found_at_any_length_of_history(store):
         assert store.current().marks == {"count": number}
 
 
+def test_many_small_commits_leave_few_segments(spark, store):
+    segment_counts = []
+    for number in range(1, 11):
+        draft = store.draft()
+        draft.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        draft.merge_recent_segments(every=3)
+        segment_counts.append(len(draft.commit().paths("numbers")))
+
+    assert segment_counts == [1, 2, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert rows_of(store.current().read("numbers")) == [(number,) for number in range(1, 11)]
+
+
+def test_a_file_is_published_where_a_plain_rename_refuses_a_taken_name(spark, tmp_path, monkeypatch):
+    locate = files._locate
+
+    def like_a_distributed_file_system(spark, path):
+        system, location = locate(spark, path)
+        delegated = {name: getattr(system, name) for name in ("isDirectory", "getUri", "getConf")}
+        return SimpleNamespace(rename=lambda old, new: False, **delegated), location
+
+    monkeypatch.setattr(files, "_locate", like_a_distributed_file_system)
+    (tmp_path / "finished").write_text("new")
+    (tmp_path / "report.csv").write_text("old")
+    files.publish_file(spark, str(tmp_path / "finished"), str(tmp_path / "report.csv"))
+    monkeypatch.undo()
+
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"report.csv": "new"}
+
+
 def test_a_store_without_the_six_tables_is_not_taken_for_an_empty_registry(spark, store):
     store.draft().commit()
     with pytest.raises(LookupError, match="trials"):

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from py4j.java_gateway import is_instance_of
+from py4j.java_gateway import JavaClass, JavaObject, is_instance_of
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def _java(spark: SparkSession, class_name: str):
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a path, and the path as its object. Local files get no checksum twins."""
     location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -99,13 +99,17 @@ def publish_file(spark: SparkSession, source: str, target: str) -> None:
     _, new = _locate(spark, target)
     if system.isDirectory(new):
         raise IsADirectoryError(target)
+    # A plain rename takes over an existing name only on POSIX file systems.
     if not system.rename(old, new):
-        # Outside POSIX file systems, taking over a name has to be asked for.
-        rename = _java(spark, "org.apache.hadoop.fs.Options$Rename")
-        options = spark.sparkContext._gateway.new_array(rename, 1)
-        options[0] = rename.OVERWRITE
-        context = _java(spark, "org.apache.hadoop.fs.FileContext")
-        context.getFileContext(system.getUri(), system.getConf()).rename(old, new, options)
+        _rename_over(spark, system, old, new)
+
+
+def _rename_over(spark: SparkSession, system: JavaObject, old: JavaObject, new: JavaObject) -> None:
+    rename = _java(spark, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = _java(spark, "org.apache.hadoop.fs.FileContext").getFileContext(system.getUri(), system.getConf())
+    context.rename(old, new, options)
 
 
 class TemporaryFolder:

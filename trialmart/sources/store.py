@@ -84,6 +84,23 @@ class Draft(Version):
         self.segments[table] = []
         return self.append(table, rows)
 
+    def merge_recent_segments(self, every: int = 16) -> None:
+        """Keep a stream of small commits from leaving ever more segments to list.
+
+        Every 16th commit joins the segments of the last 16, every 256th those of the last 256, and so on.
+        Both the segments and the rewrites of a row then grow only with the logarithm of the history. A
+        table's first segment, which may be a whole full load, is left alone.
+        """
+        span = 1
+        while self.number % (span * every) == 0:
+            span *= every
+        for table, segments in list(self.segments.items()):
+            recent = [name for name in segments[1:] if int(name.partition("-")[0]) > self.number - span]
+            if len(recent) > 1:
+                rows = self.spark.read.parquet(*self.paths(table)[-len(recent) :])
+                self.segments[table] = segments[: -len(recent)]
+                self.append(table, rows.hint("rebalance"))
+
     def commit(self) -> Version:
         """Make everything written so far visible at once."""
         content = json.dumps({"segments": self.segments, "marks": self.marks}, indent=2, sort_keys=True)

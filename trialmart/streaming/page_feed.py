@@ -13,6 +13,11 @@ from trialmart.sources.store import Draft, Store
 from trialmart.streaming.sinks import update_store
 
 
+def _load_batch(draft: Draft, pages: DataFrame) -> None:
+    stage_pages(draft, pages)
+    draft.merge_recent_segments()
+
+
 def follow_pages(
     folder: str, store: Store, pages_per_batch: int = PAGES_PER_COMMIT, interval: str | None = None
 ) -> StreamingQuery:
@@ -20,11 +25,11 @@ def follow_pages(
 
     def load(draft: Draft, pages: DataFrame) -> None:
         # A file of zero bytes triggers a batch but gives no row in it; it still has to be quarantined.
-        stage_pages(draft, read_empty_pages(store.spark, folder).unionByName(pages))
+        _load_batch(draft, read_empty_pages(store.spark, folder).unionByName(pages))
 
     return update_store(stream_pages(store.spark, folder, pages_per_batch), store, load, interval)
 
 
 def follow_page_archive(landed_files: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Load the pages in a stream of `(file_name, body)`, such as a growing archive table."""
-    return update_store(only_pages(landed_files), store, stage_pages, interval)
+    return update_store(only_pages(landed_files), store, _load_batch, interval)
