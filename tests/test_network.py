@@ -9,6 +9,7 @@ from trialmart.catalog import sql_definition
 from trialmart.network import partnerships, queries
 from trialmart.operators import graph
 from trialmart.operators.page_rank import page_rank
+from trialmart.sources.scratch import materialize_measured
 
 
 def edge_table(spark, weights):
@@ -79,7 +80,14 @@ def test_a_giant_consortium_is_not_paired_up(spark):
     ]
 
 
-def test_communities_recover_groups_that_hubs_tie_together(spark):
+def test_communities_converge_on_groups_that_hubs_tie_together(spark, monkeypatch):
+    measured = []
+
+    def watched(rows, measure):
+        measured.append(materialize_measured(rows, measure))
+        return measured[-1]
+
+    monkeypatch.setattr("trialmart.operators.communities.materialize_measured", watched)
     dice = random.Random(2)
     hubs, loner, groups = [1, 2], 3, [list(range(first, first + 8)) for first in range(10, 90, 10)]
     pairs = [dice.sample(group, 2) for group in groups for _ in range(40)]
@@ -98,6 +106,8 @@ def test_communities_recover_groups_that_hubs_tie_together(spark):
 
     found = {row.sponsor_id: row for row in partnerships.communities(registry).collect()}
 
+    modularities = [value for _, value in measured[1:]]
+    assert modularities[0] + 0.3 < max(modularities) <= max(modularities[:-2]) + 2 * 0.002
     communities = defaultdict(list)
     for sponsor_id in sorted(found.keys() - hubs):
         communities[found[sponsor_id].community_id].append(sponsor_id)
@@ -109,6 +119,14 @@ def test_communities_recover_groups_that_hubs_tie_together(spark):
         assert row.internal_strength == sum(partner.community_id == row.community_id for partner in partners)
 
 
+@pytest.mark.parametrize("side", [17, 10_000])
+def test_every_partnership_of_a_consortium_counts_without_being_listed(spark, side):
+    links = [("T", sponsor_id, "LEAD" if sponsor_id < side else "COLLABORATOR") for sponsor_id in range(2 * side)]
+    sponsors = [(sponsor_id, str(sponsor_id)) for sponsor_id in range(2 * side)]
+    found = partnerships.communities(tables(spark, trials=[("T",)], sponsors=sponsors, trial_sponsors=links))
+    assert rows_of(found.groupBy("strength").count()) == [(side, 2 * side)]
+
+
 def test_closest_competitors_equal_a_full_comparison(spark, messy_dir):
     studied = f"FROM ({sql_definition('leads')}) JOIN ({sql_definition('studied_conditions')}) USING (nct_id)"
     listed = run_sql(messy_dir, f"SELECT sponsor_id, list(DISTINCT condition_id) {studied} GROUP BY ALL")

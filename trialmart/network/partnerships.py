@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from trialmart import views
 from trialmart.codes import ANALYSIS_START, COLLABORATOR, LEAD
 from trialmart.operators import graph
+from trialmart.operators.communities import count_ties, find_communities
 from trialmart.operators.joins import lookup, salted_join
 from trialmart.operators.page_rank import page_rank
 from trialmart.operators.reach import count_reached
 from trialmart.sources.scratch import materialize
 from trialmart.sources.tables import Tables
 
-# A trial with more sponsors than this in both roles is a consortium.
+# A trial with more sponsors than this in both roles is a consortium. That changes a plan, never a result.
 CONSORTIUM_SIZE = 16
 
 
@@ -136,24 +137,26 @@ def influence(tables: Tables, damping: float = 0.85, tolerance: float = 0.001) -
     return scored.select("sponsor_id", "strength", "score").fillna({"strength": 0, "score": round(1 - damping, 12)})
 
 
-def communities(tables: Tables, resolution: float = 1.0) -> DataFrame:
-    """Every sponsor with its tightly knit group, its `strength` of ties, and how much of that stays inside.
+def communities(tables: Tables, resolution: float = 1.0, min_gain: float = 0.002) -> DataFrame:
+    """Every sponsor with its tightly knit group, its `strength` of partnerships, and how much of that stays inside.
 
-    A few hubs work with nearly everyone, so a trial shared with one says little. Each tie is therefore
-    weighed against the strengths of its two ends. Likewise, being in one consortium does not make two
-    sponsors close, so its members are tied to its first lead instead of to each other.
+    Every partnership of every trial counts. A higher `resolution` gives smaller groups, and the search ends when
+    the modularity no longer rises by `min_gain`.
     """
-    participants = _participants(tables)
-    edges = _edges(_ordinary_partners(participants).union(_ties_to_first_lead(participants.where("is_consortium"))))
-    strengths = edges.groupBy("src").agg(F.sum("weight").alias("strength"))
-    weighed = lookup(lookup(edges, strengths, ["src"]), strengths.toDF("dst", "other_strength"), ["dst"])
-    affinity = F.col("weight") / F.sqrt("strength") / F.sqrt("other_strength")
-    labels = graph.communities(materialize(weighed.select("src", "dst", affinity.alias("weight"))), resolution)
-
-    ends = lookup(lookup(edges, labels.toDF("src", "here"), ["src"]), labels.toDF("dst", "there"), ["dst"])
-    ties = ends.groupBy(F.col("src").alias("sponsor_id")).agg(
-        F.sum("weight").alias("strength"),
-        F.sum(F.when(F.col("here") == F.col("there"), F.col("weight"))).alias("internal_strength"),
+    leads, joins = F.col("leads"), F.col("joins")
+
+    def seat(kind: str, is_member: Column, is_tied: Column) -> Column:
+        circle = F.struct("nct_id", F.lit(kind).alias("kind"))
+        return F.struct(circle.alias("circle"), is_member.alias("is_member"), is_tied.alias("is_tied"))
+
+    seats = [seat("leading", leads, ~leads), seat("joining", joins, ~joins), seat("all", F.lit(True), leads & joins)]
+    seated = _participants(tables).select(F.col("sponsor_id").alias("node"), F.inline(F.array(*seats)))
+    looked_at = seated.where("is_tied").select("circle").distinct()
+    circles = materialize(lookup(seated.where("is_member OR is_tied"), looked_at, ["circle"], "left_semi"))
+    labels = materialize(find_communities(circles, resolution, min_gain))
+    return (
+        _name_groups(tables, labels, "community")
+        .join(count_ties(circles).toDF("sponsor_id", "strength"), "sponsor_id", "left")
+        .join(count_ties(circles, labels).toDF("sponsor_id", "internal_strength"), "sponsor_id", "left")
+        .fillna(0, ["strength", "internal_strength"])
     )
-    grouped = _name_groups(tables, labels, "community").join(ties, "sponsor_id", "left")
-    return grouped.fillna(0, ["strength", "internal_strength"])

@@ -16,7 +16,8 @@ from trialmart.sources.scratch import materialize, materialize_measured
 _PASSES_BY_ID = 3
 
 
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+def relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace each value of a column that the first column of `leaders` holds by the second."""
     followed = lookup(rows, leaders.toDF(column, "_leader"), [column], "left")
     return followed.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
@@ -35,75 +36,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         rank = F.col("choice") if pass_no < _PASSES_BY_ID else F.xxhash64(F.lit(pass_no), "choice")
         choices = remaining.select(F.col("src").alias("node"), F.explode(F.array("src", "dst")).alias("choice"))
         chosen = choices.groupBy("node").agg(F.min_by("choice", rank).alias("component"))
-        leaders = materialize(_relabel(chosen, "component", chosen))
+        leaders = materialize(relabel(chosen, "component", chosen))
         contractions.append(leaders)
-        contracted = _relabel(_relabel(remaining, "src", leaders), "dst", leaders)
+        contracted = relabel(relabel(remaining, "src", leaders), "dst", leaders)
         remaining, edge_count = materialize_measured(contracted.where("src != dst").distinct(), F.count("*"))
         if not edge_count:
             break
 
     components = contractions.pop()
     for leaders in reversed(contractions):
-        components = _relabel(leaders, "component", components)
+        components = relabel(leaders, "component", components)
     return components
-
-
-def _move_nodes(routes: DataFrame, state: DataFrame, crowding: float, pass_no: int) -> DataFrame:
-    """Move each node to the neighbouring community that raises modularity most.
-
-    A changing fifth of the nodes sits the pass out, or neighbours would swap labels for ever.
-    """
-    volumes = state.groupBy("community").agg(F.sum("strength").alias("volume"))
-    offers = lookup(state, volumes, ["community"]).selectExpr("node AS dst", "community AS option", "volume")
-    options = (
-        lookup(routes, offers, ["dst"])
-        .groupBy("src", "strength", "option")
-        .agg(F.expr("sum(weight) AS pull"), F.expr("max(volume) AS volume"), F.expr("bool_or(src = dst) AS stays"))
-        .where(f"stays OR pmod(xxhash64({pass_no}, src), 5) > 0")
-    )
-    # Rounding keeps the order in which tasks add up weights from deciding a tie.
-    gain = f"round(pull - {crowding!r}D * strength * (volume - if(stays, strength, 0)), 9)"
-    best = F.expr(f"max_by(option, struct({gain}, stays, -option))")
-    return options.groupBy(F.col("src").alias("node"), "strength").agg(best.alias("community"))
-
-
-def _absorb_fragments(edges: DataFrame, state: DataFrame, crowding: float, attachment: float) -> DataFrame:
-    """Merge each community into a larger one that takes the share `attachment` of its weight beyond chance.
-
-    The community of a hub takes a large share of everyone's weight, but no more than its size explains.
-    """
-    labels = state.select("node", "community")
-    volumes = state.groupBy("community").agg(F.round(F.sum("strength"), 9))
-    between = _relabel(_relabel(edges, "src", labels), "dst", labels)
-    ties = between.groupBy("src", "dst").agg(F.sum("weight").alias("tie"))
-    sized = lookup(lookup(ties, volumes.toDF("src", "own"), ["src"]), volumes.toDF("dst", "other"), ["dst"])
-    excess = F.round(F.col("tie") / F.col("own") - crowding * F.col("other"), 9)
-    hosts = materialize(
-        sized.where("other > own OR (other = own AND dst < src)")
-        .where(excess >= attachment)
-        .groupBy("src")
-        .agg(F.max_by("dst", F.struct(excess, -F.col("dst"))).alias("host"))
-    )
-    # A host may be a fragment itself, in which case its guests go along.
-    return _relabel(_relabel(labels, "community", hosts), "community", hosts)
-
-
-def communities(edges: DataFrame, resolution: float = 1.0, passes: int = 6, attachment: float = 0.125) -> DataFrame:
-    """Each `node` with its `community`, by label propagation that maximises modularity (Barber and Clark, 2009).
-
-    Joining a community costs in proportion to its volume, which keeps one label from flooding the graph.
-    Moving single nodes leaves groups in fragments, so a last step joins those that are strongly attached.
-    Unlike a second level of modularity, that test does not grow laxer as the graph grows.
-    """
-    nodes = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("strength"))
-    state, volume = materialize_measured(nodes.withColumn("community", F.col("node")), F.sum("strength"))
-    if not volume:
-        return state.select("node", "community")
-
-    # A weightless loop offers each node its own community even if no neighbour is in it.
-    loops = state.selectExpr("node AS src", "node AS dst", "0D AS weight", "strength")
-    routes = materialize(lookup(edges, loops.select("src", "strength"), ["src"]).unionByName(loops))
-    crowding = resolution / volume
-    for pass_no in range(passes):
-        state = materialize(_move_nodes(routes, state, crowding, pass_no))
-    return _absorb_fragments(edges, state, crowding, attachment)
