@@ -2,7 +2,10 @@
 
 import math
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +20,11 @@ from trialmart.sources.tables import Tables
 _PRIOR_DAYS = (730, 1461)
 
 
-def _fit_and_score(examples: DataFrame, family: str, target: Column, prior: list[float], run: ModelRun) -> DataFrame:
-    """Fit a linear model to the training trials, and add its `prediction` to all the others."""
+def _fit_and_score(examples: DataFrame, kind: type, target: Column, prior: list[float], run: ModelRun) -> DataFrame:
+    """Fit a linear model to the training trials, and apply it to all the others."""
     in_training = F.col("trial_set") == TRAINING
     observed = examples.where(in_training).select(target.alias("target"), "traits")
-    model = training.fit_linear_model(observed, family, prior)
+    model = training.fit_linear_model(observed, kind, prior)
     return run.save_and_reload(model).transform(examples.where(~in_training))
 
 
@@ -33,8 +36,8 @@ def termination_risk(tables: Tables, store: Store) -> DataFrame:
     terminated = F.when(views.has_status(COMPLETED, TERMINATED), views.has_status(TERMINATED))
     examples = training.trial_examples(tables, terminated)
     run = ModelRun("termination_risk", store.draft())
-    scored = _fit_and_score(examples, "binomial", F.col("label").cast("double"), [0.0, 1.0], run)
-    risk = F.round("prediction", 6).alias("risk")
+    scored = _fit_and_score(examples, LogisticRegression, F.col("label").cast("double"), [0.0, 1.0], run)
+    risk = F.round(vector_to_array("probability")[1], 6).alias("risk")
     risks = run.write(scored.select("nct_id", "trial_set", F.col("label").alias("was_terminated"), risk))
 
     held_out = risks.where(F.col("trial_set") == HOLDOUT).withColumn("label", F.col("was_terminated").cast("double"))
@@ -53,7 +56,7 @@ def duration_forecast(tables: Tables, store: Store) -> DataFrame:
     days = F.when(views.has_status(COMPLETED) & views.has_duration(), views.duration_days())
     examples = training.trial_examples(tables, days, enrollment=training.size_band("enrollment_count"))
     run = ModelRun("duration_forecast", store.draft())
-    scored = _fit_and_score(examples, "gaussian", F.log("label"), [math.log(prior) for prior in _PRIOR_DAYS], run)
+    scored = _fit_and_score(examples, LinearRegression, F.log("label"), list(map(math.log, _PRIOR_DAYS)), run)
     predicted_days = F.greatest(F.round(F.exp("prediction"), 3), F.lit(1.0)).alias("predicted_days")
     forecasts = run.write(scored.select("nct_id", "trial_set", F.col("label").alias("actual_days"), predicted_days))
 

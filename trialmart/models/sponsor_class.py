@@ -2,27 +2,25 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmart.functions.text import lower_words
-from trialmart.models.training import BASE_TRAIT, ModelRun
+from trialmart.models.training import HASHED_FEATURES, ModelRun
 from trialmart.sources.store import Store
 from trialmart.sources.tables import Tables
 
-# A word must be in this many names, and in this share of them, to say more than who one sponsor is.
-_MIN_NAMES = 2
-_MIN_NAME_SHARE = 0.001
+# The ridge penalty against the summed loss. Every word counts; one that few names have just counts less.
+_RIDGE = 0.5
 
 
 def _fit(examples: DataFrame, example_count: int) -> PipelineModel:
-    min_names = min(max(_MIN_NAMES, example_count * _MIN_NAME_SHARE), example_count)
     stages = [
         StringIndexer(inputCol="known_class", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="words", outputCol="features", minDF=float(min_names), binary=True),
-        LogisticRegression(family="multinomial", regParam=0.02, maxIter=20),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
+        LogisticRegression(family="multinomial", regParam=_RIDGE / example_count, standardization=False, maxIter=20),
     ]
     # MLlib refuses an empty label, so classes go in with a prefix.
     return Pipeline(stages=stages).fit(examples.withColumn("known_class", F.concat(F.lit("="), "sponsor_class")))
@@ -45,7 +43,7 @@ def impute_classes(tables: Tables, store: Store) -> DataFrame:
     Classified sponsors whose id is divisible by 5 are held out to measure accuracy. If no other sponsor
     has a class there is nothing to learn from, and both columns are null.
     """
-    sponsors = tables.sponsors.withColumn("words", F.array_append(lower_words("sponsor_name"), BASE_TRAIT))
+    sponsors = tables.sponsors.withColumn("words", lower_words("sponsor_name"))
     teaches = F.col("sponsor_class").isNotNull() & (F.col("sponsor_id") % 5 != 0)
     examples, unknowns = sponsors.where(teaches), sponsors.where(~teaches)
 

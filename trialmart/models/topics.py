@@ -1,12 +1,13 @@
 """Discover the topics in the free-text reasons why trials stopped.
 
 A reason is a sentence or two about one cause, too short for a mixture model such as LDA. Reasons are
-instead clustered as TF-IDF vectors, and each topic is named by the heaviest words of its centre.
+instead clustered as hashed TF-IDF vectors of all their words, and each topic is named by its heaviest words.
 """
 
-import numpy as np
+from collections.abc import Mapping
+
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer, StopWordsRemover
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +15,10 @@ from trialmart import views
 from trialmart.codes import STOPPED_STATUSES
 from trialmart.functions.lists import or_empty
 from trialmart.functions.text import lower_words
-from trialmart.models.training import weighted_k_means
+from trialmart.models.training import HASHED_FEATURES, weighted_k_means
 from trialmart.operators.joins import lookup
-from trialmart.operators.rows import with_evaluated
-from trialmart.sources.scratch import materialize_measured
+from trialmart.operators.rows import top_per_key, with_evaluated
+from trialmart.sources.scratch import materialize, materialize_measured
 from trialmart.sources.store import Store
 from trialmart.sources.tables import Tables
 
@@ -38,7 +39,6 @@ NOT_STATED = "not stated"
 # A reason opens with the cause and goes on to consequences and boilerplate, so its first clause counts more.
 _FIRST_CLAUSE = r"[\p{L}\p{Nd}][^.,;(\\\n]*"
 _FIRST_CLAUSE_BONUS = 3
-_VOCABULARY_SIZE = 20_000
 _LABEL_WORDS = 3
 
 
@@ -55,7 +55,7 @@ def _terms(reason: Column) -> Column:
 
 def _fit(wordings: DataFrame, topic_count: int, seed: int) -> PipelineModel:
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="frequencies", vocabSize=_VOCABULARY_SIZE),
+        HashingTF(inputCol="terms", outputCol="frequencies", numFeatures=HASHED_FEATURES),
         IDF(inputCol="frequencies", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
         weighted_k_means(topic_count, seed).setPredictionCol("topic_id"),
@@ -63,19 +63,35 @@ def _fit(wordings: DataFrame, topic_count: int, seed: int) -> PipelineModel:
     return Pipeline(stages=stages).fit(wordings)
 
 
-def _describe(centre: np.ndarray, vocabulary: list[str]) -> tuple[str, str]:
-    """A topic's label and its theme, both from the words that carry its centre."""
-    ranked = sorted(zip(np.round(-centre, 6), vocabulary, strict=True))
-    leading = [word for weight, word in ranked if -weight >= centre.max() / 2 - 1e-6]
-    themes = (theme for word in leading for theme, stems in THEME_STEMS.items() if word.startswith(stems))
-    return " ".join(leading[:_LABEL_WORDS]), next(themes, OTHER_THEME)
-
-
-def stop_topics(tables: Tables, store: Store, topic_count: int = 24, seed: int = 1) -> DataFrame:
+def _describe(assigned: DataFrame, wording_count: int, themes: Mapping[str, tuple[str, ...]]) -> DataFrame:
+    """Each topic's label and theme, from the words that weigh at least half as much in it as its heaviest."""
+    spread = assigned.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
+    uses = assigned.withColumn("term", F.explode("terms")).groupBy("topic_id", "term").agg(F.sum("count").alias("uses"))
+    weight = F.col("uses") * F.log((wording_count + 1) / (F.col("count") + 1))
+    weighed = materialize(uses.join(spread, "term").select("topic_id", "term", weight.alias("weight")))
+    heaviest = weighed.groupBy("topic_id").agg(F.max("weight").alias("heaviest"))
+    leading = lookup(weighed, heaviest, ["topic_id"]).where("weight >= heaviest / 2")
+
+    top = top_per_key(leading, ["topic_id"], [F.desc("weight"), "term"], _LABEL_WORDS, "place")
+    label = F.array_join(F.sort_array(F.collect_list(F.struct("place", "term")))["term"], " ").alias("topic_label")
+    marks = [F.when(F.col("term").startswith(stem), theme) for theme, stems in themes.items() for stem in stems]
+    marked = leading.withColumn("mark", F.coalesce(*marks, F.lit(None).cast("string")))
+    theme = F.nvl(F.expr("min_by(mark, struct(mark IS NULL, -weight, term))"), F.lit(OTHER_THEME)).alias("theme")
+    return top.groupBy("topic_id").agg(label).join(marked.groupBy("topic_id").agg(theme), "topic_id")
+
+
+def stop_topics(
+    tables: Tables,
+    store: Store,
+    topic_count: int = 24,
+    seed: int = 1,
+    themes: Mapping[str, tuple[str, ...]] = THEME_STEMS,
+) -> DataFrame:
     """Each stopped trial with its `topic_id`, the topic's label and its broad `theme`.
 
-    A trial whose reason has no content word gets no topic and the theme 'not stated'. The store also
-    gets `topics`, with the number of trials in each.
+    Topics and labels come from the reasons alone. `themes` gives the word beginnings by which to file them; a topic
+    that has none is 'other'. A trial whose reason has no content word gets no topic and the theme 'not stated'.
+    The store also gets `topics`, with the number of trials in each.
     """
     stopped = tables.trials.where(views.has_status(*STOPPED_STATUSES)).select("nct_id", "overall_status", "why_stopped")
     # Many trials give the very same reason, so the model sees each wording once, with its count as weight.
@@ -86,26 +102,15 @@ def stop_topics(tables: Tables, store: Store, topic_count: int = 24, seed: int =
         F.count("*"),
     )
     if wording_count:
-        model = _fit(wordings, topic_count, seed)
-        vocabulary = model.stages[0].vocabulary
-        described = [_describe(centre, vocabulary) for centre in model.stages[-1].clusterCenters()]
-        assigned = model.transform(wordings)
+        clustered = _fit(wordings, topic_count, seed).transform(wordings)
     else:
-        described, assigned = [], wordings.withColumn("topic_id", F.lit(0))
-
-    def of_topic(values: list[str]) -> Column:
-        return F.get(F.lit(values).cast("array<string>"), "topic_id")
+        clustered = wordings.withColumn("topic_id", F.lit(0))
+    assigned = materialize(clustered.select(*wordings.columns, "topic_id"))
+    described = lookup(assigned.drop("count", "terms"), _describe(assigned, wording_count, themes), ["topic_id"])
 
     draft = store.draft()
-    trials = draft.replace(
-        "trial_topics",
-        lookup(stopped, assigned.select("why_stopped", "topic_id"), ["why_stopped"], "left").select(
-            *stopped.columns,
-            "topic_id",
-            of_topic([label for label, _ in described]).alias("topic_label"),
-            F.coalesce(of_topic([theme for _, theme in described]), F.lit(NOT_STATED)).alias("theme"),
-        ),
-    )
+    filed = lookup(stopped, described, ["why_stopped"], "left").fillna({"theme": NOT_STATED})
+    trials = draft.replace("trial_topics", filed)
     draft.replace("topics", trials.groupBy("theme", "topic_id", "topic_label").agg(F.count("*").alias("trial_count")))
     draft.commit()
     return trials

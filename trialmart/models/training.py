@@ -4,15 +4,16 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmart import views
 from trialmart.analytics.extracts import trial_facts
-from trialmart.sources.scratch import materialize
+from trialmart.sources.scratch import materialize, materialize_measured
 from trialmart.sources.store import Draft
 from trialmart.sources.tables import Tables
 
@@ -20,17 +21,14 @@ log = logging.getLogger(__name__)
 
 TRAINING, HOLDOUT, ACTIVE = "training", "holdout", "active"
 
-# Every example has this trait, so there is a vocabulary even when nothing else is known.
-BASE_TRAIT = "*"
-
-# A trait gets a coefficient if this share of trials has it. That allows at most 200 per predictor,
-# whatever the size of the data.
-_MIN_TRAIT_SHARE = 0.005
+# Traits and words are hashed to this many features, so a model has a fixed size and none of them is left out.
+HASHED_FEATURES = 2**16
 
 # A trial has a trait for each of these numbers of sites that it reaches, so similar sizes share evidence.
 _SITE_STEPS = (1, 2, 3, 4, 6, 8, 12, 16, 32, 64)
 
-_RIDGE = 0.003
+# The ridge penalty against the summed loss. It holds back a trait of a few trials and frees one of many.
+_RIDGE = 20.0
 
 
 @dataclass(frozen=True)
@@ -90,35 +88,29 @@ def trial_examples(tables: Tables, label: Column, **more_predictors: Column) ->
         "nct_id",
         F.when(label.isNotNull(), labelled_set).when(views.is_active(), ACTIVE).alias("trial_set"),
         label.alias("label"),
-        F.array_compact(F.array(F.lit(BASE_TRAIT), *traits)).alias("traits"),
+        F.array_compact(F.array(*traits)).alias("traits"),
     )
     return materialize(examples.where(F.col("trial_set").isNotNull()))
 
 
-def _trait_encoder(observed: DataFrame) -> CountVectorizerModel:
-    """Turns `traits` into indicator `features`; rare and unseen traits are ignored."""
-    counts = observed.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    common = counts.where(F.col("count") >= observed.agg(F.count("*")).scalar() * _MIN_TRAIT_SHARE)
-    vocabulary = sorted({BASE_TRAIT, *(row.trait for row in common.collect())})
-    return CountVectorizerModel.from_vocabulary(vocabulary, "traits", "features", binary=True)
-
-
-def fit_linear_model(observed: DataFrame, family: str, prior: list[float]) -> PipelineModel:
-    """Fit a generalised linear model of the given family to rows `(target, traits)`.
+def fit_linear_model(
+    observed: DataFrame, regression: type[LogisticRegression | LinearRegression], prior: list[float]
+) -> PipelineModel:
+    """Fit a regression to rows `(target, traits)`. Every trait gets a coefficient, shrunk by its lack of evidence.
 
     Each value in `prior` counts as one more observation, as in Laplace smoothing. They vanish beside real
     data, and keep the fit defined when there is little of it, none, or only one outcome.
     """
     pseudo_observations = observed.sparkSession.range(0, 1, numPartitions=1).select(
-        F.explode(F.lit(prior)).alias("target"), F.lit([BASE_TRAIT]).alias("traits")
+        F.explode(F.lit(prior)).alias("target"), F.array().cast("array<string>").alias("traits")
     )
-    encoder = _trait_encoder(observed)
-    # Trials with the same features enter the fit only through their number and mean, so the solver's
+    # Trials with the same traits enter the fit only through their number and their mean or class, so the solver's
     # passes go over these patterns instead of over all trials.
-    patterns = materialize(
-        encoder.transform(observed.unionByName(pseudo_observations))
-        .groupBy("features")
-        .agg(F.avg("target").alias("target"), F.count("*").alias("trials"))
+    keys = ["traits", F.col("target").alias("class")] if regression is LogisticRegression else ["traits"]
+    grouped = observed.unionByName(pseudo_observations).groupBy(*keys)
+    patterns, trial_count = materialize_measured(
+        grouped.agg(F.avg("target").alias("label"), F.count("*").alias("trials")), F.sum("trials")
     )
-    regression = GeneralizedLinearRegression(family=family, labelCol="target", weightCol="trials", regParam=_RIDGE)
-    return PipelineModel([encoder, regression.fit(patterns)])
+    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+    solver = regression(weightCol="trials", regParam=_RIDGE / trial_count, standardization=False, maxIter=25)
+    return PipelineModel([encoder, solver.fit(encoder.transform(patterns))])
