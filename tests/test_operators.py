@@ -4,6 +4,7 @@ import itertools
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +12,16 @@ from tests.builders import frame, rows_of, settings, sort_rows
 from trialmart.operators import joins
 from trialmart.operators.cooccurrence import frequent_sets, pair_occurrences
 from trialmart.operators.joins import lookup, salted_join
-from trialmart.operators.ordering import SLICE, number_rows, running_total, running_totals_per_key, sort_into_slices
+from trialmart.operators.ordering import (
+    SLICE,
+    number_entries,
+    number_rows,
+    running_total,
+    running_totals_per_key,
+    sort_into_slices,
+)
 from trialmart.operators.runs import number_runs
-from trialmart.operators.set_similarity import nearest_sets
+from trialmart.operators.set_similarity import near_sets, nearest_sets, signature_neighbours
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -42,6 +50,15 @@ def test_rows_are_numbered_across_slices(spark, observations):
     assert rows_of(numbered) == sort_rows((*row, number) for number, row in enumerate(reversed(observations), 1))
 
 
+def test_list_entries_are_numbered_across_slices(spark, observations):
+    lists = [({"name": key or "é\n", "at": at}, [at] * (value or 0)) for key, at, value in observations]
+    rows = scattered(spark, "key STRUCT<name: STRING, at: BIGINT>, items ARRAY<BIGINT>", lists)
+    numbered = number_entries(rows.withColumn("size", F.size("items")), "key", "items", "size", "number")
+    entries = [entry for _, items in sorted(lists, key=lambda row: tuple(row[0].values())) for entry in items]
+    assert rows_of(numbered.select("number", "entry")) == list(enumerate(entries, 1))
+    assert rows_of(numbered.where(F.col("entry") == entries[-1]).agg(F.max("number"))) == [(len(entries),)]
+
+
 def test_a_hot_key_spans_slices(spark, observations):
     slices = sort_into_slices(scattered(spark, OBSERVATIONS, observations), ["key", "at"])
     sizes = Counter(rows_of(slices.one_per_task().select(SLICE, F.spark_partition_id())))
@@ -139,6 +156,21 @@ def test_copies_of_a_basket_are_paired_up_once(spark):
     assert rows_of(occurrences.select("item_a", "item_b", "copies")) == [(0, 1, 500), (0, 2, 500), (1, 2, 500)]
 
 
+def test_different_baskets_whose_item_hashes_cancel_out_stay_apart(spark):
+    # Among more hashes than they have bits, elimination finds an even number whose exclusive or is zero.
+    basis = {}
+    for item, high, low in spark.range(140).select("id", F.xxhash64("id"), F.xxhash64(F.lit(1), "id")).collect():
+        bits, chosen = 1 << 128 | high % 2**64 << 64 | low % 2**64, {item}
+        while known := basis.get(bits.bit_length()):
+            bits, chosen = bits ^ known[0], chosen ^ known[1]
+        if not bits:
+            break
+        basis[bits.bit_length()] = bits, chosen
+    twins = [sorted(chosen)[::2], sorted(chosen)[1::2]] * 2
+    counted = pair_occurrences(members(spark, twins, ["basket", "item"]), 2).groupBy("item_a", "item_b").sum("copies")
+    assert rows_of(counted) == sorted((*pair, count) for pair, count in subset_counts(twins, 2).items())
+
+
 def test_frequent_sets(spark, baskets):
     found = frequent_sets(members(spark, baskets, ["basket", "item"]), min_count=3, max_size=4).collect()
 
@@ -171,3 +203,33 @@ def test_nearest_sets_are_the_true_best(spark, threshold):
             assert peer != owner and reported == similarity(owner, peer) == best
         else:
             assert peer is None and reported is None
+
+
+def common_member_sets(count):
+    """Ten of two hundred members each. Every fourth is the one before it with up to three exchanged."""
+    dice, sets = random.Random(5), []
+    for number in range(count):
+        kept = dice.sample(sorted(sets[-1]), dice.choice([7, 7, 8, 10])) if number % 4 == 3 else []
+        sets.append({*kept, *dice.sample(range(200), 10 - len(kept))})
+    return sets
+
+
+def test_near_sets_are_nearly_always_as_good_as_the_true_best(spark):
+    sets = common_member_sets(3000) + [set(range(10))] * 1000 + [{*range(20, 28), 200 + n} for n in range(200)]
+    holds = np.zeros((len(sets), 400), np.float32)
+    for owner, content in enumerate(sets):
+        holds[owner, list(content)] = 1
+    shared, sizes = (holds @ holds.T).astype(float), holds.sum(axis=1)
+    similarity = shared / (sizes[:, None] + sizes - shared) - np.eye(len(sets))
+
+    found = rows_of(near_sets(members(spark, sets, ["owner", "member"]), 0.5))
+
+    assert all(reported == similarity[owner, peer] >= 0.5 for owner, _, peer, reported in found if peer is not None)
+    best = similarity.max(axis=1)
+    assert np.mean([(row[3] or 0) >= best[row[0]] - 0.1 for row in found[:3000] if best[row[0]] >= 0.5]) >= 0.97
+    assert [row[3] for row in found[3000:]] == best[3000:].tolist()
+
+
+def test_the_pairs_that_near_sets_looks_at_grow_linearly(spark):
+    few, many = (members(spark, common_member_sets(count), ["owner", "member"]) for count in (2_000, 16_000))
+    assert signature_neighbours(many, orders=4).count() <= 8.1 * signature_neighbours(few, orders=4).count()

@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame
 
 from trialmart import views
 from trialmart.operators.joins import salted_join
-from trialmart.operators.set_similarity import nearest_sets
+from trialmart.operators.set_similarity import near_sets, nearest_sets
 from trialmart.sources.tables import Tables
 
 
-def closest_competitors(tables: Tables, min_conditions: int = 5, min_similarity: float = 0.5) -> DataFrame:
+def closest_competitors(
+    tables: Tables, min_conditions: int = 5, min_similarity: float = 0.5, *, exact: bool = False
+) -> DataFrame:
     """Each lead sponsor's peer with the most similar portfolio of conditions, if one is similar enough.
 
     Similarity is the size of the intersection over that of the union. Sponsors with fewer than
-    `min_conditions` are left out, since tiny portfolios match by chance.
+    `min_conditions` are left out, since tiny portfolios match by chance. The search takes linear work and
+    can miss a peer now and then; the `exact` one cannot, but is quadratic if all conditions are common.
     """
     leads = views.lead_links(tables).join(tables.trials, "nct_id", "left_semi").select("nct_id", "sponsor_id")
     studied = salted_join(views.condition_links(tables).select("nct_id", "condition_id"), leads, ["nct_id"])
     portfolios = studied.select("sponsor_id", "condition_id").distinct().toDF("owner", "member")
-    nearest = nearest_sets(portfolios, min_similarity, min_conditions)
+    nearest = (nearest_sets if exact else near_sets)(portfolios, min_similarity, min_conditions)
     return nearest.toDF("sponsor_id", "condition_count", "peer_id", "similarity")

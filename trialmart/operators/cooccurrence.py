@@ -1,8 +1,8 @@
 """Exact counts of items that occur together in baskets, such as the conditions of a trial.
 
-The input has one row per distinct `(basket, item)`; it is read several times, so pass a table scan. No
-basket is gathered into an array or a single task, and one very wide basket does not cost the square of
-its size unless that many pairs are asked for.
+The input has one row per distinct `(basket, item)`; it is read several times, so pass a table scan. A
+very wide basket is not gathered into an array or a single task, and does not cost the square of its size
+unless that many pairs are asked for.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,7 @@ from trialmart.operators.rows import top_per_key, union_all
 from trialmart.sources.scratch import materialize_measured
 
 _WIDE_BASKET = 64
+_MAX_GATHERED = 1024
 
 # How many of its wide baskets an item may set aside; further ones are paired up in the ordinary way.
 _MAX_SET_ASIDE = 100
@@ -21,19 +22,19 @@ _MAX_SET_ASIDE = 100
 def _distinct_baskets(members: DataFrame) -> DataFrame:
     """One `basket` for all that are alike, with its `width` and number of `copies`. Single items are left out.
 
-    Baskets are alike if their other columns and a 128-bit fingerprint of their items agree.
+    Baskets are alike if their other columns and their sorted items agree. One too wide to gather stands for itself.
     """
     attributes = members.drop("basket", "item").columns
-    baskets = members.groupBy("basket", *attributes).agg(
-        F.count("*").alias("width"),
-        F.bit_xor(F.xxhash64("item")).alias("fingerprint_high"),
-        F.bit_xor(F.xxhash64(F.lit(1), "item")).alias("fingerprint_low"),
-    )
+    widths = members.groupBy("basket").agg(F.count("*").alias("width")).where(F.col("width") > 1)
+    gatherable = F.col("width") <= _MAX_GATHERED
     return (
-        baskets.where(F.col("width") > 1)
-        .groupBy("width", "fingerprint_high", "fingerprint_low", *attributes)
+        lookup(members, widths.where(gatherable), ["basket"])
+        .groupBy("basket", "width", *attributes)
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .groupBy("items", "width", *attributes)
         .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
         .select("basket", "width", "copies")
+        .union(widths.where(~gatherable).withColumn("copies", F.lit(1)))
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A hot key is cut into parts of about this many left rows, so no task puts out much more than this many
@@ -13,6 +13,9 @@ ROWS_PER_PART = 16
 MAX_HOT_KEYS = 10_000
 MAX_PARTS = 4_096
 
+# Up to this many wanted keys are handed to a scan as a filter. More would leave few of its pages unread.
+MAX_PUSHED_KEYS = 256
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to a table with one row per key, such that a hot key can be split. Null matches null.
@@ -27,6 +30,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def _is_any_of(column: str, values: Sequence) -> Column:
+    # Parquet prunes a long IN list by its lowest and highest value only, but a tree of ORs by each value.
+    if len(values) > 1:
+        return _is_any_of(column, values[::2]) | _is_any_of(column, values[1::2])
+    return F.col(column) == values[0] if values else F.lit(False)
+
+
+def rows_with_keys(history: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose `key` occurs in `wanted`.
+
+    A few keys become a filter of the scan, which then skips nearly all of files that are sorted by the key or have
+    a Bloom filter on it. More are joined.
+    """
+    keys = wanted.select(key).dropna().distinct()
+    few = keys.take(MAX_PUSHED_KEYS + 1)
+    if len(few) > MAX_PUSHED_KEYS:
+        return history.join(keys, key, "left_semi").select(*history.columns)
+    return history.where(_is_any_of(key, [value for (value,) in few]))
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join for keys that repeat on both sides, with each hot key spread over many tasks.
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trialmart.operators.joins import lookup
+from trialmart.operators.rows import unnest
 from trialmart.sources.scratch import materialize_measured
 
 SLICE = "_slice"
@@ -31,16 +32,19 @@ class Slices(NamedTuple):
         return self.rows.repartitionById(self.slice_count, SLICE)
 
 
+def _place_in_task() -> Column:
+    # The lower 33 bits of this id are the row's number within its partition.
+    return F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
+
+
 def sort_into_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> Slices:
     """Cut the rows into ranges of the order.
 
     The bounds come from a sample, so the result is written down: every later step, and every retried
     task, must see the same cut.
     """
-    # The lower 33 bits of this id are the row's number within its partition.
-    place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    placed = ordered.withColumns({SLICE: F.spark_partition_id(), PLACE: place})
+    placed = ordered.withColumns({SLICE: F.spark_partition_id(), PLACE: _place_in_task()})
     return Slices(*materialize_measured(placed, F.coalesce(F.max(SLICE), F.lit(0)) + 1))
 
 
@@ -59,6 +63,39 @@ def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) ->
     return sliced.withColumn(name, _sum_of_earlier_slices(slice_sizes) + F.col(PLACE)).drop(SLICE, PLACE)
 
 
+def number_entries(rows: DataFrame, key: str, items: str, size: str, name: str) -> DataFrame:
+    """Unnest the lists `items`, of the length `size`, and number each `entry` by the unique `key` and its position.
+
+    The slices are cut on keys and sizes alone. Their bounds then route the lists, which are shuffled once and are
+    neither joined nor written down.
+    """
+    slices = sort_into_slices(rows.select(key, size), [key]).rows
+    opening = F.to_json(F.struct(F.min(key).alias("key")))
+    summary = sorted(slices.groupBy(SLICE).agg(opening, F.sum(size)).collect())
+    key_type = rows.schema[key].dataType.simpleString()
+    bounds = F.from_json(F.lit(f"[{','.join(row[1] for row in summary)}]"), f"ARRAY<STRUCT<key: {key_type}>>")["key"]
+
+    def bisect(found: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, found + step) <= F.col(key), found + step).otherwise(found)
+
+    steps = [2**power for power in range(len(summary).bit_length(), -1, -1)]
+    routed = Slices(rows.withColumn(SLICE, F.aggregate(F.lit(steps), F.lit(0), bisect)), max(len(summary), 1))
+    entries = unnest(routed.one_per_task().sortWithinPartitions(key), items, SLICE, *rows.drop(items).columns)
+    before_slice = _sum_of_earlier_slices({number: row[2] for number, row in enumerate(summary)})
+    return entries.withColumn(name, before_slice + _place_in_task()).drop(SLICE)
+
+
+def total_in_task(rows: DataFrame, amount: Column, name: str) -> DataFrame:
+    """Add the sum of a count over the rows that the same task put out earlier, without a shuffle or a sort.
+
+    Differences of it mean something among rows that are known to be consecutive, such as those unnested from one list.
+    """
+    # Spark's only running figure is a row counter. Each row is counted, repeated `amount` times and counted again.
+    repeats = F.explode(F.sequence(F.lit(0), amount))
+    counted = rows.withColumn(name, _place_in_task()).withColumn("_repeat", repeats)
+    return counted.withColumn(name, _place_in_task() - F.col(name)).where("_repeat = 0").drop("_repeat")
+
+
 def running_total(rows: DataFrame, order_by: Sequence[Column | str], amount: str, name: str) -> DataFrame:
     """Add the sum of a column of counts over all rows up to this one. The order must have no ties."""
     slices = sort_into_slices(rows, order_by)

@@ -1,19 +1,30 @@
-"""Each set's most similar other set by Jaccard similarity, exactly and without comparing all pairs.
+"""Each set's most similar other set by Jaccard similarity, without comparing all pairs.
 
-Members are ranked rarest first, and two sets are considered only through the rarest member they share
-(prefix and positional filtering; Xiao et al., 2008). If that member has `tail` members from itself on
-in either set, the sets share at most the shorter tail, which bounds their similarity. A cheap first
-guess then raises the bar for each set, so that crowds of near-identical sets are never paired up.
+`near_sets` does linear work and may miss the best peer. It sorts MinHash signatures in many orders and compares
+each set with its neighbours in them (an LSH forest; Bawa et al., 2005). Neighbours share the longest run of
+hashes, so a crowded bucket is split by further hashes for as long as it takes, and is never paired up or cut off.
+
+`nearest_sets` is exact, and suits sets that have rare members. Members are ranked rarest first, and two sets are
+considered only through the rarest member they share (prefix and positional filtering; Xiao et al., 2008). If that
+member has `tail` members from itself on in either set, the sets share at most the shorter tail, which bounds their
+similarity. A cheap first guess then raises the bar for each set. If all members are common, its work is quadratic.
 """
 
+import math
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmart.operators.joins import lookup, salted_join
-from trialmart.operators.ordering import running_totals_per_key
+from trialmart.operators.ordering import number_rows, running_totals_per_key
 from trialmart.operators.rows import top_per_key
 from trialmart.sources.scratch import materialize
 
+ORDERS = 64
+_HASHES = 96
+_NEIGHBOURS = 2
+
 
 def _jaccard(shared: Column) -> Column:
     return shared / (F.col("size") + F.col("peer_size") - shared)
@@ -64,27 +75,64 @@ def _challengers(prefixes: DataFrame, guesses: DataFrame, threshold: float) -> D
     return pairs.where(F.col("peer") != F.col("owner")).select("owner", "peer")
 
 
-def nearest_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
-    """For distinct rows `(owner, member)`: each owner's `size`, best `peer` and their `similarity`.
-
-    Sets below `min_size` take no part. Peer and similarity are null if no other set reaches `threshold`.
-    """
+def _sizes(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    members = materialize(members)
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    prefixes = materialize(_rank_members(members, sizes).where(F.col("tail") / F.col("size") >= threshold))
-    guesses = materialize(_first_guesses(prefixes))
-    candidates = _challengers(prefixes, guesses, threshold).unionByName(guesses.select("owner", "peer")).distinct()
+    return members.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
+
 
+def _best_verified(candidates: DataFrame, members: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
+    """Measure the candidate pairs `(owner, peer)` exactly, each once, and give both their sets the best."""
+    pairs = candidates.selectExpr("least(owner, peer) AS owner", "greatest(owner, peer) AS peer").distinct()
     shared = (
-        candidates.join(members, "owner")
+        salted_join(members, pairs, ["owner"])
         .join(members.withColumnRenamed("owner", "peer"), ["peer", "member"])
         .groupBy("owner", "peer")
         .count()
     )
     scored = lookup(lookup(shared, sizes, ["owner"]), sizes.toDF("peer", "peer_size"), ["peer"]).select(
-        "owner", F.struct(_jaccard(F.col("count")).alias("similarity"), "peer").alias("match")
+        F.stack(F.lit(2), "owner", "peer", "peer", "owner").alias("owner", "peer"),
+        _jaccard(F.col("count")).alias("similarity"),
     )
-    best = scored.where(F.col("match.similarity") >= threshold).groupBy("owner").agg(F.max("match").alias("match"))
+    match = F.max(F.struct("similarity", "peer")).alias("match")
+    best = scored.where(F.col("similarity") >= threshold).groupBy("owner").agg(match)
     return sizes.join(best, "owner", "left").select("owner", "size", "match.peer", "match.similarity")
+
+
+def nearest_sets(members: DataFrame, threshold: float, min_size: int = 1) -> DataFrame:
+    """For distinct rows `(owner, member)`: each owner's `size`, best `peer` and their `similarity`.
+
+    Sets below `min_size` take no part. Peer and similarity are null if no other set reaches `threshold`.
+    """
+    members = materialize(members)
+    sizes = _sizes(members, threshold, min_size)
+    prefixes = materialize(_rank_members(members, sizes).where(F.col("tail") / F.col("size") >= threshold))
+    guesses = materialize(_first_guesses(prefixes))
+    candidates = _challengers(prefixes, guesses, threshold).unionByName(guesses.select("owner", "peer"))
+    return _best_verified(candidates, members, sizes, threshold)
+
+
+def signature_neighbours(members: DataFrame, min_size: int = 1, orders: int = ORDERS) -> DataFrame:
+    """The pairs `(owner, peer)` that lie side by side in some order, with an `estimate` of their similarity."""
+    hashes = ", ".join(f"smallint(min(xxhash64({seed}, member)) & 32767)" for seed in range(_HASHES))
+    signatures = members.groupBy("owner").agg(F.count("*").alias("size"), F.expr(f"array({hashes}) AS hashes"))
+    shuffles = str([random.Random(order).sample(range(_HASHES), _HASHES) for order in range(orders)])
+    reordered = (
+        materialize(signatures.where(F.col("size") >= min_size))
+        .select("*", F.posexplode(F.from_json(F.lit(shuffles), "ARRAY<ARRAY<INT>>")).alias("order", "places"))
+        .select("order", F.expr("transform(places, place -> hashes[place]) AS hashes"), "owner")
+    )
+    lined_up = number_rows(reordered, ["order", "hashes", "owner"], "place")
+    ahead = lined_up.withColumn("place", F.expr(f"explode(sequence(place + 1, place + {_NEIGHBOURS}))"))
+    pairs = ahead.join(lined_up.toDF("order", "peer_hashes", "peer", "place"), ["order", "place"])
+    agreeing = F.size(F.array_intersect("hashes", "peer_hashes")) / _HASHES
+    return pairs.select("owner", "peer", agreeing.alias("estimate"))
+
+
+def near_sets(members: DataFrame, threshold: float, min_size: int = 1, orders: int = ORDERS) -> DataFrame:
+    """Like `nearest_sets`, with the best peer found. The similarity is exact, and more `orders` miss fewer peers."""
+    members = materialize(members)
+    sizes = _sizes(members, threshold, min_size)
+    margin = 3 * math.sqrt(0.25 / _HASHES)
+    candidates = signature_neighbours(members, min_size, orders).where(F.col("estimate") >= threshold - margin)
+    return _best_verified(candidates, members, sizes, threshold)
