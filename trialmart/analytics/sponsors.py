@@ -10,7 +10,8 @@ from trialmart.codes import ANALYSIS_START, COLLABORATOR, COMPLETED, LEAD, PHASE
 from trialmart.functions.ratios import percentage
 from trialmart.functions.text import is_filled
 from trialmart.operators.joins import lookup, salted_join
-from trialmart.operators.rows import top_per_key
+from trialmart.operators.rows import top_per_key, union_all
+from trialmart.sources.scratch import materialize
 from trialmart.sources.tables import Tables
 
 
@@ -21,30 +22,25 @@ def _leads_since(tables: Tables, since: date) -> DataFrame:
 
 def portfolios(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:
     """Every sponsor's trials led and joined, and the enrollment, span and breadth of those it led."""
-    role = F.col("lead_or_collaborator")
-    activity = (
-        tables.trial_sponsors.distinct()
-        .join(views.trials_started(tables, since), "nct_id")
-        .groupBy("sponsor_id")
-        .agg(
-            F.count_if(role == LEAD).alias("led_trials"),
-            F.count_if(role == COLLABORATOR).alias("joined_trials"),
-            F.sum(F.when(role == LEAD, views.plausible_enrollment())).alias("total_enrollment"),
-            F.min(F.when(role == LEAD, F.col("start_date"))).alias("first_start"),
-            F.max(F.when(role == LEAD, F.col("start_date"))).alias("last_start"),
-        )
+    facts = ["start_date", views.plausible_enrollment().alias("enrollment")]
+    links = materialize(views.linked_trials(tables.trial_sponsors, views.trials_started(tables, since), *facts))
+    leads = views.has_role(LEAD)
+    # Conditions and countries meet the leads in one join, and all figures come from one aggregation.
+    studied = lookup(tables.trial_conditions, tables.conditions, ["condition_id"], "left_semi")
+    subjects = union_all([studied, views.trial_countries(tables)])
+    breadth = salted_join(links.where(leads).select("nct_id", "sponsor_id"), subjects, ["nct_id"]).drop("nct_id")
+    figures = union_all([links, breadth.distinct()]).groupBy("sponsor_id").agg(
+        F.count_if(leads).alias("led_trials"),
+        F.count_if(views.has_role(COLLABORATOR)).alias("joined_trials"),
+        F.sum(F.when(leads, F.col("enrollment"))).alias("total_enrollment"),
+        F.min(F.when(leads, F.col("start_date"))).alias("first_start"),
+        F.max(F.when(leads, F.col("start_date"))).alias("last_start"),
+        F.count("condition_id").alias("condition_count"),
+        F.count("country").alias("country_count"),
     )
-    leads = _leads_since(tables, since)
-
-    def breadth(per_trial: DataFrame, column: str, name: str) -> DataFrame:
-        led = salted_join(leads, per_trial.select("nct_id", column), ["nct_id"])
-        return led.groupBy("sponsor_id").agg(F.count_distinct(column).alias(name))
-
     return (
         tables.sponsors.select("sponsor_id", "sponsor_name")
-        .join(activity, "sponsor_id", "left")
-        .join(breadth(views.condition_links(tables), "condition_id", "condition_count"), "sponsor_id", "left")
-        .join(breadth(views.trial_countries(tables), "country", "country_count"), "sponsor_id", "left")
+        .join(figures, "sponsor_id", "left")
         .fillna(0, ["led_trials", "joined_trials", "total_enrollment", "condition_count", "country_count"])
     )
 

@@ -27,3 +27,6 @@ DASHBOARD_FILES: dict[str, Report] = {
     "q4_2_trials_by_us_state.csv": geography.sites_by_state,
     "q4_3_geographic_reach_by_class.csv": geography.class_reach,
 }
+
+# The decimals with which the files print each ratio. All other numbers are whole.
+DECIMAL_PLACES = {"percentage": 1, "completion_rate_pct": 1, "avg_duration_years": 1, "avg_countries_per_trial": 2}

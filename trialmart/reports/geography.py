@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmart import views
@@ -39,16 +39,21 @@ def class_reach(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:
     A trial whose sites all lack a country counts in the divisor only, so the mean can fall below 1.
     """
     led_trials = views.lead_classes(tables).join(views.trials_started(tables, since), "nct_id", "left_semi")
-    located_trials = F.count_distinct("nct_id")
+    # Marking one row of each trial lets both distinct counts be plain sums. The countries bound this window.
+    opens_trial = F.row_number().over(Window.partitionBy("nct_id").orderBy("country")) == 1
+    visits = F.sum(F.when(F.col("country").isNotNull(), F.col("trials")).otherwise(0))
     return (
         tables.locations.select("nct_id", "country")
         .distinct()
+        .withColumn("opens_trial", opens_trial)
         .join(led_trials, "nct_id")
+        .groupBy("sponsor_class", "country")
+        .agg(F.count("*").alias("trials"), F.count_if("opens_trial").alias("opened"))
         .groupBy("sponsor_class")
         .agg(
-            F.count_distinct("country").alias("countries_reached"),
-            located_trials.alias("trials_with_locations"),
-            rounded_ratio(F.count("country"), located_trials, 2).alias("avg_countries_per_trial"),
+            F.count("country").alias("countries_reached"),
+            F.sum("opened").alias("trials_with_locations"),
+            rounded_ratio(visits, F.sum("opened"), 2).alias("avg_countries_per_trial"),
         )
         .orderBy(F.desc("trials_with_locations"), "sponsor_class")
     )

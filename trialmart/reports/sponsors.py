@@ -26,9 +26,10 @@ def class_completion(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:
 
 def top_sponsors(tables: Tables, since: date = ANALYSIS_START, min_trials: int = 20, size: int = 20) -> DataFrame:
     """The `size` busiest lead sponsors among those with enough trials for a meaningful completion rate."""
-    leads = tables.trial_sponsors.where(views.has_role(LEAD)).select("nct_id", "sponsor_id").distinct()
+    leads = tables.trial_sponsors.where(views.has_role(LEAD)).select("nct_id", "sponsor_id")
+    led_trials = views.linked_trials(leads, views.trials_started(tables, since), "overall_status")
     # Counting by id first means that names are joined to one row per sponsor instead of one per trial.
-    outcomes = _outcomes_by(leads.join(views.trials_started(tables, since), "nct_id"), "sponsor_id")
+    outcomes = _outcomes_by(led_trials, "sponsor_id")
     return (
         tables.sponsors.select("sponsor_id", "sponsor_name", "sponsor_class")
         .join(outcomes.where(F.col("total_trials") >= min_trials), "sponsor_id")

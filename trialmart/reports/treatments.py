@@ -16,8 +16,7 @@ _TYPE = "primary_intervention_type"
 def top_conditions(tables: Tables, since: date = ANALYSIS_START, size: int = 25) -> DataFrame:
     """The `size` most studied conditions, as spelled, with their phase 3 and completed trials."""
     counts = (
-        tables.trial_conditions.distinct()
-        .join(views.trials_started(tables, since), "nct_id")
+        views.linked_trials(tables.trial_conditions, views.trials_started(tables, since), "phase", "overall_status")
         .groupBy("condition_id")
         .agg(
             F.count("*").alias("trial_count"),

@@ -22,6 +22,11 @@ def trials_started(tables: Tables, since: date, before: date | None = None) -> D
     return trials.where(F.col("start_date") < before) if before else trials
 
 
+def linked_trials(links: DataFrame, trials: DataFrame, *facts: Column | str) -> DataFrame:
+    """The distinct links to the trials, with some of their `facts`. Joining first lets both steps share a shuffle."""
+    return links.join(trials.select("nct_id", *facts), "nct_id").distinct()
+
+
 def sponsor_links(tables: Tables) -> DataFrame:
     """The rows of `trial_sponsors` with their sponsor's name and class."""
     return lookup(tables.trial_sponsors.distinct(), tables.sponsors, ["sponsor_id"])
