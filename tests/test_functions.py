@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from trialmart.functions.dates import date_precision, parse_partial_date, utc_date
-from trialmart.functions.json_text import array_elements, complete_object
+from trialmart.functions.json_text import array_elements, complete_object, read_exactly
 from trialmart.functions.phases import highest_phase
 from trialmart.functions.ratios import percentage
 from trialmart.functions.text import clean_sponsor_name, lower_words, strip_white_space
@@ -114,3 +114,18 @@ def test_only_one_complete_object_is_accepted(spark):
     # The JSON here is corrupted on purpose.
     refused = ['{"a": 1', '{"a": 1} x', '{"a": 1},{}', '{"a": }', '"{}"', "[{}]", "null", "", None]
     check(spark, complete_object, [(' {"a": null}\n', '{"a":null}'), *((text, None) for text in refused)])
+
+
+def test_numbers_keep_their_spelling(spark):
+    numbers = ["0.12345678901234567890123", "1e400", "-1.50", "1E-3", "10", '"1.50"', '"a,\\",1.50]"', '{"n":[2.0]}']
+    # The JSON here is corrupted on purpose.
+    broken = ["[1.5, 01.5]", "[1.]", "[1.5e]", "[{1.5: 2}]", "[1.5 2.5]", "[.5, 1.5]", "[--1.5]", "[1.5.5]"]
+    check(spark, array_elements, [(f"[ {' , '.join(numbers)} ]", numbers), *((text, None) for text in broken)])
+
+
+def test_a_number_in_a_text_field_is_read_as_written(spark):
+    cases = [
+        ('{"id": 1e3, "names": [1.50, 1.5, "1.50", 7], "count": 7}', ("1e3", ["1.50", "1.5", "1.50", "7"], 7)),
+        ('{"id": {"a": [1.50, "2.50"]}, "names": [null], "count": 7.0}', ('{"a":[1.50,"2.50"]}', [None], None)),
+    ]
+    check(spark, lambda text: read_exactly(text, "id STRING, names ARRAY<STRING>, count INT"), cases)

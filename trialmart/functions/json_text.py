@@ -1,8 +1,8 @@
 """Strict handling of JSON text with Spark's JSON functions.
 
-`from_json` is lenient in two ways that matter when judging a delivery: it stops reading after the
-first value, and when asked for text it returns the string "{}" and the object {} alike. The helpers
-here close both gaps without leaving the JVM.
+`from_json` is lax in three ways that matter for a delivery: it stops reading after the first value,
+when asked for text it returns the string "{}" and the object {} alike, and it passes fractions through a
+double. The helpers here close these gaps without leaving the JVM.
 """
 
 from collections.abc import Callable
@@ -15,12 +15,43 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = '["end of the enclosed document"]'
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
+# While a text is parsed, each number with a fraction or an exponent is a string that starts with this mark.
+_NUMBER_MARK = "number-5b0e7c1d9a4f4e62b8d3:"
+_INTEGER = r"-?(?:0|[1-9]\d*+)"
+_FRACTION = rf"(?<=[\s:,\[]){_INTEGER}(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}}])"
+_UP_TO_FRACTION = rf'\G((?:"{_STRING_CONTENT}"|[^"\d-]++|{_INTEGER}(?![.eE]))*+)({_FRACTION})'
+_MAYBE_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
+
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once per row, however often `use` mentions it."""
     return F.transform(F.array(value), use)[0]
 
 
+def _marked(text: Column) -> Column:
+    marked = F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_NUMBER_MARK}$2"')
+    return F.when(text.rlike(_MAYBE_FRACTION), marked).otherwise(text)
+
+
+def _unmarked(text: Column) -> Column:
+    restored = F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(text.contains(_NUMBER_MARK), restored).otherwise(text)
+
+
+def read_exactly(text: Column, schema: str, options: dict[str, str] | None = None) -> Column:
+    """Like `from_json`, except that a number in a value that is read as text stays as it was written."""
+
+    def read(marked: Column) -> Column:
+        def restore(value: Column) -> Column:
+            # A number within a field's text loses its quotes again; one that is the whole field only its mark.
+            plain = F.regexp_replace(F.to_json(value), rf'\\"{_NUMBER_MARK}([^\\]*)\\"|{_NUMBER_MARK}', "$1")
+            return F.when(marked == text, value).otherwise(F.from_json(plain, schema))
+
+        return _bind(F.from_json(marked, schema, options), restore)
+
+    return _bind(_marked(text), read)
+
+
 def _whole_document(text: Column, sql_type: str) -> Column:
     """Parse text that is exactly one JSON value, else give null.
 
@@ -33,7 +64,7 @@ def _whole_document(text: Column, sql_type: str) -> Column:
 
     end_mark = enclosed(F.lit(_END_MARK))[0]
     return _bind(
-        enclosed(F.concat(text, F.lit(f",{_END_MARK}"))),
+        enclosed(F.concat(_marked(text), F.lit(f",{_END_MARK}"))),
         lambda values: F.when((F.size(values) == 2) & (F.get(values, 1) == end_mark), F.get(values, 0)),
     )
 
@@ -60,7 +91,7 @@ def outlined_type(value: Column) -> Column:
 
 def complete_object(text: Column) -> Column:
     """The text without its indentation if it is one complete JSON object, else null."""
-    return F.when(text.rlike(r"\A\s*\{"), _whole_document(text, "STRING"))
+    return F.when(text.rlike(r"\A\s*\{"), _bind(_whole_document(text, "STRING"), _unmarked))
 
 
 def array_elements(text: Column) -> Column:
@@ -77,7 +108,7 @@ def array_elements(text: Column) -> Column:
             & ~text.contains('"{')
             & ~text.contains("\\u007")
         )
-        outlines = F.from_json(outline(text), "ARRAY<STRING>", STRICT)
+        outlines = F.from_json(outline(_marked(text)), "ARRAY<STRING>", STRICT)
         return F.when(only_objects, elements).otherwise(F.zip_with(elements, outlines, as_json))
 
-    return _bind(_whole_document(text, "ARRAY<STRING>"), restore_quotes)
+    return F.transform(_bind(_whole_document(text, "ARRAY<STRING>"), restore_quotes), _unmarked)
