@@ -1,11 +1,14 @@
 import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import arrow_rows, rows_of, run_sql, study, write_page_folder
+from tests.builders import arrow_rows, rows_of, run_sql, study, write_data_folder, write_page_folder
 from trialmart import catalog
 from trialmart.cli import main
 from trialmart.plans.load import loaded_pages
+from trialmart.sources.tables import Tables
 
 
 def test_queries_are_listed_with_their_purpose(capsys):
@@ -33,13 +36,28 @@ def test_following_a_folder_loads_pages_with_awkward_names(store, tmp_path):
     assert rows_of(loaded_pages(store.current())) == [("page_[a] b+%20.json", 1, 0)]
 
 
+def test_new_records_at_a_known_path_are_merged_and_the_same_ones_are_not(store, tmp_path):
+    for nct_id in "ABB":
+        folder = write_data_folder(tmp_path / "inbox", studies=[(1, None, study(nct_id, sites=[{}]))])
+        assert main(["merge", f"{folder}/studies.parquet", store.root]) == 0
+    assert rows_of(Tables.of(store.current()).locations.select("nct_id")) == [("A",), ("B",)]
+
+
+def test_sponsors_are_consolidated_in_place(example_store, tmp_path):
+    pq.write_table(pa.table({"sponsor_id_a": [1], "sponsor_id_b": [5]}), tmp_path / "pairs.parquet")
+    assert main(["consolidate", str(tmp_path / "pairs.parquet"), example_store.root]) == 0
+    assert main(["audit", example_store.root]) == 0
+    assert Tables.of(example_store.current()).sponsors.count() == 4
+
+
 def test_following_two_feeds(spark, small_dir, tmp_path):
     for table in ("studies", "removals"):
         (tmp_path / table).mkdir()
         shutil.copy(f"{small_dir}/{table}.parquet", tmp_path / table)
     folders = [str(tmp_path / name) for name in ("studies", "removals", "matches")]
+    limits = ["--files-per-batch", "1", "--max-lateness-days", "365"]
 
-    assert main(["follow-refetches", *folders, "--state-partitions", "1", "--salts", "3"]) == 0
+    assert main(["follow-refetches", *folders, "--state-partitions", "1", "--salts", "3", *limits]) == 0
 
     expected = run_sql(small_dir, catalog.sql_definition("stream_removed_refetched"))
     assert rows_of(spark.read.parquet(folders[-1])) == sorted(arrow_rows(expected))

@@ -4,14 +4,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, in_order, rows_of
+from tests.builders import frame, in_order, records, rows_of, study
 from tests.messy_registry import TEXTS
 from tests.worked_example import REPORT_LINES
-from trialmart.plans.dashboard import refresh_dashboard
+from trialmart.plans.dashboard import refresh_dashboard, update_dashboard
 from trialmart.plans.export import export_reports, export_result
 from trialmart.reports import geography, sponsors
 from trialmart.sources.csv_files import read_csv, write_csv_file
-from trialmart.sources.store import Store
 from trialmart.sources.tables import Tables
 
 
@@ -33,6 +32,30 @@ def test_the_dashboard_files_of_the_worked_example(example_store, tmp_path):
     assert not any(outcome.error for outcome in outcomes)
 
 
+def test_an_update_shows_both_editions_and_can_be_repeated(spark, example, store, tmp_path):
+    delivery = records(spark, study("NCT07", start="2020", sites=[{"country": 'Côte, "A"'}] * 2), study(""))
+    removals = frame(spark, "removals", [(1, None, "trial", "NCT01")])
+    for _ in range(2):
+        compared = update_dashboard(Tables.of(example), delivery, removals, store, str(tmp_path / "reports"))
+        assert [row[1:] for row in rows_of(compared.where("file_name RLIKE 'q1_1|q4'"))] == [
+            (1, "4|2|1|1|63", "4|1|1|1|25", True),
+            (1, "United States|2|4", 'Côte, "A"|1|2', True),
+            (2, "France|1|1", "United States|1|1", True),
+            (1, "Ohio|1|1", None, True),
+            (2, "Texas|1|2", None, True),
+            (1, "INDUSTRY|2|2|1.00", "INDUSTRY|0|1|0.00", True),
+            (2, "OTHER|1|1|1.00", "OTHER|1|1|1.00", False),
+        ]
+        assert compared.where("new_record = '2020||1'").count() == 1
+    assert len(csv_records(tmp_path / "reports" / "q4_2_trials_by_us_state.csv")) == 1
+
+
+def test_an_export_leaves_a_folder_that_is_not_its_own(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    with pytest.raises(FileExistsError, match="not written by this job"):
+        export_result(spark.range(1), str(tmp_path))
+
+
 def test_report_bounds_are_parameters(example):
     tables = Tables.of(example)
     assert in_order(sponsors.top_sponsors(tables, min_trials=1, size=3)) == [
@@ -74,7 +97,7 @@ def test_awkward_text_survives_an_export_in_several_files(spark, tmp_path):
     assert rows_of(read_back) == [(number, text or None) for number, text in rows]
 
     nothing = export_result(result.where("number < 0"), str(tmp_path))
-    assert Store(spark, str(tmp_path)).current().paths("csv") == [nothing.folder]
+    assert nothing.folder == export.folder == str(tmp_path / "csv")
     assert [csv_records(path) for path in Path(nothing.folder).glob("*.csv")] == [[["text", "number"]]]
 
 

@@ -8,7 +8,7 @@ from tests.builders import frame, records, rows_of, study
 from trialmart.ingest.cohort import Cohort, members
 from trialmart.plans.extract import extract_cohort, extract_runs
 from trialmart.sources.files import write_text_files
-from trialmart.sources.pages import read_pages
+from trialmart.sources.pages import read_page_tree, read_pages
 
 
 def response(run_id, page_no, studies, token="more", attempt=1, status=200):
@@ -16,7 +16,7 @@ def response(run_id, page_no, studies, token="more", attempt=1, status=200):
 
 
 def files_below(folder):
-    found = (path for path in Path(folder).rglob("*") if path.is_file())
+    found = (path for path in Path(folder).rglob("*") if path.is_file() and path.name != "_EDITION")
     return {str(path.relative_to(folder)): json.loads(path.read_text(encoding="utf-8")) for path in found}
 
 
@@ -56,6 +56,13 @@ def test_runs_are_saved_unchanged_up_to_where_they_end(spark, tmp_path):
         }
 
 
+def test_numbers_are_saved_digit_for_digit(spark, tmp_path):
+    studies = '[{"long":0.12345678901234567890123,"huge":1e400},1.50]'
+    log = [(1, 1, 1, None, None, 200, f'{{"took": 0.10, "studies": {studies}}}')]
+    extract_runs(frame(spark, "api_responses", log), str(tmp_path))
+    assert (tmp_path / "run_1" / "page_0001.json").read_text() == studies
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_cohort_pages_hold_exactly_the_kept_studies(spark, tmp_path):
     in_cohort = {"phases": ["PHASE3", "PHASE4"], "conditions": [None, "CANCER"], "sites": [None, {}]}
@@ -72,6 +79,8 @@ def test_cohort_pages_hold_exactly_the_kept_studies(spark, tmp_path):
 
     extract_cohort(dump, str(tmp_path), Cohort(term="asthma"))
     assert rows_of(read_pages(spark, str(tmp_path))) == [("page_0001.json", "[]")]
+    assert files_below(tmp_path / "page_files") == {"page_0001.json": []}
+    assert read_page_tree(spark, str(tmp_path)).count() == 1
 
 
 def test_cohort_terms_are_plain_text_and_other_criteria_optional(spark):

@@ -1,18 +1,28 @@
 """What the plans must look like for the jobs to scale."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import settings
+from tests.builders import frame, settings
 from trialmart import catalog
+from trialmart.ingest import normalize, responses, validation
+from trialmart.sources.pages import read_page_archive
+from trialmart.sources.scratch import materialize
+from trialmart.sources.tables import read_table
 
 QUERIES = catalog.queries()
 
 
+def plan_text(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def plan_of(spark, name, data_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
-        return QUERIES[name](spark, data_dir)._jdf.queryExecution().executedPlan().toString()
+        return plan_text(QUERIES[name](spark, data_dir))
 
 
 @pytest.mark.parametrize("name", catalog.queries("reports"))
@@ -37,3 +47,46 @@ def test_rankings_are_cut_before_the_shuffle(spark, small_dir, name):
 
 def test_each_study_is_decoded_once(spark, small_dir):
     assert plan_of(spark, "load_summary", small_dir).count("(columnNameOfCorruptRecord,") == 1
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize(("name", "shuffles"), [("class_reach", 10), ("sponsor_portfolio", 10), ("top_conditions", 4)])
+def test_plans_stay_lean(spark, small_dir, name, shuffles):
+    plan = plan_of(spark, name, small_dir)
+    assert "Expand" not in plan
+    assert len(re.findall(r"\bExchange ", plan)) <= shuffles
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_site_lists_of_records_are_shuffled_once_and_never_joined(spark, small_dir):
+    plan = plan_of(spark, "table_locations", small_dir)
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_neither_the_sites_of_pages_nor_the_bodies_of_responses_are_shuffled(spark, small_dir):
+    checked = materialize(validation.count_earlier_sites(validation.check_pages(read_page_archive(spark, small_dir))))
+    sites = normalize.locations_of_pages(validation.loadable_records(checked))
+    for rows in (sites, responses.saved_pages(read_table(spark, small_dir, "api_responses")).bodies):
+        streamed_side, _ = plan_text(rows).split("BroadcastExchange")
+        assert "FileScan" in streamed_side and "Exchange" not in streamed_side
+    assert sorted(sites.collect()) == sorted(normalize.locations(validation.loadable_records(checked)).collect())
+
+
+def test_trials_are_stored_by_start_date(example):
+    for file in Path(*example.paths("trials")).glob("*.parquet"):
+        starts = pq.read_table(file)["start_date"].drop_null().to_pylist()
+        assert starts == sorted(starts)
+
+
+@pytest.mark.parametrize("table", ["claims", "trial_sponsors", "trials"])
+def test_a_small_batch_reads_a_small_part_of_a_large_history(spark, store, table):
+    files = 40 if table == "trials" else 1
+    history = spark.range(0, 1_000_000, 1, files).selectExpr("hex(hash(id)) AS nct_id", "id % 999 AS start_date")
+    draft = store.draft()
+    stored = draft.append(table, history)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = draft.narrow(table, stored, frame(spark, "nct_id STRING", history.take(3)), "nct_id")
+        assert len(found.collect()) == 3
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 100_000

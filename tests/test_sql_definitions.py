@@ -47,4 +47,5 @@ def test_query_equals_its_sql(results, request, data, name):
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(DEFINED)))
 @pytest.mark.parametrize("data", ["empty_dir"])
 def test_other_queries_return_nothing_for_empty_tables(results, data, name):
-    assert results[data, name].result().num_rows == 0
+    # The dashboard has a row of headline figures even then.
+    assert results[data, name].result().num_rows == (name == "refresh_dashboard")

@@ -1,6 +1,9 @@
 import tempfile
+from contextlib import suppress
 from contextvars import Context
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -31,6 +34,18 @@ def test_readers_see_only_committed_versions(spark, store):
         abandoned.commit()
 
 
+def test_of_simultaneous_commits_exactly_one_succeeds(spark, store):
+    drafts, together = [store.draft() for _ in range(8)], Barrier(8)
+
+    def commit(draft):
+        together.wait()
+        with suppress(ConcurrentCommitError):
+            return draft.commit()
+
+    assert sum(map(bool, run_concurrently(spark, [partial(commit, draft) for draft in drafts]))) == 1
+    assert files.list_names(spark, f"{store.root}/_commits") == ["0000000001.json"]
+
+
 def test_the_last_commit_is_found_at_any_length_of_history(store):
     for number in range(1, 20):
         draft = store.draft()

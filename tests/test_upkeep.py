@@ -1,10 +1,11 @@
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import frame, records, rows_of, study, tables
 from trialmart.ingest.records import clean_records
-from trialmart.maintenance import cleanup, integrity, merge
+from trialmart.maintenance import changes, cleanup, integrity, merge, queries
 from trialmart.maintenance.counts import row_counts
-from trialmart.plans import upkeep
+from trialmart.plans import cluster, upkeep
 from trialmart.schemas import TRIAL_COLUMNS
 from trialmart.sources.tables import Tables, open_tables, read_table
 
@@ -68,6 +69,8 @@ def test_a_delivery_is_merged_once_and_keeps_known_ids(spark, store):
     skipped = version.read(upkeep.SKIPPED_RECORDS).select("record_id", "reason")
     assert rows_of(skipped) == [(30, "missing_id"), (40, "too_long")]
     assert upkeep.merge_delivery(delivery, store, "monday") == version
+    with pytest.raises(ValueError, match="other records"):
+        upkeep.merge_delivery(delivery.limit(1), store, "monday")
 
     reclassified = upkeep.merge_delivery(records(spark, study("A", lead=("Acme", None))), store, "tuesday")
     assert rows_of(Tables.of(reclassified).sponsors) == [(5, "Acme", None), (6, "Idle", "NIH"), (91, "New", None)]
@@ -124,3 +127,60 @@ def test_merging_the_same_records_again_changes_nothing(spark, messy_dir):
     assert merge.merge_conditions(conditions, delivery).where("is_new").isEmpty()
     trials = merge.upsert_trials(stored.trials, delivery).select(*TRIAL_COLUMNS)
     assert merge.upsert_trials(trials, delivery).where("merge_action != 'unchanged'").isEmpty()
+
+
+def test_what_changed_is_kept_out_of_the_written_table(spark, messy_dir, store):
+    queries.merge_conditions(spark, messy_dir, store.root)
+    assert store.current().read("conditions").columns == ["condition_id", "condition_name"]
+    assert "is_new" in store.current().read("conditions_changes").columns
+
+
+def test_a_delivery_is_compared_by_its_newest_records(spark):
+    stored = tables(
+        spark,
+        trials=[{"nct_id": "A", "brief_title": "", "has_results": True}, ("undelivered",)],
+        sponsors=[(1, "Acme")],
+        conditions=[(1, "x")],
+        locations=[(1, "A", None, ""), (2, "A", None, ""), (3, "undelivered")],
+        trial_sponsors=[("A", 1, "LEAD"), ("A", 9, "LEAD"), ("A", 1, "other role")],
+        trial_conditions=[("A", 1)],
+    )
+    newest = study("A", start="2020", collaborators=[("Acme.", None)], conditions=["x", "x", ""], sites=[{}, None])
+    delivery = clean_records(records(spark, study("A", title="older"), newest, study("unstored")))
+    assert rows_of(changes.delivery_changes(stored, delivery)) == [
+        ("A", "brief_title", "", None),
+        ("A", "collaborator", None, "Acme"),
+        ("A", "has_results", "true", "false"),
+        ("A", "lead", "Acme", None),
+        ("A", "start_date", None, "2020-01-01"),
+    ]
+
+
+def test_chains_of_approved_pairs_merge_into_the_busiest_sponsor(spark, store):
+    stored = tables(
+        spark,
+        trials=[("A",), ("B",)],
+        sponsors=[(1, "a", "FED"), (2, "b", "NIH"), (3, "c", None), (4, "d", None)],
+        trial_sponsors=[("A", 3, "LEAD"), ("B", 3, "LEAD"), ("A", 2, "LEAD"), ("gone", 1, "LEAD"), ("A", 9, "LEAD")],
+    )
+    pairs = frame(spark, "sponsor_id_a BIGINT, sponsor_id_b BIGINT", [(1, 2), (3, 2), (3, 9), (9, 4), (None, 4)])
+    written = upkeep.consolidate_sponsors(stored, pairs, store)
+    assert rows_of(written.read("sponsors")) == [(3, "c", "NIH"), (4, "d", None)]
+    assert [row[:2] for row in rows_of(written.read("trial_sponsors"))] == [("A", 3), ("A", 9), ("B", 3), ("gone", 3)]
+    survivors = written.read(upkeep.SPONSOR_SURVIVORS).select("sponsor_name", "survivor_id", "group_size")
+    assert rows_of(survivors) == [("a", 3, 3), ("b", 3, 3), ("c", 3, 3), ("d", 4, 1)]
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_clustered_files_are_full_and_in_order_even_with_a_dominant_value(spark, store):
+    cities = ["A", *["Big"] * 100, "É", "é", None, None]
+    stored = tables(spark, locations=[(-number, "T", None, city) for number, city in enumerate(cities)])
+
+    values = cluster.cluster_tables(stored, store, {"locations": "city"}, rows_per_file=4)
+
+    expected = [("A", 1, 1, 1), ("Big", 100, 1, 26), ("É", 1, 26, 26), ("é", 1, 26, 26), (None, 2, 26, 27)]
+    assert rows_of(values.drop("table_name")) == expected
+    (folder,), ranges = store.current().paths("locations"), rows_of(store.current().read(cluster.FILE_RANGES))
+    assert [city for row in ranges for city in pq.read_table(f"{folder}/{row[2]}")["city"].to_pylist()] == cities
+    assert [row[3:] for row in (ranges[0], *ranges[-2:])] == [(4, "A", "Big"), (4, "Big", None), (1, None, None)]
+    assert rows_of(open_tables(spark, store.root).locations) == rows_of(stored.locations)

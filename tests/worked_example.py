@@ -104,5 +104,5 @@ REPORT_LINES = {
     "q3_3": ["2010,0,0,0,0,1", "2015,1,1,0,0,2"],
     "q4_1": ["United States,2,4", "France,1,1"],
     "q4_2": ["Ohio,1,1", "Texas,1,2"],
-    "q4_3": ["INDUSTRY,2,2,1.0", "OTHER,1,1,1.0"],
+    "q4_3": ["INDUSTRY,2,2,1.00", "OTHER,1,1,1.00"],
 }

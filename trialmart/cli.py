@@ -4,20 +4,22 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmart import catalog
 from trialmart.ingest import statistics
 from trialmart.ingest.cohort import Cohort
-from trialmart.maintenance import integrity
+from trialmart.ingest.records import clean_records
+from trialmart.maintenance import changes, integrity
 from trialmart.maintenance.counts import row_counts
-from trialmart.plans import dashboard, export, extract, load, upkeep
+from trialmart.plans import cluster, dashboard, export, extract, load, upkeep
 from trialmart.session import build_session
 from trialmart.sources.pages import PAGE_SIZE, read_pages
 from trialmart.sources.scratch import scratch_scope
-from trialmart.sources.store import Store, Version
-from trialmart.sources.tables import Tables, open_tables, read_as, stream_as
+from trialmart.sources.store import Store, Version, publish_table
+from trialmart.sources.tables import FILES_PER_BATCH, Tables, open_tables, read_as, stream_as
 from trialmart.streaming import alerts, live_counts
 from trialmart.streaming.page_feed import follow_pages
 from trialmart.streaming.sinks import append_to_folder
@@ -29,6 +31,7 @@ _ARGUMENTS = {
     "log": {"help": "Parquet log of requests"},
     "studies": {"help": "Parquet table of decoded study records"},
     "removals": {"help": "Parquet table of removal requests"},
+    "pairs": {"help": "Parquet table of approved pairs (sponsor_id_a, sponsor_id_b)"},
     "pages": {"help": "folder of page files"},
     "store": {"help": "store of the six tables"},
     "tables": {"help": "store, or folder of <table>.parquet"},
@@ -43,11 +46,15 @@ _ARGUMENTS = {
     "--page-size": {"type": int, "default": PAGE_SIZE},
     "--pages-per-commit": {"type": int, "default": load.PAGES_PER_COMMIT},
     "--drop-repeats": {"action": "store_true", "help": "ignore the sponsors, conditions and sites of repeats"},
-    "--delivery-id": {"help": "name under which the delivery is merged only once (default: its path)"},
+    "--delivery-id": {"help": "name under which the delivery is merged only once (default: a digest of it)"},
     "--reuse-tables": {"action": "store_true", "help": "skip the load if the store already holds one"},
     "--interval": {"help": "keep running and look for new data this often, e.g. '1 minute'"},
     "--state-partitions": {"type": int, "help": "partitions of the stream's state; fixed by its first run"},
     "--salts": {"type": int, "default": alerts.SALTS, "help": "tasks per hot trial; keep it the same across runs"},
+    "--max-lateness-days": {"type": float, "help": "forget what only data later than this could match"},
+    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH},
+    "--rows-per-file": {"type": int, "default": cluster.ROWS_PER_FILE},
+    "--by": {"nargs": "*", "default": [], "metavar": "TABLE=COLUMN", "help": "other lookup columns than the usual"},
     "--output": {"help": "where a query that writes keeps its tables, files or model"},
     "--csv": {"metavar": "FOLDER", "help": "export the whole result instead of showing its first rows"},
     "--rows": {"type": int, "default": 20, "help": "number of rows to show"},
@@ -120,7 +127,7 @@ def _import(spark: SparkSession, args: Args) -> None:
 def _merge(spark: SparkSession, args: Args) -> None:
     """Add a delivery of decoded studies to a store."""
     records = read_as(spark, args.studies, "studies")
-    _show_sizes(upkeep.merge_delivery(records, Store(spark, args.store), args.delivery_id or args.studies))
+    _show_sizes(upkeep.merge_delivery(records, Store(spark, args.store), args.delivery_id))
 
 
 def _revise(spark: SparkSession, args: Args) -> None:
@@ -133,6 +140,36 @@ def _delete(spark: SparkSession, args: Args) -> None:
     _show_sizes(upkeep.apply_removals(read_as(spark, args.removals, "removals"), Store(spark, args.store)))
 
 
+def _update(spark: SparkSession, args: Args) -> None:
+    """Merge a delivery, apply removals and republish the reports; list the records that changed."""
+    records, removals = read_as(spark, args.studies, "studies"), read_as(spark, args.removals, "removals")
+    tables, store = open_tables(spark, args.store), Store(spark, args.store)
+    compared = dashboard.update_dashboard(tables, records, removals, store, args.output)
+    _deliver(compared.where("changed").orderBy("file_name", "row_no"), args)
+
+
+def _diff(spark: SparkSession, args: Args) -> None:
+    """Write a log of what a delivery says differently about the stored trials."""
+    records = clean_records(read_as(spark, args.studies, "studies"))
+    differences = changes.delivery_changes(open_tables(spark, args.tables), records)
+    publish_table(differences, args.output, "delivery_changes").groupBy("item").count().orderBy("item").show()
+
+
+def _consolidate(spark: SparkSession, args: Args) -> None:
+    """Merge the approved pairs of sponsors in a store."""
+    store, pairs = Store(spark, args.store), spark.read.parquet(args.pairs)
+    if not store.current().paths("sponsors"):
+        raise SystemExit(f"nothing has been loaded into {args.store}")
+    _show_sizes(upkeep.consolidate_sponsors(Tables.of(store.current(), with_provenance=True), pairs, store))
+
+
+def _cluster(spark: SparkSession, args: Args) -> None:
+    """Copy the six tables in the order of their lookup columns, and list the files."""
+    store, columns = Store(spark, args.output), dict(choice.split("=", 1) for choice in args.by)
+    cluster.cluster_tables(open_tables(spark, args.tables), store, columns, args.rows_per_file)
+    _deliver(store.current().read(cluster.FILE_RANGES).orderBy("table_name", "file_no"), args)
+
+
 def _dedupe_sites(spark: SparkSession, args: Args) -> None:
     """Reduce a store's sites to one row per trial and site."""
     _show_sizes(upkeep.drop_repeated_sites(Store(spark, args.store)))
@@ -180,20 +217,23 @@ def _follow_pages(spark: SparkSession, args: Args) -> None:
 
 def _follow_counts(spark: SparkSession, args: Args) -> None:
     """Keep a table of counts current as study records land."""
-    records = stream_as(spark, args.studies, "studies")
+    records = stream_as(spark, args.studies, "studies", args.files_per_batch)
     live_counts.JOBS[args.counts](records, Store(spark, args.output), args.interval).awaitTermination()
 
 
 def _follow_stops(spark: SparkSession, args: Args) -> None:
     """Append an alert when landing records report that an active trial has stopped."""
-    found = alerts.stop_alerts(stream_as(spark, args.studies, "studies"), open_tables(spark, args.tables).trials)
+    records = stream_as(spark, args.studies, "studies", args.files_per_batch)
+    found = alerts.stop_alerts(records, open_tables(spark, args.tables).trials)
     append_to_folder(found, args.output, args.interval, args.state_partitions).awaitTermination()
 
 
 def _follow_refetches(spark: SparkSession, args: Args) -> None:
     """Append the landing records that would bring a removed trial back."""
-    records, removals = stream_as(spark, args.studies, "studies"), stream_as(spark, args.removals, "removals")
-    found = alerts.refetches(records, removals, salts=args.salts)
+    records = stream_as(spark, args.studies, "studies", args.files_per_batch)
+    removals = stream_as(spark, args.removals, "removals", args.files_per_batch)
+    lateness = None if args.max_lateness_days is None else timedelta(days=args.max_lateness_days)
+    found = alerts.refetches(records, removals, max_lateness=lateness, salts=args.salts)
     append_to_folder(found, args.output, args.interval, args.state_partitions).awaitTermination()
 
 
@@ -209,6 +249,10 @@ _COMMANDS: dict[str, Handler] = {
     "merge studies store --delivery-id": _merge,
     "revise studies store": _revise,
     "delete removals store": _delete,
+    "update studies removals store output --csv --rows": _update,
+    "diff studies tables output": _diff,
+    "consolidate pairs store": _consolidate,
+    "cluster tables output --by --rows-per-file --csv --rows": _cluster,
     "dedupe-sites store": _dedupe_sites,
     "compact store": _compact,
     "unused store": _unused,
@@ -216,9 +260,10 @@ _COMMANDS: dict[str, Handler] = {
     "sql tables statement --csv --rows": _sql,
     "query name data --output --csv --rows": _query,
     "follow-pages pages store --pages-per-commit --interval": _follow_pages,
-    "follow-counts counts studies output --interval": _follow_counts,
-    "follow-stops studies tables output --interval --state-partitions": _follow_stops,
-    "follow-refetches studies removals output --interval --state-partitions --salts": _follow_refetches,
+    "follow-counts counts studies output --interval --files-per-batch": _follow_counts,
+    "follow-stops studies tables output --interval --files-per-batch --state-partitions": _follow_stops,
+    "follow-refetches studies removals output --interval --files-per-batch --state-partitions --salts"
+    " --max-lateness-days": _follow_refetches,
 }
 
 

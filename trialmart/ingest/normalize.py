@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmart.operators.joins import lookup
-from trialmart.operators.ordering import number_rows, running_total
+from trialmart.operators.ordering import number_entries, number_rows, running_total
 from trialmart.operators.rows import first_per_key, unnest
 from trialmart.schemas import CONDITION, PRIMARY_KEYS, SPONSOR, TRIAL_COLUMNS, Entity
+from trialmart.sources.scratch import materialize_measured
+
+# A page takes about 50 bytes. `load.resume` commits far fewer at a time.
+MAX_BROADCAST_PAGES = 2_000_000
 
 
 def trials(records: DataFrame, *carry: str) -> DataFrame:
@@ -37,10 +41,10 @@ def condition_mentions(records: DataFrame) -> DataFrame:
     return mentions.select("record_id", "position", "nct_id", F.col("entry").alias("condition_name"))
 
 
-def site_mentions(records: DataFrame, *carry: str) -> DataFrame:
+def site_mentions(records: DataFrame) -> DataFrame:
     """One row per site of a record, even if all its fields are null."""
-    mentions = unnest(records, "sites", "record_id", "nct_id", *carry)
-    return mentions.select("record_id", "position", "nct_id", "entry.*", *carry)
+    mentions = unnest(records, "sites", "record_id", "nct_id")
+    return mentions.select("record_id", "position", "nct_id", "entry.*")
 
 
 def first_mentions(mentions: DataFrame, entity: Entity) -> DataFrame:
@@ -95,16 +99,22 @@ def trial_conditions(records: DataFrame) -> DataFrame:
 
 
 def locations(records: DataFrame, last_id: int = 0) -> DataFrame:
-    """Every site of every record, never deduplicated, numbered on from `last_id` in order of arrival.
+    """Every site of every record, never deduplicated, numbered on from `last_id` in order of arrival."""
+    lists = records.select("record_id", "nct_id", "sites", "site_count")
+    sites = number_entries(lists, "record_id", "sites", "site_count", "site_no")
+    return sites.select((F.col("site_no") + last_id).alias("location_id"), "nct_id", "entry.*")
+
 
-    Only the records' site counts are sorted; the sites themselves just pick up their record's offset.
+def locations_of_pages(records: DataFrame, last_id: int = 0) -> DataFrame:
+    """The same for all the loadable records of some pages, with `sites_before` from `validation.count_earlier_sites`.
+
+    Each page needs just one offset. These are broadcast unless there are too many, so that no site is shuffled.
     """
-    sizes = records.select("record_id", "site_count")
-    offsets = running_total(sizes, ["record_id"], "site_count", "so_far").select(
-        "record_id", (F.col("so_far") - F.col("site_count") + last_id).alias("offset")
-    )
-    sites = site_mentions(records.join(offsets, "record_id"), "offset")
-    return sites.select(
-        (F.col("offset") + F.col("position")).alias("location_id"),
-        *sites.drop("record_id", "position", "offset").columns,
+    sizes = records.groupBy("file_name").agg(F.sum("site_count").alias("size"), F.min("sites_before").alias("base"))
+    pages, page_count = materialize_measured(sizes, F.count("*"))
+    shifts = running_total(pages, ["file_name"], "size", "so_far").selectExpr(
+        "file_name", f"so_far - size - base + {last_id:d} AS shift"
     )
+    shifted = records.join(F.broadcast(shifts) if page_count <= MAX_BROADCAST_PAGES else shifts, "file_name")
+    sites = unnest(shifted, "sites", "nct_id", F.expr("shift + sites_before AS offset"))
+    return sites.selectExpr("offset + position AS location_id", "nct_id", "entry.*")

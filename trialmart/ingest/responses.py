@@ -5,21 +5,31 @@ The log has one row per request: `run_id`, `page_no`, `attempt`, `http_status` a
 its lowest attempt that succeeded. A request may be logged more than once.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialmart.functions.json_text import array_elements, complete_object, outline
+from trialmart.functions.json_text import array_elements, complete_object, outline, read_exactly
 from trialmart.functions.ratios import total
 from trialmart.functions.text import is_filled
 from trialmart.ingest.validation import readable_id
 from trialmart.operators.joins import lookup
-from trialmart.operators.rows import first_per_key, unnest, with_evaluated
+from trialmart.operators.rows import unnest, with_evaluated
 from trialmart.schemas import RESPONSE_ENVELOPE
 from trialmart.sources.pages import page_file_name
-from trialmart.sources.scratch import materialize
+from trialmart.sources.scratch import materialize, materialize_measured
 
 _REQUEST = ["run_id", "page_no", "attempt"]
 _NO_STUDIES = "[]"
+_MAX_BROADCAST_ROWS = 10_000_000
+
+
+class SavedPages(NamedTuple):
+    """The pages that runs keep, by `run_id` and `file_name`: with their `body`, and with their run's `outcome`."""
+
+    bodies: DataFrame
+    outcomes: DataFrame
 
 
 def open_envelopes(log: DataFrame) -> DataFrame:
@@ -29,7 +39,7 @@ def open_envelopes(log: DataFrame) -> DataFrame:
     """
     document = F.col("document")
     checked = with_evaluated(log, "document", F.when(F.col("http_status") == 200, complete_object(F.col("body"))))
-    opened = with_evaluated(checked, "envelope", F.from_json(document, RESPONSE_ENVELOPE))
+    opened = with_evaluated(checked, "envelope", read_exactly(document, RESPONSE_ENVELOPE))
 
     studies = F.col("envelope.studies")
     quoted = document.contains('"studies":"') & (F.from_json(outline(document), RESPONSE_ENVELOPE)["studies"] == "")
@@ -110,23 +120,34 @@ def _run_endings(answers: DataFrame) -> DataFrame:
     )
 
 
-def saved_pages(log: DataFrame) -> DataFrame:
-    """The pages `(run_id, file_name, body, outcome)` that each run keeps.
+def saved_pages(log: DataFrame) -> SavedPages:
+    """The pages that each run keeps.
 
     A run takes pages 1, 2, 3 and so on. It is `complete` after a page without a token for the next,
     `failed` at a page without an answer, and ends as `empty_page` at an empty page after the first.
+
+    All that is decided without the bodies. Nearly every successful response is kept, so the numbers of the
+    others are broadcast and no body is shuffled, unless there are too many of them for that.
     """
-    succeeded = open_envelopes(log.where(F.col("page_no") >= 1)).where("succeeded")
-    answers = materialize(
-        first_per_key(succeeded, ["run_id", "page_no"], "attempt").select(
-            "run_id",
-            "page_no",
-            "studies",
+    succeeded = materialize(
+        open_envelopes(log.where(F.col("page_no") >= 1))
+        .where("succeeded")
+        .select(
+            *_REQUEST,
+            F.monotonically_increasing_id().alias("row_no"),
+            F.col("studies").alias("body"),
             (F.col("studies") == _NO_STUDIES).alias("is_empty"),
             is_filled("next_page_token").alias("has_token"),
         )
     )
-    kept = lookup(answers, _run_endings(answers), ["run_id"]).where(F.col("page_no") <= F.col("last_page"))
-    return kept.select(
-        "run_id", page_file_name(F.col("page_no")).alias("file_name"), F.col("studies").alias("body"), "outcome"
+    first = F.min(F.struct("attempt", F.col("row_no").alias("answer_no"), "is_empty", "has_token")).alias("first")
+    answers = succeeded.groupBy("run_id", "page_no").agg(first).select("run_id", "page_no", "first.*").drop("attempt")
+    judged = lookup(lookup(succeeded, answers, ["run_id", "page_no"]), _run_endings(answers), ["run_id"], "left")
+    outcome = F.when(F.expr("row_no = answer_no AND page_no <= last_page"), F.col("outcome")).alias("outcome")
+    file_name = page_file_name(F.col("page_no")).alias("file_name")
+    verdicts, surplus_count = materialize_measured(
+        judged.select("row_no", "run_id", file_name, outcome), F.count_if(F.col("outcome").isNull())
     )
+    surplus = verdicts.where("outcome IS NULL").select("row_no")
+    kept = succeeded.join(F.broadcast(surplus) if surplus_count <= _MAX_BROADCAST_ROWS else surplus, "row_no", "anti")
+    return SavedPages(kept.select("run_id", file_name, "body"), verdicts.where("outcome IS NOT NULL").drop("row_no"))

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from trialmart import schemas
 from trialmart.functions import fields
-from trialmart.functions.json_text import array_elements
+from trialmart.functions.json_text import array_elements, read_exactly
 from trialmart.functions.reuse import built_once
 from trialmart.functions.text import is_filled
 from trialmart.ingest.records import clean_columns
-from trialmart.operators.ordering import number_rows
+from trialmart.operators.ordering import number_rows, total_in_task
 from trialmart.operators.rows import unnest, with_evaluated
 from trialmart.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ _MISFIT = "_misfit"
 
 def readable_id(study_json: Column) -> Column:
     """The trial id in a study's JSON text, whatever is wrong with its other fields."""
-    return F.from_json(study_json, _ID_ONLY)["protocolSection"]["identificationModule"]["nctId"]
+    return read_exactly(study_json, _ID_ONLY)["protocolSection"]["identificationModule"]["nctId"]
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def check_pages(pages: DataFrame) -> DataFrame:
     )
 
     text, bad_page = F.col("json"), F.col("bad_page")
-    study = F.from_json(text, f"{schemas.STUDY}, {_MISFIT} STRING", {"columnNameOfCorruptRecord": _MISFIT})
+    study = read_exactly(text, f"{schemas.STUDY}, {_MISFIT} STRING", {"columnNameOfCorruptRecord": _MISFIT})
     # An absent flag means false but an explicit null means unknown, and only the text can tell them apart.
     results_absent = ~F.array_contains(F.json_object_keys(text), "hasResults")
     columns = {**clean_columns(), "has_results": F.coalesce(fields.HAS_RESULTS, F.when(results_absent, False))}
@@ -106,6 +106,11 @@ def check_pages(pages: DataFrame) -> DataFrame:
     return judged.select("file_name", "study_no", "reason", "raw_json", *columns)
 
 
+def count_earlier_sites(checked: DataFrame) -> DataFrame:
+    """Add `sites_before`, which within a page grows by each loadable study's sites. Use it right on `check_pages`."""
+    return total_in_task(checked, F.when(is_loadable(), F.col("site_count")).otherwise(0), "sites_before")
+
+
 def is_rejected() -> Column:
     """True for the checked rows that are set aside."""
     return F.col("reason").isNotNull()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmart.ingest.records import clean_records
-from trialmart.maintenance import cleanup, integrity, merge
+from trialmart.maintenance import changes, cleanup, integrity, merge
 from trialmart.sources.scratch import output_folder
 from trialmart.sources.store import publish_table
 from trialmart.sources.tables import open_tables, read_table
@@ -42,3 +42,10 @@ def dedupe_sites(spark: SparkSession, data_dir: str, output: str | None = None)
     """Write the sites table compacted to one row per trial and site."""
     compacted = cleanup.distinct_sites(open_tables(spark, data_dir).locations)
     return publish_table(compacted, output_folder(spark, output), "locations")
+
+
+def delivery_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a log of what the delivered studies say differently about the stored trials."""
+    records = clean_records(read_table(spark, data_dir, "studies"))
+    differences = changes.delivery_changes(open_tables(spark, data_dir), records)
+    return publish_table(differences, output_folder(spark, output), "delivery_changes")

@@ -16,9 +16,11 @@ from trialmart.ingest import normalize
 from trialmart.maintenance.merge import highest_id
 from trialmart.schemas import CONDITION, SPONSOR, Entity
 from trialmart.sources.metrics import write_and_measure
-from trialmart.sources.store import Draft
+from trialmart.sources.store import Draft, Version
 from trialmart.sources.tables import REVISION, SOURCE_FILE, Tables, revision_mark
 
+NumberSites = Callable[[DataFrame, int], DataFrame]
+
 
 @dataclass(frozen=True)
 class Precedence:
@@ -57,9 +59,11 @@ class _Appender:
     """The four parts of an append. They touch different tables and marks, so they can run side by side."""
 
     draft: Draft
+    before: Version
     stored: Tables
     records: DataFrame
     precedence: Precedence
+    number_sites: NumberSites
 
     def trials(self) -> None:
         sourced = self.records.withColumn(SOURCE_FILE, self.precedence.source_file(F.col("record_id")))
@@ -81,12 +85,12 @@ class _Appender:
         self._append_names_and_links(CONDITION, normalize.condition_mentions(self.records), write_names)
 
     def sites(self) -> None:
-        sites = normalize.locations(self.records, self._last_id("location_id", "locations"))
+        sites = self.number_sites(self.records, self._last_id("location_id", "locations"))
         self._write_numbered(sites, "location_id", partial(self.draft.append, "locations"))
 
     def _of_delivered_trials(self, table: str) -> DataFrame:
         """The stored rows that can matter. For a small delivery this filters the scan and shuffles nothing."""
-        return self.stored[table].join(self.records.select("nct_id").distinct(), "nct_id", "left_semi")
+        return self.before.narrow(table, self.stored[table], self.records, "nct_id")
 
     def _last_id(self, column: str, *tables: str) -> int:
         """The last id handed out. Imported tables have no such mark yet, and are searched once."""
@@ -114,7 +118,8 @@ class _Appender:
     ) -> None:
         (link_table,) = entity.children
         last_id = self._last_id(entity.key, entity.table, link_table)
-        names = normalize.identify(mentions, entity, self.stored[entity.table], last_id)
+        known = self.before.narrow(entity.table, self.stored[entity.table], mentions, entity.name)
+        names = normalize.identify(mentions, entity, known, last_id)
         links = normalize.links(mentions, entity, names)
         new_links = links.join(self._of_delivered_trials(link_table), links.columns, "left_anti")
         run_concurrently(
@@ -126,11 +131,14 @@ class _Appender:
         )
 
 
-def append_records(draft: Draft, records: DataFrame, precedence: Precedence) -> None:
+def append_records(
+    draft: Draft, records: DataFrame, precedence: Precedence, number_sites: NumberSites = normalize.locations
+) -> None:
     """Write what the records add to the six tables. They are read several times, so pass a table scan.
 
     Known names keep their ids and new ones continue the numbering. Links are added unless stored;
     sites are always added.
     """
-    parts = _Appender(draft, Tables.of(draft, with_provenance=True), records, precedence)
+    stored = Tables.of(draft, with_provenance=True)
+    parts = _Appender(draft, draft.snapshot(), stored, records, precedence, number_sites)
     run_concurrently(draft.spark, [parts.sponsors, parts.conditions, parts.sites, parts.trials])

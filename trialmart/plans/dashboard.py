@@ -1,9 +1,17 @@
-"""The whole way from page files to the dashboard's CSV files."""
+"""The whole way from new data to the dashboard's CSV files."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialmart.maintenance.integrity import require_integrity
-from trialmart.plans.export import ReportOutcome, export_reports
+from trialmart.operators.rows import union_all
+from trialmart.plans import upkeep
+from trialmart.plans.export import ReportOutcome, export_reports, require_success
 from trialmart.plans.load import full_refresh
+from trialmart.reports import DASHBOARD_FILES
+from trialmart.sources.csv_files import read_csv
 from trialmart.sources.pages import read_pages
+from trialmart.sources.scratch import materialize
 from trialmart.sources.store import Store
 from trialmart.sources.tables import Tables
 
@@ -22,3 +30,35 @@ def refresh_dashboard(
     tables = Tables.of(version)
     require_integrity(tables)
     return export_reports(store.spark, tables, reports_folder)
+
+
+def _publish(spark: SparkSession, tables: Tables, folder: str, column: str) -> DataFrame:
+    """Export the reports, and keep a copy of each record as read back, with its `file_name` and `row_no`."""
+    require_success(export_reports(spark, tables, folder))
+
+    def read_back(file_name: str) -> DataFrame:
+        names = DASHBOARD_FILES[file_name](tables).columns
+        # A file whose fields may span lines is read by one task, so this id counts its records in order.
+        return read_csv(spark, f"{folder}/{file_name}", ", ".join(f"{name} STRING" for name in names)).select(
+            F.lit(file_name).alias("file_name"),
+            (F.monotonically_increasing_id() + 1).cast("int").alias("row_no"),
+            F.array_join(F.array(*names), "|", "").alias(column),
+        )
+
+    return materialize(union_all(map(read_back, DASHBOARD_FILES)))
+
+
+def update_dashboard(
+    tables: Tables, records: DataFrame, removals: DataFrame, store: Store, reports_folder: str
+) -> DataFrame:
+    """Merge a delivery into the tables, apply the removals, and republish the reports; old and new side by side.
+
+    The changes are made in `store`, which gets a copy of the tables if it is new. After a stop, the same call
+    finishes the job without merging anything twice.
+    """
+    old = _publish(store.spark, tables, reports_folder, "old_record")
+    if not store.current().number:
+        upkeep.import_tables(tables, store)
+    upkeep.merge_delivery(records, store)
+    new = _publish(store.spark, Tables.of(upkeep.apply_removals(removals, store)), reports_folder, "new_record")
+    return old.join(new, ["file_name", "row_no"], "full").withColumn("changed", F.expr("NOT old_record <=> new_record"))

@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmart.concurrency import run_concurrently
-from trialmart.reports import DASHBOARD_FILES, Report
+from trialmart.reports import DASHBOARD_FILES, DECIMAL_PLACES, Report
 from trialmart.sources.csv_files import write_csv_file, write_csv_parts
-from trialmart.sources.store import Store
+from trialmart.sources.files import new_edition
 from trialmart.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -31,6 +31,17 @@ class Export(NamedTuple):
     row_count: int
 
 
+def _with_fixed_decimals(report: DataFrame) -> DataFrame:
+    types = {name: f"decimal(20, {places})" for name, places in DECIMAL_PLACES.items() if name in report.columns}
+    return report.withColumns({name: report[name].cast(sql_type) for name, sql_type in types.items()})
+
+
+def require_success(outcomes: list[ReportOutcome]) -> None:
+    """Raise an error that names the reports that failed, if any did."""
+    if failures := [f"{outcome.file_name}: {outcome.error}" for outcome in outcomes if outcome.error]:
+        raise RuntimeError("; ".join(failures))
+
+
 def export_reports(
     spark: SparkSession, tables: Tables, folder: str, reports: Mapping[str, Report] = DASHBOARD_FILES
 ) -> list[ReportOutcome]:
@@ -42,7 +53,7 @@ def export_reports(
 
     def export(file_name: str, report: Report) -> ReportOutcome:
         try:
-            row_count = write_csv_file(report(tables), f"{folder}/{file_name}")
+            row_count = write_csv_file(_with_fixed_decimals(report(tables)), f"{folder}/{file_name}")
         except Exception as error:
             log.error("%s failed: %s", file_name, error)
             return ReportOutcome(file_name, None, f"{type(error).__name__}: {error}")
@@ -53,10 +64,8 @@ def export_reports(
 
 
 def export_result(rows: DataFrame, root: str) -> Export:
-    """Write any query result, of any size, as CSV files in row order, superseding the last export at `root`."""
-    draft = Store(rows.sparkSession, root).draft()
-    folder = draft.sole_segment("csv")
-    row_count = write_csv_parts(rows, folder)
-    draft.commit()
-    log.info("wrote %d rows to %s", row_count, folder)
-    return Export(folder, row_count)
+    """Write any query result, of any size, to `<root>/csv` as files in row order, in place of the last export."""
+    with new_edition(rows.sparkSession, root, "csv") as unfinished:
+        export = Export(f"{root}/csv", write_csv_parts(rows, unfinished))
+    log.info("wrote %d rows to %s", export.row_count, export.folder)
+    return export

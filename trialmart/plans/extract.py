@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from trialmart.ingest import responses
 from trialmart.ingest.cohort import Cohort, paginate
-from trialmart.sources.files import write_text_files
+from trialmart.sources.files import new_edition, write_text_files
 from trialmart.sources.pages import PAGE_SIZE, PUBLISHED_PAGES, page_file_name, read_page_tree, write_pages
 from trialmart.sources.scratch import scratch_scope
-from trialmart.sources.store import Store
 
 
 def extract_runs(log: DataFrame, output: str) -> DataFrame:
@@ -16,28 +15,26 @@ def extract_runs(log: DataFrame, output: str) -> DataFrame:
 
     Returns one row per file, read back: its run, name and number of studies, and how the run ended.
     """
-    pages = responses.saved_pages(log).withColumn("folder_name", F.format_string("run_%d", "run_id"))
-    write_text_files(pages.withColumn("path", F.concat_ws("/", "folder_name", "file_name")), output)
+    bodies, outcomes = (
+        pages.withColumn("folder_name", F.format_string("run_%d", "run_id")) for pages in responses.saved_pages(log)
+    )
+    write_text_files(bodies.withColumn("path", F.concat_ws("/", "folder_name", "file_name")), output)
 
     on_disk = read_page_tree(log.sparkSession, output).select(
         "folder_name", "file_name", F.json_array_length("body").cast("bigint").alias("study_count")
     )
-    return on_disk.join(pages, ["folder_name", "file_name"]).select("run_id", "file_name", "study_count", "outcome")
+    return on_disk.join(outcomes, ["folder_name", "file_name"]).select("run_id", "file_name", "study_count", "outcome")
 
 
 def extract_cohort(records: DataFrame, output: str, cohort: Cohort, page_size: int = PAGE_SIZE) -> str:
     """Write a cohort's studies as page files and return their folder. An empty cohort gives one empty page.
 
-    Each run fills a new folder below `output` and publishes it when complete, so a load of `output`
-    never meets a page of an earlier or unfinished run.
+    The folder is always `<output>/page_files`. It is exchanged whole, so a load never meets a page of an
+    earlier or unfinished run.
     """
     spark = records.sparkSession
-    draft = Store(spark, output).draft()
-    folder = draft.sole_segment(PUBLISHED_PAGES)
-    with scratch_scope(spark):
-        page_count = write_pages(paginate(records.where(cohort.matches()), page_size), folder)
-    if not page_count:
-        empty_page = spark.range(1).select(page_file_name(F.lit(1)).alias("file_name"), F.lit("[]").alias("body"))
-        write_pages(empty_page, folder)
-    draft.commit()
-    return folder
+    with new_edition(spark, output, PUBLISHED_PAGES) as folder, scratch_scope(spark):
+        if not write_pages(paginate(records.where(cohort.matches()), page_size), folder):
+            empty_page = spark.range(1).select(page_file_name(F.lit(1)).alias("file_name"), F.lit("[]").alias("body"))
+            write_pages(empty_page, folder)
+    return f"{output}/{PUBLISHED_PAGES}"

@@ -48,14 +48,14 @@ def stage_pages(draft: Draft, pages: DataFrame, *, drop_repeats: bool = False) -
     """Write into a draft what the pages add to it. Pages that it already holds are passed over."""
     with scratch_scope(draft.spark):
         unseen = pages.join(loaded_pages(draft), "file_name", "left_anti")
-        checked = materialize(validation.check_pages(unseen))
-        records = validation.loadable_records(checked)
+        checked = materialize(validation.count_earlier_sites(validation.check_pages(unseen)))
+        records, number_sites = validation.loadable_records(checked), normalize.locations_of_pages
         if drop_repeats:
-            records = materialize(normalize.without_repeats(records))
+            records, number_sites = materialize(normalize.without_repeats(records)), normalize.locations
         run_concurrently(
             draft.spark,
             [
-                lambda: append_records(draft, records, EARLIEST_PAGE),
+                lambda: append_records(draft, records, EARLIEST_PAGE, number_sites),
                 lambda: draft.append(REJECTS, validation.page_rejects(checked)),
                 lambda: _record_pages(draft, checked),
             ],

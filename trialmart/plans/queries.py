@@ -7,25 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmart import schemas, views
+from trialmart.analytics.names import similar_sponsor_names
 from trialmart.codes import ANALYSIS_START
 from trialmart.functions import fields
 from trialmart.functions.lists import entry_count
 from trialmart.ingest.cohort import Cohort
 from trialmart.maintenance.cleanup import without_removed
 from trialmart.maintenance.counts import row_counts
+from trialmart.operators.joins import lookup
 from trialmart.operators.rows import unnest
-from trialmart.plans import dashboard, export, extract, load, upkeep
+from trialmart.plans import cluster, dashboard, export, extract, load, upkeep
 from trialmart.reports import DASHBOARD_FILES
 from trialmart.sources.csv_files import read_csv
 from trialmart.sources.pages import read_pages, unpacked_page_archive
 from trialmart.sources.scratch import output_folder
 from trialmart.sources.store import Store
-from trialmart.sources.tables import Tables, open_tables, read_table
+from trialmart.sources.tables import Tables, open_tables, read_table, spread
 
 
 def extract_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save each logged extraction run as a folder of page files, and list the files."""
-    return extract.extract_runs(read_table(spark, data_dir, "api_responses"), output_folder(spark, output))
+    log = spread(read_table(spark, data_dir, "api_responses"), "run_id", "page_no")
+    return extract.extract_runs(log, output_folder(spark, output))
 
 
 def extract_cohort_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -68,7 +71,7 @@ def resume_load(spark: SparkSession, data_dir: str, output: str | None = None) -
 def normalize_studies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Normalise the decoded studies into the six tables of a store, and count their rows."""
     store = Store(spark, output_folder(spark, output))
-    merged = upkeep.merge_delivery(read_table(spark, data_dir, "studies"), store, delivery_id=data_dir)
+    merged = upkeep.merge_delivery(read_table(spark, data_dir, "studies"), store)
     return row_counts(row_count=Tables.of(merged))
 
 
@@ -76,7 +79,7 @@ def merge_studies(spark: SparkSession, data_dir: str, output: str | None = None)
     """Merge the delivered studies into a copy of the six tables, and count what each gained."""
     store = Store(spark, output_folder(spark, output))
     before = upkeep.import_tables(open_tables(spark, data_dir), store)
-    after = upkeep.merge_delivery(read_table(spark, data_dir, "studies"), store, delivery_id=data_dir)
+    after = upkeep.merge_delivery(read_table(spark, data_dir, "studies"), store)
     added = (F.col("rows_after") - F.col("rows_before")).alias("rows_added")
     counts = row_counts(rows_before=Tables.of(before), rows_after=Tables.of(after))
     return counts.select("table_name", "rows_before", added, "rows_after")
@@ -115,12 +118,30 @@ def pages_to_reports(spark: SparkSession, data_dir: str, output: str | None = No
     root = output_folder(spark, output)
     store = Store(spark, f"{root}/tables")
     with unpacked_page_archive(spark, data_dir) as folder:
-        outcomes = dashboard.refresh_dashboard(folder, store, f"{root}/reports")
-    failures = [f"{outcome.file_name}: {outcome.error}" for outcome in outcomes if outcome.error]
-    if failures:
-        raise RuntimeError("; ".join(failures))
+        export.require_success(dashboard.refresh_dashboard(folder, store, f"{root}/reports"))
 
     file_name = "q2_1_class_completion_rates.csv"
     schema = DASHBOARD_FILES[file_name](Tables.of(store.current())).schema
     # The report has no row for an unknown class, so an empty field can only be the empty string.
     return read_csv(spark, f"{root}/reports/{file_name}", schema).fillna({"sponsor_class": ""})
+
+
+def refresh_dashboard(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the delivery and the removals to a copy of the tables, and compare the reports before and after."""
+    root, tables = output_folder(spark, output), open_tables(spark, data_dir)
+    records, removals = read_table(spark, data_dir, "studies"), read_table(spark, data_dir, "removals")
+    return dashboard.update_dashboard(tables, records, removals, Store(spark, f"{root}/tables"), f"{root}/reports")
+
+
+def cluster_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the six tables in the order of their lookup columns, and say which files hold each value."""
+    return cluster.cluster_tables(open_tables(spark, data_dir), Store(spark, output_folder(spark, output)))
+
+
+def consolidate_sponsors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge all sponsors with nearly the same name, and map each old id to its survivor."""
+    tables, store = open_tables(spark, data_dir), Store(spark, output_folder(spark, output))
+    written = upkeep.consolidate_sponsors(tables, similar_sponsor_names(tables), store)
+    links = written.read("trial_sponsors").groupBy("sponsor_id").count().toDF("survivor_id", "survivor_links")
+    survivors = written.read(upkeep.SPONSOR_SURVIVORS).drop("sponsor_name")
+    return lookup(survivors, links, ["survivor_id"], "left").fillna(0, ["survivor_links"])

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from trialmart.concurrency import run_concurrently
 from trialmart.ingest.validation import check_records, is_rejected
-from trialmart.maintenance import cleanup, merge
+from trialmart.maintenance import cleanup, consolidation, merge
 from trialmart.plans.append import LATER_DELIVERY, append_records
 from trialmart.schemas import TABLES, TRIAL_COLUMNS
+from trialmart.sources.metrics import content_digest
 from trialmart.sources.scratch import materialize, scratch_scope
 from trialmart.sources.store import Draft, Store, Version
 from trialmart.sources.tables import REVISION, Tables, revision_mark
 
 log = logging.getLogger(__name__)
 
+DELIVERIES = "deliveries"
 SKIPPED_RECORDS = "skipped_records"
+SPONSOR_SURVIVORS = "sponsor_survivors"
 
 
 def _draft_of_loaded(store: Store) -> Draft:
@@ -42,17 +45,23 @@ def import_tables(tables: Tables, store: Store) -> Version:
     return _replace_all(store.draft(empty=True), tables)
 
 
-def merge_delivery(records: DataFrame, store: Store, delivery_id: str) -> Version:
+def merge_delivery(records: DataFrame, store: Store, delivery_id: str | None = None) -> Version:
     """Add a delivery of decoded studies to the six tables; unfit records go to `skipped_records`.
 
-    Sites have no natural key, so a second merge would double them. The delivery's id is therefore
-    committed with its rows, and a delivery that is already in is passed over.
+    Sites have no natural key, so a second merge would double them. A digest of the delivery is therefore
+    committed with its rows, and one that is already in is passed over. A `delivery_id`, by default that
+    digest, lets equal deliveries be told apart; giving a known id to other records is an error.
     """
     draft = store.draft()
-    merged = draft.marks.setdefault("deliveries", [])
-    if delivery_id in merged:
-        log.info("delivery %s is already merged", delivery_id)
+    digest = records.agg(content_digest()).first()[0]
+    delivery_id = delivery_id or digest
+    known = draft.read(DELIVERIES, "delivery_id STRING, digest STRING").where(F.col("delivery_id") == delivery_id)
+    if earlier := known.first():
+        if earlier.digest != digest:
+            raise ValueError(f"other records have already been merged as {delivery_id!r}")
+        log.warning("delivery %s is already merged", delivery_id)
         return store.current()
+    entry = store.spark.range(0, 1, numPartitions=1).select(F.lit(delivery_id), F.lit(digest)).toDF(*known.columns)
     with scratch_scope(store.spark):
         checked = materialize(check_records(records))
         skipped = checked.where(is_rejected()).select(
@@ -63,9 +72,9 @@ def merge_delivery(records: DataFrame, store: Store, delivery_id: str) -> Versio
             [
                 lambda: append_records(draft, checked.where(~is_rejected()), LATER_DELIVERY),
                 lambda: draft.append(SKIPPED_RECORDS, skipped),
+                lambda: draft.append(DELIVERIES, entry),
             ],
         )
-    merged.append(delivery_id)
     return draft.commit()
 
 
@@ -93,6 +102,14 @@ def drop_repeated_sites(store: Store) -> Version:
     return _replace_all(draft, {"locations": cleanup.distinct_sites(Tables.of(draft).locations).drop("copies")})
 
 
+def consolidate_sponsors(tables: Tables, pairs: DataFrame, store: Store) -> Version:
+    """Write `sponsors` and `trial_sponsors` with the approved `pairs` merged, and the map `sponsor_survivors`."""
+    draft = store.draft()
+    with scratch_scope(store.spark):
+        survivors = materialize(consolidation.choose_survivors(tables, pairs))
+        return _replace_all(draft, {**consolidation.merged_tables(tables, survivors), SPONSOR_SURVIVORS: survivors})
+
+
 def compact(store: Store) -> Version:
     """Rewrite every table that many small commits have left in pieces as one segment of well-sized files."""
     draft = store.draft()

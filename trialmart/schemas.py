@@ -90,6 +90,22 @@ PRIMARY_KEYS = {
     "trial_conditions": ("nct_id", "condition_id"),
 }
 
+# The order of the rows within the files of a store. It lets the filters of reports and of small batches skip pages.
+FILE_ORDER = {
+    "trials": "start_date",
+    "sponsors": "sponsor_name",
+    "conditions": "condition_name",
+    "locations": "country",
+    "trial_sponsors": "nct_id",
+    "trial_conditions": "nct_id",
+    "loaded_pages": "file_name",
+    "claims": "nct_id",
+    "sightings": "nct_id",
+}
+
+# Trials are also looked up by an id that they are not sorted by.
+BLOOM_FILTERS = {"trials": "nct_id"}
+
 
 class Entity(NamedTuple):
     """A parent table: its primary key, the name the outside world knows a row by, and its child tables."""

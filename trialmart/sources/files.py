@@ -1,8 +1,10 @@
 """File operations on the storage that Spark itself is configured for."""
 
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 # Hadoop URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_EDITION_MARK = "_EDITION"
+
 
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
     return getattr(spark._jvm, class_name)
@@ -53,12 +57,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def listed_paths(scan: DataFrame) -> DataFrame:
-    """One row with the URI `path` of each file behind a scan, including the empty files that it skips."""
-    spark = scan.sparkSession
-    paths = _java(spark, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
-    dataset = spark._jsparkSession.createDataset(paths, _java(spark, "org.apache.spark.sql.Encoders").STRING())
-    return DataFrame(dataset.toDF(), spark).toDF("path")
+def empty_file_names(scan: DataFrame) -> list[str]:
+    """The names of the files of zero bytes that a fresh scan has listed. The others never leave the listing."""
+    spark, commons = scan.sparkSession, "org.apache.commons.collections4"
+    listing = scan._jdf.queryExecution().analyzed().relation().location().allFiles()
+    # Python cannot hand the JVM a function, so `str(file.getLen()) == "0"` is put together from ready-made ones.
+    tests, steps = _java(spark, f"{commons}.PredicateUtils"), _java(spark, f"{commons}.TransformerUtils")
+    is_zero = tests.transformedPredicate(steps.stringValueTransformer(), tests.equalPredicate("0"))
+    is_empty = tests.transformedPredicate(steps.invokerTransformer("getLen"), is_zero)
+    statuses = _java(spark, "scala.jdk.javaapi.CollectionConverters").asJavaCollection(listing)
+    return [file.getPath().getName() for file in _java(spark, f"{commons}.ListUtils").select(statuses, is_empty)]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -80,17 +88,23 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
-    move(spark, unfinished, path)
+    if system.getUri().getScheme() != "file":
+        move(spark, unfinished, path)
+        return
+    # A POSIX rename would take over a name that another writer has just created, whereas a hard link fails.
+    written, target = (system.pathToFile(_locate(spark, name)[1]).getPath() for name in (unfinished, path))
+    try:
+        os.link(written, target)
+    finally:
+        os.unlink(written)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. Raises FileExistsError if the target exists."""
     system, old = _locate(spark, source)
     _, new = _locate(spark, target)
-    if system.exists(new):
-        raise FileExistsError(target)
-    if not system.rename(old, new):
-        raise OSError(f"cannot move {source} to {target}")
+    if system.exists(new) or not system.rename(old, new):
+        raise FileExistsError(target) if system.exists(new) else OSError(f"cannot move {source} to {target}")
 
 
 def publish_file(spark: SparkSession, source: str, target: str) -> None:
@@ -128,6 +142,25 @@ class TemporaryFolder:
         system.delete(location, True)
 
 
+@contextmanager
+def new_edition(spark: SparkSession, root: str, name: str) -> Iterator[str]:
+    """Yield a path to write a folder to, and give that folder the fixed path `<root>/<name>` once it is complete.
+
+    The edition that was there is kept, under `<root>/_earlier`, where Spark's readers do not look. A reader finds
+    one whole edition or, for an instant, none. A folder that was not published this way is left alone.
+    """
+    target = f"{root}/{name}"
+    if exists(spark, target) and not exists(spark, f"{target}/{_EDITION_MARK}"):
+        raise FileExistsError(f"{target} was not written by this job; choose another folder")
+    with TemporaryFolder(spark, root, "_unfinished") as staging:
+        yield f"{staging}/{name}"
+        create_text(spark, f"{staging}/{name}/{_EDITION_MARK}", "")
+        if exists(spark, target):
+            make_folder(spark, f"{root}/_earlier")
+            move(spark, target, f"{root}/_earlier/{name}-{uuid.uuid4().hex}")
+        move(spark, f"{staging}/{name}", target)
+
+
 def write_text_files(documents: DataFrame, folder: str) -> int:
     """Write each row's `body` as a UTF-8 file at its relative `path`, and return the number of files.
 

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -17,3 +18,9 @@ def write_and_measure(
     written = write(rows.observe(observation, *(measure.alias(name) for name, measure in named.items())))
     values = observation.get
     return written, *(values[name] for name in named)
+
+
+def content_digest() -> Column:
+    """An aggregate that names a table by its rows, whatever their order and wherever they lie."""
+    row = F.to_json(F.struct("*"), {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(row).cast("decimal(20,0)")))

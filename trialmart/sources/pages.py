@@ -7,18 +7,18 @@ from an archive table with one row per file. A page is small, so a row per page
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmart.session import temporary_setting
 from trialmart.sources import files
 from trialmart.sources.scratch import scratch_folder
-from trialmart.sources.store import Store
-from trialmart.sources.tables import ANY_FILE_AGE, read_table
+from trialmart.sources.tables import ANY_FILE_AGE, read_table, spread
 
 PAGE_SIZE = 1000
 
-# The name under which a store holds a published folder of pages.
+# The subfolder in which a job publishes pages.
 PUBLISHED_PAGES = "page_files"
 
 _PAGE_GLOB = "page_*.json"
@@ -52,8 +52,8 @@ def _scan(spark: SparkSession, folder: str, **options: str) -> DataFrame:
 
 
 def _skipped_as_empty(scan: DataFrame) -> DataFrame:
-    listed = files.listed_paths(scan).select(_uri_part(F.col("path"), -1).alias("file_name"))
-    return listed.join(scan.select(*_page_columns()), "file_name", "left_anti").withColumn("body", F.lit(""))
+    names = pa.array(files.empty_file_names(scan), pa.string())
+    return scan.sparkSession.createDataFrame(pa.table({"file_name": names})).withColumn("body", F.lit(""))
 
 
 def read_empty_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,10 +64,11 @@ def read_empty_pages(spark: SparkSession, folder: str) -> DataFrame:
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page of a folder, or of the folder last published there. A body that is not UTF-8 is null.
 
-    A filter on `file_name` is applied to the listing, so the other files are never opened.
+    A filter on `file_name` is applied to the listing, so the other files are never opened. Very many pages are
+    best landed in subfolders, under names that are unique across them: `pages/*` is listed in parallel.
     """
-    published = Store(spark, folder).current().paths(PUBLISHED_PAGES)
-    scan = _scan(spark, published[0] if published else folder)
+    published = f"{folder}/{PUBLISHED_PAGES}"
+    scan = _scan(spark, published if files.exists(spark, published) else folder)
     return scan.select(*_page_columns()).unionByName(_skipped_as_empty(scan))
 
 
@@ -94,10 +95,7 @@ def write_pages(pages: DataFrame, folder: str) -> int:
 
 def read_page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages in the archive table `page_files` of a data folder."""
-    pages = only_pages(read_table(spark, data_dir, "page_files"))
-    # JSON compresses some twenty times, so an archive too small to be split can still be much to parse.
-    cores = spark.sparkContext.defaultParallelism
-    return pages.repartition(cores, "file_name") if pages.rdd.getNumPartitions() * 2 <= cores else pages
+    return spread(only_pages(read_table(spark, data_dir, "page_files")), "file_name")
 
 
 @contextmanager

@@ -19,6 +19,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from trialmart.operators.joins import rows_with_keys
+from trialmart.schemas import BLOOM_FILTERS, FILE_ORDER, TABLES
 from trialmart.sources import files
 
 _SEGMENT_NAME = re.compile(r"(\d+)-[0-9a-f]{12}")
@@ -60,6 +62,10 @@ class Version:
         # The limit tells the optimizer that there are no rows, so joins with the table are planned away.
         return self.spark.createDataFrame([], schema).limit(0)
 
+    def narrow(self, table: str, rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+        """Of the `rows` read from a table, those whose key is `wanted`. This costs nothing if it was never written."""
+        return rows_with_keys(rows, wanted, key) if self.paths(table) else rows
+
 
 class Draft(Version):
     """The next version of a store, invisible until committed. Threads may write different tables."""
@@ -76,7 +82,12 @@ class Draft(Version):
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return a scan of just those rows."""
         path = self._new_segment(table)
-        rows.write.parquet(path)
+        writer = (rows.sortWithinPartitions(FILE_ORDER[table]) if table in FILE_ORDER else rows).write
+        if table in BLOOM_FILTERS:
+            writer.option(f"parquet.bloom.filter.enabled#{BLOOM_FILTERS[table]}", True)
+            writer.option(f"parquet.bloom.filter.fpp#{BLOOM_FILTERS[table]}", 1e-4)
+            writer.option("parquet.bloom.filter.adaptive.enabled", True)
+        writer.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
@@ -153,10 +164,16 @@ class Store:
 
 
 def publish_table(rows: DataFrame, root: str, table: str) -> DataFrame:
-    """Write rows as a table of the store at `root`, replacing an earlier one, and return a scan of it."""
+    """Write rows as a table of the store at `root`, replacing an earlier one, and return a scan of them.
+
+    One of the six tables gets its declared columns only. The rows with all their columns, which say what changed,
+    go to `<table>_changes` in the same commit.
+    """
     draft = Store(rows.sparkSession, root).draft()
     if draft.marks and draft.paths(table):
         raise ValueError(f"{table} in {root} belongs to a job that keeps its progress there; choose another folder")
-    written = draft.replace(table, rows)
+    written = draft.replace(f"{table}_changes" if table in TABLES else table, rows)
+    if table in TABLES:
+        draft.replace(table, written.select(*StructType.fromDDL(TABLES[table]).names))
     draft.commit()
     return written

@@ -12,6 +12,9 @@ from trialmart.sources.store import Store, Version
 # Left to itself, a file stream ignores a late file that is a week older than the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+# A stream works off a backlog in batches of this many files.
+FILES_PER_BATCH = 10_000
+
 # In a store, trials and sponsors carry their provenance: the page that supplied the row, if any, and its
 # revision, which is null for the first row of a key. Readers of the six tables do not see these columns.
 SOURCE_FILE = "source_file"
@@ -108,10 +111,16 @@ def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema((schemas.TABLES | schemas.DELIVERIES)[name]).parquet(path)
 
 
-def stream_as(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a part of a scan that is too small to be split. JSON compresses some twenty times."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+
+
+def stream_as(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Follow the Parquet files that land anywhere below a folder, with the schema of the named delivery."""
     reader = spark.readStream.schema(schemas.DELIVERIES[name]).options(**ANY_FILE_AGE)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder, recursiveFileLookup=True)
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
