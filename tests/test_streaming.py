@@ -8,10 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import SCHEMAS, arrow_table, frame, rows_of, study
+from tests.builders import SCHEMAS, arrow_rows, arrow_table, frame, rows_of, run_sql, sort_rows, study
+from trialmart import catalog
 from trialmart.sources.store import Draft
 from trialmart.sources.tables import stream_as
-from trialmart.streaming import alerts, live_counts
+from trialmart.streaming import alerts, live_counts, queries, replay
 from trialmart.streaming.sinks import append_to_folder
 
 
@@ -58,6 +59,32 @@ def test_a_crash_around_the_commit_neither_loses_nor_doubles_a_batch(feed, store
     assert store.current().marks["stream_id"] == restarted.id
 
 
+@pytest.mark.parametrize("name", catalog.queries("streaming"))
+def test_a_backfill_stopped_after_each_instalment_gives_one_clean_run(spark, small_dir, store, monkeypatch, name):
+    query, deliver = catalog.queries()[name], replay._Feed.deliver
+
+    def stopping_before(last):
+        def deliver_or_stop(feed, number):
+            if number == last:
+                raise InterruptedError
+            deliver(feed, number)
+
+        return deliver_or_stop
+
+    for last in range(1, replay.INSTALMENTS):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(replay._Feed, "deliver", stopping_before(last))
+            query(spark, small_dir, store.root)
+    expected = sort_rows(arrow_rows(run_sql(small_dir, catalog.sql_definition(name))))
+    assert [rows_of(query(spark, small_dir, store.root)) for _ in range(2)] == [expected, expected]
+
+
+def test_a_backfill_is_not_continued_with_other_tables(spark, small_dir, empty_dir, store):
+    queries.stream_daily_intake(spark, empty_dir, store.root)
+    with pytest.raises(ValueError, match="another table"):
+        queries.stream_daily_intake(spark, small_dir, store.root)
+
+
 def test_tables_are_not_updated_from_the_progress_of_another_stream(feed, store):
     draft = store.draft()
     draft.marks.update(stream_id="an earlier stream", batch_id=7)
@@ -68,7 +95,7 @@ def test_tables_are_not_updated_from_the_progress_of_another_stream(feed, store)
 
 
 def test_a_late_record_moves_a_first_sighting_back(feed, store, monkeypatch):
-    monkeypatch.setattr(live_counts, "MAX_LOG_SEGMENTS", 0)
+    monkeypatch.setattr(live_counts, "LOG_MERGE_FACTOR", 2)
     for batch in ([(1, day(5), study("A"))], [(2, day(3), study("A")), (3, day(5), study("A")), (4, None, study("B"))]):
         feed.deliver(*batch)
         live_counts.follow_daily_intake(feed.stream, store).awaitTermination()
@@ -80,11 +107,12 @@ def test_a_late_record_moves_a_first_sighting_back(feed, store, monkeypatch):
 
 
 def test_only_a_newer_record_moves_a_trial(feed, store, monkeypatch):
-    monkeypatch.setattr(live_counts, "MAX_LOG_SEGMENTS", 1)
+    monkeypatch.setattr(live_counts, "LOG_MERGE_FACTOR", 2)
     steps = [
         ([(5, "A", "RECRUITING"), (6, "B", None)], [("RECRUITING", 1, 50.0), (None, 1, 50.0)]),
         ([(9, "A", None)], [(None, 2, 100.0)]),
         ([(7, "A", "SUSPENDED"), (6, "B", None), (8, "C", "")], [("", 1, 33.3), (None, 2, 66.7)]),
+        ([(8, "A", "SUSPENDED"), (10, "C", None)], [(None, 3, 100.0)]),
     ]
     for batch, expected in steps:
         feed.deliver(*((record_id, None, study(nct_id, status=status)) for record_id, nct_id, status in batch))
@@ -113,8 +141,10 @@ def test_an_alert_is_raised_once_across_restarts(spark, feed, tmp_path):
     output = str(tmp_path / "alerts")
     for statuses in (["SUSPENDED", "SUSPENDED"], ["RECRUITING", "SUSPENDED", "TERMINATED"]):
         feed.deliver(*((0, None, study(nct_id, status=status)) for nct_id in "AB" for status in statuses))
-        append_to_folder(alerts.stop_alerts(feed.stream, trials), output).awaitTermination()
+        query = append_to_folder(alerts.stop_alerts(feed.stream, trials), output)
+        query.awaitTermination()
 
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [2, 2]
     raised = spark.read.parquet(output).select("nct_id", "reported_status")
     assert rows_of(raised) == [("A", "SUSPENDED"), ("A", "TERMINATED")]
 

@@ -37,7 +37,8 @@ def stop_alerts(records: DataFrame, trials: DataFrame) -> DataFrame:
     active = trials.where(views.is_active()).select(
         "nct_id", F.col("overall_status").alias("stored_status"), "phase", "enrollment_count"
     )
-    return _once(reports).join(active, "nct_id")
+    # Only reports that raise an alert are remembered. The trial's details may change, and stay out of the state.
+    return _once(reports.join(active, "nct_id", "left_semi")).join(active, "nct_id")
 
 
 def refetches(

@@ -2,11 +2,10 @@
 
 Streaming aggregates cannot retract, so each job keeps two tables in its store: a narrow, append-only
 log of what each trial contributes, and the totals. A batch looks up only its own trials in the log,
-appends what changed, and moves the totals by the difference; nothing is recounted.
+appends what changed, and moves the totals by the difference; nothing is recounted. The log's files are
+sorted by trial, so a small batch reads only a few of their pages.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +15,7 @@ from trialmart.functions import fields
 from trialmart.functions.dates import utc_date
 from trialmart.functions.ratios import total
 from trialmart.functions.text import is_filled
-from trialmart.operators.rows import last_per_key, union_all
+from trialmart.operators.rows import union_all
 from trialmart.sources.scratch import materialize
 from trialmart.sources.store import Draft, Store
 from trialmart.streaming.sinks import update_store
@@ -30,13 +29,14 @@ TOTALS = {
     """,
 }
 
-# A log of more segments than this is rewritten as one, without its superseded rows.
-MAX_LOG_SEGMENTS = 64
+# Small segments of a log are merged this many at a time.
+LOG_MERGE_FACTOR = 16
 
 
-def _compact_log(draft: Draft, log: str, still_needed: Callable[[DataFrame], DataFrame]) -> None:
-    if len(draft.paths(log)) > MAX_LOG_SEGMENTS:
-        draft.replace(log, still_needed(draft.read(log)))
+def _logged(draft: Draft, log: str, batch: DataFrame) -> DataFrame:
+    """What the log holds on the trials of a batch, in the batch's columns."""
+    draft.merge_recent_segments(LOG_MERGE_FACTOR)
+    return draft.narrow(log, draft.read(log, batch.schema), batch, "nct_id")
 
 
 def _moved_totals(draft: Draft, table: str, changes: DataFrame) -> DataFrame:
@@ -54,8 +54,7 @@ def _claims(records: DataFrame, claim: Column) -> DataFrame:
 
 def _supersede(draft: Draft, claims: DataFrame) -> DataFrame:
     """Log the claims that are their trial's newest. Returns them with `sign` 1, and those replaced with -1."""
-    _compact_log(draft, "claims", lambda log: last_per_key(log, ["nct_id"], "record_id"))
-    logged = draft.read("claims", claims.schema).join(claims.select("nct_id").distinct(), "nct_id", "left_semi")
+    logged = _logged(draft, "claims", claims)
     in_log = F.when(F.col("is_logged"), F.col("record_id"))
     revisions = (
         union_all([logged.withColumn("is_logged", F.lit(True)), claims])
@@ -97,10 +96,9 @@ def follow_sites_by_country(records: DataFrame, store: Store, interval: str | No
 
 
 def _update_intake(draft: Draft, downloads: DataFrame) -> None:
-    _compact_log(draft, "sightings", lambda log: log.hint("rebalance"))
     counted = materialize(downloads.groupBy("nct_id", "fetch_day").count())
     seen = counted.where(F.col("nct_id").isNotNull()).select("nct_id", "fetch_day")
-    logged = draft.read("sightings", seen.schema).join(seen, "nct_id", "left_semi")
+    logged = _logged(draft, "sightings", seen)
 
     # A trial has at most two rows per day here, so the calendar bounds this window.
     trial, day = Window.partitionBy("nct_id"), F.col("fetch_day")

@@ -22,10 +22,13 @@ def follow_pages(
     folder: str, store: Store, pages_per_batch: int = PAGES_PER_COMMIT, interval: str | None = None
 ) -> StreamingQuery:
     """Load the page files that land in a folder."""
+    # Without an interval Spark lists the folder once for all batches, and so does this job.
+    empty_at_start = None if interval else read_empty_pages(store.spark, folder)
 
     def load(draft: Draft, pages: DataFrame) -> None:
         # A file of zero bytes triggers a batch but gives no row in it; it still has to be quarantined.
-        _load_batch(draft, read_empty_pages(store.spark, folder).unionByName(pages))
+        empty = read_empty_pages(store.spark, folder) if interval else empty_at_start
+        _load_batch(draft, empty.unionByName(pages))
 
     return update_store(stream_pages(store.spark, folder, pages_per_batch), store, load, interval)
 

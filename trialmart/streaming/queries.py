@@ -18,7 +18,7 @@ from trialmart.streaming.sinks import append_to_folder
 def incremental_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the page files batch by batch, and list each trial with its links and sites."""
     store = Store(spark, output_folder(spark, output))
-    replay_tables(lambda feed: follow_page_archive(feed, store), read_table(spark, data_dir, "page_files"))
+    replay_tables(lambda feed: follow_page_archive(feed, store), store.root, read_table(spark, data_dir, "page_files"))
 
     tables = Tables.of(store.current())
     trials = tables.trials.select("nct_id", "overall_status", "has_results")
@@ -36,7 +36,7 @@ def _study_feed(spark: SparkSession, data_dir: str, *modules: str) -> DataFrame:
 
 def _backfill_totals(table: str, records: DataFrame, output: str | None) -> DataFrame:
     store = Store(records.sparkSession, output_folder(records.sparkSession, output))
-    replay_tables(lambda feed: live_counts.JOBS[table](feed, store), records)
+    replay_tables(lambda feed: live_counts.JOBS[table](feed, store), store.root, records)
     return store.current().read(table, live_counts.TOTALS[table])
 
 
@@ -58,7 +58,7 @@ def stream_daily_intake(spark: SparkSession, data_dir: str, output: str | None =
 def _backfill_events(detect: Callable[..., DataFrame], tables: list[DataFrame], output: str | None) -> DataFrame:
     spark = tables[0].sparkSession
     folder, cores = output_folder(spark, output), spark.sparkContext.defaultParallelism
-    replay_tables(lambda *feeds: append_to_folder(detect(*feeds), folder, state_partitions=cores), *tables)
+    replay_tables(lambda *feeds: append_to_folder(detect(*feeds), folder, state_partitions=cores), folder, *tables)
     return spark.read.schema(detect(*tables).schema).parquet(folder)
 
 

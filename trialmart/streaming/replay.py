@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trialmart.sources import files
-from trialmart.sources.scratch import scratch_path, scratch_scope
+from trialmart.sources.metrics import content_digest, write_and_measure
+from trialmart.sources.tables import ANY_FILE_AGE
 
 INSTALMENTS = 3
 
@@ -19,24 +20,35 @@ INSTALMENTS = 3
 class _Feed:
     """A folder that a stream watches, and the instalments of a table that wait to be moved into it."""
 
-    def __init__(self, table: DataFrame, instalments: int):
-        self._spark = table.sparkSession
-        self._waiting, self._watched = scratch_path(self._spark, "waiting"), scratch_path(self._spark, "feed")
-        dealt = table.withColumn("instalment", F.pmod(F.monotonically_increasing_id(), instalments))
-        dealt.write.partitionBy("instalment").parquet(self._waiting)
-        files.make_folder(self._spark, self._watched)
-        self.stream = self._spark.readStream.schema(table.schema).parquet(self._watched, recursiveFileLookup=True)
+    def __init__(self, table: DataFrame, instalments: int, waiting: str, watched: str):
+        self._spark, self._waiting, self._watched = table.sparkSession, waiting, watched
+        dealt = table.withColumn("instalment", F.pmod(F.xxhash64(table.columns[0]), instalments))
+        _, digest = write_and_measure(
+            dealt, lambda rows: rows.write.partitionBy("instalment").parquet(waiting), content_digest()
+        )
+        if not files.exists(self._spark, f"{watched}/_digest"):
+            files.create_text(self._spark, f"{watched}/_digest", digest)
+        elif files.read_text(self._spark, f"{watched}/_digest") != digest:
+            raise ValueError(f"{watched} holds the backfill of another table; choose another output folder")
+        reader = self._spark.readStream.schema(table.schema).options(**ANY_FILE_AGE)
+        self.stream = reader.parquet(watched, recursiveFileLookup=True)
 
     def deliver(self, number: int) -> None:
-        instalment = f"{self._waiting}/instalment={number}"
-        if files.exists(self._spark, instalment):
-            files.move(self._spark, instalment, f"{self._watched}/{number}")
+        instalment, delivered = f"{self._waiting}/instalment={number}", f"{self._watched}/{number}"
+        if files.exists(self._spark, instalment) and not files.exists(self._spark, delivered):
+            files.move(self._spark, instalment, delivered)
 
 
-def replay_tables(start: Callable[..., StreamingQuery], *tables: DataFrame, instalments: int = INSTALMENTS) -> None:
-    """Feed every row of the tables to the job that `start` begins; it is given one stream per table."""
-    with scratch_scope(tables[0].sparkSession):
-        feeds = [_Feed(table, instalments) for table in tables]
+def replay_tables(
+    start: Callable[..., StreamingQuery], output: str, *tables: DataFrame, instalments: int = INSTALMENTS
+) -> None:
+    """Feed every row of the tables, once, to the job that `start` begins; it is given one stream per table.
+
+    Rows are dealt by their first column, and what has been delivered stays in the job's `output` folder beside its
+    progress. A second call, after a stop or not, therefore delivers only what is missing.
+    """
+    with files.TemporaryFolder(tables[0].sparkSession, f"{output}/_feeds", "waiting") as waiting:
+        feeds = [_Feed(table, instalments, f"{waiting}/{n}", f"{output}/_feeds/{n}") for n, table in enumerate(tables)]
         for number in range(instalments):
             for feed in feeds:
                 feed.deliver(number)
