@@ -14,17 +14,21 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # One sponsor or umbrella trial can hold a third of a table; splitting it is worth an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state grows with the registry, so it belongs on disk rather than on the heap.
+# Streaming state grows with the registry, so it belongs on disk rather than on the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # One sponsor or umbrella trial can hold a third of a table; splitting it is worth an extra shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    **STATE_SETTINGS,
+}
+
 _changing_settings = RLock()
 
 

@@ -5,11 +5,12 @@ keeps running.
 """
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from trialmart.session import temporary_setting
+from trialmart.session import STATE_SETTINGS, temporary_setting
 from trialmart.sources.scratch import scratch_scope
 from trialmart.sources.store import Draft, Store
 
@@ -28,9 +29,14 @@ def append_to_folder(
 
     A stream's first run cuts its state into `state_partitions` for good, and every batch then writes
     files for each. The default is the session's shuffle setting, which may be sized for far larger jobs.
+    State is kept in RocksDB unless the session names another store.
     """
     spark = stream.sparkSession
-    with temporary_setting(spark, _SHUFFLE_PARTITIONS, state_partitions or spark.conf.get(_SHUFFLE_PARTITIONS)):
+    settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+    settings[_SHUFFLE_PARTITIONS] = state_partitions or spark.conf.get(_SHUFFLE_PARTITIONS)
+    with ExitStack() as changed:
+        for key, value in settings.items():
+            changed.enter_context(temporary_setting(spark, key, value))
         return _writer(stream, folder, interval).start(folder, format="parquet")
 
 
