@@ -32,9 +32,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the corpus's languages, those without letters or an id included.
 
-    The languages are learned from `lang`, where it is not null. Rows that share an id stay if any of them does.
+    The languages are learned from `lang`, where it is not null; if it is null throughout, nothing is dropped. Rows
+    that share an id stay if any of them does.
     """
-    identified = language.identify_languages(language.document_evidence(docs), language.fit_languages(docs))
+    model = language.fit_languages(docs)
+    if model.languages == (language.UNDETERMINED,):
+        return docs
+    identified = language.identify_languages(language.document_evidence(docs), model)
     return _keep(docs, identified.where(F.col("language") != language.UNDETERMINED))
 
 

@@ -6,6 +6,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.builders import frame
+
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING"
 SYLLABLES = {
     "en": "th ing wh ly ea ou sh an er".split(),
@@ -35,11 +37,11 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Documents from the first few of their values, with extra columns that an operator must not trip over."""
-    return with_clashing_columns(spark.createDataFrame([(*row, None, None)[:4] for row in rows], DOCUMENTS))
+    return with_clashing_columns(frame(spark, DOCUMENTS, [(*row, None, None)[:4] for row in rows]))
 
 
 def embeddings(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
-    return with_clashing_columns(spark.createDataFrame(list(rows), "vec_id BIGINT, embedding ARRAY<DOUBLE>"))
+    return with_clashing_columns(frame(spark, "vec_id BIGINT, embedding ARRAY<DOUBLE>", rows))
 
 
 def lowest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:

@@ -3,6 +3,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from tests.builders import frame
 from tests.llm.corpus import SYLLABLES, documents, prose
 from trialmart.sources.scratch import materialize
 
@@ -21,7 +22,7 @@ def corpus_dir(spark, tmp_path_factory):
     rows += [(300, "совсем другой язык"), (301, None), (302, ""), (303, rows[2][1].replace(" ", "\n"))]
     rows += [(304, f"{rows[1][1]} an"), rows[3], (None, prose(rng, 5))]
     documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
-    labels = spark.createDataFrame([(n, int(n in TOXIC)) for n in range(150)], "doc_id BIGINT, toxic INT")
+    labels = frame(spark, "doc_id BIGINT, toxic INT", [(n, int(n in TOXIC)) for n in range(150)])
     labels.write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
@@ -40,6 +41,23 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, corpus_dir):
     assert mixed.count() == pytest.approx(0.8 * len(left), abs=12)
 
 
+def test_a_corpus_without_language_labels_is_not_emptied(spark, corpus_dir):
+    assert corpus_pipeline.drop_unknown_languages(spark, documents(spark, [(1, "an er")]), corpus_dir).count() == 1
+
+
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [
+        (corpus_pipeline.drop_near_duplicates, [1, 3]),
+        (corpus_pipeline.mix_sources, [3, 3]),
+        (corpus_pipeline.pack_sequences, [None, 1, 2, 3, 3]),
+    ],
+)
+def test_the_later_stages_take_the_odd_rows_that_earlier_ones_would_drop(spark, corpus_dir, stage, expected):
+    docs = documents(spark, [(1, None), (2, ""), (3, "an er th"), (3, "an er th"), (None, "ou")])
+    assert [row.doc_id for row in stage(spark, docs, corpus_dir).orderBy("doc_id").collect()] == expected
+
+
 def test_a_run_ends_in_packed_pieces(spark, small_dir):
     pieces = corpus_pipeline.run(spark, small_dir).collect()
     assert 100 < len({piece.doc_id for piece in pieces}) < 180

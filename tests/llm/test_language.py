@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from tests.builders import frame
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashing_columns
 from trialmart.llm import queries
 from trialmart.llm.language import document_evidence, fit_languages, identify_languages, page_evidence
@@ -25,7 +26,7 @@ def test_what_a_page_gives_as_evidence(spark):
         (2, "//example.org?a=b", '<meta content="fr" http-equiv="Content-Language"><nav>menu</nav>1 < 2 &amp; y'),
         (3, "no address", None),
     ]
-    found = page_evidence(with_clashing_columns(spark.createDataFrame(rows, PAGES))).collect()
+    found = page_evidence(with_clashing_columns(frame(spark, PAGES, rows))).collect()
     assert [(row.text and row.text.split(), row.host, row.declared) for row in found] == [
         (["x"], "www.example.de", "de"),
         (["1", "<", "2", "y"], "example.org", "fr"),
@@ -49,7 +50,7 @@ def test_each_kind_of_evidence_decides_an_ambiguous_text_but_not_a_clear_one(spa
         ((prose(rng, 5, "de"), None, "tlh"), "de"),
     ]
     rows = [(number, *row) for number, row in enumerate([case for case, _ in cases] + background)]
-    texts = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, host STRING, declared STRING")
+    texts = frame(spark, "doc_id BIGINT, text STRING, host STRING, declared STRING", rows)
     found = sorted(identify_languages(with_clashing_columns(texts), model).collect())
     assert [row.language for row in found] == [lang for _, lang in cases] + [row[2] for row in background]
     assert len({row.text_language for row in found[:6]}) == 1

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.builders import frame
 from tests.llm.corpus import documents
 from trialmart.llm import known_licenses, licenses, queries
 from trialmart.llm.licenses import builtin_catalogue, catalogue_of, scan_licenses
@@ -68,7 +69,7 @@ def test_no_digest_of_the_catalogue_has_two_names(spark):
 
 def test_a_catalogue_too_large_to_broadcast_and_odd_rows(spark, like_a_cluster, monkeypatch):
     monkeypatch.setattr(licenses, "MAX_BROADCAST_DIGESTS", 0)
-    own = catalogue_of(spark.createDataFrame([("B", "Do as you like"), ("A", "do as you like!"), ("C", None)], TEXTS))
+    own = catalogue_of(frame(spark, TEXTS, [("B", "Do as you like"), ("A", "do as you like!"), ("C", None)]))
     rows = [(1, None), (2, ""), (3, "..."), (None, "DO AS\nYOU LIKE"), (4, "Do as you like."), (4, "Do as you like.")]
     found = scan_licenses(documents(spark, rows), own).orderBy("doc_id").select("doc_id", "license_id", "terms")
     assert found.collect() == [(None, "A", "unrated"), *((n, None, None) for n in (1, 2, 3)), (4, "A", "unrated")]

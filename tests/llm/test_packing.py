@@ -11,6 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tests.builders import frame
 from tests.llm.corpus import documents, prose
 from trialmart.llm import queries, tokens
 from trialmart.llm.packing import assemble_sequences, best_fit, pack_documents
@@ -42,7 +43,7 @@ def sequential_best_fit(sizes: list[int], capacity: int) -> int:
 
 
 def place(spark, sizes: list[int], capacity: int) -> list[tuple[int, int, int]]:
-    pieces = spark.createDataFrame(list(enumerate(sizes, start=1)), "id BIGINT, size INT")
+    pieces = frame(spark, "id BIGINT, size INT", list(enumerate(sizes, start=1)))
     rows = sorted(best_fit(pieces, capacity).collect())
     return [(row.sequence_id, row.offset, size) for row, size in zip(rows, sizes, strict=True)]
 

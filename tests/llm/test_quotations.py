@@ -3,6 +3,7 @@
 import random
 import textwrap
 
+from tests.builders import frame
 from tests.llm.corpus import prose, with_clashing_columns
 from trialmart.llm.quotations import format_chats, link_replies
 
@@ -10,7 +11,7 @@ QUESTION = "Does the kettle work on Tuesdays? Mine only hums.\nAny advice is wel
 
 
 def messages(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "channel STRING, sent INT, role STRING, text STRING"))
+    return with_clashing_columns(frame(spark, "channel STRING, sent INT, role STRING, text STRING", rows))
 
 
 def quote(text: str, mark: str = "> ") -> str:

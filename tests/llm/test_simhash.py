@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from tests.builders import frame
 from tests.llm.corpus import documents, lowest_reachable, prose
 from trialmart.llm import bk_trees, queries
 from trialmart.llm.simhash import find_near_duplicates, fingerprints, group_fingerprints
@@ -58,7 +59,7 @@ def test_a_tree_search_finds_exactly_the_nodes_in_reach():
 @pytest.mark.parametrize("max_broadcast_nodes", [0, 1_000_000])
 def test_no_link_is_lost_when_buckets_are_divided_and_sharded(spark, max_broadcast_nodes):
     prints = dict(enumerate(crowded_fingerprints()))
-    table = spark.createDataFrame(list(prints.items()), "doc_id BIGINT, bits BIGINT")
+    table = frame(spark, "doc_id BIGINT, bits BIGINT", list(prints.items()))
     grouped = group_fingerprints(table, shard_size=10, max_broadcast_nodes=max_broadcast_nodes)
     assert sorted(grouped.select("doc_id", "component_id").collect()) == sorted(plain_classes(prints).items())
 

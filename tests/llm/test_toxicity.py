@@ -4,6 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import frame
 from tests.llm.corpus import documents, prose, sentence
 from trialmart.llm import queries
 from trialmart.llm.characters import BLOCK_CHARS
@@ -30,7 +31,7 @@ def labelled_texts(seed: int, count: int) -> list[tuple[int, str, int]]:
 def model(spark):
     rows = [*labelled_texts(0, 300), (300, None, 0), (301, "", 1), (302, "Blorfus.", None), (None, "Blorfus.", 0)]
     rows += rows[:3]
-    labels = spark.createDataFrame([(doc_id, toxic) for doc_id, _, toxic in rows] + [(999, 1)], LABELS)
+    labels = frame(spark, LABELS, [(doc_id, toxic) for doc_id, _, toxic in rows] + [(999, 1)])
     return fit_toxicity(documents(spark, [row[:2] for row in rows]), labels)
 
 
@@ -65,7 +66,7 @@ def test_odd_rows_are_scored(spark, model):
 
 
 def test_without_examples_everything_scores_zero(spark):
-    blank = fit_toxicity(documents(spark, []), spark.createDataFrame([], LABELS))
+    blank = fit_toxicity(documents(spark, []), frame(spark, LABELS, []))
     assert score_toxicity(documents(spark, []), blank).collect() == []
     assert score_toxicity(documents(spark, [(1, "Blorfus")]), blank).first().score == 0
 

@@ -3,7 +3,8 @@
 A token budget flows down a tree, by default of domains, languages and sources, and siblings share their parent's
 budget by weight. A node that cannot supply its share gives all it has and its siblings make up the rest. Only
 what a whole family cannot supply passes to the siblings of its parent. Each leaf then reads its documents in
-epochs, freshly shuffled by a seed, and stops at its budget. Everything is done with built-in functions.
+epochs, freshly shuffled by a seed, and stops at its budget. Budgets are worked out on one row per node, and the
+documents of a leaf are summed up in range slices, however many they are. All is done with built-in functions.
 """
 
 from collections.abc import Mapping

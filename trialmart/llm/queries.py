@@ -14,14 +14,14 @@ SHARDS = 8
 
 # Sources that are not listed are "web".
 SOURCES_BY_DOMAIN = {
-    "reference": ("src1", "src2"),
+    "wikis": ("src1", "src2"),
     "books": ("src3", "src4", "src5"),
     "news": ("src6", "src7", "src8", "src9"),
     "forums": ("src10", "src11", "src12"),
 }
 TRAINING_MIXTURE = mixing.Mixture(
     levels=(
-        mixing.Level("domain", {"web": 0.4, "books": 0.2, "reference": 0.15, "news": 0.15, "forums": 0.1}),
+        mixing.Level("domain", {"web": 0.4, "books": 0.2, "wikis": 0.15, "news": 0.15, "forums": 0.1}),
         mixing.Level("lang", {"en": 0.55, "de": 0.15, "es": 0.15, "fr": 0.15}, other=0.05),
         mixing.Level("source"),
     ),
