@@ -1,7 +1,7 @@
 """Token ids of whole texts, with each distinct word encoded only once."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
@@ -17,25 +17,28 @@ ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
 _BYTES_PER_STEP = 4 * 2**20
-_WORDS_PER_CALL = 100
-_REMEMBERED_BYTES = 160 * 2**20
-_BYTES_PER_ENTRY = 130
-_SPACING_PROBE = " It's  a\ttest:\r\n\n12 34 Café ,\x0bend\x0c. "
+_STEMS_PER_CALL = 200
+_REMEMBERED_BYTES = 48 * 2**20
+_MEMORY = pa.schema({"word": pa.string(), "ids": pa.large_binary()})
+
+# The commonest kind of word: a stem of Latin letters, and perhaps punctuation. Others are remembered as they are.
+_PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[!-&(-/:;?]*)$"
+_PROBE = " It's  a\tTest:\r\n\n12 34 CAFÉ, ,\x0bunheardofwords?!\x0c. "
 
 
 class Encoder:
     """A tokenizer file of the `tokenizers` library. It carries the file's content, so executors need no copy.
 
-    If the tokenizer drops white space, the ids of a text are those of its words in turn, and remembering the
-    words that a task has met is about ten times faster than encoding texts. Other tokenizers get whole texts.
+    If the tokenizer drops white space and case and marks the ends of words, the ids of a text are those of its
+    words in turn, and remembering the words that a task has met is many times faster than encoding texts. Other
+    tokenizers get whole texts.
     """
 
     def __init__(self, path: str | None = None):
         """Read the file at `path`, by default `word_bpe_49k.json` in the folder that `TOKENIZER_DIR` names."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
         self._definition = file.read_text(encoding="utf-8")
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._known = _MEMORY.empty_table()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -47,37 +50,51 @@ class Encoder:
         return tokenizer
 
     @cached_property
-    def _word_mark(self) -> int | None:
-        """The id of a token added to separate words, or None if words cannot be encoded on their own."""
-        whole, *words = self._encode([_SPACING_PROBE.encode(), *_SPACING_PROBE.encode().split()])
-        if whole != sum(words, []) or self._tokenizer.token_to_id("\n") is not None:
-            return None
-        self._tokenizer.add_special_tokens(["\n"])
-        return self._tokenizer.token_to_id("\n")
-
-    def _encode(self, texts: list[bytes]) -> list[list[int]]:
+    def _ends_word(self) -> np.ndarray:
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ()
+        names = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        return np.array([(name or "").endswith(suffix) for name in names])
+
+    @cached_property
+    def _goes_by_word(self) -> bool:
+        whole = self._encode([_PROBE.encode()])
+        return self._ends_word.any() and np.array_equal(self._encode_by_word(pa.array([_PROBE])), whole)
+
+    def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
         decoded = [text.decode(errors="replace") for text in texts]
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)]
-
-    def _learn(self, words: list[bytes]) -> None:
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            line = b"\n".join([b"", *some, b""])
-            ids = np.array(self._encode([line])[0], ID_TYPE)
-            marks = (np.flatnonzero(ids == self._word_mark) * ID_TYPE.itemsize).tolist()
-            packed = ids.tobytes()
-            self._known.update(zip(some, (packed[a + ID_TYPE.itemsize : b] for a, b in pairwise(marks)), strict=True))
-            self._known_bytes += len(line) + len(packed) + _BYTES_PER_ENTRY * len(some)
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
+        return pa.array((self._encode([word])[0].tobytes() for word in words), pa.large_binary())
+
+    def _encode_stems(self, stems: list[bytes]) -> pa.Array:
+        """One call for many stems is much cheaper than one for each, and exactly one token ends each of them."""
+        lines = (b" ".join(stems[start : start + _STEMS_PER_CALL]) for start in range(0, len(stems), _STEMS_PER_CALL))
+        ids = np.concatenate([self._encode([line])[0] for line in lines])
+        offsets = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1) * ID_TYPE.itemsize
+        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, ids))])
+
+    def _recall(self, words: pa.Array, encode: Callable[[list[bytes]], pa.Array]) -> pa.Array:
+        """The packed ids of each word, encoding those that are new. A null stays null."""
+        wanted = words.drop_null().unique()
+        met = self._known.filter(pc.is_in(self._known["word"], wanted))
+        new = wanted.filter(pc.invert(pc.is_in(wanted, met["word"])))
+        if len(new):
+            learned = pa.table([new, encode(new.cast(pa.binary()).to_numpy(False).tolist())], schema=_MEMORY)
+            self._known, met = pa.concat_tables([self._known, learned]), pa.concat_tables([met, learned])
+        return met["ids"].combine_chunks().take(pc.index_in(words, met["word"]))
 
     def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._known = _MEMORY.empty_table()
         words = pc.ascii_split_whitespace(texts)
         uses = words.flatten().dictionary_encode()
-        distinct = uses.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-        self._learn([word for word in distinct if word not in self._known])
-        packed = pa.array(map(self._known.get, distinct), pa.large_binary(), size=len(distinct)).take(uses.indices)
-        _, word_offsets, data = packed.buffers()
+        stems, tails = pc.extract_regex(uses.dictionary, _PLAIN_WORD).flatten()
+        fronts = self._recall(pc.utf8_lower(stems), self._encode_stems)
+        rests = self._recall(pc.coalesce(tails, uses.dictionary), self._encode_words)
+        by_word = pc.binary_join_element_wise(fronts, rests, pa.scalar(b"", pa.large_binary()), null_handling="replace")
+        _, word_offsets, data = by_word.take(uses.indices).buffers()
         bounds = np.frombuffer(word_offsets, np.int64)[words.offsets.to_numpy()] // ID_TYPE.itemsize
         return np.split(np.frombuffer(data, ID_TYPE, bounds[-1]), bounds[1:-1])
 
@@ -86,7 +103,7 @@ class Encoder:
         texts = texts.fill_null("")
         steps = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // _BYTES_PER_STEP
         for start, end in pairwise([*np.flatnonzero(np.diff(steps, prepend=-1)), len(texts)]):
-            if self._word_mark is None:
-                yield from (np.array(ids, ID_TYPE) for ids in self._encode(texts[start:end].cast("binary").to_pylist()))
-            else:
+            if self._goes_by_word:
                 yield from self._encode_by_word(texts[start:end])
+            else:
+                yield from (self._encode([text.as_py()])[0] for text in texts[start:end].cast(pa.binary()))
