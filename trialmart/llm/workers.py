@@ -12,9 +12,16 @@ from pyspark.sql.types import StructType
 
 Columns = Mapping[str, Any]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def share_library(spark: SparkSession) -> None:
-    """Let workers import the library from where this process did, unless it is installed or shipped to them."""
+    """Keep the workers' batches small, unless the session has chosen a size, and let them find the library.
+
+    They look for it where this process found it, if it is neither installed nor shipped to them.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
     environment = spark.sparkContext.environment
     folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
     home = str(Path(__file__).resolve().parents[2])
@@ -39,6 +46,8 @@ def map_batches(
             for made in work(batch):
                 columns = {name: made[name] if name in made else batch[name] for name in arrow_schema.names}
                 yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+        # The worker outlives its task, and what it has freed would still count against the executor's memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
