@@ -5,7 +5,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trialmart.sources.scratch import materialize
@@ -21,12 +21,11 @@ class Examples(NamedTuple):
     weights: np.ndarray
 
 
-def _first_per_label(candidates: DataFrame, class_sizes: dict[Any, int], count: int) -> DataFrame:
-    """The `count` lowest draws of each label. A cut-off on the draw keeps a large class out of one window."""
-    cut_offs = [F.lit(value) for label, size in class_sizes.items() for value in (label, (2 * count + 50) / size)]
-    likely = candidates.where(F.col("draw") < F.create_map(*cut_offs)[F.col("label")])
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id"))
-    return likely.withColumn("place", place).where(F.col("place") <= count)
+def _draw(candidates: DataFrame, class_sizes: dict[Any, int], count: int) -> list[Row]:
+    """The `count` lowest draws. Scaling them by the size of their class gives each class about the same share."""
+    sizes = F.create_map(*(F.lit(value) for entry in class_sizes.items() for value in entry))
+    scaled = F.col("draw") * sizes[F.col("label")]
+    return candidates.where(scaled < 2 * count + 50).orderBy(scaled, "doc_id").take(count)
 
 
 def sample_examples(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, seed: int) -> Examples:
@@ -46,9 +45,8 @@ def sample_examples(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     if not class_sizes:
         return Examples([], [], np.zeros(0))
 
-    drawn = _first_per_label(candidates, class_sizes, max_rows // len(class_sizes)).collect()
     label_of, taken, spent = {}, defaultdict(int), defaultdict(int)
-    for row in sorted(drawn, key=lambda row: row.place):
+    for row in _draw(candidates, class_sizes, max_rows):
         if spent[row.label] + row.size <= max_bytes // len(class_sizes):
             label_of[row.doc_id] = row.label
             taken[row.label] += 1
