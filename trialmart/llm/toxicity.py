@@ -83,19 +83,32 @@ class ToxicityModel:
         return pa.StructArray.from_arrays([-np.expm1(-hazards), by_text], ["score", "offences"])
 
 
+def _distinct_words(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The features of each distinct word, and which of those each word is."""
+    spelling = features[0].astype(np.int64) << FEATURE_BITS | features[-1]
+    _, first_use, words = np.unique(spelling, return_index=True, return_inverse=True)
+    return features[:, first_use], words.astype(np.int32)
+
+
+def _bags(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each sentence's text and number of words, the features of the vocabulary, and all words as indexes into it."""
+    parts = [(part.rows, part.word_counts, *_distinct_words(part.features)) for part in map(_sentences, blocks(texts))]
+    rows, word_counts, vocabularies, words = zip(*parts)
+    features, merged = _distinct_words(np.concatenate(vocabularies, axis=1))
+    starts = offsets_of([vocabulary.shape[1] for vocabulary in vocabularies])
+    indexes = np.concatenate([merged[start:][part] for start, part in zip(starts, words)], dtype=np.intp)
+    return np.concatenate(rows), np.concatenate(word_counts), features, indexes
+
+
 def _fit(examples: Examples, l1: float, l2: float, steps: int) -> ToxicityModel:
     """Maximise the likelihood of the documents' labels with Adam, keeping the weights at or above zero."""
     weights = np.zeros(2**FEATURE_BITS, np.float32)
     toxic = np.array(examples.labels, bool)
-    parts = [_sentences(block) for block in blocks(examples.texts or [None])]
-    rows, _, _, word_counts, features = (np.concatenate(field, axis=-1) for field in zip(*parts))
+    rows, word_counts, features, words = _bags(examples.texts or [None])
     if not toxic[rows].any():
         return ToxicityModel(weights, -np.inf)
 
-    # Each step scores a word once, however often it occurs.
-    spelling = features[0].astype(np.int64) << FEATURE_BITS | features[-1]
-    _, first_use, words = np.unique(spelling, return_index=True, return_inverse=True)
-    used, word_features = np.unique(features[:, first_use], return_inverse=True)
+    used, word_features = np.unique(features, return_inverse=True)
     importance = examples.weights / examples.weights.min()
 
     theta = np.append(np.zeros(len(used)), np.log(importance[toxic].sum() / importance[rows].sum()))
@@ -131,7 +144,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit the sentence model on `docs` (`doc_id`, `text`) and their `labels` (`doc_id`, `toxic`, 0 or 1).
 
-    It is fitted on a sample of at most `max_rows` whole texts and `max_bytes`, up to half of them toxic, weighted
+    It is fitted on a sample of at most `max_rows` whole texts and `max_bytes`, about half of them toxic, weighted
     back to the true shares. Null labels are left out. Without a toxic example every text scores 0.
     """
     marks = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
