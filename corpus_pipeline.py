@@ -33,13 +33,15 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Drop the documents that are in none of the corpus's languages, those without letters or an id included.
 
     The languages are learned from `lang`, where it is not null; if it is null throughout, nothing is dropped. Rows
-    that share an id stay if any of them does.
+    that share an id go if any of them does.
     """
     model = language.fit_languages(docs)
     if model.languages == (language.UNDETERMINED,):
         return docs
     identified = language.identify_languages(language.document_evidence(docs), model)
-    return _keep(docs, identified.where(F.col("language") != language.UNDETERMINED))
+    # Once written, the rejects have a known size. As a rule they are few, and then no text is shuffled.
+    rejects = materialize(identified.where(F.col("language") == language.UNDETERMINED).select("doc_id"))
+    return docs.where("doc_id IS NOT NULL").join(rejects, "doc_id", "left_anti").select(docs["*"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
