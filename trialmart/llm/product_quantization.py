@@ -58,16 +58,22 @@ def _border_distances(points: np.ndarray, centroids: np.ndarray) -> tuple[np.nda
     """Each point's own list, and how far it would have to move to be nearer to each other centroid."""
     distances = squared_distances(points, centroids)
     own = distances.argmin(axis=1)
-    spacing = np.sqrt(squared_distances(centroids[own], centroids).clip(1e-12))
-    return own, (distances - distances.min(axis=1, keepdims=True)) / (2 * spacing)
+    homes, home_of = np.unique(own, return_inverse=True)
+    distances -= distances.min(axis=1, keepdims=True)
+    distances *= (0.5 / np.sqrt(squared_distances(centroids[homes], centroids).clip(1e-12)))[home_of]
+    return own, distances
 
 
 def _sufficient_reach(sample: np.ndarray, centroids: np.ndarray, threshold: float, recall: float, seed: int) -> float:
-    """How far beyond its list's borders a vector must look to find a partner at the very threshold, as a rule."""
+    """How far beyond its list's borders a vector must look to find a partner at the very threshold, as a rule.
+
+    It is measured on sampled vectors that are turned by that angle in random directions with the data's covariance.
+    """
     random, crossed = np.random.default_rng(seed), []
+    spread = np.linalg.cholesky(sample.T @ sample / len(sample) + 1e-8 * np.eye(sample.shape[1]))
     for chunk in row_chunks(_CALIBRATION_PAIRS, max(centroids.shape)):
-        points, others = random.choice(sample, (2, chunk.stop - chunk.start))
-        aside = others + random.normal(scale=1e-4, size=others.shape)
+        points = random.choice(sample, chunk.stop - chunk.start)
+        aside = random.normal(size=points.shape) @ spread.T
         aside -= (aside * points).sum(axis=1, keepdims=True) * points
         aside /= np.linalg.norm(aside, axis=1, keepdims=True).clip(1e-12)
         partners = threshold * points + math.sqrt(1 - threshold**2) * aside
