@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from trialmart.sources.scratch import materialize
 
@@ -52,7 +53,8 @@ def sample_examples(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
             taken[row.label] += 1
             spent[row.label] += row.size
 
-    chosen = docs.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(list(label_of), pa.int64())}))
+    ids = pa.array(list(label_of), to_arrow_type(docs.schema["doc_id"].dataType))
+    chosen = docs.sparkSession.createDataFrame(pa.table({"doc_id": ids}))
     texts = (
         docs.join(F.broadcast(chosen), "doc_id", "left_semi")
         .groupBy("doc_id")

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmart.llm import language, licenses, mixing, multi_index, packing, sharding, simhash, toxicity
+from trialmart.llm import language, licenses, mixing, multi_index, packing, quotations, sharding, simhash, toxicity
 from trialmart.llm.product_quantization import find_similar_embeddings
 from trialmart.llm.tokens import Encoder
 
@@ -74,6 +74,12 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
 
 
+def conversation_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chats that the quotations among the turns of each conversation reveal, without those quotations."""
+    messages = read_table(spark, data_dir, "conversations").selectExpr("conv_id", "turn", "role", "text")
+    return quotations.format_chats(quotations.link_replies(messages.toDF("channel", "sent", "role", "text")))
+
+
 def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every page (`page_id`) and of every document (`doc_id`), whose source serves as its host."""
     docs = read_table(spark, data_dir, "documents")
