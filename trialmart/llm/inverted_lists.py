@@ -5,6 +5,7 @@ holds a third of the corpus spans many. A query travels once to each shard in wh
 of a shard are dealt into blocks, and each task compares one block with one shard.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -59,17 +60,17 @@ def probe(
     The queries have a `vector`, and arrive with the column `lists`: those of the shard that they probe.
     """
     starts = entries.sparkSession.sparkContext.broadcast(offsets_of(sizes))
-    list_count = len(sizes)
+    list_count, shard_rows = len(sizes), math.ceil(sizes.sum() / math.ceil(sizes.sum() / block_rows))
 
     def place(batch: pa.RecordBatch) -> Iterator[Columns]:
         lists = batch["list"].to_numpy()
         start, end = starts.value[lists], starts.value[lists + 1]
-        yield {"shard": (start + batch["draw"].to_numpy() % (end - start)) // block_rows}
+        yield {"shard": (start + batch["draw"].to_numpy() % (end - start)) // shard_rows}
 
     def route(batch: pa.RecordBatch) -> Iterator[Columns]:
         for chunk in row_chunks(len(batch), list_count):
             rows, lists = choose_lists(to_matrix(batch[chunk]["vector"]).astype(np.float64))
-            owners, shards = expand_ranges(starts.value[lists] // block_rows, -(-starts.value[lists + 1] // block_rows))
+            owners, shards = expand_ranges(starts.value[lists] // shard_rows, -(-starts.value[lists + 1] // shard_rows))
             rows, lists = rows[owners], lists[owners].astype(np.int32)
             visits = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(shards, prepend=-1))
             by_visit = nest(np.append(visits, len(lists)), lists)

@@ -202,5 +202,8 @@ def search_multi_index(
         _nearest_cells, codebooks=index.codebooks, cell_sizes=index.cell_sizes, min_cells=cells, min_entries=k + 1
     )
     block_rows = block_rows or math.ceil(BLOCK_VALUES / asked.dimension)
-    matches = probe(index.entries.rows, index.cell_sizes, asked.rows, choose, partial(_rerank, k=k), _MATCH, block_rows)
+    # Spark sizes tasks by bytes, but a query is small and its traversal is not.
+    tasks = max(math.ceil(asked.size / block_rows), queries.sparkSession.sparkContext.defaultParallelism)
+    dealt = asked.rows.repartition(tasks, "vec_id")
+    matches = probe(index.entries.rows, index.cell_sizes, dealt, choose, partial(_rerank, k=k), _MATCH, block_rows)
     return Neighbours(_top(matches, k).select(*columns), cells, reached)
