@@ -13,6 +13,7 @@ from trialmart.operators.joins import lookup
 from trialmart.operators.ordering import number_rows
 from trialmart.sources.scratch import materialize, materialize_measured
 
+_STOPS = ".!?。！？"
 _MARKS = r"^(?:\h*+>)*+"
 # A line such as "On Monday, Sam wrote:" directly above a quotation that is nested deeper than the line itself.
 _ATTRIBUTION = r"(?m)^((?:\h*+>)*+).*(?:wrote|writes|said|schrieb|a écrit|escribió)\h?:\h*\n(?=(?:\1\h*\n)?\1\h*>)"
@@ -37,15 +38,17 @@ def _blocks(messages: DataFrame) -> DataFrame:
 
 def _passages(block: Column) -> Column:
     """The `level`, `digest` and number of `letters` of each sentence and each line of a block."""
-    text = F.lower(block["text"])
-    pieces = F.array_union(F.split(text, r"[.!?]\s|[。！？]|\n\h*\n"), F.split(text, "\n"))
-    bare = F.transform(pieces, lambda piece: F.regexp_replace(piece, r"[^a-z\p{L}\p{N}]+", ""))
-    return F.transform(
-        F.array_remove(F.array_distinct(bare), ""),
-        lambda piece: F.struct(
-            block["level"].alias("level"), F.xxhash64(piece).alias("digest"), F.length(piece).alias("letters")
-        ),
-    )
+
+    def pieces(bare: Column) -> Column:
+        sentences = F.transform(F.split(bare, rf"[{_STOPS}]|\n\n"), lambda sentence: F.replace(sentence, F.lit("\n")))
+        return F.array_remove(F.array_union(sentences, F.split(F.regexp_replace(bare, f"[{_STOPS}]", ""), "\n")), "")
+
+    def described(piece: Column) -> Column:
+        digest, letters = F.xxhash64(piece).alias("digest"), F.length(piece).alias("letters")
+        return F.struct(block["level"].alias("level"), digest, letters)
+
+    bare = F.regexp_replace(F.replace(F.lower(block["text"]), F.lit(" ")), rf"[^a-z\n{_STOPS}\p{{L}}\p{{N}}]+", "")
+    return F.transform(F.transform(F.array(bare), pieces)[0], described)
 
 
 def _parse(messages: DataFrame) -> DataFrame:
