@@ -113,6 +113,12 @@ def test_a_group_opens_only_its_own_files(spark, tmp_path):
     assert rows_of(pages.where(F.col("file_name").between("page_0.json", "page_1.json"))) == [("page_1.json", "[]")]
 
 
+def test_pages_can_lie_in_subfolders(spark, tmp_path):
+    write_page_folder(tmp_path / "a", {"page_1.json": []})
+    write_page_folder(tmp_path / "b", {"page_2.json": "", "other.json": ""})
+    assert rows_of(read_pages(spark, f"{tmp_path}/*")) == [("page_1.json", "[]"), ("page_2.json", "")]
+
+
 def test_pages_that_land_out_of_order_give_the_same_tables(spark, example, store, tmp_path):
     folder = write_page_folder(tmp_path / "pages", {"page_0002.json": PAGES["page_0002.json"]})
     follow_pages(folder, store).awaitTermination()

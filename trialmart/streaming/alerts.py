@@ -4,8 +4,10 @@ Stateful operators have no map-side combining, so a trial that floods the feed w
 Rows are therefore salted before they reach one.
 """
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,16 @@ def _once(rows: DataFrame) -> DataFrame:
     return salted.dropDuplicates().drop("salt").dropDuplicates()
 
 
+def _combined(rows: DataFrame) -> DataFrame:
+    """Drop copies that lie close together, without state or a shuffle. Spark splits no hot key in a stream's join."""
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(combine, rows.schema)
+
+
 def stop_alerts(records: DataFrame, trials: DataFrame) -> DataFrame:
     """One row per trial that is stored as active and per stopped status that a record reports for it."""
     reports = records.where(is_filled(fields.NCT_ID) & F.col(fields.OVERALL_STATUS).isin(*STOPPED_STATUSES)).select(
@@ -38,7 +50,7 @@ def stop_alerts(records: DataFrame, trials: DataFrame) -> DataFrame:
         "nct_id", F.col("overall_status").alias("stored_status"), "phase", "enrollment_count"
     )
     # Only reports that raise an alert are remembered. The trial's details may change, and stay out of the state.
-    return _once(reports.join(active, "nct_id", "left_semi")).join(active, "nct_id")
+    return _once(_combined(reports).join(active, "nct_id", "left_semi")).join(active, "nct_id")
 
 
 def refetches(
