@@ -52,6 +52,15 @@ def test_offending_sentences_are_located_anywhere_in_a_very_long_text(spark, mod
     assert row.score > 0.9
 
 
+def test_length_alone_does_not_make_a_text_toxic(spark, sample_dir):
+    docs, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    fitted = fit_toxicity(docs, labels.where(~queries.held_out()))
+    clean = docs.join(labels.where("toxic = 0").where(~queries.held_out()), "doc_id").orderBy("doc_id")
+    book = "\n".join(row.text for row in clean.collect())
+    assert len(book) > 500_000
+    assert score_toxicity(documents(spark, [(1, book)]), fitted).first().score < 0.5
+
+
 def test_a_score_is_the_noisy_or_of_its_sentences(spark, model):
     [row] = score_toxicity(documents(spark, [(1, "Ea ou. Snarvel!\n\n12.\nAn er? Ly")]), model, 0).collect()
     assert len(row.offences) == 4

@@ -1,8 +1,9 @@
 """Toxicity by multiple-instance learning: learn from labels of documents which of their sentences offend.
 
 A logistic model gives each sentence the probability that it offends, and a document is toxic unless none of
-its sentences does (noisy-or; Viola, Platt and Zhang, 2005). One bad sentence therefore counts as much in a book
-as in a comment, and the same scores say where it is.
+its sentences does (noisy-or; Viola, Platt and Zhang, 2005). One plainly bad sentence therefore condemns even a book,
+and the same scores say where it is. Thousands of faint suspicions would do so too, so in a long text each sentence
+starts from lower odds.
 """
 
 from collections.abc import Iterator
@@ -22,6 +23,8 @@ from trialmart.llm.workers import share_library
 FEATURE_BITS = 20
 # A word is described by itself and by its beginnings of these lengths, which its inflections share.
 STEM_LENGTHS = (3, 5, 7)
+# In a text of more sentences than this, the odds of each fall with the square root of their number.
+SHORT_TEXT_SENTENCES = 64
 
 _STOPS = [ord(mark) for mark in ".!?"]
 _BREAKS = [ord(mark) for mark in "\n。！？"]
@@ -57,9 +60,18 @@ def _sentences(block: Block) -> _Sentences:
     return _Sentences(block.rows[passages], starts + shift, ends + shift, word_counts, features)
 
 
-def _hazards(word_scores: np.ndarray, word_counts: np.ndarray, bias: float) -> np.ndarray:
+def _evidence(word_scores: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(word_scores, offsets_of(word_counts)[:-1], dtype=np.float64)
+
+
+def _length_discounts(rows: np.ndarray) -> np.ndarray:
+    """For each sentence, given the text that each is in, how far that text's length lowers its log-odds."""
+    return np.log(np.maximum(np.bincount(rows) / SHORT_TEXT_SENTENCES, 1))[rows] / 2
+
+
+def _hazards(log_odds: np.ndarray) -> np.ndarray:
     """For each sentence, minus the logarithm of the probability that it is harmless. Noisy-or adds these up."""
-    return np.logaddexp(0, np.add.reduceat(word_scores, offsets_of(word_counts)[:-1], dtype=np.float64) + bias)
+    return np.logaddexp(0, log_odds)
 
 
 @dataclass(frozen=True)
@@ -71,16 +83,18 @@ class ToxicityModel:
 
     def assess(self, texts: list[bytes | None], sentence_threshold: float) -> pa.StructArray:
         """The score of each of at least one UTF-8 text, and its sentences that reach the threshold."""
-        hazards, offences = np.zeros(len(texts)), []
-        for found in map(_sentences, blocks(texts)):
-            by_sentence = _hazards(self.weights[found.features].sum(axis=0), found.word_counts, self.bias)
-            np.add.at(hazards, found.rows, by_sentence)
-            scores = -np.expm1(-by_sentence)
-            offences.append([part[scores >= sentence_threshold] for part in (*found[:3], scores)])
-        rows, *fields = map(np.concatenate, zip(*offences))
-        spans = pa.StructArray.from_arrays(fields, ["start", "end", "score"])
-        by_text = nest(offsets_of(np.bincount(rows, minlength=len(texts))), spans)
-        return pa.StructArray.from_arrays([-np.expm1(-hazards), by_text], ["score", "offences"])
+        weighed = [
+            (found.rows, found.starts, found.ends, _evidence(self.weights[found.features].sum(0), found.word_counts))
+            for found in map(_sentences, blocks(texts))
+        ]
+        rows, starts, ends, evidence = map(np.concatenate, zip(*weighed))
+        hazards = _hazards(evidence + self.bias - _length_discounts(rows))
+        scores, text_scores = -np.expm1(-hazards), -np.expm1(-np.bincount(rows, hazards, len(texts)))
+
+        offends = scores >= sentence_threshold
+        spans = pa.StructArray.from_arrays([starts[offends], ends[offends], scores[offends]], ["start", "end", "score"])
+        by_text = nest(offsets_of(np.bincount(rows[offends], minlength=len(texts))), spans)
+        return pa.StructArray.from_arrays([text_scores, by_text], ["score", "offences"])
 
 
 def _distinct_words(features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -109,12 +123,12 @@ def _fit(examples: Examples, l1: float, l2: float, steps: int) -> ToxicityModel:
         return ToxicityModel(weights, -np.inf)
 
     used, word_features = np.unique(features, return_inverse=True)
-    importance = examples.weights / examples.weights.min()
+    importance, discounts = examples.weights / examples.weights.min(), _length_discounts(rows)
 
     theta = np.append(np.zeros(len(used)), np.log(importance[toxic].sum() / importance[rows].sum()))
     momentum, energy = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        by_sentence = _hazards(theta[word_features].sum(axis=0)[words], word_counts, theta[-1])
+        by_sentence = _hazards(_evidence(theta[word_features].sum(0)[words], word_counts) + theta[-1] - discounts)
         by_text = np.bincount(rows, by_sentence, len(toxic)).clip(1e-6, 50)
         slopes = (importance * np.where(toxic, -1 / np.expm1(by_text), 1))[rows] * -np.expm1(-by_sentence)
         by_word = np.bincount(words, np.repeat(slopes, word_counts))
