@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from trialmart.functions.dates import date_precision, parse_partial_date, utc_date
-from trialmart.functions.json_text import array_elements, complete_object, read_exactly
+from trialmart.functions.json_text import array_elements, object_members, read_exactly
 from trialmart.functions.phases import highest_phase
 from trialmart.functions.ratios import percentage
 from trialmart.functions.text import clean_sponsor_name, lower_words, strip_white_space
@@ -113,7 +113,20 @@ def test_elements_keep_their_json_type(spark):
 def test_only_one_complete_object_is_accepted(spark):
     # The JSON here is corrupted on purpose.
     refused = ['{"a": 1', '{"a": 1} x', '{"a": 1},{}', '{"a": }', '"{}"', "[{}]", "null", "", None]
-    check(spark, complete_object, [(' {"a": null}\n', '{"a":null}'), *((text, None) for text in refused)])
+    accepted = [(' {"a": {"b": null}}\n', (('{"b":null}', False),)), ("{}", ((None, False),))]
+    check(spark, lambda text: object_members(text, "a"), [*accepted, *((text, None) for text in refused)])
+
+
+def test_members_tell_strings_from_the_values_that_they_spell(spark):
+    values = ["[1.50]", "{}", "12", "-3", "1e400", "true"]
+    cases = [
+        *((f'{{"b": {{"a": "x"}}, "a": {value}}}', (value, False)) for value in values),
+        *((f'{{"a" : "{value}"}}', (value, True)) for value in [*values, "", "null", "word"]),
+        ('{"\\u0061": "12"}', ("12", True)),
+        ('{"a": "1", "a": 2}', ("2", False)),
+        ('{"a": null}', (None, False)),
+    ]
+    check(spark, lambda text: object_members(text, "b", "a")["a"], cases)
 
 
 def test_numbers_keep_their_spelling(spark):

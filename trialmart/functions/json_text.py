@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_END_MARK = '["end of the enclosed document"]'
+_END_MARK = "end of the enclosed document"
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 
 # While a text is parsed, each number with a fraction or an exponent is a string that starts with this mark.
@@ -22,6 +22,9 @@ _FRACTION = rf"(?<=[\s:,\[]){_INTEGER}(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]}}
 _UP_TO_FRACTION = rf'\G((?:"{_STRING_CONTENT}"|[^"\d-]++|{_INTEGER}(?![.eE]))*+)({_FRACTION})'
 _MAYBE_FRACTION = r"[:,\[]\s*+-?\d++[.eE]"
 
+_LIKE_JSON = r"\A(?:[\[{\d-]|true|false)"
+_ESCAPED_LETTER = r"\\u00[4-7]"
+
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once per row, however often `use` mentions it."""
@@ -52,19 +55,19 @@ def read_exactly(text: Column, schema: str, options: dict[str, str] | None = Non
     return _bind(_marked(text), read)
 
 
-def _whole_document(text: Column, sql_type: str) -> Column:
+def _whole_document(text: Column, sql_type: str, ending: str) -> Column:
     """Parse text that is exactly one JSON value, else give null.
 
-    The text is enclosed in an array before an end mark, which is reached only if nothing is cut off
-    and nothing trails.
+    The text is enclosed in an array before `ending`, a value of the same type, which is reached only if
+    nothing is cut off and nothing trails.
     """
 
     def enclosed(document: Column) -> Column:
         return F.from_json(F.concat(F.lit("["), document, F.lit("]")), f"ARRAY<{sql_type}>", STRICT)
 
-    end_mark = enclosed(F.lit(_END_MARK))[0]
+    end_mark = enclosed(F.lit(ending))[0]
     return _bind(
-        enclosed(F.concat(_marked(text), F.lit(f",{_END_MARK}"))),
+        enclosed(F.concat(_marked(text), F.lit(f",{ending}"))),
         lambda values: F.when((F.size(values) == 2) & (F.get(values, 1) == end_mark), F.get(values, 0)),
     )
 
@@ -89,9 +92,28 @@ def outlined_type(value: Column) -> Column:
     )
 
 
-def complete_object(text: Column) -> Column:
-    """The text without its indentation if it is one complete JSON object, else null."""
-    return F.when(text.rlike(r"\A\s*\{"), _bind(_whole_document(text, "STRING"), _unmarked))
+def object_members(text: Column, *names: str) -> Column:
+    """A struct of the named members if the text is one complete JSON object, else null. Names are ASCII letters.
+
+    Each member has its `text` without indentation, null if it is absent or null, and says whether it `is_string`.
+    """
+    fields = f"STRUCT<{', '.join(f'{name}: STRING' for name in names)}>"
+
+    def describe(members: Column, name: str) -> Column:
+        value = members[name]
+        # The text is parsed a second time only if a value that reads like JSON may have stood in quotes.
+        maybe_quoted = text.rlike(rf'"{name}"\s*+:\s*+"') | text.rlike(_ESCAPED_LETTER)
+        is_string = (
+            F.when(value.isNull() | value.startswith(_NUMBER_MARK), False)
+            .when(~F.left(value, F.lit(5)).rlike(_LIKE_JSON), True)
+            .when(maybe_quoted, F.from_json(outline(text), fields)[name] == "")
+            .otherwise(False)
+        )
+        as_written = F.replace(_unmarked(value), F.lit(_NUMBER_MARK))
+        return F.struct(as_written.alias("text"), is_string.alias("is_string")).alias(name)
+
+    parsed = F.when(text.rlike(r"\A\s*\{"), _whole_document(text, fields, f'{{"{names[0]}": "{_END_MARK}"}}'))
+    return _bind(parsed, lambda found: F.when(found.isNotNull(), F.struct(*(describe(found, name) for name in names))))
 
 
 def array_elements(text: Column) -> Column:
@@ -111,4 +133,4 @@ def array_elements(text: Column) -> Column:
         outlines = F.from_json(outline(_marked(text)), "ARRAY<STRING>", STRICT)
         return F.when(only_objects, elements).otherwise(F.zip_with(elements, outlines, as_json))
 
-    return F.transform(_bind(_whole_document(text, "ARRAY<STRING>"), restore_quotes), _unmarked)
+    return F.transform(_bind(_whole_document(text, "ARRAY<STRING>", f'["{_END_MARK}"]'), restore_quotes), _unmarked)

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trialmart.functions.json_text import array_elements, complete_object, outline, read_exactly
+from trialmart.functions.json_text import array_elements, object_members
 from trialmart.functions.ratios import total
 from trialmart.functions.text import is_filled
 from trialmart.ingest.validation import readable_id
@@ -37,18 +37,17 @@ def open_envelopes(log: DataFrame) -> DataFrame:
 
     Studies that are absent or no array count as none, and a total that is absent or no integer as 0.
     """
-    document = F.col("document")
-    checked = with_evaluated(log, "document", F.when(F.col("http_status") == 200, complete_object(F.col("body"))))
-    opened = with_evaluated(checked, "envelope", read_exactly(document, RESPONSE_ENVELOPE))
 
-    studies = F.col("envelope.studies")
-    quoted = document.contains('"studies":"') & (F.from_json(outline(document), RESPONSE_ENVELOPE)["studies"] == "")
-    return opened.select(
+    def unquoted(name: str) -> Column:
+        return F.when(~F.col("envelope")[name]["is_string"], F.col("envelope")[name]["text"])
+
+    envelope = F.when(F.col("http_status") == 200, object_members(F.col("body"), *RESPONSE_ENVELOPE))
+    return with_evaluated(log, "envelope", envelope).select(
         *_REQUEST,
-        document.isNotNull().alias("succeeded"),
-        F.when(studies.startswith("[") & ~quoted, studies).otherwise(_NO_STUDIES).alias("studies"),
-        F.coalesce("envelope.totalCount", F.lit(0)).alias("total_count"),
-        F.col("envelope.nextPageToken").alias("next_page_token"),
+        F.col("envelope").isNotNull().alias("succeeded"),
+        F.when(unquoted("studies").startswith("["), unquoted("studies")).otherwise(_NO_STUDIES).alias("studies"),
+        F.coalesce(unquoted("totalCount").try_cast("bigint"), F.lit(0)).alias("total_count"),
+        F.col("envelope.nextPageToken.text").alias("next_page_token"),
     )
 
 

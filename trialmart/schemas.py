@@ -25,8 +25,8 @@ STUDY = """
     hasResults BOOLEAN
 """
 
-# `studies` stays JSON text, so that unknown keys survive and one mistyped study cannot spoil the rest.
-RESPONSE_ENVELOPE = "studies STRING, nextPageToken STRING, totalCount BIGINT"
+# The members of a response. All are read as text, so that unknown keys survive and a mistyped value spoils no other.
+RESPONSE_ENVELOPE = ("studies", "nextPageToken", "totalCount")
 
 DELIVERIES = {
     "api_responses": """
