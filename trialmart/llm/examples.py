@@ -29,39 +29,44 @@ def _draw(candidates: DataFrame, class_sizes: dict[Any, int], count: int) -> lis
     return candidates.where(scaled < 2 * count + 50).orderBy(scaled, "doc_id").take(count)
 
 
+def _with_ids(rows: DataFrame, ids: list) -> DataFrame:
+    """The rows of some drawn ids, whose number `max_rows` bounds."""
+    wanted = pa.table({"doc_id": pa.array(ids, to_arrow_type(rows.schema["doc_id"].dataType))})
+    return rows.join(F.broadcast(rows.sparkSession.createDataFrame(wanted)), "doc_id", "left_semi")
+
+
+def _longest_texts(docs: DataFrame) -> DataFrame:
+    sized = F.struct(F.nvl(F.octet_length("text"), F.lit(0)).alias("size"), F.col("text").cast("binary").alias("text"))
+    return docs.groupBy("doc_id").agg(F.max(sized).alias("longest")).select("doc_id", "longest.*")
+
+
 def sample_examples(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, seed: int) -> Examples:
     """Draw at most `max_rows` texts of at most `max_bytes` in all, with an equal allowance for each label.
 
     `docs` has `doc_id` and `text`, and `labels` has `doc_id` and `label`. Rows without an id or a label are not
     drawn, nor is a text larger than its label's allowance. A repeated id counts once, with its highest label
-    and its longest text.
+    and its longest text. The draw needs only ids, so the texts of the corpus are scanned once.
     """
-    sizes = docs.groupBy("doc_id").agg(F.max(F.coalesce(F.octet_length("text"), F.lit(0))).alias("size"))
     known = labels.where(F.col("label").isNotNull()).groupBy("doc_id").agg(F.max("label").alias("label"))
     draw = F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5
-    candidates = materialize(sizes.join(known, "doc_id").withColumn("draw", draw))
+    candidates = materialize(docs.select("doc_id").distinct().join(known, "doc_id").withColumn("draw", draw))
     class_sizes = dict(candidates.groupBy("label").count().take(MAX_CLASSES + 1))
     if len(class_sizes) > MAX_CLASSES:
         raise ValueError(f"expected at most {MAX_CLASSES} different labels")
     if not class_sizes:
         return Examples([], [], np.zeros(0))
 
+    drawn = _draw(candidates, class_sizes, max_rows)
+    fetched = materialize(_longest_texts(_with_ids(docs, [row.doc_id for row in drawn])))
+    size_of = dict(fetched.select("doc_id", "size").collect())
     label_of, taken, spent = {}, defaultdict(int), defaultdict(int)
-    for row in _draw(candidates, class_sizes, max_rows):
-        if spent[row.label] + row.size <= max_bytes // len(class_sizes):
+    for row in drawn:
+        if spent[row.label] + size_of[row.doc_id] <= max_bytes // len(class_sizes):
             label_of[row.doc_id] = row.label
             taken[row.label] += 1
-            spent[row.label] += row.size
-
-    ids = pa.array(list(label_of), to_arrow_type(docs.schema["doc_id"].dataType))
-    chosen = docs.sparkSession.createDataFrame(pa.table({"doc_id": ids}))
-    texts = (
-        docs.join(F.broadcast(chosen), "doc_id", "left_semi")
-        .groupBy("doc_id")
-        .agg(F.max(F.struct(F.octet_length("text"), "text"))["text"].cast("binary").alias("text"))
-        .toArrow()
-        .sort_by("doc_id")
-    )
+            spent[row.label] += size_of[row.doc_id]
+
+    texts = _with_ids(fetched, list(label_of)).toArrow().sort_by("doc_id")
     chosen_labels = [label_of[doc_id] for doc_id in texts["doc_id"].to_pylist()]
     weights = np.array([class_sizes[label] / taken[label] for label in chosen_labels])
     return Examples(texts["text"].to_pylist(), chosen_labels, weights)
