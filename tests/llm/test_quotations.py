@@ -18,6 +18,11 @@ def quote(text: str, mark: str = "> ") -> str:
     return textwrap.indent(text, mark, lambda _: True)
 
 
+def reply(own: str, *quoted: str) -> str:
+    """A message that quotes the first of `quoted`, within that the second, and so on."""
+    return f"{quote(reply(*quoted))}\n{own}" if quoted else own
+
+
 def test_a_thread_is_rebuilt_from_its_quotations(spark):
     texts = [
         QUESTION,
@@ -70,6 +75,45 @@ def test_a_deep_chain_and_a_much_answered_post_come_back_exactly(spark, like_a_c
     assert all(row.reply_to == parents[row.sent] + 1 for row in rows[1:])
 
 
+def test_chats_with_repeated_turns_come_back_exactly(spark, like_a_cluster):
+    # Chat turns made up for the test.
+    chats = {
+        "story": ["Write a story.", "Part one.", "Continue.", "Part two.", "Continue.", "Part three."],
+        "echo": ["Again."] * 30,
+    }
+    rows = [
+        (channel, sent, "user", reply(*turns[sent::-1][:3]))
+        for channel, turns in chats.items()
+        for sent in range(len(turns))
+    ]
+    linked = link_replies(messages(spark, rows))
+    expected = {channel: "".join(f"<|user|>\n{turn}<|end|>\n" for turn in turns) for channel, turns in chats.items()}
+    assert dict(format_chats(linked).select("channel", "chat").collect()) == expected
+    assert all(row.depth == row.sent for row in linked.collect())
+
+
+def test_the_right_one_of_several_writers_is_answered(spark, like_a_cluster):
+    # Threads made up for the test: each message with the place of its parent.
+    opening = [("One.", None), ("Two.", None)]
+    signature = "Sent from a rather long and very common signature line."
+    threads = {
+        "nested": [*opening, (reply("Go.", "One."), 0), (reply("Go.", "Two."), 1), (reply("Go.", "One."), 0)]
+        + [(reply("Done.", "Go.", "Two."), 3), (reply("Fine.", "Go."), 4)],
+        "trimmed": [*opening, (reply("Go.", "One."), 0), (reply("Go. Be brief.", "Two."), 1)]
+        + [(reply("Done.", "Go.", "Two."), 3)],
+        "silent": [("Go.", None), *opening, ("Go.", 1), (reply("Go.", "Two."), 2), (reply("Done.", "Go.", "One."), 3)],
+        "inner": [("Go.", None), ("Go.", None), ("Why?", 1), ("Go.", None), (reply("Because.", "Why?", "Go."), 2)],
+        "signed": [("Thanks.", None), (signature, None), (f"Solved.\nThanks.\n{signature}", None)]
+        + [(f"Hello.\n{signature}", None), (reply("Welcome.", f"Thanks.\n{signature}"), 2)],
+        "scattered": [*opening, ("One. Two.", None), *opening, (reply("Three.", "One.\nTwo."), 2)],
+    }
+    rows = [(name, sent, "user", text) for name, thread in threads.items() for sent, (text, _) in enumerate(thread)]
+    linked = link_replies(messages(spark, rows)).orderBy("message_no").collect()
+    places = {row.message_no: row.sent for row in linked}
+    found = {name: [places.get(row.reply_to) for row in linked if row.channel == name] for name in threads}
+    assert found == {name: [parent for _, parent in thread] for name, thread in threads.items()}
+
+
 def test_odd_rows(spark):
     long_text = "\n".join(f"Line {number}." for number in range(20_000))
     interleaved = "\n".join(f"> {line}\nNo." for line in long_text.splitlines())

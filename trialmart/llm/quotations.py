@@ -2,15 +2,17 @@
 
 Each message is split into its own words and its quotations, level by level of `>`. The sentences and lines of
 both are normalised and hashed, which survives re-wrapping and partial quoting, and a join on those hashes leads
-from each quoted level to the message that first said it. The links form reply trees, which become conversations
-without the quotations. Everything is done with built-in functions.
+from each quoted level to the message that said it. Words that several messages said are traced by a sweep over
+their writers in order of time. The links form reply trees, which become conversations without the quotations.
+Everything is done with built-in functions.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmart.operators.joins import lookup
-from trialmart.operators.ordering import number_rows
+from trialmart.operators.ordering import number_rows, running_totals_per_key
+from trialmart.operators.rows import union_all
 from trialmart.sources.scratch import materialize, materialize_measured
 
 _STOPS = ".!?。！？"
@@ -36,8 +38,13 @@ def _blocks(messages: DataFrame) -> DataFrame:
     )
 
 
+def _bare(block: Column) -> Column:
+    text = F.regexp_replace(F.replace(F.lower(block["text"]), F.lit(" ")), rf"[^a-z\n{_STOPS}\p{{L}}\p{{N}}]+", "")
+    return F.struct(block["level"].alias("level"), text.alias("text"))
+
+
 def _passages(block: Column) -> Column:
-    """The `level`, `digest` and number of `letters` of each sentence and each line of a block."""
+    """The `level`, `digest` and number of `letters` of each sentence and each line of a bare block."""
 
     def pieces(bare: Column) -> Column:
         sentences = F.transform(F.split(bare, rf"[{_STOPS}]|\n\n"), lambda sentence: F.replace(sentence, F.lit("\n")))
@@ -47,25 +54,43 @@ def _passages(block: Column) -> Column:
         digest, letters = F.xxhash64(piece).alias("digest"), F.length(piece).alias("letters")
         return F.struct(block["level"].alias("level"), digest, letters)
 
-    bare = F.regexp_replace(F.replace(F.lower(block["text"]), F.lit(" ")), rf"[^a-z\n{_STOPS}\p{{L}}\p{{N}}]+", "")
-    return F.transform(F.transform(F.array(bare), pieces)[0], described)
+    return F.transform(pieces(block["text"]), described)
+
+
+def _wordings(blocks: Column) -> Column:
+    """One more passage for the whole wording of each level of bare blocks. It is marked by having no `letters`."""
+
+    def wording(level: Column) -> Column:
+        text = F.array_join(F.filter(blocks, lambda block: block["level"] == level)["text"], "")
+        digest = F.xxhash64(F.lit(">"), F.regexp_replace(text, rf"[\n{_STOPS}]", ""))
+        return F.struct(level.alias("level"), digest.alias("digest"), F.lit(0).alias("letters"))
+
+    worded = F.filter(blocks, lambda block: block["text"].rlike(rf"[^\n{_STOPS}]"))
+    return F.transform(F.array_distinct(worded["level"]), wording)
 
 
 def _parse(messages: DataFrame) -> DataFrame:
     def trimmed(block: Column) -> Column:
         return F.when(block["level"] == 0, F.nullif(F.btrim(block["text"], F.lit(" \t\n")), F.lit("")))
 
+    def passages(bare: Column) -> Column:
+        return F.concat(F.flatten(F.transform(bare, _passages)), _wordings(bare))
+
     return _blocks(messages).select(
         *messages.drop("text").columns,
         F.array_join(F.transform("blocks", trimmed), "\n\n").alias("text"),
         F.array_max("blocks.level").alias("quote_levels"),
-        F.flatten(F.transform("blocks", _passages)).alias("passages"),
+        F.transform(F.array(F.transform("blocks", _bare)), passages)[0].alias("passages"),
     )
 
 
-def _replies(parsed: DataFrame, min_share: float) -> DataFrame:
-    """Each `message_no` that has a parent, with that parent as `reply_to`. A parent is always the earlier one."""
-    passages = parsed.select("channel", "message_no", F.inline("passages"))
+def _quoted_levels(passages: DataFrame, min_share: float) -> DataFrame:
+    """One row per `message_no` and quoted `level`. If the level counts, `original` is where its words first stood.
+
+    That is its source if it `is_certain`. `subject` is alike for quotations of the same words, and `nested` is the
+    subject of the next level. Of the levels that count, this is number `step`, and `remaining` go from here inwards.
+    `child` is the message that answered the level, where that is certain.
+    """
     # One row per passage, so that a greeting that everybody writes and quotes does not pair them all.
     originals = (
         passages.where("level = 0")
@@ -75,23 +100,103 @@ def _replies(parsed: DataFrame, min_share: float) -> DataFrame:
     votes = (
         lookup(passages.where("level > 0"), originals, ["channel", "digest"], "left")
         .groupBy("message_no", "level", F.expr("if(writer < message_no, writer, NULL) AS original"))
-        .agg(F.expr("sum(if(sole, letters, 0)) AS telling"), F.expr("sum(letters) AS letters"))
+        .agg(
+            F.expr("sum(if(sole, letters, 0)) AS telling"),
+            F.expr("sum(letters) AS letters"),
+            F.expr("max(if(letters = 0, digest, NULL)) AS wording"),
+        )
     )
-    sources = (
+    merit = "struct(original IS NOT NULL, wording IS NOT NULL, telling, letters, original)"
+    levels = (
         votes.repartition("message_no")
         .groupBy("message_no", "level")
         .agg(
-            F.expr("max_by(original, struct(original IS NOT NULL, telling, letters, original)) AS reply_to"),
+            F.expr(f"max({merit}) AS best"),
             F.expr("sum(letters) FILTER (WHERE original IS NOT NULL) / sum(letters) AS share"),
+            F.max("wording").alias("wording"),
         )
-        .where(F.col("share") >= min_share)
+        .withColumn("original", F.when(F.col("share") >= min_share, F.col("best.original")))
+        .withColumns({"is_certain": F.col("best.telling") > 0, "subject": F.nvl("original", "wording")})
     )
-    # Each level also says whom the level above it answered, in case that message's own quotation is gone.
-    quoted_above = F.lag("reply_to").over(Window.partitionBy("message_no").orderBy("level"))
-    child = F.nvl(quoted_above, "message_no")
-    links = sources.select(child.alias("child"), quoted_above.isNull().alias("own"), "reply_to")
-    parent = F.expr("max_by(reply_to, struct(own, reply_to)) AS reply_to")
-    return links.where("reply_to < child").groupBy(F.col("child").alias("message_no")).agg(parent)
+    inwards = Window.partitionBy("message_no").orderBy("level")
+    outer = inwards.rowsBetween(Window.unboundedPreceding, -1)
+    above = F.last(F.when(F.col("original").isNotNull(), F.struct("original", "is_certain")), True).over(outer)
+    passed = F.count("original").over(outer)
+    return levels.select(
+        *levels.drop("best", "share", "wording").columns,
+        F.lead("subject").over(inwards).alias("nested"),
+        F.lead("original").over(inwards).alias("nested_original"),
+        (F.row_number().over(inwards) == 1).alias("is_outermost"),
+        (passed + 1).alias("step"),
+        (F.count("original").over(Window.partitionBy("message_no")) - passed).alias("remaining"),
+        F.when(above.isNull(), F.col("message_no")).when(above["is_certain"], above["original"]).alias("child"),
+    )
+
+
+def _latest_writers(quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """For each quoted passage, the last `writer` before `child` in each of up to three queues.
+
+    One holds all its writers (null), one those who answered the nested subject, and one those who quote nothing (0).
+    A running count of a queue's writers tells which was the last, so writers and quotations are never paired up.
+    """
+    keys = ["channel", "digest", "queue"]
+    writers = written.withColumn("queue", F.expr("explode(array(NULL, nvl(answered, 0)))"))
+    seekers = quoted.withColumn("queue", F.expr("explode(nvl2(nested, array(NULL, nested, 0), array(NULL)))"))
+    events = writers.selectExpr(*keys, "writer AS time", "writer").unionByName(
+        seekers.selectExpr(*keys, "child AS time", "message_no", "level"), allowMissingColumns=True
+    )
+    order = ["time", F.asc_nulls_first("writer"), "message_no", "level"]
+    swept = running_totals_per_key(events, keys, order, nth=F.expr("nvl2(writer, 1, 0)"))
+    numbered = swept.where("writer IS NOT NULL").select(*keys, "nth", "writer")
+    found = lookup(swept.where("writer IS NULL").drop("writer"), numbered, [*keys, "nth"])
+    return found.select("message_no", "level", "writer")
+
+
+def _choose_writers(levels: DataFrame, passages: DataFrame, answers: DataFrame) -> DataFrame:
+    """The source `reply_to` of each of the `levels`, whose words several messages may have written."""
+    keys = ["message_no", "level"]
+    quoted = materialize(lookup(passages.where("level > 0"), levels.select(*keys, "child", "nested"), keys))
+    said = passages.where("level = 0").selectExpr("channel", "digest", "message_no AS writer")
+    said = lookup(said, quoted.select("channel", "digest").distinct(), ["channel", "digest"]).distinct()
+    written = materialize(lookup(said, answers, ["writer"], "left"))
+
+    named = _latest_writers(quoted, written).union(levels.select(*keys, "original")).distinct()
+    # A candidate is credited with every passage that it wrote, also those that somebody repeated after it.
+    credits = lookup(quoted.join(named, keys), written.drop("channel"), ["digest", "writer"])
+    scores = credits.groupBy(*keys, "writer", "answered").agg(
+        F.sum("letters").alias("letters"), F.expr("bool_or(letters = 0) AS is_whole")
+    )
+    most_letters = F.max("letters").over(Window.partitionBy(*keys))
+    scores = scores.withColumn("wrote_most", F.col("is_whole") | (F.col("letters") == most_letters))
+    fit = """CASE WHEN nested IS NULL THEN 0 WHEN answered = nested THEN 2
+        WHEN answered IS NULL AND writer > nvl(nested_original, 0) THEN 1 ELSE 0 END"""
+    best = F.expr(f"max_by(writer, struct(writer < child, wrote_most, {fit}, is_whole, writer)) AS reply_to")
+    return scores.join(levels, keys).groupBy(*keys, "step", "child").agg(best)
+
+
+def _replies(parsed: DataFrame, min_share: float) -> DataFrame:
+    """Each `message_no` that has a parent, with that parent as `reply_to`. A parent is always the earlier one."""
+    passages = parsed.select("channel", "message_no", F.inline("passages"))
+    levels = materialize(_quoted_levels(passages, min_share))
+    answers = levels.where("is_outermost").selectExpr("message_no AS writer", "subject AS answered")
+    reaches = levels.where("is_outermost").selectExpr("message_no AS child", "remaining AS reach")
+    counted = levels.where("original IS NOT NULL")
+
+    # Each level also says whom the level above it answered, in case that message's own quotation is gone. Its source
+    # precedes that message, so a level in doubt waits for the one above, and is skipped if that quotes as deep itself.
+    links, ready = [], counted.where("child IS NOT NULL")
+    while True:
+        links.append(ready.where("is_certain").selectExpr("child", "step", "original AS reply_to"))
+        doubtful = lookup(ready.where("NOT is_certain"), reaches, ["child"], "left")
+        doubtful, count = materialize_measured(doubtful.where("step = 1 OR remaining > nvl(reach, 0)"), F.count("*"))
+        if not count:
+            break
+        chosen = materialize(_choose_writers(doubtful, passages, answers))
+        links.append(chosen.select("child", "step", "reply_to"))
+        below = chosen.selectExpr("message_no", "step + 1 AS step", "reply_to AS child")
+        ready = counted.where("child IS NULL").drop("child").join(below, ["message_no", "step"])
+    parent = F.expr("max_by(reply_to, struct(step = 1, reply_to)) AS reply_to")
+    return union_all(links).where("reply_to < child").groupBy(F.col("child").alias("message_no")).agg(parent)
 
 
 def _find_roots(messages: DataFrame) -> DataFrame:
@@ -118,8 +223,10 @@ def link_replies(messages: DataFrame, *, min_share: float = 0.25) -> DataFrame:
     (from 0, by depth and then by time, so a reply always follows what it answers).
 
     Quotations are looked up in their own channel. A level counts if at least `min_share` of it is found in earlier
-    messages, and is credited to the one that alone wrote most of it, else to the first that wrote most of it; ties
-    go to the later. A message answers its outermost level that counts, and without one starts a conversation.
+    messages. It is credited to a message with just that wording, else to the one that alone wrote most of it. Where
+    several wrote the words, the latest writers of each passage are compared with the first: by how much of the level
+    they wrote, then by whether they answered what the next level quotes, then by wording; ties go to the later. A
+    message answers its outermost level that counts, and without one starts a conversation.
 
     Null is a channel like any other and the earliest time. Equal times are ordered by role and text. A null text is
     empty, and a repeated row is another message.
