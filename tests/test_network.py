@@ -8,6 +8,7 @@ from tests.builders import arrow_rows, frame, rows_of, run_sql, tables
 from trialmart.catalog import sql_definition
 from trialmart.network import partnerships, queries
 from trialmart.operators import graph
+from trialmart.operators.communities import _absorb_fragments
 from trialmart.operators.page_rank import page_rank
 from trialmart.sources.scratch import materialize_measured
 
@@ -127,6 +128,23 @@ def test_every_partnership_of_a_consortium_counts_without_being_listed(spark, si
     assert rows_of(found.groupBy("strength").count()) == [(side, 2 * side)]
 
 
+@pytest.mark.parametrize(("attachment", "joins"), [(0.125, True), (0.126, False), (0.0, True)])
+def test_a_fragment_counts_its_ties_in_a_circle_of_many_communities(spark, attachment, joins):
+    # The host takes 5 of the fragment's weight of 40, but only with the circle in which it is the lightest of 36.
+    fragment, host, aide, crowd = 0, 1, 2, range(10, 45)
+    seats = [(fragment, circle, False, True, 1.0) for circle in ("pair", "wide")]
+    seats += [(host, "pair", True, False, 4.99), (aide, "wide", True, False, 0.01)]
+    seats += [(node, "wide", True, False, 1.0) for node in crowd]
+    nodes = [(fragment, 40.0, fragment), (host, 50.0, host), (aide, 1.0, host), *((node, 1.0, node) for node in crowd)]
+    circles = frame(spark, "node BIGINT, circle STRING, is_member BOOLEAN, is_tied BOOLEAN, mass DOUBLE", seats)
+    state = frame(spark, "node BIGINT, volume DOUBLE, community BIGINT", nodes)
+
+    found = dict(_absorb_fragments(circles, state, 0.0, attachment).select("node", "community").collect())
+
+    assert (found[fragment] == found[host]) == joins
+    assert all(found[node] == node for node in crowd)
+
+
 def test_closest_competitors_equal_a_full_comparison(spark, messy_dir):
     studied = f"FROM ({sql_definition('leads')}) JOIN ({sql_definition('studied_conditions')}) USING (nct_id)"
     listed = run_sql(messy_dir, f"SELECT sponsor_id, list(DISTINCT condition_id) {studied} GROUP BY ALL")

@@ -7,6 +7,7 @@ pull of a community on a node, in work that is linear in the rows however large
 """
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,15 +73,29 @@ def _absorb_fragments(circles: DataFrame, state: DataFrame, crowding: float, att
     """Merge each community into a larger one that takes the share `attachment` of its weight beyond chance.
 
     The community of a hub takes a large share of everyone's weight, but no more than its size explains.
+
+    Every tie counts, yet the communities of a circle are not paired up. One that is not among a circle's heaviest
+    `2 / attachment` takes at most the share `attachment / 2` of anybody's weight there. A host must therefore earn
+    the other half where it is among them, which few can, and the ties to those few are then summed in full.
     """
     labels = state.select("node", "community")
     seats, volumes = lookup(circles, labels, ["node"]), state.groupBy("community").agg(F.round(F.sum("volume"), 9))
-    pulls = _pulls_elsewhere(seats, _totals(seats, F.col("mass")), 0)
-    ties = pulls.groupBy("community", "option").sum("pull").toDF("src", "dst", "tie")
-    sized = lookup(lookup(ties, volumes.toDF("src", "own"), ["src"]), volumes.toDF("dst", "other"), ["dst"])
+    totals = _totals(seats, F.col("mass")).toDF("circle", "dst", "total")
+    stakes = seats.where("is_tied").groupBy("circle", "community").sum("mass").toDF("circle", "src", "mass")
+    tie = F.expr("sum(mass * total) AS tie")
     excess = F.round(F.col("tie") / F.col("own") - crowding * F.col("other"), 9)
+
+    heaviest = totals
+    if attachment > 0:
+        heaviest = top_per_key(totals, ["circle"], [F.desc("total"), "dst"], math.ceil(2 / attachment), "rank")
+    ties = lookup(stakes, heaviest, ["circle"]).where("src != dst").groupBy("src", "dst").agg(tie)
+    sized = lookup(lookup(ties, volumes.toDF("src", "own"), ["src"]), volumes.toDF("dst", "other"), ["dst"])
+    larger = sized.where("other > own OR (other = own AND dst < src)")
+    candidates = materialize(larger.where(excess >= attachment / 2 - 1e-9).drop("tie"))
     hosts = materialize(
-        sized.where("other > own OR (other = own AND dst < src)")
+        lookup(lookup(stakes, candidates, ["src"]), totals, ["circle", "dst"])
+        .groupBy("src", "dst", "own", "other")
+        .agg(tie)
         .where(excess >= attachment)
         .groupBy("src")
         .agg(F.max_by("dst", F.struct(excess, -F.col("dst"))).alias("dst"))
