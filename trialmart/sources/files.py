@@ -38,6 +38,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The name under which Arrow finds a path in the executors' Python workers."""
+    scheme, _, rest = qualified(spark, path).partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -79,13 +85,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_file(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Create a small file that appears whole or not at all. Raises FileExistsError if the name is taken."""
     unfinished = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.tmp")
     system, location = _locate(spark, unfinished)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content.encode("utf-8") if isinstance(content, str) else content)
     finally:
         stream.close()
     if system.getUri().getScheme() != "file":
@@ -154,7 +160,7 @@ def new_edition(spark: SparkSession, root: str, name: str) -> Iterator[str]:
         raise FileExistsError(f"{target} was not written by this job; choose another folder")
     with TemporaryFolder(spark, root, "_unfinished") as staging:
         yield f"{staging}/{name}"
-        create_text(spark, f"{staging}/{name}/{_EDITION_MARK}", "")
+        create_file(spark, f"{staging}/{name}/{_EDITION_MARK}", "")
         if exists(spark, target):
             make_folder(spark, f"{root}/_earlier")
             move(spark, target, f"{root}/_earlier/{name}-{uuid.uuid4().hex}")
@@ -170,8 +176,7 @@ def write_text_files(documents: DataFrame, folder: str) -> int:
     """
     spark = documents.sparkSession
     make_folder(spark, folder)
-    scheme, _, rest = qualified(spark, folder).partition(":")
-    root_uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+    root_uri = arrow_uri(spark, folder)
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(root_uri)

@@ -116,7 +116,7 @@ class Draft(Version):
         """Make everything written so far visible at once."""
         content = json.dumps({"segments": self.segments, "marks": self.marks}, indent=2, sort_keys=True)
         try:
-            files.create_text(self.spark, _commit_path(self.root, self.number), content)
+            files.create_file(self.spark, _commit_path(self.root, self.number), content)
         except FileExistsError as error:
             raise ConcurrentCommitError(f"version {self.number} of {self.root} already exists") from error
         return self.snapshot()

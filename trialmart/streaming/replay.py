@@ -27,7 +27,7 @@ class _Feed:
             dealt, lambda rows: rows.write.partitionBy("instalment").parquet(waiting), content_digest()
         )
         if not files.exists(self._spark, f"{watched}/_digest"):
-            files.create_text(self._spark, f"{watched}/_digest", digest)
+            files.create_file(self._spark, f"{watched}/_digest", digest)
         elif files.read_text(self._spark, f"{watched}/_digest") != digest:
             raise ValueError(f"{watched} holds the backfill of another table; choose another output folder")
         reader = self._spark.readStream.schema(table.schema).options(**ANY_FILE_AGE)
