@@ -1,32 +1,74 @@
 """Running the library's array code in Spark's Python workers."""
 
-import os
+import io
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from pathlib import Path
+from contextvars import Context
+from functools import lru_cache
+from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import Any
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trialmart.sources import files
+from trialmart.sources.scratch import scratch_path
+
 Columns = Mapping[str, Any]
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BYTES_PER_BATCH = 4 * 2**20
+
+
+def _add_sources(archive: zipfile.ZipFile, folder: Traversable, path: str) -> None:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            _add_sources(archive, entry, f"{path}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            archive.writestr(f"{path}/{entry.name}", entry.read_bytes())
+
+
+@lru_cache(maxsize=1)
+def _ship(context: SparkContext, spark: SparkSession) -> None:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        _add_sources(archive, resources.files("trialmart"), "trialmart")
+    # Executors that join later fetch the archive too, so it lies outside any scratch scope.
+    path = f"{Context().run(scratch_path, spark, 'trialmart')}.zip"
+    files.create_file(spark, path, content.getvalue())
+    context.addPyFile(path)
 
 
 def share_library(spark: SparkSession) -> None:
-    """Keep the workers' batches small, unless the session has chosen a size, and let them find the library.
+    """Ship the library to the executors, once, so that it need not be installed there."""
+    _ship(spark.sparkContext, spark)
 
-    They look for it where this process found it, if it is neither installed nor shipped to them.
-    """
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
-    environment = spark.sparkContext.environment
-    folders = [folder for folder in environment.get("PYTHONPATH", "").split(os.pathsep) if folder]
-    home = str(Path(__file__).resolve().parents[2])
-    if home not in folders:
-        environment["PYTHONPATH"] = os.pathsep.join([*folders, home])
+
+def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of a few megabytes, whatever size the session sends. None is empty."""
+    for batch in filter(len, batches):
+        step = max(len(batch) * _BYTES_PER_BATCH // max(batch.nbytes, 1), 1)
+        yield from (batch[start : start + step] for start in range(0, len(batch), step))
+
+
+def map_partitions(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
+) -> DataFrame:
+    """Turn each task's batches of rows into any number of batches of `schema`, given as arrays by column name."""
+    share_library(rows.sparkSession)
+    schema = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in work(_bounded(batches)):
+            yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
+        # The worker outlives its task, and what it has freed would still count against the executor's memory.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_batches(
@@ -37,19 +79,13 @@ def map_batches(
     The result has the columns `keep`, typed as in `rows`, and those that the DDL string `added` declares.
     A column that `work` leaves out is taken over from the batch.
     """
-    share_library(rows.sparkSession)
-    schema = StructType([*(rows.schema[name] for name in keep), *StructType.fromDDL(added)]).toNullable()
-    arrow_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
             for made in work(batch):
-                columns = {name: made[name] if name in made else batch[name] for name in arrow_schema.names}
-                yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
-        # The worker outlives its task, and what it has freed would still count against the executor's memory.
-        pa.default_memory_pool().release_unused()
+                yield {**dict(zip(batch.column_names, batch.columns)), **made}
 
-    return rows.mapInArrow(run, schema)
+    return map_partitions(rows, run, StructType([*(rows.schema[name] for name in keep), *StructType.fromDDL(added)]))
 
 
 def map_cogroups(
