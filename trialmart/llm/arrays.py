@@ -1,5 +1,7 @@
 """Small array routines for the work inside one task."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -9,6 +11,12 @@ def offsets_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 
 
+def steps_of(sizes: np.ndarray, limit: int) -> list[slice]:
+    """Cut items into consecutive steps, each within `limit` but for its last item."""
+    firsts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // limit, prepend=-1)).tolist()
+    return [slice(start, end) for start, end in pairwise([*firsts, len(sizes)])]
+
+
 def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every integer of every half-open range: the index of its range, and the integer."""
     counts = stops - starts

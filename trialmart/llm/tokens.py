@@ -2,16 +2,17 @@
 
 import os
 from collections.abc import Callable, Iterator
-from functools import cached_property
-from itertools import pairwise
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from trialmart.llm.arrays import offsets_of
+from trialmart.llm.arrays import offsets_of, steps_of
 
 ID_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
@@ -26,12 +27,37 @@ _PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[!-&(-/:;?]*)$"
 _PROBE = " It's  a\tTest:\r\n\n12 34 CAFÉ, ,\x0bunheardofwords?!\x0c. "
 
 
+def _chunk_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 texts at which the pattern of byte-level tokenizers splits, whatever lies further away.
+
+    They are where a blank follows a visible character, where a space precedes one, and where letters end in
+    punctuation. Only ASCII is trusted, since other bytes may belong to white space. The end is included.
+    """
+    visible, space, letter = data - 0x21 < 94, data == 0x20, (data | 0x20) - 0x61 < 26
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[text_starts] = True
+    cuts[:-2] |= space[:-1] & visible[1:] & ~cuts[1:-1]
+    cuts[1:-1] |= visible[:-1] & (space[1:] | (data[1:] == 0x0A)) | letter[:-1] & visible[1:] & ~letter[1:]
+    return np.flatnonzero(cuts)
+
+
+def _packed(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    offsets = np.append(0, ends) * ID_TYPE.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, *map(pa.py_buffer, (offsets, ids))])
+
+
+def _unpacked(by_word: pa.Array, first_words: np.ndarray) -> list[np.ndarray]:
+    _, word_offsets, data = by_word.buffers()
+    bounds = np.frombuffer(word_offsets, np.int64)[first_words] // ID_TYPE.itemsize
+    return np.split(np.frombuffer(data, ID_TYPE, bounds[-1]), bounds[1:-1])
+
+
 class Encoder:
     """A tokenizer file of the `tokenizers` library. It carries the file's content, so executors need no copy.
 
     If the tokenizer drops white space and case and marks the ends of words, the ids of a text are those of its
-    words in turn, and remembering the words that a task has met is many times faster than encoding texts. Other
-    tokenizers get whole texts.
+    words in turn, and remembering the words that a task has met is many times faster than encoding texts. The same
+    goes for a byte-level tokenizer and words with the space before them. Other tokenizers get whole texts.
     """
 
     def __init__(self, path: str | None = None):
@@ -60,6 +86,23 @@ class Encoder:
         whole = self._encode([_PROBE.encode()])
         return self._ends_word.any() and np.array_equal(self._encode_by_word(pa.array([_PROBE])), whole)
 
+    @cached_property
+    def _goes_by_chunk(self) -> bool:
+        splitter, model = self._tokenizer.pre_tokenizer, self._tokenizer.model
+        return (
+            isinstance(splitter, ByteLevel)
+            and isinstance(model, BPE)
+            and splitter.use_regex
+            and self._tokenizer.normalizer is None
+            and not (splitter.add_prefix_space or model.continuing_subword_prefix or model.end_of_word_suffix)
+            and None not in map(self._tokenizer.token_to_id, ByteLevel.alphabet())
+        )
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        names = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        return np.array([len(name or "") for name in names])
+
     def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
@@ -72,8 +115,16 @@ class Encoder:
         """One call for many stems is much cheaper than one for each, and exactly one token ends each of them."""
         lines = (b" ".join(stems[start : start + _STEMS_PER_CALL]) for start in range(0, len(stems), _STEMS_PER_CALL))
         ids = np.concatenate([self._encode([line])[0] for line in lines])
-        offsets = np.append(0, np.flatnonzero(self._ends_word[ids]) + 1) * ID_TYPE.itemsize
-        return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, ids))])
+        return _packed(ids, np.flatnonzero(self._ends_word[ids]) + 1)
+
+    def _encode_chunks(self, chunks: list[bytes]) -> pa.Array:
+        """Many chunks per call here too. Their tokens cover their bytes exactly, which tells where each one ends."""
+        words = [chunk.decode(errors="replace") for chunk in chunks]
+        lines = ([words[start : start + _STEMS_PER_CALL]] for start in range(0, len(words), _STEMS_PER_CALL))
+        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        ids = np.concatenate([np.array(encode(line)[0].ids, ID_TYPE) for line in lines])
+        ends = np.cumsum([len(word.encode()) for word in words])
+        return _packed(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), ends) + 1)
 
     def _recall(self, words: pa.Array, encode: Callable[[list[bytes]], pa.Array]) -> pa.Array:
         """The packed ids of each word, encoding those that are new. A null stays null."""
@@ -86,24 +137,37 @@ class Encoder:
         return met["ids"].combine_chunks().take(pc.index_in(words, met["word"]))
 
     def _encode_by_word(self, texts: pa.Array) -> list[np.ndarray]:
-        if self._known.nbytes > _REMEMBERED_BYTES:
-            self._known = _MEMORY.empty_table()
         words = pc.ascii_split_whitespace(texts)
         uses = words.flatten().dictionary_encode()
         stems, tails = pc.extract_regex(uses.dictionary, _PLAIN_WORD).flatten()
         fronts = self._recall(pc.utf8_lower(stems), self._encode_stems)
         rests = self._recall(pc.coalesce(tails, uses.dictionary), self._encode_words)
         by_word = pc.binary_join_element_wise(fronts, rests, pa.scalar(b"", pa.large_binary()), null_handling="replace")
-        _, word_offsets, data = by_word.take(uses.indices).buffers()
-        bounds = np.frombuffer(word_offsets, np.int64)[words.offsets.to_numpy()] // ID_TYPE.itemsize
-        return np.split(np.frombuffer(data, ID_TYPE, bounds[-1]), bounds[1:-1])
+        return _unpacked(by_word.take(uses.indices), words.offsets.to_numpy())
+
+    def _encode_by_chunk(self, texts: pa.Array) -> list[np.ndarray]:
+        whole = texts.cast(pa.binary()).to_pylist()
+        data, text_starts = b"".join(whole), offsets_of(list(map(len, whole)))
+        starts = _chunk_starts(np.frombuffer(data, np.uint8), text_starts)
+        buffers = [None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data)]
+        uses = pa.Array.from_buffers(pa.string(), len(starts) - 1, buffers).dictionary_encode()
+        by_chunk = self._recall(uses.dictionary, self._encode_chunks).take(uses.indices)
+        # A cut could fall inside an added token, so the rare text that holds one is encoded in one piece.
+        added = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        return [
+            self._encode([text])[0] if any(token in text for token in added) else ids
+            for text, ids in zip(whole, _unpacked(by_chunk, np.searchsorted(starts, text_starts)))
+        ]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, without special tokens around them. A null text has none."""
         texts = texts.fill_null("")
-        steps = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // _BYTES_PER_STEP
-        for start, end in pairwise([*np.flatnonzero(np.diff(steps, prepend=-1)), len(texts)]):
+        for step in steps_of(pc.binary_length(texts).to_numpy(), _BYTES_PER_STEP):
+            if self._known.nbytes > _REMEMBERED_BYTES:
+                self._known = _MEMORY.empty_table()
             if self._goes_by_word:
-                yield from self._encode_by_word(texts[start:end])
+                yield from self._encode_by_word(texts[step])
+            elif self._goes_by_chunk:
+                yield from self._encode_by_chunk(texts[step])
             else:
-                yield from (self._encode([text.as_py()])[0] for text in texts[start:end].cast(pa.binary()))
+                yield from (self._encode([text.as_py()])[0] for text in texts[step].cast(pa.binary()))
