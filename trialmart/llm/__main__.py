@@ -18,6 +18,9 @@ QUERIES = (
     queries.training_mixture,
     queries.packed_sequences,
     queries.document_shards,
+    queries.filter_interactions,
+    queries.infilling_examples,
+    queries.binary_token_records,
 )
 
 
@@ -31,10 +34,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("query", choices=by_name, metavar="query")
     parser.add_argument("data", help="folder of <table>.parquet")
     parser.add_argument("output", help="new folder for the result, as Parquet")
+    parser.add_argument("--records", metavar="FOLDER", help="where binary_token_records keeps its files")
     arguments = parser.parse_args(argv)
+    query, folders = by_name[arguments.query], [arguments.records] if arguments.records else []
+    if (query is queries.binary_token_records) != bool(folders):
+        parser.error("binary_token_records needs --records, and no other query takes it")
     spark = build_session()
     with scratch_scope(spark):
-        by_name[arguments.query](spark, arguments.data).write.parquet(arguments.output)
+        query(spark, arguments.data, *folders).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":

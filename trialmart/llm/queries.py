@@ -1,16 +1,36 @@
 """The operators with their production settings, on a folder of corpus tables."""
 
+import os
+from collections.abc import Callable
 from dataclasses import replace
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmart.llm import language, licenses, mixing, multi_index, packing, quotations, sharding, simhash, toxicity
+from trialmart.llm import (
+    fill_in_middle,
+    filter_audit,
+    language,
+    licenses,
+    mixing,
+    multi_index,
+    packing,
+    quotations,
+    sharding,
+    simhash,
+    token_records,
+    toxicity,
+)
 from trialmart.llm.product_quantization import find_similar_embeddings
 from trialmart.llm.tokens import Encoder
+from trialmart.sources.scratch import output_folder
 
 SEQUENCE_TOKENS = 2048
 SHARDS = 8
+INFILLING = fill_in_middle.Infilling(unit="lines", percent=100, spm_percent=50, seed=7)
+RECORD_VOCABULARY = "byte_bpe_50k.json"
+RECORD_END_ID = 2
 
 # Sources that are not listed are "web".
 SOURCES_BY_DOMAIN = {
@@ -37,6 +57,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def sql_definition(query: Callable[..., DataFrame]) -> str | None:
+    """A DuckDB statement, over views named like the tables, that returns what a query of this module does; if any."""
+    path = resources.files(__package__) / "sql" / f"{query.__name__}.sql"
+    return path.read_text(encoding="utf-8") if path.is_file() else None
+
+
 def held_out() -> Column:
     """True for the fifth of the documents whose labels are kept for evaluation."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -112,3 +138,31 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), SHARDS, carry=facts)
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five cleaning filters keep, remove and cost in each source, at every step of each of their orders."""
+    filters = {
+        "A": filter_audit.too_short(min_words=200),
+        "B": filter_audit.repetitive(min_distinct_percent=50),
+        "C": filter_audit.shouting(max_capital_percent=2),
+        "D": filter_audit.matching("[#$%&*|]"),
+        "E": filter_audit.later_copy(),
+    }
+    labels = read_table(spark, data_dir, "labels")
+    losses = {"good_lost": labels.where("quality = 1"), "toxic_lost": labels.where("toxic = 1")}
+    failures = filter_audit.find_failures(read_table(spark, data_dir, "documents"), filters)
+    return filter_audit.audit_filters(failures, losses, separator="")
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut and arranged for filling in the middle, with digests of its example and its way back."""
+    return fill_in_middle.round_trip_digests(read_table(spark, data_dir, "documents"), INFILLING)
+
+
+def binary_token_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the token ids of all documents as binary records, and describe each record as it is read back."""
+    docs = read_table(spark, data_dir, "documents")
+    encoder = Encoder(os.path.join(os.environ["TOKENIZER_DIR"], RECORD_VOCABULARY))
+    folder = token_records.write_token_records(docs, encoder, output_folder(spark, output), end_id=RECORD_END_ID)
+    return token_records.read_token_records(spark, folder, with_ids=False)
