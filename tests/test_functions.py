@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import frame
 from trialmart.functions.dates import date_precision, parse_partial_date, utc_date
 from trialmart.functions.json_text import array_elements, object_members, read_exactly
+from trialmart.functions.lists import running_sums
 from trialmart.functions.phases import highest_phase
 from trialmart.functions.ratios import percentage
 from trialmart.functions.text import clean_sponsor_name, lower_words, strip_white_space
@@ -142,3 +143,9 @@ def test_a_number_in_a_text_field_is_read_as_written(spark):
         ('{"id": {"a": [1.50, "2.50"]}, "names": [null], "count": 7.0}', ('{"a":[1.50,"2.50"]}', [None], None)),
     ]
     check(spark, lambda text: read_exactly(text, "id STRING, names ARRAY<STRING>, count INT"), cases)
+
+
+def test_running_sums_of_lists_of_any_length(spark):
+    lists = [[number * number % 7 for number in range(1, length + 1)] for length in (*range(10), 63, 64, 65, 1000)]
+    expected = [[sum(numbers[: place + 1]) for place in range(len(numbers))] for numbers in lists]
+    check(spark, lambda text: running_sums(F.from_json(text, "ARRAY<INT>")), list(zip(map(str, lists), expected)))

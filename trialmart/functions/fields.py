@@ -1,5 +1,10 @@
 """Where each field lives inside the nested `study` column."""
 
+from functools import reduce
+from operator import getitem
+
+from pyspark.sql import Column
+
 _PROTOCOL = "study.protocolSection"
 
 NCT_ID = f"{_PROTOCOL}.identificationModule.nctId"
@@ -19,3 +24,8 @@ COLLABORATORS = f"{_PROTOCOL}.sponsorCollaboratorsModule.collaborators"
 CONDITIONS = f"{_PROTOCOL}.conditionsModule.conditions"
 LOCATIONS = f"{_PROTOCOL}.contactsLocationsModule.locations"
 HAS_RESULTS = "study.hasResults"
+
+
+def of(study: Column, path: str) -> Column:
+    """One of these fields in any study, such as an entry of a list."""
+    return reduce(getitem, path.split(".")[1:], study)

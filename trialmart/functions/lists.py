@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,3 +22,21 @@ def adjacent_pairs(items: Column, combine: Callable[[Column, Column], Column]) -
     """`combine` applied to each entry and its successor."""
     pair_count = F.greatest(F.array_size(items) - 1, F.lit(0))
     return F.zip_with(F.slice(items, 1, pair_count), F.slice(items, 2, pair_count), combine)
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once per row, however often `use` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running_sums(numbers: Column) -> Column:
+    """For each of a list of numbers, the sum up to and including it. Every pass doubles the stretch that is summed."""
+
+    def add_from(sums: Column, power: Column) -> Column:
+        distance = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - distance), F.lit(0)))
+
+    def add_up(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, add_from)
+
+    return bind(numbers, add_up)
