@@ -1,5 +1,6 @@
 import math
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,10 +62,32 @@ def test_length_alone_does_not_make_a_text_toxic(spark, sample_dir):
     assert score_toxicity(documents(spark, [(1, book)]), fitted).first().score < 0.5
 
 
-def test_a_score_is_the_noisy_or_of_its_sentences(spark, model):
-    [row] = score_toxicity(documents(spark, [(1, "Ea ou. Snarvel!\n\n12.\nAn er? Ly")]), model, 0).collect()
-    assert len(row.offences) == 4
-    assert row.score == pytest.approx(1 - math.prod(1 - offence.score for offence in row.offences))
+def test_a_score_is_the_noisy_or_of_sentences_that_add_up_their_words(spark, model):
+    rng, words = random.Random(5), ["ea", "ou", "an", "thing", "blorfus", "snarvel"]
+    alone = score_toxicity(documents(spark, enumerate(words)), model).orderBy("doc_id").collect()
+    weights = {word: math.log(row.score / (1 - row.score)) - model.bias for word, row in zip(words, alone)}
+
+    texts, expected = [], []
+    for length in (1, 4, 63, 65, 300, 3000):
+        sentences = [rng.choices(words, [400] * 4 + [1, 1], k=rng.randint(1, 5)) for _ in range(length)]
+        texts.append("".join(" ".join(said).title() + rng.choice([". ", "! ", "?\n\n12.\n"]) for said in sentences))
+        chances = [1 / (1 + math.exp(-model.bias - sum(map(weights.get, said)))) for said in sentences]
+        expected.append((pytest.approx(1 - math.prod(1 - chance for chance in chances)), pytest.approx(chances)))
+
+    scored = score_toxicity(documents(spark, enumerate(texts)), model, 0).orderBy("doc_id").collect()
+    assert [(row.score, [offence.score for offence in row.offences]) for row in scored] == expected
+
+
+def test_added_clean_text_never_lowers_a_score(spark, model):
+    texts = [f"Snarvel. {prose(random.Random(6), sentences)}" for sentences in (0, 20, 200, 5000)]
+    scores = [row.score for row in score_toxicity(documents(spark, enumerate(texts)), model).collect()]
+    assert scores == sorted(scores) and scores[0] >= 0.5
+
+
+def test_a_score_right_at_the_threshold_is_toxic(spark, model):
+    undecided, docs = replace(model, weights=model.weights * 0, bias=0.0), documents(spark, [(1, "An.")])
+    assert score_toxicity(docs, undecided).first().score == 0.5
+    assert drop_toxic(docs, undecided).isEmpty()
 
 
 def test_odd_rows_are_scored(spark, model):

@@ -2,8 +2,9 @@
 
 A logistic model gives each sentence the probability that it offends, and a document is toxic unless none of
 its sentences does (noisy-or; Viola, Platt and Zhang, 2005). One plainly bad sentence therefore condemns even a book,
-and the same scores say where it is. Thousands of faint suspicions would do so too, so in a long text each sentence
-starts from lower odds.
+and the same scores say where it is. A sentence's score depends on its own words alone, so more text never makes a
+document look cleaner. Thousands of faint suspicions could condemn a book too; training on long clean bags keeps
+them faint enough.
 """
 
 from collections.abc import Iterator
@@ -23,8 +24,6 @@ from trialmart.llm.workers import share_library
 FEATURE_BITS = 20
 # A word is described by itself and by its beginnings of these lengths, which its inflections share.
 STEM_LENGTHS = (3, 5, 7)
-# In a text of more sentences than this, the odds of each fall with the square root of their number.
-SHORT_TEXT_SENTENCES = 64
 
 _STOPS = [ord(mark) for mark in ".!?"]
 _BREAKS = [ord(mark) for mark in "\n。！？"]
@@ -64,11 +63,6 @@ def _evidence(word_scores: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(word_scores, offsets_of(word_counts)[:-1], dtype=np.float64)
 
 
-def _length_discounts(rows: np.ndarray) -> np.ndarray:
-    """For each sentence, given the text that each is in, how far that text's length lowers its log-odds."""
-    return np.log(np.maximum(np.bincount(rows) / SHORT_TEXT_SENTENCES, 1))[rows] / 2
-
-
 def _hazards(log_odds: np.ndarray) -> np.ndarray:
     """For each sentence, minus the logarithm of the probability that it is harmless. Noisy-or adds these up."""
     return np.logaddexp(0, log_odds)
@@ -88,7 +82,7 @@ class ToxicityModel:
             for found in map(_sentences, blocks(texts))
         ]
         rows, starts, ends, evidence = map(np.concatenate, zip(*weighed))
-        hazards = _hazards(evidence + self.bias - _length_discounts(rows))
+        hazards = _hazards(evidence + self.bias)
         scores, text_scores = -np.expm1(-hazards), -np.expm1(-np.bincount(rows, hazards, len(texts)))
 
         offends = scores >= sentence_threshold
@@ -114,7 +108,7 @@ def _bags(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return np.concatenate(rows), np.concatenate(word_counts), features, indexes
 
 
-def _fit(examples: Examples, l1: float, l2: float, steps: int) -> ToxicityModel:
+def _fit(examples: Examples, caution: float, l1: float, l2: float, steps: int) -> ToxicityModel:
     """Maximise the likelihood of the documents' labels with Adam, keeping the weights at or above zero."""
     weights = np.zeros(2**FEATURE_BITS, np.float32)
     toxic = np.array(examples.labels, bool)
@@ -123,12 +117,12 @@ def _fit(examples: Examples, l1: float, l2: float, steps: int) -> ToxicityModel:
         return ToxicityModel(weights, -np.inf)
 
     used, word_features = np.unique(features, return_inverse=True)
-    importance, discounts = examples.weights / examples.weights.min(), _length_discounts(rows)
+    importance = examples.weights / examples.weights.min() * np.where(toxic, 1, caution)
 
     theta = np.append(np.zeros(len(used)), np.log(importance[toxic].sum() / importance[rows].sum()))
     momentum, energy = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        by_sentence = _hazards(_evidence(theta[word_features].sum(0)[words], word_counts) + theta[-1] - discounts)
+        by_sentence = _hazards(_evidence(theta[word_features].sum(0)[words], word_counts) + theta[-1])
         by_text = np.bincount(rows, by_sentence, len(toxic)).clip(1e-6, 50)
         slopes = (importance * np.where(toxic, -1 / np.expm1(by_text), 1))[rows] * -np.expm1(-by_sentence)
         by_word = np.bincount(words, np.repeat(slopes, word_counts))
@@ -151,6 +145,7 @@ def fit_toxicity(
     *,
     max_rows: int = 8_000,
     max_bytes: int = 16 * 2**20,
+    caution: float = 16,
     l1: float = 0.15,
     l2: float = 0.02,
     steps: int = 60,
@@ -159,10 +154,12 @@ def fit_toxicity(
     """Fit the sentence model on `docs` (`doc_id`, `text`) and their `labels` (`doc_id`, `toxic`, 0 or 1).
 
     It is fitted on a sample of at most `max_rows` whole texts and `max_bytes`, about half of them toxic, weighted
-    back to the true shares. Null labels are left out. Without a toxic example every text scores 0.
+    back to the true shares. Each clean text stands for a bag `caution` times as long, which under noisy-or is the same
+    as weighing it that much more. Raise it for a corpus of books; the price is a few more misses. Null labels are
+    left out. Without a toxic example every text scores 0.
     """
     marks = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
-    return _fit(sample_examples(docs, marks, max_rows, max_bytes, seed), l1, l2, steps)
+    return _fit(sample_examples(docs, marks, max_rows, max_bytes, seed), caution, l1, l2, steps)
 
 
 def _assessment(spark: SparkSession, model: ToxicityModel, sentence_threshold: float) -> Column:
@@ -190,5 +187,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows of `docs`, with all their columns, that `score_toxicity` scores below the threshold."""
+    """The rows of `docs`, with all their columns, that `score_toxicity` scores below the threshold; ties go."""
     return docs.where(_assessment(docs.sparkSession, model, np.inf)["score"] < threshold)
