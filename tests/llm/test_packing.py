@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tests.builders import frame
 from tests.llm.corpus import documents, prose
-from trialmart.llm import queries, tokens
+from trialmart.llm import packing, queries, tokens
 from trialmart.llm.packing import assemble_sequences, best_fit, pack_documents
 from trialmart.llm.tokens import DEFAULT_VOCABULARY, Encoder
 
@@ -82,6 +82,13 @@ def test_equal_pieces(spark, size, sequences):
     assert len(loads_of(place(spark, [size] * 300, 100))) == sequences
 
 
+def test_a_tiny_piece_beside_wide_gaps_does_not_multiply_the_rows(spark, monkeypatch):
+    swept_rows, match = [], packing._match
+    monkeypatch.setattr(packing, "_match", lambda swept: swept_rows.append(swept.count()) or match(swept))
+    assert len(loads_of(place(spark, [1025] * 2000 + [1], 2048))) == 2000
+    assert swept_rows == [4001, 2001]
+
+
 def test_odd_documents_come_back_from_the_assembled_sequences(spark):
     rows = [(1, None), (2, ""), (3, "a " * 63), (4, "a " * 64), (5, prose(random.Random(1), 3000)), (None, "b")]
     rows += rows[2:3]

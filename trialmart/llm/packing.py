@@ -68,21 +68,34 @@ def _sequences_lacking(pieces: np.ndarray, gaps: np.ndarray) -> int:
     return int(max(0, -(-excess_tokens.max() // capacity), *by_number))
 
 
-def _sweep(state: DataFrame, longest: int) -> DataFrame:
-    """Add to gaps and waiting pieces (`side`, `id`, `size`) the `sequence_id` they belong to, if they found one.
+def _sweep(state: DataFrame, pieces: np.ndarray, gaps: np.ndarray) -> DataFrame:
+    """Put gaps and waiting pieces (`side`, `id`, `size`), counted by size in the arrays, at their `level` of a stack.
 
-    Going down the order, gaps are pushed on a stack and pieces pop it. A running total gives the stack's height
-    everywhere at once, and a piece's gap is the entry before it at the same height. The rows of one size and
-    side pass each height at most once, so a height holds at most twice `capacity` rows.
+    Going down the order, gaps push their seats and pieces pop them, and a running total gives the stack's `height`
+    everywhere at once. The counts tell how low the stack gets after each size, and the seats below that are never
+    taken. A gap gets a row only for its top seat and for those taken, so the rows are at most twice the input's.
     """
-    is_gap = F.col("side") == _GAP
     # A gap that holds several of the longest waiting pieces can safely take that many of any in one pass.
-    seats = F.when(is_gap, F.greatest(F.lit(1), F.expr(f"int(size div {longest})"))).otherwise(1)
-    entries = state.withColumn("seat", F.explode(F.sequence(F.lit(1), seats)))
-    swept = running_total(entries, [F.desc("size"), F.desc("side"), "id", "seat"], "side", "height")
-    same_height = Window.partitionBy(F.col("height") + (~is_gap).cast("int")).orderBy(F.desc("size"), F.desc("side"))
-    matched = swept.withColumn("sequence_id", F.when(is_gap, F.col("id")).otherwise(F.lag("id").over(same_height)))
-    return matched.where("seat = 1").select("side", "id", "size", "sequence_id")
+    longest = np.flatnonzero(pieces)[-1]
+    seats_by_size = np.maximum(np.arange(len(gaps)) // longest, 1)
+    lowest_by_size = np.minimum.accumulate(np.cumsum((gaps * seats_by_size - pieces)[::-1])[::-1])
+    lowest = F.from_json(F.lit(str(lowest_by_size.tolist())), "ARRAY<BIGINT>")[F.col("size")]
+
+    is_gap, height = F.col("side") == _GAP, F.col("height")
+    pushed = state.withColumn("seats", F.when(is_gap, F.expr(f"greatest(size div {longest}, 1)")).otherwise(-1))
+    swept = running_total(pushed, [F.desc("size"), F.desc("side"), "id"], "seats", "height")
+    taken = F.sequence(F.least(F.greatest(height - F.col("seats"), lowest) + 1, height), height)
+    return swept.withColumn("level", F.explode(F.when(is_gap, taken).otherwise(F.array(height + 1))))
+
+
+def _match(swept: DataFrame) -> DataFrame:
+    """Give each gap its `sequence_id`, and each piece that of the seat before it on its level, if there is one.
+
+    The rows of one size and side pass each level at most once, so a level holds at most twice `capacity` rows.
+    """
+    is_gap, same_level = F.col("side") == _GAP, Window.partitionBy("level").orderBy(F.desc("size"), F.desc("side"))
+    matched = swept.withColumn("sequence_id", F.when(is_gap, F.col("id")).otherwise(F.lag("id").over(same_level)))
+    return matched.where("level >= height").select("side", "id", "size", "sequence_id")
 
 
 def _settle(matched: DataFrame, capacity: int) -> DataFrame:
@@ -120,8 +133,9 @@ def best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
         lacking = _sequences_lacking(counts[_WAITING], counts[_GAP])
         empty = spark.range(opened, opened + lacking).select(F.lit(_GAP), "id", F.lit(capacity))
         opened += lacking
+        counts[_GAP][capacity] += lacking
         usable = state.where(F.col("size") >= waiting_sizes[0]).union(empty)
-        outcome = materialize(_settle(_sweep(usable, waiting_sizes[-1]), capacity))
+        outcome = materialize(_settle(_match(_sweep(usable, counts[_WAITING], counts[_GAP])), capacity))
         placed.append(outcome.where("offset IS NOT NULL").select("id", "sequence_id", "offset"))
         state = outcome.where("offset IS NULL").select("side", "id", "size")
 
