@@ -1,3 +1,4 @@
+import random
 import textwrap
 from pathlib import Path
 
@@ -37,7 +38,7 @@ def test_entire_texts_match_whatever_their_dress_but_not_with_a_word_changed(spa
 
 
 def test_notices_are_found_anywhere_and_the_strictest_terms_win(spark):
-    header = textwrap.indent(textwrap.fill(known_text("GPL-3.0"), 50), "# ")
+    header = textwrap.indent(textwrap.fill(known_text("GPL-3.0-or-later"), 50), "# ")
     assert scan(
         spark,
         [
@@ -49,16 +50,55 @@ def test_notices_are_found_anywhere_and_the_strictest_terms_win(spark):
         ],
     ) == [
         (None, ["MIT"], "permissive"),
-        (None, ["CC-BY-NC-4.0", "GPL-2.0"], "noncommercial"),
-        (None, ["GPL-3.0"], "copyleft"),
+        (None, ["CC-BY-NC-4.0", "GPL-2.0-or-later"], "noncommercial"),
+        (None, ["GPL-3.0-or-later"], "copyleft"),
         (None, ["LicenseRef-All-Rights-Reserved"], "proprietary"),
         (None, [], None),
     ]
 
 
+def test_only_the_years_and_holders_of_a_copyright_line_are_ignored(spark):
+    mit, reserved = known_text("MIT").strip(), "LicenseRef-All-Rights-Reserved"
+    one_line, permitted = " ".join(mit.split()), ("MIT", ["MIT"], "permissive")
+    # The holders are made up.
+    cases = {
+        "© 2021 Example. Licensed under CC BY-NC 4.0.": ("CC-BY-NC-4.0", ["CC-BY-NC-4.0"], "noncommercial"),
+        "Copyright 2020 Example Org. All rights reserved.": (None, [reserved], "proprietary"),
+        "Copyright 2020 Example Org. Licensed under the MIT License.": permitted,
+        "Copyright 2020 J. R. Example <no@example.org>, released under the MIT License": permitted,
+        "Copyright 2020 Example, Inc. and others. All rights reserved.\nLicensed under the MIT License.": permitted,
+        f"Copyright 2020 Example Org. {one_line}": permitted,
+        f"Copyright 2020 Example Org. {mit}": permitted,
+        f"Copyright (c) 2020 Example Org. Commercial use is forbidden.\n\n{mit}": (None, [], None),
+        f"Copyright (c) 2020 Example Org, commercial use is forbidden.\n{one_line}": (None, ["MIT"], "unrated"),
+        "Text.\n© Example; SPDX-License-Identifier: GPL-2.0-only\nText.": (None, ["GPL-2.0-only"], "copyleft"),
+    }
+    assert scan(spark, cases) == list(cases.values())
+
+
+def test_a_scan_equals_comparing_every_passage_with_every_licence(spark):
+    def letters(lines):
+        return "".join(filter(str.isalnum, "".join(lines).lower().replace("&", "and"))).replace("licenc", "licens")
+
+    # Made-up licences. Each line is given with what remains of it once its copyright statement is gone.
+    own = {"A": "Share and enjoy.", "B": "Share and enjoy. This license ends.", "C": "Keep out"}
+    pool = {line: line for line in ["SHARE & enjoy", "# this licence ends!", "Keep out.", "Keep", "out", "", "--"]}
+    pool |= {"Copyright 2020 Example Org": "", "© Example. Keep out": "Keep out"}
+    rng = random.Random(0)
+    texts, expected = [rng.choices(list(pool), k=rng.randint(1, 5)) for _ in range(400)], []
+    for lines in ([pool[line] for line in text] for text in texts):
+        breaks = [-1, *(n for n, line in enumerate(lines) if not letters(line)), len(lines)]
+        passages = [lines, *lines, *(lines[low + 1 : high] for low, high in zip(breaks, breaks[1:]))]
+        whole = next((name for name, text in own.items() if letters(text) == letters(lines)), None)
+        expected.append((whole, [name for name, text in own.items() if letters(text) in map(letters, passages)]))
+    found = scan(spark, map("\n".join, texts), catalogue_of(frame(spark, TEXTS, own.items())))
+    assert [row[:2] for row in found] == expected
+
+
 @pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system has no copies of the published licences")
 def test_the_digests_are_those_of_the_published_texts(spark):
-    files = {"Apache-2.0": "Apache-2.0", "GPL-3.0": "GPL-3", "LGPL-3.0": "LGPL-3", "MPL-2.0": "MPL-2.0"}
+    files = {name: name.removesuffix(".0") if "GPL" in name else name for name in known_licenses.DIGESTS}
+    files["Artistic-1.0-Perl"] = "Artistic"
     found = scan(spark, [(PUBLISHED / name).read_text() for name in files.values()])
     assert [license_id for license_id, _, _ in found] == list(files)
 

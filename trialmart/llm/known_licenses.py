@@ -138,7 +138,7 @@ def texts() -> Iterator[tuple[str, str]]:
     yield from _HEADERS.items()
     for license_id, work in product(("AGPL-3.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0"), ("program", "library")):
         family, version = license_id.removesuffix(".0").split("-")
-        yield license_id, _GNU_HEADER.format(work=work, name=_NAMES[family], version=version)
+        yield f"{license_id}-or-later", _GNU_HEADER.format(work=work, name=_NAMES[family], version=version)
 
 
 def names() -> Iterator[tuple[str, str]]:
@@ -153,4 +153,5 @@ def names() -> Iterator[tuple[str, str]]:
         elif family == "CC":
             name = f"Creative Commons {'-'.join(map(_COMMONS_TERMS.get, terms))} {version}"
             spellings |= {name, f"{name} International"}
-        yield from ((license_id, spelling) for spelling in sorted(spellings))
+        reaches = ("", "-only", "-or-later") if _NAMES.get(family, "").startswith("GNU") else ("",)
+        yield from ((license_id + reach, spelling + reach) for spelling, reach in product(sorted(spellings), reaches))

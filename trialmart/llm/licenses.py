@@ -1,7 +1,7 @@
 """Licence scans by canonical digest lookup, with built-in functions only.
 
-Two texts grant the same licence if they differ only in case, spacing, punctuation, comment marks, copyright lines
-or equivalent spellings (after the SPDX matching guidelines). Each text is reduced to a canonical form without
+Two texts grant the same licence if they differ only in case, spacing, punctuation, comment marks, copyright
+holders or equivalent spellings (after the SPDX matching guidelines). Each text is reduced to a canonical form without
 those, hashed, and joined to the digests of known licences. The entire text is looked up, which recognises licence
 files, and so is each of its paragraphs and lines, which recognises notices in other documents. A licence with
 one word changed is a different licence and is not matched.
@@ -43,24 +43,45 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-# A line that names a holder. A sentence about copyright that happens to start a line is not one.
-_COPYRIGHT_LINE = (
+# Words that are no part of a holder's name, but grant or withhold something.
+_TERMS_WORDS = (
+    "all rights|some rights|licen[cs]e[ds]?|released|distributed|published|available|spdx|permission|permitted"
+    "|not|no|only|must|use|commercial|forbidden|prohibited|confidential|proprietary"
+)
+# A statement opens a line. A sentence about copyright that happens to do so is not one.
+_OPENING = (
     r"(?m)^[^\p{L}\p{N}©\n]*+(?:©|[cC]\)\h*\d{4}|(?i:(?:portions\h+)?copyright):?\h*(?:©|\([cC]\)|\d{4}|[\[<{])"
-    r"|Copyright\h+(?!Holder|Owner|Licen|Notice|Treaty|Act\b)\p{Lu}\p{Ll}).*"
-    r"(?i:[^\p{L}\p{N}]*+all rights reserved)?"
+    r"|Copyright\h+(?!Holder|Owner|Licen|Notice|Treaty|Act\b)\p{Lu}\p{Ll})"
+)
+# Its years and holders run to the end of the sentence. Full stops in addresses, initials and "Inc. and" end none.
+_HOLDERS = (
+    rf"(?:(?!(?<![\w./@])(?i:{_TERMS_WORDS})(?![\w@]))"
+    r"(?:[^.;\n]|\.(?!\h+\p{L})|(?<=\b(?:\p{Lu}|Dr|St))\.|(?<=\b(?:Co|Corp|Inc|Jr|Ltd))\.(?=\h+\p{Ll})))*+"
 )
+_STATEMENT = rf"{_OPENING}{_HOLDERS}(?i:[^\p{{L}}\p{{N}}]*+(all rights reserved))?"
+
+# In a bare text a statement is a pair of these non-characters, with any reservation of rights between them.
+_MARK = "￿"
+_RESERVATION = "allrightsreserved"
+# What follows a statement on its line, up to the end of the paragraph.
+_RIDER = rf"{_MARK}(?:{_RESERVATION})?{_MARK}([^\n{_MARK}]++(?:\n[^\n{_MARK}]++)*+)"
+
 # How a notice leads up to the name of its licence, and ends.
 _NOTICE = (
     r"^(?:spdxlicenseidentifier|(?:this[a-z]{0,16}?is)?(?:licensed|released|distributed|published|available)under"
-    r"(?:thetermsof)?(?:the|a(?=creative))?)(.{1,80}?)(?:only|orlater)?(?:license)?$"
+    r"(?:thetermsof)?(?:the|a(?=creative))?)(.{1,80}?)(?:license)?$"
 )
 
 
-def _bare_lines(text: Column) -> Column:
-    """The text without copyright lines, in lower case, and with nothing but letters, digits and line breaks."""
-    uncredited = F.regexp_replace(F.coalesce(text, F.lit("")), _COPYRIGHT_LINE, "")
+def _marked_lines(text: Column) -> Column:
+    """The text in lower case, with nothing but letters, digits, line breaks and marks for copyright statements."""
+    uncredited = F.regexp_replace(F.replace(F.nvl(text, F.lit("")), F.lit(_MARK)), _STATEMENT, f"{_MARK}$1{_MARK}")
     unspaced = F.replace(F.replace(uncredited, F.lit("&"), F.lit("and")), F.lit(" "))
-    return F.lower(F.regexp_replace(unspaced, r"[^a-z\n\p{L}\p{N}]+", ""))
+    return F.lower(F.regexp_replace(unspaced, rf"[^a-z\n\p{{L}}\p{{N}}{_MARK}]+", ""))
+
+
+def _unmarked(marked: Column) -> Column:
+    return F.replace(F.replace(marked, F.lit(f"{_MARK}{_RESERVATION}{_MARK}")), F.lit(_MARK))
 
 
 def _digest_of_bare(lines: Column) -> Column:
@@ -72,7 +93,7 @@ def _digest_of_bare(lines: Column) -> Column:
 
 def canonical_digest(text: Column) -> Column:
     """The SHA-256 of a text's canonical form, in hex. Null is the empty text."""
-    return _digest_of_bare(_bare_lines(text))
+    return _digest_of_bare(_unmarked(_marked_lines(text)))
 
 
 def catalogue_of(texts: DataFrame) -> DataFrame:
@@ -91,10 +112,38 @@ def builtin_catalogue(spark: SparkSession) -> DataFrame:
     return spelled_out.union(table(list(known_licenses.DIGESTS.items()), "digest"))
 
 
-def _strictest_terms(licenses: Column) -> Column:
+def _strictest_terms(licenses: Column, has_unknown_rider: Column) -> Column:
     rated = {terms: F.lit(list(group)) for terms, group in known_licenses.LICENSES_BY_TERMS.items()}
-    cases = [F.when(F.arrays_overlap(licenses, group), terms) for terms, group in reversed(rated.items())]
-    return F.coalesce(F.when(F.size(F.array_except(licenses, F.concat(*rated.values()))) > 0, "unrated"), *cases)
+    found = F.transform(licenses, lambda name: F.regexp_replace(name, "-(only|or-later)$", ""))
+    unrated = (F.size(F.array_except(found, F.concat(*rated.values()))) > 0) | (has_unknown_rider & (F.size(found) > 0))
+    cases = [F.when(F.arrays_overlap(found, group), terms) for terms, group in reversed(rated.items())]
+    return F.coalesce(F.when(unrated, "unrated"), *cases)
+
+
+def _passages(docs: DataFrame) -> DataFrame:
+    """Each document's `digest` and number of `riders`, beside the digest of every `passage` to look up.
+
+    A rider is tried to the end of its line and of its paragraph, under its number `rider`. One more passage, which
+    every document has, `is_formula`: the reservation of rights that closes a copyright statement, or else nothing.
+    """
+    marked, lines, riders = F.col("marked"), F.col("lines"), F.col("riders")
+    rider_paragraphs = F.when(marked.contains(_MARK), F.regexp_extract_all(marked, F.lit(_RIDER))).otherwise(F.array())
+    paragraphs = F.when(lines.contains("\n\n"), F.split(lines, "\n\n")).otherwise(F.array())
+    passages = F.concat(
+        F.array(F.when(marked.contains(f"{_MARK}{_RESERVATION}{_MARK}"), _RESERVATION).otherwise("")),
+        riders,
+        F.transform(riders, lambda rider: F.substring_index(rider, "\n", 1)),
+        F.array_union(F.split(lines, "\n"), paragraphs),
+    )
+    return (
+        docs.select("doc_id", _marked_lines(F.col("text")).alias("marked"))
+        .withColumns({"lines": _unmarked(marked), "riders": rider_paragraphs})
+        .select("doc_id", _digest_of_bare(lines).alias("digest"), F.size(riders).alias("riders"), passages.alias("all"))
+        .select("doc_id", "digest", "riders", F.posexplode_outer("all"))
+        .withColumn("passage", _digest_of_bare(F.col("col")))
+        .withColumn("rider", F.expr("if(pos BETWEEN 1 AND 2 * riders, pos % riders, NULL)"))
+        .select("doc_id", "digest", "riders", "passage", "rider", (F.col("pos") == 0).alias("is_formula"))
+    )
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -104,6 +153,10 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     `licenses` (sorted; also those of its paragraphs and lines) and the strictest `terms` among them. The terms are
     null without a licence, and `unrated` if one is not in `LICENSES_BY_TERMS`. No text is shuffled.
 
+    Of a copyright line only the statement of years and holders is ignored. The rest of the line is looked up, and
+    if it is no known notice it may be a condition, so the terms are `unrated` then too. "All rights reserved" right
+    after a statement is a set phrase, and counts only where nothing is granted.
+
     A text without letters or digits, null included, matches nothing. Rows that agree in id, even a null one, and in
     digest give one row. If the catalogue has several names for one digest, the first in order is reported.
     """
@@ -113,17 +166,18 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     if size <= MAX_BROADCAST_DIGESTS:
         known = F.broadcast(known)
 
-    lines = F.col("lines")
-    paragraphs = F.when(lines.contains("\n\n"), F.split(lines, "\n\n")).otherwise(F.array())
-    passages = (
-        docs.select("doc_id", _bare_lines(F.col("text")).alias("lines"))
-        .withColumn("digest", _digest_of_bare(lines))
-        .select("doc_id", "digest", F.posexplode(F.array_union(F.split(lines, "\n"), paragraphs)))
-        .select("doc_id", "digest", "pos", _digest_of_bare(F.col("col")).alias("passage"))
+    noticed = _passages(docs).join(known.toDF("passage", "notice"), "passage", "left")
+    by_text = (
+        noticed.where("is_formula OR notice IS NOT NULL")
+        .groupBy("doc_id", "digest")
+        .agg(
+            F.expr("collect_set(if(is_formula, NULL, notice)) AS notices"),
+            F.expr("collect_set(if(is_formula, notice, NULL)) AS formulas"),
+            F.expr("size(collect_set(rider)) < max(riders) AS has_unknown_rider"),
+        )
     )
-    # The first passage stands in for a document without any notice.
-    noticed = passages.join(known.toDF("passage", "notice"), "passage", "left").where("pos = 0 OR notice IS NOT NULL")
-    by_text = noticed.groupBy("doc_id", "digest").agg(F.collect_set("notice").alias("notices"))
-    licenses = F.array_sort(F.array_compact(F.array_union("notices", F.array("license_id"))))
-    found = by_text.join(known, "digest", "left").select("doc_id", "digest", "license_id", licenses.alias("licenses"))
-    return found.withColumn("terms", _strictest_terms(F.col("licenses")))
+    granted = F.array_sort(F.array_compact(F.array_union("notices", F.array("license_id"))))
+    licenses = F.when(F.size(granted) > 0, granted).otherwise(F.col("formulas"))
+    terms = _strictest_terms(F.col("licenses"), F.expr("has_unknown_rider AND license_id IS NULL"))
+    found = by_text.join(known, "digest", "left").withColumn("licenses", licenses)
+    return found.select("doc_id", "digest", "license_id", "licenses", terms.alias("terms"))
