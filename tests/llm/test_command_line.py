@@ -9,4 +9,4 @@ def test_a_query_is_written_to_the_output_folder(spark, tmp_path):
     conversations.write.parquet(str(tmp_path / "conversations.parquet"))
     main(["conversation_chats", str(tmp_path), str(tmp_path / "chats")])
     chat = "<|user|>\nHello?<|end|>\n<|assistant|>\nHi.<|end|>\n"
-    assert rows_of(spark.read.parquet(str(tmp_path / "chats"))) == [(7, 1, 0, 2, chat)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "chats"))) == [(7, 1, 1, 0, None, 2, chat)]

@@ -34,18 +34,45 @@ def test_a_thread_is_rebuilt_from_its_quotations(spark):
         "> Words from a book that nobody here has written down at all. Mine too.\nA nice line.",
     ]
     linked = link_replies(messages(spark, [("list", sent, f"user{sent}", text) for sent, text in enumerate(texts)]))
-    assert linked.orderBy("sent").select("text", "quote_levels", "reply_to", "conversation", "position").collect() == [
-        (QUESTION, 0, None, 1, 0),
-        ("An unrelated note: 3 > 2.", 0, None, 2, 0),
-        ("Descale it first.", 1, 1, 1, 1),
-        ("Done, thanks!", 2, 3, 1, 4),
-        ("Mine too.\n\nBuy a pot.", 1, 1, 1, 2),
-        ("I disagree.", 2, 1, 1, 3),
-        ("A nice line.", 1, None, 7, 0),
+    found = linked.orderBy("sent").select("text", "quote_levels", "reply_to", "conversation", "chain", "position")
+    assert found.collect() == [
+        (QUESTION, 0, None, 1, 1, 0),
+        ("An unrelated note: 3 > 2.", 0, None, 2, 2, 0),
+        ("Descale it first.", 1, 1, 1, 1, 1),
+        ("Done, thanks!", 2, 3, 1, 1, 2),
+        ("Mine too.\n\nBuy a pot.", 1, 1, 1, 5, 0),
+        ("I disagree.", 2, 1, 1, 6, 0),
+        ("A nice line.", 1, None, 7, 7, 0),
     ]
-    chats = format_chats(linked, max_turns=3).where("conversation = 1").orderBy("part").collect()
-    assert [chat.turns for chat in chats] == [3, 2]
-    assert chats[1].chat == "<|user5|>\nI disagree.<|end|>\n<|user3|>\nDone, thanks!<|end|>\n"
+    chats = format_chats(linked, max_turns=2).where("conversation = 1").orderBy("chain", "part").collect()
+    assert [(chat.reply_to, chat.turns) for chat in chats] == [(None, 2), (3, 1), (1, 1), (1, 1)]
+    assert chats[0].chat == f"<|user0|>\n{QUESTION}<|end|>\n<|user2|>\nDescale it first.<|end|>\n"
+
+
+def test_code_and_turns_without_letters_come_back_exactly(spark):
+    chats = {
+        "code": ["Add?", "Run:\n```python\nhe said:\n>>> 1 + 1\n\n2\n```\nSee?", "~~~\n> ls\n~~~", "Yes.", "Good."],
+        "signs": ["First words.", "👍", "?!", "Last words."],
+    }
+    rows = [(name, n, "a", reply(*turns[n::-1][:3])) for name, turns in chats.items() for n in range(len(turns))]
+    rows += [("empty", n, "a", text) for n, text in enumerate(["One.", reply("", "One."), reply("Two.", "", "One.")])]
+    expected = [("empty", ["One.", ""]), ("empty", ["Two."]), *chats.items()]
+    found = format_chats(link_replies(messages(spark, rows)), template="%2$s|").select("channel", "chat")
+    assert sorted(found.collect()) == sorted((name, "|".join([*turns, ""])) for name, turns in expected)
+
+
+def test_links_equal_comparing_every_quotation_with_every_earlier_message(spark, like_a_cluster):
+    rng = random.Random(3)
+    phrases = [prose(rng, 1) for _ in range(25)]
+    posts = [(rng.choice("ab"), rng.choice(phrases), rng.choice([None, *phrases])) for _ in range(200)]
+    expected = [
+        max((n for n, earlier in enumerate(posts[:sent]) if earlier[:2] == (channel, quoted)), default=None)
+        for sent, (channel, _, quoted) in enumerate(posts)
+    ]
+    rows = [(channel, n, "a", reply(own, quoted) if quoted else own) for n, (channel, own, quoted) in enumerate(posts)]
+    linked = link_replies(messages(spark, rows)).orderBy("sent").collect()
+    places = {row.message_no: row.sent for row in linked}
+    assert [places.get(row.reply_to) for row in linked] == expected
 
 
 def test_inner_levels_link_silent_replies_and_stock_phrases_do_not_mislead(spark):
@@ -69,10 +96,13 @@ def test_a_deep_chain_and_a_much_answered_post_come_back_exactly(spark, like_a_c
         depths.append(0 if parent is None else depths[parent] + 1)
     texts = [own if parent is None else f"{quote(said[parent])}\n{own}" for own, parent in zip(said, parents)]
     linked = link_replies(messages(spark, [("list", sent, "user", text) for sent, text in enumerate(texts)]))
-    rows = linked.orderBy("position").collect()
-    assert [row.position for row in rows] == list(range(len(parents)))
-    assert [(row.depth, row.sent, row.text) for row in rows] == sorted(zip(depths, range(len(said)), said))
+    rows = linked.orderBy("sent").collect()
+    assert [(row.depth, row.text, row.conversation) for row in rows] == [(*pair, 1) for pair in zip(depths, said)]
     assert all(row.reply_to == parents[row.sent] + 1 for row in rows[1:])
+    in_chains = {(row.chain, row.position): row.message_no for row in rows}
+    assert len(in_chains) == len(rows) and len({row.chain for row in rows}) == len(rows) - len(set(parents[1:]))
+    for row in rows:
+        assert in_chains[row.chain, row.position - 1] == row.reply_to if row.position else row.chain == row.message_no
 
 
 def test_chats_with_repeated_turns_come_back_exactly(spark, like_a_cluster):
@@ -122,7 +152,7 @@ def test_odd_rows(spark):
     denials = "\n\n".join(["No."] * 20_000)
     expected = [(long_text, None), ("", None), ("", None), (denials, 1), (denials, 1)]
     assert linked.select("text", "reply_to").collect() == expected
-    assert format_chats(linked).where("conversation = 1").first().chat.startswith("<|unknown|>\nLine 0.")
+    assert format_chats(linked).where("chain = 1").first().chat.startswith("<|unknown|>\nLine 0.")
 
 
 def test_an_empty_table(spark):

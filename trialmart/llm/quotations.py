@@ -3,44 +3,86 @@
 Each message is split into its own words and its quotations, level by level of `>`. The sentences and lines of
 both are normalised and hashed, which survives re-wrapping and partial quoting, and a join on those hashes leads
 from each quoted level to the message that said it. Words that several messages said are traced by a sweep over
-their writers in order of time. The links form reply trees, which become conversations without the quotations.
-Everything is done with built-in functions.
+their writers in order of time. The links form reply trees. These are cut into chains in which every turn answers
+the one before it, and the chains become chats without the quotations. Everything is done with built-in functions.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialmart.functions.lists import bind
 from trialmart.operators.joins import lookup
 from trialmart.operators.ordering import number_rows, running_totals_per_key
 from trialmart.operators.rows import union_all
 from trialmart.sources.scratch import materialize, materialize_measured
 
+logger = logging.getLogger(__name__)
+
 _STOPS = ".!?。！？"
-_MARKS = r"^(?:\h*+>)*+"
+_MARKS = r"(?:\h*+>)*+"
+# Code between fences of backticks or tildes. Only the marks before its first fence quote it; any others are code.
+_FENCED = (
+    rf"(?<quoted>{_MARKS})\h*+(?<fence>`{{3,}}+|~{{3,}}+)[^`\n]*+"
+    r"(?:\n\k<quoted>(?!\h*+\k<fence>).*+)*+\n\k<quoted>\h*+\k<fence>.*+"
+)
 # A line such as "On Monday, Sam wrote:" directly above a quotation that is nested deeper than the line itself.
-_ATTRIBUTION = r"(?m)^((?:\h*+>)*+).*(?:wrote|writes|said|schrieb|a écrit|escribió)\h?:\h*\n(?=(?:\1\h*\n)?\1\h*>)"
+_ATTRIBUTION = (
+    rf"(?<marks>{_MARKS}).*(?=:)(?<=(?:wrote|writes|said|schrieb|a écrit|escribió)\h?):\h*+\n"
+    r"(?=(?:\k<marks>\h*\n)?\k<marks>\h*>)"
+)
 
 
 def _blocks(messages: DataFrame) -> DataFrame:
     """Replace `text` by `blocks`: its runs of lines with the same number of quotation marks, as `level` and `text`."""
-    text = F.regexp_replace(F.regexp_replace(F.nvl("text", F.lit("")), r"\r\n?", "\n"), _ATTRIBUTION, "")
-    levels = F.transform("lines", lambda line: F.regexp_count(F.regexp_extract(line, _MARKS, 0), F.lit(">")))
-    unmarked = F.transform("lines", lambda line: F.regexp_replace(line, _MARKS, ""))
+
+    def marks(line: Column) -> Column:
+        return F.regexp_extract(line, f"^{_MARKS}", 0)
+
+    def without_marks(line: Column) -> Column:
+        line_break = F.lit("\n")
+        return F.substr(F.replace(F.concat(line_break, line), F.concat(line_break, marks(line)), line_break), F.lit(2))
+
+    ended = F.concat(F.regexp_replace(F.nvl("text", F.lit("")), r"\r\n?", "\n"), F.lit("\n"))
+    text = F.regexp_replace(ended, f"(?md)^(?:({_FENCED})|{_ATTRIBUTION})", "$1")
+    lines = F.regexp_extract_all(text, F.lit(f"(?d)({_FENCED}|.*+)\n"))
+    levels = F.transform("lines", lambda line: F.regexp_count(marks(line), F.lit(">")))
+    unmarked = F.transform("lines", without_marks)
     starts = "filter(sequence(0, size(levels)), i -> NOT get(levels, i) <=> get(levels, i - 1))"
     blocks = """transform(slice(starts, 1, size(starts) - 1), (start, n) -> struct(
         levels[start] AS level, array_join(slice(unmarked, start + 1, starts[n + 1] - start), '\\n') AS text))"""
     # Exploding an array of one binds its values. Inlined into the lambdas, they would be computed for every line.
     return (
-        messages.withColumn("lines", F.split(text, "\n"))
+        messages.withColumn("lines", lines)
         .select(*messages.columns, F.inline(F.array(F.struct(levels.alias("levels"), unmarked.alias("unmarked")))))
         .withColumn("starts", F.expr(starts))
         .select(*messages.drop("text").columns, F.expr(blocks).alias("blocks"))
     )
 
 
-def _bare(block: Column) -> Column:
-    text = F.regexp_replace(F.replace(F.lower(block["text"]), F.lit(" ")), rf"[^a-z\n{_STOPS}\p{{L}}\p{{N}}]+", "")
-    return F.struct(block["level"].alias("level"), text.alias("text"))
+def _worded_levels(blocks: Column) -> Column:
+    return F.array_distinct(F.filter(blocks, lambda block: block["text"].rlike(rf"[^\n{_STOPS}]"))["level"])
+
+
+def _bare(blocks: Column) -> Column:
+    """The blocks with only their letters, digits and ends of sentences. A level without any keeps its signs, in hex."""
+
+    def reduce(block: Column) -> Column:
+        text = F.regexp_replace(F.replace(F.lower(block["text"]), F.lit(" ")), rf"[^a-z\n{_STOPS}\p{{L}}\p{{N}}]+", "")
+        return F.struct(block["level"].alias("level"), text.alias("text"))
+
+    def keep_signs(reduced: Column, worded_levels: Column) -> Column:
+        def choose(block: Column, bare: Column) -> Column:
+            signs = F.hex(F.regexp_replace(block["text"], r"(?U)\s+", ""))
+            return F.when(F.array_contains(worded_levels, bare["level"]), bare).otherwise(bare.withField("text", signs))
+
+        return F.zip_with(blocks, reduced, choose)
+
+    def complete(reduced: Column) -> Column:
+        return bind(_worded_levels(reduced), lambda levels: keep_signs(reduced, levels))
+
+    return bind(F.transform(blocks, reduce), complete)
 
 
 def _passages(block: Column) -> Column:
@@ -65,8 +107,7 @@ def _wordings(blocks: Column) -> Column:
         digest = F.xxhash64(F.lit(">"), F.regexp_replace(text, rf"[\n{_STOPS}]", ""))
         return F.struct(level.alias("level"), digest.alias("digest"), F.lit(0).alias("letters"))
 
-    worded = F.filter(blocks, lambda block: block["text"].rlike(rf"[^\n{_STOPS}]"))
-    return F.transform(F.array_distinct(worded["level"]), wording)
+    return F.transform(_worded_levels(blocks), wording)
 
 
 def _parse(messages: DataFrame) -> DataFrame:
@@ -80,7 +121,7 @@ def _parse(messages: DataFrame) -> DataFrame:
         *messages.drop("text").columns,
         F.array_join(F.transform("blocks", trimmed), "\n\n").alias("text"),
         F.array_max("blocks.level").alias("quote_levels"),
-        F.transform(F.array(F.transform("blocks", _bare)), passages)[0].alias("passages"),
+        bind(_bare(F.col("blocks")), passages).alias("passages"),
     )
 
 
@@ -152,6 +193,20 @@ def _latest_writers(quoted: DataFrame, written: DataFrame) -> DataFrame:
     return found.select("message_no", "level", "writer")
 
 
+def _credits(named: DataFrame, quoted: DataFrame, written: DataFrame) -> DataFrame:
+    """For each level and `named` candidate, every quoted passage that it wrote, also if somebody repeated it later.
+
+    Each pair goes through the passages of whichever side has fewer. So neither a digest that quotes thousands of
+    writers nor a long post that thousands quote is multiplied by the other side.
+    """
+    keys, digests = ["message_no", "level"], written.select("writer", "digest")
+    sized = lookup(named, quoted.groupBy(*keys).agg(F.count("*").alias("quoted")), keys)
+    sized = materialize(lookup(sized, written.groupBy("writer").agg(F.count("*").alias("written")), ["writer"]))
+    by_quotation = sized.where("quoted <= written").join(quoted.select(*keys, "digest").distinct(), keys)
+    tried = by_quotation.unionByName(sized.where("quoted > written").join(digests, "writer"))
+    return lookup(tried, written.drop("channel"), ["digest", "writer"]).join(quoted, [*keys, "digest"])
+
+
 def _choose_writers(levels: DataFrame, passages: DataFrame, answers: DataFrame) -> DataFrame:
     """The source `reply_to` of each of the `levels`, whose words several messages may have written."""
     keys = ["message_no", "level"]
@@ -161,9 +216,7 @@ def _choose_writers(levels: DataFrame, passages: DataFrame, answers: DataFrame)
     written = materialize(lookup(said, answers, ["writer"], "left"))
 
     named = _latest_writers(quoted, written).union(levels.select(*keys, "original")).distinct()
-    # A candidate is credited with every passage that it wrote, also those that somebody repeated after it.
-    credits = lookup(quoted.join(named, keys), written.drop("channel"), ["digest", "writer"])
-    scores = credits.groupBy(*keys, "writer", "answered").agg(
+    scores = _credits(named, quoted, written).groupBy(*keys, "writer", "answered").agg(
         F.sum("letters").alias("letters"), F.expr("bool_or(letters = 0) AS is_whole")
     )
     most_letters = F.max("letters").over(Window.partitionBy(*keys))
@@ -199,18 +252,32 @@ def _replies(parsed: DataFrame, min_share: float) -> DataFrame:
     return union_all(links).where("reply_to < child").groupBy(F.col("child").alias("message_no")).agg(parent)
 
 
-def _find_roots(messages: DataFrame) -> DataFrame:
-    """Add `conversation` and `depth` to `message_no` and `reply_to`. Every pass doubles the distance climbed."""
-    state = messages.selectExpr(
-        "*", "nvl(reply_to, message_no) AS conversation", "nvl2(reply_to, 1L, 0L) AS depth", "reply_to IS NULL AS done"
+def _climb(messages: DataFrame, replies: DataFrame) -> DataFrame:
+    """Place `messages` in their `conversation` and `chain`. Every pass doubles the distance that each has climbed."""
+    answered = replies.selectExpr("reply_to AS message_no", "false AS is_leaf").distinct()
+    first_choice = F.expr("min_by(message_no, struct(nvl(is_leaf, true), message_no)) AS message_no")
+    heirs = replies.join(answered, "message_no", "left").groupBy("reply_to").agg(first_choice)
+    linked = messages.join(replies, "message_no", "left")
+    state = linked.join(heirs.selectExpr("message_no", "true AS continues"), "message_no", "left").selectExpr(
+        *linked.columns,
+        "nvl(reply_to, message_no) AS conversation",
+        "nvl2(reply_to, 1L, 0L) AS depth",
+        "if(continues, NULL, message_no) AS chain",
+        "0L AS position",
+        "reply_to IS NULL AS done",
     )
     while True:
         state, climbing = materialize_measured(state, F.count_if(~F.col("done")))
         if not climbing:
             return state.drop("done")
-        above = state.selectExpr("message_no AS conversation", "struct(conversation, depth, done) AS above")
-        climbed = lookup(state.where("NOT done"), above, ["conversation"]).selectExpr(
-            *messages.columns, "above.conversation", "depth + above.depth", "above.done"
+        above = state.selectExpr("message_no", "struct(conversation, depth, chain, position, done)")
+        climbed = lookup(state.where("NOT done"), above.toDF("conversation", "above"), ["conversation"]).selectExpr(
+            *linked.columns,
+            "above.conversation",
+            "depth + above.depth",
+            "nvl(chain, above.chain)",
+            "nvl2(chain, position, depth + above.position)",
+            "above.done",
         )
         state = state.where("done").union(climbed)
 
@@ -218,9 +285,10 @@ def _find_roots(messages: DataFrame) -> DataFrame:
 def link_replies(messages: DataFrame, *, min_share: float = 0.25) -> DataFrame:
     """Arrange `messages` (`channel`, `sent`, `role`, `text`) into conversations; one row per message.
 
-    `text` loses its quotations and the lines that introduce them. Added are `message_no` (from 1, by channel and
-    `sent`), `quote_levels`, `reply_to`, `conversation` (the number of its first message), `depth` and `position`
-    (from 0, by depth and then by time, so a reply always follows what it answers).
+    `text` loses its quotations and the lines that introduce them; fenced code stays whole. Added are `message_no`
+    (from 1, by channel and `sent`), `quote_levels`, `reply_to`, `conversation` (the number of its first message),
+    `depth`, `chain` (likewise) and `position` in that (from 0). A chain goes on with the earliest reply that was
+    answered in turn, else with the earliest; every other reply opens a chain of its own.
 
     Quotations are looked up in their own channel. A level counts if at least `min_share` of it is found in earlier
     messages. It is credited to a message with just that wording, else to the one that alone wrote most of it. Where
@@ -228,27 +296,32 @@ def link_replies(messages: DataFrame, *, min_share: float = 0.25) -> DataFrame:
     they wrote, then by whether they answered what the next level quotes, then by wording; ties go to the later. A
     message answers its outermost level that counts, and without one starts a conversation.
 
-    Null is a channel like any other and the earliest time. Equal times are ordered by role and text. A null text is
-    empty, and a repeated row is another message.
+    A turn without letters or digits is recognised by its signs. An empty or null one cannot be quoted, so its reply
+    answers the next level instead. Null is a channel like any other and the earliest time. Equal times are ordered
+    by role and by a hash of the text, and a repeated row is another message.
     """
-    rows = materialize(messages.select("channel", "sent", "role", "text"))
-    parsed = materialize(_parse(number_rows(rows, ["channel", "sent", "role", F.xxhash64("text")], "message_no")))
-    trees = _find_roots(parsed.select("message_no").join(_replies(parsed, min_share), "message_no", "left"))
-    ordered = number_rows(trees, ["conversation", "depth", "message_no"], "place")
-    openings = ordered.where("depth = 0").selectExpr("conversation", "place AS first_place")
-    placed = lookup(ordered, openings, ["conversation"]).selectExpr(*trees.columns, "place - first_place AS position")
-    return parsed.drop("passages").join(placed, "message_no")
+    keys = ["channel", "sent", "role"]
+    parsed = _parse(messages.select(*keys, F.xxhash64("text").alias("text_hash"), "text"))
+    parsed = materialize(parsed.withColumn("row_id", F.monotonically_increasing_id()))
+    numbered = number_rows(parsed.drop("text", "quote_levels"), [*keys, "text_hash", "row_id"], "message_no")
+    replies, reply_count = materialize_measured(_replies(numbered, min_share), F.count("*"))
+    if not reply_count:
+        logger.warning("no message quotes an earlier one, so each is a conversation of its own")
+    placed = _climb(numbered.select("message_no", "row_id"), replies)
+    return parsed.drop("passages", "text_hash").join(placed, "row_id").drop("row_id")
 
 
 def format_chats(linked: DataFrame, *, max_turns: int = 64, template: str = "<|%s|>\n%s<|end|>\n") -> DataFrame:
-    """Turn the result of `link_replies` into chats, filling `template` with the role and text of each message.
+    """Turn each chain of `link_replies` into a chat, filling `template` with the role and text of each message.
 
-    A conversation is cut into parts of `max_turns`, so none has to fit into one row. The columns are `channel`,
-    `conversation`, `part` (from 0), `turns`, and the `chat` itself. A null role is written as `unknown`.
+    A chain is cut into parts of `max_turns`, so none has to fit into one row. The columns are `channel`,
+    `conversation`, `chain`, `part` (from 0), `reply_to` (the message that the first turn answers, if any), `turns`,
+    and the `chat` itself. A null role is written as `unknown`.
     """
-    turn = F.format_string(template, F.nvl("role", F.lit("unknown")), "text")
-    return (
-        linked.groupBy("channel", "conversation", F.expr(f"position div {max_turns} AS part"))
-        .agg(F.count("*").alias("turns"), F.collect_list(F.struct("position", turn.alias("turn"))).alias("chat"))
-        .withColumn("chat", F.array_join(F.sort_array("chat")["turn"], ""))
+    turn = F.struct("position", F.format_string(template, F.nvl("role", F.lit("unknown")), "text").alias("turn"))
+    parts = linked.groupBy("channel", "conversation", "chain", F.expr(f"position div {max_turns} AS part")).agg(
+        F.min_by("reply_to", "position").alias("reply_to"),
+        F.count("*").alias("turns"),
+        F.collect_list(turn).alias("chat"),
     )
+    return parts.withColumn("chat", F.array_join(F.sort_array("chat")["turn"], ""))
