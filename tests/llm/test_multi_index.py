@@ -47,8 +47,8 @@ def test_clusters_of_unequal_length_with_a_third_of_copies(spark, like_a_cluster
     assert [row[:2] for row in rows] == [(query, rank) for query in truth for rank in range(1, 6)]
     assert np.mean([row.vec_id in truth[row.query_id] for row in rows]) >= 0.9
     assert [row.vec_id for row in rows if row.query_id == 30] == [0, 3, 6, 9, 12]
-    assert index.cell_sizes.sum() == 1500
-    assert found.cells_visited < len(index.cell_sizes) / 2
+    assert index[9].cell_sizes.sum() == 1500
+    assert found.cells_visited < len(index[9].cell_sizes) / 2
     assert found.measured_recall >= 0.97
 
 
@@ -61,6 +61,12 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     assert [row.query_id for row in rows] == [query for query in (1, 2, 3, 4) for _ in range(3)]
 
 
+def test_vectors_of_a_rarer_length_are_searched_among_themselves(spark):
+    table = embeddings(spark, enumerate([[1.0, 0.0], [2.0, 0.0], [3.0, 0.0], [1.0, 1.0, 1.0], [0.0, 0.0, -2.0]]))
+    found = search_multi_index(build_multi_index(table), table, 1).rows.select("query_id", "vec_id", "score")
+    assert sorted(found.collect()) == [(0, 2, 3.0), (1, 2, 6.0), (2, 1, 6.0), (3, 4, -2.0), (4, 3, -2.0)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [3.0])]])
 def test_nothing_to_find(spark, rows):
     table = embeddings(spark, rows)

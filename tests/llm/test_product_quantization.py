@@ -64,6 +64,18 @@ def test_odd_rows_link_with_nothing(spark):
     ]
 
 
+def test_vectors_of_a_rarer_length_link_among_themselves(spark):
+    vectors = [[1.0, 0.0], [0.0, 1.0], [-1.0, 0.0], [0.0, -1.0], [1.0, 2.0, 3.0], [1.0, 2.0, 3.0], [1.0, 2.0, 3.1]]
+    rows = find_similar_embeddings(embeddings(spark, enumerate(vectors))).orderBy("vec_id").collect()
+    assert [(row.n_links, row.component_id) for row in rows] == [(0, 0), (0, 1), (0, 2), (0, 3), *[(2, 4)] * 3]
+
+
+def test_a_cosine_right_at_the_threshold_links(spark):
+    vectors = [[1.0, 0.0, 0.0, 0.0], [9.0, 3.0, 3.0, 1.0], [9.0, -3.0, -3.0, -1.000001]]
+    rows = find_similar_embeddings(embeddings(spark, enumerate(vectors)), threshold=0.9).orderBy("vec_id").collect()
+    assert [row.n_links for row in rows] == [1, 1, 0]
+
+
 def test_an_empty_table(spark):
     assert find_similar_embeddings(embeddings(spark, [])).collect() == []
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialmart.llm.arrays import expand_ranges, nest, offsets_of, to_matrix, unnest
+from trialmart.llm.arrays import expand_ranges, nest, offsets_of, unnest
 from trialmart.llm.vectors import row_chunks
 from trialmart.llm.workers import Columns, map_batches, map_cogroups
 from trialmart.operators.joins import lookup
@@ -22,8 +22,8 @@ from trialmart.sources.scratch import materialize
 # Shards and blocks hold about this many vector components: 8,192 vectors of 64, or 512 of 1,024.
 BLOCK_VALUES = 2**19
 
-# For a matrix of queries: the row of a query and a list that it probes, for all probes in the order of both.
-ChooseLists = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+# The row of a query and a list that it probes, for all probes in the order of both.
+Probes = tuple[np.ndarray, np.ndarray]
 
 
 def list_sizes(entries: DataFrame, lists: int) -> np.ndarray:
@@ -34,12 +34,18 @@ def list_sizes(entries: DataFrame, lists: int) -> np.ndarray:
     return sizes
 
 
-def probed_lists(entries: pa.Table, queries: pa.Table) -> Iterator[tuple[int, slice, np.ndarray]]:
+def carried_probes(queries: pa.Table) -> Probes:
+    """The probes of queries that arrived with their `lists`."""
+    offsets, lists = unnest(queries["lists"])
+    return np.repeat(np.arange(len(queries)), np.diff(offsets)), lists
+
+
+def probed_lists(entries: pa.Table, probes: Probes) -> Iterator[tuple[int, slice, np.ndarray]]:
     """Within a task: each probed list, the rows of its entries, and the rows of the queries that probe it."""
-    offsets, wanted = unnest(queries["lists"])
+    asking, wanted = probes
     order = np.argsort(wanted, kind="stable")
     lists, first = np.unique(wanted[order], return_index=True)
-    askers = np.split(np.repeat(np.arange(len(queries)), np.diff(offsets))[order], first[1:])
+    askers = np.split(asking[order], first[1:])
     held = entries["list"].to_numpy()
     for number, start, end, rows in zip(lists, held.searchsorted(lists), held.searchsorted(lists, "right"), askers):
         if start < end:
@@ -50,14 +56,16 @@ def probe(
     entries: DataFrame,
     sizes: np.ndarray,
     queries: DataFrame,
-    choose_lists: ChooseLists,
+    choose_lists: Callable[[pa.RecordBatch], Probes],
     compare: Callable[[pa.Table, pa.Table], Columns],
     schema: str,
     block_rows: int,
+    *,
+    carry_lists: bool,
 ) -> DataFrame:
     """Call `compare` on each shard of `entries`, sorted by `list` and `vec_id`, with each block of its `queries`.
 
-    The queries have a `vector`, and arrive with the column `lists`: those of the shard that they probe.
+    With `carry_lists`, the queries arrive with the column `lists`: those of the shard that they probe.
     """
     starts = entries.sparkSession.sparkContext.broadcast(offsets_of(sizes))
     list_count, shard_rows = len(sizes), math.ceil(sizes.sum() / math.ceil(sizes.sum() / block_rows))
@@ -69,7 +77,7 @@ def probe(
 
     def route(batch: pa.RecordBatch) -> Iterator[Columns]:
         for chunk in row_chunks(len(batch), list_count):
-            rows, lists = choose_lists(to_matrix(batch[chunk]["vector"]).astype(np.float64))
+            rows, lists = choose_lists(batch[chunk])
             owners, shards = expand_ranges(starts.value[lists] // shard_rows, -(-starts.value[lists + 1] // shard_rows))
             rows, lists = rows[owners], lists[owners].astype(np.int32)
             visits = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(shards, prepend=-1))
@@ -80,7 +88,8 @@ def probe(
                 made = dict(zip(copies.column_names, copies.columns))
                 yield made | {"shard": shards[visits[some]], "lists": by_visit[some]}
 
-    routed = materialize(map_batches(queries, route, "shard BIGINT, lists ARRAY<INT>", keep=queries.columns))
+    added = "shard BIGINT, lists ARRAY<INT>" if carry_lists else "shard BIGINT"
+    routed = materialize(map_batches(queries, route, added, keep=queries.columns))
     demand = materialize(routed.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks")))
     placed = map_batches(entries.withColumn("draw", F.xxhash64("vec_id")), place, "shard BIGINT", keep=entries.columns)
     shards = lookup(placed, demand, ["shard"]).withColumn("block", F.expr("explode(sequence(0, blocks - 1))"))

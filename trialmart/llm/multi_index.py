@@ -4,15 +4,16 @@ The two halves of a vector are quantised separately, so two codebooks of K centr
 distance to a cell, here the negative inner product, is the sum of its distances to the cell's two centroids,
 and a heap yields the cells in that order without ranking them all. The entries of the nearest cells are then
 reranked exactly. How many cells it takes depends on the data, so that is measured against brute force.
+A query travels to the entries with only the distance at which its traversal ended, not with a list of cells.
 """
 
 import heapq
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -21,9 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmart.llm.arrays import rank_in_runs, to_matrix
-from trialmart.llm.inverted_lists import BLOCK_VALUES, list_sizes, probe, probed_lists
-from trialmart.llm.vectors import Vectors, k_means, nearest, row_chunks, sample_vectors, usable_vectors
+from trialmart.llm.inverted_lists import BLOCK_VALUES, Probes, list_sizes, probe, probed_lists
+from trialmart.llm.vectors import Vectors, by_length, k_means, nearest, row_chunks, sample_vectors, usable_vectors
 from trialmart.llm.workers import Columns, map_batches
+from trialmart.operators.rows import union_all
 from trialmart.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -43,6 +45,11 @@ class Codebooks(NamedTuple):
         front, back = np.hsplit(vectors, [self.front.shape[1]])
         return nearest(front, self.front) * len(self.back) + nearest(back, self.back)
 
+    def distances(self, queries: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """A row for each query and a column for each of the cells."""
+        (front, back), (i, j) = np.hsplit(-queries, [self.front.shape[1]]), np.divmod(cells, len(self.back))
+        return (front @ self.front.T)[:, i] + (back @ self.back.T)[:, j]
+
     def traverse(self, query: np.ndarray) -> Iterator[int]:
         """All cells, nearest first. A pair enters the heap when the one before it in its row, or column 0, leaves."""
         front, back = np.split(-query, [self.front.shape[1]])
@@ -80,15 +87,7 @@ def _doubles(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return to_matrix(rows["vector"]).astype(np.float64)
 
 
-def build_multi_index(embeddings: DataFrame, *, sample_size: int = 32_768, seed: int = 0) -> MultiIndex:
-    """Index every usable row of `embeddings` (`vec_id`, `embedding`); `usable_vectors` says which those are.
-
-    The codebooks are fitted on at most `sample_size` vectors. They grow with the square root of the table, up to
-    `MAX_CENTROIDS` each, which bounds what is collected and broadcast to one count for each of a million cells.
-    """
-    vectors = usable_vectors(embeddings)
-    if not vectors.size:
-        return MultiIndex(vectors, Codebooks(np.zeros((0, 0)), np.zeros((0, 0))), np.zeros(0, np.int64))
+def _build(vectors: Vectors, sample_size: int, seed: int) -> MultiIndex:
     centroids = min(math.ceil(math.sqrt(vectors.size / _ENTRIES_PER_CELL)), MAX_CENTROIDS)
     halves = np.hsplit(_doubles(sample_vectors(vectors, sample_size, seed)), [vectors.dimension // 2])
     codebooks = Codebooks(*(k_means(half, centroids) for half in halves))
@@ -101,8 +100,22 @@ def build_multi_index(embeddings: DataFrame, *, sample_size: int = 32_768, seed:
     return MultiIndex(vectors._replace(rows=entries), codebooks, cell_sizes)
 
 
-def _rerank(entries: pa.Table, queries: pa.Table, k: int) -> Columns:
-    """The `k` best entries for each query: in its `lists` if it has that column, else among all."""
+def build_multi_index(embeddings: DataFrame, *, sample_size: int = 32_768, seed: int = 0) -> dict[int, MultiIndex]:
+    """Index every row of `embeddings` (`vec_id`, `embedding`) that `usable_vectors` keeps; one index for each length.
+
+    The codebooks are fitted on at most `sample_size` vectors. They grow with the square root of the table, up to
+    `MAX_CENTROIDS` each, which bounds what is collected and broadcast to one count for each of a million cells.
+    """
+    return {space.dimension: _build(space, sample_size, seed) for space in by_length(usable_vectors(embeddings))}
+
+
+def _within_cutoff(queries: pa.Table | pa.RecordBatch, codebooks: Codebooks, cells: np.ndarray) -> Probes:
+    rows, columns = np.nonzero(codebooks.distances(_doubles(queries), cells) <= queries["cutoff"].to_numpy()[:, None])
+    return rows, cells[columns]
+
+
+def _rerank(entries: pa.Table, queries: pa.Table, k: int, codebooks: Codebooks | None = None) -> Columns:
+    """The `k` best entries for each query: given the codebooks, in the cells within its `cutoff`, else among all."""
     # Copies tie, and lie in the order of their ids, so all but the first few can never be chosen.
     copy_of = np.unique(_doubles(entries), axis=0, return_inverse=True)[1]
     order = np.argsort(copy_of, kind="stable")
@@ -112,9 +125,10 @@ def _rerank(entries: pa.Table, queries: pa.Table, k: int) -> Columns:
     found = []
     for chunk in row_chunks(len(queries), len(entries)):
         asked, asker_ids = _doubles(queries[chunk]), queries[chunk]["vec_id"].to_numpy()
-        if "lists" in queries.column_names:
+        if codebooks:
             scores = np.full((len(asked), len(vectors)), -np.inf)
-            for _, members, askers in probed_lists(entries, queries[chunk]):
+            probes = _within_cutoff(queries[chunk], codebooks, np.unique(entries["list"]))
+            for _, members, askers in probed_lists(entries, probes):
                 scores[askers, members] = asked[askers] @ vectors[members].T
         else:
             scores = asked @ vectors.T
@@ -144,38 +158,51 @@ def _calibrate(index: MultiIndex, sample: pa.Table, k: int, recall: float) -> tu
     def scan(batch: pa.RecordBatch) -> Iterator[Columns]:
         yield _rerank(pa.table(batch).sort_by("vec_id"), sample, k)
 
-    truth = _top(map_batches(index.entries.rows, scan, _MATCH), k).groupBy("query_id").agg(F.collect_list("list"))
-    query_by_id = dict(zip(sample["vec_id"].to_pylist(), _doubles(sample)))
-    steps_needed = []
-    for query_id, cells in truth.collect():
-        wanted = set(cells)
-        for step, cell in enumerate(index.codebooks.traverse(query_by_id[query_id]), start=1):
-            if cell in wanted:
-                steps_needed += [step] * cells.count(cell)
-                wanted.remove(cell)
-                if not wanted:
-                    break
-    steps = np.array(steps_needed or [1])
+    def count_steps(batch: pa.RecordBatch) -> Iterator[Columns]:
+        query_by_id = dict(zip(sample["vec_id"].to_pylist(), _doubles(sample)))
+        for query_id, cells in zip(batch["query_id"].to_pylist(), batch["cells"].to_pylist()):
+            wanted, visits = set(cells), enumerate(codebooks.traverse(query_by_id[query_id]), start=1)
+            step_of = dict(islice(((cell, step) for step, cell in visits if cell in wanted), len(wanted)))
+            yield {"steps": [step_of[cell] for cell in cells]}
+
+    codebooks, cores = index.codebooks, index.entries.rows.sparkSession.sparkContext.defaultParallelism
+    truth = _top(map_batches(index.entries.rows, scan, _MATCH), k)
+    true_cells = truth.groupBy("query_id").agg(F.collect_list("list").alias("cells")).repartition(cores, "query_id")
+    steps = np.array([row.steps for row in map_batches(true_cells, count_steps, "steps BIGINT").collect()] or [1])
     enough = int(np.quantile(steps, recall, method="inverted_cdf"))
     return enough, float(np.mean(steps <= enough))
 
 
-def _nearest_cells(
-    queries: np.ndarray, codebooks: Codebooks, cell_sizes: np.ndarray, min_cells: int, min_entries: int
-) -> tuple[np.ndarray, np.ndarray]:
-    visited = np.zeros((len(queries), len(cell_sizes)), bool)
-    for query, marks in zip(queries, visited):
+def _cutoffs(
+    queries: pa.RecordBatch, codebooks: Codebooks, cell_sizes: np.ndarray, min_cells: int, min_entries: int
+) -> Iterator[Columns]:
+    """Traverse the cells for each query until it has seen enough, and note how far the last one is."""
+    cutoffs, largest = [], max(np.abs(half).max(initial=0) for half in codebooks)
+    for query in _doubles(queries):
         cells = codebooks.traverse(query)
-        marks[np.fromiter(cells, np.int64, min_cells)] = True
-        entries = cell_sizes[marks].sum()
+        visited = np.fromiter(cells, np.int64, min_cells)
+        last, entries = visited[-1], cell_sizes[visited].sum()
         while entries < min_entries and (cell := next(cells, None)) is not None:
-            marks[cell] = True
-            entries += cell_sizes[cell]
-    return np.nonzero(visited & (cell_sizes > 0))
+            last, entries = cell, entries + cell_sizes[cell]
+        rounding = 1e-12 * largest * np.abs(query).sum()
+        cutoffs.append(codebooks.distances(query[None], np.array([last])).item() + rounding)
+    yield {"cutoff": cutoffs}
+
+
+def _visit(index: MultiIndex, asked: Vectors, k: int, cells: int, block_rows: int | None) -> DataFrame:
+    codebooks, sizes = index.codebooks, index.cell_sizes
+    block_rows = block_rows or math.ceil(BLOCK_VALUES / asked.dimension)
+    # Spark sizes tasks by bytes, but a query is small and its traversal is not.
+    tasks = max(math.ceil(asked.size / block_rows), asked.rows.sparkSession.sparkContext.defaultParallelism)
+    traverse = partial(_cutoffs, codebooks=codebooks, cell_sizes=sizes, min_cells=cells, min_entries=k + 1)
+    queries = map_batches(asked.rows.repartition(tasks, "vec_id"), traverse, "cutoff DOUBLE", keep=asked.rows.columns)
+    choose = partial(_within_cutoff, codebooks=codebooks, cells=np.flatnonzero(sizes))
+    rerank = partial(_rerank, k=k, codebooks=codebooks)
+    return probe(index.entries.rows, sizes, queries, choose, rerank, _MATCH, block_rows, carry_lists=False)
 
 
 def search_multi_index(
-    index: MultiIndex,
+    indexes: Mapping[int, MultiIndex],
     queries: DataFrame,
     k: int,
     *,
@@ -189,21 +216,15 @@ def search_multi_index(
     The rows are `query_id`, `rank` (from 1), `vec_id` and `score`, the inner product of the original vectors in
     double precision. Ties go to the lower id. Up to `calibration_queries` are first answered by brute force, and
     every query then visits as many cells as those needed to reach `recall`; more if it has not yet seen `k`
-    entries, so it gets all of them if the index holds fewer. A query that is not usable gets no rows.
+    entries, so it gets all of them if the index holds fewer. A query is compared with the entries of its length,
+    and one that is not usable gets no rows. With several lengths, the figures returned are those of the worst.
     """
-    asked = usable_vectors(queries, index.entries.dimension)
-    columns = ["query_id", "rank", "vec_id", "score"]
-    if not asked.size:
-        return Neighbours(_top(queries.sparkSession.createDataFrame([], _MATCH), k).select(*columns), 0, 1.0)
-
-    cells, reached = _calibrate(index, sample_vectors(asked, calibration_queries, seed), k, recall)
-    logger.info("visiting %d of %d cells gives a recall of %.3f", cells, len(index.cell_sizes), reached)
-    choose = partial(
-        _nearest_cells, codebooks=index.codebooks, cell_sizes=index.cell_sizes, min_cells=cells, min_entries=k + 1
-    )
-    block_rows = block_rows or math.ceil(BLOCK_VALUES / asked.dimension)
-    # Spark sizes tasks by bytes, but a query is small and its traversal is not.
-    tasks = max(math.ceil(asked.size / block_rows), queries.sparkSession.sparkContext.defaultParallelism)
-    dealt = asked.rows.repartition(tasks, "vec_id")
-    matches = probe(index.entries.rows, index.cell_sizes, dealt, choose, partial(_rerank, k=k), _MATCH, block_rows)
-    return Neighbours(_top(matches, k).select(*columns), cells, reached)
+    matches, most_cells, least_recall = [queries.sparkSession.createDataFrame([], _MATCH).limit(0)], 0, 1.0
+    for asked in by_length(usable_vectors(queries)):
+        if index := indexes.get(asked.dimension):
+            cells, reached = _calibrate(index, sample_vectors(asked, calibration_queries, seed), k, recall)
+            logger.info("visiting %d of %d cells gives a recall of %.3f", cells, len(index.cell_sizes), reached)
+            matches.append(_visit(index, asked, k, cells, block_rows))
+            most_cells, least_recall = max(most_cells, cells), min(least_recall, reached)
+    rows = _top(union_all(matches), k).select("query_id", "rank", "vec_id", "score")
+    return Neighbours(rows, most_cells, least_recall)

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from trialmart.llm.arrays import from_matrix, merge_groups, to_matrix
 from trialmart.llm.components import lowest_reachable
-from trialmart.llm.inverted_lists import BLOCK_VALUES, list_sizes, probe, probed_lists
+from trialmart.llm.inverted_lists import BLOCK_VALUES, Probes, carried_probes, list_sizes, probe, probed_lists
 from trialmart.llm.vectors import (
     Vectors,
+    by_length,
     k_means,
     nearest,
     row_chunks,
@@ -30,12 +31,14 @@ from trialmart.llm.vectors import (
 )
 from trialmart.llm.workers import Columns, map_batches
 from trialmart.operators.joins import lookup
-from trialmart.sources.scratch import materialize, materialize_measured
+from trialmart.operators.rows import union_all
+from trialmart.sources.scratch import materialize
 
 SUBSPACE_WIDTH = 4
 CODE_WORDS = 64
 
 _SAMPLES_PER_CENTROID = 16
+_MIN_SAMPLE = 32_768
 _CALIBRATION_PAIRS = 20_000
 # Covers the rounding of the lookups, which are in single precision.
 _LOOKUP_SLACK = 1e-4
@@ -43,7 +46,8 @@ _FINDINGS = "node BIGINT, links BIGINT, leader BIGINT"
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True).astype(np.float64)
+    # Scaling by a power of two keeps the norm from overflowing, and rounds nothing.
+    scaled = np.ldexp(vectors.astype(np.float64), -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
@@ -111,9 +115,9 @@ class Quantizer:
         limits = (math.sqrt(2 - 2 * self.threshold) + errors) ** 2 + _LOOKUP_SLACK
         yield {"list": lists, "codes": from_matrix(codes.T.astype(np.int8)), "limit": limits.astype(np.float32)}
 
-    def choose_lists(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def choose_lists(self, queries: pa.RecordBatch) -> Probes:
         """The lists in reach. Only the partner in the lower list looks for a pair, so that it is counted once."""
-        own, borders = _border_distances(_unit(vectors), self.centroids)
+        own, borders = _border_distances(_unit(to_matrix(queries["vector"])), self.centroids)
         return np.nonzero((borders <= self.reach) & (np.arange(len(self.centroids)) >= own[:, None]))
 
     def lookup_distances(self, list_number: int, codes: np.ndarray, points: np.ndarray) -> np.ndarray:
@@ -134,7 +138,7 @@ class Quantizer:
         nodes, first, index = np.unique(both["vec_id"].to_numpy(), return_index=True, return_inverse=True)
         copies, links, leaders = both["copies"].to_numpy()[first], np.zeros_like(nodes), np.arange(len(nodes))
 
-        for number, members, all_askers in probed_lists(entries, queries):
+        for number, members, all_askers in probed_lists(entries, carried_probes(queries)):
             for chunk in row_chunks(len(all_askers), max(members.stop - members.start, self.codebooks.size)):
                 askers = all_askers[chunk]
                 left, right = index[members], index[len(entries) + askers]
@@ -153,16 +157,17 @@ class Quantizer:
 def _search(
     distinct: Vectors, threshold: float, recall: float, sample_size: int, block_rows: int | None, seed: int
 ) -> DataFrame:
-    if not distinct.size:
-        return distinct.rows.sparkSession.createDataFrame([], _FINDINGS)
-    sample = to_matrix(sample_vectors(distinct, sample_size, seed)["vector"])
-    lists = math.ceil(min(2 * math.sqrt(distinct.size), len(sample) / _SAMPLES_PER_CENTROID))
+    wanted_lists = 2 * math.sqrt(distinct.size)
+    sample_rows = min(max(math.ceil(wanted_lists * _SAMPLES_PER_CENTROID), _MIN_SAMPLE), sample_size)
+    sample = to_matrix(sample_vectors(distinct, sample_rows, seed)["vector"])
+    lists = math.ceil(min(wanted_lists, len(sample) / _SAMPLES_PER_CENTROID))
     quantizer = Quantizer.fit(sample, lists, threshold, recall, seed)
     coded = "list BIGINT, codes ARRAY<TINYINT>, limit FLOAT"
     entries = materialize(map_batches(distinct.rows, quantizer.encode, coded, keep=distinct.rows.columns))
     sizes, queries = list_sizes(entries, len(quantizer.centroids)), entries.drop("codes", "limit")
     block_rows = block_rows or math.ceil(BLOCK_VALUES / distinct.dimension)
-    return materialize(probe(entries, sizes, queries, quantizer.choose_lists, quantizer.compare, _FINDINGS, block_rows))
+    choose, compare = quantizer.choose_lists, quantizer.compare
+    return materialize(probe(entries, sizes, queries, choose, compare, _FINDINGS, block_rows, carry_lists=True))
 
 
 def find_similar_embeddings(
@@ -170,7 +175,7 @@ def find_similar_embeddings(
     *,
     threshold: float = 0.9,
     recall: float = 0.999,
-    sample_size: int = 32_768,
+    sample_size: int = 262_144,
     block_rows: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
@@ -179,22 +184,25 @@ def find_similar_embeddings(
     Returns one row per row: `vec_id`, `n_links` (other vectors linked directly), `component_id` (the lowest id
     reachable by links) and `kept` (whether that is its own). No pair below the threshold is linked and copies always
     are. Enough lists are probed to find the share `recall` of pairs right at the threshold, and more of the closer
-    ones; a recall of 1 is exact. The quantiser is fitted on at most `sample_size` vectors, and has at most one list
-    for 16 of them, so raise it for tables beyond a million rows.
+    ones; a recall of 1 is exact. The lists grow with the square root of the table, and so does the sample on which
+    they are fitted, 16 vectors for each, up to `sample_size`.
 
-    A row that `usable_vectors` leaves out links with nothing and is kept. Rows that share an id share their result.
+    Vectors are compared with all others of their length. A row that `usable_vectors` leaves out links with nothing
+    and is kept. Rows that share an id share their result.
     """
     if not 0 < threshold < 1 or not 0 < recall <= 1:
         raise ValueError("need 0 < threshold < 1 and 0 < recall <= 1")
     vectors = usable_vectors(embeddings)
-    grouped = vectors.rows.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
-    distinct, size = materialize_measured(grouped, F.count("*"))
-    findings = _search(Vectors(distinct, size, vectors.dimension), threshold, recall, sample_size, block_rows, seed)
+    grouped = vectors.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
+    distinct, nothing = materialize(grouped), embeddings.sparkSession.createDataFrame([], _FINDINGS).limit(0)
+    spaces = [space for space in by_length(distinct) if space.size > 1]
+    found = [_search(space, threshold, recall, sample_size, block_rows, seed) for space in spaces]
+    findings = union_all([nothing, *found])
 
     classes = lowest_reachable(findings.where("node != leader").selectExpr("node AS src", "leader AS dst"))
     linked = findings.groupBy("node").agg(F.sum("links").alias("links")).join(classes, "node")
     copied = distinct.where("copies > 1").withColumnRenamed("vec_id", "node")
-    originals = lookup(vectors.rows, copied, ["vector"]).drop("vector")
+    originals = lookup(vectors, copied, ["vector"]).drop("vector")
     nodes = embeddings.select("vec_id").join(originals, "vec_id", "left").withColumn("node", F.nvl("node", "vec_id"))
     return lookup(nodes, linked, ["node"], "left").selectExpr(
         "vec_id",

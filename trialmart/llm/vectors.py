@@ -23,21 +23,22 @@ class Vectors(NamedTuple):
     dimension: int
 
 
-def usable_vectors(embeddings: DataFrame, dimension: int | None = None) -> Vectors:
-    """The rows of `embeddings` (`vec_id`, `embedding`) that can be compared.
+def usable_vectors(embeddings: DataFrame) -> DataFrame:
+    """A scratch table of the `vec_id` and `vector` of the `embeddings` (`vec_id`, `embedding`) that can be compared.
 
-    Left out are rows without an id, and vectors that are null, all zero, hold a null or non-finite component, or
-    are not of the `dimension`, by default the commonest. Of rows that share an id, the greatest vector stands for all.
+    Left out are rows without an id, and vectors that are null, all zero, or hold a null or non-finite component.
+    Of rows that share an id, the greatest vector stands for all.
     """
     low, high = F.array_min("embedding"), F.array_max("embedding")
     finite = ~F.array_contains("embedding", float("nan")) & (low > float("-inf")) & (high < float("inf"))
     sound = embeddings.where(F.col("vec_id").isNotNull() & finite & ((low != 0) | (high != 0)))
-    rows = materialize(sound.groupBy(F.col("vec_id").cast("long")).agg(F.max("embedding").alias("vector")))
-    lengths = rows.groupBy(F.size("vector").alias("length")).count()
-    if dimension is not None:
-        lengths = lengths.where(F.col("length") == dimension)
-    dimension, size = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    return Vectors(rows.where(F.size("vector") == dimension), size, dimension)
+    return materialize(sound.groupBy(F.col("vec_id").cast("long")).agg(F.max("embedding").alias("vector")))
+
+
+def by_length(rows: DataFrame) -> list[Vectors]:
+    """The rows apart for each length of `vector`. Only vectors of one length have a product, so each is a space."""
+    lengths = sorted(rows.groupBy(F.size("vector")).count().collect())
+    return [Vectors(rows.where(F.size("vector") == length), size, length) for length, size in lengths]
 
 
 def sample_vectors(vectors: Vectors, max_rows: int, seed: int) -> pa.Table:
