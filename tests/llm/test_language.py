@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from tests.builders import frame
@@ -8,6 +9,7 @@ from trialmart.llm import queries
 from trialmart.llm.language import document_evidence, fit_languages, identify_languages, page_evidence
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
+EVIDENCE = "doc_id BIGINT, text STRING, host STRING, declared STRING"
 # All three made-up languages have this syllable.
 AMBIGUOUS = "an"
 
@@ -50,13 +52,49 @@ def test_each_kind_of_evidence_decides_an_ambiguous_text_but_not_a_clear_one(spa
         ((prose(rng, 5, "de"), None, "tlh"), "de"),
     ]
     rows = [(number, *row) for number, row in enumerate([case for case, _ in cases] + background)]
-    texts = frame(spark, "doc_id BIGINT, text STRING, host STRING, declared STRING", rows)
+    texts = frame(spark, EVIDENCE, rows)
     found = sorted(identify_languages(with_clashing_columns(texts), model).collect())
     assert [row.language for row in found] == [lang for _, lang in cases] + [row[2] for row in background]
     assert len({row.text_language for row in found[:6]}) == 1
     assert found[0].confidence < 0.9 < found[-1].confidence
 
 
+def test_posteriors_equal_a_plain_computation(spark, model, like_a_cluster):
+    rng, width = random.Random(4), len(model.languages)
+    hosts = [None, "a.one.test", "b.one.test", "two.test", "a.three.de"]
+    tags = [None, "en", "de", "fr", "tlh"]
+    texts = [rng.choice([AMBIGUOUS, "er an", *(prose(rng, 1, lang)[:7] for lang in SYLLABLES)]) for _ in range(80)]
+    rows = [(number, text, rng.choice(hosts), rng.choice(tags)) for number, text in enumerate(texts)]
+    by_text, _ = model.posteriors([text.encode() for text in texts])
+
+    def seen(chosen):
+        return sum((by_text[row[0]] for row in rows if chosen(row)), np.zeros(width))
+
+    def claims(tag):
+        return 1 / width + 9 * (np.array(model.languages) == tag) + seen(lambda row: row[3] == tag)
+
+    expected = []
+    for number, _, host, tag in rows:
+        prior = (1 + by_text.sum(axis=0)) / (width + len(rows))
+        if host and host.endswith(".de"):
+            prior = (prior + (np.array(model.languages) == "de")) / 2
+        for depth in (1, 2, 3) if host else ():
+            name = host.split(".")[-depth:]
+            others = seen(lambda row: row[0] != number and row[2] and row[2].split(".")[-depth:] == name)
+            prior = (others + 5 * prior) / (others.sum() + 5)
+        joint = by_text[number] * prior * (claims(tag) / sum(map(claims, [*model.languages, "tlh"])) if tag else 1)
+        expected.append((model.languages[joint.argmax()], pytest.approx(joint.max() / joint.sum())))
+
+    found = identify_languages(frame(spark, EVIDENCE, rows), model).orderBy("doc_id")
+    assert found.select("language", "confidence").collect() == expected
+
+
+def test_a_tie_goes_to_the_earlier_language(spark):
+    twins = fit_languages(documents(spark, [(1, "an er an", "xx"), (2, "an er an", "aa")]))
+    found = identify_languages(frame(spark, EVIDENCE, [(1, "an er an er an er")]), twins).first()
+    assert (found.language, found.confidence) == ("aa", pytest.approx(0.5))
+
+
 def test_odd_rows(spark, model):
     rng = random.Random(2)
     mostly_french = f"{prose(rng, 3000, 'de')} {prose(rng, 9000, 'fr')}"

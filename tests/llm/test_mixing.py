@@ -35,6 +35,37 @@ def test_shortages_go_to_siblings_before_ancestors(spark, tokens, expected):
     assert dict(budgets.select("source", "budget").collect()) == dict(zip(supplies, expected))
 
 
+def plain_budgets(capacities: dict[tuple, int], budget: float, depth: int = 0) -> dict[tuple, float]:
+    """Share by weight, and again without whoever cannot supply their share, until all can."""
+    if depth == len(TREE):
+        return dict.fromkeys(capacities, budget)
+    families, budgets = defaultdict(dict), {}
+    for path, capacity in capacities.items():
+        families[path[depth]][path] = capacity
+    weights = {name: TREE[depth].weights.get(name, 1) for name in families}
+    while weights:
+        shares = {name: budget * weight / sum(weights.values()) for name, weight in weights.items()}
+        dry = {name: supply for name, share in shares.items() if (supply := sum(families[name].values())) < share}
+        for name, tokens in (dry or shares).items():
+            budgets |= plain_budgets(families[name], tokens, depth + 1)
+            budget -= tokens
+            del weights[name]
+    return budgets
+
+
+@pytest.mark.parametrize("share", [0.3, 1.4])
+def test_budgets_equal_plain_repeated_sharing_but_for_rounding(spark, share):
+    rng = random.Random(1)
+    leaves = [(rng.choice(["web", "books", "news"]), rng.choice(["en", "de", "fr"]), str(n)) for n in range(40)]
+    supplies = {path: 10 * int(rng.paretovariate(0.8) % 200 + 1) for path in leaves}
+    docs = corpus(spark, {"/".join(path): words for path, words in supplies.items()})
+    found = dict(plan_budgets(docs, Mixture(TREE, share=share, max_epochs=2)).select("source", "budget").collect())
+    total = round(share * sum(supplies.values()))
+    expected = plain_budgets({path: 2 * words for path, words in supplies.items()}, total)
+    assert sum(found.values()) == total
+    assert found == pytest.approx({"/".join(path): tokens for path, tokens in expected.items()}, abs=len(TREE))
+
+
 def test_each_leaf_is_a_token_prefix_of_its_seeded_epochs(spark, like_a_cluster):
     rng = random.Random(0)
     rows = [(n, "w " * rng.randint(1, 40), "en", "hot" if n % 3 else rng.choice(["a", "b", None])) for n in range(900)]
