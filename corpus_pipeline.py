@@ -13,18 +13,14 @@ from pyspark.sql import functions as F
 
 from trialmart.llm import language, mixing, packing, simhash, toxicity
 from trialmart.llm.queries import SEQUENCE_TOKENS, SINGLE_EPOCH_MIXTURE, domain_of_source, held_out, read_table
+from trialmart.llm.selection import without_ids
 from trialmart.llm.tokens import Encoder
 from trialmart.session import build_session
-from trialmart.sources.scratch import materialize, scratch_scope
-
-
-def _keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows whose id is among the decisions. A row without an id cannot be decided on, and goes."""
-    return docs.join(decisions.select("doc_id"), "doc_id", "left_semi").select(docs["*"])
+from trialmart.sources.scratch import materialize, materialize_measured, scratch_scope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a model learned from `labels` finds toxic. Each row is judged by its text; empty ones stay."""
+    """Drop the rows that a model learned from `labels` scores 0.5 or more, each by its own text. Empty ones stay."""
     labels = read_table(spark, sf_dir, "labels").where(~held_out())
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels))
 
@@ -33,31 +29,42 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Drop the documents that are in none of the corpus's languages, those without letters or an id included.
 
     The languages are learned from `lang`, where it is not null; if it is null throughout, nothing is dropped. Rows
-    that share an id go if any of them does.
+    that share an id go if any of them does. So does a text for which no language is likelier than none at all.
     """
     model = language.fit_languages(docs)
     if model.languages == (language.UNDETERMINED,):
         return docs
     identified = language.identify_languages(language.document_evidence(docs), model)
-    # Once written, the rejects have a known size. As a rule they are few, and then no text is shuffled.
-    rejects = materialize(identified.where(F.col("language") == language.UNDETERMINED).select("doc_id"))
-    return docs.where("doc_id IS NOT NULL").join(rejects, "doc_id", "left_anti").select(docs["*"])
+    return without_ids(docs.where("doc_id IS NOT NULL"), identified.where(F.col("language") == language.UNDETERMINED))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each SimHash class, and one row of it if it is repeated. Empty texts are one class."""
+    """Keep the lowest id of each SimHash class, and one row of it if it is repeated.
+
+    Empty texts are one class. A row without an id cannot be decided on, and goes.
+    """
+    docs = docs.where("doc_id IS NOT NULL")
     classes = simhash.find_near_duplicates(docs, shingle_words=3, radius=3)
-    kept = _keep(docs, classes.where("doc_id = component_id"))
+    ids = classes.groupBy("doc_id").agg(F.count("*").alias("rows"), F.expr("bool_or(doc_id = component_id) AS stays"))
+    doubtful, repeated_count = materialize_measured(ids.where("rows > 1 OR NOT stays"), F.count_if("stays"))
+    kept = without_ids(docs, doubtful)
+    if not repeated_count:
+        return kept
+    repeated = docs.join(doubtful.where("stays").select("doc_id"), "doc_id", "left_semi").select(docs["*"])
     repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text", "lang", "source")))
-    return kept.select(F.struct("*").alias("row"), repeat.alias("repeat")).where("repeat = 1").select("row.*")
+    numbered = repeated.select(F.struct("*").alias("row"), repeat.alias("repeat"))
+    return kept.union(numbered.where("repeat = 1").select("row.*"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep whole documents up to four fifths of the words, as near the target weights as no repetition allows.
 
-    Documents without words or an id go. Rows that share an id stay if any of them does.
+    A document that would overrun the budget of its source goes, as do those without words or an id. Rows that share
+    an id stay if any of them does. Ties in the seeded order go to the lower id.
     """
-    return _keep(docs, mixing.mix_sources(docs.withColumn("domain", domain_of_source()), SINGLE_EPOCH_MIXTURE))
+    readings = mixing.mix_sources(docs.withColumn("domain", domain_of_source()), SINGLE_EPOCH_MIXTURE)
+    unread = docs.select("doc_id").join(readings.where("tokens_taken = tokens"), "doc_id", "left_anti")
+    return without_ids(docs.where("doc_id IS NOT NULL"), unread)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
