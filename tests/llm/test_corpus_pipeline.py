@@ -40,6 +40,11 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, corpus_dir):
     assert mixed.exceptAll(docs).isEmpty()
     assert mixed.count() == pytest.approx(0.8 * len(left), abs=12)
 
+    def words(rows):
+        return sum(len(row.text.split()) for row in rows.collect())
+
+    assert 0 < words(corpus_pipeline.mix_sources(spark, docs, corpus_dir)) <= 0.8 * words(docs)
+
 
 def test_a_corpus_without_language_labels_is_not_emptied(spark, corpus_dir):
     assert corpus_pipeline.drop_unknown_languages(spark, documents(spark, [(1, "an er")]), corpus_dir).count() == 1
