@@ -8,9 +8,9 @@ from tests.builders import arrow_rows, frame, rows_of, run_sql, tables
 from trialmart.catalog import sql_definition
 from trialmart.network import partnerships, queries
 from trialmart.operators import graph
-from trialmart.operators.communities import _absorb_fragments
+from trialmart.operators.communities import _absorb_fragments, _move_nodes
 from trialmart.operators.page_rank import page_rank
-from trialmart.sources.scratch import materialize_measured
+from trialmart.sources.metrics import write_and_measure
 
 
 def edge_table(spark, weights):
@@ -84,11 +84,11 @@ def test_a_giant_consortium_is_not_paired_up(spark):
 def test_communities_converge_on_groups_that_hubs_tie_together(spark, monkeypatch):
     measured = []
 
-    def watched(rows, measure):
-        measured.append(materialize_measured(rows, measure))
+    def watched(*arguments):
+        measured.append(write_and_measure(*arguments))
         return measured[-1]
 
-    monkeypatch.setattr("trialmart.operators.communities.materialize_measured", watched)
+    monkeypatch.setattr("trialmart.operators.communities.write_and_measure", watched)
     dice = random.Random(2)
     hubs, loner, groups = [1, 2], 3, [list(range(first, first + 8)) for first in range(10, 90, 10)]
     pairs = [dice.sample(group, 2) for group in groups for _ in range(40)]
@@ -107,7 +107,7 @@ def test_communities_converge_on_groups_that_hubs_tie_together(spark, monkeypatc
 
     found = {row.sponsor_id: row for row in partnerships.communities(registry).collect()}
 
-    modularities = [value for _, value in measured[1:]]
+    modularities = [modularity for _, modularity, _ in measured]
     assert modularities[0] + 0.3 < max(modularities) <= max(modularities[:-2]) + 2 * 0.002
     communities = defaultdict(list)
     for sponsor_id in sorted(found.keys() - hubs):
@@ -120,6 +120,21 @@ def test_communities_converge_on_groups_that_hubs_tie_together(spark, monkeypatc
         assert row.internal_strength == sum(partner.community_id == row.community_id for partner in partners)
 
 
+def test_a_pass_bounds_the_move_that_it_overlooks_and_a_wider_one_makes_it(spark):
+    # The best community is the lightest in each of the seeker's three circles, but the only one that is in all.
+    seeker, best = 0, 1
+    seats = [(seeker, circle, False, True, 1.0) for circle in range(3)]
+    seats += [(best, circle, True, False, 0.9) for circle in range(3)]
+    seats += [(node, node % 3, True, False, 1.0) for node in range(10, 70)]
+    circles = frame(spark, "node BIGINT, circle INT, is_member BOOLEAN, is_tied BOOLEAN, mass DOUBLE", seats)
+    state = frame(spark, "node BIGINT, volume DOUBLE, community BIGINT", [(node, 1.0, -node) for node in range(70)])
+
+    narrow, wide = (_move_nodes(circles, state, 0.0, proposals, 0).first() for proposals in (16, 64))
+
+    assert narrow.community != -best and narrow.overlooked >= 2.7 - 1.0
+    assert (wide.community, wide.overlooked) == (-best, 0)
+
+
 @pytest.mark.parametrize("side", [17, 10_000])
 def test_every_partnership_of_a_consortium_counts_without_being_listed(spark, side):
     links = [("T", sponsor_id, "LEAD" if sponsor_id < side else "COLLABORATOR") for sponsor_id in range(2 * side)]

@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from trialmart.operators.graph import connected_components, relabel
 from trialmart.operators.joins import lookup
 from trialmart.operators.rows import top_per_key
+from trialmart.sources.metrics import write_and_measure
 from trialmart.sources.scratch import materialize, materialize_measured
 
-# In each pass a circle proposes this many of its communities as moves, drawn afresh by their mass (after Traag,
-# 2015). Strengths, the pull of a node's own community and the modularity always count every tie.
-_PROPOSALS = 16
+# At first a circle proposes only this many of its communities as moves, the heaviest. Every pass bounds what that may
+# have overlooked, and the proposals are widened until the bound allows the search to stop.
+_FIRST_PROPOSALS = 16
 _IDLE_PASSES = 2
 
 
@@ -32,17 +33,25 @@ def _others(amount: Column) -> Column:
     return F.nvl("total", F.lit(0)) - F.when(F.col("is_member"), amount).otherwise(0)
 
 
-def _pulls_elsewhere(seats: DataFrame, totals: DataFrame, pass_no: int) -> DataFrame:
-    """For each tied seat, the `pull` of each other community that its circle proposes as an `option`."""
-    chance = (F.pmod(F.xxhash64(F.lit(pass_no), "community"), 2**40) + 1) / 2**40
-    drawn = top_per_key(totals, ["circle"], [-F.log(chance) / F.col("total"), "community"], _PROPOSALS, "draw")
-    offered = lookup(seats.where("is_tied"), drawn.selectExpr("circle", "community AS option", "total"), ["circle"])
-    return offered.where("option != community").withColumn("pull", F.expr("mass * total"))
+def _pulls_elsewhere(seats: DataFrame, totals: DataFrame, proposals: int, pass_no: int) -> DataFrame:
+    """For each tied seat, the `pull` of each other community that its circle proposes as an `option`.
+
+    No community that the circle leaves out pulls harder than its last proposal, whose pull is therefore the `slack`.
+    """
+    order = [F.round("total", 9).desc(), F.xxhash64(F.lit(pass_no), "community"), "community"]
+    heaviest = top_per_key(totals, ["circle"], order, proposals, "rank").withColumnRenamed("community", "option")
+    return lookup(seats.where("is_tied"), heaviest, ["circle"]).withColumns(
+        {
+            "pull": F.expr("if(option = community, 0, mass * total)"),
+            "slack": F.expr(f"if(rank = {proposals}, mass * total, NULL)"),
+        }
+    )
 
 
-def _move_nodes(circles: DataFrame, state: DataFrame, crowding: float, pass_no: int) -> DataFrame:
+def _move_nodes(circles: DataFrame, state: DataFrame, crowding: float, proposals: int, pass_no: int) -> DataFrame:
     """Move each node where modularity rises most. `merit` is its part of the modularity before the move.
 
+    `overlooked` is the most by which any move that was not fully proposed could have beaten the one that was chosen.
     A changing fifth of the nodes sits the pass out, and of two lone nodes only the higher joins the other, or
     neighbours would swap labels for ever.
     """
@@ -52,9 +61,9 @@ def _move_nodes(circles: DataFrame, state: DataFrame, crowding: float, pass_no:
         {"option": F.col("community"), "pull": mass * _others(mass)}
     )
     pulls = (
-        at_home.unionByName(_pulls_elsewhere(seats, totals, pass_no))
+        at_home.unionByName(_pulls_elsewhere(seats, totals, proposals, pass_no), allowMissingColumns=True)
         .groupBy("node", "volume", "community", "option")
-        .agg(F.sum("pull").alias("pull"))
+        .agg(F.sum("pull").alias("pull"), F.sum("slack").alias("slack"))
     )
     sizes = state.groupBy("community").agg(F.sum("volume"), F.count("*") == 1).toDF("option", "crowd", "is_lone")
     stays = "option = community"
@@ -64,9 +73,11 @@ def _move_nodes(circles: DataFrame, state: DataFrame, crowding: float, pass_no:
         F.expr(f"max_by(struct(option, is_lone), struct({gain}, {stays}, -option)) AS best"),
         F.expr(f"bool_or({stays} AND is_lone) AS is_alone"),
         F.expr(f"sum(pull - {crowding!r}D * volume * crowd) FILTER (WHERE {stays}) AS merit"),
+        F.expr(f"greatest(max(if({stays}, 0, {gain})) + sum(slack) - max({gain}), 0) AS overlooked"),
     )
     waits = f"if(is_alone AND best.is_lone, best.option > community, pmod(xxhash64({pass_no}, node), 5) = 0)"
-    return chosen.selectExpr("node", "volume", f"if({waits}, community, best.option) AS community", "merit")
+    community = f"if({waits}, community, best.option) AS community"
+    return chosen.selectExpr("node", "volume", community, "merit", "overlooked")
 
 
 def _absorb_fragments(circles: DataFrame, state: DataFrame, crowding: float, attachment: float) -> DataFrame:
@@ -117,9 +128,10 @@ def find_communities(
     """Each `node` that has a tie, with its `community`. The circles are read several times, so pass a table scan.
 
     Joining a community costs in proportion to its volume, which keeps one label from flooding the graph. Passes go
-    on until two in a row fail to raise the modularity by `min_gain`. Moving single nodes leaves groups in fragments,
-    so a last step joins those that are strongly attached. Unlike a second level of modularity, that test does not
-    grow laxer as the graph grows.
+    on until two in a row fail to raise the modularity by `min_gain`, and all the moves that the last one may have
+    overlooked are provably worth no more than that together; with a `min_gain` of 0 it has overlooked none. Moving
+    single nodes leaves groups in fragments, so a last step joins those that are strongly attached. Unlike a second
+    level of modularity, that test does not grow laxer as the graph grows.
     """
     masses = count_ties(circles).where("ties > 0").selectExpr("node", "1 / sqrt(ties) AS mass")
     circles, mass = materialize(lookup(circles, masses, ["node"])), F.col("mass")
@@ -129,13 +141,19 @@ def find_communities(
     if not volume:
         return state.select("node", "community")
 
+    # A move changes the modularity from both ends of its ties.
+    figures = F.round(F.sum("merit") / volume, 9), F.round(2 * F.sum("overlooked") / volume, 9)
     best, best_modularity, idle = state, float("-inf"), 0
+    proposals, was_complete = _FIRST_PROPOSALS, False
     for pass_no in itertools.count():
-        moved = _move_nodes(circles, state, resolution / volume, pass_no)
-        moved, modularity = materialize_measured(moved, F.round(F.sum("merit") / volume, 9))
+        moved = _move_nodes(circles, state, resolution / volume, proposals, pass_no)
+        moved, modularity, overlooked = write_and_measure(moved, materialize, *figures)
         idle = 0 if modularity > best_modularity + min_gain else idle + 1
         if modularity > best_modularity:
             best, best_modularity = state, modularity
-        if idle == _IDLE_PASSES:
+        if idle >= _IDLE_PASSES and was_complete:
             return _absorb_fragments(circles, best, resolution / volume, attachment)
-        state = moved
+        state, was_complete = moved, overlooked <= min_gain
+        # The last of n proposals holds at most an nth of its circle, so about 2 / min_gain always suffice.
+        if idle and not was_complete:
+            proposals *= 4
