@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from trialmart import views
 from trialmart.codes import ANALYSIS_START
 from trialmart.functions.ratios import rounded_ratio
+from trialmart.reports.inputs import country_tallies, led_trials
 from trialmart.sources.tables import Tables
 
 
-def _sites_by(sites: DataFrame, trials: DataFrame, area: str) -> DataFrame:
+def _sites_by(per_trial: DataFrame, trials: DataFrame, area: str) -> DataFrame:
     # Counting per trial first collapses an umbrella trial before the join and spares a distinct count.
-    per_trial = sites.where(F.col(area).isNotNull()).groupBy("nct_id", area).count()
     return (
-        per_trial.join(trials, "nct_id", "left_semi")
+        per_trial.where(F.col(area).isNotNull())
+        .join(trials, "nct_id", "left_semi")
         .groupBy(area)
         .agg(F.count("*").alias("trial_count"), F.sum("count").alias("site_count"))
         .orderBy(F.desc("trial_count"), area)
@@ -24,13 +25,13 @@ def _sites_by(sites: DataFrame, trials: DataFrame, area: str) -> DataFrame:
 
 def sites_by_country(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:
     """Distinct trials and all site rows per country."""
-    return _sites_by(tables.locations, views.trials_started(tables, since), "country")
+    return _sites_by(country_tallies(tables), views.trials_started(tables, since), "country")
 
 
 def sites_by_state(tables: Tables, since: date = ANALYSIS_START, country: str = "United States") -> DataFrame:
     """Distinct trials and all site rows per state of one country."""
-    sites = tables.locations.where(F.col("country") == country)
-    return _sites_by(sites, views.trials_started(tables, since), "state")
+    per_trial = tables.locations.where(F.col("country") == country).groupBy("nct_id", "state").count()
+    return _sites_by(per_trial, views.trials_started(tables, since), "state")
 
 
 def class_reach(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:
@@ -38,15 +39,14 @@ def class_reach(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:
 
     A trial whose sites all lack a country counts in the divisor only, so the mean can fall below 1.
     """
-    led_trials = views.lead_classes(tables).join(views.trials_started(tables, since), "nct_id", "left_semi")
+    classes = led_trials(tables, since).where(F.col("sponsor_class").isNotNull()).select("nct_id", "sponsor_class")
     # Marking one row of each trial lets both distinct counts be plain sums. The countries bound this window.
-    opens_trial = F.row_number().over(Window.partitionBy("nct_id").orderBy("country")) == 1
+    opens_trial = F.row_number().over(Window.partitionBy("nct_id", "sponsor_class").orderBy("country")) == 1
     visits = F.sum(F.when(F.col("country").isNotNull(), F.col("trials")).otherwise(0))
     return (
-        tables.locations.select("nct_id", "country")
-        .distinct()
+        country_tallies(tables)
+        .join(classes.distinct(), "nct_id")
         .withColumn("opens_trial", opens_trial)
-        .join(led_trials, "nct_id")
         .groupBy("sponsor_class", "country")
         .agg(F.count("*").alias("trials"), F.count_if("opens_trial").alias("opened"))
         .groupBy("sponsor_class")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmart import views
-from trialmart.codes import ANALYSIS_START, PLAUSIBLE_ENROLLMENT, TREND_END
+from trialmart.codes import ANALYSIS_START, COMPLETED, PLAUSIBLE_ENROLLMENT, TERMINATED, TREND_END
 from trialmart.functions.ratios import rounded_ratio
+from trialmart.reports.inputs import trial_count, trial_tallies
 from trialmart.sources.tables import Tables
 
 
@@ -15,33 +16,31 @@ def headline_kpis(
     tables: Tables, since: date = ANALYSIS_START, enrollment_bounds: tuple[int, int] = PLAUSIBLE_ENROLLMENT
 ) -> DataFrame:
     """One row of totals. The enrollment bounds limit only the mean, not the counts."""
-    completed, terminated = views.outcome_counts()
-    enrollment = views.plausible_enrollment(enrollment_bounds)
-    return views.trials_started(tables, since).agg(
-        F.count("*").alias("total_trials"),
-        completed,
-        F.count_if(views.is_active()).alias("active_trials"),
-        terminated,
-        rounded_ratio(F.sum(enrollment), F.count(enrollment), 0).alias("avg_enrollment"),
+    return trial_tallies(tables, since, enrollment_bounds=enrollment_bounds).agg(
+        trial_count().alias("total_trials"),
+        trial_count(views.has_status(COMPLETED)).alias("completed_trials"),
+        trial_count(views.is_active()).alias("active_trials"),
+        trial_count(views.has_status(TERMINATED)).alias("terminated_trials"),
+        rounded_ratio(F.sum("enrolled"), F.sum("sized_trials"), 0).alias("avg_enrollment"),
     )
 
 
 def starts_by_year_phase(tables: Tables, since: date = ANALYSIS_START, before: date = TREND_END) -> DataFrame:
     """Trial starts per year and phase. An unknown phase is a group of its own."""
     return (
-        views.trials_started(tables, since, before)
+        trial_tallies(tables, since, before)
         .groupBy(views.start_year(), "phase")
-        .agg(F.count("*").alias("trial_count"))
+        .agg(trial_count().alias("trial_count"))
         .orderBy("start_year", F.asc_nulls_last("phase"))
     )
 
 
-def breakdown(trials: DataFrame, column: str) -> DataFrame:
+def breakdown(tables: Tables, since: date, column: str) -> DataFrame:
     """The number and percentage of trials for each value of a column, null included, largest first."""
-    counts = trials.groupBy(column).agg(F.count("*").alias("trial_count"))
+    counts = trial_tallies(tables, since).groupBy(column).agg(trial_count().alias("trial_count"))
     return views.with_percentage(counts).orderBy(F.desc("trial_count"), F.asc_nulls_last(column))
 
 
 def status_mix(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:
     """Trials by overall status, with shares."""
-    return breakdown(views.trials_started(tables, since), "overall_status")
+    return breakdown(tables, since, "overall_status")

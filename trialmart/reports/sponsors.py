@@ -6,30 +6,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmart import views
-from trialmart.codes import ANALYSIS_START, COMPLETED, LEAD
+from trialmart.codes import ANALYSIS_START, COMPLETED
 from trialmart.functions.ratios import rounded_ratio
+from trialmart.reports.inputs import led_trials
 from trialmart.sources.tables import Tables
 
 _DAYS_PER_YEAR = 365
 
 
-def _outcomes_by(led_trials: DataFrame, column: str) -> DataFrame:
-    outcomes = led_trials.groupBy(column).agg(F.count("*").alias("total_trials"), *views.outcome_counts())
+def _outcomes_by(trials: DataFrame, column: str) -> DataFrame:
+    outcomes = trials.groupBy(column).agg(F.count("*").alias("total_trials"), *views.outcome_counts())
     return views.with_completion_rate(outcomes)
 
 
 def class_completion(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:
     """Trial volume and completion rate per class of lead sponsor. A trial counts once in each such class."""
-    led_trials = views.lead_classes(tables).join(views.trials_started(tables, since), "nct_id")
-    return _outcomes_by(led_trials, "sponsor_class").orderBy(F.desc("total_trials"), "sponsor_class")
+    classified = led_trials(tables, since).where(F.col("sponsor_class").isNotNull())
+    trials = classified.select("nct_id", "sponsor_class", "overall_status").distinct()
+    return _outcomes_by(trials, "sponsor_class").orderBy(F.desc("total_trials"), "sponsor_class")
 
 
 def top_sponsors(tables: Tables, since: date = ANALYSIS_START, min_trials: int = 20, size: int = 20) -> DataFrame:
     """The `size` busiest lead sponsors among those with enough trials for a meaningful completion rate."""
-    leads = tables.trial_sponsors.where(views.has_role(LEAD)).select("nct_id", "sponsor_id")
-    led_trials = views.linked_trials(leads, views.trials_started(tables, since), "overall_status")
     # Counting by id first means that names are joined to one row per sponsor instead of one per trial.
-    outcomes = _outcomes_by(led_trials, "sponsor_id")
+    outcomes = _outcomes_by(led_trials(tables, since), "sponsor_id")
     return (
         tables.sponsors.select("sponsor_id", "sponsor_name", "sponsor_class")
         .join(outcomes.where(F.col("total_trials") >= min_trials), "sponsor_id")
@@ -41,12 +41,10 @@ def top_sponsors(tables: Tables, since: date = ANALYSIS_START, min_trials: int =
 
 def class_duration(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:
     """Mean duration of completed trials per class of lead sponsor. A trial counts once for each lead."""
-    completed = views.trials_started(tables, since).where(views.has_status(COMPLETED) & views.has_duration())
-    days, pairs = F.sum(views.duration_days()), F.count("*")
+    days, pairs = F.sum("duration_days"), F.count("*")
     return (
-        views.lead_links(tables)
-        .where(F.col("sponsor_class").isNotNull())
-        .join(completed, "nct_id")
+        led_trials(tables, since)
+        .where(views.has_status(COMPLETED) & F.col("duration_days").isNotNull() & F.col("sponsor_class").isNotNull())
         .groupBy("sponsor_class")
         .agg(
             pairs.alias("completed_trial_count"),

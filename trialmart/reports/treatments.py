@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trialmart import views
 from trialmart.codes import ANALYSIS_START, COMPLETED, PHASE3, TRACKED_INTERVENTIONS, TREND_END
+from trialmart.reports.inputs import trial_count, trial_tallies
 from trialmart.reports.overview import breakdown
 from trialmart.sources.tables import Tables
 
@@ -37,17 +38,17 @@ def intervention_mix(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:
 
     A missing type is labelled UNKNOWN but stays apart from the registry's own code of that name.
     """
-    return breakdown(views.trials_started(tables, since), _TYPE).select(
+    return breakdown(tables, since, _TYPE).select(
         F.coalesce(_TYPE, F.lit("UNKNOWN")).alias("intervention_type"), "trial_count", "percentage"
     )
 
 
 def intervention_trend(tables: Tables, since: date = ANALYSIS_START, before: date = TREND_END) -> DataFrame:
     """Yearly starts for each tracked intervention type. The total includes all other types too."""
-    per_type = [F.count_if(F.col(_TYPE) == code).alias(f"{code.lower()}_trials") for code in TRACKED_INTERVENTIONS]
+    per_type = [trial_count(F.col(_TYPE) == code).alias(f"{code.lower()}_trials") for code in TRACKED_INTERVENTIONS]
     return (
-        views.trials_started(tables, since, before)
+        trial_tallies(tables, since, before)
         .groupBy(views.start_year())
-        .agg(*per_type, F.count("*").alias("total_trials"))
+        .agg(*per_type, trial_count().alias("total_trials"))
         .orderBy("start_year")
     )
