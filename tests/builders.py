@@ -131,3 +131,16 @@ def settings(spark, overrides):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def plan_text(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def plain_read(folder):
+    """All Parquet files below a folder, hidden ones too, read without Spark or this library."""
+    return pa.concat_tables(map(pq.read_table, Path(folder).rglob("*.parquet")), promote_options="default")
+
+
+def data_files(version):
+    return {name: {file.name for file in Path(version.path(name)).glob("*.parquet")} for name in version.tables}

@@ -4,10 +4,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import arrow_rows, rows_of, run_sql, study, write_data_folder, write_page_folder
+from tests.builders import arrow_rows, plain_read, rows_of, run_sql, study, write_data_folder, write_page_folder
 from trialmart import catalog
 from trialmart.cli import main
-from trialmart.plans.load import loaded_pages
+from trialmart.plans.load import LOADED_PAGES
 from trialmart.sources.tables import Tables
 
 
@@ -33,7 +33,7 @@ def test_from_a_dump_to_a_sql_export(small_dir, tmp_path, capsys):
 def test_following_a_folder_loads_pages_with_awkward_names(store, tmp_path):
     pages = write_page_folder(tmp_path / "pages", {"page_[a] b+%20.json": [study("A")], "old.json": [study("B")]})
     assert main(["follow-pages", pages, store.root]) == 0
-    assert rows_of(loaded_pages(store.current())) == [("page_[a] b+%20.json", 1, 0)]
+    assert rows_of(store.current().read(LOADED_PAGES)) == [("page_[a] b+%20.json", 1, 0)]
 
 
 def test_new_records_at_a_known_path_are_merged_and_the_same_ones_are_not(store, tmp_path):
@@ -48,6 +48,7 @@ def test_sponsors_are_consolidated_in_place(example_store, tmp_path):
     assert main(["consolidate", str(tmp_path / "pairs.parquet"), example_store.root]) == 0
     assert main(["audit", example_store.root]) == 0
     assert Tables.of(example_store.current()).sponsors.count() == 4
+    assert plain_read(f"{example_store.root}/sponsors").shape == (4, 3)
 
 
 def test_following_two_feeds(spark, small_dir, tmp_path):

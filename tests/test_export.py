@@ -1,17 +1,19 @@
 import csv
+import io
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, in_order, records, rows_of, study
+from tests.builders import frame, in_order, plain_read, records, rows_of, study
 from tests.messy_registry import TEXTS
 from tests.worked_example import REPORT_LINES
-from trialmart.plans.dashboard import refresh_dashboard, update_dashboard
+from trialmart import schemas
+from trialmart.plans.dashboard import load_and_export, update_dashboard
 from trialmart.plans.export import export_reports, export_result
-from trialmart.reports import geography, sponsors
+from trialmart.reports import DASHBOARD_FILES, geography, inputs, sponsors
 from trialmart.sources.csv_files import read_csv, write_csv_file
-from trialmart.sources.tables import Tables
+from trialmart.sources.tables import Tables, open_tables
 
 
 def csv_records(path):
@@ -21,7 +23,7 @@ def csv_records(path):
 
 def test_the_dashboard_files_of_the_worked_example(example_store, tmp_path):
     folder = tmp_path / "new" / "reports"
-    outcomes = refresh_dashboard(str(tmp_path / "no pages"), example_store, str(folder), reuse_tables=True)
+    outcomes = load_and_export(str(tmp_path / "no pages"), example_store, str(folder), reuse_tables=True)
 
     written = {path.name[:4]: path.read_text(encoding="utf-8").splitlines() for path in folder.iterdir()}
     assert {number: lines[1:] for number, lines in written.items()} == REPORT_LINES
@@ -48,6 +50,33 @@ def test_an_update_shows_both_editions_and_can_be_repeated(spark, example, store
         ]
         assert compared.where("new_record = '2020||1'").count() == 1
     assert len(csv_records(tmp_path / "reports" / "q4_2_trials_by_us_state.csv")) == 1
+    on_disk = {name: plain_read(f"{store.root}/{name}") for name in schemas.TABLES}
+    assert all(table.column_names == schemas.column_names(name) for name, table in on_disk.items())
+    assert sorted(on_disk["trials"]["nct_id"].to_pylist()) == [f"NCT0{number}" for number in range(2, 8)]
+
+
+def test_an_export_computes_shared_inputs_once_and_equals_the_single_reports(spark, messy_dir, tmp_path, monkeypatch):
+    tables, shared, materialize = open_tables(spark, messy_dir), [], inputs.materialize
+    monkeypatch.setattr(inputs, "materialize", lambda rows: shared.append(rows.columns[-1]) or materialize(rows))
+
+    export_reports(spark, tables, str(tmp_path / "lf"))
+    assert sorted(shared) == ["count", "duration_days", "enrolled"]
+    export_reports(spark, tables, str(tmp_path / "crlf"), crlf=True)
+
+    for file_name, report in DASHBOARD_FILES.items():
+        header, *written = csv_records(tmp_path / "lf" / file_name)
+        for record, row in zip(written, report(tables).collect(), strict=True):
+            assert all(text == "" if value is None else type(value)(text) == value for text, value in zip(record, row))
+        csv.writer(expected := io.StringIO()).writerows([header, *written])
+        assert (tmp_path / "crlf" / file_name).read_bytes() == expected.getvalue().encode()
+
+
+def test_a_failing_shared_input_costs_only_the_reports_that_use_it(spark, example, tmp_path):
+    stored = Tables.of(example)
+    broken = stored.trial_sponsors.where(F.raise_error(F.lit("boom")).cast("boolean"))
+    tables = Tables(lambda name: broken if name == "trial_sponsors" else stored[name])
+    failed = [outcome.file_name[:4] for outcome in export_reports(spark, tables, str(tmp_path)) if outcome.error]
+    assert failed == ["q2_1", "q2_2", "q2_3", "q4_3"]
 
 
 def test_an_export_leaves_a_folder_that_is_not_its_own(spark, tmp_path):

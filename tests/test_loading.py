@@ -1,13 +1,15 @@
 import os
+from dataclasses import replace
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import rows_of, study, write_page_folder
+from tests.builders import data_files, plain_read, rows_of, settings, study, write_page_folder
 from tests.worked_example import CONDITIONS, PAGES, SPONSORS, US
+from trialmart import schemas
 from trialmart.plans import load, upkeep
-from trialmart.sources.pages import read_pages
+from trialmart.sources.pages import list_pages, read_pages
 from trialmart.sources.tables import Tables
 from trialmart.streaming.page_feed import follow_pages
 
@@ -68,7 +70,7 @@ def test_every_record_adds_names_links_and_sites(example):
 
 
 def test_a_load_reports_its_pages_and_totals(example):
-    assert rows_of(load.loaded_pages(example)) == [("page_0001.json", 4, 1), ("page_0002.json", 3, 0)]
+    assert rows_of(example.read(load.LOADED_PAGES)) == [("page_0001.json", 4, 1), ("page_0002.json", 3, 0)]
     assert example.marks.items() >= {"files_found": 2, "total_loaded": 7, "total_skipped": 1}.items()
     assert rows_of(example.read(load.REJECTS).drop("raw_json")) == [("page_0001.json", 3, "missing_id", None)]
 
@@ -83,11 +85,28 @@ def test_a_refresh_replaces_everything_and_can_drop_repeats(spark, example_store
     assert refreshed["sponsors"] == [(1, "New", None)]
     assert refreshed["locations"] == [(1, "NCT9", None, None, None, None, None)]
     assert refreshed["conditions"] == refreshed["trial_conditions"] == []
+    for name, rows in refreshed.items():
+        on_disk = plain_read(f"{example_store.root}/{name}")
+        assert (on_disk.column_names, on_disk.num_rows) == (schemas.column_names(name), len(rows))
+
+
+def test_provenance_is_kept_in_tables_of_its_own(example):
+    assert dict(example.read("trial_pages").collect()) == {
+        f"NCT0{number}": "page_0001.json" if number < 5 else "page_0002.json" for number in range(1, 7)
+    }
+    assert [sponsor_id for sponsor_id, _ in rows_of(example.read("sponsor_pages"))] == [row[0] for row in SPONSORS]
+
+
+def test_ids_do_not_depend_on_code_generation(spark, example, example_pages, store):
+    interpreted = {"spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"}
+    with settings(spark, interpreted):
+        loaded = load.full_refresh(read_pages(spark, example_pages).repartition(3), store)
+    assert contents(loaded) == contents(example)
 
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_a_resumed_load_equals_an_uninterrupted_one(spark, example, example_pages, store, monkeypatch):
-    pages, stage_pages, staged = read_pages(spark, example_pages), load.stage_pages, []
+    pages, stage_pages, staged = list_pages(spark, example_pages), load.stage_pages, []
 
     def stop_after_writing_the_second_group(draft, group):
         stage_pages(draft, group)
@@ -116,7 +135,21 @@ def test_a_group_opens_only_its_own_files(spark, tmp_path):
 def test_pages_can_lie_in_subfolders(spark, tmp_path):
     write_page_folder(tmp_path / "a", {"page_1.json": []})
     write_page_folder(tmp_path / "b", {"page_2.json": "", "other.json": ""})
+    write_page_folder(tmp_path / "_unfinished", {"page_3.json": []})
+    write_page_folder(tmp_path / "b" / "page_4.json", {"page_5.json": "[ ]"})
     assert rows_of(read_pages(spark, f"{tmp_path}/*")) == [("page_1.json", "[]"), ("page_2.json", "")]
+    assert rows_of(list_pages(spark, f"{tmp_path}/*/page_*/").select("file_name", "size")) == [("page_5.json", 3)]
+    assert read_pages(spark, str(tmp_path)).isEmpty()
+    with pytest.raises(FileNotFoundError):
+        read_pages(spark, f"{tmp_path}/mistyped")
+
+
+def test_pages_are_listed_by_executors_and_dealt_by_their_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("trialmart.sources.pages.BYTES_PER_TASK", 2**20)
+    folder = write_page_folder(tmp_path, {f"page_{number}.json": " " * 2**17 for number in range(400)})
+    pages = read_pages(spark, folder)
+    assert not any(name.endswith(".json") for name in pages.inputFiles())
+    assert pages.rdd.getNumPartitions() == max(100, spark.sparkContext.defaultParallelism)
 
 
 def test_pages_that_land_out_of_order_give_the_same_tables(spark, example, store, tmp_path):
@@ -133,8 +166,9 @@ def test_pages_that_land_out_of_order_give_the_same_tables(spark, example, store
     assert without_ids(final) == without_ids(example)
     assert [row[:2] for row in rows_of(Tables.of(final).sponsors)[:3]] == [row[:2] for row in early_sponsors]
     assert rows_of(final.read(load.REJECTS).select("reason")) == [("bad_page",), ("missing_id",)]
+    assert rows_of(final.read("trial_pages")) == rows_of(example.read("trial_pages"))
+    assert plain_read(final.path("trials")).num_rows == 6
 
-    compacted = upkeep.compact(store)
-    assert contents(compacted) == contents(final)
-    assert all(len(segments) == 1 for segments in compacted.segments.values())
-    assert spark.read.parquet(*compacted.paths("trials")).count() == 6
+    scattered, compacted = contents(final), upkeep.compact(replace(store, buckets=1))
+    assert contents(compacted) == scattered
+    assert all(len(names) == 1 for names in data_files(compacted).values())

@@ -5,21 +5,19 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.builders import frame, settings
+from tests.builders import plan_text, settings, study, write_page_folder
 from trialmart import catalog
 from trialmart.ingest import normalize, responses, validation
-from trialmart.sources.pages import read_page_archive
+from trialmart.plans import load
+from trialmart.sources.pages import read_page_archive, read_pages
 from trialmart.sources.scratch import materialize
-from trialmart.sources.tables import read_table
+from trialmart.sources.tables import Tables, read_table
 
 QUERIES = catalog.queries()
 
 
-def plan_text(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def plan_of(spark, name, data_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
         return plan_text(QUERIES[name](spark, data_dir))
@@ -65,7 +63,7 @@ def test_site_lists_of_records_are_shuffled_once_and_never_joined(spark, small_d
 
 @pytest.mark.usefixtures("like_a_cluster")
 def test_neither_the_sites_of_pages_nor_the_bodies_of_responses_are_shuffled(spark, small_dir):
-    checked = materialize(validation.count_earlier_sites(validation.check_pages(read_page_archive(spark, small_dir))))
+    checked = materialize(validation.check_pages(read_page_archive(spark, small_dir)))
     sites = normalize.locations_of_pages(validation.loadable_records(checked))
     for rows in (sites, responses.saved_pages(read_table(spark, small_dir, "api_responses")).bodies):
         streamed_side, _ = plan_text(rows).split("BroadcastExchange")
@@ -74,19 +72,49 @@ def test_neither_the_sites_of_pages_nor_the_bodies_of_responses_are_shuffled(spa
 
 
 def test_trials_are_stored_by_start_date(example):
-    for file in Path(*example.paths("trials")).glob("*.parquet"):
+    for file in Path(example.path("trials")).glob("*.parquet"):
         starts = pq.read_table(file)["start_date"].drop_null().to_pylist()
         assert starts == sorted(starts)
 
 
-@pytest.mark.parametrize("table", ["claims", "trial_sponsors", "trials"])
-def test_a_small_batch_reads_a_small_part_of_a_large_history(spark, store, table):
-    files = 40 if table == "trials" else 1
-    history = spark.range(0, 1_000_000, 1, files).selectExpr("hex(hash(id)) AS nct_id", "id % 999 AS start_date")
-    draft = store.draft()
-    stored = draft.append(table, history)
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        found = draft.narrow(table, stored, frame(spark, "nct_id STRING", history.take(3)), "nct_id")
-        assert len(found.collect()) == 3
-    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() <= 100_000
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_pages_of_a_folder_are_opened_once_and_never_shuffled(spark, example_pages):
+    plan = plan_text(validation.check_pages(read_pages(spark, example_pages)))
+    after_opening, _ = plan.split("ArrowEvalPython")
+    assert "sites_before" in after_opening and "Exchange" not in after_opening
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_stored_trials_join_their_links_without_a_shuffle(example):
+    stored = Tables.of(example)
+    plan = plan_text(stored.trials.join(stored.trial_sponsors, "nct_id").join(stored.trial_conditions, "nct_id"))
+    assert plan.count("SortMergeJoin") == 2 and "Exchange" not in plan
+
+
+def shuffles_whole(plan, folder, shuffled=False):
+    """Whether the rows of some scan of a folder reach a shuffle before a join has narrowed them."""
+    if plan.nodeName().startswith("Scan parquet"):
+        return shuffled and folder in plan.relation().location().rootPaths().toString()
+    shuffled = plan.nodeName() == "Exchange" or (shuffled and "Join" not in plan.nodeName())
+    return any(shuffles_whole(plan.children().apply(n), folder, shuffled) for n in range(plan.children().size()))
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_page_of_a_thousand_trials_does_not_shuffle_the_history(spark, example_store, tmp_path, monkeypatch):
+    studies = [study(f"NCT{number:02d}", lead=("Acme Inc", "NIH"), conditions=["New"]) for number in range(1000)]
+    pages = read_pages(spark, write_page_folder(tmp_path / "pages", {"page_0000.json": studies}))
+    plans, start_writing = [], DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan())
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    more_than_buckets = str(example_store.current().tables["trials"] + 1)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": more_than_buckets}):
+        load.stage_pages(example_store.draft(), pages)
+
+    def is_shuffled(table):
+        return any(shuffles_whole(plan, f"{example_store.root}/{table}") for plan in plans)
+
+    assert list(filter(is_shuffled, example_store.current().tables)) == [load.LOADED_PAGES]

@@ -1,5 +1,5 @@
 import tempfile
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 from contextvars import Context
 from functools import partial
 from pathlib import Path
@@ -10,30 +10,78 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.builders import rows_of
+from tests.builders import arrow_rows, plain_read, rows_of
 from trialmart.concurrency import run_concurrently
 from trialmart.sources import files
 from trialmart.sources.scratch import materialize, materialize_measured, scratch_path, scratch_scope
-from trialmart.sources.store import ConcurrentCommitError, publish_table
+from trialmart.sources.store import ConcurrentCommitError, UnfinishedCommitError, publish_table
 from trialmart.sources.tables import open_tables
 
 
-def test_readers_see_only_committed_versions(spark, store):
+def test_a_fixed_path_holds_exactly_the_committed_rows(spark, store):
     publish_table(spark.range(2), store.root, "numbers")
-    first = store.current()
-    abandoned = store.draft()
+    first, abandoned = store.current(), store.draft()
     abandoned.replace("numbers", spark.range(10, 11))
+    abandoned.write()
     assert store.current() == first
-    assert store.unused_segments() == []
+    assert sorted(arrow_rows(plain_read(first.path("numbers")))) == [(0,), (1,)]
+    assert store.unused_folders() == [f"{store.root}/_earlier/0000000001"]
 
     publish_table(spark.range(20, 21), store.root, "numbers")
-    assert rows_of(store.current().read("numbers")) == [(20,)]
-    assert rows_of(first.read("numbers")) == [(0,), (1,)]
-    assert store.unused_segments() == first.paths("numbers") + abandoned.paths("numbers")
+    assert arrow_rows(plain_read(f"{store.root}/numbers")) == [(20,)]
+    _, superseded, never_committed = store.unused_folders()
+    assert sorted(arrow_rows(plain_read(superseded))) == [(0,), (1,)]
+    assert arrow_rows(plain_read(never_committed)) == [(10,)]
     with pytest.raises(ConcurrentCommitError):
         abandoned.commit()
 
 
+@pytest.mark.parametrize("moves_done", range(6))
+def test_a_stop_between_any_two_moves_is_finished_by_the_next_job(spark, store, monkeypatch, moves_done):
+    def numbers(*bounds):
+        return spark.range(*bounds, numPartitions=1)
+
+    def stop_halfway(spark, root, moves):
+        assert len(moves) == 5
+        move_each_once(spark, root, moves[:moves_done])
+        raise InterruptedError
+
+    draft, move_each_once = store.draft(), files.move_each_once
+    draft.replace("replaced", numbers(0, 2))
+    draft.replace("changed", numbers(0, 3))
+    draft.commit()
+    draft = store.draft()
+    draft.replace("replaced", numbers(5, 6))
+    draft.remove("changed", numbers(1, 2))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move_each_once", stop_halfway)
+        draft.commit()
+
+    with pytest.raises(UnfinishedCommitError) if moves_done < 5 else nullcontext():
+        store.current()
+    assert store.recover() == store.current()
+    found = [sorted(plain_read(f"{store.root}/{table}")["id"].to_pylist()) for table in ("replaced", "changed")]
+    assert found == [[5], [0, 2]]
+
+
+def test_the_changes_of_a_draft_add_up_in_their_order(spark, store):
+    publish_table(spark.range(4), store.root, "numbers")
+    draft = store.draft()
+    draft.append("numbers", spark.range(4, 6))
+    draft.remove("numbers", spark.range(2, 5))
+    draft.append("numbers", spark.range(3, 4))
+    assert rows_of(draft.read("numbers")) == [(0,), (1,), (3,), (5,)] == rows_of(draft.commit().read("numbers"))
+
+
+def test_a_store_that_starts_over_retires_its_own_tables_and_no_other_folder(spark, store):
+    publish_table(spark.range(1), store.root, "numbers")
+    Path(store.root, "notes").mkdir()
+    with pytest.raises(FileExistsError, match="not a table of this store"):
+        publish_table(spark.range(1), store.root, "notes")
+    store.draft(empty=True).commit()
+    assert files.data_file_names(spark, store.root) == ["notes"]
+
+
 def test_of_simultaneous_commits_exactly_one_succeeds(spark, store):
     drafts, together = [store.draft() for _ in range(8)], Barrier(8)
 
@@ -54,18 +102,6 @@ def test_the_last_commit_is_found_at_any_length_of_history(store):
         assert store.current().marks == {"count": number}
 
 
-def test_many_small_commits_leave_few_segments(spark, store):
-    segment_counts = []
-    for number in range(1, 11):
-        draft = store.draft()
-        draft.append("numbers", spark.range(number, number + 1, numPartitions=1))
-        draft.merge_recent_segments(every=3)
-        segment_counts.append(len(draft.commit().paths("numbers")))
-
-    assert segment_counts == [1, 2, 2, 3, 4, 3, 4, 5, 2, 3]
-    assert rows_of(store.current().read("numbers")) == [(number,) for number in range(1, 11)]
-
-
 def test_a_file_is_published_where_a_plain_rename_refuses_a_taken_name(spark, tmp_path, monkeypatch):
     locate = files._locate
 

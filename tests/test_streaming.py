@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import SCHEMAS, arrow_rows, arrow_table, frame, rows_of, run_sql, sort_rows, study
+from tests.builders import SCHEMAS, arrow_rows, arrow_table, frame, plain_read, rows_of, run_sql, sort_rows, study
 from trialmart import catalog
 from trialmart.sources.store import Draft
 from trialmart.sources.tables import stream_as
-from trialmart.streaming import alerts, live_counts, queries, replay
+from trialmart.streaming import alerts, backfill, queries
+from trialmart.streaming.live_counts import follow_totals
 from trialmart.streaming.sinks import append_to_folder
 
 
@@ -51,32 +52,62 @@ def test_a_crash_around_the_commit_neither_loses_nor_doubles_a_batch(feed, store
     feed.deliver((1, day(2), study("A")), (2, day(2), None))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Draft, "commit", crash)
-        live_counts.follow_daily_intake(feed.stream, store).awaitTermination()
-    restarted = live_counts.follow_daily_intake(feed.stream, store)
+        follow_totals("daily_intake", feed.stream, store).awaitTermination()
+    restarted = follow_totals("daily_intake", feed.stream, store)
     restarted.awaitTermination()
 
     assert rows_of(store.current().read("daily_intake")) == [(date(2025, 10, 2), 2, 1, 1, 1)]
     assert store.current().marks["stream_id"] == restarted.id
 
+    feed.deliver((3, day(2), study("A")))
+    follow_totals("daily_intake", feed.stream, store).awaitTermination()
+    assert arrow_rows(plain_read(f"{store.root}/daily_intake")) == [(date(2025, 10, 2), 3, 1, 1, 1)]
+
 
 @pytest.mark.parametrize("name", catalog.queries("streaming"))
-def test_a_backfill_stopped_after_each_instalment_gives_one_clean_run(spark, small_dir, store, monkeypatch, name):
-    query, deliver = catalog.queries()[name], replay._Feed.deliver
+def test_a_job_restarted_for_each_instalment_gives_one_clean_run(spark, small_dir, store, tmp_path, name):
+    def deliver(table, parts):
+        rows, folder = pq.read_table(f"{small_dir}/{table}.parquet"), tmp_path / f"{table}.parquet"
+        folder.mkdir(exist_ok=True)
+        for part in parts:
+            pq.write_table(rows.take(list(range(part, len(rows), 4))), folder / f"{part}.parquet")
+
+    query = catalog.queries()[name]
+    deliver("trials", range(4))
+    for parts in ([3, 1, 2], [0]):
+        for table in ("page_files", "studies", "removals"):
+            deliver(table, parts)
+        query(spark, str(tmp_path), store.root)
+    expected = sort_rows(arrow_rows(run_sql(small_dir, catalog.sql_definition(name))))
+    assert rows_of(query(spark, str(tmp_path), store.root)) == expected
+    assert not list(Path(store.root, "_inputs").rglob("*.parquet"))
+
 
-    def stopping_before(last):
-        def deliver_or_stop(feed, number):
-            if number == last:
-                raise InterruptedError
-            deliver(feed, number)
+def test_a_single_file_is_backfilled_in_batches_and_resumed_after_a_stop(spark, small_dir, store, monkeypatch):
+    commit = Draft.commit
 
-        return deliver_or_stop
+    def commit_only_the_first_batch(draft):
+        if draft.marks["batch_id"]:
+            raise InterruptedError
+        commit(draft)
 
-    for last in range(1, replay.INSTALMENTS):
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(replay._Feed, "deliver", stopping_before(last))
-            query(spark, small_dir, store.root)
-    expected = sort_rows(arrow_rows(run_sql(small_dir, catalog.sql_definition(name))))
-    assert [rows_of(query(spark, small_dir, store.root)) for _ in range(2)] == [expected, expected]
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Draft, "commit", commit_only_the_first_batch)
+        queries.stream_status_mix(spark, small_dir, store.root)
+
+    expected = run_sql(small_dir, catalog.sql_definition("stream_status_mix"))
+    assert rows_of(queries.stream_status_mix(spark, small_dir, store.root)) == sort_rows(arrow_rows(expected))
+    assert store.current().number == backfill.MIN_BATCHES
+
+
+def test_a_batch_touches_only_the_state_of_its_own_trials(feed, store):
+    for batch in ([(n, None, study(f"T{n}")) for n in range(50)], [(n, None, study("T7")) for n in range(50, 5000)]):
+        feed.deliver(*batch)
+        query = follow_totals("status_mix", feed.stream, store, state_partitions=2)
+        query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (50, 1)
+    assert list(store.current().tables) == ["status_mix"]
 
 
 def test_a_backfill_is_not_continued_with_other_tables(spark, small_dir, empty_dir, store):
@@ -91,14 +122,13 @@ def test_tables_are_not_updated_from_the_progress_of_another_stream(feed, store)
     draft.commit()
     feed.deliver((1, day(2), study("A")))
     with pytest.raises(StreamingQueryException, match="do not belong to the progress"):
-        live_counts.follow_daily_intake(feed.stream, store).awaitTermination()
+        follow_totals("daily_intake", feed.stream, store).awaitTermination()
 
 
-def test_a_late_record_moves_a_first_sighting_back(feed, store, monkeypatch):
-    monkeypatch.setattr(live_counts, "LOG_MERGE_FACTOR", 2)
+def test_a_late_record_moves_a_first_sighting_back(feed, store):
     for batch in ([(1, day(5), study("A"))], [(2, day(3), study("A")), (3, day(5), study("A")), (4, None, study("B"))]):
         feed.deliver(*batch)
-        live_counts.follow_daily_intake(feed.stream, store).awaitTermination()
+        follow_totals("daily_intake", feed.stream, store).awaitTermination()
 
     assert rows_of(store.current().read("daily_intake")) == [
         (date(2025, 10, 3), 1, 0, 1, 1),
@@ -106,8 +136,7 @@ def test_a_late_record_moves_a_first_sighting_back(feed, store, monkeypatch):
     ]
 
 
-def test_only_a_newer_record_moves_a_trial(feed, store, monkeypatch):
-    monkeypatch.setattr(live_counts, "LOG_MERGE_FACTOR", 2)
+def test_only_a_newer_record_moves_a_trial(feed, store):
     steps = [
         ([(5, "A", "RECRUITING"), (6, "B", None)], [("RECRUITING", 1, 50.0), (None, 1, 50.0)]),
         ([(9, "A", None)], [(None, 2, 100.0)]),
@@ -116,7 +145,7 @@ def test_only_a_newer_record_moves_a_trial(feed, store, monkeypatch):
     ]
     for batch, expected in steps:
         feed.deliver(*((record_id, None, study(nct_id, status=status)) for record_id, nct_id, status in batch))
-        live_counts.follow_status_mix(feed.stream, store).awaitTermination()
+        follow_totals("status_mix", feed.stream, store).awaitTermination()
         assert rows_of(store.current().read("status_mix")) == expected
 
 
@@ -126,7 +155,7 @@ def test_a_running_stream_replaces_site_lists_whole(feed, store):
         ([(1, "A", [france, france, japan, None]), (2, "B", [france])], [("France", 2, 3), ("Japan", 1, 1)]),
         ([(3, "A", None), (2, "B", [france])], [("France", 1, 1)]),
     ]
-    query = live_counts.follow_sites_by_country(feed.stream, store, interval="200 milliseconds")
+    query = follow_totals("sites_by_country", feed.stream, store, interval="200 milliseconds")
     try:
         for batch, expected in steps:
             feed.deliver(*((record_id, None, study(nct_id, sites=sites)) for record_id, nct_id, sites in batch))

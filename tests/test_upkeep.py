@@ -1,9 +1,11 @@
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import frame, records, rows_of, study, tables
+from tests.builders import data_files, frame, records, rows_of, study, tables
 from trialmart.ingest.records import clean_records
-from trialmart.maintenance import changes, cleanup, integrity, merge, queries
+from trialmart.maintenance import changes, integrity, merge, queries
 from trialmart.maintenance.counts import row_counts
 from trialmart.plans import cluster, upkeep
 from trialmart.schemas import TRIAL_COLUMNS
@@ -82,8 +84,9 @@ def test_removals_cascade_and_can_be_applied_again(spark, example, example_store
 
     version = upkeep.apply_removals(removals, example_store)
 
-    remaining = Tables.of(version)
-    counts = row_counts(before=Tables.of(example), after=remaining, again=cleanup.without_removed(remaining, removals))
+    remaining = dict(Tables.of(version))
+    again = Tables.of(upkeep.apply_removals(removals, example_store))
+    counts = row_counts(before=Tables.of(example), after=remaining, again=again)
     assert rows_of(counts) == [
         ("conditions", 4, 4, 4),
         ("locations", 7, 3, 3),
@@ -93,6 +96,32 @@ def test_removals_cascade_and_can_be_applied_again(spark, example, example_store
         ("trials", 6, 5, 5),
     ]
     assert version.marks["last_location_id"] == 7
+    assert (version.read("trial_pages").count(), version.read("sponsor_pages").count()) == (5, 4)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_removal_rewrites_only_the_files_that_hold_its_key(spark, store):
+    ids = [f"T{number:03d}" for number in range(200)]
+    stored = tables(
+        spark,
+        trials=[(nct_id,) for nct_id in ids],
+        conditions=[(1, "common"), (2, "rare")],
+        locations=list(enumerate(ids)),
+        trial_conditions=[*((nct_id, 1) for nct_id in ids), ("T007", 2)],
+    )
+    upkeep.import_tables(Tables(lambda name: stored[name].repartition(4)), replace(store, buckets=4))
+
+    def files_retired_by(*request):
+        before = data_files(store.current())
+        after = data_files(upkeep.apply_removals(frame(spark, "entity STRING, entity_key STRING", [request]), store))
+        return {table: len(before[table] - after[table]) for table in before if before[table] != after[table]}
+
+    assert files_retired_by("condition", "rare") == {"conditions": 1, "trial_conditions": 1}
+    assert files_retired_by("trial", "T100") == {"trials": 1, "locations": 1, "trial_conditions": 1}
+    assert files_retired_by("trial", "T100") == {}
+    assert files_retired_by("condition", "common") == {"conditions": 1, "trial_conditions": 4}
+    sizes = {name: spark.read.parquet(f"{store.root}/{name}").count() for name in stored}
+    assert {name: size for name, size in sizes.items() if size} == {"trials": 199, "locations": 199}
 
 
 def test_removals_from_a_store_that_does_not_exist_fail(spark, store):
@@ -180,7 +209,7 @@ def test_clustered_files_are_full_and_in_order_even_with_a_dominant_value(spark,
 
     expected = [("A", 1, 1, 1), ("Big", 100, 1, 26), ("É", 1, 26, 26), ("é", 1, 26, 26), (None, 2, 26, 27)]
     assert rows_of(values.drop("table_name")) == expected
-    (folder,), ranges = store.current().paths("locations"), rows_of(store.current().read(cluster.FILE_RANGES))
+    folder, ranges = store.current().path("locations"), rows_of(store.current().read(cluster.FILE_RANGES))
     assert [city for row in ranges for city in pq.read_table(f"{folder}/{row[2]}")["city"].to_pylist()] == cities
     assert [row[3:] for row in (ranges[0], *ranges[-2:])] == [(4, "A", "Big"), (4, "Big", None), (1, None, None)]
     assert rows_of(open_tables(spark, store.root).locations) == rows_of(stored.locations)

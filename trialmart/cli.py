@@ -8,16 +8,17 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialmart import catalog
+from trialmart import catalog, schemas
 from trialmart.ingest import statistics
 from trialmart.ingest.cohort import Cohort
 from trialmart.ingest.records import clean_records
 from trialmart.maintenance import changes, integrity
 from trialmart.maintenance.counts import row_counts
-from trialmart.plans import cluster, dashboard, export, extract, load, upkeep
+from trialmart.plans import cluster, dashboard, dump, export, extract, load, upkeep
 from trialmart.session import build_session
-from trialmart.sources.pages import PAGE_SIZE, read_pages
+from trialmart.sources.pages import PAGE_SIZE, list_pages, read_pages
 from trialmart.sources.scratch import scratch_scope
+from trialmart.sources.session_catalog import sql_name
 from trialmart.sources.store import Store, Version, publish_table
 from trialmart.sources.tables import FILES_PER_BATCH, Tables, open_tables, read_as, stream_as
 from trialmart.streaming import alerts, live_counts
@@ -39,7 +40,7 @@ _ARGUMENTS = {
     "output": {"help": "folder to write to"},
     "statement": {"help": "Spark SQL over the six tables"},
     "name": {"help": "name of a query; see the command 'queries'"},
-    "counts": {"choices": list(live_counts.JOBS)},
+    "counts": {"choices": list(live_counts.TOTALS)},
     "--term": {"default": Cohort.term, "help": "text that a condition must contain"},
     "--phases": {"nargs": "*", "default": Cohort.phases, "help": "phases to keep; give none for any"},
     "--status": {"help": "overall status to keep"},
@@ -48,6 +49,9 @@ _ARGUMENTS = {
     "--drop-repeats": {"action": "store_true", "help": "ignore the sponsors, conditions and sites of repeats"},
     "--delivery-id": {"help": "name under which the delivery is merged only once (default: a digest of it)"},
     "--reuse-tables": {"action": "store_true", "help": "skip the load if the store already holds one"},
+    "--buckets": {"type": int, "help": "buckets per table (default: by the cores and the number of trials)"},
+    "--database": {"default": schemas.DATABASE, "help": "database in which SQL finds the six tables"},
+    "--crlf": {"action": "store_true", "help": "end the records of the reports with CRLF instead of LF"},
     "--interval": {"help": "keep running and look for new data this often, e.g. '1 minute'"},
     "--state-partitions": {"type": int, "help": "partitions of the stream's state; fixed by its first run"},
     "--salts": {"type": int, "default": alerts.SALTS, "help": "tasks per hot trial; keep it the same across runs"},
@@ -65,6 +69,13 @@ def _show_sizes(version: Version) -> None:
     row_counts(row_count=Tables.of(version)).orderBy("table_name").show()
 
 
+def _loaded_tables(store: Store) -> Tables:
+    version = store.recover()
+    if "trials" not in version.tables:
+        raise SystemExit(f"nothing has been loaded into {store.root}")
+    return Tables.of(version)
+
+
 def _deliver(result: DataFrame, args: Args) -> None:
     if args.csv:
         written = export.export_result(result, args.csv)
@@ -93,35 +104,55 @@ def _cohort(spark: SparkSession, args: Args) -> None:
 
 def _load(spark: SparkSession, args: Args) -> None:
     """Replace the contents of a store with those of a folder of pages."""
-    pages = read_pages(spark, args.pages)
-    _show_sizes(load.full_refresh(pages, Store(spark, args.store), drop_repeats=args.drop_repeats))
+    pages, store = read_pages(spark, args.pages), Store(spark, args.store, args.buckets)
+    _show_sizes(load.full_refresh(pages, store, drop_repeats=args.drop_repeats))
 
 
 def _resume(spark: SparkSession, args: Args) -> None:
     """Load the pages that a store lacks, in groups; run it again after a stop."""
-    _show_sizes(load.resume(read_pages(spark, args.pages), Store(spark, args.store), args.pages_per_commit))
+    store = Store(spark, args.store, args.buckets)
+    _show_sizes(load.resume(list_pages(spark, args.pages), store, args.pages_per_commit))
 
 
 def _progress(spark: SparkSession, args: Args) -> None:
     """List the pages in a store with their loaded and skipped studies."""
-    counts = load.loaded_pages(Store(spark, args.store).current())
+    counts = Store(spark, args.store).current().read(load.LOADED_PAGES)
     _deliver(statistics.progress(counts).orderBy("file_name"), args)
 
 
 def _export(spark: SparkSession, args: Args) -> int:
     """Write the twelve dashboard reports as CSV files."""
-    return _print_outcomes(export.export_reports(spark, open_tables(spark, args.tables), args.output))
+    return _print_outcomes(export.export_reports(spark, open_tables(spark, args.tables), args.output, crlf=args.crlf))
 
 
 def _refresh(spark: SparkSession, args: Args) -> int:
     """Load pages, check the tables and export the reports in one go."""
-    store = Store(spark, args.store)
-    return _print_outcomes(dashboard.refresh_dashboard(args.pages, store, args.output, reuse_tables=args.reuse_tables))
+    store, options = Store(spark, args.store, args.buckets), {"reuse_tables": args.reuse_tables, "crlf": args.crlf}
+    return _print_outcomes(dashboard.load_and_export(args.pages, store, args.output, **options))
 
 
 def _import(spark: SparkSession, args: Args) -> None:
     """Copy six existing Parquet tables into a store."""
-    _show_sizes(upkeep.import_tables(open_tables(spark, args.tables), Store(spark, args.store)))
+    _show_sizes(upkeep.import_tables(open_tables(spark, args.tables), Store(spark, args.store, args.buckets)))
+
+
+def _publish(spark: SparkSession, args: Args) -> None:
+    """Copy the six tables to fixed paths, and enter them in the catalog under their names."""
+    store = Store(spark, args.output, args.buckets)
+    _show_sizes(upkeep.import_tables(open_tables(spark, args.tables), store, args.database))
+
+
+def _register(spark: SparkSession, args: Args) -> None:
+    """Enter a store's own tables in the catalog, and print the SQL that does so in any other session."""
+    version = upkeep.publish_names(Store(spark, args.store), args.database)
+    print(f"CREATE DATABASE IF NOT EXISTS {sql_name(args.database)};")
+    for table in schemas.TABLES:
+        print(f"\n{version.definition(table).statement(sql_name(args.database, table))};")
+
+
+def _dump(spark: SparkSession, args: Args) -> None:
+    """Write the six tables as CSV for a database's bulk load, setting aside what it would refuse."""
+    dump.dump_tables(spark, open_tables(spark, args.tables), args.output).orderBy("table_name", "outcome").show(24)
 
 
 def _merge(spark: SparkSession, args: Args) -> None:
@@ -143,8 +174,8 @@ def _delete(spark: SparkSession, args: Args) -> None:
 def _update(spark: SparkSession, args: Args) -> None:
     """Merge a delivery, apply removals and republish the reports; list the records that changed."""
     records, removals = read_as(spark, args.studies, "studies"), read_as(spark, args.removals, "removals")
-    tables, store = open_tables(spark, args.store), Store(spark, args.store)
-    compared = dashboard.update_dashboard(tables, records, removals, store, args.output)
+    store = Store(spark, args.store)
+    compared = dashboard.update_dashboard(_loaded_tables(store), records, removals, store, args.output)
     _deliver(compared.where("changed").orderBy("file_name", "row_no"), args)
 
 
@@ -158,9 +189,7 @@ def _diff(spark: SparkSession, args: Args) -> None:
 def _consolidate(spark: SparkSession, args: Args) -> None:
     """Merge the approved pairs of sponsors in a store."""
     store, pairs = Store(spark, args.store), spark.read.parquet(args.pairs)
-    if not store.current().paths("sponsors"):
-        raise SystemExit(f"nothing has been loaded into {args.store}")
-    _show_sizes(upkeep.consolidate_sponsors(Tables.of(store.current(), with_provenance=True), pairs, store))
+    _show_sizes(upkeep.consolidate_sponsors(_loaded_tables(store), pairs, store))
 
 
 def _cluster(spark: SparkSession, args: Args) -> None:
@@ -177,12 +206,12 @@ def _dedupe_sites(spark: SparkSession, args: Args) -> None:
 
 def _compact(spark: SparkSession, args: Args) -> None:
     """Rewrite tables that many commits have left in small pieces."""
-    _show_sizes(upkeep.compact(Store(spark, args.store)))
+    _show_sizes(upkeep.compact(Store(spark, args.store, args.buckets)))
 
 
 def _unused(spark: SparkSession, args: Args) -> None:
     """List the folders of a store that its current version does not use."""
-    for folder in Store(spark, args.store).unused_segments():
+    for folder in Store(spark, args.store).unused_folders():
         print(folder)
 
 
@@ -218,7 +247,8 @@ def _follow_pages(spark: SparkSession, args: Args) -> None:
 def _follow_counts(spark: SparkSession, args: Args) -> None:
     """Keep a table of counts current as study records land."""
     records = stream_as(spark, args.studies, "studies", args.files_per_batch)
-    live_counts.JOBS[args.counts](records, Store(spark, args.output), args.interval).awaitTermination()
+    store = Store(spark, args.output)
+    live_counts.follow_totals(args.counts, records, store, args.interval, args.state_partitions).awaitTermination()
 
 
 def _follow_stops(spark: SparkSession, args: Args) -> None:
@@ -240,12 +270,15 @@ def _follow_refetches(spark: SparkSession, args: Args) -> None:
 _COMMANDS: dict[str, Handler] = {
     "extract log output": _extract,
     "cohort studies output --term --phases --status --page-size": _cohort,
-    "load pages store --drop-repeats": _load,
-    "resume pages store --pages-per-commit": _resume,
+    "load pages store --drop-repeats --buckets": _load,
+    "resume pages store --pages-per-commit --buckets": _resume,
     "progress store --csv --rows": _progress,
-    "export tables output": _export,
-    "refresh pages store output --reuse-tables": _refresh,
-    "import tables store": _import,
+    "export tables output --crlf": _export,
+    "refresh pages store output --reuse-tables --buckets --crlf": _refresh,
+    "import tables store --buckets": _import,
+    "publish tables output --database --buckets": _publish,
+    "register store --database": _register,
+    "dump tables output": _dump,
     "merge studies store --delivery-id": _merge,
     "revise studies store": _revise,
     "delete removals store": _delete,
@@ -254,13 +287,13 @@ _COMMANDS: dict[str, Handler] = {
     "consolidate pairs store": _consolidate,
     "cluster tables output --by --rows-per-file --csv --rows": _cluster,
     "dedupe-sites store": _dedupe_sites,
-    "compact store": _compact,
+    "compact store --buckets": _compact,
     "unused store": _unused,
     "audit tables": _audit,
     "sql tables statement --csv --rows": _sql,
     "query name data --output --csv --rows": _query,
     "follow-pages pages store --pages-per-commit --interval": _follow_pages,
-    "follow-counts counts studies output --interval --files-per-batch": _follow_counts,
+    "follow-counts counts studies output --interval --files-per-batch --state-partitions": _follow_counts,
     "follow-stops studies tables output --interval --files-per-batch --state-partitions": _follow_stops,
     "follow-refetches studies removals output --interval --files-per-batch --state-partitions --salts"
     " --max-lateness-days": _follow_refetches,

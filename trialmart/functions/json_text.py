@@ -5,11 +5,11 @@ when asked for text it returns the string "{}" and the object {} alike, and it p
 double. The helpers here close these gaps without leaving the JVM.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trialmart.functions.lists import bind
+
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _END_MARK = "end of the enclosed document"
@@ -26,33 +26,31 @@ _LIKE_JSON = r"\A(?:[\[{\d-]|true|false)"
 _ESCAPED_LETTER = r"\\u00[4-7]"
 
 
-def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once per row, however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _marked(text: Column) -> Column:
     marked = F.regexp_replace(text, _UP_TO_FRACTION, f'$1"{_NUMBER_MARK}$2"')
     return F.when(text.rlike(_MAYBE_FRACTION), marked).otherwise(text)
 
 
-def _unmarked(text: Column) -> Column:
+def unmarked(text: Column) -> Column:
+    """The JSON text of one of the `marked_elements`."""
     restored = F.regexp_replace(text, f'"{_NUMBER_MARK}([^"]*)"', "$1")
     return F.when(text.contains(_NUMBER_MARK), restored).otherwise(text)
 
 
-def read_exactly(text: Column, schema: str, options: dict[str, str] | None = None) -> Column:
-    """Like `from_json`, except that a number in a value that is read as text stays as it was written."""
+def read_marked(marked: Column, schema: str, options: dict[str, str] | None = None) -> Column:
+    """`read_exactly` for one of the `marked_elements`, which need not be searched for fractions again."""
 
-    def read(marked: Column) -> Column:
-        def restore(value: Column) -> Column:
-            # A number within a field's text loses its quotes again; one that is the whole field only its mark.
-            plain = F.regexp_replace(F.to_json(value), rf'\\"{_NUMBER_MARK}([^\\]*)\\"|{_NUMBER_MARK}', "$1")
-            return F.when(marked == text, value).otherwise(F.from_json(plain, schema))
+    def restore(value: Column) -> Column:
+        # A number within a field's text loses its quotes again; one that is the whole field only its mark.
+        plain = F.regexp_replace(F.to_json(value), rf'\\"{_NUMBER_MARK}([^\\]*)\\"|{_NUMBER_MARK}', "$1")
+        return F.when(marked.contains(_NUMBER_MARK), F.from_json(plain, schema)).otherwise(value)
 
-        return _bind(F.from_json(marked, schema, options), restore)
+    return bind(F.from_json(marked, schema, options), restore)
 
-    return _bind(_marked(text), read)
+
+def read_exactly(text: Column, schema: str, options: dict[str, str] | None = None) -> Column:
+    """Like `from_json`, except that a number in a value that is read as text stays as it was written."""
+    return bind(_marked(text), lambda marked: read_marked(marked, schema, options))
 
 
 def _whole_document(text: Column, sql_type: str, ending: str) -> Column:
@@ -66,7 +64,7 @@ def _whole_document(text: Column, sql_type: str, ending: str) -> Column:
         return F.from_json(F.concat(F.lit("["), document, F.lit("]")), f"ARRAY<{sql_type}>", STRICT)
 
     end_mark = enclosed(F.lit(ending))[0]
-    return _bind(
+    return bind(
         enclosed(F.concat(_marked(text), F.lit(f",{ending}"))),
         lambda values: F.when((F.size(values) == 2) & (F.get(values, 1) == end_mark), F.get(values, 0)),
     )
@@ -109,15 +107,15 @@ def object_members(text: Column, *names: str) -> Column:
             .when(maybe_quoted, F.from_json(outline(text), fields)[name] == "")
             .otherwise(False)
         )
-        as_written = F.replace(_unmarked(value), F.lit(_NUMBER_MARK))
+        as_written = F.replace(unmarked(value), F.lit(_NUMBER_MARK))
         return F.struct(as_written.alias("text"), is_string.alias("is_string")).alias(name)
 
     parsed = F.when(text.rlike(r"\A\s*\{"), _whole_document(text, fields, f'{{"{names[0]}": "{_END_MARK}"}}'))
-    return _bind(parsed, lambda found: F.when(found.isNotNull(), F.struct(*(describe(found, name) for name in names))))
+    return bind(parsed, lambda found: F.when(found.isNotNull(), F.struct(*(describe(found, name) for name in names))))
 
 
-def array_elements(text: Column) -> Column:
-    """The JSON text of each element if the text is one complete JSON array, else null."""
+def marked_elements(text: Column) -> Column:
+    """Like `array_elements`, with the fractions left marked. The whole text is searched for them only once."""
 
     def as_json(element: Column, outlined: Column) -> Column:
         quoted = F.regexp_replace(F.to_json(F.array(element)), r"\A\[|\]\z", "")
@@ -133,4 +131,9 @@ def array_elements(text: Column) -> Column:
         outlines = F.from_json(outline(_marked(text)), "ARRAY<STRING>", STRICT)
         return F.when(only_objects, elements).otherwise(F.zip_with(elements, outlines, as_json))
 
-    return F.transform(_bind(_whole_document(text, "ARRAY<STRING>", f'["{_END_MARK}"]'), restore_quotes), _unmarked)
+    return bind(_whole_document(text, "ARRAY<STRING>", f'["{_END_MARK}"]'), restore_quotes)
+
+
+def array_elements(text: Column) -> Column:
+    """The JSON text of each element if the text is one complete JSON array, else null."""
+    return F.transform(marked_elements(text), unmarked)

@@ -106,14 +106,14 @@ def locations(records: DataFrame, last_id: int = 0) -> DataFrame:
 
 
 def locations_of_pages(records: DataFrame, last_id: int = 0) -> DataFrame:
-    """The same for all the loadable records of some pages, with `sites_before` from `validation.count_earlier_sites`.
+    """The same for all the loadable records of some pages, with `sites_before` from `validation.check_pages`.
 
     Each page needs just one offset. These are broadcast unless there are too many, so that no site is shuffled.
     """
-    sizes = records.groupBy("file_name").agg(F.sum("site_count").alias("size"), F.min("sites_before").alias("base"))
+    sizes = records.groupBy("file_name").agg(F.sum("site_count").alias("size"))
     pages, page_count = materialize_measured(sizes, F.count("*"))
     shifts = running_total(pages, ["file_name"], "size", "so_far").selectExpr(
-        "file_name", f"so_far - size - base + {last_id:d} AS shift"
+        "file_name", f"so_far - size + {last_id:d} AS shift"
     )
     shifted = records.join(F.broadcast(shifts) if page_count <= MAX_BROADCAST_PAGES else shifts, "file_name")
     sites = unnest(shifted, "sites", "nct_id", F.expr("shift + sites_before AS offset"))

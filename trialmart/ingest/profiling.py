@@ -86,7 +86,7 @@ def primary_interventions(records: DataFrame) -> DataFrame:
 
 def sponsor_spellings(records: DataFrame) -> DataFrame:
     """Every raw sponsor spelling, its cleaned name and its mentions in each role."""
-    mentions = records.select(F.inline(raw_sponsors())).where(is_filled("name"))
+    mentions = records.select(F.inline(raw_sponsors(F.col("study")))).where(is_filled("name"))
     spellings = mentions.groupBy("name").agg(
         F.count_if(F.col("role") == LEAD).alias("lead_mentions"),
         F.count_if(F.col("role") == COLLABORATOR).alias("collaborator_mentions"),

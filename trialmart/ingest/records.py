@@ -20,19 +20,19 @@ from trialmart.functions.reuse import built_once
 from trialmart.functions.text import clean_sponsor_name, is_filled
 
 
-def raw_sponsors() -> Column:
+def raw_sponsors(study: Column) -> Column:
     """The study's sponsor mentions as `(name, class, role)`, uncleaned, the lead first."""
 
     def mention(sponsor: Column, role: str) -> Column:
         return F.struct(sponsor["name"].alias("name"), sponsor["class"].alias("class"), F.lit(role).alias("role"))
 
-    collaborators = F.transform(fields.COLLABORATORS, lambda sponsor: mention(sponsor, COLLABORATOR))
-    return F.concat(F.array(mention(F.col(fields.LEAD_SPONSOR), LEAD)), or_empty(collaborators))
+    collaborators = F.transform(fields.of(study, fields.COLLABORATORS), lambda sponsor: mention(sponsor, COLLABORATOR))
+    return F.concat(F.array(mention(fields.of(study, fields.LEAD_SPONSOR), LEAD)), or_empty(collaborators))
 
 
-def _sponsors() -> Column:
+def _sponsors(study: Column) -> Column:
     cleaned = F.transform(
-        raw_sponsors(),
+        raw_sponsors(study),
         lambda mention: F.struct(
             clean_sponsor_name(mention["name"]).alias("sponsor_name"),
             mention["class"].alias("sponsor_class"),
@@ -42,9 +42,9 @@ def _sponsors() -> Column:
     return F.filter(cleaned, lambda mention: is_filled(mention["sponsor_name"]))
 
 
-def _sites() -> Column:
+def _sites(study: Column) -> Column:
     return F.transform(
-        F.array_compact(fields.LOCATIONS),
+        F.array_compact(fields.of(study, fields.LOCATIONS)),
         lambda site: F.struct(
             site["facility"].alias("facility_name"),
             *(site[name].alias(name) for name in ("city", "state", "country", "status")),
@@ -52,32 +52,37 @@ def _sites() -> Column:
     )
 
 
-@built_once
-def clean_columns() -> Mapping[str, Column]:
-    """The columns of a clean record, as expressions over `study`."""
-    primary_intervention = F.get(fields.INTERVENTIONS, 0)
+def clean_fields(study: Column) -> dict[str, Column]:
+    """The columns of a study's clean record."""
+    primary_intervention = F.get(fields.of(study, fields.INTERVENTIONS), 0)
     return {
-        "nct_id": F.col(fields.NCT_ID),
-        "brief_title": F.col(fields.BRIEF_TITLE),
-        "official_title": F.col(fields.OFFICIAL_TITLE),
-        "overall_status": F.col(fields.OVERALL_STATUS),
-        "phase": highest_phase(F.col(fields.PHASES)),
-        "study_type": F.col(fields.STUDY_TYPE),
-        "enrollment_count": F.col(fields.ENROLLMENT),
-        "start_date": parse_partial_date(F.col(fields.START_DATE)),
-        "completion_date": parse_partial_date(F.col(fields.COMPLETION_DATE)),
-        "primary_completion_date": parse_partial_date(F.col(fields.PRIMARY_COMPLETION_DATE)),
-        "why_stopped": F.col(fields.WHY_STOPPED),
-        "has_results": F.coalesce(fields.HAS_RESULTS, F.lit(False)),
+        "nct_id": fields.of(study, fields.NCT_ID),
+        "brief_title": fields.of(study, fields.BRIEF_TITLE),
+        "official_title": fields.of(study, fields.OFFICIAL_TITLE),
+        "overall_status": fields.of(study, fields.OVERALL_STATUS),
+        "phase": highest_phase(fields.of(study, fields.PHASES)),
+        "study_type": fields.of(study, fields.STUDY_TYPE),
+        "enrollment_count": fields.of(study, fields.ENROLLMENT),
+        "start_date": parse_partial_date(fields.of(study, fields.START_DATE)),
+        "completion_date": parse_partial_date(fields.of(study, fields.COMPLETION_DATE)),
+        "primary_completion_date": parse_partial_date(fields.of(study, fields.PRIMARY_COMPLETION_DATE)),
+        "why_stopped": fields.of(study, fields.WHY_STOPPED),
+        "has_results": F.coalesce(fields.of(study, fields.HAS_RESULTS), F.lit(False)),
         "primary_intervention_type": primary_intervention["type"],
         "primary_intervention_name": primary_intervention["name"],
-        "sponsors": _sponsors(),
-        "conditions": or_empty(F.filter(fields.CONDITIONS, is_filled)),
-        "sites": or_empty(_sites()),
-        "site_count": entry_count(F.array_compact(fields.LOCATIONS)),
+        "sponsors": _sponsors(study),
+        "conditions": or_empty(F.filter(fields.of(study, fields.CONDITIONS), is_filled)),
+        "sites": or_empty(_sites(study)),
+        "site_count": entry_count(F.array_compact(fields.of(study, fields.LOCATIONS))),
     }
 
 
+@built_once
+def clean_columns() -> Mapping[str, Column]:
+    """The same for the column `study`."""
+    return clean_fields(F.col("study"))
+
+
 def clean_records(records: DataFrame) -> DataFrame:
     """The clean form of every record that names its trial. Repeated ids stay; lengths are not checked."""
     return records.where(is_filled(fields.NCT_ID)).withColumns(clean_columns()).drop("study")

@@ -22,7 +22,7 @@ from trialmart.sources.scratch import materialize, materialize_measured
 
 _REQUEST = ["run_id", "page_no", "attempt"]
 _NO_STUDIES = "[]"
-_MAX_BROADCAST_ROWS = 10_000_000
+_MAX_BROADCAST_ROWS = 1_000_000
 
 
 class SavedPages(NamedTuple):

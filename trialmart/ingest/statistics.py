@@ -15,6 +15,13 @@ def page_counts(checked: DataFrame) -> DataFrame:
     )
 
 
+def load_totals() -> dict[str, Column]:
+    """The same over all pages, as plain aggregates that can be taken while the checked rows are written."""
+    opens_page = F.nvl("study_no", F.lit(0)) <= 1
+    conditions = {"files_found": opens_page, "total_loaded": is_loadable(), "total_skipped": is_rejected()}
+    return {name: F.count_if(condition) for name, condition in conditions.items()}
+
+
 def progress(counts: DataFrame) -> DataFrame:
     """Add to page counts the number of studies loaded up to each page, in file name order."""
     return running_total(counts, ["file_name"], "loaded", "running_loaded")

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from trialmart import schemas
 from trialmart.functions import fields
-from trialmart.functions.json_text import array_elements, read_exactly
+from trialmart.functions.json_text import array_elements, marked_elements, read_exactly, read_marked, unmarked
+from trialmart.functions.lists import bind, running_sums
 from trialmart.functions.reuse import built_once
 from trialmart.functions.text import is_filled
-from trialmart.ingest.records import clean_columns
-from trialmart.operators.ordering import number_rows, total_in_task
+from trialmart.ingest.records import clean_columns, clean_fields
+from trialmart.operators.ordering import number_rows
 from trialmart.operators.rows import unnest, with_evaluated
 from trialmart.sources.scratch import materialize
 
@@ -48,67 +49,86 @@ def list_arrivals(pages: DataFrame) -> DataFrame:
     return numbered.select("file_name", "study_no", "arrival_no", "nct_id")
 
 
-def _too_long() -> Column:
+def _content_fault(record: Callable[[str], Column]) -> Column:
     def over_limit(table: str, value_of: Callable[[str], Column]) -> Column:
         limits = schemas.LENGTH_LIMITS[table].items()
         return reduce(or_, (F.length(value_of(name)) > limit for name, limit in limits))
 
-    return (
-        over_limit("trials", F.col)
-        | F.exists("sponsors", lambda sponsor: over_limit("sponsors", sponsor.getField))
-        | F.exists("conditions", lambda condition: over_limit("conditions", lambda _: condition))
-        | F.exists("sites", lambda site: over_limit("locations", site.getField))
+    too_long = (
+        over_limit("trials", record)
+        | F.exists(record("sponsors"), lambda sponsor: over_limit("sponsors", sponsor.getField))
+        | F.exists(record("conditions"), lambda condition: over_limit("conditions", lambda _: condition))
+        | F.exists(record("sites"), lambda site: over_limit("locations", site.getField))
     )
-
-
-@built_once
-def _content_fault() -> Column:
-    return F.when(~is_filled("nct_id"), "missing_id").when(_too_long(), "too_long")
+    return F.when(~is_filled(record("nct_id")), "missing_id").when(too_long, "too_long")
 
 
 def check_records(records: DataFrame) -> DataFrame:
     """Clean and check decoded records. Those that cannot be loaded have a `reason` and their `raw_json`."""
-    judged = with_evaluated(records.withColumns(clean_columns()), "reason", _content_fault())
+    judged = with_evaluated(records.withColumns(clean_columns()), "reason", _content_fault(F.col))
     return judged.withColumn("raw_json", F.when(is_rejected(), F.to_json("study"))).drop("study")
 
 
+def _check_element(text: Column) -> Column:
+    """The `reason` against an element of a page, if any, its `json` and its clean `record`."""
+
+    def check(study: Column) -> Column:
+        # An absent flag means false but an explicit null means unknown, and only the text can tell them apart.
+        results_absent = ~F.array_contains(F.json_object_keys(text), "hasResults")
+        has_results = F.coalesce(fields.of(study, fields.HAS_RESULTS), F.when(results_absent, False))
+        columns = clean_fields(study) | {"has_results": has_results}
+        malformed = F.when(~text.startswith("{") | study[_MISFIT].isNotNull(), "malformed")
+
+        def judge(record: Column) -> Column:
+            reason = F.coalesce(malformed, _content_fault(record.getField))
+            return F.struct(reason.alias("reason"), text.alias("json"), record.alias("record"))
+
+        return bind(F.struct(*(value.alias(name) for name, value in columns.items())), judge)
+
+    return bind(read_marked(text, f"{schemas.STUDY}, {_MISFIT} STRING", {"columnNameOfCorruptRecord": _MISFIT}), check)
+
+
+@built_once
+def _checked_elements() -> Column:
+    """Each `element` of the page in `body`, checked, with the loadable `sites_before` it; null for a bad page."""
+
+    def loadable_sites(element: Column) -> Column:
+        return F.when(element["reason"].isNull(), element["record"]["site_count"]).otherwise(0)
+
+    def pair(element: Column, sites_so_far: Column) -> Column:
+        return F.struct(element.alias("element"), (sites_so_far - loadable_sites(element)).alias("sites_before"))
+
+    def count_sites(checked: Column) -> Column:
+        return F.zip_with(checked, running_sums(F.transform(checked, loadable_sites)), pair)
+
+    return bind(F.transform(marked_elements(F.col("body")), _check_element), count_sites)
+
+
 def check_pages(pages: DataFrame) -> DataFrame:
     """Decode, clean and check pages in one pass without a shuffle. Every page gives at least one row.
 
-    An element gives a clean record with its `file_name` and `study_no`; if it is rejected, it also has
-    a `reason` and its `raw_json`. A bad page gives one reject with `study_no` 0, and an empty array one
-    row with neither a number nor a reason.
+    An element gives a clean record with its `file_name`, its `study_no` and `sites_before`, the sites of the loadable
+    studies that precede it in its page. If it is rejected, it also has a `reason` and its `raw_json`. A bad page
+    gives one reject with `study_no` 0, and an empty array one row with neither a number nor a reason.
     """
-    # A bad page passes on as a single element, so no other row has to carry a whole body along.
-    parsed = with_evaluated(pages, "elements", array_elements(F.col("body")))
-    elements = parsed.select(
+    # Only a bad page keeps its body, so no other row has to carry that along.
+    parsed = pages.withColumn("checked", _checked_elements())
+    flagged = parsed.withColumn("bad_page", F.when(F.col("checked").isNull(), F.struct("body")))
+    rows = flagged.select("file_name", "bad_page", F.posexplode_outer("checked").alias("position", "entry"))
+
+    is_bad, element = F.col("bad_page").isNotNull(), F.col("entry.element")
+    reason, as_delivered = element["reason"], unmarked(element["json"])
+    readable = F.when(reason == "malformed", readable_id(as_delivered)).otherwise(element["record"]["nct_id"])
+    described = rows.select(
         "file_name",
-        F.col("elements").isNull().alias("bad_page"),
-        F.posexplode_outer(F.coalesce("elements", F.array("body"))).alias("position", "json"),
-    )
-
-    text, bad_page = F.col("json"), F.col("bad_page")
-    study = read_exactly(text, f"{schemas.STUDY}, {_MISFIT} STRING", {"columnNameOfCorruptRecord": _MISFIT})
-    # An absent flag means false but an explicit null means unknown, and only the text can tell them apart.
-    results_absent = ~F.array_contains(F.json_object_keys(text), "hasResults")
-    columns = {**clean_columns(), "has_results": F.coalesce(fields.HAS_RESULTS, F.when(results_absent, False))}
-    cleaned = with_evaluated(elements, "study", F.when(~bad_page, study)).withColumns(columns)
-
-    malformed = ~text.startswith("{") | F.col("study")[_MISFIT].isNotNull()
-    reason = F.when(bad_page, "bad_page").when(malformed, "malformed").when(text.isNotNull(), _content_fault())
-    judged = with_evaluated(cleaned, "reason", reason).withColumns(
-        {
-            "study_no": F.when(bad_page, 0).otherwise(F.col("position") + 1),
-            "nct_id": F.when(F.col("reason") == "malformed", readable_id(text)).otherwise(F.col("nct_id")),
-            "raw_json": F.when(is_rejected(), text),
-        }
+        F.when(is_bad, 0).otherwise(F.col("position") + 1).alias("study_no"),
+        F.when(is_bad, "bad_page").otherwise(reason).alias("reason"),
+        F.when(is_bad, F.col("bad_page.body")).when(reason.isNotNull(), as_delivered).alias("raw_json"),
+        "entry.element.record.*",
+        "entry.sites_before",
+        readable.alias("readable_id"),
     )
-    return judged.select("file_name", "study_no", "reason", "raw_json", *columns)
-
-
-def count_earlier_sites(checked: DataFrame) -> DataFrame:
-    """Add `sites_before`, which within a page grows by each loadable study's sites. Use it right on `check_pages`."""
-    return total_in_task(checked, F.when(is_loadable(), F.col("site_count")).otherwise(0), "sites_before")
+    return described.withColumn("nct_id", F.col("readable_id")).drop("readable_id")
 
 
 def is_rejected() -> Column:

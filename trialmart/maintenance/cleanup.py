@@ -1,38 +1,34 @@
 """Take rows out of the tables: on request, or because they are copies."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialmart.concurrency import run_concurrently
 from trialmart.schemas import ENTITIES, Entity
-from trialmart.sources.scratch import materialize
+from trialmart.sources.scratch import materialize_measured
 from trialmart.sources.tables import Tables
 
 _SITE = ("nct_id", "facility_name", "city", "state", "country")
 
 
-def without_removed(tables: Tables, removals: DataFrame) -> Tables:
-    """The tables without the requested trials, sponsors and conditions and the rows that depend on them.
+def doomed_keys(tables: Tables, removals: DataFrame) -> dict[Entity, DataFrame]:
+    """The primary keys of the requested trials, sponsors and conditions, for each of the three that has any.
 
     A request names an `entity` and its `entity_key`: a trial's id, or a sponsor's or condition's name.
     One that matches no stored row deletes nothing, not even orphans that carry its key.
     """
 
-    def doomed_keys(entity: Entity) -> DataFrame:
+    def find(entity: Entity) -> tuple[DataFrame, int]:
         requests = removals.where(F.col("entity") == entity.kind)
         requested = requests.select(F.col("entity_key").alias(entity.name)).distinct()
-        return tables[entity.table].join(requested, entity.name).select(entity.key)
-
-    # Once written, the keys have a known size; if they are few, the large tables are filtered without a shuffle.
-    doomed = {entity: materialize(doomed_keys(entity)) for entity in ENTITIES}
-
-    def remaining(table: str) -> DataFrame:
-        rows = tables[table]
-        for entity in ENTITIES:
-            if table == entity.table or table in entity.children:
-                rows = rows.join(doomed[entity], entity.key, "left_anti")
-        return rows.select(*tables[table].columns)
+        keys = tables[entity.table].join(requested, entity.name, "left_semi").select(entity.key)
+        # Once written, the keys have a known size; if they are few, the large tables are filtered without a shuffle.
+        return materialize_measured(keys, F.count("*"))
 
-    return Tables(remaining)
+    found = run_concurrently(removals.sparkSession, [partial(find, entity) for entity in ENTITIES])
+    return {entity: keys for entity, (keys, count) in zip(ENTITIES, found) if count}
 
 
 def distinct_sites(locations: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Row counts of several tables, to report what a job did."""
+"""Counts of rows and nulls, to report what a job did."""
 
 from collections.abc import Mapping
 
@@ -20,3 +20,18 @@ def row_counts(**states: Mapping[str, DataFrame]) -> DataFrame:
     one_row = tagged[0].sparkSession.range(0, 1, numPartitions=1)
     every_table = one_row.select(F.explode(F.lit(names)).alias("table_name"))
     return union_all([every_table, *tagged]).groupBy("table_name").agg(*(total(state).alias(state) for state in states))
+
+
+def column_profile(rows: DataFrame) -> DataFrame:
+    """One row per column: its name, number from 1 and type, the table's `row_count` and its own `null_count`."""
+    described = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(number).alias("column_no"),
+            F.lit(data_type).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(rows[name].isNull()).alias("null_count"),
+        )
+        for number, (name, data_type) in enumerate(rows.dtypes, start=1)
+    ]
+    return rows.agg(F.array(*described).alias("columns")).select(F.inline("columns"))

@@ -69,3 +69,18 @@ def require_integrity(tables: Tables) -> None:
     broken = audit(tables).where(F.col("violations") > 0).collect()
     if broken:
         raise IntegrityError(", ".join(f"{table}.{rule}: {violations}" for table, rule, violations in broken))
+
+
+def require_identities(tables: Tables) -> None:
+    """Raise an IntegrityError if a key or a name is null or an id is given twice: faults that no rule could mend."""
+    names = {entity.table: (entity.name,) for entity in ENTITIES}
+
+    def faults(table: str) -> DataFrame:
+        key = PRIMARY_KEYS[table]
+        sound = F.call_function("count", *key, *names.get(table, ()))
+        if len(key) == 1:
+            sound = F.least(sound, F.count_distinct(*key))
+        return tables[table].agg(F.lit(table).alias("table_name"), (F.count("*") - sound).alias("faults"))
+
+    if broken := union_all(map(faults, tables)).where("faults > 0").collect():
+        raise IntegrityError("null or repeated keys in " + ", ".join(sorted(table for table, _ in broken)))

@@ -43,8 +43,7 @@ def termination_risk(tables: Tables, store: Store) -> DataFrame:
     held_out = risks.where(F.col("trial_set") == HOLDOUT).withColumn("label", F.col("was_terminated").cast("double"))
     trial_count, outcome_count = held_out.agg(F.count("*"), F.count_distinct("label")).first()
     area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(held_out) if outcome_count == 2 else None
-    run.commit(held_out_trials=trial_count, area_under_roc=area)
-    return risks
+    return run.commit(held_out_trials=trial_count, area_under_roc=area)
 
 
 def duration_forecast(tables: Tables, store: Store) -> DataFrame:
@@ -67,5 +66,4 @@ def duration_forecast(tables: Tables, store: Store) -> DataFrame:
         F.avg(F.abs(F.col("actual_days") - F.col("predicted_days"))).alias("mean_absolute_error"),
         F.avg(F.abs(F.col("actual_days") - F.col("median"))).alias("baseline_error"),
     )
-    run.commit(**errors.first().asDict())
-    return forecasts
+    return run.commit(**errors.first().asDict())

@@ -74,9 +74,8 @@ def segment_sponsors(
     centres = _find_centres(profiles, segment_count, seed)
     segment = _nearest(centres)["segment"] if centres else F.lit(0)
 
-    draft = store.draft()
-    segmented = draft.replace("sponsor_segments", profiles.withColumn("segment", segment))
+    draft, segmented = store.draft(), profiles.withColumn("segment", segment)
+    draft.replace("sponsor_segments", segmented)
     means = [F.avg(name).alias(name) for name in SHARES]
     draft.replace("segments", segmented.groupBy("segment").agg(F.count("*").alias("sponsor_count"), *means))
-    draft.commit()
-    return segmented
+    return draft.commit().read("sponsor_segments")

@@ -100,5 +100,4 @@ def recommend_facilities(tables: Tables, store: Store, cut_off: date = date(2022
 
     run = ModelRun("site_recommendations", store.draft())
     picks = run.write(lookup(best, facilities, ["world_rank"]).select("sponsor_id", "pick_no", *FACILITY, "later"))
-    run.commit(hits=picks.where("later").count(), baseline_hits=baseline.where("later").count())
-    return picks.drop("later")
+    return run.commit(hits=picks.where("later").count(), baseline_hits=baseline.where("later").count()).drop("later")

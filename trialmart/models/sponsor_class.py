@@ -58,5 +58,4 @@ def impute_classes(tables: Tables, store: Store) -> DataFrame:
 
     correct = (F.col("predicted_class") == F.col("sponsor_class")).cast("double")
     quality = classes.agg(F.count("sponsor_class").alias("held_out_sponsors"), F.avg(correct).alias("accuracy"))
-    run.commit(**quality.first().asDict())
-    return classes
+    return run.commit(**quality.first().asDict())

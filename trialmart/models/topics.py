@@ -110,7 +110,7 @@ def stop_topics(
 
     draft = store.draft()
     filed = lookup(stopped, described, ["why_stopped"], "left").fillna({"theme": NOT_STATED})
-    trials = draft.replace("trial_topics", filed)
+    trials = materialize(filed)
+    draft.replace("trial_topics", trials)
     draft.replace("topics", trials.groupBy("theme", "topic_id", "topic_label").agg(F.count("*").alias("trial_count")))
-    draft.commit()
-    return trials
+    return draft.commit().read("trial_topics")

@@ -40,18 +40,21 @@ class ModelRun:
 
     def save_and_reload(self, model: PipelineModel) -> PipelineModel:
         """Save the model and return the saved copy, so that what is scored is what is kept."""
-        path = self.draft.sole_segment(f"{self.name}_model")
+        path = self.draft.new_folder(f"{self.name}_model")
         model.save(path)
         return PipelineModel.load(path)
 
     def write(self, results: DataFrame) -> DataFrame:
-        return self.draft.replace(self.name, results)
+        """Compute the results, and return a scan of them on which to measure the quality."""
+        computed = materialize(results)
+        self.draft.replace(self.name, computed)
+        return computed
 
-    def commit(self, **quality: float | None) -> None:
-        """Publish the run, with its held-out figures in the mark `<name>_quality`."""
+    def commit(self, **quality: float | None) -> DataFrame:
+        """Publish the run, with its held-out figures in the mark `<name>_quality`, and return its results."""
         self.draft.marks[f"{self.name}_quality"] = quality
-        self.draft.commit()
         log.info("%s: %s", self.name, ", ".join(f"{figure}={value}" for figure, value in quality.items()))
+        return self.draft.commit().read(self.name)
 
 
 def weighted_k_means(cluster_count: int, seed: int) -> KMeans:

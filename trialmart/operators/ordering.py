@@ -85,17 +85,6 @@ def number_entries(rows: DataFrame, key: str, items: str, size: str, name: str)
     return entries.withColumn(name, before_slice + _place_in_task()).drop(SLICE)
 
 
-def total_in_task(rows: DataFrame, amount: Column, name: str) -> DataFrame:
-    """Add the sum of a count over the rows that the same task put out earlier, without a shuffle or a sort.
-
-    Differences of it mean something among rows that are known to be consecutive, such as those unnested from one list.
-    """
-    # Spark's only running figure is a row counter. Each row is counted, repeated `amount` times and counted again.
-    repeats = F.explode(F.sequence(F.lit(0), amount))
-    counted = rows.withColumn(name, _place_in_task()).withColumn("_repeat", repeats)
-    return counted.withColumn(name, _place_in_task() - F.col(name)).where("_repeat = 0").drop("_repeat")
-
-
 def running_total(rows: DataFrame, order_by: Sequence[Column | str], amount: str, name: str) -> DataFrame:
     """Add the sum of a column of counts over all rows up to this one. The order must have no ties."""
     slices = sort_into_slices(rows, order_by)

@@ -1,57 +1,36 @@
 """Add clean records to the six tables of a store. Every kind of load comes down to this step.
 
-What is written is proportional to the delivery, never to the store. Where a `Precedence` lets a delivered
-trial or sponsor overrule the stored one, its next revision is appended; see `sources.tables.latest_rows`.
+The stored tables are bucketed by the keys under which a delivery looks them up, so only the delivery is shuffled.
+New rows go into new files. Where a `Precedence` lets a delivered trial or sponsor overrule the stored one, the file
+that holds that one is rewritten.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from enum import Enum, auto
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trialmart.concurrency import run_concurrently
+from trialmart.functions.ratios import total
 from trialmart.ingest import normalize
 from trialmart.maintenance.merge import highest_id
-from trialmart.schemas import CONDITION, SPONSOR, Entity
-from trialmart.sources.metrics import write_and_measure
-from trialmart.sources.store import Draft, Version
-from trialmart.sources.tables import REVISION, SOURCE_FILE, Tables, revision_mark
+from trialmart.schemas import CONDITION, SPONSOR, TRIAL, Entity
+from trialmart.sources.scratch import materialize_measured
+from trialmart.sources.store import Draft
 
 NumberSites = Callable[[DataFrame, int], DataFrame]
 
 
-@dataclass(frozen=True)
-class Precedence:
-    """When delivered values overrule stored ones.
-
-    The two predicates see a delivered row beside the struct `stored`. `source_file` derives the page,
-    if any, from a `record_id`.
-    """
-
-    trial_overrules: Callable[[], Column]
-    class_overrules: Callable[[], Column]
-    source_file: Callable[[Column], Column]
-
+class Precedence(Enum):
+    """When delivered values overrule stored ones."""
 
-def _from_earlier_page() -> Column:
-    return F.col(SOURCE_FILE) < F.col("stored")[SOURCE_FILE]
-
-
-# The page with the lowest name wins whenever it is loaded, so the order of loading does not matter.
-EARLIEST_PAGE = Precedence(
-    trial_overrules=_from_earlier_page,
-    class_overrules=_from_earlier_page,
-    source_file=lambda record_id: record_id["file_name"],
-)
-
-# A later delivery leaves stored trials alone, but brings the classes of its sponsors up to date.
-LATER_DELIVERY = Precedence(
-    trial_overrules=lambda: F.lit(False),
-    class_overrules=lambda: ~F.col("sponsor_class").eqNullSafe(F.col("stored.sponsor_class")),
-    source_file=lambda _: F.lit(None).cast("string"),
-)
+    # The page with the lowest name wins whenever it is loaded, so the order of loading does not matter. The records'
+    # ids name their pages, and the provenance tables remember which page supplied a row.
+    EARLIEST_PAGE = auto()
+    # Stored trials stay as they are, but sponsors take the class that the delivery gives them.
+    LATER_DELIVERY = auto()
 
 
 @dataclass(frozen=True)
@@ -59,86 +38,79 @@ class _Appender:
     """The four parts of an append. They touch different tables and marks, so they can run side by side."""
 
     draft: Draft
-    before: Version
-    stored: Tables
     records: DataFrame
     precedence: Precedence
     number_sites: NumberSites
 
     def trials(self) -> None:
-        sourced = self.records.withColumn(SOURCE_FILE, self.precedence.source_file(F.col("record_id")))
-        known = self._of_delivered_trials("trials").select("nct_id", F.struct(SOURCE_FILE, REVISION).alias("stored"))
-        delivered = normalize.trials(sourced, SOURCE_FILE).join(known, "nct_id", "left")
-        self._append_revisions("trials", delivered, self.precedence.trial_overrules())
+        firsts = self.records.groupBy("nct_id").agg(F.min("record_id").alias("record_id"))
+        stored = self._of_delivered_trials("trials").select("nct_id", F.struct("nct_id").alias("stored"))
+        winners = self._make_room(TRIAL, firsts.join(stored, "nct_id", "left"), self.records)
+        rows = normalize.trials(self.records)
+        self.draft.append("trials", rows.join(winners, "nct_id", "left_semi") if self.draft.holds("trials") else rows)
 
     def sponsors(self) -> None:
-        def write_names(names: DataFrame) -> None:
-            sourced = names.withColumn(SOURCE_FILE, self.precedence.source_file(F.col("arrival.record_id")))
-            self._append_revisions("sponsors", sourced, self.precedence.class_overrules())
-
-        self._append_names_and_links(SPONSOR, normalize.sponsor_mentions(self.records), write_names)
+        names = self._identify_and_link(SPONSOR, normalize.sponsor_mentions(self.records))
+        delivered = names.withColumn("record_id", F.col("arrival.record_id"))
+        self.draft.append("sponsors", self._make_room(SPONSOR, delivered, names))
 
     def conditions(self) -> None:
-        def write_names(names: DataFrame) -> None:
-            self.draft.append("conditions", names.where(F.col("stored").isNull()).select(CONDITION.key, CONDITION.name))
-
-        self._append_names_and_links(CONDITION, normalize.condition_mentions(self.records), write_names)
+        names = self._identify_and_link(CONDITION, normalize.condition_mentions(self.records))
+        self.draft.append("conditions", names.where("stored IS NULL"))
 
     def sites(self) -> None:
-        sites = self.number_sites(self.records, self._last_id("location_id", "locations"))
-        self._write_numbered(sites, "location_id", partial(self.draft.append, "locations"))
+        self.draft.append("locations", self.number_sites(self.records, self._last_id("location_id", "locations")))
+        self.draft.marks["last_location_id"] += self.records.agg(total("site_count")).first()[0]
 
     def _of_delivered_trials(self, table: str) -> DataFrame:
-        """The stored rows that can matter. For a small delivery this filters the scan and shuffles nothing."""
-        return self.before.narrow(table, self.stored[table], self.records, "nct_id")
+        return self.draft.matching(table, self.records.select("nct_id"))
 
     def _last_id(self, column: str, *tables: str) -> int:
         """The last id handed out. Imported tables have no such mark yet, and are searched once."""
         if f"last_{column}" not in self.draft.marks:
-            filled = [self.stored[table] for table in tables if self.draft.paths(table)]
+            filled = [self.draft.read(table) for table in tables if self.draft.holds(table)]
             self.draft.marks[f"last_{column}"] = highest_id(column, *filled) if filled else 0
         return self.draft.marks[f"last_{column}"]
 
-    def _write_numbered(self, rows: DataFrame, column: str, write: Callable[[DataFrame], object]) -> None:
-        highest = F.greatest(F.max(column), F.lit(self.draft.marks[f"last_{column}"]))
-        _, self.draft.marks[f"last_{column}"] = write_and_measure(rows, write, highest)
-
-    def _append_revisions(self, table: str, delivered: DataFrame, overrules: Column) -> None:
-        stored = F.col("stored")
-        revision = F.when(stored.isNotNull(), F.coalesce(stored[REVISION], F.lit(0)) + 1)
-        changes = delivered.where(stored.isNull() | overrules).withColumn(REVISION, revision)
-        _, revised = write_and_measure(
-            changes.select(*self.stored[table].columns), partial(self.draft.append, table), F.count(REVISION)
-        )
-        if revised:
-            self.draft.marks[revision_mark(table)] = self.draft.marks.get(revision_mark(table), 0) + revised
-
-    def _append_names_and_links(
-        self, entity: Entity, mentions: DataFrame, write_names: Callable[[DataFrame], None]
-    ) -> None:
+    def _make_room(self, entity: Entity, delivered: DataFrame, keys: DataFrame) -> DataFrame:
+        """Of rows with a `record_id` and the `stored` row, return those that win, and remove what they overrule."""
+        by_page = self.precedence is Precedence.EARLIEST_PAGE
+        if by_page:
+            suppliers = self.draft.matching(entity.provenance, keys.select(entity.key)).toDF(entity.key, "supplier")
+            delivered = delivered.withColumn("file_name", F.col("record_id.file_name"))
+            delivered, overrules = delivered.join(suppliers, entity.key, "left"), "file_name < supplier"
+        else:
+            overrules = "NOT sponsor_class <=> stored.sponsor_class" if entity is SPONSOR else "false"
+        winners = delivered.where(f"stored IS NULL OR {overrules}")
+
+        if self.draft.holds(entity.table):
+            winners, overruled = materialize_measured(winners, F.count("stored"))
+            if overruled:
+                self.draft.remove(entity.table, winners.where("stored IS NOT NULL").select(entity.name))
+                self.draft.remove(entity.provenance, winners.where("stored IS NOT NULL").select(entity.key))
+        if by_page:
+            self.draft.append(entity.provenance, winners)
+        return winners
+
+    def _identify_and_link(self, entity: Entity, mentions: DataFrame) -> DataFrame:
+        """Append the links that are not stored yet, and return the mentioned names as `normalize.identify` does."""
         (link_table,) = entity.children
         last_id = self._last_id(entity.key, entity.table, link_table)
-        known = self.before.narrow(entity.table, self.stored[entity.table], mentions, entity.name)
+        known = self.draft.matching(entity.table, mentions.select(entity.name))
         names = normalize.identify(mentions, entity, known, last_id)
+        self.draft.marks[f"last_{entity.key}"] = max(last_id, highest_id(entity.key, names))
         links = normalize.links(mentions, entity, names)
-        new_links = links.join(self._of_delivered_trials(link_table), links.columns, "left_anti")
-        run_concurrently(
-            self.draft.spark,
-            [
-                lambda: self._write_numbered(names, entity.key, write_names),
-                lambda: self.draft.append(link_table, new_links),
-            ],
-        )
+        self.draft.append(link_table, links.join(self._of_delivered_trials(link_table), links.columns, "left_anti"))
+        return names
 
 
 def append_records(
     draft: Draft, records: DataFrame, precedence: Precedence, number_sites: NumberSites = normalize.locations
 ) -> None:
-    """Write what the records add to the six tables. They are read several times, so pass a table scan.
+    """Add to a draft what the records add to the six tables. They are read several times, so pass a table scan.
 
     Known names keep their ids and new ones continue the numbering. Links are added unless stored;
     sites are always added.
     """
-    stored = Tables.of(draft, with_provenance=True)
-    parts = _Appender(draft, draft.snapshot(), stored, records, precedence, number_sites)
+    parts = _Appender(draft, records, precedence, number_sites)
     run_concurrently(draft.spark, [parts.sponsors, parts.conditions, parts.sites, parts.trials])

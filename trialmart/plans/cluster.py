@@ -15,6 +15,7 @@ from trialmart.sources.store import Draft, Store
 from trialmart.sources.tables import Tables
 
 FILE_RANGES = "file_ranges"
+VALUE_RANGES = "value_ranges"
 ROWS_PER_FILE = 50_000
 LOOKUP_COLUMNS = {
     "trials": "start_date",
@@ -27,29 +28,31 @@ LOOKUP_COLUMNS = {
 
 
 def _write_in_order(draft: Draft, table: str, rows: DataFrame, column: str, rows_per_file: int) -> DataFrame:
-    """Write full files, a run of them in each task. Returns each row's value and file, read back."""
+    """Write full files, a run of them in each task. Returns the `rows` of each value in each file, read back."""
     # The hash lets a value that holds most of the rows be cut into several slices.
     numbered = number_rows(rows, [F.asc_nulls_last(column), F.xxhash64(*rows.columns)], "_number")
     file_count = max(math.ceil(numbered.count() / rows_per_file), 1)
     files_per_task = math.ceil(file_count / int(draft.spark.conf.get("spark.sql.shuffle.partitions")))
     task = F.expr(f"int((_number - 1) div {rows_per_file * files_per_task:d})")
     ordered = numbered.repartitionById(math.ceil(file_count / files_per_task), task).sortWithinPartitions("_number")
-    ordered.drop("_number").write.option("maxRecordsPerFile", rows_per_file).parquet(draft.sole_segment(table))
+    folder = draft.new_folder(table)
+    ordered.drop("_number").write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
 
     # Spark names a file after its task and its place among that task's files.
-    task_no, place = (F.regexp_extract("_metadata.file_name", r"part-(\d+)-.*-c(\d+)\.", n).cast("int") for n in (1, 2))
-    return draft.read(table, rows.schema).select(
-        F.lit(table).alias("table_name"),
-        F.col(column).alias("value"),
-        (task_no * files_per_task + place + 1).alias("file_no"),
-        "_metadata.file_name",
+    task_no, place = (F.regexp_extract("file_name", r"part-(\d+)-.*-c(\d+)\.", n).cast("int") for n in (1, 2))
+    written = draft.spark.read.schema(rows.schema).parquet(folder)
+    return (
+        written.select(F.col(column).alias("value"), "_metadata.file_name")
+        .groupBy("value", "file_name")
+        .agg(F.count("*").alias("rows"))
+        .withColumns({"table_name": F.lit(table), "file_no": task_no * files_per_task + place + 1})
     )
 
 
 def _file_ranges(placed: DataFrame) -> DataFrame:
     highest = F.when(F.count("value") == F.count("*"), F.max("value"))
     return placed.groupBy("table_name", "file_no", "file_name").agg(
-        F.count("*").alias("row_count"),
+        F.sum("rows").alias("row_count"),
         F.min("value").cast("string").alias("lowest_value"),
         highest.cast("string").alias("highest_value"),
     )
@@ -57,7 +60,7 @@ def _file_ranges(placed: DataFrame) -> DataFrame:
 
 def _value_ranges(placed: DataFrame) -> DataFrame:
     return placed.groupBy("table_name", F.col("value").cast("string").alias("lookup_value")).agg(
-        F.count("*").alias("row_count"), F.min("file_no").alias("first_file"), F.max("file_no").alias("last_file")
+        F.sum("rows").alias("row_count"), F.min("file_no").alias("first_file"), F.max("file_no").alias("last_file")
     )
 
 
@@ -67,17 +70,17 @@ def cluster_tables(
     """Make ordered copies of the six tables, nulls last, the whole content of a store.
 
     Tables that `lookup_columns` does not name take theirs from `LOOKUP_COLUMNS`. Every file but a table's last is
-    full, and the table `file_ranges` lists each with its rows and its lowest and highest value. Returns each lookup
-    value with its rows and the first and last file that hold it.
+    full, and the table `file_ranges` lists each with its rows and its lowest and highest value. Returns the table
+    `value_ranges`: each lookup value with its rows and the first and last file that hold it.
     """
     if rows_per_file < 1:
         raise ValueError("a file holds at least one row")
-    if store.current().marks:
+    if store.recover().marks:
         raise ValueError(f"{store.root} belongs to a job that keeps its progress there; choose another folder")
     draft, columns = store.draft(empty=True), LOOKUP_COLUMNS | dict(lookup_columns or {})
     jobs = [partial(_write_in_order, draft, name, rows, columns[name], rows_per_file) for name, rows in tables.items()]
     with scratch_scope(store.spark):
         placed = run_concurrently(store.spark, jobs)
     draft.replace(FILE_RANGES, union_all(map(_file_ranges, placed)))
-    draft.commit()
-    return union_all(map(_value_ranges, placed))
+    draft.replace(VALUE_RANGES, union_all(map(_value_ranges, placed)))
+    return draft.commit().read(VALUE_RANGES)

@@ -11,25 +11,25 @@ from trialmart.plans.load import full_refresh
 from trialmart.reports import DASHBOARD_FILES
 from trialmart.sources.csv_files import read_csv
 from trialmart.sources.pages import read_pages
-from trialmart.sources.scratch import materialize
+from trialmart.sources.scratch import materialize, scratch_scope
 from trialmart.sources.store import Store
 from trialmart.sources.tables import Tables
 
 
-def refresh_dashboard(
-    pages_folder: str, store: Store, reports_folder: str, *, reuse_tables: bool = False
+def load_and_export(
+    pages_folder: str, store: Store, reports_folder: str, *, reuse_tables: bool = False, crlf: bool = False
 ) -> list[ReportOutcome]:
     """Load the pages, check keys and links, and export the twelve reports.
 
     The load is committed before the export begins. After a stop in between, `reuse_tables` goes on from
     the committed tables instead of loading again.
     """
-    version = store.current()
+    version = store.recover()
     if not (reuse_tables and version.number):
         version = full_refresh(read_pages(store.spark, pages_folder), store)
     tables = Tables.of(version)
     require_integrity(tables)
-    return export_reports(store.spark, tables, reports_folder)
+    return export_reports(store.spark, tables, reports_folder, crlf=crlf)
 
 
 def _publish(spark: SparkSession, tables: Tables, folder: str, column: str) -> DataFrame:
@@ -53,12 +53,16 @@ def update_dashboard(
 ) -> DataFrame:
     """Merge a delivery into the tables, apply the removals, and republish the reports; old and new side by side.
 
-    The changes are made in `store`, which gets a copy of the tables if it is new. After a stop, the same call
-    finishes the job without merging anything twice.
+    The changes are made in `store`, which gets a copy of the tables if it is new. Copy, merge and removals are one
+    write and one commit. After a stop, the same call finishes the job without merging anything twice.
     """
     old = _publish(store.spark, tables, reports_folder, "old_record")
-    if not store.current().number:
-        upkeep.import_tables(tables, store)
-    upkeep.merge_delivery(records, store)
-    new = _publish(store.spark, Tables.of(upkeep.apply_removals(removals, store)), reports_folder, "new_record")
+    draft = store.draft()
+    with scratch_scope(store.spark):
+        if not draft.holds("trials"):
+            upkeep.stage_copy(draft, tables)
+        upkeep.stage_delivery(draft, records)
+        upkeep.stage_removals(draft, removals)
+        refreshed = Tables.of(draft.commit())
+    new = _publish(store.spark, refreshed, reports_folder, "new_record")
     return old.join(new, ["file_name", "row_no"], "full").withColumn("changed", F.expr("NOT old_record <=> new_record"))

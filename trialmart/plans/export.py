@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialmart.concurrency import run_concurrently
 from trialmart.reports import DASHBOARD_FILES, DECIMAL_PLACES, Report
+from trialmart.reports.inputs import SharedTables
 from trialmart.sources.csv_files import write_csv_file, write_csv_parts
 from trialmart.sources.files import new_edition
+from trialmart.sources.scratch import scratch_scope
 from trialmart.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -43,24 +45,31 @@ def require_success(outcomes: list[ReportOutcome]) -> None:
 
 
 def export_reports(
-    spark: SparkSession, tables: Tables, folder: str, reports: Mapping[str, Report] = DASHBOARD_FILES
+    spark: SparkSession,
+    tables: Tables,
+    folder: str,
+    reports: Mapping[str, Report] = DASHBOARD_FILES,
+    *,
+    crlf: bool = False,
 ) -> list[ReportOutcome]:
     """Write each report as one CSV file in `folder`, replacing the file of an earlier run.
 
-    The reports run side by side and independently: one that fails keeps its old file, and is returned
-    with its error while the others go on.
+    The reports run side by side, and what several of them start from is computed once; see `reports.inputs`.
+    One that fails keeps its old file, and is returned with its error while the others go on.
     """
+    shared = SharedTables(tables)
 
     def export(file_name: str, report: Report) -> ReportOutcome:
         try:
-            row_count = write_csv_file(_with_fixed_decimals(report(tables)), f"{folder}/{file_name}")
+            row_count = write_csv_file(_with_fixed_decimals(report(shared)), f"{folder}/{file_name}", crlf=crlf)
         except Exception as error:
             log.error("%s failed: %s", file_name, error)
             return ReportOutcome(file_name, None, f"{type(error).__name__}: {error}")
         log.info("%s: %d rows", file_name, row_count)
         return ReportOutcome(file_name, row_count, None)
 
-    return run_concurrently(spark, [partial(export, name, report) for name, report in reports.items()])
+    with scratch_scope(spark):
+        return run_concurrently(spark, [partial(export, name, report) for name, report in reports.items()])
 
 
 def export_result(rows: DataFrame, root: str) -> Export:

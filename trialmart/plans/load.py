@@ -1,21 +1,20 @@
 """Load page files into a store: all at once, or in groups that survive a stop.
 
-Beside the six tables a load keeps `rejects`, the quarantine, and `loaded_pages`, the record of which
-pages are in. All eight change in one commit, so a page is either wholly loaded or not at all.
+Beside the six tables a load keeps `rejects`, the quarantine; `loaded_pages`, the record of which pages are in;
+and `trial_pages` and `sponsor_pages`, which say where a row came from. All change in one commit, so a page is
+either wholly loaded or not at all.
 """
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialmart.concurrency import run_concurrently
-from trialmart.functions.ratios import total
 from trialmart.ingest import normalize, statistics, validation
 from trialmart.operators.ordering import number_rows
-from trialmart.plans.append import EARLIEST_PAGE, append_records
+from trialmart.plans.append import Precedence, append_records
 from trialmart.sources.metrics import write_and_measure
+from trialmart.sources.pages import open_pages
 from trialmart.sources.scratch import materialize, scratch_scope
 from trialmart.sources.store import Draft, Store, Version
 
@@ -26,40 +25,23 @@ LOADED_PAGES = "loaded_pages"
 PAGES_PER_COMMIT = 100_000
 
 
-def loaded_pages(version: Version) -> DataFrame:
-    """The pages in a store, each with its numbers of `loaded` and `skipped` studies."""
-    return version.read(LOADED_PAGES, "file_name STRING, loaded BIGINT, skipped BIGINT")
-
-
-def _record_pages(draft: Draft, checked: DataFrame) -> None:
-    _, *figures = write_and_measure(
-        statistics.page_counts(checked),
-        partial(draft.append, LOADED_PAGES),
-        F.count("*"),
-        total("loaded"),
-        total("skipped"),
-    )
-    for name, value in zip(("files_found", "total_loaded", "total_skipped"), figures, strict=True):
-        draft.marks[name] = draft.marks.get(name, 0) + value
-    log.info("%d pages: %d studies loaded, %d skipped; %d loaded in all", *figures, draft.marks["total_loaded"])
-
-
 def stage_pages(draft: Draft, pages: DataFrame, *, drop_repeats: bool = False) -> None:
     """Write into a draft what the pages add to it. Pages that it already holds are passed over."""
     with scratch_scope(draft.spark):
-        unseen = pages.join(loaded_pages(draft), "file_name", "left_anti")
-        checked = materialize(validation.count_earlier_sites(validation.check_pages(unseen)))
+        unseen, totals = pages.join(draft.read(LOADED_PAGES), "file_name", "left_anti"), statistics.load_totals()
+        checked, *figures = write_and_measure(validation.check_pages(unseen), materialize, *totals.values())
+        for name, value in zip(totals, figures, strict=True):
+            draft.marks[name] = draft.marks.get(name, 0) + value
+        log.info("%d pages: %d studies loaded, %d skipped; %d loaded in all", *figures, draft.marks["total_loaded"])
+
         records, number_sites = validation.loadable_records(checked), normalize.locations_of_pages
         if drop_repeats:
             records, number_sites = materialize(normalize.without_repeats(records)), normalize.locations
-        run_concurrently(
-            draft.spark,
-            [
-                lambda: append_records(draft, records, EARLIEST_PAGE, number_sites),
-                lambda: draft.append(REJECTS, validation.page_rejects(checked)),
-                lambda: _record_pages(draft, checked),
-            ],
-        )
+        draft.expect_trials(draft.marks["total_loaded"])
+        append_records(draft, records, Precedence.EARLIEST_PAGE, number_sites)
+        draft.append(REJECTS, validation.page_rejects(checked))
+        draft.append(LOADED_PAGES, statistics.page_counts(checked))
+        draft.write()
 
 
 def full_refresh(pages: DataFrame, store: Store, *, drop_repeats: bool = False) -> Version:
@@ -72,29 +54,29 @@ def full_refresh(pages: DataFrame, store: Store, *, drop_repeats: bool = False)
     return draft.commit()
 
 
-def pending_groups(pages: DataFrame, store: Store, pages_per_commit: int) -> list[DataFrame]:
-    """The pages that the store lacks, in name order, cut into groups for one commit each."""
+def pending_groups(listing: DataFrame, store: Store, pages_per_commit: int) -> list[DataFrame]:
+    """The listed pages that the store lacks, in name order, cut into listings for one commit each."""
     if pages_per_commit < 1:
         raise ValueError("a commit holds at least one page")
     with scratch_scope(store.spark):
-        pending = pages.select("file_name").join(loaded_pages(store.current()), "file_name", "left_anti")
+        pending = listing.select("file_name").join(store.recover().read(LOADED_PAGES), "file_name", "left_anti")
         name_ranges = (
             number_rows(materialize(pending), ["file_name"], "number")
             .groupBy(F.expr(f"(number - 1) div {pages_per_commit:d}").alias("group_no"))
             .agg(F.min("file_name"), F.max("file_name"))
             .collect()
         )
-    return [pages.where(F.col("file_name").between(first, last)) for _, first, last in sorted(name_ranges)]
+    return [listing.where(F.col("file_name").between(first, last)) for _, first, last in sorted(name_ranges)]
 
 
-def resume(pages: DataFrame, store: Store, pages_per_commit: int = PAGES_PER_COMMIT) -> Version:
-    """Load the pages that the store lacks, committing group by group.
+def resume(listing: DataFrame, store: Store, pages_per_commit: int = PAGES_PER_COMMIT) -> Version:
+    """Load the pages of a listing (see `list_pages`) that the store lacks, committing group by group.
 
     After a stop, calling this again gives the tables of an uninterrupted load, ids included; once all
     pages are in, it changes nothing.
     """
-    for group in pending_groups(pages, store, pages_per_commit):
+    for group in pending_groups(listing, store, pages_per_commit):
         draft = store.draft()
-        stage_pages(draft, group)
+        stage_pages(draft, open_pages(group))
         draft.commit()
     return store.current()

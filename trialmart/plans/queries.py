@@ -1,6 +1,8 @@
 """The end-to-end jobs, run on a data folder. Each writes to `output` and answers from what it wrote."""
 
 import math
+import uuid
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,16 +14,16 @@ from trialmart.codes import ANALYSIS_START
 from trialmart.functions import fields
 from trialmart.functions.lists import entry_count
 from trialmart.ingest.cohort import Cohort
-from trialmart.maintenance.cleanup import without_removed
-from trialmart.maintenance.counts import row_counts
+from trialmart.maintenance.counts import column_profile, row_counts
 from trialmart.operators.joins import lookup
-from trialmart.operators.rows import unnest
-from trialmart.plans import cluster, dashboard, export, extract, load, upkeep
+from trialmart.operators.rows import union_all, unnest
+from trialmart.plans import cluster, dashboard, dump, export, extract, load, upkeep
 from trialmart.reports import DASHBOARD_FILES
 from trialmart.sources.csv_files import read_csv
-from trialmart.sources.pages import read_pages, unpacked_page_archive
-from trialmart.sources.scratch import output_folder
-from trialmart.sources.store import Store
+from trialmart.sources.pages import list_pages, open_pages, read_pages, unpacked_page_archive
+from trialmart.sources.scratch import materialize, output_folder, scratch_scope
+from trialmart.sources.session_catalog import sql_name
+from trialmart.sources.store import Store, Version
 from trialmart.sources.tables import Tables, open_tables, read_table, spread
 
 
@@ -57,12 +59,12 @@ def resume_load(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Rehearse recovery: stop a load before its last commit, resume it, and return the sites table."""
     store = Store(spark, output_folder(spark, output))
     with unpacked_page_archive(spark, data_dir) as folder:
-        pages = read_pages(spark, folder)
+        pages = list_pages(spark, folder)
         half = max(math.ceil(pages.count() / 2), 1)
         groups = load.pending_groups(pages, store, half)
         for group in groups:
             draft = store.draft()
-            load.stage_pages(draft, group)
+            load.stage_pages(draft, open_pages(group))
             if group is not groups[-1]:
                 draft.commit()
         return Tables.of(load.resume(pages, store, half)).locations
@@ -75,26 +77,55 @@ def normalize_studies(spark: SparkSession, data_dir: str, output: str | None = N
     return row_counts(row_count=Tables.of(merged))
 
 
+def _change_a_copy(spark: SparkSession, data_dir: str, output: str | None, stage: Callable, delivery: str) -> DataFrame:
+    """Write the six tables as a delivery leaves them, and count their rows before and after."""
+    before, draft = open_tables(spark, data_dir), Store(spark, output_folder(spark, output)).draft(empty=True)
+    with scratch_scope(spark):
+        upkeep.stage_copy(draft, before)
+        stage(draft, read_table(spark, data_dir, delivery))
+        return row_counts(rows_before=before, rows_after=Tables.of(draft.commit()))
+
+
 def merge_studies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the delivered studies into a copy of the six tables, and count what each gained."""
-    store = Store(spark, output_folder(spark, output))
-    before = upkeep.import_tables(open_tables(spark, data_dir), store)
-    after = upkeep.merge_delivery(read_table(spark, data_dir, "studies"), store)
+    counts = _change_a_copy(spark, data_dir, output, upkeep.stage_delivery, "studies")
     added = (F.col("rows_after") - F.col("rows_before")).alias("rows_added")
-    counts = row_counts(rows_before=Tables.of(before), rows_after=Tables.of(after))
     return counts.select("table_name", "rows_before", added, "rows_after")
 
 
 def cascade_delete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the six tables without what the removal requests name, and count what each lost."""
-    before = open_tables(spark, data_dir)
-    remaining = without_removed(before, read_table(spark, data_dir, "removals"))
-    after = upkeep.import_tables(remaining, Store(spark, output_folder(spark, output)))
+    counts = _change_a_copy(spark, data_dir, output, upkeep.stage_removals, "removals")
     deleted = (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted")
-    counts = row_counts(rows_before=before, rows_after=Tables.of(after))
     return counts.select("table_name", "rows_before", deleted, "rows_after")
 
 
+def _as_others_find_it(version: Version, edition: int) -> DataFrame:
+    """Profile the published tables now, through SQL on their names and through a plain read of their folders."""
+    spark, profiles = version.spark, []
+    for table in schemas.TABLES:
+        by_name = spark.sql(f"SELECT * FROM {sql_name(version.database, table)}")
+        by_path = spark.read.parquet(version.path(table), recursiveFileLookup=True)
+        for access, rows in {"name": by_name, "path": by_path}.items():
+            labels = f"{edition} AS edition", f"'{access}' AS access", f"'{table}' AS table_name"
+            profiles.append(column_profile(rows).selectExpr(*labels, "*"))
+    return materialize(union_all(profiles))
+
+
+def publish_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the six tables by name and path, republish them after the removals, and profile both editions."""
+    # A rehearsal in scratch space must not take the names over from a real publication.
+    database = schemas.DATABASE if output else f"{schemas.DATABASE}_{uuid.uuid4().hex}"
+    store = Store(spark, output_folder(spark, output))
+    first = _as_others_find_it(upkeep.import_tables(open_tables(spark, data_dir), store, database), 1)
+    return first.union(_as_others_find_it(upkeep.apply_removals(read_table(spark, data_dir, "removals"), store), 2))
+
+
+def relational_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the six tables as CSV for a database's bulk load, and count the rows written and set aside."""
+    return dump.dump_tables(spark, open_tables(spark, data_dir), output_folder(spark, output))
+
+
 def export_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the twelve dashboard reports as CSV files, and say how each fared."""
     outcomes = export.export_reports(spark, open_tables(spark, data_dir), output_folder(spark, output))
@@ -118,7 +149,7 @@ def pages_to_reports(spark: SparkSession, data_dir: str, output: str | None = No
     root = output_folder(spark, output)
     store = Store(spark, f"{root}/tables")
     with unpacked_page_archive(spark, data_dir) as folder:
-        export.require_success(dashboard.refresh_dashboard(folder, store, f"{root}/reports"))
+        export.require_success(dashboard.load_and_export(folder, store, f"{root}/reports"))
 
     file_name = "q2_1_class_completion_rates.csv"
     schema = DASHBOARD_FILES[file_name](Tables.of(store.current())).schema

@@ -1,21 +1,21 @@
-"""Change the tables of a store without reloading it. Each job is one commit, and safe to run again."""
+"""Change the tables of a store without reloading it. Each job is one commit, and safe to run again.
+
+The `stage_` functions add one step to a draft. Several of them in one draft cost a single write.
+"""
 
 import logging
-from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialmart.concurrency import run_concurrently
 from trialmart.ingest.validation import check_records, is_rejected
 from trialmart.maintenance import cleanup, consolidation, merge
-from trialmart.plans.append import LATER_DELIVERY, append_records
-from trialmart.schemas import TABLES, TRIAL_COLUMNS
+from trialmart.plans.append import Precedence, append_records
+from trialmart.schemas import BUCKET_COLUMNS, SPONSOR, STORED, TRIAL
 from trialmart.sources.metrics import content_digest
-from trialmart.sources.scratch import materialize, scratch_scope
+from trialmart.sources.scratch import materialize, materialize_measured, scratch_scope
 from trialmart.sources.store import Draft, Store, Version
-from trialmart.sources.tables import REVISION, Tables, revision_mark
+from trialmart.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -27,22 +27,59 @@ SPONSOR_SURVIVORS = "sponsor_survivors"
 def _draft_of_loaded(store: Store) -> Draft:
     """Begin a change of tables that must exist, so that a mistyped path is not taken for a job well done."""
     draft = store.draft()
-    if not draft.paths("trials"):
+    if not draft.holds("trials"):
         raise LookupError(f"nothing has been loaded into {store.root}")
     return draft
 
 
-def _replace_all(draft: Draft, tables: Mapping[str, DataFrame]) -> Version:
-    """Rewrite whole tables and commit. They hold one row per key again, so their revisions start over."""
-    run_concurrently(draft.spark, [partial(draft.replace, name, rows.drop(REVISION)) for name, rows in tables.items()])
-    for name in tables:
-        draft.marks.pop(revision_mark(name), None)
+def stage_copy(draft: Draft, tables: Tables) -> None:
+    """Put a copy of the six tables in place of the draft's own."""
+    draft.expect_trials(tables.trials.count())
+    for name, rows in tables.items():
+        draft.replace(name, rows)
+
+
+def stage_delivery(draft: Draft, records: DataFrame, delivery_id: str | None = None) -> bool:
+    """Add a delivery as `merge_delivery` describes, and say whether it was new."""
+    digest = records.agg(content_digest()).first()[0]
+    delivery_id = delivery_id or digest
+    if earlier := draft.read(DELIVERIES).where(F.col("delivery_id") == delivery_id).first():
+        if earlier.digest != digest:
+            raise ValueError(f"other records have already been merged as {delivery_id!r}")
+        log.warning("delivery %s is already merged", delivery_id)
+        return False
+    checked, record_count = materialize_measured(check_records(records), F.count("*"))
+    draft.expect_trials(record_count)
+    append_records(draft, checked.where(~is_rejected()), Precedence.LATER_DELIVERY)
+    labels = {"delivery_id": F.lit(delivery_id), "digest": F.lit(digest)}
+    draft.append(SKIPPED_RECORDS, checked.where(is_rejected()).withColumns(labels))
+    draft.append(DELIVERIES, draft.spark.range(0, 1, numPartitions=1).withColumns(labels))
+    return True
+
+
+def stage_removals(draft: Draft, removals: DataFrame) -> None:
+    """Take out the requested trials, sponsors and conditions with their dependent rows and their provenance."""
+    for entity, keys in cleanup.doomed_keys(Tables(draft.read), removals).items():
+        for table in filter(None, (entity.table, *entity.children, entity.provenance)):
+            draft.remove(table, keys)
+
+
+def import_tables(tables: Tables, store: Store, database: str | None = None) -> Version:
+    """Make a copy of the six tables the whole content of a store.
+
+    Given a `database`, SQL finds them there by their names, and every later commit keeps those names current.
+    """
+    draft = store.draft(empty=True)
+    draft.database = database or draft.database
+    stage_copy(draft, tables)
     return draft.commit()
 
 
-def import_tables(tables: Tables, store: Store) -> Version:
-    """Make a copy of the six tables the whole content of a store."""
-    return _replace_all(store.draft(empty=True), tables)
+def publish_names(store: Store, database: str) -> Version:
+    """Let SQL find a store's six tables in a database, now and after every later commit. No file is written anew."""
+    draft = _draft_of_loaded(store)
+    draft.database = database
+    return draft.commit()
 
 
 def merge_delivery(records: DataFrame, store: Store, delivery_id: str | None = None) -> Version:
@@ -53,29 +90,8 @@ def merge_delivery(records: DataFrame, store: Store, delivery_id: str | None = N
     digest, lets equal deliveries be told apart; giving a known id to other records is an error.
     """
     draft = store.draft()
-    digest = records.agg(content_digest()).first()[0]
-    delivery_id = delivery_id or digest
-    known = draft.read(DELIVERIES, "delivery_id STRING, digest STRING").where(F.col("delivery_id") == delivery_id)
-    if earlier := known.first():
-        if earlier.digest != digest:
-            raise ValueError(f"other records have already been merged as {delivery_id!r}")
-        log.warning("delivery %s is already merged", delivery_id)
-        return store.current()
-    entry = store.spark.range(0, 1, numPartitions=1).select(F.lit(delivery_id), F.lit(digest)).toDF(*known.columns)
     with scratch_scope(store.spark):
-        checked = materialize(check_records(records))
-        skipped = checked.where(is_rejected()).select(
-            F.lit(delivery_id).alias("delivery_id"), "record_id", "nct_id", "reason", "raw_json"
-        )
-        run_concurrently(
-            store.spark,
-            [
-                lambda: append_records(draft, checked.where(~is_rejected()), LATER_DELIVERY),
-                lambda: draft.append(SKIPPED_RECORDS, skipped),
-                lambda: draft.append(DELIVERIES, entry),
-            ],
-        )
-    return draft.commit()
+        return draft.commit() if stage_delivery(draft, records, delivery_id) else store.current()
 
 
 def revise_trials(records: DataFrame, store: Store) -> Version:
@@ -85,21 +101,31 @@ def revise_trials(records: DataFrame, store: Store) -> Version:
     """
     draft = _draft_of_loaded(store)
     storable = check_records(records).where(~is_rejected())
-    revised = merge.upsert_trials(Tables.of(draft).trials, storable).where(F.col("merge_action") != "inserted")
-    return _replace_all(draft, {"trials": revised.select(*TRIAL_COLUMNS)})
+    compared = merge.upsert_trials(draft.matching("trials", storable.select("nct_id")), storable)
+    with scratch_scope(store.spark):
+        revised = materialize(compared.where(F.col("merge_action") == "updated"))
+        for table in (TRIAL.table, TRIAL.provenance):
+            draft.remove(table, revised.select("nct_id"))
+        draft.append("trials", revised)
+        return draft.commit()
 
 
 def apply_removals(removals: DataFrame, store: Store) -> Version:
-    """Delete the requested trials, sponsors and conditions together with the rows that depend on them."""
+    """Delete the requested trials, sponsors and conditions together with the rows that depend on them.
+
+    Only the files that hold such a row are rewritten; all others, and tables without one, stay untouched.
+    """
     draft = _draft_of_loaded(store)
     with scratch_scope(store.spark):
-        return _replace_all(draft, cleanup.without_removed(Tables.of(draft, with_provenance=True), removals))
+        stage_removals(draft, removals)
+        return draft.commit()
 
 
 def drop_repeated_sites(store: Store) -> Version:
     """Reduce the sites table to one row per trial and site."""
     draft = _draft_of_loaded(store)
-    return _replace_all(draft, {"locations": cleanup.distinct_sites(Tables.of(draft).locations).drop("copies")})
+    draft.replace("locations", cleanup.distinct_sites(draft.read("locations")))
+    return draft.commit()
 
 
 def consolidate_sponsors(tables: Tables, pairs: DataFrame, store: Store) -> Version:
@@ -107,16 +133,17 @@ def consolidate_sponsors(tables: Tables, pairs: DataFrame, store: Store) -> Vers
     draft = store.draft()
     with scratch_scope(store.spark):
         survivors = materialize(consolidation.choose_survivors(tables, pairs))
-        return _replace_all(draft, {**consolidation.merged_tables(tables, survivors), SPONSOR_SURVIVORS: survivors})
+        for name, rows in {**consolidation.merged_tables(tables, survivors), SPONSOR_SURVIVORS: survivors}.items():
+            draft.replace(name, rows)
+        draft.remove(SPONSOR.provenance, survivors.where("sponsor_id != survivor_id").select("sponsor_id"))
+        return draft.commit()
 
 
 def compact(store: Store) -> Version:
-    """Rewrite every table that many small commits have left in pieces as one segment of well-sized files."""
-    draft = store.draft()
-    six_tables = Tables.of(draft, with_provenance=True)
-    scattered = {
-        name: (six_tables[name] if name in TABLES else draft.read(name)).hint("rebalance")
-        for name, segments in draft.segments.items()
-        if len(segments) > 1
-    }
-    return _replace_all(draft, scattered)
+    """Rewrite the tables, which many small commits leave in pieces, as few files in as many buckets as they need."""
+    draft = _draft_of_loaded(store)
+    draft.expect_trials(draft.read("trials").count())
+    for name in filter(draft.holds, STORED):
+        rows = draft.read(name)
+        draft.replace(name, rows if name in BUCKET_COLUMNS else rows.hint("rebalance"))
+    return draft.commit()

@@ -55,6 +55,9 @@ TRIAL_COLUMNS = {
     "primary_intervention_name": "STRING",
 }
 
+# Where SQL finds the six tables once they are published, unless another database is chosen.
+DATABASE = "registry"
+
 TABLES = {
     "trials": ", ".join(f"{name} {sql_type}" for name, sql_type in TRIAL_COLUMNS.items()),
     "sponsors": "sponsor_id BIGINT, sponsor_name STRING, sponsor_class STRING",
@@ -67,6 +70,17 @@ TABLES = {
     "trial_conditions": "nct_id STRING, condition_id BIGINT",
 }
 
+# What a store keeps beside the six tables: where rows came from, what was set aside, and what has been taken in.
+BOOKKEEPING = {
+    "trial_pages": "nct_id STRING, file_name STRING",
+    "sponsor_pages": "sponsor_id BIGINT, file_name STRING",
+    "rejects": "file_name STRING, study_no INT, reason STRING, nct_id STRING, raw_json STRING",
+    "skipped_records": "delivery_id STRING, record_id BIGINT, nct_id STRING, reason STRING, raw_json STRING",
+    "loaded_pages": "file_name STRING, loaded BIGINT, skipped BIGINT",
+    "deliveries": "delivery_id STRING, digest STRING",
+}
+STORED = TABLES | BOOKKEEPING
+
 # Longest storable value of a column, in code points.
 LENGTH_LIMITS = {
     "trials": {
@@ -80,6 +94,7 @@ LENGTH_LIMITS = {
     "conditions": {"condition_name": 500},
     "locations": {"city": 200, "state": 200, "country": 100, "status": 50},
 }
+LINK_LENGTH_LIMITS = {"nct_id": 20, "lead_or_collaborator": 20}
 
 PRIMARY_KEYS = {
     "trials": ("nct_id",),
@@ -90,34 +105,48 @@ PRIMARY_KEYS = {
     "trial_conditions": ("nct_id", "condition_id"),
 }
 
-# The order of the rows within the files of a store. It lets the filters of reports and of small batches skip pages.
-FILE_ORDER = {
-    "trials": "start_date",
+# The column by which a store buckets a table: the one on which reports join it and deliveries look it up. Sites are
+# not bucketed, because the bucket of an umbrella trial could not be split among tasks.
+BUCKET_COLUMNS = {
+    "trials": "nct_id",
     "sponsors": "sponsor_name",
     "conditions": "condition_name",
-    "locations": "country",
     "trial_sponsors": "nct_id",
     "trial_conditions": "nct_id",
-    "loaded_pages": "file_name",
-    "claims": "nct_id",
-    "sightings": "nct_id",
+    "trial_pages": "nct_id",
+    "sponsor_pages": "sponsor_id",
 }
 
-# Trials are also looked up by an id that they are not sorted by.
-BLOOM_FILTERS = {"trials": "nct_id"}
+# The order of the rows within a file, where it is not by the bucket column. It lets filters skip pages.
+FILE_ORDER = {"trials": "start_date", "locations": "country"}
+
+
+def column_types(table: str) -> dict[str, str]:
+    """The SQL type of each column of a stored table, in their order."""
+    return dict(column.split() for column in STORED[table].split(","))
+
+
+def column_names(table: str) -> list[str]:
+    return list(column_types(table))
 
 
 class Entity(NamedTuple):
-    """A parent table: its primary key, the name the outside world knows a row by, and its child tables."""
+    """A parent table: its primary key, the name the outside world knows a row by, and its child tables.
+
+    `provenance` is the table that says which page supplied each row.
+    """
 
     kind: str
     table: str
     key: str
     name: str
     children: tuple[str, ...]
+    provenance: str | None = None
 
 
-TRIAL = Entity("trial", "trials", "nct_id", "nct_id", ("locations", "trial_sponsors", "trial_conditions"))
-SPONSOR = Entity("sponsor", "sponsors", "sponsor_id", "sponsor_name", ("trial_sponsors",))
+TRIAL = Entity(
+    "trial", "trials", "nct_id", "nct_id", ("locations", "trial_sponsors", "trial_conditions"), "trial_pages"
+)
+SPONSOR = Entity("sponsor", "sponsors", "sponsor_id", "sponsor_name", ("trial_sponsors",), "sponsor_pages")
 CONDITION = Entity("condition", "conditions", "condition_id", "condition_name", ("trial_conditions",))
 ENTITIES = (TRIAL, SPONSOR, CONDITION)

@@ -1,12 +1,14 @@
 """CSV that any standard reader gets back unchanged.
 
 Files are UTF-8 with a header. Fields holding commas, quotes or line breaks are quoted, inner quotes are
-doubled, and outer white space stays. Null and the empty string are both an empty field.
+doubled, and outer white space stays. Null and the empty string are both an empty field, unless asked otherwise.
 """
 
+import csv
+import io
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +25,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_CRLF = "\r\n"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -39,16 +42,54 @@ def write_csv_parts(rows: DataFrame, folder: str) -> int:
     return row_count
 
 
-def write_csv_file(rows: DataFrame, path: str) -> int:
+def _field(value: Column, quote_empty_text: bool) -> Column:
+    text = value.cast("string")
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    needs_quotes = text.rlike(r'[",\r\n]') | (F.lit(quote_empty_text) & (text == ""))
+    return F.when(needs_quotes, quoted).otherwise(F.nvl(text, F.lit("")))
+
+
+def write_crlf_parts(rows: DataFrame, folder: str, *, quote_empty_text: bool = False) -> tuple[int, int]:
+    """Like `write_csv_parts`, with records that end in CRLF; return their number and their size in bytes.
+
+    Line breaks inside values stay as they are, which Spark's CSV writer cannot do, so the records are formatted by
+    expressions and written as text. With `quote_empty_text`, empty text is `""` and only null is an empty field.
+    """
+    spark = rows.sparkSession
+    csv.writer(heading := io.StringIO(), lineterminator=_CRLF).writerow(rows.columns)
+    header = heading.getvalue()
+    record = F.concat_ws(",", *(_field(rows[place], quote_empty_text) for place in range(len(rows.columns))))
+    if len(rows.columns) == 1 and not quote_empty_text:
+        record = F.nvl(F.nullif(record, F.lit("")), F.lit('""'))
+    # Each task writes one file, and the lower 33 bits of this id count its rows.
+    lines = rows.select(F.concat(F.when(F.monotonically_increasing_id() % 2**33 == 0, header).otherwise(""), record))
+
+    with files.TemporaryFolder(spark, folder, "_unfinished") as staging:
+
+        def write(counted: DataFrame) -> None:
+            counted.write.option("maxRecordsPerFile", 0).text(f"{staging}/parts", compression="none", lineSep=_CRLF)
+
+        _, row_count = write_and_measure(lines, write, F.count("*"))
+        sizes = {name: size for name, size in files.data_file_sizes(spark, f"{staging}/parts").items() if size}
+        for name in sizes:
+            files.move(spark, f"{staging}/parts/{name}", f"{folder}/part-{int(name.split('-')[1]):07d}.csv")
+    if not sizes:
+        files.create_file(spark, f"{folder}/part-0000000.csv", header)
+    return row_count, sum(sizes.values()) - len(sizes) * len(header.encode())
+
+
+def write_csv_file(rows: DataFrame, path: str, *, crlf: bool = False) -> int:
     """Write a small result, such as an aggregated report, as one file in row order; return the row count.
 
     A file of that name is replaced only once the new one is complete.
     """
     spark = rows.sparkSession
     # `coalesce` takes partitions by locality, not in order, so the order is noted first and then restored.
-    gathered = rows.withColumn("_order", F.monotonically_increasing_id()).coalesce(1).sortWithinPartitions("_order")
+    noted = rows.withColumn("_order", F.monotonically_increasing_id())
+    gathered = noted.coalesce(1).sortWithinPartitions("_order").drop("_order")
     with files.TemporaryFolder(spark, posixpath.dirname(path) or ".", "_unfinished") as staging:
-        row_count = write_csv_parts(gathered.drop("_order"), f"{staging}/parts")
-        (part,) = (name for name in files.list_names(spark, f"{staging}/parts") if name.endswith(".csv"))
-        files.publish_file(spark, f"{staging}/parts/{part}", path)
+        parts = f"{staging}/parts"
+        row_count = write_crlf_parts(gathered, parts)[0] if crlf else write_csv_parts(gathered, parts)
+        (part,) = files.data_file_names(spark, parts)
+        files.publish_file(spark, f"{parts}/{part}", path)
     return row_count

@@ -3,7 +3,7 @@
 import os
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 _EDITION_MARK = "_EDITION"
+_HIDDEN = ("_", ".")
 
 
 def _java(spark: SparkSession, class_name: str) -> JavaClass:
@@ -63,16 +64,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def empty_file_names(scan: DataFrame) -> list[str]:
-    """The names of the files of zero bytes that a fresh scan has listed. The others never leave the listing."""
-    spark, commons = scan.sparkSession, "org.apache.commons.collections4"
-    listing = scan._jdf.queryExecution().analyzed().relation().location().allFiles()
-    # Python cannot hand the JVM a function, so `str(file.getLen()) == "0"` is put together from ready-made ones.
-    tests, steps = _java(spark, f"{commons}.PredicateUtils"), _java(spark, f"{commons}.TransformerUtils")
-    is_zero = tests.transformedPredicate(steps.stringValueTransformer(), tests.equalPredicate("0"))
-    is_empty = tests.transformedPredicate(steps.invokerTransformer("getLen"), is_zero)
-    statuses = _java(spark, "scala.jdk.javaapi.CollectionConverters").asJavaCollection(listing)
-    return [file.getPath().getName() for file in _java(spark, f"{commons}.ListUtils").select(statuses, is_empty)]
+def data_file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of each file that one job wrote to a folder, by name and in order, without markers and checksums."""
+    system, location = _locate(spark, folder)
+    sizes = {status.getPath().getName(): status.getLen() for status in system.listStatus(location)}
+    return {name: sizes[name] for name in sorted(sizes) if not name.startswith(_HIDDEN)}
+
+
+def data_file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names alone of the same files."""
+    return [name for name in list_names(spark, folder) if not name.startswith(_HIDDEN)]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -113,6 +114,19 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise FileExistsError(target) if system.exists(new) else OSError(f"cannot move {source} to {target}")
 
 
+def move_each_once(spark: SparkSession, root: str, moves: Iterable[tuple[str, str]]) -> None:
+    """Rename paths below `root` in turn. A move whose target exists is done, so this can be repeated after a stop."""
+    to_path, known_folders = _java(spark, "org.apache.hadoop.fs.Path"), set()
+    system = to_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    for source, target in moves:
+        new = to_path(f"{root}/{target}")
+        if (folder := posixpath.dirname(target)) not in known_folders:
+            system.mkdirs(new.getParent())
+            known_folders.add(folder)
+        if not system.exists(new) and not system.rename(to_path(f"{root}/{source}"), new):
+            raise OSError(f"cannot move {source} to {target} in {root}")
+
+
 def publish_file(spark: SparkSession, source: str, target: str) -> None:
     """Give a finished file its final name; readers of that name see either the old or the new content."""
     system, old = _locate(spark, source)

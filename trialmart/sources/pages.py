@@ -4,16 +4,18 @@ Pages travel through the library as rows of `(file_name, body)`, whether they co
 from an archive table with one row per file. A page is small, so a row per page splits work evenly.
 """
 
+import math
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmart.session import temporary_setting
+from trialmart.functions.ratios import total
 from trialmart.sources import files
-from trialmart.sources.scratch import scratch_folder
+from trialmart.sources.listing import file_content, list_files
+from trialmart.sources.scratch import materialize, materialize_measured, scratch_folder
 from trialmart.sources.tables import ANY_FILE_AGE, read_table, spread
 
 PAGE_SIZE = 1000
@@ -21,6 +23,11 @@ PAGE_SIZE = 1000
 # The subfolder in which a job publishes pages.
 PUBLISHED_PAGES = "page_files"
 
+BYTES_PER_TASK = 128 * 2**20
+
+# Opening a file takes about as long as parsing this many bytes.
+_OPENING_BYTES = 2**17
+
 _PAGE_GLOB = "page_*.json"
 _PAGE_NAME = r"\Apage_[^/]*\.json\z"
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -35,57 +42,64 @@ def only_pages(archive: DataFrame) -> DataFrame:
     return archive.where(F.col("file_name").rlike(_PAGE_NAME)).select("file_name", "body")
 
 
-def _uri_part(uri: Column, index: int) -> Column:
-    part = F.element_at(F.split(uri, "/"), index)
-    return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+def _listed(spark: SparkSession, folder: str) -> DataFrame:
+    fixed, *levels = re.split(r"/(?=[^/]*\*)", folder.rstrip("/") or "/", maxsplit=1)
+    if not levels and files.exists(spark, f"{fixed}/{PUBLISHED_PAGES}"):
+        fixed = f"{fixed}/{PUBLISHED_PAGES}"
+    return list_files(spark, fixed, *"/".join([*levels, _PAGE_GLOB]).split("/"))
 
 
-def _page_columns() -> list[Column]:
-    return [
-        _uri_part(F.col("_metadata.file_path"), -1).alias("file_name"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
-    ]
+def _work() -> Column:
+    return total(F.col("size") + _OPENING_BYTES)
 
 
-def _scan(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    return spark.read.load(folder, format="binaryFile", pathGlobFilter=_PAGE_GLOB, **options)
+def _opened(listing: DataFrame, work: int) -> DataFrame:
+    tasks = max(math.ceil(work / BYTES_PER_TASK), listing.sparkSession.sparkContext.defaultParallelism)
+    bodies = listing.repartition(tasks, "file_name").withColumn("body", _as_text(file_content()))
+    return bodies.drop("system", "path", "size")
 
 
-def _skipped_as_empty(scan: DataFrame) -> DataFrame:
-    names = pa.array(files.empty_file_names(scan), pa.string())
-    return scan.sparkSession.createDataFrame(pa.table({"file_name": names})).withColumn("body", F.lit(""))
+def _as_text(content: Column) -> Column:
+    return F.try_validate_utf8(content.cast("string"))
 
 
-def read_empty_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages of zero bytes in a folder, which Spark's file sources pass over in silence."""
-    return _skipped_as_empty(_scan(spark, folder))
+def list_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """A scratch table of the pages that are now in a folder, or in the folder last published there.
+
+    The executors do the listing; see `list_files`. Very many pages are best landed in subfolders, under names that
+    are unique across them: `pages/*` is listed in parallel.
+    """
+    return materialize(_listed(spark, folder))
+
+
+def open_pages(listing: DataFrame) -> DataFrame:
+    """The listed pages, empty ones included, in tasks of about `BYTES_PER_TASK`. A body that is not UTF-8 is null."""
+    return _opened(listing, listing.agg(_work()).first()[0])
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page of a folder, or of the folder last published there. A body that is not UTF-8 is null.
+    """List and open every page of a folder. A filter on `file_name` spares opening the other files."""
+    return _opened(*materialize_measured(_listed(spark, folder), _work()))
 
-    A filter on `file_name` is applied to the listing, so the other files are never opened. Very many pages are
-    best landed in subfolders, under names that are unique across them: `pages/*` is listed in parallel.
-    """
-    published = f"{folder}/{PUBLISHED_PAGES}"
-    scan = _scan(spark, published if files.exists(spark, published) else folder)
-    return scan.select(*_page_columns()).unionByName(_skipped_as_empty(scan))
+
+def read_empty_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages of zero bytes in a folder, which a stream passes over in silence."""
+    return materialize(_listed(spark, folder).where("size = 0").selectExpr("file_name", "'' AS body"))
 
 
 def read_page_tree(spark: SparkSession, root: str) -> DataFrame:
-    """The non-empty pages anywhere below `root`, each with the `folder_name` that holds it."""
-    folder_name = _uri_part(F.col("_metadata.file_path"), -2).alias("folder_name")
-    # Left to itself, Spark lists each of thousands of small folders in a task of its own.
-    listing_tasks = 2 * spark.sparkContext.defaultParallelism
-    with temporary_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks):
-        return _scan(spark, root, recursiveFileLookup="true").select(folder_name, *_page_columns())
+    """The pages in all subfolders of `root`, each with the `folder_name` that holds it."""
+    folder_name = F.element_at(F.split("path", "/"), -2)
+    listing = list_files(spark, root, "*", _PAGE_GLOB).withColumn("folder_name", folder_name)
+    return _opened(*materialize_measured(listing, _work()))
 
 
 def stream_pages(spark: SparkSession, folder: str, pages_per_batch: int) -> DataFrame:
     """The non-empty pages of a folder as they land. Files must appear whole, by a rename."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**ANY_FILE_AGE)
     landed = reader.load(folder, pathGlobFilter=_PAGE_GLOB, maxFilesPerTrigger=pages_per_batch)
-    return landed.select(*_page_columns())
+    escaped_name = F.replace(F.substring_index("_metadata.file_path", "/", -1), F.lit("+"), F.lit("%2B"))
+    return landed.select(F.url_decode(escaped_name).alias("file_name"), _as_text(F.col("content")).alias("body"))
 
 
 def write_pages(pages: DataFrame, folder: str) -> int:

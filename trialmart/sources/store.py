@@ -1,135 +1,269 @@
-"""An output folder whose tables change together or not at all.
+"""A folder of plain Parquet tables that change together.
 
-Parquet has no transaction across tables, so a job writes new *segments* (plain Parquet folders) and
-then names the live ones in a small numbered commit file:
+    <root>/trials/part-....parquet      exactly the current rows, for any reader
+    <root>/_pending/<id>/               what a job has written but not yet committed
+    <root>/_commits/0000000007.json     the progress of the jobs, and the moves that made version 7
+    <root>/_earlier/0000000007/         the files that version 7 superseded
 
-    <root>/trials/000001-5f0c1a2b9d3e/part-....parquet
-    <root>/_commits/0000000001.json
-
-Readers follow the last commit, so they never see the output of a job that stopped halfway. Nothing is
-changed in place or deleted; `Store.unused_segments` lists what a retention job may remove.
+Parquet has no transaction across tables, so a job writes its files aside, records in one small commit file where
+they belong, and only then moves them there. If it stops before that file, nothing has changed; if it stops after,
+the next job finishes the moves. Nothing is ever deleted; `Store.unused_folders` lists what may be.
 """
 
 import json
-import re
+import math
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trialmart.operators.joins import rows_with_keys
-from trialmart.schemas import BLOOM_FILTERS, FILE_ORDER, TABLES
-from trialmart.sources import files
+from trialmart import schemas
+from trialmart.concurrency import run_concurrently
+from trialmart.operators.rows import union_all
+from trialmart.sources import files, session_catalog
+from trialmart.sources.scratch import materialize, scratch_scope
+from trialmart.sources.session_catalog import Buckets, TableDefinition, sql_name
 
-_SEGMENT_NAME = re.compile(r"(\d+)-[0-9a-f]{12}")
+TRIALS_PER_BUCKET = 1_000_000
 
 
 class ConcurrentCommitError(RuntimeError):
     """Another job committed to the store after this one had read it."""
 
 
+class UnfinishedCommitError(RuntimeError):
+    """A job is moving files into place, or stopped while it did."""
+
+
 def _commit_path(root: str, number: int) -> str:
     return f"{root}/_commits/{number:010d}.json"
 
 
-@dataclass
+@dataclass(frozen=True)
 class Version:
-    """The tables of a store at one commit. `marks` holds the progress that was committed with them."""
+    """The state of a store after one commit. Its scans hold until a later commit replaces their files.
+
+    `tables` gives each table's number of buckets, or 0. `marks` is the progress that was committed with the rows,
+    and `database`, if any, is where SQL finds the six tables by name.
+    """
 
     spark: SparkSession
     root: str
     number: int = 0
-    segments: dict[str, list[str]] = field(default_factory=dict)
+    tables: dict[str, int] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
+    database: str | None = None
 
-    def paths(self, table: str) -> list[str]:
-        """The folders that make up a table."""
-        return [f"{self.root}/{table}/{segment}" for segment in self.segments.get(table, [])]
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
 
-    def snapshot(self) -> "Version":
-        """A copy that later writes to a draft leave as it is."""
-        return Version(self.spark, self.root, self.number, dict(self.segments), dict(self.marks))
+    def buckets(self, table: str) -> Buckets | None:
+        count = self.tables.get(table)
+        return Buckets(schemas.BUCKET_COLUMNS[table], count) if count else None
+
+    def definition(self, table: str) -> TableDefinition:
+        location = files.qualified(self.spark, self.path(table))
+        return TableDefinition(schemas.STORED[table], location, self.buckets(table))
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
-        """Scan a table. Given a schema, a table that was never written reads as empty."""
-        paths = self.paths(table)
-        if paths:
-            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*paths)
+        """Scan a table. If its schema is declared or given, a table that was never written reads as empty."""
+        schema = schema or schemas.STORED.get(table)
+        if self.buckets(table):
+            return session_catalog.read_buckets(self.spark, self.definition(table))
+        if table in self.tables:
+            return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path(table))
         if schema is None:
             raise LookupError(f"{self.root} holds no table {table!r}")
         # The limit tells the optimizer that there are no rows, so joins with the table are planned away.
         return self.spark.createDataFrame([], schema).limit(0)
 
-    def narrow(self, table: str, rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-        """Of the `rows` read from a table, those whose key is `wanted`. This costs nothing if it was never written."""
-        return rows_with_keys(rows, wanted, key) if self.paths(table) else rows
-
-
-class Draft(Version):
-    """The next version of a store, invisible until committed. Threads may write different tables."""
-
-    def _new_segment(self, table: str) -> str:
-        self.segments[table] = [*self.segments.get(table, []), f"{self.number:06d}-{uuid.uuid4().hex[:12]}"]
-        return self.paths(table)[-1]
-
-    def sole_segment(self, name: str) -> str:
-        """A new folder that supersedes all others of that name, for files that the caller writes itself."""
-        self.segments[name] = []
-        return self._new_segment(name)
-
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return a scan of just those rows."""
-        path = self._new_segment(table)
-        writer = (rows.sortWithinPartitions(FILE_ORDER[table]) if table in FILE_ORDER else rows).write
-        if table in BLOOM_FILTERS:
-            writer.option(f"parquet.bloom.filter.enabled#{BLOOM_FILTERS[table]}", True)
-            writer.option(f"parquet.bloom.filter.fpp#{BLOOM_FILTERS[table]}", 1e-4)
-            writer.option("parquet.bloom.filter.adaptive.enabled", True)
-        writer.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make the rows the whole content of a table and return a scan of it."""
-        self.segments[table] = []
-        return self.append(table, rows)
-
-    def merge_recent_segments(self, every: int = 16) -> None:
-        """Keep a stream of small commits from leaving ever more segments to list.
-
-        Every 16th commit joins the segments of the last 16, every 256th those of the last 256, and so on.
-        Both the segments and the rewrites of a row then grow only with the logarithm of the history. A
-        table's first segment, which may be a whole full load, is left alone.
-        """
-        span = 1
-        while self.number % (span * every) == 0:
-            span *= every
-        for table, segments in list(self.segments.items()):
-            recent = [name for name in segments[1:] if int(name.partition("-")[0]) > self.number - span]
-            if len(recent) > 1:
-                rows = self.spark.read.parquet(*self.paths(table)[-len(recent) :])
-                self.segments[table] = segments[: -len(recent)]
-                self.append(table, rows.hint("rebalance"))
+    def register(self, database: str) -> None:
+        """Let SQL find the six tables as `<database>.trials` and so on, in this session or in its metastore."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)}")
+        for table in filter(self.tables.__contains__, schemas.TABLES):
+            session_catalog.declare(self.spark, sql_name(database, table), self.definition(table))
+
+
+@dataclass(frozen=True)
+class _Edit:
+    """A table as its stored rows, if it keeps them, without those of some `removed` keys, and with `added` rows."""
+
+    keeps_stored: bool = False
+    removed: tuple[DataFrame, ...] = ()
+    added: tuple[DataFrame, ...] = ()
+
+
+class Draft:
+    """The next version of a store. Changes add up lazily, so that `write` writes each table only once.
+
+    Threads may change different tables.
+    """
+
+    def __init__(self, previous: Version, *, empty: bool, bucket_count: int | None):
+        self.spark, self.database = previous.spark, previous.database
+        self._previous = previous
+        self._base = replace(previous, tables={}, marks={}) if empty else previous
+        self.marks, self._tables = dict(self._base.marks), dict(self._base.tables)
+        self._chosen_buckets = bucket_count
+        self._bucket_count = max(previous.tables.values(), default=0) or self.spark.sparkContext.defaultParallelism
+        self._pending = f"_pending/{previous.number + 1:010d}-{uuid.uuid4().hex}"
+        self._scans: dict[str, DataFrame] = {}
+        self._edits: dict[str, _Edit] = {}
+        self._moves: dict[str, list[tuple[str, str]]] = {}
+
+    def _stored(self, table: str, schema: str | None = None) -> DataFrame:
+        if table not in self._scans:
+            self._scans[table] = self._base.read(table, schema)
+        return self._scans[table]
+
+    def _edit(self, table: str) -> _Edit:
+        if table in self._moves:
+            raise RuntimeError(f"{table} is already written; commit before changing it again")
+        return self._edits.setdefault(table, _Edit(keeps_stored=table in self._base.tables))
+
+    def _join(self, table: str, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        buckets = self._base.buckets(table)
+        # Left alone, Spark would shuffle the table to suit keys that lie in more partitions than it has buckets.
+        dealt = buckets.deal(keys) if buckets and keys.columns == [buckets.column] else keys
+        return rows.join(dealt, keys.columns, how).select(*rows.columns)
+
+    def _without_removed(self, table: str, rows: DataFrame) -> DataFrame:
+        for keys in self._edits[table].removed:
+            rows = self._join(table, rows, keys, "left_anti")
+        return rows
+
+    def holds(self, table: str) -> bool:
+        """Whether a table is stored or has been given rows."""
+        return table in self._tables or bool(self._edit(table).added)
+
+    def read(self, table: str, schema: str | None = None) -> DataFrame:
+        """A table with the changes so far."""
+        edit = self._edit(table)
+        if edit.added and not edit.keeps_stored:
+            return union_all(edit.added)
+        return union_all([self._without_removed(table, self._stored(table, schema)), *edit.added])
+
+    def matching(self, table: str, keys: DataFrame) -> DataFrame:
+        """The rows of a table that have one of the keys. A table that is bucketed by them is not shuffled."""
+        return self._join(table, self.read(table), keys.distinct(), "left_semi")
+
+    def expect_trials(self, count: int) -> None:
+        """Give the tables that are written whole enough buckets for so many trials, unless a number was chosen."""
+        self._bucket_count = max(self._bucket_count, math.ceil(count / TRIALS_PER_BUCKET))
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a table. Of a declared table, only its declared columns are kept."""
+        edit = self._edit(table)
+        declared = rows.select(*schemas.column_names(table)) if table in schemas.STORED else rows
+        self._edits[table] = replace(edit, added=(*edit.added, declared))
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Make the rows the whole content of a table."""
+        self._edits[table] = _Edit()
+        self.append(table, rows)
+
+    def remove(self, table: str, keys: DataFrame) -> None:
+        """Take out the rows that agree with one of `keys` in its columns. Only files that hold one are rewritten."""
+        edit = self._edit(table)
+        added = tuple(self._join(table, rows, keys, "left_anti") for rows in edit.added)
+        self._edits[table] = replace(edit, removed=(*edit.removed, keys) if edit.keeps_stored else (), added=added)
+
+    def new_folder(self, name: str) -> str:
+        """Where to write the files that are to become `<root>/<name>`, in place of any there."""
+        if name not in self._previous.tables and files.exists(self.spark, self._base.path(name)):
+            raise FileExistsError(f"{self._base.path(name)} is not a table of this store; choose another folder")
+        self._tables[name], self._moves[name] = 0, [*self._retirement(name), (f"{self._pending}/_new/{name}", name)]
+        return self._base.path(f"{self._pending}/_new/{name}")
+
+    def _retirement(self, table: str) -> list[tuple[str, str]]:
+        return [(table, f"{self._pending}/{table}")] if table in self._previous.tables else []
+
+    def _write_files(self, table: str, parts: list[DataFrame], folder: str, *, even_if_empty: bool) -> list[str]:
+        order, count = schemas.FILE_ORDER.get(table), self._tables[table]
+        if not count:
+            rows = union_all(parts)
+            (rows.sortWithinPartitions(order) if order else rows).write.parquet(folder)
+        else:
+            buckets = Buckets(schemas.BUCKET_COLUMNS[table], count)
+            session_catalog.write_buckets(union_all(map(buckets.deal, parts)), folder, buckets, order or buckets.column)
+            if even_if_empty and not files.data_file_names(self.spark, folder):
+                session_catalog.write_empty_bucket(parts[0], folder)
+        return files.data_file_names(self.spark, folder)
+
+    def _files_with_removed_keys(self, table: str) -> list[str]:
+        edit = self._edits[table]
+        if not edit.removed:
+            return []
+        placed = self._stored(table).withColumn("_file", F.col("_metadata.file_name"))
+        hits = union_all(self._join(table, placed, keys, "left_semi").select("_file") for keys in edit.removed)
+        return [name for (name,) in hits.distinct().collect()]
+
+    def _write_table(self, table: str) -> None:
+        edit = self._edits[table]
+        if not edit.keeps_stored:
+            folder = self.new_folder(table)
+            if table in schemas.BUCKET_COLUMNS:
+                self._tables[table] = self._chosen_buckets or self._bucket_count
+            self._write_files(table, list(edit.added), folder, even_if_empty=True)
+            return
+
+        parts, staged = list(edit.added), f"{self._pending}/_new/{table}"
+        if touched := self._files_with_removed_keys(table):
+            rewritten = self._stored(table).where(F.col("_metadata.file_name").isin(touched))
+            parts.append(self._without_removed(table, rewritten))
+        written = parts and self._write_files(table, parts, self._base.path(staged), even_if_empty=bool(touched))
+        self._moves[table] = [(f"{table}/{name}", f"{self._pending}/{table}/{name}") for name in touched]
+        self._moves[table] += [(f"{staged}/{name}", f"{table}/{name}") for name in written]
+
+    def write(self) -> None:
+        """Write the changed tables side by side, still out of sight. What they were made from may then go."""
+        changed = [table for table, edit in self._edits.items() if edit.added or edit.removed]
+        run_concurrently(self.spark, [partial(self._write_table, name) for name in changed if name not in self._moves])
 
     def commit(self) -> Version:
-        """Make everything written so far visible at once."""
-        content = json.dumps({"segments": self.segments, "marks": self.marks}, indent=2, sort_keys=True)
+        """Write what is not yet written, and put everything in its place."""
+        self.write()
+        root, number = self._base.root, self._base.number + 1
+        if self.database:
+            for table in schemas.TABLES:
+                session_catalog.declared_layout(self.spark, sql_name(self.database, table))
+        dropped = [self._retirement(table) for table in self._previous.tables if table not in self._tables]
+        moves = [move for group in (*dropped, *self._moves.values()) for move in group]
+        state = {"tables": self._tables, "marks": self.marks, "database": self.database}
+        content = {**state, "moves": [*moves, (self._pending, f"_earlier/{number:010d}")]}
+        files.make_folder(self.spark, self._base.path(self._pending))
         try:
-            files.create_file(self.spark, _commit_path(self.root, self.number), content)
+            files.create_file(self.spark, _commit_path(root, number), json.dumps(content, indent=2, sort_keys=True))
         except FileExistsError as error:
-            raise ConcurrentCommitError(f"version {self.number} of {self.root} already exists") from error
-        return self.snapshot()
+            raise ConcurrentCommitError(f"version {number} of {root} already exists") from error
+        return _finish(Version(self.spark, root, number, **state), content["moves"])
+
+
+def _finish(version: Version, moves: list[tuple[str, str]]) -> Version:
+    files.move_each_once(version.spark, version.root, moves)
+    if version.database:
+        version.register(version.database)
+    return version
 
 
 @dataclass(frozen=True)
 class Store:
-    """A versioned output folder. It comes into being with its first commit."""
+    """An output folder, which comes into being with its first commit. Let one job write to it at a time.
+
+    Tables that are written whole get `buckets`; by default as many as before, at first one per core, and more if
+    the trials need them.
+    """
 
     spark: SparkSession
     root: str
+    buckets: int | None = None
 
-    def _last_number(self) -> int:
+    def _last_commit(self) -> tuple[Version, list[tuple[str, str]]]:
+        """The last version, and its moves if they are not all done."""
         # Commits are numbered without gaps, so a search finds the last without listing a long history.
         number, step = 0, 1
         while step:
@@ -137,43 +271,55 @@ class Store:
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        return number
+        if not number:
+            return Version(self.spark, self.root), []
+        content = json.loads(files.read_text(self.spark, _commit_path(self.root, number)))
+        moves = content.pop("moves")
+        pending, _ = moves[-1]
+        unfinished = files.exists(self.spark, f"{self.root}/{pending}")
+        return Version(self.spark, self.root, number, **content), moves if unfinished else []
 
     def current(self) -> Version:
-        """The last committed version; version 0, without tables, if there is none."""
-        number = self._last_number()
-        content = json.loads(files.read_text(self.spark, _commit_path(self.root, number))) if number else {}
-        return Version(self.spark, self.root, number, **content)
+        """The last version, to read; version 0, without tables, if there is none. Never a half-changed state."""
+        version, moves = self._last_commit()
+        if moves:
+            raise UnfinishedCommitError(f"{self.root} is being changed; wait, or rerun the job that stopped")
+        return version
+
+    def recover(self) -> Version:
+        """The last version, to go on from. If its job stopped while moving files, those moves are finished first."""
+        version, moves = self._last_commit()
+        return _finish(version, moves) if moves else version
 
     def draft(self, *, empty: bool = False) -> Draft:
         """Begin the next version, from the current tables and marks or from nothing."""
-        base = self.current()
-        if empty:
-            return Draft(self.spark, self.root, base.number + 1, {table: [] for table in base.segments})
-        return Draft(self.spark, self.root, base.number + 1, base.segments, base.marks)
-
-    def unused_segments(self) -> list[str]:
-        """Segments that were superseded or never committed. Those of a job still running are not listed."""
-        current = self.current()
+        return Draft(self.recover(), empty=empty, bucket_count=self.buckets)
+
+    def unused_folders(self) -> list[str]:
+        """What was superseded or never committed. The files of a job that may still be running are not listed."""
+        last = self.current().number
         return [
-            f"{self.root}/{table}/{segment}"
-            for table, live in sorted(current.segments.items())
-            for segment in files.list_names(self.spark, f"{self.root}/{table}")
-            if segment not in live and (name := _SEGMENT_NAME.fullmatch(segment)) and int(name[1]) <= current.number
+            f"{self.root}/{area}/{name}"
+            for area in ("_earlier", "_pending")
+            for name in files.list_names(self.spark, f"{self.root}/{area}")
+            if (number := name.partition("-")[0]).isdigit() and int(number) <= last
         ]
 
 
 def publish_table(rows: DataFrame, root: str, table: str) -> DataFrame:
-    """Write rows as a table of the store at `root`, replacing an earlier one, and return a scan of them.
+    """Write rows to `<root>/<table>`, in place of an earlier edition, and return a scan of them.
 
     One of the six tables gets its declared columns only. The rows with all their columns, which say what changed,
     go to `<table>_changes` in the same commit.
     """
     draft = Store(rows.sparkSession, root).draft()
-    if draft.marks and draft.paths(table):
+    if draft.marks and draft.holds(table):
         raise ValueError(f"{table} in {root} belongs to a job that keeps its progress there; choose another folder")
-    written = draft.replace(f"{table}_changes" if table in TABLES else table, rows)
-    if table in TABLES:
-        draft.replace(table, written.select(*StructType.fromDDL(TABLES[table]).names))
-    draft.commit()
-    return written
+    if table not in schemas.TABLES:
+        draft.replace(table, rows)
+        return draft.commit().read(table, rows.schema)
+    with scratch_scope(draft.spark):
+        computed = materialize(rows)
+        draft.replace(table, computed)
+        draft.replace(f"{table}_changes", computed)
+        return draft.commit().read(f"{table}_changes", rows.schema)

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trialmart import schemas
 from trialmart.sources.store import Store, Version
@@ -15,39 +15,6 @@ ANY_FILE_AGE = {"maxFileAge": "36500d"}
 # A stream works off a backlog in batches of this many files.
 FILES_PER_BATCH = 10_000
 
-# In a store, trials and sponsors carry their provenance: the page that supplied the row, if any, and its
-# revision, which is null for the first row of a key. Readers of the six tables do not see these columns.
-SOURCE_FILE = "source_file"
-REVISION = "revision"
-REVISABLE_TABLES = ("trials", "sponsors")
-
-_MAX_BROADCAST_KEYS = 500_000
-
-
-def revision_mark(table: str) -> str:
-    """The mark that counts the rows of a table that later ones supersede."""
-    return f"superseded_{table}"
-
-
-def latest_rows(version: Version, table: str) -> DataFrame:
-    """One of the six tables of a store, with its provenance and without superseded rows.
-
-    A row supersedes the previous revision of its key. Revisions are few, so that is a small anti-join,
-    and there is none at all after a full load or a compaction.
-    """
-    if table not in REVISABLE_TABLES:
-        return version.read(table, schemas.TABLES[table])
-    rows = version.read(table, f"{schemas.TABLES[table]}, {SOURCE_FILE} STRING, {REVISION} INT")
-    superseded_count = version.marks.get(revision_mark(table))
-    if not superseded_count:
-        return rows
-    (key,) = schemas.PRIMARY_KEYS[table]
-    superseded = rows.where(F.col(REVISION) > 0).select(key, (F.col(REVISION) - 1).alias("_number"))
-    if superseded_count <= _MAX_BROADCAST_KEYS:
-        superseded = F.broadcast(superseded)
-    numbered = rows.withColumn("_number", F.coalesce(REVISION, F.lit(0)))
-    return numbered.join(superseded, [key, "_number"], "left_anti").drop("_number")
-
 
 class Tables(Mapping[str, DataFrame]):
     """The six registry tables. Each is opened on first use, so a job lists only the files it needs."""
@@ -56,11 +23,9 @@ class Tables(Mapping[str, DataFrame]):
         self._open_table = cache(open_table)
 
     @classmethod
-    def of(cls, version: Version, *, with_provenance: bool = False) -> "Tables":
-        """The tables of one version of a store; for a draft, as they are at this moment."""
-        snapshot = version.snapshot()
-        hidden = () if with_provenance else (SOURCE_FILE, REVISION)
-        return cls(lambda name: latest_rows(snapshot, name).drop(*hidden))
+    def of(cls, version: Version) -> "Tables":
+        """The tables of a store."""
+        return cls(version.read)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
@@ -117,10 +82,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 
 
+def stream_parquet(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
+    """Follow the Parquet files that land anywhere below a folder."""
+    reader = spark.readStream.schema(schema).options(**ANY_FILE_AGE, maxFilesPerTrigger=files_per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)
+
+
 def stream_as(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Follow the Parquet files that land anywhere below a folder, with the schema of the named delivery."""
-    reader = spark.readStream.schema(schemas.DELIVERIES[name]).options(**ANY_FILE_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder, recursiveFileLookup=True)
+    """The same with the schema of the named delivery."""
+    return stream_parquet(spark, folder, schemas.DELIVERIES[name], files_per_batch)
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
@@ -128,11 +98,10 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
     version = Store(spark, location).current()
     if not version.number:
         return Tables(lambda name: read_table(spark, location, name))
-    stored = Tables.of(version)
 
     def open_stored(name: str) -> DataFrame:
-        if not version.paths(name):
+        if name not in version.tables:
             raise LookupError(f"{location} holds no table {name!r}")
-        return stored[name]
+        return version.read(name)
 
     return Tables(open_stored)

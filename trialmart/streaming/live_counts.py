@@ -1,21 +1,28 @@
 """Counts over a feed of study records in which a newer record can take back what an older one said.
 
-Streaming aggregates cannot retract, so each job keeps two tables in its store: a narrow, append-only
-log of what each trial contributes, and the totals. A batch looks up only its own trials in the log,
-appends what changed, and moves the totals by the difference; nothing is recounted. The log's files are
-sorted by trial, so a small batch reads only a few of their pages.
+Streaming aggregates cannot retract. So what each trial contributes is held in Spark's keyed state, and a batch
+puts out the difference that it makes: -1 for what a trial said before and +1 for what it says now. The written
+totals move by those differences. A batch touches only the state of its own trials, and nothing is recounted.
+
+Stateful operators have no map-side combining, so records are first reduced to one row per trial wherever they lie.
+A trial that floods the feed then reaches its task as one row for every few thousand records.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections import Counter
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from trialmart import views
 from trialmart.functions import fields
 from trialmart.functions.dates import utc_date
 from trialmart.functions.ratios import total
 from trialmart.functions.text import is_filled
-from trialmart.operators.rows import union_all
 from trialmart.sources.scratch import materialize
 from trialmart.sources.store import Draft, Store
 from trialmart.streaming.sinks import update_store
@@ -29,111 +36,108 @@ TOTALS = {
     """,
 }
 
-# Small segments of a log are merged this many at a time.
-LOG_MERGE_FACTOR = 16
+_INTAKE_COUNTS = ["record_count", "missing_id", "distinct_trials", "new_trials"]
 
 
-def _logged(draft: Draft, log: str, batch: DataFrame) -> DataFrame:
-    """What the log holds on the trials of a batch, in the batch's columns."""
-    draft.merge_recent_segments(LOG_MERGE_FACTOR)
-    return draft.narrow(log, draft.read(log, batch.schema), batch, "nct_id")
+def _by_trial(rows: DataFrame, combine: Callable, update: Callable, output: str, state: str) -> DataFrame:
+    """Reduce each Arrow batch with `combine`, and then pass every trial's rows and state to `update`."""
 
+    def combine_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from combine(pa.table(batch)).rename_columns(batch.column_names).to_batches()
 
-def _moved_totals(draft: Draft, table: str, changes: DataFrame) -> DataFrame:
-    """The totals plus the changes, whose columns are a key and then counts. Keys whose first count is 0 go."""
-    key, *counts = changes.columns
-    combined = draft.read(table, TOTALS[table]).select(key, *counts).unionByName(changes)
-    return combined.groupBy(key).agg(*(total(name).alias(name) for name in counts)).where(F.col(counts[0]) > 0)
+    trials = rows.mapInArrow(combine_batches, rows.schema.toNullable()).groupBy("nct_id")
+    return trials.applyInPandasWithState(update, output, state, "append", GroupStateTimeout.NoTimeout)
 
 
-def _claims(records: DataFrame, claim: Column) -> DataFrame:
-    """What each record with an id says about its trial. The struct keeps a null claim apart from none."""
-    identified = records.where(is_filled(fields.NCT_ID))
-    return identified.select(F.col(fields.NCT_ID).alias("nct_id"), "record_id", F.struct(claim).alias("claim"))
+def _revisions(records: DataFrame, claim: Column) -> DataFrame:
+    """Whenever a trial's highest record makes another `claim`: the new one with `sign` 1, and any old one with -1."""
 
+    def keep_newest(claims: pa.Table) -> pa.Table:
+        by_trial = claims.sort_by("record_id").group_by("nct_id", use_threads=False)
+        return by_trial.aggregate([("record_id", "last"), ("claim", "last")])
 
-def _supersede(draft: Draft, claims: DataFrame) -> DataFrame:
-    """Log the claims that are their trial's newest. Returns them with `sign` 1, and those replaced with -1."""
-    logged = _logged(draft, "claims", claims)
-    in_log = F.when(F.col("is_logged"), F.col("record_id"))
-    revisions = (
-        union_all([logged.withColumn("is_logged", F.lit(True)), claims])
-        .groupBy("nct_id")
-        .agg(
-            F.max("record_id").alias("newest"),
-            F.max(in_log).alias("newest_logged"),
-            F.max_by("claim", "record_id").alias("current"),
-            F.max_by("claim", in_log).alias("replaced"),
-        )
-        .where(~F.col("newest").eqNullSafe(F.col("newest_logged")))
-        .select("nct_id", F.col("newest").alias("record_id"), F.col("current").alias("claim"), "replaced")
-    )
-    signed = F.stack(F.lit(2), F.lit(1), "claim", F.lit(-1), "replaced").alias("sign", "said")
-    return draft.append("claims", revisions).select(signed).where(F.col("said").isNotNull()).select("sign", "said.*")
-
+    def supersede(_key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        record_id, said = max(max(zip(rows["record_id"].tolist(), rows["claim"])) for rows in arrivals)
+        held_id, held = state.getOption or (None, None)
+        if held_id is None or record_id > held_id:
+            state.update((record_id, said))
+            if said != held:
+                yield pd.DataFrame([[said, held]], columns=["said", "withdrawn"], dtype=object)
 
-def follow_status_mix(records: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Maintain `status_mix`: trials and shares by the status of each trial's highest record."""
+    # As the JSON of a struct, a claim of any type is one string, and a null claim differs from none.
+    claims = records.where(is_filled(fields.NCT_ID) & F.col("record_id").isNotNull()).select(
+        F.col(fields.NCT_ID).alias("nct_id"), "record_id", F.to_json(F.struct(claim)).alias("claim")
+    )
+    state = "record_id BIGINT, claim STRING"
+    changed = _by_trial(claims, keep_newest, supersede, "said STRING, withdrawn STRING", state)
+    signed = changed.selectExpr("stack(2, 1, said, -1, withdrawn) AS (sign, claim)").where("claim IS NOT NULL")
+    return signed.withColumn("claim", F.from_json("claim", records.select(claim).schema)).select("sign", "claim.*")
 
-    def update(draft: Draft, claims: DataFrame) -> None:
-        changes = _supersede(draft, claims).select("overall_status", F.col("sign").alias("trial_count"))
-        draft.replace("status_mix", views.with_percentage(_moved_totals(draft, "status_mix", changes)))
 
-    return update_store(_claims(records, F.col(fields.OVERALL_STATUS).alias("overall_status")), store, update, interval)
+def status_changes(records: DataFrame) -> DataFrame:
+    """How the number of trials in each status moves, going by each trial's highest record."""
+    statuses = _revisions(records, F.col(fields.OVERALL_STATUS).alias("overall_status"))
+    return statuses.selectExpr("overall_status", "sign AS trial_count")
 
 
-def follow_sites_by_country(records: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Maintain `sites_by_country`: trials and sites by the site list of each trial's highest record."""
+def country_changes(records: DataFrame) -> DataFrame:
+    """How the numbers of trials and sites in each country move, going by the sites of each trial's highest record."""
+    lists = _revisions(records, F.array_sort(F.array_compact(f"{fields.LOCATIONS}.country")).alias("countries"))
+    sites = "transform(countries, (country, n) -> struct(country, NOT country <=> get(countries, n - 1) AS is_first))"
+    return lists.selectExpr("sign", f"inline({sites})").selectExpr(
+        "country", "if(is_first, sign, 0) AS trial_count", "sign AS site_count"
+    )
 
-    def update(draft: Draft, claims: DataFrame) -> None:
-        lists, sign = _supersede(draft, claims), F.col("sign")
-        trials = lists.select(F.explode(F.array_distinct("countries")).alias("country"), sign.alias("trial_count"))
-        sites = lists.select(F.explode("countries").alias("country"), sign.alias("site_count"))
-        draft.replace("sites_by_country", _moved_totals(draft, "sites_by_country", union_all([trials, sites])))
 
-    countries = F.array_compact(f"{fields.LOCATIONS}.country").alias("countries")
-    return update_store(_claims(records, countries), store, update, interval)
+def intake_changes(records: DataFrame) -> DataFrame:
+    """How the figures of each UTC day of download move: its records, and its distinct and first-seen trials.
 
+    A late record counts in its own day, and can move its trial's first sighting back to that day.
+    """
 
-def _update_intake(draft: Draft, downloads: DataFrame) -> None:
-    counted = materialize(downloads.groupBy("nct_id", "fetch_day").count())
-    seen = counted.where(F.col("nct_id").isNotNull()).select("nct_id", "fetch_day")
-    logged = _logged(draft, "sightings", seen)
+    def add_up(downloads: pa.Table) -> pa.Table:
+        return downloads.group_by(["nct_id", "day"], use_threads=False).aggregate([("records", "sum")])
+
+    def sight(key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        by_day = Counter()
+        for rows in arrivals:
+            for day, count in zip(rows["day"].tolist(), rows["records"].tolist()):
+                by_day[day] += count
+        if key == ("",):
+            changes = [(day, count, count, 0, 0) for day, count in by_day.items()]
+        else:
+            known = set(state.get[0] if state.exists else ())
+            days = sorted(known | by_day.keys())
+            state.update((days,))
+            changes = [(day, count, 0, int(day not in known), 0) for day, count in by_day.items()]
+            changes += [(days[0], 0, 0, 0, 1), *([(min(known), 0, 0, 0, -1)] if known else [])]
+        yield pd.DataFrame(changes, columns=["day", *_INTAKE_COUNTS])
 
-    # A trial has at most two rows per day here, so the calendar bounds this window.
-    trial, day = Window.partitionBy("nct_id"), F.col("fetch_day")
-    logged_day = F.when(F.col("is_logged"), day)
-    compared = union_all([logged.withColumn("is_logged", F.lit(True)), seen]).select(
-        "nct_id",
-        day,
-        (F.count(logged_day).over(Window.partitionBy("nct_id", day)) == 0).alias("is_unlogged"),
-        (day == F.min(day).over(trial)).alias("is_first"),
-        F.min(logged_day).over(trial).alias("former_first_day"),
+    downloads = records.where(F.col("fetched_at").isNotNull()).select(
+        F.nvl(F.col(fields.NCT_ID), F.lit("")).alias("nct_id"),
+        F.unix_date(utc_date("fetched_at")).alias("day"),
+        F.lit(1).cast("long").alias("records"),
     )
-    sightings = draft.append("sightings", compared.where("is_unlogged").drop("is_unlogged"))
+    counts = ", ".join(f"{name} BIGINT" for name in _INTAKE_COUNTS)
+    changes = _by_trial(downloads, add_up, sight, f"day INT, {counts}", "days ARRAY<INT>")
+    return changes.select(F.date_from_unix_date("day").alias("fetch_day"), *_INTAKE_COUNTS)
 
-    changes = [
-        counted.selectExpr("fetch_day", "count AS record_count", "if(nct_id IS NULL, count, 0) AS missing_id"),
-        sightings.selectExpr("fetch_day", "1 AS distinct_trials", "int(is_first) AS new_trials"),
-        sightings.where("is_first").selectExpr("former_first_day AS fetch_day", "-1 AS new_trials"),
-    ]
-    draft.replace("daily_intake", _moved_totals(draft, "daily_intake", union_all(changes).where(day.isNotNull())))
 
+_CHANGES = {"status_mix": status_changes, "sites_by_country": country_changes, "daily_intake": intake_changes}
 
-def follow_daily_intake(records: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Maintain `daily_intake`: per UTC day of download, its records and its distinct and first-seen trials.
 
-    A late record counts in its own day, and can move its trial's first sighting back to that day.
-    """
-    downloads = records.where(F.col("fetched_at").isNotNull()).select(
-        F.nullif(F.col(fields.NCT_ID), F.lit("")).alias("nct_id"), utc_date("fetched_at").alias("fetch_day")
-    )
-    return update_store(downloads, store, _update_intake, interval)
+def follow_totals(
+    table: str, records: DataFrame, store: Store, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Keep one of the `TOTALS` current at `<store>/<table>`. A key whose first count falls to 0 loses its row."""
 
+    def move_totals(draft: Draft, changes: DataFrame) -> None:
+        key, *counts = changes.columns
+        combined = changes.unionByName(draft.read(table, TOTALS[table]).select(key, *counts))
+        totals = combined.groupBy(key).agg(*(total(name).alias(name) for name in counts)).where(F.col(counts[0]) > 0)
+        # Statuses, countries and days are few. Shares read the totals twice, and a batch must be read only once.
+        totals = totals.coalesce(1)
+        draft.replace(table, views.with_percentage(materialize(totals)) if table == "status_mix" else totals)
 
-# The job that maintains each table of totals.
-JOBS = {
-    "status_mix": follow_status_mix,
-    "sites_by_country": follow_sites_by_country,
-    "daily_intake": follow_daily_intake,
-}
+    return update_store(_CHANGES[table](records), store, move_totals, interval, state_partitions)

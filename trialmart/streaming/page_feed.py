@@ -1,7 +1,8 @@
 """Keep the six tables current as pages arrive, with one commit per batch.
 
 Whatever the order of arrival, the tables come out as after a full refresh, except that ids follow the
-order of loading and then never change.
+order of loading and then never change. The stored tables are bucketed, so a batch never shuffles them. Every
+batch adds files; run `upkeep.compact` between runs when they become many.
 """
 
 from pyspark.sql import DataFrame
@@ -10,14 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from trialmart.plans.load import PAGES_PER_COMMIT, stage_pages
 from trialmart.sources.pages import only_pages, read_empty_pages, stream_pages
 from trialmart.sources.store import Draft, Store
+from trialmart.sources.tables import spread
 from trialmart.streaming.sinks import update_store
 
 
-def _load_batch(draft: Draft, pages: DataFrame) -> None:
-    stage_pages(draft, pages)
-    draft.merge_recent_segments()
-
-
 def follow_pages(
     folder: str, store: Store, pages_per_batch: int = PAGES_PER_COMMIT, interval: str | None = None
 ) -> StreamingQuery:
@@ -28,11 +25,15 @@ def follow_pages(
     def load(draft: Draft, pages: DataFrame) -> None:
         # A file of zero bytes triggers a batch but gives no row in it; it still has to be quarantined.
         empty = read_empty_pages(store.spark, folder) if interval else empty_at_start
-        _load_batch(draft, empty.unionByName(pages))
+        stage_pages(draft, empty.unionByName(pages))
 
     return update_store(stream_pages(store.spark, folder, pages_per_batch), store, load, interval)
 
 
 def follow_page_archive(landed_files: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Load the pages in a stream of `(file_name, body)`, such as a growing archive table."""
-    return update_store(only_pages(landed_files), store, _load_batch, interval)
+
+    def load(draft: Draft, pages: DataFrame) -> None:
+        stage_pages(draft, spread(pages, "file_name"))
+
+    return update_store(only_pages(landed_files), store, load, interval)

@@ -1,24 +1,26 @@
-"""The streaming jobs, backfilled from the tables in a data folder. Each returns its final output."""
+"""The streaming jobs, backfilled from the tables in a data folder. Each returns its final output.
 
-from collections.abc import Callable
-from functools import partial
+Run again on the same `output`, a job goes on from its saved progress.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trialmart.schemas import DELIVERIES
 from trialmart.sources.scratch import output_folder
 from trialmart.sources.store import Store
 from trialmart.sources.tables import Tables, open_tables, read_table
 from trialmart.streaming import alerts, live_counts
+from trialmart.streaming.backfill import stream_table
 from trialmart.streaming.page_feed import follow_page_archive
-from trialmart.streaming.replay import replay_tables
 from trialmart.streaming.sinks import append_to_folder
 
 
 def incremental_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the page files batch by batch, and list each trial with its links and sites."""
     store = Store(spark, output_folder(spark, output))
-    replay_tables(lambda feed: follow_page_archive(feed, store), store.root, read_table(spark, data_dir, "page_files"))
+    landed_files = stream_table(spark, data_dir, "page_files", DELIVERIES["page_files"], store.root)
+    follow_page_archive(landed_files, store).awaitTermination()
 
     tables = Tables.of(store.current())
     trials = tables.trials.select("nct_id", "overall_status", "has_results")
@@ -28,47 +30,50 @@ def incremental_load(spark: SparkSession, data_dir: str, output: str | None = No
     return trials.fillna(0, list(children))
 
 
-def _study_feed(spark: SparkSession, data_dir: str, *modules: str) -> DataFrame:
-    """All study records, but only the modules that a job reads, so that a backfill copies no more than those."""
+def _study_feed(spark: SparkSession, data_dir: str, output: str, *modules: str) -> DataFrame:
+    """All study records, but only the modules that a job needs: Spark does not prune the fields of a stream."""
     protocol = F.struct(*(f"study.protocolSection.{module}" for module in ("identificationModule", *modules)))
-    return read_table(spark, data_dir, "studies").withColumn("study", F.struct(protocol.alias("protocolSection")))
+    pruned = read_table(spark, data_dir, "studies").withColumn("study", F.struct(protocol.alias("protocolSection")))
+    return stream_table(spark, data_dir, "studies", pruned.schema.toNullable(), output)
 
 
-def _backfill_totals(table: str, records: DataFrame, output: str | None) -> DataFrame:
-    store = Store(records.sparkSession, output_folder(records.sparkSession, output))
-    replay_tables(lambda feed: live_counts.JOBS[table](feed, store), store.root, records)
+def _backfill_totals(spark: SparkSession, data_dir: str, output: str | None, table: str, *modules: str) -> DataFrame:
+    store, cores = Store(spark, output_folder(spark, output)), spark.sparkContext.defaultParallelism
+    records = _study_feed(spark, data_dir, store.root, *modules)
+    live_counts.follow_totals(table, records, store, state_partitions=cores).awaitTermination()
     return store.current().read(table, live_counts.TOTALS[table])
 
 
 def stream_status_mix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A live status breakdown, in which a newer record moves its trial to the new status."""
-    return _backfill_totals("status_mix", _study_feed(spark, data_dir, "statusModule"), output)
+    return _backfill_totals(spark, data_dir, output, "status_mix", "statusModule")
 
 
 def stream_sites_by_country(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Live counts of trials and sites per country, as revised studies replace their site lists."""
-    return _backfill_totals("sites_by_country", _study_feed(spark, data_dir, "contactsLocationsModule"), output)
+    return _backfill_totals(spark, data_dir, output, "sites_by_country", "contactsLocationsModule")
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The feed per download day: records, missing ids, distinct trials and first sightings."""
-    return _backfill_totals("daily_intake", _study_feed(spark, data_dir), output)
+    return _backfill_totals(spark, data_dir, output, "daily_intake")
 
 
-def _backfill_events(detect: Callable[..., DataFrame], tables: list[DataFrame], output: str | None) -> DataFrame:
-    spark = tables[0].sparkSession
-    folder, cores = output_folder(spark, output), spark.sparkContext.defaultParallelism
-    replay_tables(lambda *feeds: append_to_folder(detect(*feeds), folder, state_partitions=cores), folder, *tables)
-    return spark.read.schema(detect(*tables).schema).parquet(folder)
+def _backfill_events(events: DataFrame, folder: str) -> DataFrame:
+    spark = events.sparkSession
+    append_to_folder(events, folder, state_partitions=spark.sparkContext.defaultParallelism).awaitTermination()
+    return spark.read.schema(events.schema).parquet(folder)
 
 
 def stream_termination_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One alert for each trial stored as active that the feed reports as stopped."""
-    detect = partial(alerts.stop_alerts, trials=open_tables(spark, data_dir).trials)
-    return _backfill_events(detect, [_study_feed(spark, data_dir, "statusModule")], output)
+    folder = output_folder(spark, output)
+    records = _study_feed(spark, data_dir, folder, "statusModule")
+    return _backfill_events(alerts.stop_alerts(records, open_tables(spark, data_dir).trials), folder)
 
 
 def stream_removed_refetched(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Downloads that would bring back a trial whose removal was requested up to thirty days before."""
-    feeds = [_study_feed(spark, data_dir), read_table(spark, data_dir, "removals")]
-    return _backfill_events(alerts.refetches, feeds, output)
+    folder = output_folder(spark, output)
+    removals = stream_table(spark, data_dir, "removals", DELIVERIES["removals"], folder)
+    return _backfill_events(alerts.refetches(_study_feed(spark, data_dir, folder), removals), folder)

@@ -2,12 +2,16 @@
 
 Without an `interval` a stream works off what has arrived and stops; with one, such as "1 minute", it
 keeps running.
+
+A stream's first run cuts its state into `state_partitions` for good, and every batch then writes files for each.
+The default is the session's shuffle setting, which may be sized for far larger jobs. State is kept in RocksDB
+unless the session names another store.
 """
 
 from collections.abc import Callable
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trialmart.session import STATE_SETTINGS, temporary_setting
@@ -17,33 +21,36 @@ from trialmart.sources.store import Draft, Store
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def _writer(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/_progress")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-
-
-def append_to_folder(
-    stream: DataFrame, folder: str, interval: str | None = None, state_partitions: int | None = None
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None, state_partitions: int | None
 ) -> StreamingQuery:
-    """Append the stream's rows to a Parquet table.
-
-    A stream's first run cuts its state into `state_partitions` for good, and every batch then writes
-    files for each. The default is the session's shuffle setting, which may be sized for far larger jobs.
-    State is kept in RocksDB unless the session names another store.
-    """
-    spark = stream.sparkSession
+    writer.option("checkpointLocation", f"{folder}/_progress")
+    timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
-    settings[_SHUFFLE_PARTITIONS] = state_partitions or spark.conf.get(_SHUFFLE_PARTITIONS)
+    if state_partitions:
+        settings[_SHUFFLE_PARTITIONS] = state_partitions
     with ExitStack() as changed:
         for key, value in settings.items():
             changed.enter_context(temporary_setting(spark, key, value))
-        return _writer(stream, folder, interval).start(folder, format="parquet")
+        return timed.start()
+
+
+def append_to_folder(
+    stream: DataFrame, folder: str, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Append the stream's rows to a Parquet table."""
+    writer = stream.writeStream.format("parquet").option("path", folder)
+    return _start(stream.sparkSession, writer, folder, interval, state_partitions)
 
 
 def update_store(
-    stream: DataFrame, store: Store, update: Callable[[Draft, DataFrame], None], interval: str | None = None
+    stream: DataFrame,
+    store: Store,
+    update: Callable[[Draft, DataFrame], None],
+    interval: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Apply each batch to the store as one commit. Its id is part of that commit, so a replay does nothing."""
+    """Apply each batch to the store as one commit. Its id is part of that commit, so a replay changes no table."""
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
         draft = store.draft()
@@ -52,10 +59,12 @@ def update_store(
         if draft.marks.setdefault("stream_id", stream_id) != stream_id:
             raise RuntimeError(f"the tables in {store.root} do not belong to the progress that is saved there")
         if batch_id <= draft.marks.get("batch_id", -1):
+            # Spark saves the state of a batch only while its rows are read.
+            batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(store.spark):
             update(draft, batch)
-        draft.marks["batch_id"] = batch_id
-        draft.commit()
+            draft.marks["batch_id"] = batch_id
+            draft.commit()
 
-    return _writer(stream, store.root, interval).foreachBatch(commit_batch).start()
+    return _start(store.spark, stream.writeStream.foreachBatch(commit_batch), store.root, interval, state_partitions)
