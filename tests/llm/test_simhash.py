@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 import xxhash
 
-from tests.builders import frame
+from tests.builders import frame, plan_text
 from tests.llm.corpus import documents, lowest_reachable, prose
-from trialmart.llm import bk_trees, queries
+from trialmart.llm import bk_trees, queries, simhash
 from trialmart.llm.simhash import find_near_duplicates, fingerprints, group_fingerprints
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -56,6 +56,32 @@ def test_a_tree_search_finds_exactly_the_nodes_in_reach():
     assert len(set(zip(above, bk_trees.hamming(values[children], values[above])))) == len(values) - 3
 
 
+def test_a_search_skips_most_edges(monkeypatch):
+    values = np.random.default_rng(0).integers(-(2**63), 2**63, 4096)
+    offsets, followed, hamming = np.array([0, len(values)]), [], bk_trees.hamming
+    tree = bk_trees.Forest(values, bk_trees.build(values, offsets), offsets)
+    monkeypatch.setattr(bk_trees, "hamming", lambda left, right: followed.append(len(left)) or hamming(left, right))
+    found = [node for _, nodes in tree.search(values[:100] ^ 7, np.zeros(100, int), 3) for node in nodes]
+    assert sorted(found) == list(range(100))
+    assert sum(followed) < 0.25 * 100 * len(values)
+
+
+@pytest.mark.parametrize("count", [1500, 9000])
+def test_strangers_too_search_broadcast_trees_of_real_size(spark, monkeypatch, count):
+    def watched(rows, *arguments, **options):
+        searches.append(rows)
+        return map_batches(rows, *arguments, **options)
+
+    searches, map_batches = [], simhash.map_batches
+    monkeypatch.setattr(simhash, "map_batches", watched)
+    in_pairs = "xxhash64(id div 2) ^ shiftleft(7L * (id % 2), id % 61) AS bits"
+    prints = spark.range(count).selectExpr("id AS doc_id", in_pairs)
+
+    assert group_fingerprints(prints).where("component_id != doc_id - doc_id % 2").isEmpty()
+    assert "BroadcastHashJoin" in plan_text(searches[-1])
+    assert searches[-1].where("size(bits) < 150").isEmpty()
+
+
 @pytest.mark.parametrize("max_broadcast_nodes", [0, 1_000_000])
 def test_no_link_is_lost_when_buckets_are_divided_and_sharded(spark, max_broadcast_nodes):
     prints = dict(enumerate(crowded_fingerprints()))

@@ -1,12 +1,15 @@
 """Near duplicates by SimHash (Charikar, 2002), searched exactly with sharded BK-trees.
 
-Only distinct fingerprints take part, so copies cost nothing. If the bits are dealt into radius + 1 blocks, two
-fingerprints within the radius agree on a whole block, so each needs to search only the buckets of its own blocks
-(Manku et al., 2007). A bucket that is still too large, because the corpus is or because near copies abound, is
-divided in the same way on the bits that vary within it. Buckets are then dealt into a bounded number of shards,
-each shard becomes a BK-tree, and its fingerprints search their own tree and those of its sibling shards.
+Only distinct fingerprints take part, so copies cost nothing. They are dealt into shards of a few hundred, each
+shard becomes a BK-tree, and its fingerprints search their own tree and the broadcast trees of its sibling shards.
+
+Searching all trees would take quadratic time, so siblings are only the few shards of one bucket. If the bits are
+dealt into radius + 1 blocks, two fingerprints within the radius agree on a whole block (Manku et al., 2007). A bucket
+is therefore what agrees on the first bits of a block, with just as many bits as the size of the corpus calls for.
+One that is still too large, because near copies abound, is divided again on the bits that vary within it.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -77,29 +80,29 @@ def _deal_bits(bits: str, blocks: int) -> Column:
     return F.expr(f"transform(sequence(0, {blocks - 1}), block -> {mask})")
 
 
-def _shards(distinct: DataFrame, radius: int, shard_size: int) -> DataFrame:
-    """Rows of `bucket`, `shard`, `shards`, `bits` and `node`. Any two fingerprints in reach share a bucket.
-
-    Buckets are named by a hash. Should two collide they are searched together, which adds no false link.
-    """
+def _shards(distinct: DataFrame, count: int, radius: int, shard_size: int) -> DataFrame:
+    """Rows of `bucket`, `shard`, `shards`, `bits` and `node`. Any two fingerprints in reach share a bucket."""
     limit = shard_size * MAX_SHARDS_PER_BUCKET
+    # The first buckets are between a quarter and half full, unless a single one will do.
+    first_bits = 0 if count <= limit else min(math.ceil(math.log2(2 * count / limit)) * (radius + 1), 64)
     blocks = [sum(1 << place for place in range(block, 64, radius + 1)) for block in range(radius + 1)]
-    masks = F.lit(np.array(blocks, np.uint64).view(np.int64))
-    crowded, settled = distinct.withColumns({"bucket": F.lit(0), "masks": masks}), []
+    *masks, in_use = np.array([*(blocks if first_bits else [0]), 2**first_bits - 1], np.uint64).view(np.int64).tolist()
+    crowded, settled = distinct.withColumns({"bucket": F.lit(0), "masks": F.lit(masks).cast("array<bigint>")}), []
     while True:
         members = crowded.select("bits", "node", "bucket", F.explode(F.array_distinct("masks")).alias("mask"))
-        members = members.selectExpr("xxhash64(bucket, mask, bits & mask) AS bucket", "bits", "node")
+        members = members.withColumn("bucket", F.expr(f"xxhash64(bucket, mask, bits & mask & {in_use}L)"))
+        next_masks = _deal_bits("varying", radius + 1) if in_use == -1 else F.array("mask")
         buckets = (
-            members.groupBy("bucket")
+            members.groupBy("bucket", "mask")
             .agg(F.count("*").alias("size"), F.expr("bit_or(bits) ^ bit_and(bits) AS varying"))
             .where("size > 1")
-            .select("bucket", "size", F.when(F.col("size") > limit, _deal_bits("varying", radius + 1)).alias("masks"))
+            .select("bucket", "mask", "size", F.when(F.col("size") > limit, next_masks).alias("masks"))
         )
-        sized, largest = materialize_measured(lookup(members, buckets, ["bucket"]), F.max("size"))
+        sized, largest = materialize_measured(lookup(members, buckets, ["bucket", "mask"]).drop("mask"), F.max("size"))
         settled.append(sized.where(F.col("size") <= limit))
         if (largest or 0) <= limit:
             break
-        crowded = sized.where(F.col("size") > limit)
+        crowded, in_use = sized.where(F.col("size") > limit), -1
 
     shards = F.ceil(F.col("size") / shard_size)
     shard = F.pmod(F.xxhash64("bits"), shards).alias("shard")
@@ -124,9 +127,9 @@ def _search_trees(batch: pa.RecordBatch, radius: int) -> Iterator[Columns]:
     yield {"src": nodes[led], "dst": nodes[leaders[led]]}
 
 
-def _links(distinct: DataFrame, radius: int, shard_size: int, max_broadcast_nodes: int) -> DataFrame:
+def _links(distinct: DataFrame, count: int, radius: int, shard_size: int, max_broadcast_nodes: int) -> DataFrame:
     shards = (
-        _shards(distinct, radius, shard_size)
+        _shards(distinct, count, radius, shard_size)
         .groupBy("bucket", "shard", "shards")
         .agg(F.collect_list(F.struct("bits", "node")).alias("members"))
         .selectExpr("bucket", "shard", "shards", "members.bits AS bits", "members.node AS nodes")
@@ -162,8 +165,9 @@ def group_fingerprints(
         raise ValueError(f"need 0 <= radius < 64 and 2**radius <= {MAX_SHARDS_PER_BUCKET} * shard_size")
     prints = materialize(prints.select("doc_id", "bits"))
     named = prints.where(F.col("doc_id").isNotNull())
-    distinct = materialize(named.groupBy("bits").agg(F.min("doc_id").cast("long").alias("node")))
-    classes = lowest_reachable(_links(distinct, radius, shard_size, max_broadcast_nodes))
+    firsts = named.groupBy("bits").agg(F.min("doc_id").cast("long").alias("node"))
+    distinct, count = materialize_measured(firsts, F.count("*"))
+    classes = lowest_reachable(_links(distinct, count, radius, shard_size, max_broadcast_nodes))
     labels = distinct.join(classes, "node", "left").selectExpr("bits", "coalesce(component_id, node) AS component_id")
     return lookup(prints, labels, ["bits"], "left")
 
