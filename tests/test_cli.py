@@ -51,6 +51,19 @@ def test_sponsors_are_consolidated_in_place(example_store, tmp_path):
     assert plain_read(f"{example_store.root}/sponsors").shape == (4, 3)
 
 
+def test_tables_are_published_dumped_and_exported(spark, messy_dir, tmp_path):
+    published, dumped, reports = (str(tmp_path / name) for name in ("published", "dumped", "reports"))
+    assert main(["publish", messy_dir, published, "--database", "from_the_shell", "--buckets", "0"]) == 0
+    assert main(["delete", f"{messy_dir}/removals.parquet", published]) == 0
+    assert main(["dump", published, dumped]) == 0
+    assert main(["export", published, reports, "--crlf"]) == 0
+
+    sizes = arrow_rows(run_sql(messy_dir, catalog.sql_definition("cascade_delete")))
+    assert all(spark.table(f"from_the_shell.{table}").count() == rows_after for table, *_, rows_after in sizes)
+    assert all(file.read_bytes().endswith(b"\r\n") for file in tmp_path.rglob("*.csv"))
+    assert len(list(tmp_path.rglob("*.csv"))) >= 18
+
+
 def test_following_two_feeds(spark, small_dir, tmp_path):
     for table in ("studies", "removals"):
         (tmp_path / table).mkdir()

@@ -52,7 +52,8 @@ def _literal(text: str) -> str:
 
 
 def sql_name(*parts: str) -> str:
-    return ".".join(f"`{part.replace('`', '``')}`" for part in parts)
+    """A database or table of the session catalog, whichever catalog is the current one."""
+    return ".".join(["spark_catalog", *(f"`{part.replace('`', '``')}`" for part in parts)])
 
 
 def declared_layout(spark: SparkSession, name: str) -> str | None:
@@ -77,7 +78,7 @@ def declare(spark: SparkSession, name: str, definition: TableDefinition) -> None
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     """Spark handles buckets only through a catalog entry, but no longer needs that once it has a plan."""
-    name = f"trialmart_{uuid.uuid4().hex}"
+    name = sql_name("default", f"trialmart_{uuid.uuid4().hex}")
     try:
         yield name
     finally:

@@ -207,7 +207,7 @@ class Draft:
         if not edit.keeps_stored:
             folder = self.new_folder(table)
             if table in schemas.BUCKET_COLUMNS:
-                self._tables[table] = self._chosen_buckets or self._bucket_count
+                self._tables[table] = self._bucket_count if self._chosen_buckets is None else self._chosen_buckets
             self._write_files(table, list(edit.added), folder, even_if_empty=True)
             return
 
@@ -255,7 +255,7 @@ class Store:
     """An output folder, which comes into being with its first commit. Let one job write to it at a time.
 
     Tables that are written whole get `buckets`; by default as many as before, at first one per core, and more if
-    the trials need them.
+    the trials need them. A bucket is never split among tasks, so choose 0, for none, if one trial has most links.
     """
 
     spark: SparkSession
