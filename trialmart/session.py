@@ -22,11 +22,15 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Every task holds a batch in the JVM and another in its Python worker, and the default size is 64 MiB.
+WORKER_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # One sponsor or umbrella trial can hold a third of a table; splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     **STATE_SETTINGS,
+    **WORKER_SETTINGS,
 }
 
 _changing_settings = RLock()
@@ -35,8 +39,12 @@ _changing_settings = RLock()
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The cluster's own settings and `settings` win over the recommended ones."""
     builder = SparkSession.builder.appName("trialmart").config(map={**_STARTUP_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
+    return with_defaults((builder.master(master) if master else builder).getOrCreate(), RECOMMENDED_SETTINGS)
+
+
+def with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Give a session those of the settings for which it has not chosen a value."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
