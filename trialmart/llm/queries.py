@@ -1,4 +1,7 @@
-"""The operators with their production settings, on a folder of corpus tables."""
+"""The operators with their production settings, on a folder of corpus tables.
+
+Unlike the operators, these queries give the session the `WORKER_SETTINGS` that it lacks.
+"""
 
 import os
 from collections.abc import Callable
@@ -24,6 +27,7 @@ from trialmart.llm import (
 )
 from trialmart.llm.product_quantization import find_similar_embeddings
 from trialmart.llm.tokens import Encoder
+from trialmart.session import WORKER_SETTINGS, with_defaults
 from trialmart.sources.scratch import output_folder
 
 SEQUENCE_TOKENS = 2048
@@ -54,7 +58,7 @@ SINGLE_EPOCH_MIXTURE = replace(TRAINING_MIXTURE, share=0.8, max_epochs=1)
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `documents`, `labels`, `embeddings`, `pages` and `conversations`."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return with_defaults(spark, WORKER_SETTINGS).read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def sql_definition(query: Callable[..., DataFrame]) -> str | None:
