@@ -19,7 +19,7 @@ def _sites_by(per_trial: DataFrame, trials: DataFrame, area: str) -> DataFrame:
         .join(trials, "nct_id", "left_semi")
         .groupBy(area)
         .agg(F.count("*").alias("trial_count"), F.sum("count").alias("site_count"))
-        .orderBy(F.desc("trial_count"), area)
+        .transform(views.in_report_order, F.desc("trial_count"), area)
     )
 
 
@@ -55,5 +55,5 @@ def class_reach(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:
             F.sum("opened").alias("trials_with_locations"),
             rounded_ratio(visits, F.sum("opened"), 2).alias("avg_countries_per_trial"),
         )
-        .orderBy(F.desc("trials_with_locations"), "sponsor_class")
+        .transform(views.in_report_order, F.desc("trials_with_locations"), "sponsor_class")
     )

@@ -31,14 +31,14 @@ def starts_by_year_phase(tables: Tables, since: date = ANALYSIS_START, before: d
         trial_tallies(tables, since, before)
         .groupBy(views.start_year(), "phase")
         .agg(trial_count().alias("trial_count"))
-        .orderBy("start_year", F.asc_nulls_last("phase"))
+        .transform(views.in_report_order, "start_year", F.asc_nulls_last("phase"))
     )
 
 
 def breakdown(tables: Tables, since: date, column: str) -> DataFrame:
     """The number and percentage of trials for each value of a column, null included, largest first."""
     counts = trial_tallies(tables, since).groupBy(column).agg(trial_count().alias("trial_count"))
-    return views.with_percentage(counts).orderBy(F.desc("trial_count"), F.asc_nulls_last(column))
+    return views.in_report_order(views.with_percentage(counts), F.desc("trial_count"), F.asc_nulls_last(column))
 
 
 def status_mix(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:

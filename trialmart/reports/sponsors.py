@@ -23,7 +23,7 @@ def class_completion(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:
     """Trial volume and completion rate per class of lead sponsor. A trial counts once in each such class."""
     classified = led_trials(tables, since).where(F.col("sponsor_class").isNotNull())
     trials = classified.select("nct_id", "sponsor_class", "overall_status").distinct()
-    return _outcomes_by(trials, "sponsor_class").orderBy(F.desc("total_trials"), "sponsor_class")
+    return views.in_report_order(_outcomes_by(trials, "sponsor_class"), F.desc("total_trials"), "sponsor_class")
 
 
 def top_sponsors(tables: Tables, since: date = ANALYSIS_START, min_trials: int = 20, size: int = 20) -> DataFrame:
@@ -51,5 +51,5 @@ def class_duration(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:
             rounded_ratio(days, pairs, 0).alias("avg_duration_days"),
             rounded_ratio(days, pairs * _DAYS_PER_YEAR, 1).alias("avg_duration_years"),
         )
-        .orderBy(F.desc("completed_trial_count"), "sponsor_class")
+        .transform(views.in_report_order, F.desc("completed_trial_count"), "sponsor_class")
     )

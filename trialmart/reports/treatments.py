@@ -50,5 +50,5 @@ def intervention_trend(tables: Tables, since: date = ANALYSIS_START, before: dat
         trial_tallies(tables, since, before)
         .groupBy(views.start_year())
         .agg(*per_type, trial_count().alias("total_trials"))
-        .orderBy("start_year")
+        .transform(views.in_report_order, "start_year")
     )

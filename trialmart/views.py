@@ -107,3 +107,8 @@ def with_percentage(groups: DataFrame) -> DataFrame:
     """Add each group's `trial_count` as a `percentage` of all groups' together."""
     overall = groups.agg(F.sum("trial_count")).scalar()
     return groups.withColumn("percentage", percentage(F.col("trial_count"), overall))
+
+
+def in_report_order(groups: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort the few groups of a report in one task. `orderBy` would first sample them and shuffle them again."""
+    return groups.coalesce(1).sortWithinPartitions(*order)
