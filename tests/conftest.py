@@ -13,6 +13,9 @@ from trialmart.sources.pages import read_pages
 from trialmart.sources.scratch import scratch_scope
 from trialmart.sources.store import Store
 
+# Left to their size, the tiny tables of the tests would get a single bucket.
+BUCKETS = 3
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -52,7 +55,7 @@ def like_a_cluster(spark):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return Store(spark, str(tmp_path / "store"))
+    return Store(spark, str(tmp_path / "store"), BUCKETS)
 
 
 @pytest.fixture(scope="session")
@@ -90,7 +93,8 @@ def example_pages(tmp_path_factory):
 @pytest.fixture(scope="session")
 def example(spark, example_pages, tmp_path_factory):
     """The worked example after a full refresh. Tests that change it take `example_store`."""
-    return full_refresh(read_pages(spark, example_pages), Store(spark, str(tmp_path_factory.mktemp("example"))))
+    own_store = Store(spark, str(tmp_path_factory.mktemp("example")), BUCKETS)
+    return full_refresh(read_pages(spark, example_pages), own_store)
 
 
 @pytest.fixture

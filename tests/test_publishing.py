@@ -7,13 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import StructType
 
-from tests.builders import data_files, frame, plan_text, rows_of, sort_rows, tables
+from tests.builders import data_files, frame, plan_text, records, rows_of, sort_rows, study, tables
 from tests.messy_registry import TEXTS
 from trialmart import schemas
 from trialmart.cli import main
 from trialmart.maintenance.integrity import IntegrityError
 from trialmart.plans import dump, upkeep
-from trialmart.sources.store import Store
+from trialmart.sources.store import Store, publish_table
 from trialmart.sources.tables import Tables
 
 JOINED = "SELECT count(*) FROM {0}.trials JOIN {0}.trial_sponsors USING (nct_id)"
@@ -37,10 +37,25 @@ def test_names_follow_every_commit_and_any_change_of_buckets(spark, example, tmp
     assert spark.sql("SHOW TABLES LIKE 'trialmart_*'").isEmpty()
 
 
-def test_buckets_grow_with_the_trials(spark, example, store, monkeypatch):
-    upkeep.import_tables(Tables.of(example), Store(spark, store.root, buckets=1))
-    monkeypatch.setattr("trialmart.sources.store.TRIALS_PER_BUCKET", 2)
-    assert set(upkeep.compact(store).tables.values()) == {0, 3}
+@pytest.mark.usefixtures("like_a_cluster")
+def test_buckets_grow_with_the_trials(spark, example, tmp_path, database, monkeypatch):
+    monkeypatch.setattr("trialmart.sources.store.TRIALS_PER_BUCKET", 3)
+    store = Store(spark, str(tmp_path))
+    versions = [upkeep.import_tables(Tables.of(example), store, database)]
+    for nct_id in "AB":
+        versions.append(upkeep.merge_delivery(records(spark, study(nct_id, lead=("Acme Inc", nct_id))), store))
+
+    assert [set(version.tables.values()) for version in versions] == [{0, 2}, {0, 4}, {0, 4}]
+    assert rows_of(spark.sql(JOINED.format(database))) == [(12,)]
+    assert rows_of(spark.table(f"{database}.sponsors").where("sponsor_name = 'Acme Inc'")) == [(1, "Acme Inc", "B")]
+
+
+def test_tables_of_unknown_size_or_by_choice_stay_without_buckets(spark, example, tmp_path):
+    unknown, chosen = str(tmp_path / "unknown"), str(tmp_path / "chosen")
+    publish_table(Tables.of(example).trials, unknown, "trials")
+    upkeep.import_tables(Tables.of(example), Store(spark, chosen, buckets=0))
+    upkeep.merge_delivery(records(spark, study("A")), Store(spark, chosen))
+    assert {count for root in (unknown, chosen) for count in upkeep.compact(Store(spark, root)).tables.values()} == {0}
 
 
 def test_another_session_declares_the_tables_from_the_printed_sql(spark, example_store, database, capsys):

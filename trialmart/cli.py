@@ -49,7 +49,7 @@ _ARGUMENTS = {
     "--drop-repeats": {"action": "store_true", "help": "ignore the sponsors, conditions and sites of repeats"},
     "--delivery-id": {"help": "name under which the delivery is merged only once (default: a digest of it)"},
     "--reuse-tables": {"action": "store_true", "help": "skip the load if the store already holds one"},
-    "--buckets": {"type": int, "help": "buckets per table (default: by the cores and the number of trials)"},
+    "--buckets": {"type": int, "help": "buckets per table (default: growing with the number of trials)"},
     "--database": {"default": schemas.DATABASE, "help": "database in which SQL finds the six tables"},
     "--crlf": {"action": "store_true", "help": "end the records of the reports with CRLF instead of LF"},
     "--interval": {"help": "keep running and look for new data this often, e.g. '1 minute'"},

@@ -30,14 +30,14 @@ def stage_pages(draft: Draft, pages: DataFrame, *, drop_repeats: bool = False) -
     with scratch_scope(draft.spark):
         unseen, totals = pages.join(draft.read(LOADED_PAGES), "file_name", "left_anti"), statistics.load_totals()
         checked, *figures = write_and_measure(validation.check_pages(unseen), materialize, *totals.values())
-        for name, value in zip(totals, figures, strict=True):
-            draft.marks[name] = draft.marks.get(name, 0) + value
+        of_these_pages = dict(zip(totals, figures, strict=True))
+        draft.marks |= {name: draft.marks.get(name, 0) + value for name, value in of_these_pages.items()}
         log.info("%d pages: %d studies loaded, %d skipped; %d loaded in all", *figures, draft.marks["total_loaded"])
 
         records, number_sites = validation.loadable_records(checked), normalize.locations_of_pages
         if drop_repeats:
             records, number_sites = materialize(normalize.without_repeats(records)), normalize.locations
-        draft.expect_trials(draft.marks["total_loaded"])
+        draft.expect_trials(of_these_pages["total_loaded"])
         append_records(draft, records, Precedence.EARLIEST_PAGE, number_sites)
         draft.append(REJECTS, validation.page_rejects(checked))
         draft.append(LOADED_PAGES, statistics.page_counts(checked))

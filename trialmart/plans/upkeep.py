@@ -140,9 +140,8 @@ def consolidate_sponsors(tables: Tables, pairs: DataFrame, store: Store) -> Vers
 
 
 def compact(store: Store) -> Version:
-    """Rewrite the tables, which many small commits leave in pieces, as few files in as many buckets as they need."""
+    """Rewrite the tables, which many small commits leave in pieces, with one file for each bucket."""
     draft = _draft_of_loaded(store)
-    draft.expect_trials(draft.read("trials").count())
     for name in filter(draft.holds, STORED):
         rows = draft.read(name)
         draft.replace(name, rows if name in BUCKET_COLUMNS else rows.hint("rebalance"))

@@ -28,7 +28,9 @@ from trialmart.sources import files, session_catalog
 from trialmart.sources.scratch import materialize, scratch_scope
 from trialmart.sources.session_catalog import Buckets, TableDefinition, sql_name
 
-TRIALS_PER_BUCKET = 1_000_000
+TRIALS_PER_BUCKET = 500_000
+# Spark accepts no more by default.
+MAX_BUCKETS = 100_000
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -47,8 +49,9 @@ def _commit_path(root: str, number: int) -> str:
 class Version:
     """The state of a store after one commit. Its scans hold until a later commit replaces their files.
 
-    `tables` gives each table's number of buckets, or 0. `marks` is the progress that was committed with the rows,
-    and `database`, if any, is where SQL finds the six tables by name.
+    `tables` gives each table's number of buckets, or 0, and `expected_trials` the size for which those are meant.
+    `marks` is the progress that was committed with the rows, and `database`, if any, is where SQL finds the six
+    tables by name.
     """
 
     spark: SparkSession
@@ -56,6 +59,7 @@ class Version:
     number: int = 0
     tables: dict[str, int] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
+    expected_trials: int = 0
     database: str | None = None
 
     def path(self, table: str) -> str:
@@ -106,10 +110,11 @@ class Draft:
     def __init__(self, previous: Version, *, empty: bool, bucket_count: int | None):
         self.spark, self.database = previous.spark, previous.database
         self._previous = previous
-        self._base = replace(previous, tables={}, marks={}) if empty else previous
+        self._base = replace(previous, tables={}, marks={}, expected_trials=0) if empty else previous
         self.marks, self._tables = dict(self._base.marks), dict(self._base.tables)
-        self._chosen_buckets = bucket_count
-        self._bucket_count = max(previous.tables.values(), default=0) or self.spark.sparkContext.defaultParallelism
+        self._expected_trials = self._base.expected_trials
+        self._buckets_may_grow = bucket_count is None and self._base.tables.get("trials") != 0
+        self._bucket_count = max(previous.tables.values(), default=0) if bucket_count is None else bucket_count
         self._pending = f"_pending/{previous.number + 1:010d}-{uuid.uuid4().hex}"
         self._scans: dict[str, DataFrame] = {}
         self._edits: dict[str, _Edit] = {}
@@ -126,7 +131,7 @@ class Draft:
         return self._edits.setdefault(table, _Edit(keeps_stored=table in self._base.tables))
 
     def _join(self, table: str, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        buckets = self._base.buckets(table)
+        buckets = self._base.buckets(table) if self._edits[table].keeps_stored else None
         # Left alone, Spark would shuffle the table to suit keys that lie in more partitions than it has buckets.
         dealt = buckets.deal(keys) if buckets and keys.columns == [buckets.column] else keys
         return rows.join(dealt, keys.columns, how).select(*rows.columns)
@@ -151,9 +156,20 @@ class Draft:
         """The rows of a table that have one of the keys. A table that is bucketed by them is not shuffled."""
         return self._join(table, self.read(table), keys.distinct(), "left_semi")
 
-    def expect_trials(self, count: int) -> None:
-        """Give the tables that are written whole enough buckets for so many trials, unless a number was chosen."""
-        self._bucket_count = max(self._bucket_count, math.ceil(count / TRIALS_PER_BUCKET))
+    def expect_trials(self, more: int) -> None:
+        """Make room for so many more trials, before they are added, unless a number of buckets was chosen.
+
+        Tables that outgrow their buckets are written anew with at least twice as many, so this stays rare. A store
+        whose size no job has announced has no buckets.
+        """
+        self._expected_trials += more
+        needed = min(math.ceil(max(self._expected_trials, 1) / TRIALS_PER_BUCKET), MAX_BUCKETS)
+        if needed > self._bucket_count and self._buckets_may_grow:
+            self._bucket_count = max(needed, min(2 * self._bucket_count, MAX_BUCKETS))
+            for table in filter(self._base.buckets, self._base.tables):
+                # A scan that knew the old buckets would confine the joins with the new rows to as few tasks.
+                self._scans[table] = self.spark.read.schema(schemas.STORED[table]).parquet(self._base.path(table))
+                self.replace(table, self.read(table))
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table. Of a declared table, only its declared columns are kept."""
@@ -207,7 +223,7 @@ class Draft:
         if not edit.keeps_stored:
             folder = self.new_folder(table)
             if table in schemas.BUCKET_COLUMNS:
-                self._tables[table] = self._bucket_count if self._chosen_buckets is None else self._chosen_buckets
+                self._tables[table] = self._bucket_count
             self._write_files(table, list(edit.added), folder, even_if_empty=True)
             return
 
@@ -233,7 +249,12 @@ class Draft:
                 session_catalog.declared_layout(self.spark, sql_name(self.database, table))
         dropped = [self._retirement(table) for table in self._previous.tables if table not in self._tables]
         moves = [move for group in (*dropped, *self._moves.values()) for move in group]
-        state = {"tables": self._tables, "marks": self.marks, "database": self.database}
+        state = {
+            "tables": self._tables,
+            "marks": self.marks,
+            "expected_trials": self._expected_trials,
+            "database": self.database,
+        }
         content = {**state, "moves": [*moves, (self._pending, f"_earlier/{number:010d}")]}
         files.make_folder(self.spark, self._base.path(self._pending))
         try:
@@ -254,8 +275,8 @@ def _finish(version: Version, moves: list[tuple[str, str]]) -> Version:
 class Store:
     """An output folder, which comes into being with its first commit. Let one job write to it at a time.
 
-    Tables that are written whole get `buckets`; by default as many as before, at first one per core, and more if
-    the trials need them. A bucket is never split among tasks, so choose 0, for none, if one trial has most links.
+    Tables that are written whole get `buckets`; by default as many as before, and more once the trials need them.
+    A bucket is never split among tasks, so choose 0, for none, if one trial has most of the links.
     """
 
     spark: SparkSession
