@@ -56,7 +56,7 @@ def test_code_and_turns_without_letters_come_back_exactly(spark):
     }
     rows = [(name, n, "a", reply(*turns[n::-1][:3])) for name, turns in chats.items() for n in range(len(turns))]
     rows += [("empty", n, "a", text) for n, text in enumerate(["One.", reply("", "One."), reply("Two.", "", "One.")])]
-    expected = [("empty", ["One.", ""]), ("empty", ["Two."]), *chats.items()]
+    expected = [("empty", ["One.", "Two."]), ("empty", [""]), *chats.items()]
     found = format_chats(link_replies(messages(spark, rows)), template="%2$s|").select("channel", "chat")
     assert sorted(found.collect()) == sorted((name, "|".join([*turns, ""])) for name, turns in expected)
 

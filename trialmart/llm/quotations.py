@@ -255,9 +255,10 @@ def _replies(parsed: DataFrame, min_share: float) -> DataFrame:
 def _climb(messages: DataFrame, replies: DataFrame) -> DataFrame:
     """Place `messages` in their `conversation` and `chain`. Every pass doubles the distance that each has climbed."""
     answered = replies.selectExpr("reply_to AS message_no", "false AS is_leaf").distinct()
-    first_choice = F.expr("min_by(message_no, struct(nvl(is_leaf, true), message_no)) AS message_no")
-    heirs = replies.join(answered, "message_no", "left").groupBy("reply_to").agg(first_choice)
-    linked = messages.join(replies, "message_no", "left")
+    first_choice = F.expr("min_by(message_no, struct(nvl(is_leaf, true), is_empty, message_no)) AS message_no")
+    candidates = replies.join(messages, "message_no").join(answered, "message_no", "left")
+    heirs = candidates.groupBy("reply_to").agg(first_choice)
+    linked = messages.drop("is_empty").join(replies, "message_no", "left")
     state = linked.join(heirs.selectExpr("message_no", "true AS continues"), "message_no", "left").selectExpr(
         *linked.columns,
         "nvl(reply_to, message_no) AS conversation",
@@ -288,7 +289,7 @@ def link_replies(messages: DataFrame, *, min_share: float = 0.25) -> DataFrame:
     `text` loses its quotations and the lines that introduce them; fenced code stays whole. Added are `message_no`
     (from 1, by channel and `sent`), `quote_levels`, `reply_to`, `conversation` (the number of its first message),
     `depth`, `chain` (likewise) and `position` in that (from 0). A chain goes on with the earliest reply that was
-    answered in turn, else with the earliest; every other reply opens a chain of its own.
+    answered in turn, else with the earliest, empty ones last; every other reply opens a chain of its own.
 
     Quotations are looked up in their own channel. A level counts if at least `min_share` of it is found in earlier
     messages. It is credited to a message with just that wording, else to the one that alone wrote most of it. Where
@@ -302,13 +303,13 @@ def link_replies(messages: DataFrame, *, min_share: float = 0.25) -> DataFrame:
     """
     keys = ["channel", "sent", "role"]
     parsed = _parse(messages.select(*keys, F.xxhash64("text").alias("text_hash"), "text"))
-    parsed = materialize(parsed.withColumn("row_id", F.monotonically_increasing_id()))
+    parsed = materialize(parsed.selectExpr("*", "monotonically_increasing_id() AS row_id", "text = '' AS is_empty"))
     numbered = number_rows(parsed.drop("text", "quote_levels"), [*keys, "text_hash", "row_id"], "message_no")
     replies, reply_count = materialize_measured(_replies(numbered, min_share), F.count("*"))
     if not reply_count:
         logger.warning("no message quotes an earlier one, so each is a conversation of its own")
-    placed = _climb(numbered.select("message_no", "row_id"), replies)
-    return parsed.drop("passages", "text_hash").join(placed, "row_id").drop("row_id")
+    placed = _climb(numbered.select("message_no", "row_id", "is_empty"), replies)
+    return parsed.drop("passages", "text_hash", "is_empty").join(placed, "row_id").drop("row_id")
 
 
 def format_chats(linked: DataFrame, *, max_turns: int = 64, template: str = "<|%s|>\n%s<|end|>\n") -> DataFrame:
