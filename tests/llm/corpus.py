@@ -19,6 +19,7 @@ WORKING_NAMES = (
     "assessment bits bucket budget claim component_id conversation copies declared depth digest domain draw epoch"
     " fingerprint first host id identity label language length level lines list message_no node number offset piece"
     " position rank repeat row score sequence_id shard side size slot start tokens vector _place _slice"
+    " bit bitmap block buffers evidence file form id_text marked n origin part pieces prefix row_id text_hash"
 ).split()
 
 

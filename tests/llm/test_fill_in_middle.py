@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.builders import frame, rows_of, sort_rows
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, with_clashing_columns
 from trialmart.llm.fill_in_middle import Infilling, arrange, make_examples, restore_documents, round_trip_digests
 from trialmart.llm.queries import INFILLING
 
@@ -49,7 +49,7 @@ def test_examples_equal_string_slicing_and_restore_exactly(spark, rows, settings
     examples = make_examples(docs, settings)
     assert rows_of(examples) == sort_rows(expected)
     stored = frame(spark, "doc_id BIGINT, form STRING, text STRING", [(row[0], row[2], row[-1]) for row in expected])
-    restored = restore_documents(stored, settings).select("doc_id", "text")
+    restored = restore_documents(with_clashing_columns(stored), settings).select("doc_id", "text")
     assert rows_of(restored) == sort_rows((doc_id, text or "") for doc_id, text in rows)
     assert rows_of(round_trip_digests(docs, settings)) == sort_rows(
         (*facts, sha256(example), sha256(text or "")) for (*facts, example), (_, text) in zip(expected, rows)

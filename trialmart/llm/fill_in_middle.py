@@ -13,6 +13,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialmart.functions.lists import bind
 from trialmart.llm import piece_table
 from trialmart.llm.piece_table import descriptor, inverse, permute
 from trialmart.operators.rows import with_evaluated
@@ -120,30 +121,29 @@ def arrange(docs: DataFrame, settings: Infilling) -> DataFrame:
     return decided.select("doc_id", "n", "form", *lengths, "buffers", _by_form(tables, F.array(whole)).alias("pieces"))
 
 
-def _parse(text: Column, order: tuple[int, ...], settings: Infilling) -> Column:
+def _parse(text: Column, mark_starts: Column, order: tuple[int, ...], settings: Infilling) -> Column:
     """The six descriptors of an example over its own text, in the order in which they stand there."""
     marks, size = order[::2], F.octet_length(text)
-    starts = [F.get("_mark_starts", mark - _PREFIX_MARK) for mark in marks]
+    starts = [F.get(mark_starts, mark - _PREFIX_MARK) for mark in marks]
     ends = [start + len(settings.marks[mark]) for start, mark in zip(starts, marks)]
     pieces = piece_table.split(descriptor(_TEXT, 0, size), [ends[0], starts[1], ends[1], starts[2], ends[2]])
     in_order = (starts[0] == 0) & (ends[1] <= starts[2]) & (ends[2] <= size)
     return F.when(in_order, F.array(*pieces)).otherwise(F.raise_error("an example lacks the sentinels of its form"))
 
 
-def unarrange(examples: DataFrame, settings: Infilling) -> DataFrame:
-    """Put the piece table of each original text, as `buffers` and `pieces`, in place of the example's `text`.
-
-    Only that text and the `form` are read. A text that lacks the sentinels of its form is an error.
-    """
+def _original(settings: Infilling) -> tuple[Column, Column]:
+    """The buffers and pieces of the document behind an example, from nothing but its `text` and its `form`."""
     text = F.nvl("text", F.lit(""))
+
+    def pieces(mark_starts: Column) -> Column:
+        tables = {
+            form: permute(_parse(text, mark_starts, order, settings), inverse(order)[:_PREFIX_MARK])
+            for form, order in _FORMS.items()
+        }
+        return _by_form(tables, F.array(descriptor(_TEXT, 0, F.octet_length(text))))
+
     found = F.array(*(F.octet_length(F.substring_index(text, sentinel, 1)) for sentinel in settings.sentinels))
-    tables = {
-        form: permute(_parse(text, order, settings), inverse(order)[:_PREFIX_MARK]) for form, order in _FORMS.items()
-    }
-    plain = F.array(descriptor(_TEXT, 0, F.octet_length(text)))
-    located = examples.withColumn("_mark_starts", found)
-    described = located.withColumns({"buffers": F.array(text.cast("binary")), "pieces": _by_form(tables, plain)})
-    return described.drop("text", "_mark_starts")
+    return F.array(text.cast("binary")), bind(found, pieces)
 
 
 def _rendered(tables: DataFrame) -> DataFrame:
@@ -157,12 +157,14 @@ def make_examples(docs: DataFrame, settings: Infilling) -> DataFrame:
 
 
 def restore_documents(examples: DataFrame, settings: Infilling) -> DataFrame:
-    """The `examples` with the exact original as their `text`; a null one comes back empty."""
-    return _rendered(unarrange(examples, settings))
+    """The `examples` (`form`, `text`), with all their columns, and the exact original as their `text`.
+
+    A null text comes back empty. One that lacks the sentinels of its form is an error.
+    """
+    return examples.withColumn("text", piece_table.render(*_original(settings)))
 
 
 def round_trip_digests(docs: DataFrame, settings: Infilling) -> DataFrame:
     """Describe each example by its `output_sha256`, and by the `restored_sha256` of the text rebuilt from it."""
-    digest = piece_table.sha256(F.col("buffers"), F.col("pieces"))
-    examples = _rendered(arrange(docs, settings).withColumn("output_sha256", digest))
-    return unarrange(examples, settings).withColumn("restored_sha256", digest).drop("buffers", "pieces")
+    hashed = arrange(docs, settings).withColumn("output_sha256", piece_table.sha256(F.col("buffers"), F.col("pieces")))
+    return _rendered(hashed).withColumn("restored_sha256", piece_table.sha256(*_original(settings))).drop("text")

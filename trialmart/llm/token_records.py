@@ -1,6 +1,6 @@
 """A tokenised corpus as files of length-delimited binary records, with a separate index of their offsets.
 
-    <root>/tokens/records/part-0000012-0003.tfrecord    one record per document; name order is document order
+    <root>/tokens/records/part-0000012-000003.tfrecord  one record per document; name order is document order
     <root>/tokens/index/                                Parquet: doc_id, file, offset, size, n_tokens, start
 
 `framing` describes a record. Its payload is the length of the document's id as text (4 bytes; -1 for null), the
@@ -78,7 +78,7 @@ def _write_files(records: Iterator[tuple], folder_uri: str, attempts_uri: str, f
     """
     (system, folder), (_, attempts) = FileSystem.from_uri(folder_uri), FileSystem.from_uri(attempts_uri)
     for number, first in enumerate(records):
-        name, unfinished = f"part-{TaskContext.get().partitionId():07d}-{number:04d}.tfrecord", uuid.uuid4().hex
+        name, unfinished = f"part-{TaskContext.get().partitionId():07d}-{number:06d}.tfrecord", uuid.uuid4().hex
         offset = start = 0
         with system.open_output_stream(f"{attempts}/{unfinished}", compression=None, buffer_size=2**20) as stream:
             for id_text, n_tokens, record in chain([first], records):
