@@ -144,6 +144,16 @@ def test_pages_can_lie_in_subfolders(spark, tmp_path):
         read_pages(spark, f"{tmp_path}/mistyped")
 
 
+def test_pages_on_storage_that_only_spark_reaches(spark, example, store, tmp_path):
+    write_page_folder(tmp_path / "pages", {**PAGES, "page_9 +%20.json": ""})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.landing.link./pages", (tmp_path / "pages").as_uri())
+
+    loaded = load.resume(list_pages(spark, "viewfs://landing/pages"), store)
+
+    assert contents(loaded) == contents(example)
+    assert rows_of(loaded.read(load.LOADED_PAGES))[-1] == ("page_9 +%20.json", 0, 1)
+
+
 def test_pages_are_listed_by_executors_and_dealt_by_their_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("trialmart.sources.pages.BYTES_PER_TASK", 2**20)
     folder = write_page_folder(tmp_path, {f"page_{number}.json": " " * 2**17 for number in range(400)})

@@ -38,6 +38,15 @@ def _entries(folders: DataFrame, pattern: str, *, of_files: bool) -> DataFrame:
     return folders.mapInArrow(list_folders, _LISTING)
 
 
+def executors_can_list(spark: SparkSession, folder: str) -> bool:
+    """Whether Arrow, through which the executors list and read, has a client for the folder's storage."""
+    try:
+        FileSystem.from_uri(files.arrow_uri(spark, folder))
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def list_files(spark: SparkSession, folder: str, *patterns: str) -> DataFrame:
     """The `system`, `path`, `file_name` and `size` of the files below a folder that match one pattern per level.
 
@@ -66,3 +75,18 @@ def file_content() -> Column:
                     yield pa.array([stream.read()], pa.binary())
 
     return read("system", "path")
+
+
+def file_name_of(uri: Column) -> Column:
+    """The name at the end of a file's URI, as Spark's file sources give it."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
+def scan_files(spark: SparkSession, folder: str, *patterns: str) -> DataFrame:
+    """The `file_name`, `size` and `content` of such files on storage that only Spark reaches, and so has to list."""
+    scan = spark.read.load("/".join([folder, *patterns[:-1]]), format="binaryFile", pathGlobFilter=patterns[-1])
+    name = file_name_of(F.col("_metadata.file_path")).alias("file_name")
+    filled = scan.select(name, F.col("length").alias("size"), "content")
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    empty = listed.select(file_name_of(F.col("uri")).alias("file_name")).join(filled, "file_name", "left_anti")
+    return filled.union(empty.select("file_name", F.lit(0), F.lit(b"")))

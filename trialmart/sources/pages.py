@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from trialmart.functions.ratios import total
 from trialmart.sources import files
-from trialmart.sources.listing import file_content, list_files
-from trialmart.sources.scratch import materialize, materialize_measured, scratch_folder
+from trialmart.sources.listing import executors_can_list, file_content, file_name_of, list_files, scan_files
+from trialmart.sources.scratch import materialize, scratch_folder
 from trialmart.sources.tables import ANY_FILE_AGE, read_table, spread
 
 PAGE_SIZE = 1000
@@ -42,64 +42,56 @@ def only_pages(archive: DataFrame) -> DataFrame:
     return archive.where(F.col("file_name").rlike(_PAGE_NAME)).select("file_name", "body")
 
 
-def _listed(spark: SparkSession, folder: str) -> DataFrame:
+def list_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages that are now in a folder, or in the folder last published there, by `file_name` and `size`.
+
+    The executors do the listing if they can; see `list_files`. Very many pages are best landed in subfolders, under
+    names that are unique across them: `pages/*` is listed in parallel.
+    """
     fixed, *levels = re.split(r"/(?=[^/]*\*)", folder.rstrip("/") or "/", maxsplit=1)
     if not levels and files.exists(spark, f"{fixed}/{PUBLISHED_PAGES}"):
         fixed = f"{fixed}/{PUBLISHED_PAGES}"
-    return list_files(spark, fixed, *"/".join([*levels, _PAGE_GLOB]).split("/"))
-
-
-def _work() -> Column:
-    return total(F.col("size") + _OPENING_BYTES)
-
-
-def _opened(listing: DataFrame, work: int) -> DataFrame:
-    tasks = max(math.ceil(work / BYTES_PER_TASK), listing.sparkSession.sparkContext.defaultParallelism)
-    bodies = listing.repartition(tasks, "file_name").withColumn("body", _as_text(file_content()))
-    return bodies.drop("system", "path", "size")
+    patterns = "/".join([*levels, _PAGE_GLOB]).split("/")
+    if not executors_can_list(spark, fixed):
+        return scan_files(spark, fixed, *patterns)
+    return materialize(list_files(spark, fixed, *patterns))
 
 
 def _as_text(content: Column) -> Column:
     return F.try_validate_utf8(content.cast("string"))
 
 
-def list_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """A scratch table of the pages that are now in a folder, or in the folder last published there.
-
-    The executors do the listing; see `list_files`. Very many pages are best landed in subfolders, under names that
-    are unique across them: `pages/*` is listed in parallel.
-    """
-    return materialize(_listed(spark, folder))
-
-
 def open_pages(listing: DataFrame) -> DataFrame:
     """The listed pages, empty ones included, in tasks of about `BYTES_PER_TASK`. A body that is not UTF-8 is null."""
-    return _opened(listing, listing.agg(_work()).first()[0])
+    if "content" not in listing.columns:
+        (work,) = listing.agg(total(F.col("size") + _OPENING_BYTES)).first()
+        tasks = max(math.ceil(work / BYTES_PER_TASK), listing.sparkSession.sparkContext.defaultParallelism)
+        listing = listing.repartition(tasks, "path").withColumn("content", file_content())
+    return listing.withColumn("body", _as_text(F.col("content"))).drop("system", "path", "size", "content")
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """List and open every page of a folder. A filter on `file_name` spares opening the other files."""
-    return _opened(*materialize_measured(_listed(spark, folder), _work()))
+    return open_pages(list_pages(spark, folder))
 
 
 def read_empty_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The pages of zero bytes in a folder, which a stream passes over in silence."""
-    return materialize(_listed(spark, folder).where("size = 0").selectExpr("file_name", "'' AS body"))
+    return list_pages(spark, folder).where("size = 0").selectExpr("file_name", "'' AS body")
 
 
 def read_page_tree(spark: SparkSession, root: str) -> DataFrame:
     """The pages in all subfolders of `root`, each with the `folder_name` that holds it."""
-    folder_name = F.element_at(F.split("path", "/"), -2)
-    listing = list_files(spark, root, "*", _PAGE_GLOB).withColumn("folder_name", folder_name)
-    return _opened(*materialize_measured(listing, _work()))
+    listing = materialize(list_files(spark, root, "*", _PAGE_GLOB))
+    return open_pages(listing.withColumn("folder_name", F.element_at(F.split("path", "/"), -2)))
 
 
 def stream_pages(spark: SparkSession, folder: str, pages_per_batch: int) -> DataFrame:
     """The non-empty pages of a folder as they land. Files must appear whole, by a rename."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**ANY_FILE_AGE)
     landed = reader.load(folder, pathGlobFilter=_PAGE_GLOB, maxFilesPerTrigger=pages_per_batch)
-    escaped_name = F.replace(F.substring_index("_metadata.file_path", "/", -1), F.lit("+"), F.lit("%2B"))
-    return landed.select(F.url_decode(escaped_name).alias("file_name"), _as_text(F.col("content")).alias("body"))
+    file_name = file_name_of(F.col("_metadata.file_path")).alias("file_name")
+    return landed.select(file_name, _as_text(F.col("content")).alias("body"))
 
 
 def write_pages(pages: DataFrame, folder: str) -> int:
