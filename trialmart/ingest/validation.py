@@ -70,7 +70,7 @@ def check_records(records: DataFrame) -> DataFrame:
 
 
 def _check_element(text: Column) -> Column:
-    """The `reason` against an element of a page, if any, its `json` and its clean `record`."""
+    """The clean `record` of an element of a page and, if there is a `reason` against it, its `json`."""
 
     def check(study: Column) -> Column:
         # An absent flag means false but an explicit null means unknown, and only the text can tell them apart.
@@ -80,8 +80,11 @@ def _check_element(text: Column) -> Column:
         malformed = F.when(~text.startswith("{") | study[_MISFIT].isNotNull(), "malformed")
 
         def judge(record: Column) -> Column:
-            reason = F.coalesce(malformed, _content_fault(record.getField))
-            return F.struct(reason.alias("reason"), text.alias("json"), record.alias("record"))
+            def verdict(reason: Column) -> Column:
+                rejected_text = F.when(reason.isNotNull(), text)
+                return F.struct(reason.alias("reason"), rejected_text.alias("json"), record.alias("record"))
+
+            return bind(F.coalesce(malformed, _content_fault(record.getField)), verdict)
 
         return bind(F.struct(*(value.alias(name) for name, value in columns.items())), judge)
 
