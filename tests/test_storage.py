@@ -1,5 +1,5 @@
 import tempfile
-from contextlib import nullcontext, suppress
+from contextlib import suppress
 from contextvars import Context
 from functools import partial
 from pathlib import Path
@@ -36,13 +36,13 @@ def test_a_fixed_path_holds_exactly_the_committed_rows(spark, store):
         abandoned.commit()
 
 
-@pytest.mark.parametrize("moves_done", range(6))
+@pytest.mark.parametrize("moves_done", range(5))
 def test_a_stop_between_any_two_moves_is_finished_by_the_next_job(spark, store, monkeypatch, moves_done):
     def numbers(*bounds):
         return spark.range(*bounds, numPartitions=1)
 
     def stop_halfway(spark, root, moves):
-        assert len(moves) == 5
+        assert len(moves) == 4
         move_each_once(spark, root, moves[:moves_done])
         raise InterruptedError
 
@@ -57,7 +57,7 @@ def test_a_stop_between_any_two_moves_is_finished_by_the_next_job(spark, store,
         patch.setattr(files, "move_each_once", stop_halfway)
         draft.commit()
 
-    with pytest.raises(UnfinishedCommitError) if moves_done < 5 else nullcontext():
+    with pytest.raises(UnfinishedCommitError):
         store.current()
     assert store.recover() == store.current()
     found = [sorted(plain_read(f"{store.root}/{table}")["id"].to_pylist()) for table in ("replaced", "changed")]

@@ -265,9 +265,11 @@ class Draft:
 
 
 def _finish(version: Version, moves: list[tuple[str, str]]) -> Version:
-    files.move_each_once(version.spark, version.root, moves)
+    """The last move marks the commit as finished, so it waits until the names are current too."""
+    files.move_each_once(version.spark, version.root, moves[:-1])
     if version.database:
         version.register(version.database)
+    files.move_each_once(version.spark, version.root, moves[-1:])
     return version
 
 
