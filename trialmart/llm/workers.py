@@ -1,23 +1,20 @@
 """Running the library's array code in Spark's Python workers."""
 
-import io
+import os
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextvars import Context
 from functools import lru_cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any
 
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trialmart.sources import files
-from trialmart.sources.scratch import scratch_path
-
 Columns = Mapping[str, Any]
 
 _BYTES_PER_BATCH = 4 * 2**20
@@ -32,19 +29,17 @@ def _add_sources(archive: zipfile.ZipFile, folder: Traversable, path: str) -> No
 
 
 @lru_cache(maxsize=1)
-def _ship(context: SparkContext, spark: SparkSession) -> None:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+def _ship(context: SparkContext) -> None:
+    # Spark serves this folder to the executors, also to those that join later, and removes it when it stops.
+    path = os.path.join(SparkFiles.getRootDirectory(), f"trialmart-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(path, "x", zipfile.ZIP_DEFLATED) as archive:
         _add_sources(archive, resources.files("trialmart"), "trialmart")
-    # Executors that join later fetch the archive too, so it lies outside any scratch scope.
-    path = f"{Context().run(scratch_path, spark, 'trialmart')}.zip"
-    files.create_file(spark, path, content.getvalue())
     context.addPyFile(path)
 
 
 def share_library(spark: SparkSession) -> None:
     """Ship the library to the executors, once, so that it need not be installed there."""
-    _ship(spark.sparkContext, spark)
+    _ship(spark.sparkContext)
 
 
 def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
