@@ -86,13 +86,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_file(spark: SparkSession, path: str, content: str | bytes) -> None:
+def create_file(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. Raises FileExistsError if the name is taken."""
     unfinished = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.tmp")
     system, location = _locate(spark, unfinished)
     stream = system.create(location, False)
     try:
-        stream.write(content.encode("utf-8") if isinstance(content, str) else content)
+        stream.write(text.encode("utf-8"))
     finally:
         stream.close()
     if system.getUri().getScheme() != "file":
