@@ -1,6 +1,8 @@
 """Restarts, replays and late data. Whole feeds are compared with SQL in `test_sql_definitions`."""
 
 import os
+import random
+from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
@@ -10,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import SCHEMAS, arrow_rows, arrow_table, frame, plain_read, rows_of, run_sql, sort_rows, study
 from trialmart import catalog
-from trialmart.sources.store import Draft
+from trialmart.sources.store import Draft, Store
 from trialmart.sources.tables import stream_as
 from trialmart.streaming import alerts, backfill, queries
 from trialmart.streaming.live_counts import follow_totals
@@ -100,8 +102,9 @@ def test_a_single_file_is_backfilled_in_batches_and_resumed_after_a_stop(spark,
     assert store.current().number == backfill.MIN_BATCHES
 
 
-def test_a_batch_touches_only_the_state_of_its_own_trials(feed, store):
-    for batch in ([(n, None, study(f"T{n}")) for n in range(50)], [(n, None, study("T7")) for n in range(50, 5000)]):
+def test_a_batch_touches_only_the_state_of_its_own_series(feed, store):
+    four_of_each_series = [(n, None, study(f"T{250 * n:05d}")) for n in range(200)]
+    for batch in (four_of_each_series, [(n, None, study("T07250")) for n in range(200, 5000)]):
         feed.deliver(*batch)
         query = follow_totals("status_mix", feed.stream, store, state_partitions=2)
         query.awaitTermination()
@@ -110,6 +113,32 @@ def test_a_batch_touches_only_the_state_of_its_own_trials(feed, store):
     assert list(store.current().tables) == ["status_mix"]
 
 
+def test_the_trials_of_a_series_stay_apart_in_any_order_of_arrival(spark, feed, tmp_path):
+    rng, ids = random.Random(0), ["T", "T0", "T00", "T000", "T0000", "T1", "T1\n", "t1", "7", "07", "", None]
+    records = [(2**53 + n, rng.randint(1, 6), rng.choice(ids), rng.choice(["A", "B", "", None])) for n in range(60)]
+    arrivals = rng.sample(records * 2, 120)
+    stores = {table: Store(spark, str(tmp_path / table)) for table in ("status_mix", "daily_intake")}
+    for batch in (arrivals[:20], arrivals[20:]):
+        feed.deliver(*((number, day(on), study(nct_id, status=status)) for number, on, nct_id, status in batch))
+        for table, store in stores.items():
+            follow_totals(table, feed.stream, store, state_partitions=2).awaitTermination()
+
+    newest = {nct_id: status for _, _, nct_id, status in records if nct_id}
+    statuses, intake = (rows_of(store.current().read(table)) for table, store in stores.items())
+    assert {status: count for status, count, _ in statuses} == Counter(newest.values())
+    days = [{on for _, on, nct_id, _ in records if nct_id == trial} for trial in newest]
+    assert intake == [
+        (
+            day(today).date(),
+            sum(on == today for _, on, _, _ in arrivals),
+            sum(on == today and not nct_id for _, on, nct_id, _ in arrivals),
+            sum(today in seen for seen in days),
+            sum(today == min(seen) for seen in days),
+        )
+        for today in range(1, 7)
+    ]
+
+
 def test_a_backfill_is_not_continued_with_other_tables(spark, small_dir, empty_dir, store):
     queries.stream_daily_intake(spark, empty_dir, store.root)
     with pytest.raises(ValueError, match="another table"):

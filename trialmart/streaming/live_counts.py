@@ -2,13 +2,17 @@
 
 Streaming aggregates cannot retract. So what each trial contributes is held in Spark's keyed state, and a batch
 puts out the difference that it makes: -1 for what a trial said before and +1 for what it says now. The written
-totals move by those differences. A batch touches only the state of its own trials, and nothing is recounted.
+totals move by those differences, and nothing is recounted.
+
+Each key of the state costs a call into Python, and registries number their trials consecutively. So the key is a
+*series*: the ids that differ only in their last three digits, which are 1,111 at most. A batch touches only the
+series of its own trials.
 
 Stateful operators have no map-side combining, so records are first reduced to one row per trial wherever they lie.
 A trial that floods the feed then reaches its task as one row for every few thousand records.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -37,56 +41,63 @@ TOTALS = {
 }
 
 _INTAKE_COUNTS = ["record_count", "missing_id", "distinct_trials", "new_trials"]
+_PLACE_IN_SERIES = r"[0-9]{1,3}\z"
 
 
-def _by_trial(rows: DataFrame, combine: Callable, update: Callable, output: str, state: str) -> DataFrame:
-    """Reduce each Arrow batch with `combine`, and then pass every trial's rows and state to `update`."""
+def _by_series(rows: DataFrame, combine: Callable, update: Callable, output: str, state: str) -> DataFrame:
+    """Reduce each Arrow batch with `combine`, and then pass the rows and the state of every series to `update`."""
 
     def combine_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from combine(pa.table(batch)).rename_columns(batch.column_names).to_batches()
 
-    trials = rows.mapInArrow(combine_batches, rows.schema.toNullable()).groupBy("nct_id")
-    return trials.applyInPandasWithState(update, output, state, "append", GroupStateTimeout.NoTimeout)
+    combined = rows.mapInArrow(combine_batches, rows.schema.toNullable())
+    series = combined.withColumn("series", F.regexp_replace("nct_id", _PLACE_IN_SERIES, "")).groupBy("series")
+    return series.applyInPandasWithState(update, output, state, "append", GroupStateTimeout.NoTimeout)
 
 
 def _revisions(records: DataFrame, claim: Column) -> DataFrame:
-    """Whenever a trial's highest record makes another `claim`: the new one with `sign` 1, and any old one with -1."""
+    """Each `claim` with the number of `trials` whose highest record now makes it, less those that withdrew it."""
 
     def keep_newest(claims: pa.Table) -> pa.Table:
         by_trial = claims.sort_by("record_id").group_by("nct_id", use_threads=False)
         return by_trial.aggregate([("record_id", "last"), ("claim", "last")])
 
     def supersede(_key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        record_id, said = max(max(zip(rows["record_id"].tolist(), rows["claim"])) for rows in arrivals)
-        held_id, held = state.getOption or (None, None)
-        if held_id is None or record_id > held_id:
-            state.update((record_id, said))
-            if said != held:
-                yield pd.DataFrame([[said, held]], columns=["said", "withdrawn"], dtype=object)
+        newest, moves = {trial[0]: trial for trial in zip(*state.getOption or ())}, Counter()
+        for rows in arrivals:
+            for nct_id, record_id, said in zip(rows["nct_id"], rows["record_id"].tolist(), rows["claim"]):
+                _, held_id, held = newest.get(nct_id, (None, None, None))
+                if held_id is None or record_id > held_id:
+                    newest[nct_id] = nct_id, record_id, said
+                    moves[said] += 1
+                    moves[held] -= 1
+        if moves:
+            state.update(tuple(map(list, zip(*newest.values()))))
+        if changes := [(said, trials) for said, trials in moves.items() if said and trials]:
+            yield pd.DataFrame(changes, columns=["claim", "trials"])
 
     # As the JSON of a struct, a claim of any type is one string, and a null claim differs from none.
     claims = records.where(is_filled(fields.NCT_ID) & F.col("record_id").isNotNull()).select(
         F.col(fields.NCT_ID).alias("nct_id"), "record_id", F.to_json(F.struct(claim)).alias("claim")
     )
-    state = "record_id BIGINT, claim STRING"
-    changed = _by_trial(claims, keep_newest, supersede, "said STRING, withdrawn STRING", state)
-    signed = changed.selectExpr("stack(2, 1, said, -1, withdrawn) AS (sign, claim)").where("claim IS NOT NULL")
-    return signed.withColumn("claim", F.from_json("claim", records.select(claim).schema)).select("sign", "claim.*")
+    state = "nct_ids ARRAY<STRING>, record_ids ARRAY<BIGINT>, claims ARRAY<STRING>"
+    moved = _by_series(claims, keep_newest, supersede, "claim STRING, trials BIGINT", state)
+    return moved.withColumn("claim", F.from_json("claim", records.select(claim).schema)).select("trials", "claim.*")
 
 
 def status_changes(records: DataFrame) -> DataFrame:
     """How the number of trials in each status moves, going by each trial's highest record."""
     statuses = _revisions(records, F.col(fields.OVERALL_STATUS).alias("overall_status"))
-    return statuses.selectExpr("overall_status", "sign AS trial_count")
+    return statuses.selectExpr("overall_status", "trials AS trial_count")
 
 
 def country_changes(records: DataFrame) -> DataFrame:
     """How the numbers of trials and sites in each country move, going by the sites of each trial's highest record."""
     lists = _revisions(records, F.array_sort(F.array_compact(f"{fields.LOCATIONS}.country")).alias("countries"))
     sites = "transform(countries, (country, n) -> struct(country, NOT country <=> get(countries, n - 1) AS is_first))"
-    return lists.selectExpr("sign", f"inline({sites})").selectExpr(
-        "country", "if(is_first, sign, 0) AS trial_count", "sign AS site_count"
+    return lists.selectExpr("trials", f"inline({sites})").selectExpr(
+        "country", "if(is_first, trials, 0) AS trial_count", "trials AS site_count"
     )
 
 
@@ -99,20 +110,23 @@ def intake_changes(records: DataFrame) -> DataFrame:
     def add_up(downloads: pa.Table) -> pa.Table:
         return downloads.group_by(["nct_id", "day"], use_threads=False).aggregate([("records", "sum")])
 
-    def sight(key: tuple[str], arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        by_day = Counter()
+    def sight(_key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        days_of = defaultdict(set, {nct_id: set(days) for nct_id, days in zip(*state.getOption or ())})
+        changes = defaultdict(Counter)
         for rows in arrivals:
-            for day, count in zip(rows["day"].tolist(), rows["records"].tolist()):
-                by_day[day] += count
-        if key == ("",):
-            changes = [(day, count, count, 0, 0) for day, count in by_day.items()]
-        else:
-            known = set(state.get[0] if state.exists else ())
-            days = sorted(known | by_day.keys())
-            state.update((days,))
-            changes = [(day, count, 0, int(day not in known), 0) for day, count in by_day.items()]
-            changes += [(days[0], 0, 0, 0, 1), *([(min(known), 0, 0, 0, -1)] if known else [])]
-        yield pd.DataFrame(changes, columns=["day", *_INTAKE_COUNTS])
+            for nct_id, day, count in zip(rows["nct_id"], rows["day"].tolist(), rows["records"].tolist()):
+                changes[day]["record_count"] += count
+                if not nct_id:
+                    changes[day]["missing_id"] += count
+                elif day not in (days := days_of[nct_id]):
+                    if days:
+                        changes[min(days)]["new_trials"] -= 1
+                    days.add(day)
+                    changes[min(days)]["new_trials"] += 1
+                    changes[day]["distinct_trials"] += 1
+        state.update((list(days_of), list(map(sorted, days_of.values()))))
+        figures = [(day, *(moved[name] for name in _INTAKE_COUNTS)) for day, moved in changes.items()]
+        yield pd.DataFrame(figures, columns=["day", *_INTAKE_COUNTS])
 
     downloads = records.where(F.col("fetched_at").isNotNull()).select(
         F.nvl(F.col(fields.NCT_ID), F.lit("")).alias("nct_id"),
@@ -120,7 +134,8 @@ def intake_changes(records: DataFrame) -> DataFrame:
         F.lit(1).cast("long").alias("records"),
     )
     counts = ", ".join(f"{name} BIGINT" for name in _INTAKE_COUNTS)
-    changes = _by_trial(downloads, add_up, sight, f"day INT, {counts}", "days ARRAY<INT>")
+    state = "nct_ids ARRAY<STRING>, days ARRAY<ARRAY<INT>>"
+    changes = _by_series(downloads, add_up, sight, f"day INT, {counts}", state)
     return changes.select(F.date_from_unix_date("day").alias("fetch_day"), *_INTAKE_COUNTS)
 
 
