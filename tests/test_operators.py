@@ -21,7 +21,7 @@ from trialmart.operators.ordering import (
     sort_into_slices,
 )
 from trialmart.operators.runs import number_runs
-from trialmart.operators.set_similarity import near_sets, nearest_sets, signature_neighbours
+from trialmart.operators.set_similarity import min_hashes, near_sets, nearest_sets, signature_neighbours
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -232,4 +232,5 @@ def test_near_sets_are_nearly_always_as_good_as_the_true_best(spark):
 
 def test_the_pairs_that_near_sets_looks_at_grow_linearly(spark):
     few, many = (members(spark, common_member_sets(count), ["owner", "member"]) for count in (2_000, 16_000))
+    few, many = min_hashes(few), min_hashes(many)
     assert signature_neighbours(many, orders=4).count() <= 8.1 * signature_neighbours(few, orders=4).count()

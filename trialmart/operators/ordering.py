@@ -37,14 +37,14 @@ def _place_in_task() -> Column:
     return F.monotonically_increasing_id().bitwiseAND(2**33 - 1) + 1
 
 
-def sort_into_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> Slices:
-    """Cut the rows into ranges of the order.
+def sort_into_slices(rows: DataFrame, order_by: Sequence[Column | str], drop: Sequence[str] = ()) -> Slices:
+    """Cut the rows into ranges of the order, and `drop` columns that serve only to sort them.
 
     The bounds come from a sample, so the result is written down: every later step, and every retried
     task, must see the same cut.
     """
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    placed = ordered.withColumns({SLICE: F.spark_partition_id(), PLACE: _place_in_task()})
+    placed = ordered.withColumns({SLICE: F.spark_partition_id(), PLACE: _place_in_task()}).drop(*drop)
     return Slices(*materialize_measured(placed, F.coalesce(F.max(SLICE), F.lit(0)) + 1))
 
 
@@ -56,9 +56,9 @@ def _sum_of_earlier_slices(subtotals: Mapping[int, int]) -> Column:
     return F.from_json(F.lit(json.dumps(offsets)), "ARRAY<BIGINT>")[F.col(SLICE)]
 
 
-def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 without gaps. The order must have no ties."""
-    sliced = sort_into_slices(rows, order_by).rows
+def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str, drop: Sequence[str] = ()) -> DataFrame:
+    """Number all rows from 1 without gaps. The order must have no ties. The columns in `drop` are never written."""
+    sliced = sort_into_slices(rows, order_by, drop).rows
     slice_sizes = dict(sliced.groupBy(SLICE).count().collect())
     return sliced.withColumn(name, _sum_of_earlier_slices(slice_sizes) + F.col(PLACE)).drop(SLICE, PLACE)
 

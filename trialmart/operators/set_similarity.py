@@ -20,6 +20,7 @@ from trialmart.operators.joins import lookup, salted_join
 from trialmart.operators.ordering import number_rows, running_totals_per_key
 from trialmart.operators.rows import top_per_key
 from trialmart.sources.scratch import materialize
+from trialmart.sources.tables import spread
 
 ORDERS = 64
 _HASHES = 96
@@ -112,27 +113,36 @@ def nearest_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     return _best_verified(candidates, members, sizes, threshold)
 
 
-def signature_neighbours(members: DataFrame, min_size: int = 1, orders: int = ORDERS) -> DataFrame:
-    """The pairs `(owner, peer)` that lie side by side in some order, with an `estimate` of their similarity."""
+def min_hashes(members: DataFrame, min_size: int = 1) -> DataFrame:
+    """A scratch table of each `owner` of at least `min_size` members with its signature, `hashes`."""
     hashes = ", ".join(f"smallint(min(xxhash64({seed}, member)) & 32767)" for seed in range(_HASHES))
     signatures = members.groupBy("owner").agg(F.count("*").alias("size"), F.expr(f"array({hashes}) AS hashes"))
+    return materialize(signatures.where(F.col("size") >= min_size).drop("size"))
+
+
+def signature_neighbours(signatures: DataFrame, orders: int = ORDERS) -> DataFrame:
+    """The pairs `(owner, peer)`, lower first, once for each order in which they lie side by side.
+
+    The reordered signatures end with the sort; only owners and their places are written and joined.
+    """
     shuffles = str([random.Random(order).sample(range(_HASHES), _HASHES) for order in range(orders)])
     reordered = (
-        materialize(signatures.where(F.col("size") >= min_size))
+        spread(signatures, "owner")
         .select("*", F.posexplode(F.from_json(F.lit(shuffles), "ARRAY<ARRAY<INT>>")).alias("order", "places"))
         .select("order", F.expr("transform(places, place -> hashes[place]) AS hashes"), "owner")
     )
-    lined_up = number_rows(reordered, ["order", "hashes", "owner"], "place")
+    lined_up = number_rows(reordered, ["order", "hashes", "owner"], "place", drop=["hashes"])
     ahead = lined_up.withColumn("place", F.expr(f"explode(sequence(place + 1, place + {_NEIGHBOURS}))"))
-    pairs = ahead.join(lined_up.toDF("order", "peer_hashes", "peer", "place"), ["order", "place"])
-    agreeing = F.size(F.array_intersect("hashes", "peer_hashes")) / _HASHES
-    return pairs.select("owner", "peer", agreeing.alias("estimate"))
+    pairs = ahead.join(lined_up.toDF("order", "peer", "place"), ["order", "place"])
+    return pairs.selectExpr("least(owner, peer) AS owner", "greatest(owner, peer) AS peer")
 
 
 def near_sets(members: DataFrame, threshold: float, min_size: int = 1, orders: int = ORDERS) -> DataFrame:
     """Like `nearest_sets`, with the best peer found. The similarity is exact, and more `orders` miss fewer peers."""
     members = materialize(members)
     sizes = _sizes(members, threshold, min_size)
-    margin = 3 * math.sqrt(0.25 / _HASHES)
-    candidates = signature_neighbours(members, min_size, orders).where(F.col("estimate") >= threshold - margin)
-    return _best_verified(candidates, members, sizes, threshold)
+    signatures = min_hashes(members, min_size)
+    pairs = signature_neighbours(signatures, orders).distinct()
+    signed = pairs.join(signatures, "owner").join(signatures.toDF("peer", "peer_hashes"), "peer")
+    estimate, margin = F.size(F.array_intersect("hashes", "peer_hashes")) / _HASHES, 3 * math.sqrt(0.25 / _HASHES)
+    return _best_verified(signed.where(estimate >= threshold - margin), members, sizes, threshold)
