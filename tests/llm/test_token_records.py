@@ -80,6 +80,14 @@ def test_encoding_chunk_by_chunk_equals_encoding_whole_texts(encoder, ids_of, te
     assert [[*ids, END] for ids in encoder.encode(pa.array(texts))] == list(map(ids_of, texts))
 
 
+def test_plain_words_and_other_chunks_keep_their_own_ids_over_many_calls(vocabulary, ids_of):
+    rng, characters = random.Random(1), [chr(code) for code in range(0x180)]
+    letters = list(filter(str.isalpha, characters))
+    words = ["".join(rng.choices(rng.choice([letters, characters]), k=rng.randint(1, 4))) for _ in range(6000)]
+    for text in (" ".join(words), "only plain words", "12 + 34"):
+        assert [[*ids, END] for ids in Encoder(vocabulary).encode(pa.array([text]))] == [ids_of(text)]
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_files_index_and_reader_agree_with_the_tokenizer(spark, vocabulary, ids_of, tmp_path):
     rng = random.Random(1)

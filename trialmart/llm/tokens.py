@@ -2,15 +2,16 @@
 
 import os
 from collections.abc import Callable, Iterator
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 from tokenizers.models import BPE
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
 from trialmart.llm.arrays import offsets_of, steps_of
 
@@ -24,6 +25,8 @@ _MEMORY = pa.schema({"word": pa.string(), "ids": pa.large_binary()})
 
 # The commonest kind of word: a stem of Latin letters, and perhaps punctuation. Others are remembered as they are.
 _PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[!-&(-/:;?]*)$"
+# The commonest kind of chunk, which the pattern of byte-level tokenizers leaves in one piece.
+_PLAIN_CHUNK = r"^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _PROBE = " It's  a\tTest:\r\n\n12 34 CAFÉ, ,\x0bunheardofwords?!\x0c. "
 
 
@@ -41,6 +44,24 @@ def _chunk_starts(data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
+@cache
+def _byte_alphabet() -> np.ndarray:
+    """Printable bytes stand for themselves, and the others take the code points from 256 on, in their order."""
+    codes = np.arange(256, dtype="<u2")
+    unprintable = ~np.isin(codes, list(map(ord, ByteLevel.alphabet())))
+    codes[unprintable] = 256 + np.arange(unprintable.sum())
+    return codes
+
+
+def _spelled(data: bytes) -> str:
+    """Bytes as the vocabulary of a byte-level tokenizer writes them."""
+    return _byte_alphabet().take(np.frombuffer(data, np.uint8)).tobytes().decode("utf-16-le")
+
+
+def _in_calls(words: list) -> Iterator[list]:
+    return (words[start : start + _STEMS_PER_CALL] for start in range(0, len(words), _STEMS_PER_CALL))
+
+
 def _packed(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
     offsets = np.append(0, ends) * ID_TYPE.itemsize
     return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, *map(pa.py_buffer, (offsets, ids))])
@@ -103,6 +124,13 @@ class Encoder:
         names = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
         return np.array([len(name or "") for name in names])
 
+    @cached_property
+    def _merger(self) -> Tokenizer:
+        """The model alone, for `_spelled` text with one piece in each line."""
+        merger = Tokenizer(self._tokenizer.model)
+        merger.pre_tokenizer = CharDelimiterSplit(_spelled(b"\n"))
+        return merger
+
     def _encode(self, texts: list[bytes]) -> list[np.ndarray]:
         decoded = [text.decode(errors="replace") for text in texts]
         encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
@@ -117,14 +145,26 @@ class Encoder:
         ids = np.concatenate([self._encode([line])[0] for line in lines])
         return _packed(ids, np.flatnonzero(self._ends_word[ids]) + 1)
 
+    def _by_chunk(self, calls: Iterator[Encoding], sizes: list[int]) -> pa.Array:
+        """The tokens of many chunks cover their bytes exactly, which tells where each chunk ends."""
+        ids = np.concatenate([np.zeros(0, ID_TYPE), *(np.array(call.ids, ID_TYPE) for call in calls)])
+        return _packed(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), np.cumsum(sizes)) + 1)
+
     def _encode_chunks(self, chunks: list[bytes]) -> pa.Array:
-        """Many chunks per call here too. Their tokens cover their bytes exactly, which tells where each one ends."""
-        words = [chunk.decode(errors="replace") for chunk in chunks]
-        lines = ([words[start : start + _STEMS_PER_CALL]] for start in range(0, len(words), _STEMS_PER_CALL))
+        """Many chunks per call here too. Plain ones skip the pattern, which costs as much as the merges."""
+        is_plain = pc.match_substring_regex(pa.array(chunks, pa.binary()).view(pa.string()), _PLAIN_CHUNK)
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        plain = list(compress(chunks, is_plain.tolist()))
+        others = [chunk.decode(errors="replace") for chunk in compress(chunks, (~is_plain).tolist())]
+
+        merge = partial(self._merger.encode_batch_fast, add_special_tokens=False)
         encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
-        ids = np.concatenate([np.array(encode(line)[0].ids, ID_TYPE) for line in lines])
-        ends = np.cumsum([len(word.encode()) for word in words])
-        return _packed(ids, np.searchsorted(np.cumsum(self._token_bytes[ids]), ends) + 1)
+        parts = [
+            self._by_chunk((encode([some])[0] for some in _in_calls(others)), [len(word.encode()) for word in others]),
+            self._by_chunk((merge([_spelled(b"\n".join(some))])[0] for some in _in_calls(plain)), [*map(len, plain)]),
+        ]
+        places = np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays(parts).take(places)
 
     def _recall(self, words: pa.Array, encode: Callable[[list[bytes]], pa.Array]) -> pa.Array:
         """The packed ids of each word, encoding those that are new. A null stays null."""
