@@ -126,6 +126,17 @@ def test_a_resumed_load_equals_an_uninterrupted_one(spark, example, example_page
     assert staged == ["page_0001.json", "page_0002.json", "page_0002.json"]
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_pages_offered_again_are_passed_over_after_a_long_history(spark, example, example_pages, store, monkeypatch):
+    monkeypatch.setattr(load, "MAX_BROADCAST_NAMES", 0)
+    pages = read_pages(spark, example_pages)
+    load.full_refresh(pages.where("file_name = 'page_0001.json'"), store)
+    draft = store.draft()
+    load.stage_pages(draft, pages)
+    finished = draft.commit()
+    assert (contents(finished), finished.marks) == (contents(example), example.marks)
+
+
 def test_a_group_opens_only_its_own_files(spark, tmp_path):
     pages = read_pages(spark, write_page_folder(tmp_path, {"page_1.json": [], "page_2.json": []}))
     (tmp_path / "page_2.json").unlink()

@@ -100,7 +100,9 @@ def shuffles_whole(plan, folder, shuffled=False):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_a_page_of_a_thousand_trials_does_not_shuffle_the_history(spark, example_store, tmp_path, monkeypatch):
+@pytest.mark.parametrize("bound", [1, load.MAX_BROADCAST_NAMES])
+def test_a_page_of_a_thousand_trials_does_not_shuffle_the_history(spark, example_store, tmp_path, monkeypatch, bound):
+    monkeypatch.setattr(load, "MAX_BROADCAST_NAMES", bound)
     studies = [study(f"NCT{number:02d}", lead=("Acme Inc", "NIH"), conditions=["New"]) for number in range(1000)]
     pages = read_pages(spark, write_page_folder(tmp_path / "pages", {"page_0000.json": studies}))
     plans, start_writing = [], DataFrameWriter.__init__
@@ -117,4 +119,4 @@ def test_a_page_of_a_thousand_trials_does_not_shuffle_the_history(spark, example
     def is_shuffled(table):
         return any(shuffles_whole(plan, f"{example_store.root}/{table}") for plan in plans)
 
-    assert list(filter(is_shuffled, example_store.current().tables)) == [load.LOADED_PAGES]
+    assert list(filter(is_shuffled, example_store.current().tables)) == []

@@ -15,7 +15,7 @@ from trialmart.operators.ordering import number_rows
 from trialmart.plans.append import Precedence, append_records
 from trialmart.sources.metrics import write_and_measure
 from trialmart.sources.pages import open_pages
-from trialmart.sources.scratch import materialize, scratch_scope
+from trialmart.sources.scratch import materialize, materialize_measured, scratch_scope
 from trialmart.sources.store import Draft, Store, Version
 
 log = logging.getLogger(__name__)
@@ -23,12 +23,27 @@ log = logging.getLogger(__name__)
 REJECTS = "rejects"
 LOADED_PAGES = "loaded_pages"
 PAGES_PER_COMMIT = 100_000
+MAX_BROADCAST_NAMES = 200_000
+
+
+def _names(pages: DataFrame, count: int) -> DataFrame:
+    names = pages.select("file_name")
+    return F.broadcast(names) if count <= MAX_BROADCAST_NAMES else names
+
+
+def _unseen(draft: Draft, pages: DataFrame) -> DataFrame:
+    """The pages that a draft lacks. A long history is first cut down to their names, so that neither is shuffled."""
+    seen, count = draft.read(LOADED_PAGES), draft.marks.get("files_found", 0)
+    if count > MAX_BROADCAST_NAMES:
+        offered = _names(*materialize_measured(pages.select("file_name"), F.count("*")))
+        seen, count = materialize_measured(seen.join(offered, "file_name", "left_semi"), F.count("*"))
+    return pages.join(_names(seen, count), "file_name", "left_anti")
 
 
 def stage_pages(draft: Draft, pages: DataFrame, *, drop_repeats: bool = False) -> None:
     """Write into a draft what the pages add to it. Pages that it already holds are passed over."""
     with scratch_scope(draft.spark):
-        unseen, totals = pages.join(draft.read(LOADED_PAGES), "file_name", "left_anti"), statistics.load_totals()
+        unseen, totals = _unseen(draft, pages), statistics.load_totals()
         checked, *figures = write_and_measure(validation.check_pages(unseen), materialize, *totals.values())
         of_these_pages = dict(zip(totals, figures, strict=True))
         draft.marks |= {name: draft.marks.get(name, 0) + value for name, value in of_these_pages.items()}
