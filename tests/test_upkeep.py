@@ -1,4 +1,5 @@
 from dataclasses import replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -99,6 +100,17 @@ def test_removals_cascade_and_can_be_applied_again(spark, example, example_store
     assert (version.read("trial_pages").count(), version.read("sponsor_pages").count()) == (5, 4)
 
 
+def test_a_preview_counts_the_whole_cascade_and_changes_nothing(spark, example_store):
+    removals = frame(spark, "entity STRING, entity_key STRING", [("trial", "NCT01"), ("sponsor", "State U")] * 2)
+    paths = set(Path(example_store.root).rglob("*"))
+    preview = rows_of(upkeep.preview_removals(removals, example_store))
+    assert set(Path(example_store.root).rglob("*")) == paths
+    assert [deleted for _, _, deleted, _ in preview] == [0, 4, 1, 3, 6, 1]
+
+    left = row_counts(rows=Tables.of(upkeep.apply_removals(removals, example_store)))
+    assert rows_of(left) == [(table, after) for table, _, _, after in preview]
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_a_removal_rewrites_only_the_files_that_hold_its_key(spark, store):
     ids = [f"T{number:03d}" for number in range(200)]

@@ -48,6 +48,7 @@ _ARGUMENTS = {
     "--pages-per-commit": {"type": int, "default": load.PAGES_PER_COMMIT},
     "--drop-repeats": {"action": "store_true", "help": "ignore the sponsors, conditions and sites of repeats"},
     "--delivery-id": {"help": "name under which the delivery is merged only once (default: a digest of it)"},
+    "--dry-run": {"action": "store_true", "help": "only count the rows that would go"},
     "--reuse-tables": {"action": "store_true", "help": "skip the load if the store already holds one"},
     "--buckets": {"type": int, "help": "buckets per table (default: growing with the number of trials)"},
     "--database": {"default": schemas.DATABASE, "help": "database in which SQL finds the six tables"},
@@ -168,7 +169,11 @@ def _revise(spark: SparkSession, args: Args) -> None:
 
 def _delete(spark: SparkSession, args: Args) -> None:
     """Take requested trials, sponsors and conditions out of a store, with their dependent rows."""
-    _show_sizes(upkeep.apply_removals(read_as(spark, args.removals, "removals"), Store(spark, args.store)))
+    removals, store = read_as(spark, args.removals, "removals"), Store(spark, args.store)
+    if args.dry_run:
+        upkeep.preview_removals(removals, store).orderBy("table_name").show()
+    else:
+        _show_sizes(upkeep.apply_removals(removals, store))
 
 
 def _update(spark: SparkSession, args: Args) -> None:
@@ -281,7 +286,7 @@ _COMMANDS: dict[str, Handler] = {
     "dump tables output": _dump,
     "merge studies store --delivery-id": _merge,
     "revise studies store": _revise,
-    "delete removals store": _delete,
+    "delete removals store --dry-run": _delete,
     "update studies removals store output --csv --rows": _update,
     "diff studies tables output": _diff,
     "consolidate pairs store": _consolidate,

@@ -22,6 +22,11 @@ def row_counts(**states: Mapping[str, DataFrame]) -> DataFrame:
     return union_all([every_table, *tagged]).groupBy("table_name").agg(*(total(state).alias(state) for state in states))
 
 
+def with_rows_deleted(counts: DataFrame) -> DataFrame:
+    """Put what each table loses between its `rows_before` and `rows_after`."""
+    return counts.selectExpr("table_name", "rows_before", "rows_before - rows_after AS rows_deleted", "rows_after")
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
     """One row per column: its name, number from 1 and type, the table's `row_count` and its own `null_count`."""
     described = [

@@ -14,7 +14,7 @@ from trialmart.codes import ANALYSIS_START
 from trialmart.functions import fields
 from trialmart.functions.lists import entry_count
 from trialmart.ingest.cohort import Cohort
-from trialmart.maintenance.counts import column_profile, row_counts
+from trialmart.maintenance.counts import column_profile, row_counts, with_rows_deleted
 from trialmart.operators.joins import lookup
 from trialmart.operators.rows import union_all, unnest
 from trialmart.plans import cluster, dashboard, dump, export, extract, load, upkeep
@@ -95,9 +95,7 @@ def merge_studies(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def cascade_delete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the six tables without what the removal requests name, and count what each lost."""
-    counts = _change_a_copy(spark, data_dir, output, upkeep.stage_removals, "removals")
-    deleted = (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted")
-    return counts.select("table_name", "rows_before", deleted, "rows_after")
+    return with_rows_deleted(_change_a_copy(spark, data_dir, output, upkeep.stage_removals, "removals"))
 
 
 def _as_others_find_it(version: Version, edition: int) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trialmart.ingest.validation import check_records, is_rejected
 from trialmart.maintenance import cleanup, consolidation, merge
+from trialmart.maintenance.counts import row_counts, with_rows_deleted
 from trialmart.plans.append import Precedence, append_records
 from trialmart.schemas import BUCKET_COLUMNS, SPONSOR, STORED, TRIAL
 from trialmart.sources.metrics import content_digest
@@ -121,6 +122,17 @@ def apply_removals(removals: DataFrame, store: Store) -> Version:
         return draft.commit()
 
 
+def preview_removals(removals: DataFrame, store: Store) -> DataFrame:
+    """The rows of each table before and after `apply_removals`, and its `rows_deleted`, without deleting any.
+
+    One request for a large sponsor or an umbrella trial can take a tenth of a table with it.
+    """
+    draft = _draft_of_loaded(store)
+    before = dict(Tables(draft.read))
+    stage_removals(draft, removals)
+    return with_rows_deleted(row_counts(rows_before=before, rows_after=Tables(draft.read)))
+
+
 def drop_repeated_sites(store: Store) -> Version:
     """Reduce the sites table to one row per trial and site."""
     draft = _draft_of_loaded(store)
