@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of, settings, sort_rows
-from trialmart.operators import joins
+from trialmart.operators import joins, set_similarity
 from trialmart.operators.cooccurrence import frequent_sets, pair_occurrences
 from trialmart.operators.joins import lookup, salted_join
 from trialmart.operators.ordering import (
@@ -234,3 +234,37 @@ def test_the_pairs_that_near_sets_looks_at_grow_linearly(spark):
     few, many = (members(spark, common_member_sets(count), ["owner", "member"]) for count in (2_000, 16_000))
     few, many = min_hashes(few), min_hashes(many)
     assert signature_neighbours(many, orders=4).count() <= 8.1 * signature_neighbours(few, orders=4).count()
+
+
+def test_near_sets_drop_distant_neighbours_before_fetching_their_signatures(spark, monkeypatch):
+    listed = []
+
+    def watched(*arguments):
+        listed.append(signature_neighbours(*arguments))
+        return listed[-1]
+
+    monkeypatch.setattr(set_similarity, "signature_neighbours", watched)
+    sets = common_member_sets(1000)
+    rows = members(spark, sets, ["owner", "member"])
+
+    near_sets(rows, 0.5)
+
+    kept, neighbours = (set(rows_of(pairs.distinct())) for pairs in (*listed, signature_neighbours(min_hashes(rows))))
+    similar = {(a, b) for a, b in neighbours if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b])}
+    assert len(similar) > 200 and similar <= kept
+    assert len(kept) < len(neighbours) / 10
+
+
+@pytest.mark.parametrize(("count", "orders", "batch_size"), [(1, 2, 1), (3, 2, 1), (200, 5, 1), (200, 64, 50)])
+def test_neighbours_follow_the_whole_signature_across_slices_and_batches(spark, count, orders, batch_size):
+    # Copies and near copies agree in their first hashes, so only the later ones or the owner can order them.
+    crowd = [{*range(30), 100 + number // 2} for number in range(60)]
+    signatures = min_hashes(members(spark, (crowd + common_member_sets(140))[:count], ["owner", "member"]))
+    hashes, expected = dict(signatures.select("owner", "hashes").collect()), []
+    for order in range(orders):
+        places = random.Random(order).sample(range(96), 96)
+        line = [owner for _, owner in sorted(([own[n] for n in places], owner) for owner, own in hashes.items())]
+        expected += [tuple(sorted(pair)) for gap in (1, 2) for pair in zip(line, line[gap:], strict=False)]
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_size)}):
+        assert rows_of(signature_neighbours(signatures, orders)) == sort_rows(expected)

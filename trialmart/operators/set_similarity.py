@@ -3,6 +3,8 @@
 `near_sets` does linear work and may miss the best peer. It sorts MinHash signatures in many orders and compares
 each set with its neighbours in them (an LSH forest; Bawa et al., 2005). Neighbours share the longest run of
 hashes, so a crowded bucket is split by further hashes for as long as it takes, and is never paired up or cut off.
+A signature enters a sort only where its first hashes do not settle its place, and neighbours that are provably too
+far apart are dropped by the task that sorted them.
 
 `nearest_sets` is exact, and suits sets that have rare members. Members are ranked rarest first, and two sets are
 considered only through the rarest member they share (prefix and positional filtering; Xiao et al., 2008). If that
@@ -12,18 +14,23 @@ similarity. A cheap first guess then raises the bar for each set. If all members
 
 import math
 import random
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmart.operators.joins import lookup, salted_join
-from trialmart.operators.ordering import number_rows, running_totals_per_key
+from trialmart.operators.ordering import running_totals_per_key
 from trialmart.operators.rows import top_per_key
 from trialmart.sources.scratch import materialize
 from trialmart.sources.tables import spread
 
 ORDERS = 64
 _HASHES = 96
+_HASH_BITS = 15
+_HASHES_IN_KEY = 4
 _NEIGHBOURS = 2
 
 
@@ -114,26 +121,97 @@ def nearest_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
 
 
 def min_hashes(members: DataFrame, min_size: int = 1) -> DataFrame:
-    """A scratch table of each `owner` of at least `min_size` members with its signature, `hashes`."""
-    hashes = ", ".join(f"smallint(min(xxhash64({seed}, member)) & 32767)" for seed in range(_HASHES))
-    signatures = members.groupBy("owner").agg(F.count("*").alias("size"), F.expr(f"array({hashes}) AS hashes"))
-    return materialize(signatures.where(F.col("size") >= min_size).drop("size"))
+    """A scratch table of each `owner` of at least `min_size` members with its `size` and its signature, `hashes`.
 
+    Each member also flips one bit of the set's `parity`. Two sets therefore differ in at least as many members as
+    their parities do in bits (bitmap filtering; Sandes et al., 2020).
+    """
+    hashes = (f"smallint(min(xxhash64({seed}, member)) & {2**_HASH_BITS - 1})" for seed in range(_HASHES))
+    # A scattered set would send a whole signature from every task that holds one of its members.
+    gathered = members.repartitionByRange("owner", "member")
+    signatures = gathered.groupBy("owner").agg(
+        F.count("*").alias("size"),
+        F.expr("bit_xor(shiftleft(1L, int(xxhash64(member) & 63))) AS parity"),
+        F.expr(f"array({', '.join(hashes)}) AS hashes"),
+    )
+    return materialize(signatures.where(F.col("size") >= min_size))
 
-def signature_neighbours(signatures: DataFrame, orders: int = ORDERS) -> DataFrame:
-    """The pairs `(owner, peer)`, lower first, once for each order in which they lie side by side.
 
-    The reordered signatures end with the sort; only owners and their places are written and joined.
+def _in_every_order(signatures: DataFrame, orders: int) -> DataFrame:
+    """Each row once per `order`, with the `places` in which that reads the hashes, and a `key` of eight bytes.
+
+    The key is the order followed by the leading bits of the reordered signature, and so sorts as they do.
     """
     shuffles = str([random.Random(order).sample(range(_HASHES), _HASHES) for order in range(orders)])
-    reordered = (
-        spread(signatures, "owner")
-        .select("*", F.posexplode(F.from_json(F.lit(shuffles), "ARRAY<ARRAY<INT>>")).alias("order", "places"))
-        .select("order", F.expr("transform(places, place -> hashes[place]) AS hashes"), "owner")
+    copies = F.posexplode(F.from_json(F.lit(shuffles), "ARRAY<ARRAY<INT>>")).alias("order", "places")
+    leading = (f"shiftleft(bigint(hashes[places[{n}]]), {63 - _HASH_BITS * (n + 1)})" for n in range(_HASHES_IN_KEY))
+    order_bits = (orders - 1).bit_length()
+    key = f"shiftleft(bigint(`order`), {63 - order_bits}) | shiftright({' | '.join(leading)}, {order_bits})"
+    return signatures.select("*", copies).withColumn("key", F.expr(key))
+
+
+def _line_up(signatures: DataFrame, orders: int) -> DataFrame:
+    """Rows `(order, owner, size, parity)`, sorted across partitions by order, reordered signature and owner."""
+    signatures = spread(signatures, "owner")
+    keyed = _in_every_order(signatures, orders).select("key", "owner", "order")
+    shared_keys = keyed.groupBy("key").count().where("count > 1").select("key")
+    tied = lookup(keyed, shared_keys, ["key"], "left_semi").groupBy("owner").agg(F.collect_list("order").alias("tied"))
+    tie_break = "if(array_contains(tied, `order`), transform(places, place -> hashes[place]), NULL) AS hashes"
+    return (
+        _in_every_order(lookup(signatures, tied, ["owner"], "left"), orders)
+        .select("key", F.expr(tie_break), "order", "owner", "size", "parity")
+        .repartitionByRange("key", "hashes", "owner")
+        .sortWithinPartitions("key", "hashes", "owner")
+        .drop("key", "hashes")
     )
-    lined_up = number_rows(reordered, ["order", "hashes", "owner"], "place", drop=["hashes"])
-    ahead = lined_up.withColumn("place", F.expr(f"explode(sequence(place + 1, place + {_NEIGHBOURS}))"))
-    pairs = ahead.join(lined_up.toDF("order", "peer", "place"), ["order", "place"])
+
+
+def _pair_within_slices(lined_up: DataFrame, threshold: float) -> DataFrame:
+    """Per `slice`, which is one partition, the neighbours `(owner, peer)` whose parities allow the threshold.
+
+    The sets at both ends of a slice have neighbours in others. They come once more, with their `place` and no peer.
+    """
+
+    def pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def listed(rows: pa.Table, peers: pa.ChunkedArray | None = None) -> list[pa.RecordBatch]:
+            places = rows["place"] if peers is None else pa.nulls(len(rows), pa.int64())
+            peers = pa.nulls(len(rows), rows["owner"].type) if peers is None else peers
+            return pa.table(dict(order=rows["order"], owner=rows["owner"], peer=peers, place=places)).to_batches()
+
+        seen, last = 0, None
+        for batch in batches:
+            fresh = pa.table(batch).append_column("place", pa.array(np.arange(seen, seen + len(batch))))
+            yield from listed(fresh.slice(0, max(_NEIGHBOURS - seen, 0)))
+            rows = fresh if last is None else pa.concat_tables([last, fresh])
+            order, size, parity = (rows[name].to_numpy() for name in ("order", "size", "parity"))
+            for gap in range(1, _NEIGHBOURS + 1):
+                later = np.arange(max(gap, len(rows) - len(fresh)), len(rows))
+                earlier = later - gap
+                both = size[earlier] + size[later]
+                apart = np.bitwise_count((parity[earlier] ^ parity[later]).view(np.uint64))
+                close = (order[earlier] == order[later]) & ((both - apart) / (both + apart) >= threshold)
+                yield from listed(rows.take(earlier[close]), rows["owner"].take(later[close]))
+            seen, last = seen + len(batch), rows.slice(max(len(rows) - _NEIGHBOURS, 0))
+        if last is not None:
+            yield from listed(last.filter(last["place"].to_numpy() >= _NEIGHBOURS))
+
+    owner_type = lined_up.schema["owner"].dataType.simpleString()
+    paired = lined_up.mapInArrow(pair_up, f"`order` INT, owner {owner_type}, peer {owner_type}, place BIGINT")
+    return paired.withColumn("slice", F.spark_partition_id())
+
+
+def signature_neighbours(signatures: DataFrame, orders: int = ORDERS, threshold: float = 0.0) -> DataFrame:
+    """The pairs `(owner, peer)`, lower first, once for each order in which they lie side by side.
+
+    Pairs whose similarity is provably below `threshold` may be left out.
+    """
+    # The bounds of the slices come from a sample, so both uses must read one written result.
+    paired = materialize(_pair_within_slices(_line_up(signatures, orders), threshold))
+    in_line = Window.partitionBy("order").orderBy("slice", "place")
+    before = [F.lag(F.struct("owner", "slice"), gap).over(in_line) for gap in range(1, _NEIGHBOURS + 1)]
+    ends = paired.where("place IS NOT NULL").withColumn("before", F.array(*before))
+    across = ends.withColumn("other", F.explode("before")).where("other.slice != slice").select("owner", "other.owner")
+    pairs = paired.where("place IS NULL").select("owner", "peer").union(across)
     return pairs.selectExpr("least(owner, peer) AS owner", "greatest(owner, peer) AS peer")
 
 
@@ -142,7 +220,8 @@ def near_sets(members: DataFrame, threshold: float, min_size: int = 1, orders: i
     members = materialize(members)
     sizes = _sizes(members, threshold, min_size)
     signatures = min_hashes(members, min_size)
-    pairs = signature_neighbours(signatures, orders).distinct()
-    signed = pairs.join(signatures, "owner").join(signatures.toDF("peer", "peer_hashes"), "peer")
+    pairs = signature_neighbours(signatures, orders, threshold).distinct()
+    hashes = signatures.select("owner", "hashes")
+    signed = pairs.join(hashes, "owner").join(hashes.toDF("peer", "peer_hashes"), "peer")
     estimate, margin = F.size(F.array_intersect("hashes", "peer_hashes")) / _HASHES, 3 * math.sqrt(0.25 / _HASHES)
     return _best_verified(signed.where(estimate >= threshold - margin), members, sizes, threshold)
