@@ -3,15 +3,18 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.builders import arrow_rows, frame, rows_of, run_sql, tables
 from trialmart.catalog import sql_definition
 from trialmart.network import partnerships, queries
 from trialmart.operators import graph
-from trialmart.operators.communities import _absorb_fragments, _move_nodes
+from trialmart.operators.communities import _absorb_fragments, _move_nodes, find_communities
 from trialmart.operators.page_rank import page_rank
 from trialmart.sources.metrics import write_and_measure
 
+SEATS = "node BIGINT, circle INT, is_member BOOLEAN, is_tied BOOLEAN"
+
 
 def edge_table(spark, weights):
     both_ways = [(*ends, weight) for (a, b), weight in weights.items() for ends in ((a, b), (b, a))]
@@ -160,6 +163,53 @@ def test_a_fragment_counts_its_ties_in_a_circle_of_many_communities(spark, attac
     assert all(found[node] == node for node in crowd)
 
 
+def watch_passes(monkeypatch):
+    """The arguments and the result of every pass of the search for communities."""
+    passes = []
+
+    def watched(*arguments):
+        passes.append((arguments, _move_nodes(*arguments)))
+        return passes[-1][1]
+
+    monkeypatch.setattr("trialmart.operators.communities._move_nodes", watched)
+    return passes
+
+
+def test_a_pass_reads_a_repeated_tie_only_once(spark, monkeypatch):
+    passes = watch_passes(monkeypatch)
+    seats = [(2 * (circle % 2) + side, circle, True, True) for circle in range(1000) for side in range(2)]
+
+    found = dict(find_communities(frame(spark, SEATS, seats)).collect())
+
+    assert found[0] == found[1] != found[2] == found[3]
+    arguments, _ = passes[-1]
+    assert sum(table.count() for table in arguments if isinstance(table, DataFrame)) <= 12
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_small_circles_summed_into_edges_give_the_same_moves_and_merges(spark, monkeypatch):
+    passes, dice, seats = watch_passes(monkeypatch), random.Random(3), []
+    for circle, size in enumerate([2, 2, 3] * 30 + [15, 16, 17, 30]):
+        seats += [(node, circle, True, True) for node in dice.sample(range(dice.choice([40, 120])), size)]
+    seats += [(node, dice.randrange(94), False, True) for node in range(120, 140)]
+    members = [(node, circle) for node, circle, is_member, _ in seats if is_member]
+    ties = [(a, b) for a, own, _, _ in seats for b, other in members if own == other and a != b]
+    mass = {node: count**-0.5 for node, count in Counter(a for a, _ in ties).items()}
+    whole = frame(spark, f"{SEATS}, mass DOUBLE", [(*seat, mass[seat[0]]) for seat in seats])
+
+    find_communities(frame(spark, SEATS, seats), min_gain=1.0)
+
+    (large, state, crowding, proposals, pass_no, edges), moved = passes[1]
+    volumes = {node: sum(mass[a] * mass[b] for a, b in ties if a == node) for node in mass}
+    assert dict(state.select("node", "volume").collect()) == pytest.approx(volumes)
+    assert rows_of(large.select("circle").distinct()) == [(91,), (92,), (93,)]
+    expected = rows_of(_move_nodes(whole, state, crowding, proposals, pass_no))
+    assert rows_of(moved) == [pytest.approx(row, abs=1e-8) for row in expected]
+    merged = dict(_absorb_fragments(large, state, crowding, 0.25, edges).collect())
+    assert merged == dict(_absorb_fragments(whole, state, crowding, 0.25).collect())
+    assert 1 < len(set(merged.values())) < state.select("community").distinct().count()
+
+
 def test_closest_competitors_equal_a_full_comparison(spark, messy_dir):
     studied = f"FROM ({sql_definition('leads')}) JOIN ({sql_definition('studied_conditions')}) USING (nct_id)"
     listed = run_sql(messy_dir, f"SELECT sponsor_id, list(DISTINCT condition_id) {studied} GROUP BY ALL")

@@ -137,22 +137,32 @@ def influence(tables: Tables, damping: float = 0.85, tolerance: float = 0.001) -
     return scored.select("sponsor_id", "strength", "score").fillna({"strength": 0, "score": round(1 - damping, 12)})
 
 
-def communities(tables: Tables, resolution: float = 1.0, min_gain: float = 0.002) -> DataFrame:
-    """Every sponsor with its tightly knit group, its `strength` of partnerships, and how much of that stays inside.
+def _partner_circles(participants: DataFrame) -> DataFrame:
+    """A written table of each trial's leads, collaborators and whole team as circles, if anybody is tied to them.
 
-    Every partnership of every trial counts. A higher `resolution` gives smaller groups, and the search ends when
-    the modularity no longer rises by `min_gain`.
+    The circles get numbers, which are much cheaper to sort and to group by than a trial's id and a role.
     """
     leads, joins = F.col("leads"), F.col("joins")
+    kinds = [(leads, ~leads), (joins, ~joins), (F.lit(True), leads & joins)]
+    looked_at = F.array(*(F.bool_or(is_tied) for _, is_tied in kinds)).alias("looked_at")
+    trials = participants.groupBy("nct_id").agg(looked_at).withColumn("number", F.monotonically_increasing_id())
 
-    def seat(kind: str, is_member: Column, is_tied: Column) -> Column:
-        circle = F.struct("nct_id", F.lit(kind).alias("kind"))
+    def seat(kind: int, is_member: Column, is_tied: Column) -> Column:
+        circle, is_member = F.col("number") * len(kinds) + kind, is_member & F.col("looked_at")[kind]
         return F.struct(circle.alias("circle"), is_member.alias("is_member"), is_tied.alias("is_tied"))
 
-    seats = [seat("leading", leads, ~leads), seat("joining", joins, ~joins), seat("all", F.lit(True), leads & joins)]
-    seated = _participants(tables).select(F.col("sponsor_id").alias("node"), F.inline(F.array(*seats)))
-    looked_at = seated.where("is_tied").select("circle").distinct()
-    circles = materialize(lookup(seated.where("is_member OR is_tied"), looked_at, ["circle"], "left_semi"))
+    seats = F.inline(F.array(*(seat(kind, *roles) for kind, roles in enumerate(kinds))))
+    seated = lookup(participants, materialize(trials), ["nct_id"]).select(F.col("sponsor_id").alias("node"), seats)
+    return materialize(seated.where("is_member OR is_tied"))
+
+
+def communities(tables: Tables, resolution: float = 1.0, min_gain: float = 0.002) -> DataFrame:
+    """Every sponsor with its tightly knit group, its `strength` of partnerships, and how much of that stays inside.
+
+    Every partnership of every trial counts. A higher `resolution` gives smaller groups, and the search ends when
+    the modularity no longer rises by `min_gain`.
+    """
+    circles = _partner_circles(_participants(tables))
     labels = materialize(find_communities(circles, resolution, min_gain))
     return (
         _name_groups(tables, labels, "community")

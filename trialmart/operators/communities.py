@@ -1,9 +1,12 @@
-"""Communities by label propagation that maximises modularity (Barber and Clark, 2009), without listing any edge.
+"""Communities by label propagation that maximises modularity (Barber and Clark, 2009), in linear work per pass.
 
 The graph is given by *circles*. Rows `(node, circle, is_member, is_tied)` say who is in a circle and who is tied to
 all its other members. Ties are weighed against the strengths of their two ends, since a tie to a hub says little.
 That weight is a product of one `mass` per end, so the total mass of each community in each circle gives the exact
 pull of a community on a node, in work that is linear in the rows however large the circles are.
+
+Most circles are small and tie the same nodes again and again. Those are summed once into *edges*, one for each `node`
+and `partner`, so that a pass reads only the distinct edges and the large circles, which are never paired up.
 """
 
 import itertools
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from trialmart.operators.graph import connected_components, relabel
 from trialmart.operators.joins import lookup
-from trialmart.operators.rows import top_per_key
+from trialmart.operators.rows import top_per_key, union_all
 from trialmart.sources.metrics import write_and_measure
 from trialmart.sources.scratch import materialize, materialize_measured
 
@@ -48,39 +51,52 @@ def _pulls_elsewhere(seats: DataFrame, totals: DataFrame, proposals: int, pass_n
     )
 
 
-def _move_nodes(circles: DataFrame, state: DataFrame, crowding: float, proposals: int, pass_no: int) -> DataFrame:
+def _move_nodes(
+    circles: DataFrame, state: DataFrame, crowding: float, proposals: int, pass_no: int, edges: DataFrame | None = None
+) -> DataFrame:
     """Move each node where modularity rises most. `merit` is its part of the modularity before the move.
 
     `overlooked` is the most by which any move that was not fully proposed could have beaten the one that was chosen.
     A changing fifth of the nodes sits the pass out, and of two lone nodes only the higher joins the other, or
     neighbours would swap labels for ever.
     """
-    seats = lookup(circles, state.select("node", "volume", "community"), ["node"])
+    state = state.select("node", "volume", "community")
+    sizes = state.groupBy("community").agg(F.sum("volume"), F.count("*") == 1).toDF("option", "crowd", "is_lone")
+    seats = lookup(circles, state, ["node"])
     totals, mass = _totals(seats, F.col("mass")), F.col("mass")
     at_home = lookup(seats.where("is_tied"), totals, ["circle", "community"], "left").withColumns(
         {"option": F.col("community"), "pull": mass * _others(mass)}
     )
-    pulls = (
-        at_home.unionByName(_pulls_elsewhere(seats, totals, proposals, pass_no), allowMissingColumns=True)
-        .groupBy("node", "volume", "community", "option")
-        .agg(F.sum("pull").alias("pull"), F.sum("slack").alias("slack"))
+    proposed = union_all([at_home, _pulls_elsewhere(seats, totals, proposals, pass_no)])
+    pulls = lookup(proposed.withColumn("stays", F.expr("option = community")), sizes, ["option"])
+    if edges is not None:
+        homes = lookup(state.withColumnRenamed("community", "option"), sizes, ["option"])
+        staying = homes.selectExpr("*", "true AS stays", "0D AS pull")
+        offers = homes.selectExpr("node AS partner", "option", "crowd", "is_lone", "false AS stays")
+        pulls = union_all([pulls, staying, lookup(edges.withColumnRenamed("weight", "pull"), offers, ["partner"])])
+
+    options = pulls.groupBy("node", "option").agg(
+        *(F.expr(f"sum({name}) AS {name}") for name in ("pull", "slack")),
+        *(F.expr(f"max({name}) AS {name}") for name in ("volume", "crowd", "is_lone", "stays")),
     )
-    sizes = state.groupBy("community").agg(F.sum("volume"), F.count("*") == 1).toDF("option", "crowd", "is_lone")
-    stays = "option = community"
     # Rounding keeps the order in which tasks add up weights from deciding a tie.
-    gain = f"round(pull - {crowding!r}D * volume * (crowd - if({stays}, volume, 0)), 9)"
-    chosen = lookup(pulls, sizes, ["option"]).groupBy("node", "volume", "community").agg(
-        F.expr(f"max_by(struct(option, is_lone), struct({gain}, {stays}, -option)) AS best"),
-        F.expr(f"bool_or({stays} AND is_lone) AS is_alone"),
-        F.expr(f"sum(pull - {crowding!r}D * volume * crowd) FILTER (WHERE {stays}) AS merit"),
-        F.expr(f"greatest(max(if({stays}, 0, {gain})) + sum(slack) - max({gain}), 0) AS overlooked"),
+    gain = f"round(pull - {crowding!r}D * volume * (crowd - if(stays, volume, 0)), 9) AS gain"
+    chosen = options.selectExpr("*", gain).groupBy("node").agg(
+        F.expr("max(volume) AS volume"),
+        F.expr("max(option) FILTER (WHERE stays) AS community"),
+        F.expr("max_by(struct(option, is_lone), struct(gain, stays, -option)) AS best"),
+        F.expr("bool_or(stays AND is_lone) AS is_alone"),
+        F.expr(f"sum(pull - {crowding!r}D * volume * crowd) FILTER (WHERE stays) AS merit"),
+        F.expr("greatest(max(if(stays, 0, gain)) + sum(slack) - max(gain), 0) AS overlooked"),
     )
     waits = f"if(is_alone AND best.is_lone, best.option > community, pmod(xxhash64({pass_no}, node), 5) = 0)"
     community = f"if({waits}, community, best.option) AS community"
     return chosen.selectExpr("node", "volume", community, "merit", "overlooked")
 
 
-def _absorb_fragments(circles: DataFrame, state: DataFrame, crowding: float, attachment: float) -> DataFrame:
+def _absorb_fragments(
+    circles: DataFrame, state: DataFrame, crowding: float, attachment: float, edges: DataFrame | None = None
+) -> DataFrame:
     """Merge each community into a larger one that takes the share `attachment` of its weight beyond chance.
 
     The community of a hub takes a large share of everyone's weight, but no more than its size explains.
@@ -93,20 +109,27 @@ def _absorb_fragments(circles: DataFrame, state: DataFrame, crowding: float, att
     seats, volumes = lookup(circles, labels, ["node"]), state.groupBy("community").agg(F.round(F.sum("volume"), 9))
     totals = _totals(seats, F.col("mass")).toDF("circle", "dst", "total")
     stakes = seats.where("is_tied").groupBy("circle", "community").sum("mass").toDF("circle", "src", "mass")
-    tie = F.expr("sum(mass * total) AS tie")
     excess = F.round(F.col("tie") / F.col("own") - crowding * F.col("other"), 9)
 
+    along_edges = []
+    if edges is not None:
+        ends = lookup(lookup(edges, labels.toDF("node", "src"), ["node"]), labels.toDF("partner", "dst"), ["partner"])
+        along_edges.append(materialize(ends.where("src != dst").select("src", "dst", "weight")))
+
+    def weigh(in_circles: DataFrame) -> DataFrame:
+        weights = union_all([in_circles.selectExpr("src", "dst", "mass * total AS weight"), *along_edges])
+        return weights.where("src != dst").groupBy("src", "dst").agg(F.sum("weight").alias("tie"))
+
     heaviest = totals
     if attachment > 0:
         heaviest = top_per_key(totals, ["circle"], [F.desc("total"), "dst"], math.ceil(2 / attachment), "rank")
-    ties = lookup(stakes, heaviest, ["circle"]).where("src != dst").groupBy("src", "dst").agg(tie)
+    ties = weigh(lookup(stakes, heaviest, ["circle"]))
     sized = lookup(lookup(ties, volumes.toDF("src", "own"), ["src"]), volumes.toDF("dst", "other"), ["dst"])
     larger = sized.where("other > own OR (other = own AND dst < src)")
     candidates = materialize(larger.where(excess >= attachment / 2 - 1e-9).drop("tie"))
+    in_full = weigh(lookup(lookup(stakes, candidates, ["src"]), totals, ["circle", "dst"]))
     hosts = materialize(
-        lookup(lookup(stakes, candidates, ["src"]), totals, ["circle", "dst"])
-        .groupBy("src", "dst", "own", "other")
-        .agg(tie)
+        lookup(in_full, candidates, ["src", "dst"])
         .where(excess >= attachment)
         .groupBy("src")
         .agg(F.max_by("dst", F.struct(excess, -F.col("dst"))).alias("dst"))
@@ -122,6 +145,29 @@ def count_ties(circles: DataFrame, labels: DataFrame | None = None) -> DataFrame
     return counted.groupBy("node").agg(F.sum(_others(F.lit(1))).alias("ties"))
 
 
+def _fold_small_circles(circles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Scratch tables of the large circles, and of the number of `ties` from `node` to `partner` in all the others.
+
+    A circle is small if it has fewer members than a pass takes proposals, so that it would propose them all anyway.
+    """
+    headcounts = circles.where("is_member").groupBy("circle").count()
+    large = materialize(headcounts.where(F.col("count") >= _FIRST_PROPOSALS).select("circle"))
+    members = lookup(circles.where("is_member"), large, ["circle"], "left_anti").selectExpr("circle", "node AS partner")
+    pairs = lookup(circles.where("is_tied"), members, ["circle"])
+    edges = pairs.groupBy("node", "partner").agg(F.expr("count_if(node != partner) AS ties"))
+    return materialize(lookup(circles, large, ["circle"], "left_semi")), materialize(edges)
+
+
+def _weigh_ties(circles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Scratch tables of the large circles with each node's `mass`, and of the others' edges with their `weight`."""
+    circles, edges = _fold_small_circles(circles)
+    ties = count_ties(circles).union(edges.select("node", "ties")).groupBy("node").agg(F.sum("ties").alias("ties"))
+    masses = materialize(ties.where("ties > 0").selectExpr("node", "1 / sqrt(ties) AS mass"))
+    ends = lookup(lookup(edges, masses, ["node"]), masses.toDF("partner", "partner_mass"), ["partner"])
+    weighed = ends.selectExpr("node", "partner", "ties * mass * partner_mass AS weight")
+    return materialize(lookup(circles, masses, ["node"])), materialize(weighed)
+
+
 def find_communities(
     circles: DataFrame, resolution: float = 1.0, min_gain: float = 0.002, attachment: float = 0.125
 ) -> DataFrame:
@@ -133,26 +179,27 @@ def find_communities(
     single nodes leaves groups in fragments, so a last step joins those that are strongly attached. Unlike a second
     level of modularity, that test does not grow laxer as the graph grows.
     """
-    masses = count_ties(circles).where("ties > 0").selectExpr("node", "1 / sqrt(ties) AS mass")
-    circles, mass = materialize(lookup(circles, masses, ["node"])), F.col("mass")
+    (circles, edges), mass = _weigh_ties(circles), F.col("mass")
     around = lookup(circles.where("is_tied"), _totals(circles.withColumn("community", F.lit(0)), mass), ["circle"])
-    nodes = around.groupBy("node").agg(F.sum(mass * _others(mass)).alias("volume"))
+    weights = edges.select("node", "weight").union(around.select("node", mass * _others(mass)))
+    nodes = weights.groupBy("node").agg(F.sum("weight").alias("volume"))
     state, volume = materialize_measured(nodes.withColumn("community", F.col("node")), F.sum("volume"))
     if not volume:
         return state.select("node", "community")
+    edges = materialize(lookup(edges, state.select("node", "volume"), ["node"]))
 
     # A move changes the modularity from both ends of its ties.
     figures = F.round(F.sum("merit") / volume, 9), F.round(2 * F.sum("overlooked") / volume, 9)
     best, best_modularity, idle = state, float("-inf"), 0
     proposals, was_complete = _FIRST_PROPOSALS, False
     for pass_no in itertools.count():
-        moved = _move_nodes(circles, state, resolution / volume, proposals, pass_no)
+        moved = _move_nodes(circles, state, resolution / volume, proposals, pass_no, edges)
         moved, modularity, overlooked = write_and_measure(moved, materialize, *figures)
         idle = 0 if modularity > best_modularity + min_gain else idle + 1
         if modularity > best_modularity:
             best, best_modularity = state, modularity
         if idle >= _IDLE_PASSES and was_complete:
-            return _absorb_fragments(circles, best, resolution / volume, attachment)
+            return _absorb_fragments(circles, best, resolution / volume, attachment, edges)
         state, was_complete = moved, overlooked <= min_gain
         # The last of n proposals holds at most an nth of its circle, so about 2 / min_gain always suffice.
         if idle and not was_complete:
