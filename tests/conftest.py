@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests import worked_example
-from tests.builders import settings, write_data_folder, write_page_folder
+from tests.builders import plan_text, settings, write_data_folder, write_page_folder
 from tests.messy_registry import messy_registry
 from trialmart.plans.load import full_refresh
 from trialmart.session import build_session
@@ -53,6 +53,22 @@ def like_a_cluster(spark):
         yield
 
 
+@pytest.fixture
+def action_plans(spark, monkeypatch):
+    """The plan of every write and every collect that the test goes on to run, with the scanned paths in full."""
+    plans, frame_type = [], type(spark.range(0))
+    write, collect = frame_type.write.fget, frame_type.collect
+
+    def noted(rows):
+        plans.append(plan_text(rows))
+        return rows
+
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: write(noted(rows))))
+    monkeypatch.setattr(frame_type, "collect", lambda rows: collect(noted(rows)))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
+        yield plans
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"), BUCKETS)

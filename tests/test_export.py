@@ -1,17 +1,20 @@
 import csv
 import io
+from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests import builders
 from tests.builders import frame, in_order, plain_read, records, rows_of, study
 from tests.messy_registry import TEXTS
 from tests.worked_example import REPORT_LINES
 from trialmart import schemas
 from trialmart.plans.dashboard import load_and_export, update_dashboard
 from trialmart.plans.export import export_reports, export_result
-from trialmart.reports import DASHBOARD_FILES, geography, inputs, sponsors
+from trialmart.reports import DASHBOARD_FILES, geography, inputs, overview, sponsors
 from trialmart.sources.csv_files import read_csv, write_csv_file
 from trialmart.sources.tables import Tables, open_tables
 
@@ -71,6 +74,31 @@ def test_an_export_computes_shared_inputs_once_and_equals_the_single_reports(spa
         assert (tmp_path / "crlf" / file_name).read_bytes() == expected.getvalue().encode()
 
 
+def test_shared_tallies_treat_nulls_repeats_and_other_bounds_like_the_single_reports(spark):
+    starts = [("A", 1), ("A", 1), ("B", 9), (None, 1)]
+    us, state_of = "United States", {"A": ["Ohio", "Ohio", "", None], "B": ["Georgia"], None: ["Ohio"], "Z": ["Utah"]}
+    sites = [(nct_id, state, us) for nct_id, states in state_of.items() for state in states]
+    sites += [("A", "Tbilisi", "Georgia"), ("B", "Ohio", None)]
+    stored = builders.tables(
+        spark,
+        trials=[{"nct_id": nct_id, "start_date": date(2020, month, 1)} for nct_id, month in starts],
+        sponsors=[(1, "Acme", "NIH")],
+        locations=[{"nct_id": nct_id, "state": state, "country": country} for nct_id, state, country in sites],
+        trial_sponsors=[("A", 1, "LEAD"), ("B", 1, "LEAD"), (None, 1, "LEAD")],
+    )
+    expected = {
+        geography.sites_by_country: [(us, 2, 5), ("Georgia", 1, 1)],
+        geography.sites_by_state: [("", 1, 1), ("Georgia", 1, 1), ("Ohio", 1, 2)],
+        geography.class_reach: [("NIH", 2, 2, 1.5)],
+        overview.starts_by_year_phase: [(2020, None, 4)],
+        partial(geography.sites_by_state, country="Georgia"): [("Tbilisi", 1, 1)],
+        partial(geography.sites_by_country, since=date(2020, 6, 1)): [(us, 1, 1)],
+        partial(overview.starts_by_year_phase, before=date(2020, 6, 1)): [(2020, None, 3)],
+    }
+    for tables in (stored, inputs.SharedTables(stored)):
+        assert {report: in_order(report(tables)) for report in expected} == expected
+
+
 def test_a_failing_shared_input_costs_only_the_reports_that_use_it(spark, example, tmp_path):
     stored = Tables.of(example)
     broken = stored.trial_sponsors.where(F.raise_error(F.lit("boom")).cast("boolean"))

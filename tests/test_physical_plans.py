@@ -1,19 +1,22 @@
 """What the plans must look like for the jobs to scale."""
 
 import re
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.builders import plan_text, settings, study, write_page_folder
+from tests.builders import frame, plan_text, settings, study, tables, write_page_folder
 from trialmart import catalog
+from trialmart.codes import ANALYSIS_START
 from trialmart.ingest import normalize, responses, validation
-from trialmart.plans import load
+from trialmart.plans import export, load, upkeep
+from trialmart.reports import inputs
 from trialmart.sources.pages import read_page_archive, read_pages
 from trialmart.sources.scratch import materialize
-from trialmart.sources.tables import Tables, read_table
+from trialmart.sources.tables import Tables, open_tables, read_table
 
 QUERIES = catalog.queries()
 
@@ -120,3 +123,34 @@ def test_a_page_of_a_thousand_trials_does_not_shuffle_the_history(spark, example
         return any(shuffles_whole(plan, f"{example_store.root}/{table}") for plan in plans)
 
     assert list(filter(is_shuffled, example_store.current().tables)) == []
+
+
+def scans_of(plans, path):
+    return sum(plan.count(f"{path}]") for plan in plans)
+
+
+def test_an_export_scans_the_sites_once(spark, messy_dir, tmp_path, action_plans):
+    export.require_success(export.export_reports(spark, open_tables(spark, messy_dir), str(tmp_path)))
+    assert scans_of(action_plans, "locations.parquet") == 1
+    assert scans_of(action_plans, "trials.parquet") == 4
+
+
+def test_shared_trial_tallies_do_not_grow_with_the_days_of_a_year(spark):
+    stored = tables(spark, trials=[{"nct_id": f"T{day}", "start_date": date(2020, 1, day)} for day in range(1, 32)])
+    assert inputs.trial_tallies(inputs.SharedTables(stored), ANALYSIS_START).count() == 1
+
+
+def test_a_merge_scans_its_delivery_once(spark, messy_dir, store, action_plans):
+    upkeep.merge_delivery(read_table(spark, messy_dir, "studies"), store)
+    assert scans_of(action_plans, "studies.parquet") == 1
+
+
+@pytest.mark.parametrize(("stored", "arriving", "narrowed"), [(False, 1, True), (False, 50, False), (True, 50, True)])
+def test_a_table_is_narrowed_only_where_that_can_spare_a_shuffle(spark, store, stored, arriving, narrowed):
+    draft = store.draft()
+    upkeep.stage_copy(draft, tables(spark, trials=[(f"T{number}",) for number in range(100)]))
+    if stored:
+        draft.commit()
+        draft = store.draft()
+    draft.expect_trials(arriving)
+    assert draft.matching("trials", frame(spark, "nct_id STRING", [("T7",)])).count() == (1 if narrowed else 100)

@@ -10,6 +10,7 @@ from trialmart.maintenance import changes, integrity, merge, queries
 from trialmart.maintenance.counts import row_counts
 from trialmart.plans import cluster, upkeep
 from trialmart.schemas import TRIAL_COLUMNS
+from trialmart.sources.metrics import content_digest
 from trialmart.sources.tables import Tables, open_tables, read_table
 
 
@@ -79,6 +80,36 @@ def test_a_delivery_is_merged_once_and_keeps_known_ids(spark, store):
     assert rows_of(Tables.of(reclassified).sponsors) == [(5, "Acme", None), (6, "Idle", "NIH"), (91, "New", None)]
 
 
+def test_a_bulk_delivery_merges_into_odd_rows_like_a_small_one(spark, store, monkeypatch):
+    stored = tables(
+        spark,
+        trials=[("A",), ("A",), (None,), ("idle",)],
+        sponsors=[(1, "Acme", "NIH"), (1, "Acme", "NIH"), (2, None), (3, "Idle")],
+        conditions=[(1, "x"), (2, None), (3, "")],
+        trial_sponsors=[("A", 1, "LEAD"), ("A", 1, "LEAD"), ("B", 1, None), (None, 1, "LEAD")],
+        trial_conditions=[("B", 1), ("A", None), ("idle", 3)],
+    )
+    delivery = records(spark, *(study(nct_id, lead=("Acme", "FED"), conditions=["x"]) for nct_id in (*"ABB", None)))
+
+    def merged(bulk_share):
+        monkeypatch.setattr("trialmart.sources.store.BULK_SHARE", bulk_share)
+        draft = store.draft()
+        upkeep.stage_copy(draft, stored)
+        upkeep.stage_delivery(draft, delivery)
+        return {name: rows_of(draft.read(name)) for name in (*stored, upkeep.DELIVERIES)}
+
+    in_bulk = merged(0)
+    assert in_bulk == merged(1)
+    assert in_bulk["trial_conditions"] == [("A", 1), ("A", None), ("B", 1), ("idle", 3)]
+    assert in_bulk[upkeep.DELIVERIES] == [tuple(delivery.agg(content_digest()).first()) * 2]
+
+
+def test_an_empty_delivery_is_merged_once(spark, store):
+    version = upkeep.merge_delivery(records(spark), store)
+    assert rows_of(version.read(upkeep.DELIVERIES)) == [("0", "0")]
+    assert upkeep.merge_delivery(records(spark, study("A")).limit(0), store) == version
+
+
 def test_removals_cascade_and_can_be_applied_again(spark, example, example_store):
     requests = [("trial", "NCT01"), ("trial", "nct02"), ("sponsor", "State U"), ("condition", None), ("site", "NCT03")]
     removals = frame(spark, "entity STRING, entity_key STRING", requests * 2)

@@ -44,7 +44,7 @@ class _Appender:
 
     def trials(self) -> None:
         firsts = self.records.groupBy("nct_id").agg(F.min("record_id").alias("record_id"))
-        stored = self._of_delivered_trials("trials").select("nct_id", F.struct("nct_id").alias("stored"))
+        stored = self._of_delivered_trials("trials").select("nct_id", F.lit(True).alias("stored"))
         winners = self._make_room(TRIAL, firsts.join(stored, "nct_id", "left"), self.records)
         rows = normalize.trials(self.records)
         self.draft.append("trials", rows.join(winners, "nct_id", "left_semi") if self.draft.holds("trials") else rows)

@@ -13,7 +13,7 @@ from trialmart.maintenance import cleanup, consolidation, merge
 from trialmart.maintenance.counts import row_counts, with_rows_deleted
 from trialmart.plans.append import Precedence, append_records
 from trialmart.schemas import BUCKET_COLUMNS, SPONSOR, STORED, TRIAL
-from trialmart.sources.metrics import content_digest
+from trialmart.sources.metrics import content_digest, write_and_measure
 from trialmart.sources.scratch import materialize, materialize_measured, scratch_scope
 from trialmart.sources.store import Draft, Store, Version
 from trialmart.sources.tables import Tables
@@ -42,14 +42,15 @@ def stage_copy(draft: Draft, tables: Tables) -> None:
 
 def stage_delivery(draft: Draft, records: DataFrame, delivery_id: str | None = None) -> bool:
     """Add a delivery as `merge_delivery` describes, and say whether it was new."""
-    digest = records.agg(content_digest()).first()[0]
+    (checked, record_count), digest = write_and_measure(
+        records, lambda rows: materialize_measured(check_records(rows), F.count("*")), content_digest()
+    )
     delivery_id = delivery_id or digest
     if earlier := draft.read(DELIVERIES).where(F.col("delivery_id") == delivery_id).first():
         if earlier.digest != digest:
             raise ValueError(f"other records have already been merged as {delivery_id!r}")
         log.warning("delivery %s is already merged", delivery_id)
         return False
-    checked, record_count = materialize_measured(check_records(records), F.count("*"))
     draft.expect_trials(record_count)
     append_records(draft, checked.where(~is_rejected()), Precedence.LATER_DELIVERY)
     labels = {"delivery_id": F.lit(delivery_id), "digest": F.lit(digest)}

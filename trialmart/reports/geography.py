@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 from trialmart import views
 from trialmart.codes import ANALYSIS_START
 from trialmart.functions.ratios import rounded_ratio
-from trialmart.reports.inputs import country_tallies, led_trials
+from trialmart.reports.inputs import MAPPED_COUNTRY, country_tallies, led_trials, of_started_trials, state_tallies
 from trialmart.sources.tables import Tables
 
 
-def _sites_by(per_trial: DataFrame, trials: DataFrame, area: str) -> DataFrame:
+def _sites_by(tables: Tables, since: date, per_trial: DataFrame, area: str) -> DataFrame:
     # Counting per trial first collapses an umbrella trial before the join and spares a distinct count.
     return (
-        per_trial.where(F.col(area).isNotNull())
-        .join(trials, "nct_id", "left_semi")
+        of_started_trials(tables, since, per_trial.where(F.col(area).isNotNull()))
         .groupBy(area)
         .agg(F.count("*").alias("trial_count"), F.sum("count").alias("site_count"))
         .transform(views.in_report_order, F.desc("trial_count"), area)
@@ -25,13 +24,12 @@ def _sites_by(per_trial: DataFrame, trials: DataFrame, area: str) -> DataFrame:
 
 def sites_by_country(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:
     """Distinct trials and all site rows per country."""
-    return _sites_by(country_tallies(tables), views.trials_started(tables, since), "country")
+    return _sites_by(tables, since, country_tallies(tables, since), "country")
 
 
-def sites_by_state(tables: Tables, since: date = ANALYSIS_START, country: str = "United States") -> DataFrame:
+def sites_by_state(tables: Tables, since: date = ANALYSIS_START, country: str = MAPPED_COUNTRY) -> DataFrame:
     """Distinct trials and all site rows per state of one country."""
-    per_trial = tables.locations.where(F.col("country") == country).groupBy("nct_id", "state").count()
-    return _sites_by(per_trial, views.trials_started(tables, since), "state")
+    return _sites_by(tables, since, state_tallies(tables, since, country), "state")
 
 
 def class_reach(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:
@@ -44,7 +42,7 @@ def class_reach(tables: Tables, since: date = ANALYSIS_START) -> DataFrame:
     opens_trial = F.row_number().over(Window.partitionBy("nct_id", "sponsor_class").orderBy("country")) == 1
     visits = F.sum(F.when(F.col("country").isNotNull(), F.col("trials")).otherwise(0))
     return (
-        country_tallies(tables)
+        country_tallies(tables, since)
         .join(classes.distinct(), "nct_id")
         .withColumn("opens_trial", opens_trial)
         .groupBy("sponsor_class", "country")

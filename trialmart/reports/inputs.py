@@ -13,12 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialmart import views
-from trialmart.codes import LEAD, PLAUSIBLE_ENROLLMENT
+from trialmart.codes import LEAD, PLAUSIBLE_ENROLLMENT, TREND_END
 from trialmart.functions.ratios import total
 from trialmart.operators.joins import lookup
+from trialmart.operators.rows import unnest
 from trialmart.sources.scratch import materialize
 from trialmart.sources.tables import Tables
 
+# The country whose states the dashboard's map shows.
+MAPPED_COUNTRY = "United States"
+
+# The positions in the list of a site's areas.
+_COUNTRY_LEVEL, _STATE_LEVEL = 1, 2
+
 
 class SharedTables(Tables):
     """The six tables for reports that run side by side. A relation that fails costs only the reports that use it."""
@@ -47,16 +54,19 @@ def _shared(tables: Tables, key: Hashable, rows: DataFrame, *sums: str) -> DataF
 def trial_tallies(
     tables: Tables, since: date, before: date | None = None, enrollment_bounds: tuple[int, int] = PLAUSIBLE_ENROLLMENT
 ) -> DataFrame:
-    """Numbers of `trials` by start, status, phase and intervention, to be added up with `trial_count`.
+    """Numbers of `trials` by `start_year`, status, phase and intervention, to be added up with `trial_count`.
 
     `sized_trials` are those with an enrollment within the bounds, and `enrolled` is the sum of those enrollments.
     """
     enrollment = views.plausible_enrollment(enrollment_bounds)
     sums = {"trials": F.lit(1), "sized_trials": enrollment.isNotNull().cast("int"), "enrolled": enrollment}
     rows = views.trials_started(tables, since).withColumns(sums)
-    narrow = rows.select("start_date", "overall_status", "phase", "primary_intervention_type", *sums)
-    tallies = _shared(tables, ("trial_tallies", since, *enrollment_bounds), narrow, *sums)
-    return tallies.where(F.col("start_date") < before) if before else tallies
+    # Reports without an end ignore the flag, and so share the tallies of the usual trends.
+    end = before or TREND_END
+    before_end = (F.col("start_date") < end).alias("before_end")
+    narrow = rows.select(views.start_year(), before_end, "overall_status", "phase", "primary_intervention_type", *sums)
+    tallies = _shared(tables, ("trial_tallies", since, end, *enrollment_bounds), narrow, *sums)
+    return tallies.where("before_end") if before else tallies
 
 
 def trial_count(condition: Column | None = None) -> Column:
@@ -73,6 +83,40 @@ def led_trials(tables: Tables, since: date) -> DataFrame:
     return _shared(tables, ("led_trials", since), rows)
 
 
-def country_tallies(tables: Tables) -> DataFrame:
-    """The `count` of sites per trial and country, null included. This collapses an umbrella trial before any join."""
-    return _shared(tables, "country_tallies", tables.locations.groupBy("nct_id", "country").count())
+def _has_state_of(country: str) -> Column:
+    return (F.col("country") == country) & F.col("state").isNotNull()
+
+
+def _site_tallies(tables: SharedTables, since: date, country: str, level: int) -> DataFrame:
+    """The `count` of sites per started trial and `area` of a level. One scan and one join serve both levels."""
+    areas = F.when(_has_state_of(country), F.array("country", "state")).otherwise(F.array("country"))
+    sites = unnest(tables.locations, areas, "nct_id").toDF("nct_id", "level", "area")
+    counts = sites.groupBy(*sites.columns).count()
+    rows = lookup(counts, views.trials_started(tables, since).select("nct_id").dropna(), ["nct_id"], "left_semi")
+    # The order lets the readers of one level skip the pages of the other.
+    tallies = _shared(tables, ("site_tallies", since, country), rows.sortWithinPartitions("level"))
+    return tallies.where(F.col("level") == level).drop("level")
+
+
+def country_tallies(tables: Tables, since: date) -> DataFrame:
+    """The `count` of sites per trial and country, null included. This collapses an umbrella trial before any join.
+
+    Trials that start on or after `since` are all there. Others may be too; `of_started_trials` drops them.
+    """
+    if isinstance(tables, SharedTables):
+        return _site_tallies(tables, since, MAPPED_COUNTRY, _COUNTRY_LEVEL).withColumnRenamed("area", "country")
+    return tables.locations.groupBy("nct_id", "country").count()
+
+
+def state_tallies(tables: Tables, since: date, country: str) -> DataFrame:
+    """The same per trial and known state of one country."""
+    if isinstance(tables, SharedTables):
+        return _site_tallies(tables, since, country, _STATE_LEVEL).withColumnRenamed("area", "state")
+    return tables.locations.where(_has_state_of(country)).groupBy("nct_id", "state").count()
+
+
+def of_started_trials(tables: Tables, since: date, tallies: DataFrame) -> DataFrame:
+    """Only the site tallies of stored trials that start on or after `since`. The shared ones hold no others."""
+    if isinstance(tables, SharedTables):
+        return tallies
+    return tallies.join(views.trials_started(tables, since), "nct_id", "left_semi")

@@ -29,7 +29,7 @@ def starts_by_year_phase(tables: Tables, since: date = ANALYSIS_START, before: d
     """Trial starts per year and phase. An unknown phase is a group of its own."""
     return (
         trial_tallies(tables, since, before)
-        .groupBy(views.start_year(), "phase")
+        .groupBy("start_year", "phase")
         .agg(trial_count().alias("trial_count"))
         .transform(views.in_report_order, "start_year", F.asc_nulls_last("phase"))
     )

@@ -48,7 +48,7 @@ def intervention_trend(tables: Tables, since: date = ANALYSIS_START, before: dat
     per_type = [trial_count(F.col(_TYPE) == code).alias(f"{code.lower()}_trials") for code in TRACKED_INTERVENTIONS]
     return (
         trial_tallies(tables, since, before)
-        .groupBy(views.start_year())
+        .groupBy("start_year")
         .agg(*per_type, trial_count().alias("total_trials"))
         .transform(views.in_report_order, "start_year")
     )

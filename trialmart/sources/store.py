@@ -31,6 +31,8 @@ from trialmart.sources.session_catalog import Buckets, TableDefinition, sql_name
 TRIALS_PER_BUCKET = 500_000
 # Spark accepts no more by default.
 MAX_BUCKETS = 100_000
+# A delivery that brings more than this share of a store's trials is of the same order of size as its tables.
+BULK_SHARE = 0.1
 
 
 class ConcurrentCommitError(RuntimeError):
@@ -112,7 +114,7 @@ class Draft:
         self._previous = previous
         self._base = replace(previous, tables={}, marks={}, expected_trials=0) if empty else previous
         self.marks, self._tables = dict(self._base.marks), dict(self._base.tables)
-        self._expected_trials = self._base.expected_trials
+        self._expected_trials, self._arriving_trials = self._base.expected_trials, 0
         self._buckets_may_grow = bucket_count is None and self._base.tables.get("trials") != 0
         self._bucket_count = max(previous.tables.values(), default=0) if bucket_count is None else bucket_count
         self._pending = f"_pending/{previous.number + 1:010d}-{uuid.uuid4().hex}"
@@ -130,8 +132,11 @@ class Draft:
             raise RuntimeError(f"{table} is already written; commit before changing it again")
         return self._edits.setdefault(table, _Edit(keeps_stored=table in self._base.tables))
 
+    def _stored_buckets(self, table: str) -> Buckets | None:
+        return self._base.buckets(table) if self._edits[table].keeps_stored else None
+
     def _join(self, table: str, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        buckets = self._base.buckets(table) if self._edits[table].keeps_stored else None
+        buckets = self._stored_buckets(table)
         # Left alone, Spark would shuffle the table to suit keys that lie in more partitions than it has buckets.
         dealt = buckets.deal(keys) if buckets and keys.columns == [buckets.column] else keys
         return rows.join(dealt, keys.columns, how).select(*rows.columns)
@@ -153,8 +158,15 @@ class Draft:
         return union_all([self._without_removed(table, self._stored(table, schema)), *edit.added])
 
     def matching(self, table: str, keys: DataFrame) -> DataFrame:
-        """The rows of a table that have one of the keys. A table that is bucketed by them is not shuffled."""
-        return self._join(table, self.read(table), keys.distinct(), "left_semi")
+        """The rows of a table that a join on the keys can match. A table that is bucketed by them is not shuffled.
+
+        For a bulk delivery, a table without buckets comes whole: to narrow it would take another pass over the
+        delivery, and the same shuffle as the join itself.
+        """
+        rows = self.read(table)
+        if self._arriving_trials > BULK_SHARE * self._expected_trials and not self._stored_buckets(table):
+            return rows
+        return self._join(table, rows, keys.distinct(), "left_semi")
 
     def expect_trials(self, more: int) -> None:
         """Make room for so many more trials, before they are added, unless a number of buckets was chosen.
@@ -162,6 +174,7 @@ class Draft:
         Tables that outgrow their buckets are written anew with at least twice as many, so this stays rare. A store
         whose size no job has announced has no buckets.
         """
+        self._arriving_trials = more
         self._expected_trials += more
         needed = min(math.ceil(max(self._expected_trials, 1) / TRIALS_PER_BUCKET), MAX_BUCKETS)
         if needed > self._bucket_count and self._buckets_may_grow:
