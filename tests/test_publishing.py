@@ -12,7 +12,7 @@ from tests.messy_registry import TEXTS
 from trialmart import schemas
 from trialmart.cli import main
 from trialmart.maintenance.integrity import IntegrityError
-from trialmart.plans import dump, upkeep
+from trialmart.plans import dump, queries, upkeep
 from trialmart.sources.store import Store, publish_table
 from trialmart.sources.tables import Tables
 
@@ -78,6 +78,23 @@ def test_empty_tables_keep_their_columns(spark, store, database):
             assert found.schema == StructType.fromDDL(columns) and found.distinct().isEmpty()
 
 
+def test_a_profile_counts_files_once_unless_name_and_path_find_different_ones(spark, store, database, action_plans):
+    stored = tables(spark, trials=[("A",), ("A",), ("",), (None,)], locations=[(1, "A")])
+    version = upkeep.import_tables(stored, store, database)
+
+    def counts_of_ids():
+        profile = queries._as_others_find_it(version, 1).where("column_name = 'nct_id'")
+        scans = action_plans[-1].count("FileScan")
+        return scans, {(row.table_name, row.access): (row.row_count, row.null_count) for row in profile.collect()}
+
+    counts = {"trials": (4, 1), "locations": (1, 0), "trial_sponsors": (0, 0), "trial_conditions": (0, 0)}
+    agreed = {(table, access): counts[table] for table in counts for access in ("name", "path")}
+    assert counts_of_ids() == (6, agreed)
+
+    frame(spark, "locations", [(2, None)]).write.parquet(f"{version.path('locations')}/stray")
+    assert counts_of_ids() == (7, agreed | {("locations", "path"): (2, 1)})
+
+
 def test_somebody_elses_table_keeps_its_name_and_rows(spark, store, database):
     spark.sql(f"CREATE DATABASE {database}")
     spark.range(3).write.saveAsTable(f"{database}.sponsors")

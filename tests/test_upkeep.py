@@ -167,6 +167,22 @@ def test_a_removal_rewrites_only_the_files_that_hold_its_key(spark, store):
     assert {name: size for name, size in sizes.items() if size} == {"trials": 199, "locations": 199}
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize(("removed_trials", "searches"), [(1, 2), (30, 1)])
+def test_files_that_are_due_for_rewriting_are_not_searched_again(spark, store, action_plans, removed_trials, searches):
+    ids = [f"T{number:02d}" for number in range(40)]
+    links = [(nct_id, condition_id) for nct_id in (*ids, "gone", None) for condition_id in (1, 2, 2, None)]
+    stored = tables(spark, trials=[(nct_id,) for nct_id in ids], conditions=[(1, "x")], trial_conditions=links)
+    upkeep.import_tables(stored, store)
+    requests = [*(("trial", nct_id) for nct_id in ids[:removed_trials]), ("trial", None), ("condition", "x")]
+
+    version = upkeep.apply_removals(frame(spark, "entity STRING, entity_key STRING", requests), store)
+
+    assert sum(plan.count("/trial_conditions]") for plan in action_plans if "LeftSemi" in plan) == searches
+    left = [link for link in links if link[0] not in ids[:removed_trials] and link[1] != 1]
+    assert rows_of(version.read("trial_conditions")) == left
+
+
 def test_removals_from_a_store_that_does_not_exist_fail(spark, store):
     with pytest.raises(LookupError):
         upkeep.apply_removals(frame(spark, "removals", []), store)

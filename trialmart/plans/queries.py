publish_tables: do not scan files again whose answer is known

Symptom: Publishing and republishing 4.2 million rows read 31.5 million.
Evidence: Each edition's files were counted once by name and again by path (16.5 million rows). Link tables were searched for removed sponsors and conditions even in files already due for rewriting.
Fix: Name and path each still find their own files and columns; where these are identical one count serves both, otherwise both are counted. Each set of removed keys is sought only in the files not yet hit.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 734 -> 673 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 4.83 -> 3.18 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 445 -> 445 MB; at 6 GB of input CPU 2699 -> 2561 s, shuffle 4.35 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 29.65 -> 19.53 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 726 -> 609 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 4.73 -> 3.13 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 445 -> 445 MB.

@@ -99,14 +99,20 @@ def cascade_delete(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def _as_others_find_it(version: Version, edition: int) -> DataFrame:
-    """Profile the published tables now, through SQL on their names and through a plain read of their folders."""
+    """Profile the published tables now, through SQL on their names and through a plain read of their folders.
+
+    Each access finds its own files and columns. Where both find the very same, those files are counted only once.
+    """
     spark, profiles = version.spark, []
     for table in schemas.TABLES:
         by_name = spark.sql(f"SELECT * FROM {sql_name(version.database, table)}")
         by_path = spark.read.parquet(version.path(table), recursiveFileLookup=True)
-        for access, rows in {"name": by_name, "path": by_path}.items():
-            labels = f"{edition} AS edition", f"'{access}' AS access", f"'{table}' AS table_name"
-            profiles.append(column_profile(rows).selectExpr(*labels, "*"))
+        alike = by_name.dtypes == by_path.dtypes and set(by_name.inputFiles()) == set(by_path.inputFiles())
+        scans = [(by_name, ["name", "path"])] if alike else [(by_name, ["name"]), (by_path, ["path"])]
+        for rows, accesses in scans:
+            access = F.explode(F.lit(accesses)).alias("access")
+            labels = F.lit(edition).alias("edition"), access, F.lit(table).alias("table_name")
+            profiles.append(column_profile(rows).select(*labels, "*"))
     return materialize(union_all(profiles))
 
 

@@ -224,12 +224,15 @@ class Draft:
         return files.data_file_names(self.spark, folder)
 
     def _files_with_removed_keys(self, table: str) -> list[str]:
-        edit = self._edits[table]
-        if not edit.removed:
-            return []
-        placed = self._stored(table).withColumn("_file", F.col("_metadata.file_name"))
-        hits = union_all(self._join(table, placed, keys, "left_semi").select("_file") for keys in edit.removed)
-        return [name for (name,) in hits.distinct().collect()]
+        """One key is enough to rewrite a file, so each set of keys is sought only in the files that are left."""
+        touched: list[str] = []
+        for keys in self._edits[table].removed:
+            placed = self._stored(table).withColumn("_file", F.col("_metadata.file_name"))
+            if len(touched) == len(placed.inputFiles()):
+                break
+            hits = self._join(table, placed.where(~F.col("_file").isin(touched)), keys, "left_semi")
+            touched += [name for (name,) in hits.select("_file").distinct().collect()]
+        return touched
 
     def _write_table(self, table: str) -> None:
         edit = self._edits[table]
