@@ -163,6 +163,13 @@ def test_merge_candidates_are_one_edit_apart_without_legal_forms(spark):
     assert rows_of(pairs.drop("name_a", "name_b")) == [(0, 1, 0), (0, 2, 1), (0, 3, 1), (1, 2, 1), (1, 3, 1)]
 
 
+def test_merge_candidates_with_double_letters_and_null_or_repeated_rows(spark):
+    sponsors = [*enumerate(["Anna", "Ana", "Otto", "x", "y", "xy", None, ""]), (8, "Bell"), (8, "Bell"), (9, "Ball")]
+    pairs = names.similar_sponsor_names(tables(spark, sponsors=[*sponsors, (None, "Otte")]))
+    expected = [(0, 1), (3, 4), (3, 5), (4, 5), (8, 9), (8, 9)]
+    assert rows_of(pairs.select("sponsor_id_a", "sponsor_id_b")) == expected
+
+
 @pytest.fixture
 def spellings(spark):
     conditions = ["Lung Cancer", "cancer, lung (lung)", "LC", "liver-cyst", "XY", " LC", " ", "-"]

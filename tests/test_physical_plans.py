@@ -10,8 +10,10 @@ from pyspark.sql import DataFrameWriter
 
 from tests.builders import frame, plan_text, settings, study, tables, write_page_folder
 from trialmart import catalog
+from trialmart.analytics import names
 from trialmart.codes import ANALYSIS_START
 from trialmart.ingest import normalize, responses, validation
+from trialmart.maintenance import consolidation
 from trialmart.plans import export, load, upkeep
 from trialmart.reports import inputs
 from trialmart.sources.pages import read_page_archive, read_pages
@@ -154,3 +156,18 @@ def test_a_table_is_narrowed_only_where_that_can_spare_a_shuffle(spark, store, s
         draft = store.draft()
     draft.expect_trials(arriving)
     assert draft.matching("trials", frame(spark, "nct_id STRING", [("T7",)])).count() == (1 if narrowed else 100)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_the_variants_of_all_sponsor_names_are_made_once(spark, action_plans):
+    names.similar_sponsor_names(tables(spark, sponsors=[(1, "Acme"), (2, "Acne")])).collect()
+    assert len(re.findall(r"explode\(sequence\(\d, length\(match_key", "".join(action_plans))) == 1
+
+
+@pytest.mark.parametrize(("merged", "join"), [(10, "BroadcastHashJoin"), (50_000, "SortMergeJoin")])
+def test_links_are_shuffled_by_sponsor_only_if_many_sponsors_merge(spark, merged, join):
+    survivor_id = f"IF(id < {merged}, 0, id) AS survivor_id"
+    survivors = materialize(spark.range(50_000).selectExpr("id AS sponsor_id", survivor_id, "'NIH' AS survivor_class"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        moved = consolidation.merged_tables(tables(spark, trial_sponsors=[("A", 7)]), survivors)["trial_sponsors"]
+        assert join in plan_text(moved) and moved.first().sponsor_id == 0

@@ -259,6 +259,20 @@ def test_chains_of_approved_pairs_merge_into_the_busiest_sponsor(spark, store):
     assert rows_of(survivors) == [("a", 3, 3), ("b", 3, 3), ("c", 3, 3), ("d", 4, 1)]
 
 
+def test_null_and_repeated_ids_merge_like_any_other(spark, store):
+    stored = tables(
+        spark,
+        trials=[("A",)],
+        sponsors=[(1, "a"), (2, "b"), (2, "b"), (None, "no id"), (3, None)],
+        trial_sponsors=[("A", 1, "LEAD"), ("A", 2, "LEAD"), ("B", None, "LEAD"), (None, 2), *[("A", 3, "LEAD")] * 2],
+    )
+    pairs = frame(spark, "sponsor_id_a BIGINT, sponsor_id_b BIGINT", [(1, 2), (None, 2)])
+    written = upkeep.consolidate_sponsors(stored, pairs, store)
+    links = [("A", 1, "LEAD"), ("A", 3, "LEAD"), ("B", 1, "LEAD"), (None, 1, None)]
+    assert rows_of(written.read("trial_sponsors")) == links
+    assert rows_of(written.read("sponsors")) == [(1, "a", None), (3, None, None)]
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_clustered_files_are_full_and_in_order_even_with_a_dominant_value(spark, store):
     cities = ["A", *["Big"] * 100, "É", "é", None, None]

consolidate_sponsors: keep rows that cannot merge out of the joins

Symptom: Consolidating 0.02 GB of tables wrote and read 106 MB of shuffle.
Evidence: Every name with each character deleted was shuffled four times (57 MB), though about 1% of these variants meet another. All links were shuffled by sponsor (10 MB) to look up ids of which nine in ten do not change.
Fix: Variants are shuffled once, and only those that occur again go on to the joins. Links are joined only to the ids that change; Spark broadcasts these while their written size is under its threshold, and shuffles them otherwise. Equal links are dropped after their shuffle, so no task holds a whole input split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 466 -> 498 s, shuffle 0.82 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.24 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 529 -> 235 MB; at 6 GB of input CPU 1431 -> 1114 s, shuffle 6.74 -> 3.57 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.38 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 528 -> 438 s, shuffle 0.81 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.24 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 562 -> 231 MB.

@@ -1,6 +1,6 @@
 """Names that probably mean the same thing. These are suggestions for a curator; nothing is merged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trialmart.functions.text import lower_words, words
@@ -15,6 +15,20 @@ LEGAL_SUFFIXES = ("inc", "llc", "ltd", "co")
 _ACRONYM = r"\A[A-Z]{2,8}\z"
 
 
+def _shared_variants(keys: DataFrame) -> DataFrame:
+    """The `hash` of each match key with one `position` deleted, or with none at position 0, if it occurs again.
+
+    Few do, so only this step shuffles them all. The keys that share a hash are one insertion away from the same
+    text, so the alphabet bounds their number, whatever the size of the table.
+    """
+    key, position = F.col("match_key"), F.col("position")
+    variants = keys.select("key_id", key, F.explode(F.sequence(F.lit(0), F.length(key))).alias("position")).select(
+        "key_id", position, F.xxhash64(F.concat(F.left(key, position - 1), F.substr(key, position + 1))).alias("hash")
+    )
+    counted = variants.withColumn("uses", F.count("*").over(Window.partitionBy("hash")))
+    return materialize(counted.where(F.col("uses") > 1).drop("uses"))
+
+
 def _one_edit_apart(keys: DataFrame) -> DataFrame:
     """Candidate pairs `(key_a, key_b)` of the ids of match keys that differ by one code point.
 
@@ -22,14 +36,11 @@ def _one_edit_apart(keys: DataFrame) -> DataFrame:
     the same position deleted, and by an insertion if one, shortened, is the other. So, hash collisions
     apart, every pair that the joins produce is a match, and none is missed.
     """
-    key, position = F.col("match_key"), F.col("position")
-    shortened = keys.select("key_id", key, F.explode(F.sequence(F.lit(1), F.length(key))).alias("position")).select(
-        F.col("key_id").alias("key_a"),
-        position,
-        F.xxhash64(F.concat(F.left(key, position - 1), F.substr(key, position + 1))).alias("hash"),
-    )
+    variants = _shared_variants(keys)
+    shortened = variants.where(F.col("position") > 0).withColumnRenamed("key_id", "key_a")
+    whole = variants.where(F.col("position") == 0).select(F.col("key_id").alias("key_b"), "hash")
     replaced = salted_join(shortened, shortened.withColumnRenamed("key_a", "key_b"), ["position", "hash"])
-    inserted = shortened.join(keys.select(F.col("key_id").alias("key_b"), F.xxhash64(key).alias("hash")), "hash")
+    inserted = shortened.join(whole, "hash")
     return union_all([replaced.where(F.col("key_a") < F.col("key_b")), inserted]).select("key_a", "key_b").distinct()
 
 

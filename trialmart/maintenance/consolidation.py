@@ -41,5 +41,8 @@ def merged_tables(tables: Tables, survivors: DataFrame) -> dict[str, DataFrame]:
     """`sponsors` with only the survivors, and `trial_sponsors` with every member's links moved to its survivor."""
     classes = survivors.where("sponsor_id = survivor_id").selectExpr("sponsor_id", "survivor_class AS sponsor_class")
     sponsors = tables.sponsors.drop("sponsor_class").join(classes, "sponsor_id").select(*tables.sponsors.columns)
-    moved = relabel(tables.trial_sponsors, "sponsor_id", survivors.select("sponsor_id", "survivor_id"))
-    return {"sponsors": sponsors, "trial_sponsors": moved.distinct()}
+    # Once written, the ids that change have a known size; if they are few, the links are moved without a shuffle.
+    changes = materialize(survivors.where("NOT sponsor_id <=> survivor_id").select("sponsor_id", "survivor_id"))
+    moved = relabel(tables.trial_sponsors, "sponsor_id", changes)
+    # Few links coincide, so looking for them before the shuffle would only hold a whole input split in memory.
+    return {"sponsors": sponsors, "trial_sponsors": moved.repartition(*moved.columns).distinct()}
