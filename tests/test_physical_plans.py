@@ -137,6 +137,13 @@ def test_an_export_scans_the_sites_once(spark, messy_dir, tmp_path, action_plans
     assert scans_of(action_plans, "trials.parquet") == 4
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_shared_site_tallies_take_their_order_from_the_join(spark, messy_dir, action_plans):
+    inputs.country_tallies(inputs.SharedTables(open_tables(spark, messy_dir)), ANALYSIS_START)
+    after_join, _ = action_plans[-1].split("SortMergeJoin")
+    assert "Sort" not in after_join
+
+
 def test_shared_trial_tallies_do_not_grow_with_the_days_of_a_year(spark):
     stored = tables(spark, trials=[{"nct_id": f"T{day}", "start_date": date(2020, 1, day)} for day in range(1, 32)])
     assert inputs.trial_tallies(inputs.SharedTables(stored), ANALYSIS_START).count() == 1

@@ -92,8 +92,9 @@ def _site_tallies(tables: SharedTables, since: date, country: str, level: int) -
     areas = F.when(_has_state_of(country), F.array("country", "state")).otherwise(F.array("country"))
     sites = unnest(tables.locations, areas, "nct_id").toDF("nct_id", "level", "area")
     counts = sites.groupBy(*sites.columns).count()
-    rows = lookup(counts, views.trials_started(tables, since).select("nct_id").dropna(), ["nct_id"], "left_semi")
-    # The order lets the readers of one level skip the pages of the other.
+    started = views.trials_started(tables, since).withColumn("level", F.explode(F.lit([_COUNTRY_LEVEL, _STATE_LEVEL])))
+    # The order lets the readers of one level skip the pages of the other. A join on the level sorts that way anyhow.
+    rows = counts.join(started, ["level", "nct_id"], "left_semi")
     tallies = _shared(tables, ("site_tallies", since, country), rows.sortWithinPartitions("level"))
     return tallies.where(F.col("level") == level).drop("level")
 
